@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.errors import SpecError
-from placeloom.functions.columns import all_of, exact_sum
+from placeloom.functions.columns import all_of, exact_sum, with_costly_columns
 from placeloom.functions.geo import distance_km, on_earth
 from placeloom.functions.text import fold, spaced_words
 from placeloom.operators.joins import skew_join
@@ -17,6 +17,7 @@ from placeloom.sources.tables import PLACE_KEY, literal_rows
 from placeloom.storage.sizing import save_measured
 
 REGION_KEY = ("iso_code", "admin_level_1")
+POSITION = ("latitude", "longitude")
 
 
 def region_statistics(records: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def duplicate_settlements(records: DataFrame, radius_km: float = 2.0) -> DataFra
 
 def nearest_city(records: DataFrame, city_type: str = "city") -> DataFrame:
     """Each located settlement with the nearest other city of its country, if that has any."""
-    places, position = located(records), (*PLACE_KEY, "latitude", "longitude")
+    places, position = located(records), (*PLACE_KEY, *POSITION)
     cities = places.where(F.col("settlement_type") == city_type).select(*position, "name_local")
     found = nearest(places.select(*position), cities, ["iso_code"]).selectExpr(
         *PLACE_KEY, "site.entity_id AS city_id", "site.name_local AS city_name", "distance_km"
@@ -130,18 +131,20 @@ def country_centres(records: DataFrame) -> DataFrame:
 
 def coordinate_outliers(records: DataFrame, radius_km: float = 1000.0) -> DataFrame:
     """The records whose position is ``incomplete``, ``swapped``, ``out_of_range`` or ``far``."""
-    latitude, longitude = present(records, "latitude"), present(records, "longitude")
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    no_latitude, no_longitude = (present(records, name).isNull() for name in POSITION)
 
     def is_plausible(north: Column, east: Column) -> Column:
         from_centre = distance_km(north, east, F.col("centre_latitude"), F.col("centre_longitude"))
         return on_earth(north, east) & (from_centre <= radius_km)
 
     issue = (
-        F.when(latitude.isNull() != longitude.isNull(), "incomplete")
-        .when(latitude.isNull() | is_plausible(latitude, longitude), None)
+        F.when(no_latitude != no_longitude, "incomplete")
+        .when(no_latitude | is_plausible(latitude, longitude), None)
         .when(is_plausible(longitude, latitude), "swapped")
         .when(~on_earth(latitude, longitude), "out_of_range")
         .otherwise("far")
     )
     centred = skew_join(records, save_measured(country_centres(records)), "iso_code", "left")
-    return centred.select(*PLACE_KEY, issue.alias("issue")).where("issue IS NOT NULL")
+    judged = with_costly_columns(centred, {"issue": issue})
+    return judged.where("issue IS NOT NULL").select(*PLACE_KEY, "issue")

@@ -11,6 +11,7 @@ from placeloom.functions.columns import any_of
 from placeloom.functions.values import (
     Form,
     coerce,
+    matches,
     to_number,
     to_point,
     to_year,
@@ -238,3 +239,41 @@ def filter_funnel(triples: DataFrame, spec: Spec) -> DataFrame:
             "remaining[greatest(place - 1, 0)] - remaining[place] AS removed_count",
         )
     )
+
+
+def check_ids(triples: DataFrame, specs: DataFrame) -> DataFrame:
+    """Every id that the specs mention: is it well formed, and how many facts use it that way?"""
+    lists = specs.selectExpr(
+        "spec_name",
+        """explode(map(
+               'country', array(country_id),
+               'root', root_types,
+               'level_class', flatten(array_compact(admin_levels.classes)),
+               'field_property', data_fields.property
+           )) AS (used_as, ids)""",
+    )
+    mentions = save_measured(
+        lists.selectExpr("spec_name", "used_as", "explode(array_distinct(ids)) AS ref_id").dropna()
+    )
+    uses = triples.selectExpr(
+        "*",
+        f"""stack(4,
+                'country', IF(p = '{v.COUNTRY}', o, NULL),
+                'root', IF(p IN ('{v.INSTANCE_OF}', '{v.SUBCLASS_OF}'), o, NULL),
+                'level_class', IF(p = '{v.INSTANCE_OF}', o, NULL),
+                'field_property', p
+            ) AS (used_as, ref_id)""",
+    ).where("ref_id IS NOT NULL")
+    use = ["used_as", "ref_id"]
+    wanted = mentions.reduced(lambda rows: rows.select(*use))
+    counts = skew_join(uses, wanted, use, "left_semi").distinct().groupBy(*use).count()
+    is_property, mentioned = F.col("used_as") == "field_property", F.col("ref_id")
+    well_formed = F.when(is_property, matches(mentioned, v.PROPERTY_ID_PATTERN)).otherwise(
+        matches(mentioned, v.ENTITY_ID_PATTERN)
+    )
+    return mentions.frame.join(counts, use, "left").select(
+        "spec_name",
+        *use,
+        well_formed.alias("well_formed"),
+        F.expr("coalesce(count, 0) AS fact_count"),
+    )

@@ -4,7 +4,7 @@ import operator
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -33,6 +33,15 @@ def using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def with_costly_columns(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns that are computed once per row, even if later filters test them.
+
+    Spark copies a projected expression into every filter above it, but not a generated one.
+    """
+    row = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return frame.select("*", F.inline(F.array(row)))
+
+
 def exact_sum(integers: Column) -> Column:
     """Aggregate: the sum of 64-bit integers, or null if the total itself does not fit."""
     return F.sum(integers.cast("decimal(20, 0)")).try_cast("bigint")

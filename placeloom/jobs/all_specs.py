@@ -32,7 +32,7 @@ def export_all_specs(graph: Graph, specs: DataFrame, output_dir: str) -> SpecExp
     A spec that selects nothing does not stop the others. It is logged, and shows in the table
     ``row_counts`` with 0.
     """
-    records = materialize(SpecTablePlan(graph.triples, specs).entities(graph.labels))
+    records = materialize(SpecTablePlan(specs, *graph).entities())
     in_order = records.orderBy("spec_name", "name_local", "entity_id")
     counts = (
         specs.select("spec_name")

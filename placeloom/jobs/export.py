@@ -3,7 +3,7 @@
 import logging
 import posixpath
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from placeloom.operators.ordering import first_rows
 from placeloom.operators.profile import column_report
 from placeloom.operators.records import EXPORT_DATE, stamp_export_date
 from placeloom.plans.extraction import ENTITY, NAME_ORDER, country_records
-from placeloom.plans.inheritance import Inheritance, resolve_inheritance
+from placeloom.plans.inheritance import Inheritance
 from placeloom.plans.spec import Spec
 from placeloom.session import run_together
 from placeloom.sinks.csv import write_csv
@@ -24,7 +24,7 @@ from placeloom.sinks.tables import write_table
 from placeloom.sources.tables import Graph
 from placeloom.storage.files import check_replaceable, child, write_text
 from placeloom.storage.scratch import materialize
-from placeloom.storage.sizing import save_measured
+from placeloom.storage.sizing import Measured, save_measured
 
 log = logging.getLogger(__name__)
 
@@ -56,15 +56,50 @@ def beside(export_path: str, suffix: str) -> str:
     return f"{posixpath.splitext(export_path)[0]}.{suffix}"
 
 
+def _save(records: DataFrame, spec: Spec, run_time: date, refuse_empty: bool = True) -> Measured:
+    """Compute the records once, counting on the way how many fill each column."""
+    shown = [name for name in spec.columns if name in records.columns]
+    counts = {f"filled {name}": f"count({quoted(name)})" for name in shown}
+    stamped = stamp_export_date(records, run_time, spec.csv.date_format)
+    saved = save_measured(stamped, materialize, **counts)
+    if refuse_empty and not saved.rows:
+        raise EmptyExportError(f"no entity of {spec.country.id} meets the spec")
+    return saved
+
+
+def _write(saved: Measured, spec: Spec, path: str, run_time: date) -> Export:
+    shown = [name for name in spec.columns if name in saved.frame.columns]
+    columns = [*shown, EXPORT_DATE]
+    in_order = saved.frame.repartitionByRange(saved.size // BYTES_PER_FILE + 1, *NAME_ORDER)
+    rows = in_order.sortWithinPartitions(*NAME_ORDER).select(*map(quoted, columns))
+    write_csv(rows, path, spec.csv, refuse_empty=False)
+
+    gaps = {name: saved.rows - saved.metrics[f"filled {name}"] for name in shown}
+    missing = {name: count for name, count in gaps.items() if count}
+    log.info("exported %d records to %s", saved.rows, path)
+    if missing:
+        log.warning("missing values per column of %s: %s", spec.output_name, missing)
+    if empty := [name for name, count in missing.items() if count == saved.rows]:
+        log.warning("columns empty in every row: %s", ", ".join(empty))
+    return Export(spec, run_time, path, columns, saved.frame.drop(*NAME_ORDER), saved.rows, missing)
+
+
+def write_export(records: DataFrame, spec: Spec, output_dir: str, run_time: date) -> Export:
+    """Write rows of ``plans.extraction.build_records`` as the spec's export, ordered by name."""
+    path = child(output_dir, spec.output_name)
+    return _write(_save(records, spec, run_time), spec, path, run_time)
+
+
 def _write_region_counts(
-    graph: Graph, inheritance: Inheritance, records: DataFrame, path: str
+    graph: Graph, inheritance: Inheritance, records: DataFrame, export_path: str
 ) -> DataFrame:
     exported = records.select(F.col(ENTITY).alias("entity_id"))
     found = inheritance.region_contents(graph.triples).join(exported, "entity_id", "left_semi")
-    counts = found.groupBy("region_id").agg(F.count("*").alias("row_count"))
-    language = inheritance.spec.country.language
-    log.info("rows per region are reported in %s", path)
-    return write_table(with_label(counts, graph.labels, "region_id", "region_label", language), path)
+    counts = save_measured(found.groupBy("region_id").agg(F.count("*").alias("row_count")))
+    path, language = beside(export_path, "regions.parquet"), inheritance.spec.country.language
+    log.info("%d regions have rows; see %s", counts.rows, path)
+    named = with_label(counts, graph.labels, "region_id", "region_label", language)
+    return write_table(named, path)
 
 
 def export_entities(
@@ -75,12 +110,13 @@ def export_entities(
     *,
     fields: Sequence[str] | None = None,
     limit: int | None = None,
+    refuse_empty: bool = True,
 ) -> Export:
     """Write the spec's entities to ``output_dir/<spec.output_name>``, ordered by name.
 
     ``fields`` narrows the columns; ``limit`` keeps the first entities by name, where ``None``
     and 0 mean all. An earlier export is replaced, unless no row is left: then the job raises
-    ``EmptyExportError`` and writes nothing.
+    ``EmptyExportError`` and writes nothing, or without ``refuse_empty`` writes just a header.
     """
     if limit is not None and limit < 0:
         raise SpecError(f"the limit must not be negative, got {limit}")
@@ -89,39 +125,21 @@ def export_entities(
     spark, path = graph.triples.sparkSession, child(output_dir, spec.output_name)
     check_replaceable(spark, path)
 
-    inheritance = resolve_inheritance(graph, spec)
-    by_region = spec.batch_level is not None
-    if by_region and inheritance.regions().isEmpty():
+    records, inheritance = country_records(graph, spec)
+    if spec.batch_level is not None and inheritance.regions().isEmpty():
         raise EmptyExportError(f"{spec.country.id} has no region of level {spec.batch_level}")
-
-    records = country_records(graph, spec, inheritance.values())
     records = records.select(*NAME_ORDER, *map(quoted, shown))
     if limit:
         records = first_rows(records, NAME_ORDER, limit)
-    saved = save_measured(
-        stamp_export_date(records, run_time, spec.csv.date_format),
-        materialize,
-        **{f"filled_{place}": f"count({quoted(name)})" for place, name in enumerate(shown)},
+    saved = _save(records, spec, run_time, refuse_empty)
+    if spec.batch_level is None:
+        return _write(saved, spec, path, run_time)
+    export, region_counts = run_together(
+        spark,
+        lambda: _write(saved, spec, path, run_time),
+        lambda: _write_region_counts(graph, inheritance, saved.frame, path),
     )
-    if not saved.rows:
-        raise EmptyExportError(f"no entity of {spec.country.id} meets the spec")
-
-    columns = [*shown, EXPORT_DATE]
-    in_order = saved.frame.repartitionByRange(saved.size // BYTES_PER_FILE + 1, *NAME_ORDER)
-    rows = in_order.sortWithinPartitions(*NAME_ORDER).select(*map(quoted, columns))
-    writes = [lambda: write_csv(rows, path, spec.csv, refuse_empty=False)]
-    if by_region:
-        counts_path = beside(path, "regions.parquet")
-        writes.append(lambda: _write_region_counts(graph, inheritance, saved.frame, counts_path))
-    _, *region_counts = run_together(spark, *writes)
-
-    gaps = {name: saved.rows - saved.metrics[f"filled_{place}"] for place, name in enumerate(shown)}
-    missing = {name: count for name, count in gaps.items() if count}
-    log.info("exported %d records to %s; missing values: %s", saved.rows, path, missing or "none")
-    if empty := [name for name, count in missing.items() if count == saved.rows]:
-        log.warning("columns empty in every row: %s", ", ".join(empty))
-    typed = saved.frame.drop(*NAME_ORDER)
-    return Export(spec, run_time, path, columns, typed, saved.rows, missing, *region_counts)
+    return replace(export, region_counts=region_counts)
 
 
 def _export_bytes(export: Export) -> int:

@@ -78,12 +78,13 @@ def _measure_exports(spark: SparkSession, path: str, columns: Sequence[str]) ->
         F.expr(f"count_if(NOT {is_header}) AS row_count"),
         F.expr(f"max(IF({is_header}, {width}, NULL)) AS column_count"),
     )
+    folder_uri = F.regexp_replace(F.min("file_path"), "/[^/]*$", "")
     return files.groupBy("iso_code", "day").agg(
         F.sum("row_count").alias("row_count"),
         F.max("column_count").alias("column_count"),
         F.count("*").alias("file_count"),
         F.sum("file_size").alias("byte_count"),
-        F.regexp_replace(F.min("file_path"), "/[^/]*$", "").alias("output_path"),
+        F.url_decode(F.replace(folder_uri, F.lit("+"), F.lit("%2B"))).alias("output_path"),
     )
 
 

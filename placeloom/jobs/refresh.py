@@ -1,17 +1,28 @@
 """Keep a spec's export current as the graph is edited, recomputing only what an edit can reach."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeloom.errors import StorageError
+from placeloom.jobs.export import Export, write_export
 from placeloom.operators.changes import CHANGE_KIND, apply_edits, deciding_edits, differences
 from placeloom.operators.graph import facts
 from placeloom.operators.joins import skew_join
-from placeloom.plans.extraction import ENTITY, NAME, build_records, country_records, properties_read
+from placeloom.plans.extraction import (
+    ENTITY,
+    NAME,
+    NAME_ORDER,
+    build_records,
+    country_part,
+    properties_read,
+)
 from placeloom.plans.inheritance import (
     hierarchy_properties,
+    inherited_schema,
     inheriting_links,
     resolve_inheritance,
-    slots,
 )
 from placeloom.plans.spec import Spec
 from placeloom.sources.tables import FACT, Graph
@@ -40,27 +51,28 @@ class MaintainedExport:
 
     def __init__(self, spark: SparkSession, spec: Spec, folder: str):
         self._spec = spec
-        self._records = KeyedTable(
-            spark, child(folder, "records"), [ENTITY], f"{ENTITY} string, {spec.schema}"
-        )
-        inherited_schema = ", ".join(f"`{name}` string" for name in (*_LINK, *slots(spec)))
-        self._inherited = KeyedTable(spark, child(folder, "inherited"), _LINK, inherited_schema)
+        self._schema = f"{ENTITY} string, {NAME} string, {spec.schema}"
+        self._records = KeyedTable(spark, child(folder, "records"), [ENTITY], self._schema)
+        self._inherited = CommitFolder(spark, child(folder, "inherited"))
         self._changes = CommitFolder(spark, child(folder, "changes"))
 
     def read(self) -> DataFrame:
         """The current records."""
-        return self._records.read().drop(ENTITY)
+        return self._records.read().drop(*NAME_ORDER)
+
+    def publish(self, output_dir: str, run_time: date) -> Export:
+        """Write the current records as the spec's CSV export."""
+        return write_export(self._records.read(), self._spec, output_dir, run_time)
 
     def create(self, graph: Graph) -> None:
         """Extract the records of the unedited graph, unless that was done before."""
-        if self._records.tags():
-            return
-        self._inherited.replace(resolve_inheritance(graph, self._spec).values().frame, _FIRST)
-        records = country_records(graph, self._spec, self._inherited.read())
-        self._records.replace(records.drop(NAME), _FIRST)
+        if not self._records.tags():
+            inherited = self._inherit(graph, _FIRST)
+            records = build_records(country_part(graph, self._spec), self._spec, inherited)
+            self._records.replace(records, _FIRST)
 
     def apply_changes(self, graph: Graph, changes: DataFrame, tag: str) -> DataFrame:
-        """Refresh for a batch of ``changes`` to the ``graph`` that the records now reflect."""
+        """Refresh for all ``changes`` that were made since the state in ``graph``."""
         edits = materialize(deciding_edits(facts(changes, *properties_read(self._spec))))
         edited = Graph(apply_edits(graph.triples, edits).select(*FACT), graph.labels)
         return self.refresh(edited, edits, tag)
@@ -72,31 +84,38 @@ class MaintainedExport:
         The differences are stored under ``tag`` before they are merged, so a repeated or resumed
         refresh with that tag returns the same differences and merges them once.
         """
-        inherited = self._inherited.read()
-        touched = facts(edits, *properties_read(self._spec)).select("s")
-        reshaped = not facts(edits, *hierarchy_properties(self._spec)).isEmpty()
-        if reshaped:
-            before = inherited
-            inherited = materialize(resolve_inheritance(edited, self._spec).values().frame)
-            links = facts(edited.triples, *inheriting_links(self._spec))
-            touched = touched.union(_heirs(links, before, inherited))
-
+        if not self._records.tags():
+            raise StorageError("the export must be created before it can be refreshed")
         if not self._changes.has(tag):
-            self._changes.append(self._differences(edited, touched, inherited), tag)
-        schema = f"{ENTITY} string, {CHANGE_KIND} string, {self._spec.schema}"
-        changes = self._changes.read(schema, tag)
+            self._changes.append(self._differences(edited, edits, tag), tag)
+        changes = self._changes.read(f"{CHANGE_KIND} string, {self._schema}", tag)
         is_removed = F.col(CHANGE_KIND) == "removed"
         self._records.merge(changes.withColumn(DELETED, is_removed).drop(CHANGE_KIND), tag)
-        if reshaped:
-            self._inherited.replace(inherited, tag)
-        return changes.drop(ENTITY)
+        return changes.drop(*NAME_ORDER)
+
+    def _inherit(self, graph: Graph, tag: str) -> DataFrame:
+        if not self._inherited.has(tag):
+            self._inherited.append(resolve_inheritance(graph, self._spec).values(), tag)
+        return self._inherited.read(inherited_schema(self._spec), tag)
+
+    def _inherited_by_records(self) -> DataFrame:
+        """The inherited values that the records reflect, even if a later refresh was cut off."""
+        merged = set(self._records.tags())
+        tags = [commit.tag for commit in self._inherited.commits() if commit.tag in merged]
+        return self._inherited.read(inherited_schema(self._spec), tags[-1])
 
-    def _differences(self, graph: Graph, touched: DataFrame, inherited: DataFrame) -> DataFrame:
+    def _differences(self, graph: Graph, edits: DataFrame, tag: str) -> DataFrame:
+        inherited = self._inherited_by_records()
+        touched = facts(edits, *properties_read(self._spec)).select("s")
+        if not facts(edits, *hierarchy_properties(self._spec)).isEmpty():
+            before, inherited = inherited, self._inherit(graph, tag)
+            links = facts(graph.triples, *inheriting_links(self._spec))
+            touched = touched.union(_heirs(links, before, inherited))
         ids = save_measured(touched.distinct())
 
         def of_touched(rows: DataFrame, key: str) -> DataFrame:
             return skew_join(rows, ids.reduced(lambda found: found.toDF(key)), key, "left_semi")
 
         part = Graph(of_touched(graph.triples, "s"), of_touched(graph.labels, "id"))
-        fresh = build_records(part, self._spec, inherited).drop(NAME)
+        fresh = build_records(part, self._spec, inherited)
         return differences(of_touched(self._records.read(), ENTITY), fresh, [ENTITY])

@@ -2,7 +2,6 @@
 
 import logging
 import math
-import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,96 +12,100 @@ from placeloom.functions.columns import quoted
 from placeloom.operators.joins import skew_join
 from placeloom.operators.labels import with_label
 from placeloom.operators.ordering import ROW_NO, number_rows
-from placeloom.plans.extraction import ENTITY, country_records
-from placeloom.plans.inheritance import Inheritance, resolve_inheritance
+from placeloom.plans.extraction import ENTITY, about, build_records
+from placeloom.plans.inheritance import inherited_schema, resolve_inheritance
 from placeloom.plans.spec import Spec
 from placeloom.session import run_together
 from placeloom.sinks.tables import gather
 from placeloom.sources.tables import Graph
 from placeloom.storage.commits import CommitFolder, read_parquet
 from placeloom.storage.files import child
-from placeloom.storage.scratch import materialize
-from placeloom.storage.sizing import Measured, save_measured
+from placeloom.storage.sizing import measure, save_measured
 
 log = logging.getLogger(__name__)
 
 _REGION_SCHEMA = "region_id string, region_label string"
 
 
-def _numbered_between(regions: Measured, first: int, last: int) -> Measured:
-    return regions.reduced(lambda rows: rows.where(F.col(ROW_NO).between(first, last)).drop(ROW_NO))
-
-
 class RegionalExport:
     """An export with one folder per region, finished in waves.
 
-    A wave writes its regions and a ledger of them, empty ones included, and becomes visible as a
-    whole. A wave that was cut off stays invisible, and its regions are done again.
+    The first run stores a plan: the numbered regions, what lies in them, and what the
+    hierarchies pass down. Each wave then extracts the next regions and writes them with a ledger,
+    empty regions included. A wave becomes visible as a whole; one that was cut off is done again,
+    and no finished work is.
     """
 
     def __init__(self, spark: SparkSession, spec: Spec, output_dir: str):
         if spec.batch_level is None:
             raise SpecError("an export by region needs a spec with a batch level")
         self._spark, self._spec = spark, spec
-        self._waves = CommitFolder(spark, output_dir)
-
-    def _read_parts(self, name: str, columns: str) -> DataFrame:
-        paths = [child(wave.path, name) for wave in self._waves.commits()]
-        return read_parquet(self._spark, paths, f"{_REGION_SCHEMA}, {columns}")
+        self._plan = CommitFolder(spark, child(output_dir, "plan"))
+        self._waves = CommitFolder(spark, child(output_dir, "waves"))
 
     def finished_regions(self) -> DataFrame:
         """The ledger: each finished region with its ``row_count``."""
-        return self._read_parts("regions", "row_count bigint")
+        return self._part(self._waves, "regions", f"{_REGION_SCHEMA}, row_count bigint")
 
     def read(self) -> DataFrame:
         """One row per finished region and member; an entity in two regions appears twice."""
-        return self._read_parts("members", self._spec.schema)
+        return self._part(self._waves, "members", f"{_REGION_SCHEMA}, {self._spec.schema}")
 
     def run(self, graph: Graph, *, waves: int = 4, stop_after: int | None = None) -> int:
         """Export the unfinished regions in up to ``waves`` commits; return how many are left.
 
-        ``stop_after`` ends the run after that many waves, for example to fit a time slot.
+        ``stop_after`` ends the run after that many waves, for example to fit a time slot. Every
+        run for one output folder must be given the same graph.
         """
         if waves < 1:
             raise SpecError(f"there must be at least one wave, got {waves}")
+        self._plan.commit("plan", partial(self._write_plan, graph))
+        regions = self._part(self._plan, "regions", f"{_REGION_SCHEMA}, {ROW_NO} bigint")
+        total, done = run_together(self._spark, regions.count, self.finished_regions().count)
+        per_wave = max(math.ceil((total - done) / waves), 1)
+        for first in range(done + 1, total + 1, per_wave)[:stop_after]:
+            done = min(first + per_wave - 1, total)
+            wave = regions.where(F.col(ROW_NO).between(first, done)).drop(ROW_NO)
+            self._waves.commit(f"regions-{first}-{done}", partial(self._write_wave, graph, wave))
+            log.info("finished %d of %d regions", done, total)
+        return total - done
+
+    def _part(self, folder: CommitFolder, name: str, schema: str) -> DataFrame:
+        paths = [child(commit.path, name) for commit in folder.commits()]
+        return read_parquet(self._spark, paths, schema)
+
+    def _write_plan(self, graph: Graph, folder: str) -> None:
         inheritance = resolve_inheritance(graph, self._spec)
-        if inheritance.regions().isEmpty():
+        regions = save_measured(inheritance.regions())
+        if not regions.rows:
             raise EmptyExportError(f"{self._spec.country.id} has no region to export")
-        pending = self._pending(graph, inheritance)
-        if not pending.rows:
-            return 0
-        per_wave = math.ceil(pending.rows / waves)
-        starts = range(0, pending.rows, per_wave)[:stop_after]
-        done = min(len(starts) * per_wave, pending.rows)
-        members = self._members(graph, inheritance, _numbered_between(pending, 1, done))
-        for start in starts:
-            regions = _numbered_between(pending, start + 1, start + per_wave)
-            self._waves.commit(uuid.uuid4().hex, partial(self._write_wave, members, regions))
-        log.info("finished %d regions, %d are left", done, pending.rows - done)
-        return pending.rows - done
-
-    def _pending(self, graph: Graph, inheritance: Inheritance) -> Measured:
-        unfinished = inheritance.regions().join(self.finished_regions(), "region_id", "left_anti")
-        numbered, language = number_rows(unfinished, ["region_id"]), self._spec.country.language
-        return save_measured(
-            with_label(numbered, graph.labels, "region_id", "region_label", language)
-        )
 
-    def _members(self, graph: Graph, inheritance: Inheritance, regions: Measured) -> DataFrame:
-        """The rows of all waves of this run, extracted from the graph once."""
-        inside = skew_join(inheritance.region_contents(graph.triples), regions, "region_id")
-        records = country_records(graph, self._spec, inheritance.values())
-        members = skew_join(inside.withColumnRenamed("entity_id", ENTITY), records, ENTITY)
-        columns = map(quoted, self._spec.columns)
-        return materialize(members.select("region_id", "region_label", *columns))
-
-    def _write_wave(self, members: DataFrame, regions: Measured, folder: str) -> None:
-        rows = skew_join(members, regions, "region_id", "left_semi")
-        divided = gather(rows.withColumn("_region", F.col("region_id")), ["_region"])
-        counted = regions.frame.join(rows.groupBy("region_id").count(), "region_id", "left")
-        ledger = counted.selectExpr("region_id", "region_label", "coalesce(count, 0) AS row_count")
+        def write_regions() -> None:
+            numbered = regions.reduced(lambda ids: number_rows(ids, ["region_id"]))
+            language = self._spec.country.language
+            named = with_label(numbered, graph.labels, "region_id", "region_label", language)
+            named.write.parquet(child(folder, "regions"))
+
+        contents = inheritance.region_contents(graph.triples).toDF(ENTITY, "region_id")
         run_together(
             self._spark,
-            lambda: divided.write.partitionBy("_region").parquet(child(folder, "members")),
-            lambda: ledger.write.parquet(child(folder, "regions")),
+            write_regions,
+            lambda: contents.write.parquet(child(folder, "contents")),
+            lambda: inheritance.values().write.parquet(child(folder, "inherited")),
+        )
+
+    def _write_wave(self, graph: Graph, regions: DataFrame, folder: str) -> None:
+        contents = self._part(self._plan, "contents", f"{ENTITY} string, region_id string")
+        inside = skew_join(contents, regions, "region_id")
+        inherited = self._part(self._plan, "inherited", inherited_schema(self._spec))
+        records = build_records(about(graph, measure(inside.select(ENTITY))), self._spec, inherited)
+        members = skew_join(inside, records, ENTITY).selectExpr(
+            "region_id", "region_label", *map(quoted, self._spec.columns), "region_id AS _region"
         )
+        members_path = child(folder, "members")
+        gather(members, ["_region"]).write.partitionBy("_region").parquet(members_path)
+
+        written = read_parquet(self._spark, [members_path], _REGION_SCHEMA)
+        counts = written.groupBy("region_id").agg(F.count("*").alias("row_count"))
+        ledger = regions.join(counts, "region_id", "left").fillna(0, ["row_count"])
+        ledger.write.parquet(child(folder, "regions"))

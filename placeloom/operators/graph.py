@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from placeloom.functions.values import Form, coerce
 from placeloom.operators.joins import skew_join
-from placeloom.operators.labels import with_label
+from placeloom.operators.labels import best_names, with_label
 from placeloom.operators.traversal import reach, seeds_of, spread
 from placeloom.sources.tables import literal_rows
 from placeloom.storage.sizing import Measured, save_measured
@@ -104,8 +104,8 @@ def with_type_label(
     matches: DataFrame, labels: DataFrame, roots: Sequence[str], language: str
 ) -> DataFrame:
     """Add ``type_label``, the name of ``root_id``. Only the roots' labels are read."""
-    of_roots = labels.where(F.col("id").isin(list(roots)))
-    names = with_label(_listed(labels, roots, "root_id"), of_roots, "root_id", "type_label", language)
+    listed, of_roots = _listed(labels, roots, "root_id"), labels.where(F.col("id").isin(*roots))
+    names = with_label(listed, of_roots, "root_id", "type_label", language)
     return skew_join(matches, save_measured(names), "root_id")
 
 
@@ -135,5 +135,8 @@ def named_links(
 ) -> DataFrame:
     """The distinct facts of entity-valued properties with the names of both their ends."""
     rows = facts(triples, *links).distinct().toDF("entity_id", "property", "value_id")
-    named = with_label(rows, labels, "entity_id", "entity_label", language)
-    return with_label(named, labels, "value_id", "value_label", language)
+    columns = rows.columns
+    for end, name in (("entity_id", "entity_label"), ("value_id", "value_label")):
+        rows = skew_join(rows, best_names(labels, language, end, name), end, "left")
+        columns.append(F.coalesce(name, end).alias(name))
+    return rows.select(*columns)

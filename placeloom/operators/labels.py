@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeloom.operators.joins import skew_join
+from placeloom.operators.joins import prefilter
+from placeloom.storage.sizing import Measured
 from placeloom.vocabulary import FALLBACK_LANGUAGE
 
 NAMES = "_names"
@@ -36,17 +37,25 @@ def name_in(languages: Sequence[str], entity: str) -> Column:
     return F.coalesce(*[names[language] for language in languages], entity)
 
 
+def best_names(labels: DataFrame, language: str, entity: str, output: str) -> DataFrame:
+    """Each labelled ``entity`` with its name in ``language``, else in English, as ``output``."""
+    languages = language_chain(language)
+    names = names_by_language(labels, languages, entity)
+    return names.select(entity, name_in(languages, entity).alias(output))
+
+
 def with_label(
-    frame: DataFrame, labels: DataFrame, entity: str, output: str, language: str
+    rows: DataFrame | Measured, labels: DataFrame, entity: str, output: str, language: str
 ) -> DataFrame:
-    """Add ``output``: the name of the ``entity`` column in ``language``, English, or its id."""
-    languages = language_chain(language)
-    names = names_by_language(labels, languages, entity).select(
-        entity, name_in(languages, entity).alias(output)
-    )
-    return skew_join(frame, names, entity, "left").select(
-        *frame.columns, F.coalesce(output, entity).alias(output)
-    )
+    """Add ``output``: the name of the ``entity`` column in ``language``, English, or its id.
+
+    An id should have few rows. For rows measured to be small, only their labels are shuffled.
+    """
+    if isinstance(rows, Measured):
+        labels = prefilter(labels, "id", rows.reduced(lambda frame: frame.select(entity)))
+        rows = rows.frame
+    named = rows.join(best_names(labels, language, entity, output), entity, "left")
+    return named.select(*rows.columns, F.coalesce(output, entity).alias(output))
 
 
 def resolve_labels(

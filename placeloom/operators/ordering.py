@@ -30,8 +30,8 @@ def top_per_group(
     Spark cuts each input partition to ``count`` rows per key before the shuffle, so a hot key
     costs no more than any other.
     """
-    numbered = frame.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(rank) <= count)
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    return frame.withColumn(rank, F.row_number().over(in_order)).where(F.col(rank) <= count)
 
 
 def _weight_before(weight: str, keys: Sequence[str], order: str) -> Column:

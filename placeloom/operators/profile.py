@@ -78,6 +78,6 @@ def numeric_summary(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     numeric = [name for name in frame.columns if name not in by and _is_numeric(frame, name)]
     # With no numeric column, a text column gives the same schema and no rows.
     report = column_report(frame, numeric or frame.columns[:1], by)
-    return report.where(F.col("column_name").isin(numeric) & (F.col("filled_count") > 0)).selectExpr(
+    return report.where("min_value IS NOT NULL").selectExpr(
         *by, "column_name", "filled_count AS value_count", *_STATISTICS
     )

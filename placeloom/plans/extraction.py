@@ -23,6 +23,7 @@ from placeloom.operators.records import require_fields, stamp_export_date
 from placeloom.plans.inheritance import (
     REGION,
     TYPE,
+    Inheritance,
     hierarchy_properties,
     inheriting_links,
     level_slot,
@@ -31,8 +32,10 @@ from placeloom.plans.inheritance import (
     type_name,
 )
 from placeloom.plans.spec import Field, Level, Spec
+from placeloom.session import run_together
 from placeloom.sources.tables import Graph
-from placeloom.storage.sizing import Measured, measure
+from placeloom.storage.scratch import materialize
+from placeloom.storage.sizing import Measured, measure, save_measured
 from placeloom.vocabulary import COUNTRY, DISSOLVED_PLACE, INSTANCE_OF, LABEL, SUBJECT
 
 # Every record carries its id and local name for sorting and merging, whatever the spec shows.
@@ -162,14 +165,24 @@ def build_records(graph: Graph, spec: Spec, inherited: Measured | DataFrame) ->
 
 
 def about(graph: Graph, entities: Measured) -> Graph:
-    """Skip the facts and labels of other entities, if that is possible without a shuffle."""
+    """Skip the facts and labels of other entities at the scan, if the entities are few enough."""
     return Graph(prefilter(graph.triples, "s", entities), prefilter(graph.labels, "id", entities))
 
 
-def country_records(graph: Graph, spec: Spec, inherited: Measured | DataFrame) -> DataFrame:
-    """All records of the spec's country. A small country's facts are picked out at the scan."""
-    members = measure(facts_with(graph.triples, COUNTRY, [spec.country.id]).select("s"))
-    return build_records(about(graph, members), spec, inherited)
+def country_part(graph: Graph, spec: Spec) -> Graph:
+    """At least what the graph says about the entities of the spec's country."""
+    return about(graph, measure(facts_with(graph.triples, COUNTRY, [spec.country.id]).select("s")))
+
+
+def country_records(graph: Graph, spec: Spec) -> tuple[DataFrame, Inheritance]:
+    """All records of the spec, and the resolved hierarchies that they rest on."""
+    inheritance, part = run_together(
+        graph.triples.sparkSession,
+        lambda: resolve_inheritance(graph, spec),
+        lambda: country_part(graph, spec),
+    )
+    inherited = save_measured(inheritance.values(), materialize)
+    return build_records(part, spec, inherited), inheritance
 
 
 def extract(
@@ -180,5 +193,5 @@ def extract(
     ``fields`` names the fields to show; the id and the administrative levels always stay.
     """
     spec, columns = spec.narrowed(fields) if fields else (spec, spec.columns)
-    records = country_records(graph, spec, resolve_inheritance(graph, spec).values())
+    records, _ = country_records(graph, spec)
     return stamp_export_date(records.select(*map(quoted, columns)), run_time, spec.csv.date_format)

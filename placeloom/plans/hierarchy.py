@@ -11,7 +11,7 @@ from placeloom.operators.labels import with_label
 from placeloom.operators.ordering import number_rows
 from placeloom.operators.traversal import reach
 from placeloom.plans.spec import Level, Spec
-from placeloom.sources.tables import Graph, literal_rows
+from placeloom.sources.tables import Graph
 from placeloom.storage.scratch import checkpoint
 from placeloom.storage.sizing import save_measured
 from placeloom.vocabulary import INSTANCE_OF
@@ -19,24 +19,31 @@ from placeloom.vocabulary import INSTANCE_OF
 
 def units(triples: DataFrame, levels: Sequence[Level]) -> DataFrame:
     """``unit_id``, ``level_no`` and link ``p`` of each direct instance of a level's classes."""
-    rows = [(value, level.number, level.link) for level in levels for value in level.classes]
-    classes = literal_rows(triples.sparkSession, rows, "o string, level_no int, p string")
-    instances = facts_with(triples, INSTANCE_OF, [row[0] for row in rows])
-    # The classes come from the spec, so their number does not grow with the graph.
-    joined = instances.selectExpr("s AS unit_id", "o").join(F.broadcast(classes), "o")
-    return joined.drop("o").distinct()
+    roles = F.array(
+        *[
+            F.when(
+                F.col("o").isin(list(level.classes)),
+                F.struct(F.lit(level.number).alias("level_no"), F.lit(level.link).alias("p")),
+            )
+            for level in levels
+        ]
+    ).cast("array<struct<level_no: int, p: string>>")
+    classes = [value for level in levels for value in level.classes]
+    instances = facts_with(triples, INSTANCE_OF, classes)
+    return instances.select(F.col("s").alias("unit_id"), F.inline(roles)).dropna().distinct()
 
 
 def regions(triples: DataFrame, spec: Spec, level_numbers: Sequence[int]) -> DataFrame:
     """``region_id`` and ``level_no`` of the units that name the spec's country themselves."""
     found = units(triples, [spec.level(number) for number in level_numbers])
     members = country_members(triples, spec.country.id).toDF("unit_id")
-    return found.join(members, "unit_id", "left_semi").selectExpr("level_no", "unit_id AS region_id")
+    own = found.join(members, "unit_id", "left_semi")
+    return own.selectExpr("level_no", "unit_id AS region_id")
 
 
 def list_regions(graph: Graph, spec: Spec, level_numbers: Sequence[int]) -> DataFrame:
     """A country's units with their names, numbered in name order within each level."""
-    found = regions(graph.triples, spec, level_numbers)
+    found = save_measured(regions(graph.triples, spec, level_numbers))
     named = with_label(found, graph.labels, "region_id", "region_label", spec.country.language)
     return number_rows(checkpoint(named), ["region_label", "region_id"], within=["level_no"])
 
@@ -55,7 +62,7 @@ def resolve_hierarchy(graph: Graph, spec: Spec) -> DataFrame:
 
     Levels are independent, so a skipped district does not hide the region above it.
     """
-    found = units(graph.triples, spec.levels)
+    found = save_measured(units(graph.triples, spec.levels))
     named = with_label(found, graph.labels, "unit_id", "unit_label", spec.country.language)
     first_unit = F.struct("unit_label", "unit_id")
     picks = []

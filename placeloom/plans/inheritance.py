@@ -6,11 +6,11 @@ entities themselves need a single join however deep the hierarchies are.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placeloom.functions.columns import quoted
 from placeloom.operators.graph import facts
 from placeloom.operators.joins import skew_join
 from placeloom.operators.labels import with_label
@@ -18,23 +18,24 @@ from placeloom.operators.traversal import SMALLEST_VALUE, inner_edges, spread
 from placeloom.plans.hierarchy import regions, units
 from placeloom.plans.spec import Spec
 from placeloom.sources.tables import Graph, literal_rows
-from placeloom.storage.sizing import Measured
-from placeloom.vocabulary import INSTANCE_OF, LOCATED_IN, SUBCLASS_OF
+from placeloom.storage.sizing import Measured, save_measured
+from placeloom.vocabulary import COUNTRY, INSTANCE_OF, LOCATED_IN, SUBCLASS_OF
 
 TYPE = "_type"
 REGION = "_region"
+LEVEL = "_level_"
 # A type travels as its zero-padded rank followed by its name, so the smallest text is the best.
-_RANK_DIGITS = 6
+RANK_DIGITS = 6
 
 
 def level_slot(level_no: int) -> str:
     """The column of the inherited values that holds the name of a level's unit."""
-    return f"_level_{level_no}"
+    return f"{LEVEL}{level_no}"
 
 
 def type_name() -> Column:
     """The name inside the inherited type."""
-    return F.substr(TYPE, F.lit(_RANK_DIGITS + 1))
+    return F.substr(TYPE, F.lit(RANK_DIGITS + 1))
 
 
 def _needs_type(spec: Spec) -> bool:
@@ -65,24 +66,29 @@ def slots(spec: Spec) -> list[str]:
     return [TYPE, REGION, *[level_slot(level.number) for level in spec.levels]]
 
 
+def inherited_schema(spec: Spec) -> str:
+    """The schema of ``Inheritance.values``."""
+    return ", ".join(f"{quoted(name)} string" for name in ("p", "o", *slots(spec)))
+
+
 def _type_seeds(graph: Graph, spec: Spec) -> DataFrame:
     """The allowed roots in their order; without roots, every class stands for itself."""
     if spec.root_types or not _needs_type(spec):
-        ranked = [(root, f"{rank:0{_RANK_DIGITS}}") for rank, root in enumerate(spec.allowed_roots)]
+        ranked = [(root, f"{rank:0{RANK_DIGITS}}") for rank, root in enumerate(spec.allowed_roots)]
         classes = literal_rows(graph.triples.sparkSession, ranked, "node string, rank string")
         labels = graph.labels.where(F.col("id").isin(spec.allowed_roots))
     else:
         in_use = facts(graph.triples, INSTANCE_OF).selectExpr("o AS node").distinct()
-        classes, labels = in_use.withColumn("rank", F.lit("0" * _RANK_DIGITS)), graph.labels
+        classes, labels = in_use.withColumn("rank", F.lit("0" * RANK_DIGITS)), graph.labels
     return with_label(classes, labels, "node", "name", spec.country.language).selectExpr(
         f"'{TYPE}' AS p", "node", f"'{TYPE}' AS mark", "concat(rank, name) AS value"
     )
 
 
 def _unit_seeds(graph: Graph, spec: Spec) -> DataFrame:
-    found = units(graph.triples, spec.levels)
+    found = save_measured(units(graph.triples, spec.levels))
     return with_label(found, graph.labels, "unit_id", "value", spec.country.language).selectExpr(
-        "p", "unit_id AS node", "concat('_level_', level_no) AS mark", "value"
+        "p", "unit_id AS node", f"concat('{LEVEL}', level_no) AS mark", "value"
     )
 
 
@@ -103,7 +109,7 @@ class Inheritance:
     spec: Spec
     marks: Measured
 
-    def values(self) -> Measured:
+    def values(self) -> DataFrame:
         """Per link target ``(p, o)``: the best type, a region, and each level's first unit name."""
         mark = F.col("mark")
         link = F.when(mark == TYPE, INSTANCE_OF).otherwise(F.col("p"))
@@ -111,9 +117,8 @@ class Inheritance:
         picks = [
             F.min(F.when(slot == name, F.col("value"))).alias(name) for name in slots(self.spec)
         ]
-        return self.marks.reduced(
-            lambda marks: marks.groupBy(link.alias("p"), F.col("node").alias("o")).agg(*picks)
-        )
+        by_target = self.marks.frame.groupBy(link.alias("p"), F.col("node").alias("o"))
+        return by_target.agg(*picks)
 
     def _region_marks(self) -> Measured:
         return self.marks.reduced(lambda marks: marks.where(F.col("mark").startswith(REGION)))
@@ -134,14 +139,13 @@ class Inheritance:
 
 def resolve_inheritance(graph: Graph, spec: Spec) -> Inheritance:
     """Traverse the class hierarchy and all containment hierarchies together."""
-    seeds = [_type_seeds(graph, spec)]
+    seeds = _type_seeds(graph, spec)
     # Class edges go by a name of their own, so that a level may follow the same property.
     class_edges = facts(graph.triples, *([SUBCLASS_OF] if spec.root_types else []))
     edges = class_edges.selectExpr("s", f"'{TYPE}' AS p", "o")
     if links := containment_links(spec):
-        seeds.append(_unit_seeds(graph, spec))
+        seeds = seeds.unionByName(_unit_seeds(graph, spec))
         edges = edges.unionByName(inner_edges(facts(graph.triples, *links)))
     if spec.batch_level is not None:
-        seeds.append(_region_seeds(graph.triples, spec))
-    all_seeds = reduce(lambda left, right: left.unionByName(right), seeds)
-    return Inheritance(spec, spread(edges, all_seeds, SMALLEST_VALUE))
+        seeds = seeds.unionByName(_region_seeds(graph.triples, spec))
+    return Inheritance(spec, spread(edges, seeds, SMALLEST_VALUE))

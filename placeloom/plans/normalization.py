@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeloom.functions.columns import quoted
+from placeloom.functions.columns import quoted, with_costly_columns
 from placeloom.functions.values import Form, coerce, short_id, to_number, to_text
 from placeloom.operators.ordering import keep_first
 from placeloom.operators.records import lacking_columns
@@ -73,7 +73,8 @@ def candidates(responses: DataFrame, spec: Spec, raw_variables: Sequence[str] =
     for level in spec.levels:
         columns[level.column] = to_text(term_value(_level_variable(level.number)))
 
-    rows = unnest(parse_responses(responses, list(dict.fromkeys(variables)))).withColumns(columns)
+    bindings = unnest(parse_responses(responses, list(dict.fromkeys(variables))))
+    rows = with_costly_columns(bindings, columns)
     requires_id = any(field.source == SUBJECT and field.required for field in spec.fields)
     required = spec.required_columns if requires_id else [ENTITY, *spec.required_columns]
     return rows.withColumn(FAILED, lacking_columns(rows, required, spec.csv.null_text))

@@ -1,26 +1,32 @@
 """Run a whole table of specs at once.
 
-The specs are joined to the graph as data. The hierarchies are traversed once and each property
-is scanned the same number of times whether there is one spec or a thousand.
+The specs are joined to the graph as data, so the graph is scanned and traversed the same number
+of times however many specs there are. The plan has the shape of a single extraction: what
+classes and units pass down is resolved first, and then one aggregation decides on each entity.
 """
 
-from functools import cached_property
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeloom import vocabulary as v
-from placeloom.functions.values import Form, coerce, matches, to_number, within_box
-from placeloom.operators.graph import facts, facts_with
+from placeloom.functions.columns import with_costly_columns
+from placeloom.functions.values import Form, coerce, to_number, within_box
+from placeloom.operators.graph import facts
 from placeloom.operators.joins import keep_values, skew_join
 from placeloom.operators.records import level_column
-from placeloom.operators.traversal import inner_edges, seeds_of, spread
+from placeloom.operators.traversal import SMALLEST_VALUE, inner_edges, spread
+from placeloom.plans.inheritance import LEVEL, RANK_DIGITS, REGION, TYPE, level_slot, type_name
 from placeloom.plans.spec import DECLARED_FORMS
+from placeloom.storage.scratch import materialize
 from placeloom.storage.sizing import Measured, save_measured
 
 MEMBER = ["spec_name", "s"]
-# Conditions that are not about a field; those go by the field's number, from 1.
-_DISSOLVED, _COUNTRY, _TYPE, _REGION, _POPULATION, _BOX = range(-6, 0)
+_IS_UNIT, _DISSOLVED = "_is_unit_", "_dissolved"
+# The numbers of the conditions that filters set; a field's goes by its place, from 1.
+_POPULATION_RULE, _BOX_RULE = -1, -2
 
 
 def with_defaults(specs: DataFrame) -> DataFrame:
@@ -44,15 +50,19 @@ def with_defaults(specs: DataFrame) -> DataFrame:
     )
 
 
+def _stacked(*frames: DataFrame) -> DataFrame:
+    return reduce(lambda top, rows: top.unionByName(rows, allowMissingColumns=True), frames)
+
+
 def _levels(specs: DataFrame) -> DataFrame:
-    """One row per spec, level and class of that level."""
-    levels = specs.select("spec_name", "batch_level", F.inline("admin_levels"))
-    return levels.selectExpr(
+    """One row per spec, level and class ``o`` of that level."""
+    return specs.select("*", F.inline("admin_levels")).selectExpr(
         "spec_name",
+        "lang",
         "level_no",
         "coalesce(level_no = batch_level, false) AS is_batch_level",
-        "coalesce(property, '') AS p",
-        "explode(classes) AS class_id",
+        "coalesce(property, '') AS link",
+        "explode(classes) AS o",
     )
 
 
@@ -81,18 +91,15 @@ def _fields(specs: DataFrame) -> DataFrame:
 def _value_conditions(specs: DataFrame) -> DataFrame:
     """One row per condition that some value of an entity has to meet, shaped like ``_fields``."""
 
-    def of_filter(is_set: str, source: str, rule_no: int, form: Form, *settings: str) -> DataFrame:
+    def of_filter(source: str, rule_no: int, form: Form, *settings: str) -> DataFrame:
         rule = (f"'{source}' AS p", f"{rule_no} AS rule_no", f"'{form}' AS form")
-        return specs.where(f"{is_set} IS NOT NULL").selectExpr("spec_name", *rule, *settings)
+        is_set = F.coalesce(*settings).isNotNull()
+        return specs.where(is_set).selectExpr("spec_name", *rule, *settings)
 
-    bounds = ("min_population", "max_population")
-    any_bound = f"coalesce({', '.join(bounds)})"
-    return (
-        _fields(specs)
-        .where("required")
-        .select("spec_name", "p", "rule_no", "form")
-        .unionByName(of_filter(any_bound, v.POPULATION, _POPULATION, Form.NUMBER, *bounds), True)
-        .unionByName(of_filter("box", v.COORDINATES, _BOX, Form.POINT, "box"), True)
+    return _stacked(
+        _fields(specs).where("required").select("spec_name", "p", "rule_no", "form"),
+        of_filter(v.POPULATION, _POPULATION_RULE, Form.NUMBER, "min_population", "max_population"),
+        of_filter(v.COORDINATES, _BOX_RULE, Form.POINT, "box"),
     )
 
 
@@ -101,169 +108,60 @@ def _in_forms(*forms: Form) -> Column:
     return F.coalesce(*[F.when(F.col("form") == f.value, coerce(F.col("o"), f)) for f in forms])
 
 
-def _passes_filters() -> Column:
+def _values(triples: DataFrame, members: Measured, rules: DataFrame) -> DataFrame:
+    """The members' values that are valid under one of their spec's rules and pass its filters."""
+    relevant = keep_values(triples, "p", rules.select("p"))
+    offers = skew_join(skew_join(relevant, members, "s"), rules, ["spec_name", "p"])
+    values = {
+        "text_value": _in_forms(Form.URL, Form.TEXT),
+        "number_value": _in_forms(*DECLARED_FORMS),
+        "point": _in_forms(Form.POINT),
+    }
     number = to_number(F.col("o"))
     return (
-        (F.isnull("min_population") | (number >= F.col("min_population")))
-        & (F.isnull("max_population") | (number <= F.col("max_population")))
-        & (F.isnull("box") | within_box(F.col("point"), F.col("box")))
+        with_costly_columns(offers, values)
+        .where("text_value IS NOT NULL OR number_value IS NOT NULL OR point IS NOT NULL")
+        .where(F.isnull("min_population") | (number >= F.col("min_population")))
+        .where(F.isnull("max_population") | (number <= F.col("max_population")))
+        .where(F.isnull("box") | within_box(F.col("point"), F.col("box")))
     )
 
 
+def _name_of(entity: str) -> str:
+    """SQL for an entity's name in the row's ``lang``, English, or its id, given its ``names``."""
+    return f"coalesce(names[lang], names['{v.FALLBACK_LANGUAGE}'], {entity})"
+
+
 class SpecTablePlan:
-    """The extractions that a table of specs asks of one graph."""
+    """The extractions that a table of specs asks of one graph. Without labels, names are ids."""
 
-    def __init__(self, triples: DataFrame, specs: DataFrame):
-        self._triples = triples
+    def __init__(self, specs: DataFrame, triples: DataFrame, labels: DataFrame | None = None):
+        self._triples, self._labels = triples, labels
         self._specs = with_defaults(specs)
-        self._levels = _levels(self._specs)
-        self._roots = self._specs.selectExpr(
-            "spec_name", "posexplode(allowed_roots) AS (rank, mark)"
-        )
-
-    @cached_property
-    def _members(self) -> Measured:
-        """Each spec with the entities of its country."""
         countries = self._specs.selectExpr("spec_name", "country_id AS o")
-        stated = skew_join(facts(self._triples, v.COUNTRY), countries, "o")
-        return save_measured(stated.select(*MEMBER).distinct())
-
-    def _of_members(self, rows: DataFrame) -> DataFrame:
-        return skew_join(rows, self._members, "s")
-
-    @cached_property
-    def _links(self) -> DataFrame:
-        return keep_values(self._triples, "p", self._levels.select("p"))
-
-    @cached_property
-    def _units(self) -> DataFrame:
-        classes = self._levels.selectExpr("class_id AS o", "p").distinct()
-        instances = keep_values(facts(self._triples, v.INSTANCE_OF), "o", classes.select("o"))
-        return skew_join(instances.drop("p"), classes, "o").selectExpr(
-            "p", "s AS node", "s AS mark", "o AS class_id"
-        )
-
-    @cached_property
-    def _marks(self) -> Measured:
-        """The roots above each class, and the units, with their classes, above each container."""
-        edges = facts(self._triples, v.SUBCLASS_OF).unionByName(inner_edges(self._links))
-        roots = seeds_of(self._roots.select("mark"), v.SUBCLASS_OF)
-        return spread(edges, self._units.unionByName(roots, allowMissingColumns=True))
-
-    def _types(self) -> DataFrame:
-        """Each member's candidates for its type: allowed roots, or without any its own classes."""
-        classes = self._of_members(facts(self._triples, v.INSTANCE_OF).drop("p"))
-        above = self._marks.reduced(
-            lambda marks: marks.where("class_id IS NULL").selectExpr("node AS o", "mark")
-        )
-        rooted = skew_join(skew_join(classes, above, "o"), self._roots, ["spec_name", "mark"])
-        direct = skew_join(classes, self._specs.where("NOT has_roots"), "spec_name", "left_semi")
-        return rooted.drop("o").unionByName(direct.selectExpr(*MEMBER, "o AS mark", "0 AS rank"))
-
-    def _units_of_members(self, levels: DataFrame) -> DataFrame:
-        """Each member's units, as ``mark``, at the given levels."""
-        above = self._marks.reduced(
-            lambda marks: marks.where("class_id IS NOT NULL").withColumnRenamed("node", "o")
-        )
-        inherited = skew_join(self._links, above, ["p", "o"]).drop("o", "hops")
-        reached = inherited.unionByName(self._units.withColumnRenamed("node", "s"))
-        return skew_join(self._of_members(reached), levels, ["spec_name", "p", "class_id"])
-
-    def _values(self, members: Measured, rules: DataFrame) -> DataFrame:
-        """The members' values that are valid under a rule and pass its filters."""
-        relevant = keep_values(self._triples, "p", rules.select("p"))
-        offers = skew_join(skew_join(relevant, members, "s"), rules, ["spec_name", "p"])
-        value = F.struct(
-            _in_forms(Form.URL, Form.TEXT).alias("text_value"),
-            _in_forms(*DECLARED_FORMS).alias("number_value"),
-            _in_forms(Form.POINT).alias("point"),
-        )
-        return (
-            offers.select("*", F.inline(F.array(value)))
-            .where("text_value IS NOT NULL OR number_value IS NOT NULL OR point IS NOT NULL")
-            .where(_passes_filters())
-        )
-
-    def _conditions_met(self) -> DataFrame:
-        """One row for each time that a member meets the condition with some ``rule_no``."""
-        regions = self._units_of_members(self._levels.where("is_batch_level"))
-        own_units = self._members.reduced(lambda members: members.toDF("spec_name", "mark"))
-        dissolved = facts_with(self._triples, v.INSTANCE_OF, [v.DISSOLVED_PLACE])
-        witnesses = {
-            _COUNTRY: self._members.frame,
-            _TYPE: self._types(),
-            _REGION: skew_join(regions, own_units, ["spec_name", "mark"], "left_semi"),
-            _DISSOLVED: self._of_members(dissolved),
-        }
-        met = self._values(self._members, _value_conditions(self._specs)).select(*MEMBER, "rule_no")
-        for rule_no, members in witnesses.items():
-            met = met.union(members.select(*MEMBER, F.lit(rule_no)))
-        return met
-
-    @cached_property
-    def _selected(self) -> Measured:
-        """The members that meet all conditions of their spec."""
-        by_member = self._conditions_met().groupBy(*MEMBER)
-        tallies = by_member.agg(
-            F.expr(f"count(DISTINCT IF(rule_no >= {_POPULATION}, rule_no, NULL)) AS values_met"),
-            F.expr(f"bool_or(rule_no = {_TYPE}) AS has_type"),
-            F.expr(f"bool_or(rule_no = {_REGION}) AS has_region"),
-            F.expr(f"bool_or(rule_no = {_DISSOLVED}) AS is_dissolved"),
-        )
-        demands = self._specs.selectExpr(
-            "spec_name",
-            "has_roots",
-            "batch_level",
-            "exclude_historical",
-            """size(filter(data_fields, field -> field.required))
-               + int(coalesce(min_population, max_population) IS NOT NULL)
-               + int(box IS NOT NULL) AS values_needed""",
-        )
-        selected = skew_join(tallies, demands, "spec_name").where(
-            """values_met = values_needed
-               AND (has_type OR NOT has_roots)
-               AND (has_region OR batch_level IS NULL)
-               AND NOT (is_dissolved AND exclude_historical)"""
-        )
-        return save_measured(selected.select(*MEMBER))
-
-    def _with_names(self, mentions: DataFrame, labels: DataFrame) -> DataFrame:
-        """Add the ``name`` of each row's ``mark`` in its spec's language, English, or the id."""
-        languages = self._specs.selectExpr(f"explode(array(lang, '{v.FALLBACK_LANGUAGE}'))")
-        # An entity's map has at most one entry per language that the specs use.
-        names = (
-            keep_values(labels.where("label != ''"), "lang", languages)
-            .groupBy("id", "lang")
-            .agg(F.min("label").alias("label"))
-            .groupBy(F.col("id").alias("mark"))
-            .agg(F.expr("map_from_entries(collect_list(struct(lang, label))) AS names"))
-        )
-        spoken = skew_join(mentions, self._specs.select("spec_name", "lang"), "spec_name")
-        return skew_join(spoken, names, "mark", "left").withColumn(
-            "name", F.expr(f"coalesce(names[lang], names['{v.FALLBACK_LANGUAGE}'], mark)")
-        )
+        stated = skew_join(facts(triples, v.COUNTRY), countries, "o")
+        self._members = save_measured(stated.select(*MEMBER).distinct(), materialize)
 
-    def entities(self, labels: DataFrame, level_numbers: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+    def entities(self, level_numbers: Sequence[int] = (1, 2, 3)) -> DataFrame:
         """Per spec, its entities with their name, type and the names of their units."""
-        units = self._units_of_members(self._levels).select(*MEMBER, "mark", "level_no")
-        related = self._types().unionByName(units, allowMissingColumns=True)
-        themselves = self._selected.frame.selectExpr("*", "s AS mark", "true AS is_self")
-        mentions = themselves.unionByName(
-            skew_join(related, self._selected, MEMBER, "left_semi"), allowMissingColumns=True
-        )
-        named = self._with_names(mentions, labels)
-        return named.groupBy("spec_name", F.col("s").alias("entity_id")).agg(
-            F.expr("min(IF(is_self, name, NULL)) AS name_local"),
-            F.expr("min(IF(rank IS NULL, NULL, struct(rank, name))).name AS settlement_type"),
-            *[
-                F.expr(f"min(IF(level_no = {number}, name, NULL)) AS {level_column(number)}")
-                for number in level_numbers
-            ],
+        name = F.expr(_name_of("s"))
+        units = [
+            F.least(level_slot(no), F.when(F.isnotnull(f"{_IS_UNIT}{no}"), name))
+            for no in level_numbers
+        ]
+        named = self._with_names(self._selected(level_numbers), "s")
+        return named.select(*MEMBER, name, type_name(), *units).toDF(
+            "spec_name",
+            "entity_id",
+            "name_local",
+            "settlement_type",
+            *map(level_column, level_numbers),
         )
 
     def cells(self) -> DataFrame:
         """Per spec, entity and declared field that it has, the smallest value that counts."""
-        values = self._values(self._selected, _fields(self._specs))
+        selected = save_measured(self._selected(()).select(*MEMBER), materialize)
+        values = _values(self._triples, selected, _fields(self._specs))
         smallest = values.groupBy(*MEMBER, "rule_no", "field_name").agg(
             F.expr("min(struct(text_value, number_value, point)) AS cell")
         )
@@ -278,40 +176,94 @@ class SpecTablePlan:
             "cell.point.longitude",
         )
 
+    def _with_names(self, rows: DataFrame, entity: str) -> DataFrame:
+        """Add ``names``, a map with at most one entry per language that the specs use."""
+        if self._labels is None:
+            return rows.withColumn("names", F.expr("CAST(NULL AS MAP<STRING, STRING>)"))
+        languages = self._specs.selectExpr(f"explode(array(lang, '{v.FALLBACK_LANGUAGE}'))")
+        names = (
+            keep_values(self._labels.where("label != ''"), "lang", languages)
+            .groupBy("id", "lang")
+            .agg(F.min("label").alias("label"))
+            .groupBy(F.col("id").alias(entity))
+            .agg(F.expr("map_from_entries(collect_list(struct(lang, label))) AS names"))
+        )
+        return rows.join(names, entity, "left")
+
+    def _type_seeds(self) -> DataFrame:
+        """Each spec's allowed roots in order, or without roots its members' own classes."""
+        roots = self._specs.selectExpr("*", "posexplode(allowed_roots) AS (rank, node)")
+        rootless = self._specs.where("NOT has_roots").select("spec_name", "lang")
+        members = self._members.reduced(lambda rows: skew_join(rows, rootless, "spec_name"))
+        classes = skew_join(facts(self._triples, v.INSTANCE_OF), members, "s")
+        rank = f"lpad(string(rank), {RANK_DIGITS}, '0') AS prefix"
+        # Only roots are seeded on the class edges; a class of its own passes nothing to subclasses.
+        return _stacked(
+            roots.selectExpr("spec_name", "lang", f"'{TYPE}' AS p", "node", "rank"),
+            classes.selectExpr("spec_name", "lang", "'' AS p", "o AS node", "0 AS rank").distinct(),
+        ).selectExpr("* EXCEPT (rank)", f"'{TYPE}' AS mark", rank)
+
+    def _unit_seeds(self, levels: DataFrame) -> DataFrame:
+        """Each spec's units by level, and as regions those of its batch level in its country."""
+        instances = keep_values(facts(self._triples, v.INSTANCE_OF), "o", levels.select("o"))
+        units = skew_join(instances, levels, "o")
+        regions = skew_join(units.where("is_batch_level"), self._members, MEMBER, "left_semi")
+        seed = ("spec_name", "lang", "link AS p", "s AS node", "'' AS prefix")
+        return _stacked(
+            units.selectExpr(*seed, f"concat('{LEVEL}', level_no) AS mark"),
+            regions.selectExpr(*seed, f"'{REGION}' AS mark"),
+        )
 
-def check_ids(triples: DataFrame, specs: DataFrame) -> DataFrame:
-    """Every id that the specs mention: is it well formed, and how many facts use it that way?"""
-    lists = specs.selectExpr(
-        "spec_name",
-        """explode(map(
-               'country', array(country_id),
-               'root', root_types,
-               'level_class', flatten(array_compact(admin_levels.classes)),
-               'field_property', data_fields.property
-           )) AS (used_as, ids)""",
-    )
-    mentions = save_measured(
-        lists.selectExpr("spec_name", "used_as", "explode(array_distinct(ids)) AS ref_id").dropna()
-    )
-    uses = triples.selectExpr(
-        "*",
-        f"""stack(4,
-                'country', IF(p = '{v.COUNTRY}', o, NULL),
-                'root', IF(p IN ('{v.INSTANCE_OF}', '{v.SUBCLASS_OF}'), o, NULL),
-                'level_class', IF(p = '{v.INSTANCE_OF}', o, NULL),
-                'field_property', p
-            ) AS (used_as, ref_id)""",
-    ).where("ref_id IS NOT NULL")
-    use = ["used_as", "ref_id"]
-    wanted = mentions.reduced(lambda rows: rows.select(*use))
-    counts = skew_join(uses, wanted, use, "left_semi").distinct().groupBy(*use).count()
-    is_property, mentioned = F.col("used_as") == "field_property", F.col("ref_id")
-    well_formed = F.when(is_property, matches(mentioned, v.PROPERTY_ID_PATTERN)).otherwise(
-        matches(mentioned, v.ENTITY_ID_PATTERN)
-    )
-    return mentions.frame.join(counts, use, "left").select(
-        "spec_name",
-        *use,
-        well_formed.alias("well_formed"),
-        F.expr("coalesce(count, 0) AS fact_count"),
-    )
+    def _conveyed(self, levels: DataFrame, links: DataFrame, slots: Sequence[str]) -> Measured:
+        """Per spec and link target ``(p, o)``, what such a fact says about its subject."""
+        anchors = self._with_names(_stacked(self._type_seeds(), self._unit_seeds(levels)), "node")
+        value = f"concat(prefix, {_name_of('node')}) AS value"
+        class_edges = facts(self._triples, v.SUBCLASS_OF).selectExpr("s", f"'{TYPE}' AS p", "o")
+        marks = spread(
+            class_edges.unionByName(inner_edges(links)),
+            anchors.selectExpr("spec_name", "p", "node", "mark", value),
+            SMALLEST_VALUE,
+        )
+        link = f"IF(mark = '{TYPE}', '{v.INSTANCE_OF}', p) AS p"
+        by_class = ("spec_name", f"'{v.INSTANCE_OF}' AS p", "o", "o AS value")
+        dissolved = self._specs.withColumn("o", F.lit(v.DISSOLVED_PLACE))
+        said = _stacked(
+            marks.frame.selectExpr("spec_name", link, "node AS o", "mark", "value"),
+            levels.selectExpr(*by_class, f"concat('{_IS_UNIT}', level_no) AS mark"),
+            levels.where("is_batch_level").selectExpr(*by_class, f"'{REGION}' AS mark"),
+            dissolved.where("exclude_historical").selectExpr(*by_class, f"'{_DISSOLVED}' AS mark"),
+        )
+        picks = [F.expr(f"min(IF(mark = '{slot}', value, NULL)) AS `{slot}`") for slot in slots]
+        return save_measured(said.groupBy("spec_name", "p", "o").agg(*picks), materialize)
+
+    def _selected(self, level_numbers: Sequence[int]) -> DataFrame:
+        """The members that meet all conditions of their spec, with what they inherit."""
+        wanted = F.col("level_no").isin(list(level_numbers)) | F.col("is_batch_level")
+        levels = _levels(self._specs).where(wanted)
+        slots = [TYPE, REGION, _DISSOLVED]
+        slots += [f"{kind}{no}" for kind in (LEVEL, _IS_UNIT) for no in level_numbers]
+        links = keep_values(self._triples, "p", levels.select("link"))
+        conveyed = self._conveyed(levels, links, slots)
+        linking = skew_join(links.union(facts(self._triples, v.INSTANCE_OF)), self._members, "s")
+
+        conditions = _value_conditions(self._specs)
+        met = _values(self._triples, self._members, conditions).select(*MEMBER, "rule_no")
+        evidence = _stacked(
+            self._members.frame,
+            skew_join(linking, conveyed, ["spec_name", "p", "o"]).select(*MEMBER, *slots),
+            met.distinct(),
+        )
+        entities = evidence.groupBy(*MEMBER).agg(
+            F.count("rule_no").alias("conditions_met"), *[F.min(name).alias(name) for name in slots]
+        )
+        demands = self._specs.selectExpr(
+            "*",
+            """size(filter(data_fields, field -> field.required))
+               + int(coalesce(min_population, max_population) IS NOT NULL)
+               + int(box IS NOT NULL) AS conditions""",
+        )
+        return skew_join(entities, demands, "spec_name").where(
+            f"""conditions_met >= conditions AND {_DISSOLVED} IS NULL
+                AND ({TYPE} IS NOT NULL OR NOT has_roots)
+                AND ({REGION} IS NOT NULL OR batch_level IS NULL)"""
+        )

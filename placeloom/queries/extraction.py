@@ -6,6 +6,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placeloom.analysis.spec_design import check_ids
 from placeloom.jobs.all_specs import export_all_specs
 from placeloom.jobs.export import Export, export_entities, write_report
 from placeloom.jobs.regions import RegionalExport
@@ -14,7 +15,7 @@ from placeloom.plans import presets
 from placeloom.plans.extraction import extract
 from placeloom.plans.spec import Filters, Spec
 from placeloom.plans.spec_file import load_spec
-from placeloom.plans.spec_table import SpecTablePlan, check_ids
+from placeloom.plans.spec_table import SpecTablePlan
 from placeloom.queries import sql_parts as sql
 from placeloom.queries.settings import RUN_TIME
 from placeloom.sources.tables import read_graph, read_table
@@ -228,8 +229,8 @@ EXTRACT_SELECTED_FIELDS_SQL = settlements_sql(
 
 def extract_first_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the Czech export: its first 100 settlements by name."""
-    fields = ["name", "coordinates", "population"]
-    export = _export(spark, data_dir, _brief(presets.CZECHIA), fields=fields, limit=100)
+    spec, fields = _brief(presets.CZECHIA), ["name", "coordinates", "population"]
+    export = _export(spark, data_dir, spec, fields=fields, limit=100, refuse_empty=False)
     return export.records.select(ROW_NO, *export.columns[:-1])
 
 
@@ -407,7 +408,7 @@ EXTRACT_ALL_SPECS_SQL = f"""{_SELECTED_SQL}
 def extract_spec_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each stored spec declares, as one typed cell per row."""
     triples = read_table(spark, data_dir, "triples")
-    return SpecTablePlan(triples, read_table(spark, data_dir, "extract_specs")).cells()
+    return SpecTablePlan(read_table(spark, data_dir, "extract_specs"), triples).cells()
 
 
 EXTRACT_SPEC_CELLS_SQL = f"""{_SELECTED_SQL}

@@ -97,7 +97,8 @@ def export_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXPORT_GEOJSON_SQL = f"""
-    SELECT iso_code, entity_id, IF(g.latitude IS NULL, NULL, 'Point') AS geometry_type,
+    SELECT nullif(iso_code, '') AS iso_code, entity_id,
+           IF(g.latitude IS NULL, NULL, 'Point') AS geometry_type,
            g.longitude AS x, g.latitude AS y, nullif(r.name_local, '') AS name_local,
            nullif(r.settlement_type, '') AS settlement_type, r.population
     FROM {sql.CURRENT} r LEFT JOIN {sql.LOCATED} g USING (iso_code, entity_id)

@@ -101,11 +101,11 @@ def write_csv(
             cell = strftime(cell, csv_format.date_format)
         cells.append(cell.alias(heading))
     writer = replacing_writer(frame.select(*cells, *partition_by), path, partition_by, keep_others)
-    writer.options(**_options(frame.sparkSession, csv_format), emptyValue="", lineSep="\n").csv(path)
+    writer.csv(path, emptyValue="", lineSep="\n", **_options(frame.sparkSession, csv_format))
 
 
 def read_csv(
     spark: SparkSession, path: str, schema: str | StructType, csv_format: CsvFormat = DEFAULT_CSV
 ) -> DataFrame:
     """Read an output of ``write_csv``. Cells may hold line breaks, so a task reads a whole file."""
-    return spark.read.schema(schema).options(**_options(spark, csv_format), multiLine=True).csv(path)
+    return spark.read.csv(path, schema, multiLine=True, **_options(spark, csv_format))

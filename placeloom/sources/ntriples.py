@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeloom.functions.columns import with_costly_columns
 from placeloom.functions.values import matches
 from placeloom.vocabulary import ENTITY_ID_PATTERN, PROPERTY_ID_PATTERN
 
@@ -35,6 +36,7 @@ _STATEMENT = _GAP + _GAP.join(
         r"(?<dot>\.)" + _NOTHING,
     ]
 )
+# The groups of that pattern, in order.
 _TERMS = ("subject", "predicate", "iri", "blank", "text", "language", "dot")
 
 _SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
@@ -85,7 +87,7 @@ def unescape(text: Column) -> Column:
 
 def _decoded_terms(line: Column) -> Column:
     """A statement's terms from a single match; all are empty if the line is no statement."""
-    template = "\n".join(f"${{{name}}}" for name in _TERMS)
+    template = "\n".join(f"${group}" for group in range(1, len(_TERMS) + 1))
     terms = F.split(F.regexp_replace(line, rf"\A(?:{_STATEMENT}\z|(?s:.*+))", template), "\n")
     return F.when(line.contains("\\"), F.transform(terms, unescape)).otherwise(terms)
 
@@ -100,8 +102,7 @@ def parse_lines(lines: DataFrame, namespaces: Namespaces = DEFAULT_NAMESPACES) -
 
     These are ``entity_id``, ``attribute`` (property id or language tag) and ``content``.
     """
-    # Unlike a projection, a generator keeps later filters from evaluating the match again.
-    matched = lines.withColumn("_terms", F.explode(F.array(_decoded_terms(F.col("line_text")))))
+    matched = with_costly_columns(lines, {"_terms": _decoded_terms(F.col("line_text"))})
     term = {name: F.col("_terms")[place] for place, name in enumerate(_TERMS)}
     named = matched.withColumns(
         {

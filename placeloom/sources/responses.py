@@ -4,6 +4,7 @@ A body is *usable* if it is one complete JSON object with an array at ``results.
 whatever its HTTP status. Each element is a *binding*: an object from variables to *terms*.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,8 @@ from placeloom.operators.ordering import ROW_NO, number_rows
 from placeloom.storage.sizing import save_measured
 
 _TERM = "struct<type: string, value: string, datatype: string, `xml:lang`: string>"
+# Random, so that no body can hold it.
+_END_MARK = uuid.uuid4().hex
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -40,13 +43,13 @@ def _elements(body: Column, element_type: str) -> Column:
     therefore parsed as the first of exactly two array elements.
     """
     document = F.from_json(
-        F.concat(F.lit("["), body, F.lit(',{"is_end":true}]')),
-        f"array<struct<results: struct<bindings: array<{element_type}>>, is_end: boolean>>",
+        F.concat(F.lit("["), body, F.lit(f',{{"end":"{_END_MARK}"}}]')),
+        f"array<struct<results: struct<bindings: array<{element_type}>>, end: string>>",
         _STRICT_JSON,
     )
 
     def if_whole(parts: Column) -> Column:
-        is_whole = (F.size(parts) == 2) & F.get(parts, 1)["is_end"]
+        is_whole = (F.size(parts) == 2) & (F.get(parts, 1)["end"] == _END_MARK)
         return F.when(is_whole, F.get(parts, 0)["results"]["bindings"])
 
     return using(document, if_whole)

@@ -74,7 +74,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table by its declared schema, which saves a pass over the files' footers."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    schema = StructType.fromDDL(SCHEMAS[name])
+    # Spark would put a column that the table is divided by last.
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).selectExpr(*schema.names)
 
 
 def read_graph(spark: SparkSession, data_dir: str) -> Graph:

@@ -1,6 +1,8 @@
 """Measure frames, so that broadcasts rest on known sizes instead of estimates."""
 
+import queue
 import re
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
@@ -12,14 +14,17 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 from placeloom.functions.columns import quoted
 from placeloom.storage.scratch import checkpoint
 
+OBSERVATION_WAIT_SECONDS = 30
 _BYTES_PER_SLOT = 8
+# Spark compares its threshold with the size of compressed files; sizes here are those in memory.
+_COMPRESSION_RATIO = 4
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasts are switched off."""
+    """The most bytes in memory that may be broadcast; negative if broadcasts are switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** " kmgtp".index(unit or " ")
+    return _COMPRESSION_RATIO * int(amount) * 1024 ** " kmgtp".index(unit or " ")
 
 
 @dataclass(frozen=True)
@@ -66,4 +71,10 @@ def save_measured(
     """Save a frame and measure it in the same pass. ``metrics`` are SQL aggregates."""
     observation = Observation()
     saved = save(frame.observe(observation, *_aggregates(frame, metrics)))
-    return _measured(saved, dict(observation.get))
+    # Observed values come by Spark's event queue, which an overloaded application may drop.
+    delivery = queue.SimpleQueue()
+    threading.Thread(target=lambda: delivery.put(observation.get), daemon=True).start()
+    try:
+        return _measured(saved, dict(delivery.get(timeout=OBSERVATION_WAIT_SECONDS)))
+    except queue.Empty:
+        return measure(saved, **metrics)

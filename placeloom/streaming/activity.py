@@ -61,9 +61,10 @@ class EditActivity:
         """Count the stream of ``changes``, resuming if the job ran before."""
         once = real_edits(changes).drop("p", "o").dropDuplicates(["change_id"])
         with _state_on_disk(changes.sparkSession):
-            return start_batches(once, self._folder, self._add, interval)
+            return start_batches(once, self._folder, self.apply, interval)
 
-    def _add(self, edits: DataFrame, tag: str) -> None:
+    def apply(self, edits: DataFrame, tag: str) -> None:
+        """Add one batch of edits that were never counted before."""
         # A replayed batch is computed in full too, since that is what commits the stream's state.
         by_entity = save_measured(
             edits.groupBy("s", utc_hour(F.col("changed_at")).alias("hour_start")).agg(
