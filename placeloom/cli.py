@@ -6,7 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from placeloom import __version__
 from placeloom.errors import PlaceloomError
@@ -26,11 +26,16 @@ from placeloom.plans.spec_file import load_spec
 from placeloom.queries.catalog import all_queries
 from placeloom.session import build_session
 from placeloom.sinks.tables import write_table
-from placeloom.sources.export_files import read_export_files
-from placeloom.sources.ntriples import DEFAULT_NAMESPACES, Namespaces
+from placeloom.sources.export_files import read_export_files, validate_files
+from placeloom.sources.ntriples import DEFAULT_NAMESPACES, Namespaces, audit_dump
 from placeloom.sources.responses import read_response_files
 from placeloom.sources.tables import read_graph, read_table
 from placeloom.storage.scratch import discard_scratch
+from placeloom.streaming.activity import EditActivity
+from placeloom.streaming.dumps import GrowingGraph
+from placeloom.streaming.edits import LiveExport, LiveGraph
+from placeloom.streaming.responses import FreshestRecords
+from placeloom.streaming.runner import watch_dump, watch_table
 
 log = logging.getLogger(__name__)
 
@@ -80,6 +85,17 @@ def _load_exports(spark: SparkSession, options: Options) -> None:
     load_exports(files, options.output)
 
 
+def _audit_dump(spark: SparkSession, options: Options) -> None:
+    """Account for every line of each file in a folder of N-Triples files."""
+    write_table(audit_dump(spark, options.input, _namespaces(options)), options.output)
+
+
+def _audit_exports(spark: SparkSession, options: Options) -> None:
+    """Check each file in a folder of old CSV exports for faults."""
+    files = read_export_files(spark, options.input, options.separator, options.null_text)
+    write_table(validate_files(files), options.output)
+
+
 def _normalize(spark: SparkSession, options: Options) -> None:
     """Clean a folder of saved SPARQL JSON answers into a CSV export."""
     responses = read_response_files(spark, options.input)
@@ -114,6 +130,41 @@ def _sample(spark: SparkSession, options: Options) -> None:
     sample_graph(read_graph(spark, options.input), options.output, options.fraction)
 
 
+def _follow_dump(spark: SparkSession, options: Options) -> None:
+    """Add N-Triples files to a graph store as they arrive."""
+    store = GrowingGraph(spark, options.output, _namespaces(options))
+    store.follow(watch_dump(spark, options.input), options.interval).awaitTermination()
+
+
+def _follow_responses(spark: SparkSession, options: Options) -> None:
+    """Keep each entity's freshest record as Parquet files of query answers arrive."""
+    responses = watch_table(spark, options.input, "query_responses")
+    records = FreshestRecords(spark, options.spec, options.output)
+    records.follow(responses, options.interval).awaitTermination()
+
+
+def _follow_graph(spark: SparkSession, options: Options) -> None:
+    """Keep a stored graph current as Parquet files of edits arrive."""
+    triples, edits = read_table(spark, options.graph, "triples"), _edits(spark, options)
+    LiveGraph(spark, options.output).follow(triples, edits, options.interval).awaitTermination()
+
+
+def _follow_export(spark: SparkSession, options: Options) -> None:
+    """Keep a spec's records current as Parquet files of edits arrive."""
+    export = LiveExport(read_graph(spark, options.graph), options.spec, options.output)
+    export.follow(_edits(spark, options), options.interval).awaitTermination()
+
+
+def _follow_activity(spark: SparkSession, options: Options) -> None:
+    """Count edits per country and hour as Parquet files of them arrive."""
+    activity = EditActivity(read_table(spark, options.graph, "triples"), options.output)
+    activity.follow(_edits(spark, options), options.interval).awaitTermination()
+
+
+def _edits(spark: SparkSession, options: Options) -> DataFrame:
+    return watch_table(spark, options.input, "graph_changes")
+
+
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query and store its result as Parquet."""
     write_table(all_queries()[options.name].run(spark, options.input), options.output)
@@ -141,11 +192,18 @@ _JOBS: dict[str, tuple[Callable[[SparkSession, Options], None], Sequence[str]]]
     "export-dump": (_export_dump, ("--spec", "--run-time", *_IRIS)),
     "load-dump": (_load_dump, _IRIS),
     "load-exports": (_load_exports, ("--separator", "--null-text")),
+    "audit-dump": (_audit_dump, _IRIS),
+    "audit-exports": (_audit_exports, ("--separator", "--null-text")),
     "normalize": (_normalize, ("--spec", "--run-time")),
     "refresh": (_refresh, ("--spec", "--run-time")),
     "publish": (_publish, ("--formats",)),
     "register": (_register, ()),
     "sample": (_sample, ("--fraction",)),
+    "follow-dump": (_follow_dump, ("--interval", *_IRIS)),
+    "follow-responses": (_follow_responses, ("--interval", "--spec")),
+    "follow-graph": (_follow_graph, ("--interval", "--graph")),
+    "follow-export": (_follow_export, ("--interval", "--graph", "--spec")),
+    "follow-activity": (_follow_activity, ("--interval", "--graph")),
     "query": (_query, ("--name",)),
 }
 
@@ -169,6 +227,8 @@ def _option_settings() -> dict[str, dict]:
         "--null-text": {"default": "", "help": "the files' mark for a missing value"},
         "--formats": {"type": _names, "default": ["csv"], "help": f"any of {','.join(FORMATS)}"},
         "--fraction": {"type": float, "default": 0.1, "help": "the share of entities to draw"},
+        "--graph": {"required": True, "help": "the data folder with the graph before any edit"},
+        "--interval": {"help": "keep running, with a batch this often (default: stop when done)"},
         "--name": {"required": True, "choices": all_queries(), "metavar": "QUERY"},
     }
 

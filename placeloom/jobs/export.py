@@ -22,7 +22,7 @@ from placeloom.session import run_together
 from placeloom.sinks.csv import write_csv
 from placeloom.sinks.tables import write_table
 from placeloom.sources.tables import Graph
-from placeloom.storage.files import check_replaceable, child, write_text
+from placeloom.storage.files import check_replaceable, child, size_of, write_text
 from placeloom.storage.scratch import materialize
 from placeloom.storage.sizing import Measured, save_measured
 
@@ -142,11 +142,6 @@ def export_entities(
     return replace(export, region_counts=region_counts)
 
 
-def _export_bytes(export: Export) -> int:
-    files = export.records.sparkSession.read.format("binaryFile").load(export.path)
-    return files.agg(F.sum("length")).first()[0]
-
-
 def _report_text(export: Export, profile: DataFrame) -> str:
     country = export.spec.country
     lines = [
@@ -155,7 +150,7 @@ def _report_text(export: Export, profile: DataFrame) -> str:
         f"output: {export.path}",
         f"rows: {export.row_count}",
         f"columns: {len(export.columns)}",
-        f"bytes: {_export_bytes(export)}",
+        f"bytes: {size_of(profile.sparkSession, export.path)}",
         "",
     ]
     of_column = {row.column_name: row for row in profile.take(len(export.columns))}

@@ -50,12 +50,11 @@ def find_cycles(edges: DataFrame) -> DataFrame:
     colours. The state is a few rows per node, so a cycle may be of any length.
     """
     settled = edges.where("s = o").selectExpr("p", "s AS node", "CAST(NULL AS STRING) AS above")
-    remaining = save_measured(_passable(edges.where("s != o")).distinct())
-    while remaining.rows:
+    undecided = inner_edges(edges.where("s != o")).distinct()
+    while (remaining := save_measured(_passable(materialize(undecided)))).rows:
         colours = _colours(remaining.frame)
         settled = settled.unionByName(colours.frame.where("above = below").drop("below"))
-        undecided = materialize(_undecided_edges(remaining.frame, colours))
-        remaining = save_measured(_passable(undecided))
+        undecided = _undecided_edges(remaining.frame, colours)
 
     nodes = checkpoint(
         settled.groupBy("p", "node").agg(

@@ -4,7 +4,7 @@ Sets of entities are frames with an ``entity_id`` column. These operators compos
 whole spec, ``plans.extraction`` reaches the same result in a single aggregation.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,15 +64,35 @@ def exclude_historical(entities: DataFrame, triples: DataFrame) -> DataFrame:
     return entities.join(direct_instances(triples, [DISSOLVED_PLACE]), "entity_id", "left_anti")
 
 
-def join_property(
-    entities: DataFrame, triples: DataFrame, link: str, output: str, *, required: bool
+def combine_values(
+    rows: DataFrame, triples: DataFrame, required: Mapping[str, str], optional: Mapping[str, str]
 ) -> DataFrame:
-    """Give each row one copy per distinct raw value of a property.
+    """Give each row one copy per combination of its entity's distinct raw values.
 
-    Rows without a value vanish if it is ``required`` and get null otherwise.
+    Both mappings lead from an output column to its property. A row vanishes without a value of
+    a ``required`` property, and gets null without one of an ``optional`` property.
+
+    Those nulls are made rows of their own, because only in an inner join can Spark split an
+    entity with a huge number of values over many tasks.
     """
-    values = values_of(triples, link, output)
-    return skew_join(entities, values, "entity_id", "inner" if required else "left")
+    entities = rows.select("entity_id").distinct()
+    for output, link in {**required, **optional}.items():
+        values = values_of(triples, link, output)
+        if output in optional:
+            lacking = entities.join(subjects(facts(triples, link)), "entity_id", "left_anti")
+            values = values.unionByName(lacking, allowMissingColumns=True)
+        rows = skew_join(rows, values, "entity_id")
+    return rows
+
+
+def join_required(rows: DataFrame, triples: DataFrame, link: str, output: str) -> DataFrame:
+    """One copy of each row per value of a property; rows without one vanish."""
+    return combine_values(rows, triples, {output: link}, {})
+
+
+def join_optional(rows: DataFrame, triples: DataFrame, link: str, output: str) -> DataFrame:
+    """One copy of each row per value of a property; rows without one get null."""
+    return combine_values(rows, triples, {}, {output: link})
 
 
 def _listed(triples: DataFrame, ids: Sequence[str], column: str) -> DataFrame:

@@ -47,15 +47,19 @@ def number_rows(frame: DataFrame, order: Sequence[str], within: Sequence[str] =
     """
     placed = materialize(
         frame.orderBy(*within, *order).selectExpr(
-            "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place"
+            "*",
+            "0 AS _table",
+            "spark_partition_id() AS _slice",
+            "monotonically_increasing_id() AS _place",
         )
     )
-    keys = [*within, "_slice"]
+    group = within or ["_table"]
+    keys = [*group, "_slice"]
     slices = placed.groupBy(*keys).agg(F.count("*").alias("size"), F.min("_place").alias("first"))
-    shift = _weight_before("size", within, "_slice") - F.col("first") + 1
+    shift = _weight_before("size", group, "_slice") - F.col("first") + 1
     shifts = save_measured(slices.select(*keys, shift.alias("_shift")))
     numbered = skew_join(placed, shifts, keys).withColumn(ROW_NO, F.expr("_place + _shift"))
-    return numbered.drop("_slice", "_place", "_shift")
+    return numbered.drop("_table", "_slice", "_place", "_shift")
 
 
 def first_rows(frame: DataFrame, order: Sequence[str], limit: int | None) -> DataFrame:

@@ -14,6 +14,7 @@ from placeloom import vocabulary
 from placeloom.errors import SpecError
 from placeloom.functions.columns import quoted
 from placeloom.functions.values import Form
+from placeloom.operators.ordering import ROW_NO
 from placeloom.operators.records import EXPORT_DATE, level_column
 from placeloom.sinks.csv import DEFAULT_CSV, CsvFormat
 
@@ -159,7 +160,7 @@ class Spec:
                 yield f"{value!r} is not an entity id"
         for name in _repeated([field.name for field in self.fields]):
             yield f"field {name!r} is declared twice"
-        for name in _repeated([name.lower() for name in (*self.columns, EXPORT_DATE)]):
+        for name in _repeated([name.lower() for name in (*self.columns, EXPORT_DATE, ROW_NO)]):
             yield f"column {name!r} is filled twice"
         for name in self.columns:
             if not name or name.startswith("_"):

@@ -11,10 +11,8 @@ from placeloom.plans.spec import Country, Field, Filters, Level, Spec
 from placeloom.sinks.csv import DEFAULT_CSV, CsvFormat
 from placeloom.vocabulary import LOCATED_IN
 
-# Keys of the spec file format under which graph ids are given.
-ID_KEY = "wikidata_qid"
-PROPERTY_KEY = "wikidata_property"
-CLASSES_KEY = "wikidata_instance_of"
+# The keys that hold graph ids. A file may put its graph's name before them, as in ``kg_qid``.
+ID_KEY, PROPERTY_KEY, CLASSES_KEY = _GRAPH_KEYS = ("qid", "property", "instance_of")
 
 # Values of ``query_settings.strategy``.
 WHOLE_COUNTRY = "single_query"
@@ -23,13 +21,20 @@ BY_REGION = "by_admin_level"
 _MANDATORY = object()
 
 
+def _plain_key(key: Any) -> Any:
+    return next((plain for plain in _GRAPH_KEYS if str(key).endswith(f"_{plain}")), key)
+
+
 class _Section:
     """A mapping of the file that knows its place, so that errors can point to it."""
 
     def __init__(self, content: Any, place: str):
         if not isinstance(content, Mapping):
             raise SpecError(f"{place} must be a mapping")
-        self._content, self._place = content, place
+        self._content = {_plain_key(key): value for key, value in content.items()}
+        self._place = place
+        if len(self._content) < len(content):
+            raise SpecError(f"{place} gives the same id under two keys")
 
     def value(self, key: str, kind: type | tuple[type, ...], default: Any = _MANDATORY) -> Any:
         found = self._content.get(key)

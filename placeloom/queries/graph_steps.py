@@ -15,6 +15,7 @@ from placeloom.plans.spec import Field, Filters, Spec
 from placeloom.queries import sql_parts as sql
 from placeloom.queries.settings import RUN_TIME
 from placeloom.sources.tables import read_graph, read_table
+from placeloom.storage.scratch import materialize
 
 _SPEC = presets.CZECHIA
 _COUNTRY, _LANGUAGE = _SPEC.country.id, _SPEC.country.language
@@ -58,7 +59,7 @@ def join_required(spark: SparkSession, data_dir: str) -> DataFrame:
     """Czechia's entities with each of their positions; those without one vanish."""
     triples = _triples(spark, data_dir)
     members = graph.country_members(triples, _COUNTRY)
-    return graph.join_property(members, triples, v.COORDINATES, "point_text", required=True)
+    return graph.join_required(members, triples, v.COORDINATES, "point_text")
 
 
 JOIN_REQUIRED_SQL = f"""
@@ -70,7 +71,7 @@ def join_optional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Czechia's entities with each of their postal codes, or with null."""
     triples = _triples(spark, data_dir)
     members = graph.country_members(triples, _COUNTRY)
-    return graph.join_property(members, triples, v.POSTAL_CODE, "postal_code", required=False)
+    return graph.join_optional(members, triples, v.POSTAL_CODE, "postal_code")
 
 
 JOIN_OPTIONAL_SQL = f"""
@@ -95,7 +96,7 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct combinations of a country and a class that some entity has."""
     triples = _triples(spark, data_dir)
     members = graph.values_of(triples, v.COUNTRY, "country_id")
-    solutions = graph.join_property(members, triples, v.INSTANCE_OF, "class_id", required=True)
+    solutions = graph.join_required(members, triples, v.INSTANCE_OF, "class_id")
     return solutions.drop("entity_id").distinct()
 
 
@@ -111,9 +112,8 @@ def solution_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     members = graph.exclude_historical(graph.country_members(triples, _COUNTRY), triples)
     named = labels.with_label(members, names, "entity_id", "name_cs", _LANGUAGE)
     rows = named.join(graph.match_types(triples, _SPEC.root_types).drop("is_direct"), "entity_id")
-    rows = graph.join_property(rows, triples, v.COORDINATES, "point_text", required=True)
-    rows = graph.join_property(rows, triples, v.POPULATION, "population_text", required=False)
-    return graph.join_property(rows, triples, v.POSTAL_CODE, "postal_code", required=False)
+    optional = {"population_text": v.POPULATION, "postal_code": v.POSTAL_CODE}
+    return graph.combine_values(materialize(rows), triples, {"point_text": v.COORDINATES}, optional)
 
 
 SOLUTION_ROWS_SQL = f"""

@@ -118,7 +118,7 @@ SORT_BY_LABEL_SQL = f"""
 
 
 def limit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first page of that index, found without sorting the whole table."""
+    """The first 50 current settlements by name, found without sorting the whole table."""
     names = read_current(spark, data_dir).select(*PLACE_KEY, "name_local")
     return first_rows(names, _NAME_ORDER, 50)
 

@@ -94,7 +94,8 @@ STREAM_INGEST_DUMP_SQL = f"""
 def stream_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch hourly edit activity per country, to see which exports have gone stale."""
     activity = EditActivity(read_table(spark, data_dir, "triples"), scratch_path(spark, "activity"))
-    activity.follow(_edit_stream(spark, data_dir)).awaitTermination()
+    cores = spark.sparkContext.defaultParallelism
+    activity.follow(_edit_stream(spark, data_dir), state_partitions=cores).awaitTermination()
     return activity.read()
 
 

@@ -1,5 +1,6 @@
 """Read RDF 1.1 N-Triples dumps. Each line stands alone, so files split at any line end."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from placeloom.vocabulary import ENTITY_ID_PATTERN, PROPERTY_ID_PATTERN
 
 FACT, LABEL, OTHER, SKIPPED, MALFORMED = "fact", "label", "other", "skipped", "malformed"
 LINE_KINDS = (FACT, LABEL, OTHER, SKIPPED, MALFORMED)
+_FILE_AND_LINE = ("_metadata.file_name AS file_name", "value AS line_text")
 
 # The terminals of the N-Triples grammar. Possessive loops neither backtrack nor recurse, so a
 # literal of any length is safe.
@@ -59,7 +61,7 @@ DEFAULT_NAMESPACES = Namespaces()
 
 def name_lines(text: DataFrame) -> DataFrame:
     """The rows of Spark's text source, batch or stream, as ``file_name`` and ``line_text``."""
-    return text.selectExpr("_metadata.file_name AS file_name", "value AS line_text")
+    return text.selectExpr(*_FILE_AND_LINE)
 
 
 def read_dump(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,15 +137,37 @@ def loadable_lines(lines: DataFrame, namespaces: Namespaces = DEFAULT_NAMESPACES
     return parsed.withColumn("line_text", F.when(kind == MALFORMED, F.col("line_text")))
 
 
+def _count_kinds(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return parsed.groupBy(*keys).agg(
+        F.count("*").alias("line_count"),
+        *[F.expr(f"count_if(row_kind = '{kind}') AS {kind}_lines") for kind in LINE_KINDS],
+        F.expr(f"min(IF(row_kind = '{MALFORMED}', line_id, NULL)) AS first_malformed_id"),
+        F.min("line_id").alias("first_id"),
+    )
+
+
 def audit_lines(lines: DataFrame, namespaces: Namespaces = DEFAULT_NAMESPACES) -> DataFrame:
-    """Count each file's lines by kind. Lines with a ``line_id`` also tell where damage starts."""
-    line_id = "line_id" if "line_id" in lines.columns else "CAST(NULL AS BIGINT)"
-    return (
-        parse_lines(lines, namespaces)
-        .groupBy("file_name")
-        .agg(
-            F.count("*").alias("line_count"),
-            *[F.expr(f"count_if(row_kind = '{kind}') AS {kind}_lines") for kind in LINE_KINDS],
-            F.expr(f"min(IF(row_kind = '{MALFORMED}', {line_id}, NULL)) AS first_malformed_id"),
-        )
+    """Count each file's lines by kind, and give the smallest ``line_id`` of a malformed one."""
+    return _count_kinds(parse_lines(lines, namespaces), ["file_name"]).drop("first_id")
+
+
+def audit_dump(
+    spark: SparkSession, folder: str, namespaces: Namespaces = DEFAULT_NAMESPACES
+) -> DataFrame:
+    """``audit_lines`` for a folder of files, where a line's id is its number in its file.
+
+    Lines are numbered inside the splits that tasks read; the splits' sizes then give the offsets.
+    """
+    lines = spark.read.text(folder).selectExpr(
+        *_FILE_AND_LINE,
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line_id",
+    )
+    splits = _count_kinds(parse_lines(lines, namespaces), ["file_name", "split"])
+    lines_before = "sum(line_count) OVER (PARTITION BY file_name ORDER BY split) - line_count"
+    line_no = F.expr(f"{lines_before} + first_malformed_id - first_id + 1")
+    counts = ["line_count", *[f"{kind}_lines" for kind in LINE_KINDS]]
+    by_file = splits.withColumn("line_no", line_no).groupBy("file_name")
+    return by_file.agg(
+        *[F.sum(name).alias(name) for name in counts], F.min("line_no").alias("first_malformed_id")
     )

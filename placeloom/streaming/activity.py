@@ -11,6 +11,7 @@ from placeloom.functions.dates import utc_hour
 from placeloom.operators.changes import real_edits
 from placeloom.operators.graph import facts
 from placeloom.operators.joins import skew_join
+from placeloom.session import shuffle_partitions
 from placeloom.storage.commits import KeyedTable
 from placeloom.storage.files import child
 from placeloom.storage.sizing import save_measured
@@ -25,21 +26,28 @@ _COUNTS = {
     "late_count": "received_at > changed_at + INTERVAL 1 HOUR",
 }
 _SCHEMA = "country_id string, hour_start timestamp, " + ", ".join(f"{n} bigint" for n in _COUNTS)
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start a query with RocksDB state, unless the session has chosen a state store itself."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ON_DISK)
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A query keeps the settings that it starts with, so they need to hold only for its start.
+
+    The state goes to RocksDB on disk, unless the session has chosen a state store itself.
+    """
+    before = {key: spark.conf.get(key, None) for key in (_STATE_STORE, _PARTITIONS)}
+    spark.conf.set(_STATE_STORE, before[_STATE_STORE] or _ON_DISK)
+    spark.conf.set(_PARTITIONS, partitions or shuffle_partitions(spark))
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _summed(rows: DataFrame) -> DataFrame:
@@ -57,10 +65,15 @@ class EditActivity:
         self._triples, self._folder = triples, folder
         self._counts = KeyedTable(triples.sparkSession, child(folder, "counts"), _KEYS, _SCHEMA)
 
-    def follow(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Count the stream of ``changes``, resuming if the job ran before."""
+    def follow(
+        self, changes: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Count the stream of ``changes``, resuming if the job ran before.
+
+        The first run fixes the number of ``state_partitions``; one per core is a good choice.
+        """
         once = real_edits(changes).drop("p", "o").dropDuplicates(["change_id"])
-        with _state_on_disk(changes.sparkSession):
+        with _state_settings(changes.sparkSession, state_partitions):
             return start_batches(once, self._folder, self.apply, interval)
 
     def apply(self, edits: DataFrame, tag: str) -> None:

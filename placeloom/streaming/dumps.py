@@ -48,9 +48,10 @@ class GrowingGraph:
         return read_table(self._spark, self._folder, table)
 
     def _add_new(self, rows: DataFrame, table: str, partition_by: list[str]) -> None:
+        offered = rows.distinct()
         # The store is first cut to the batch's rows, so a small batch never shuffles it.
-        known = self._stored(table).join(rows, rows.columns, "left_semi")
-        new = rows.distinct().join(known, rows.columns, "left_anti")
+        known = self._stored(table).join(offered, rows.columns, "left_semi")
+        new = offered.join(known, rows.columns, "left_anti")
         writer = gather(new, partition_by).write.mode("append").partitionBy(*partition_by)
         writer.parquet(table_path(self._folder, table))
 

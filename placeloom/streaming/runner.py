@@ -1,6 +1,5 @@
 """Open folders as streams, and feed streams to a job batch by batch."""
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from placeloom.session import shuffle_partitions
 from placeloom.sources.ntriples import name_lines
-from placeloom.sources.tables import SCHEMAS, read_table
-from placeloom.storage.files import child
+from placeloom.sources.tables import SCHEMAS, read_table, table_path
+from placeloom.storage.files import child, size_of
 from placeloom.storage.scratch import scratch_path
 
 FILES_PER_BATCH = 1000
+_SMALLEST_FILE_BYTES = 128 * 1024
 
 
 def watch_table(
@@ -38,7 +38,8 @@ def replay_table(
     Every row is delivered, unchanged. Rows that are close in ``order`` arrive together.
     """
     folder = scratch_path(spark, "replay")
-    files_per_batch = math.ceil(shuffle_partitions(spark) / batches)
+    batch_bytes = size_of(spark, table_path(data_dir, table)) // batches
+    files_per_batch = min(batch_bytes // _SMALLEST_FILE_BYTES + 1, shuffle_partitions(spark))
     archive = read_table(spark, data_dir, table)
     archive.repartitionByRange(batches * files_per_batch, *order).write.parquet(folder)
     return watch_table(spark, folder, table, files_per_batch)

@@ -2,12 +2,12 @@
 
 import json
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 
 from placeloom.cli import main
-from placeloom.plans.spec_file import ID_KEY, PROPERTY_KEY
 from tests.helpers import csv_rows, part_files
 
 
@@ -16,14 +16,18 @@ def tables(spark):
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+def command_name(value):
+    return value[0] if isinstance(value, list) else ""
+
+
 def spec_file(folder, country):
     fields = [
-        {"field_name": "id", PROPERTY_KEY: "SUBJECT", "required": True},
-        {"field_name": "people", PROPERTY_KEY: "P1082", "data_type": "integer"},
-        {"field_name": "code", PROPERTY_KEY: "P281", "output_column": "PSČ č. 1"},
+        {"field_name": "id", "property": "SUBJECT", "required": True},
+        {"field_name": "people", "property": "P1082", "data_type": "integer"},
+        {"field_name": "code", "property": "P281", "output_column": "PSČ č. 1"},
     ]
     output = {"file_path": "mine.csv", "delimiter": ";", "date_format": "%y%m", "null_value": "?"}
-    content = {"country": {ID_KEY: country, "language": "cs"}, "data_fields": fields}
+    content = {"country": {"qid": country, "language": "cs"}, "data_fields": fields}
     (folder / "spec.json").write_text(json.dumps(content | {"output": output}))
     return str(folder / "spec.json")
 
@@ -61,7 +65,7 @@ def test_listing_and_checking(capsys):
         (["sample", "--fraction", "0.5"], "triples.parquet"),
         (["query", "--name", "missing_counts"], "."),
     ],
-    ids=lambda value: value[0] if isinstance(value, list) else "",
+    ids=command_name,
 )
 def test_jobs_on_tables(tables, tmp_path, command, output):
     assert main([*command, tables, str(tmp_path)]) == 0
@@ -79,8 +83,11 @@ ANSWER = '{"results": {"bindings": [{"settlement": {"value": "Q1"}}]}}'
         (["export-dump", "--entity-iri", "urn:", "--spec"], FACT, "mine.csv"),
         (["normalize", "--spec"], ANSWER, "exports/run_id=1"),
         (["load-exports", "--separator", ";"], "entity_id;name_local\nQ1;x", "records.parquet"),
+        (["audit-dump"], FACT, "."),
+        (["audit-exports"], "entity_id\nQ1", "."),
+        (["follow-dump", "--entity-iri", "urn:"], FACT, "triples.parquet/p=P17"),
     ],
-    ids=["load-dump", "export-dump", "normalize", "load-exports"],
+    ids=command_name,
 )
 def test_jobs_on_files(spark, tmp_path, command, content, output):
     (tmp_path / "in").mkdir()
@@ -88,3 +95,21 @@ def test_jobs_on_files(spark, tmp_path, command, content, output):
     spec = [spec_file(tmp_path, "Q213")] if command[-1] == "--spec" else []
     assert main([*command, *spec, str(tmp_path / "in"), str(tmp_path / "out")]) == 0
     assert part_files(tmp_path / "out" / output)
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "output"),
+    [
+        (["follow-responses", "--spec", "czechia"], "query_responses", "records"),
+        (["follow-graph", "--graph"], "graph_changes", "edits"),
+        (["follow-export", "--spec", "british_towns", "--graph"], "graph_changes", "changes"),
+        (["follow-activity", "--graph"], "graph_changes", "counts"),
+    ],
+    ids=command_name,
+)
+def test_streaming_jobs(tables, tmp_path, command, table, output):
+    (tmp_path / "in").mkdir()
+    shutil.copyfile(Path(tables) / f"{table}.parquet", tmp_path / "in" / "first.parquet")
+    graph = [tables] if command[-1] == "--graph" else []
+    assert main([*command, *graph, str(tmp_path / "in"), str(tmp_path / "out")]) == 0
+    assert list((tmp_path / "out" / output).glob("*batch-0/part-*"))

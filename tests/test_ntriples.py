@@ -6,9 +6,9 @@ from placeloom.jobs.load import export_from_dump, load_dump
 from placeloom.plans import presets
 from placeloom.plans.spec import Country, Spec
 from placeloom.sources.graph_store import match_patterns, store_facts
-from placeloom.sources.ntriples import Namespaces, audit_lines, parse_lines, read_dump
+from placeloom.sources.ntriples import Namespaces, audit_dump, parse_lines
 from placeloom.sources.tables import read_graph
-from tests.helpers import RUN_TIME, assert_rows, csv_rows, frame, plan_of, rows_of
+from tests.helpers import RUN_TIME, assert_rows, csv_rows, frame, plan_of, rows_of, session_settings
 
 S = "<http://kg.example/entity/Q1>"
 P = "<http://kg.example/prop/direct/P2>"
@@ -87,10 +87,23 @@ def test_second_load_replaces_the_store_and_damage_is_set_aside(spark, tmp_path)
     assert_rows(graph.triples, [("Q1", "P2", "x"), ("Q1", "P2", "")])
     assert_rows(graph.labels, [("Q1", "cs", "Žleb")])
     assert_rows(spark.read.parquet(str(store / "malformed_lines.parquet")), [("a.nt", f"{S} {P}")])
-    assert_rows(
-        audit_lines(read_dump(spark, str(dump))),
-        [("a.nt", 3, 1, 1, 0, 0, 1, None), ("b.nt.gz", 2, 2, 0, 0, 0, 0, None)],
-    )
+
+
+def test_audit_numbers_the_lines_of_a_file_that_many_tasks_read(spark, tmp_path):
+    sound = f'{S} {P} "x" .\n'
+    (tmp_path / "a.nt").write_text(sound * 700 + "\n" + f"{S} {P}\n" + sound * 300 + f"{S}\n")
+    (tmp_path / "b.nt").write_text(sound * 2)
+    (tmp_path / "c.nt").write_text(sound + S)
+    settings = {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "1"}
+    with session_settings(spark, settings):
+        assert_rows(
+            audit_dump(spark, str(tmp_path)),
+            [
+                ("a.nt", 1003, 1000, 0, 0, 1, 2, 702),
+                ("b.nt", 2, 2, 0, 0, 0, 0, None),
+                ("c.nt", 2, 1, 0, 0, 0, 1, 2),
+            ],
+        )
 
 
 def test_export_from_a_dump_with_its_own_namespaces(spark, tmp_path):

@@ -9,12 +9,12 @@ from placeloom.errors import SpecError
 from placeloom.functions.values import Form
 from placeloom.plans import presets
 from placeloom.plans.spec import Country, Field, Filters, Level
-from placeloom.plans.spec_file import CLASSES_KEY, ID_KEY, PROPERTY_KEY, load_spec, parse_spec
+from placeloom.plans.spec_file import load_spec, parse_spec
 from placeloom.sinks.csv import CsvFormat
 
 MINIMAL = {
-    "country": {ID_KEY: "Q1", "language": "cs"},
-    "data_fields": [{"field_name": "id", PROPERTY_KEY: "SUBJECT"}],
+    "country": {"qid": "Q1", "language": "cs"},
+    "data_fields": [{"field_name": "id", "property": "SUBJECT"}],
     "output": {"file_path": "out.csv"},
 }
 
@@ -26,8 +26,20 @@ def test_defaults_of_a_minimal_file():
     assert (spec.columns, spec.root_types, spec.batch_level) == (["id"], (), None)
 
 
+def test_id_keys_may_start_with_the_name_of_the_graph():
+    def content(prefix):
+        return MINIMAL | {
+            "country": {f"{prefix}qid": "Q1", "language": "cs"},
+            "settlement_types": [{"type": "city", f"{prefix}qid": "Q515", "label": "City"}],
+            "data_fields": [{"field_name": "id", f"{prefix}property": "SUBJECT"}],
+            "administrative_hierarchy": [{"level": 1, f"{prefix}instance_of": "Q5"}],
+        }
+
+    assert parse_spec(content("kg_")) == parse_spec(content(""))
+
+
 def test_a_level_takes_one_class_or_several_and_batches_only_on_request():
-    levels = [{"level": 2, CLASSES_KEY: "Q5"}, {"level": 1, CLASSES_KEY: ["Q6", "Q7"]}]
+    levels = [{"level": 2, "instance_of": "Q5"}, {"level": 1, "instance_of": ["Q6", "Q7"]}]
     content = MINIMAL | {"administrative_hierarchy": [*levels, {"level": 3}]}
     spec = parse_spec(content | {"query_settings": {"batch_by_admin_level": 1}})
     assert [level.classes for level in spec.levels] == [("Q5",), ("Q6", "Q7"), ()]
@@ -39,7 +51,8 @@ def test_a_level_takes_one_class_or_several_and_batches_only_on_request():
     ("change", "message"),
     [
         ({"country": None}, "country is not set"),
-        ({"country": {ID_KEY: "Czechia", "language": "cs"}}, "not an entity id"),
+        ({"country": {"qid": "Czechia", "language": "cs"}}, "not an entity id"),
+        ({"country": {"qid": "Q1", "kg_qid": "Q2", "language": "cs"}}, "two keys"),
         ({"data_fields": []}, "at least one field"),
         ({"data_fields": ["id"]}, r"data_fields\[0\] must be a mapping"),
         ({"output": {}}, "file_path is not set"),
