@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.functions.columns import quoted
-from placeloom.storage.sizing import Measured
+from placeloom.storage.sizing import Measured, broadcast_limit
 
 MAX_INLINED_VALUES = 256
+_BYTES_PER_WORD = 24
+# At this load a Bloom filter still stops about half of the unwanted rows.
+_MAX_VALUES_PER_WORD = 32
 
 
 def _forget_partitioning(frame: DataFrame, key: str) -> DataFrame:
@@ -36,14 +39,29 @@ def skew_join(
     return _forget_partitioning(joined, key)
 
 
+def _bloom_position(column: str, words: int) -> tuple[Column, Column]:
+    """The word of a Bloom filter that a value belongs to, and the three bits that it sets there."""
+    digest = f"xxhash64({quoted(column)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (0, 6, 12))
+    return F.expr(f"pmod(shiftright({digest}, 18), {words})"), F.expr(bits)
+
+
 def prefilter(rows: DataFrame, column: str, wanted: Measured) -> DataFrame:
-    """Drop rows whose ``column`` is not among the ``wanted`` values, if that needs no shuffle.
+    """Drop, without shuffling them, most rows whose ``column`` is not among the ``wanted`` values.
 
-    This only saves work. With too many values to broadcast the rows come back unfiltered.
+    This only saves work, and never loses a wanted row. Few values are broadcast as they are, and
+    more as a Bloom filter of the size that may be broadcast. Beyond that all rows are kept.
     """
-    if not wanted.is_small:
+    values = wanted.frame.toDF(column)
+    if wanted.is_small:
+        return rows.join(F.broadcast(values), column, "left_semi")
+    words = broadcast_limit(rows.sparkSession) // _BYTES_PER_WORD
+    if wanted.rows > words * _MAX_VALUES_PER_WORD:
         return rows
-    return rows.join(F.broadcast(wanted.frame.toDF(column)), column, "left_semi")
+    word, bits = _bloom_position(column, words)
+    bloom = values.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_be_wanted = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), may_be_wanted, "left_semi")
 
 
 def keep_values(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:

@@ -160,7 +160,7 @@ def nearest(points: DataFrame, sites: DataFrame, keys: Sequence[str]) -> DataFra
         below = boxes.reduced(lambda rows, at=level: _children(rows.where(f"level = {at}"), keys))
         seen = F.expr(f"least(_bound, IF(witness.site_id = entity_id, NULL, {to_witness}))")
         open_boxes = (
-            skew_join(open_boxes, below, [*keys, "node"])
+            skew_join(open_boxes, below.exact(), [*keys, "node"])
             .select(*point, "_child", F.expr(to_box).alias("_gap"), seen.alias("_bound"))
             .where(within_bound)
             .withColumn("_bound", F.min("_bound").over(of_point))

@@ -165,7 +165,7 @@ def build_records(graph: Graph, spec: Spec, inherited: Measured | DataFrame) ->
 
 
 def about(graph: Graph, entities: Measured) -> Graph:
-    """Skip the facts and labels of other entities at the scan, if the entities are few enough."""
+    """Skip most facts and labels of other entities at the scan, where that needs no shuffle."""
     return Graph(prefilter(graph.triples, "s", entities), prefilter(graph.labels, "id", entities))
 
 

@@ -15,7 +15,7 @@ from placeloom import vocabulary as v
 from placeloom.functions.columns import with_costly_columns
 from placeloom.functions.values import Form, coerce, to_number, within_box
 from placeloom.operators.graph import facts
-from placeloom.operators.joins import keep_values, skew_join
+from placeloom.operators.joins import keep_values, prefilter, skew_join
 from placeloom.operators.records import level_column
 from placeloom.operators.traversal import SMALLEST_VALUE, inner_edges, spread
 from placeloom.plans.inheritance import LEVEL, RANK_DIGITS, REGION, TYPE, level_slot, type_name
@@ -149,7 +149,7 @@ class SpecTablePlan:
             F.least(level_slot(no), F.when(F.isnotnull(f"{_IS_UNIT}{no}"), name))
             for no in level_numbers
         ]
-        named = self._with_names(self._selected(level_numbers), "s")
+        named = self._with_names(self._selected(level_numbers), "s", self._members)
         return named.select(*MEMBER, name, type_name(), *units).toDF(
             "spec_name",
             "entity_id",
@@ -176,13 +176,17 @@ class SpecTablePlan:
             "cell.point.longitude",
         )
 
-    def _with_names(self, rows: DataFrame, entity: str) -> DataFrame:
-        """Add ``names``, a map with at most one entry per language that the specs use."""
+    def _with_names(self, rows: DataFrame, entity: str, among: Measured) -> DataFrame:
+        """Add ``names``, a map with at most one entry per language that the specs use.
+
+        Only the labels of the entities that occur in ``among`` are needed.
+        """
         if self._labels is None:
             return rows.withColumn("names", F.expr("CAST(NULL AS MAP<STRING, STRING>)"))
         languages = self._specs.selectExpr(f"explode(array(lang, '{v.FALLBACK_LANGUAGE}'))")
+        labels = prefilter(self._labels, "id", among.reduced(lambda frame: frame.select(entity)))
         names = (
-            keep_values(self._labels.where("label != ''"), "lang", languages)
+            keep_values(labels.where("label != ''"), "lang", languages)
             .groupBy("id", "lang")
             .agg(F.min("label").alias("label"))
             .groupBy(F.col("id").alias(entity))
@@ -194,13 +198,13 @@ class SpecTablePlan:
         """Each spec's allowed roots in order, or without roots its members' own classes."""
         roots = self._specs.selectExpr("*", "posexplode(allowed_roots) AS (rank, node)")
         rootless = self._specs.where("NOT has_roots").select("spec_name", "lang")
-        members = self._members.reduced(lambda rows: skew_join(rows, rootless, "spec_name"))
+        members = self._members.reduced(lambda rows: skew_join(rows, rootless, "spec_name")).exact()
         classes = skew_join(facts(self._triples, v.INSTANCE_OF), members, "s")
         rank = f"lpad(string(rank), {RANK_DIGITS}, '0') AS prefix"
         # Only roots are seeded on the class edges; a class of its own passes nothing to subclasses.
         return _stacked(
             roots.selectExpr("spec_name", "lang", f"'{TYPE}' AS p", "node", "rank"),
-            classes.selectExpr("spec_name", "lang", "'' AS p", "o AS node", "0 AS rank").distinct(),
+            classes.selectExpr("spec_name", "lang", "'' AS p", "o AS node", "0 AS rank"),
         ).selectExpr("* EXCEPT (rank)", f"'{TYPE}' AS mark", rank)
 
     def _unit_seeds(self, levels: DataFrame) -> DataFrame:
@@ -216,12 +220,13 @@ class SpecTablePlan:
 
     def _conveyed(self, levels: DataFrame, links: DataFrame, slots: Sequence[str]) -> Measured:
         """Per spec and link target ``(p, o)``, what such a fact says about its subject."""
-        anchors = self._with_names(_stacked(self._type_seeds(), self._unit_seeds(levels)), "node")
+        seeds = save_measured(_stacked(self._type_seeds(), self._unit_seeds(levels)).distinct())
+        named = self._with_names(seeds.frame, "node", seeds)
         value = f"concat(prefix, {_name_of('node')}) AS value"
         class_edges = facts(self._triples, v.SUBCLASS_OF).selectExpr("s", f"'{TYPE}' AS p", "o")
         marks = spread(
             class_edges.unionByName(inner_edges(links)),
-            anchors.selectExpr("spec_name", "p", "node", "mark", value),
+            named.selectExpr("spec_name", "p", "node", "mark", value),
             SMALLEST_VALUE,
         )
         link = f"IF(mark = '{TYPE}', '{v.INSTANCE_OF}', p) AS p"

@@ -28,8 +28,16 @@ def gather(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return frame.hint("rebalance", *partition_by) if partition_by else frame
 
 
-def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return it as stored."""
-    replacing_writer(gather(frame, partition_by), path, partition_by).parquet(path)
+def write_table(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+) -> DataFrame:
+    """Replace the Parquet table at ``path`` and return it as stored.
+
+    ``sort_by`` orders the rows inside each file, so that filters on it can skip most of them.
+    """
+    rows = gather(frame, partition_by)
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+    replacing_writer(rows, path, partition_by).parquet(path)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return stored.select(*map(quoted, frame.columns))

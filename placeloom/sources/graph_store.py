@@ -1,7 +1,8 @@
 """The stored graph: a folder with a fact table divided by property and a label table.
 
 Nearly every lookup names its properties, so it reads a few folders of the fact table and skips
-the rest. ``read_graph`` opens a store like any other data folder.
+the rest. Each file is sorted by object, which serves lookups of one country or class.
+``read_graph`` opens a store like any other data folder.
 """
 
 from collections.abc import Sequence
@@ -19,12 +20,12 @@ _PARTS = ("entity_id", "attribute", "content")
 
 def store_facts(triples: DataFrame, store_dir: str) -> DataFrame:
     """Replace the store's fact table by the distinct ``triples`` and return it."""
-    return write_table(triples.distinct(), table_path(store_dir, "triples"), ["p"])
+    return write_table(triples.distinct(), table_path(store_dir, "triples"), ["p"], ["o"])
 
 
 def store_labels(labels: DataFrame, store_dir: str) -> DataFrame:
     """Replace the store's label table by the distinct ``labels`` and return it."""
-    return write_table(labels.distinct(), table_path(store_dir, "entity_labels"))
+    return write_table(labels.distinct(), table_path(store_dir, "entity_labels"), sort_by=["lang"])
 
 
 def match_patterns(triples: DataFrame, patterns: Sequence[tuple[str, str | None]]) -> DataFrame:

@@ -18,11 +18,12 @@ from pyspark.sql.types import StructType
 from placeloom.functions.columns import quoted
 from placeloom.operators.ordering import keep_first
 from placeloom.sources.tables import literal_rows
-from placeloom.storage.files import child, exists, list_names, write_text
+from placeloom.storage.files import child, exists, list_names, size_of, write_text
 
 DELETED = "_deleted"
 _MARKER = "_COMMITTED"
 _SNAPSHOT, _DELTA = "snapshot", "delta"
+_NEGLIGIBLE_BYTES = 64 * 1024**2
 
 
 class Commit(NamedTuple):
@@ -85,7 +86,8 @@ class KeyedTable:
     """A table with one row per key that takes upserts and deletions.
 
     A merge writes only its own rows, so its cost follows the batch and not the table. Reading
-    lays the merges over the last snapshot, and after ``max_deltas`` of them a new one is written.
+    lays the merges over the last snapshot. A new snapshot is written once there are
+    ``max_deltas`` of them or they outweigh the old one.
     """
 
     def __init__(
@@ -129,10 +131,15 @@ class KeyedTable:
         """Upsert rows with distinct keys; those with a true ``_deleted`` column delete theirs."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        live = len(self._live_paths())
-        if not live:
+        paths = self._live_paths()
+        if not paths:
             self.replace(changes.where(f"NOT {DELETED}").drop(DELETED), tag)
-        elif live > self._max_deltas:
+        elif self._needs_snapshot(*paths):
             self.replace(self._overlay(self.read(), changes, changes), tag)
         else:
-            self._folder.append(changes.withColumn("_order", F.lit(live)), tag)
+            self._folder.append(changes.withColumn("_order", F.lit(len(paths))), tag)
+
+    def _needs_snapshot(self, snapshot: str, *deltas: str) -> bool:
+        weight = sum(size_of(self._spark, delta) for delta in deltas)
+        outweighed = weight > max(size_of(self._spark, snapshot), _NEGLIGIBLE_BYTES)
+        return outweighed or len(deltas) >= self._max_deltas

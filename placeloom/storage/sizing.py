@@ -45,6 +45,10 @@ class Measured:
         """Apply a filter, renaming or aggregation, under which the bounds keep holding."""
         return replace(self, frame=reduction(self.frame))
 
+    def exact(self) -> "Measured":
+        """Measure a reduced frame again, if its inherited bounds rule out a broadcast."""
+        return self if self.is_small else measure(self.frame)
+
 
 def _aggregates(frame: DataFrame, metrics: Mapping[str, str]) -> list[Column]:
     row_bytes = [f"{_BYTES_PER_SLOT * (len(frame.columns) + 1)}L"] + [

@@ -46,8 +46,19 @@ def test_broadcast_depends_on_measured_bytes(spark, threshold, is_small):
         joined = joins.skew_join(spark.range(10**6), table, "id")
         assert (table.rows, table.is_small) == (10, is_small)
         assert ("strategy=broadcast" in plan_of(joined, "extended")) == is_small
-        ids = table.reduced(lambda rows: rows.select("id"))
-        assert joins.prefilter(spark.range(99), "id", ids).count() == (10 if is_small else 99)
+
+
+@pytest.mark.parametrize(
+    ("threshold", "unwanted_kept"),
+    [("1MB", range(1)), ("4k", range(1, 3000)), ("100", [45_000]), ("-1", [45_000])],
+    ids=["exact", "bloom_filter", "too_many", "no_broadcasts"],
+)
+def test_prefilter_never_loses_a_wanted_row(spark, threshold, unwanted_kept):
+    rows = spark.range(50_000).selectExpr("concat('Q', id) AS s", "id % 10 = 0 AS is_wanted")
+    wanted = sizing.measure(rows.where("is_wanted").select("s"))
+    with session_settings(spark, {THRESHOLD: threshold}):
+        counts = dict(joins.prefilter(rows, "s", wanted).groupBy("is_wanted").count().collect())
+    assert counts[True] == 5000 and counts.get(False, 0) in unwanted_kept
 
 
 def test_lost_observation_is_replaced_by_a_second_look(spark, monkeypatch):
