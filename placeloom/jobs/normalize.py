@@ -1,5 +1,6 @@
 """Turn saved query answers into one clean CSV export per run."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,6 +18,8 @@ from placeloom.sources.tables import table_path
 from placeloom.storage.files import child
 from placeloom.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Normalized:
@@ -56,11 +59,13 @@ def normalize_responses(
     candidates = materialize(normalization.candidates(responses, spec).drop("binding"))
     unusable = normalization.unusable_responses(candidates)
     counts = normalization.stage_counts(candidates)
+    counts_path = table_path(output_dir, "stage_counts")
     outputs = run_together(
         responses.sparkSession,
         lambda: _export_runs(candidates, spec, child(output_dir, "exports"), run_time),
         lambda: quarantine_bindings(candidates, output_dir),
         lambda: write_table(unusable, table_path(output_dir, "unusable_responses")),
-        lambda: write_table(counts, table_path(output_dir, "stage_counts")),
+        lambda: write_table(counts, counts_path),
     )
+    log.info("rows fetched, skipped, repeated and exported are reported in %s", counts_path)
     return Normalized(*outputs)

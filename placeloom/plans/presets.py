@@ -36,6 +36,7 @@ def levels_of(*classes: str | tuple[str, ...]) -> tuple[Level, ...]:
     )
 
 
+# Each country's id in the graph, and the ids of the classes of its administrative units.
 CZECHIA = Spec(
     Country("Q213", "cs", "Czechia", "CZ"),
     (ID, local_name("cs"), ENGLISH_NAME, *DESCRIPTION, FOUNDED, NUTS_CODE),

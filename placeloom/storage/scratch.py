@@ -5,6 +5,7 @@ Everything goes to the shared folder that the cluster names in ``spark.checkpoin
 
 import re
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,20 +15,18 @@ from placeloom.storage.files import child, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _OWN_FOLDER = f"placeloom-{uuid.uuid4().hex}"
+_FIRST_USE = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors see. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise StorageError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="placeloom-")
-    if not in_use:
-        context.setCheckpointDir(folder)
-    return folder
+    context, named = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
+    with _FIRST_USE:
+        if context.getCheckpointDir() is None:
+            if not named and not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise StorageError(f"set {SHARED_FOLDER_SETTING} to a folder that executors share")
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="placeloom-"))
+    return named or context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from placeloom.session import shuffle_partitions
 from placeloom.sources.ntriples import name_lines
@@ -15,19 +15,23 @@ FILES_PER_BATCH = 1000
 _SMALLEST_FILE_BYTES = 128 * 1024
 
 
+def _file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # By default Spark would ignore a file that arrives with a modification time a week old.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def watch_table(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, read by the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return _file_stream(spark, files_per_batch).schema(SCHEMAS[table]).parquet(folder)
 
 
 def watch_dump(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The lines of the N-Triples files that arrive in a folder."""
-    return name_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder))
+    return name_lines(_file_stream(spark, files_per_batch).text(folder))
 
 
 def replay_table(

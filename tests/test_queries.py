@@ -1,5 +1,7 @@
 """Every ready-to-run query that has SQL returns what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from placeloom.queries.catalog import all_queries
@@ -17,8 +19,8 @@ DUCKDB_TYPES = {
 }
 
 
-def check(spark, data_dir, duck, name):
-    result, expected = QUERIES[name].run(spark, data_dir), duck.sql(QUERIES[name].sql)
+def check(result, duck, name):
+    expected = duck.sql(QUERIES[name].sql)
     assert result.columns == expected.columns
     assert [DUCKDB_TYPES[kind] for _, kind in result.dtypes] == list(map(str, expected.types))
     assert "Python" not in plan_of(result)
@@ -27,23 +29,40 @@ def check(spark, data_dir, duck, name):
     assert_rows(result, rows)
 
 
-@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
-def test_query_equals_its_sql(spark, data_dir, duck, name):
-    check(spark, data_dir, duck, name)
+@pytest.fixture(scope="class")
+def started(request, spark, data_dir):
+    """The selected queries, run a few at a time, since one alone leaves most cores idle."""
+    tests = [test for test in request.session.items if test.cls is request.cls]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(QUERIES[name].run, spark, data_dir) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestWithDefaultSettings:
+    @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
+    def test_query_equals_its_sql(self, started, duck, name):
+        check(started[name].result(), duck, name)
 
 
 @pytest.mark.parametrize(
     "name", ["extract_country", "extract_all_specs", "admin_paths", "nearest_city", "export_diff"]
 )
 def test_result_is_the_same_without_broadcasts(spark, data_dir, duck, as_if_large, name):
-    check(spark, data_dir, duck, name)
+    check(QUERIES[name].run(spark, data_dir), duck, name)
+
+
+@pytest.mark.parametrize("name", ["extract_class_list_levels", "extract_resume_regions"])
+def test_result_is_the_same_behind_a_bloom_filter(spark, data_dir, duck, name):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        check(QUERIES[name].run(spark, data_dir), duck, name)
 
 
 @pytest.mark.parametrize("name", ["coerce_values", "graph_as_of", "stream_change_counts"])
 def test_result_is_the_same_in_another_time_zone_and_without_ansi(spark, data_dir, duck, name):
     settings = {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.ansi.enabled": "false"}
     with session_settings(spark, settings):
-        check(spark, data_dir, duck, name)
+        check(QUERIES[name].run(spark, data_dir), duck, name)
 
 
 def test_every_query_says_what_it_is_for():

@@ -1,6 +1,7 @@
 """Streaming jobs lose and repeat nothing when input is late or repeated, or they crash."""
 
 import json
+import os
 from datetime import UTC, datetime
 
 import pytest
@@ -166,8 +167,9 @@ def test_fact_is_stored_once_even_if_a_later_file_repeats_it(spark, tmp_path, st
 
     (inbox / "1.nt").write_text(fact("x") + fact("x") + label)
     drain()
-    # The last line is cut off on purpose.
+    # Made up for the test: a file with a decades-old time stamp whose last line is cut off.
     (inbox / "2.nt").write_text(fact("x") + fact("y") + label + "<http://kg.exa\n")
+    os.utime(inbox / "2.nt", (1, 1))
     with crash_before_commit("batch-1"):
         drain()
     assert_rows(drain().malformed_lines(), [("2.nt", "<http://kg.exa")])
