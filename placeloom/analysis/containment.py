@@ -6,17 +6,11 @@ from pyspark.sql import functions as F
 from placeloom import vocabulary as v
 from placeloom.functions.columns import exact_sum
 from placeloom.functions.values import Form
-from placeloom.operators.graph import (
-    contents,
-    direct_instances,
-    existing_places,
-    facts,
-    smallest_values,
-    subjects,
-)
+from placeloom.operators.graph import contents, direct_instances, facts, smallest_values, subjects
 from placeloom.operators.joins import skew_join
 from placeloom.operators.labels import with_label
 from placeloom.operators.traversal import NEAREST_VALUE, inner_edges, reach, spread
+from placeloom.plans.hierarchy import settlements
 from placeloom.plans.spec import Spec
 from placeloom.session import run_together
 from placeloom.sources.tables import Graph
@@ -33,7 +27,7 @@ def population_rollup(graph: Graph, spec: Spec) -> DataFrame:
     units = direct_instances(triples, [name for level in spec.levels for name in level.classes])
     places, inside = run_together(
         triples.sparkSession,
-        lambda: existing_places(triples, spec.allowed_roots),
+        lambda: settlements(triples, spec, anywhere=True),
         lambda: contents(triples, units),
     )
     populations = smallest_values(triples, v.POPULATION, Form.INTEGER, "population")

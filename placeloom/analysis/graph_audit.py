@@ -10,7 +10,6 @@ from placeloom.operators.graph import (
     classes_under,
     contents,
     direct_instances,
-    existing_places,
     facts,
     known_ids,
     subjects,
@@ -18,7 +17,7 @@ from placeloom.operators.graph import (
 )
 from placeloom.operators.joins import skew_join
 from placeloom.operators.traversal import reach_above, seeds_of
-from placeloom.plans.hierarchy import regions, units, units_above
+from placeloom.plans.hierarchy import regions, settlements, units, units_above
 from placeloom.plans.spec import Spec
 from placeloom.session import run_together
 from placeloom.sources.tables import Graph
@@ -75,7 +74,7 @@ def region_batch_gaps(triples: DataFrame, spec: Spec, level_no: int) -> DataFram
     """The settlements that an export by the regions of a level would lose or meet repeatedly."""
     places, inside = run_together(
         triples.sparkSession,
-        lambda: existing_places(triples, spec.allowed_roots, spec.country.id),
+        lambda: settlements(triples, spec),
         lambda: contents(triples, regions(triples, spec, [level_no]).select("region_id")),
     )
     children = subjects(facts(triples, v.LOCATED_IN)).withColumn("is_child", F.lit(True))
@@ -96,7 +95,7 @@ def hierarchy_completeness(triples: DataFrame, spec: Spec) -> DataFrame:
     """A country's settlements by the levels they have a unit at, and how many have rival units."""
     places, above = run_together(
         triples.sparkSession,
-        lambda: existing_places(triples, spec.allowed_roots, spec.country.id),
+        lambda: settlements(triples, spec),
         lambda: units_above(triples, spec.levels, units(triples, spec.levels)),
     )
     numbers = [level.number for level in spec.levels]

@@ -129,16 +129,6 @@ def with_type_label(
     return skew_join(matches, save_measured(names), "root_id")
 
 
-def existing_places(
-    triples: DataFrame, roots: Sequence[str], country: str | None = None
-) -> DataFrame:
-    """The entities under some root class that are not dissolved, of one country or of all."""
-    typed = classes_under(triples, roots).select("entity_id").distinct()
-    if country is not None:
-        typed = typed.join(country_members(triples, country), "entity_id", "left_semi")
-    return exclude_historical(typed, triples)
-
-
 def contents(triples: DataFrame, units: DataFrame) -> DataFrame:
     """``entity_id``, ``unit_id`` and ``hops`` for all that lies in the units, these included."""
     inside = reach(facts(triples, LOCATED_IN), seeds_of(units, LOCATED_IN))
@@ -155,7 +145,7 @@ def named_links(
 ) -> DataFrame:
     """The distinct facts of entity-valued properties with the names of both their ends."""
     rows = facts(triples, *links).distinct().toDF("entity_id", "property", "value_id")
-    columns = rows.columns
+    columns = list(rows.columns)
     for end, name in (("entity_id", "entity_label"), ("value_id", "value_label")):
         rows = skew_join(rows, best_names(labels, language, end, name), end, "left")
         columns.append(F.coalesce(name, end).alias(name))

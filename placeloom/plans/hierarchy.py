@@ -1,11 +1,18 @@
-"""Administrative units: which exist at each level of a spec, and which an entity lies in."""
+"""A spec's settlements and administrative units, and which of them lies in which."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeloom.operators.graph import country_members, facts, facts_with
+from placeloom.operators.graph import (
+    classes_under,
+    country_members,
+    exclude_historical,
+    facts,
+    facts_with,
+    subjects,
+)
 from placeloom.operators.joins import skew_join
 from placeloom.operators.labels import with_label
 from placeloom.operators.ordering import number_rows
@@ -17,6 +24,18 @@ from placeloom.storage.sizing import save_measured
 from placeloom.vocabulary import INSTANCE_OF
 
 
+def settlements(triples: DataFrame, spec: Spec, anywhere: bool = False) -> DataFrame:
+    """The entities that the spec's country, types and historical filter select.
+
+    With ``anywhere`` the country does not matter.
+    """
+    found = subjects(triples) if anywhere else country_members(triples, spec.country.id)
+    if spec.root_types:
+        typed = classes_under(triples, spec.allowed_roots).select("entity_id").distinct()
+        found = typed if anywhere else typed.join(found, "entity_id", "left_semi")
+    return exclude_historical(found, triples) if spec.filters.exclude_historical else found
+
+
 def units(triples: DataFrame, levels: Sequence[Level]) -> DataFrame:
     """``unit_id``, ``level_no`` and link ``p`` of each direct instance of a level's classes."""
     roles = F.array(

@@ -7,6 +7,9 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +17,8 @@ from placeloom.errors import StorageError
 from placeloom.storage.files import child, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_OWN_FOLDER = f"placeloom-{uuid.uuid4().hex}"
+# The randomly named folder, inside the shared one, that scratch paths currently go to.
+_OWN_FOLDER = ContextVar("scratch_folder", default=f"placeloom-{uuid.uuid4().hex}")
 _FIRST_USE = threading.Lock()
 
 
@@ -31,15 +35,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path inside this process's own part of the shared folder."""
-    return child(shared_folder(spark), _OWN_FOLDER, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return child(shared_folder(spark), _OWN_FOLDER.get(), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the randomly named folder that this process made for its scratch paths."""
-    file_system, location = locate(spark, child(shared_folder(spark), _OWN_FOLDER))
+    file_system, location = locate(spark, child(shared_folder(spark), _OWN_FOLDER.get()))
     file_system.delete(location, True)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give a block a scratch folder of its own, and remove that folder when the block ends."""
+    token = _OWN_FOLDER.set(child(_OWN_FOLDER.get(), uuid.uuid4().hex))
+    try:
+        yield
+    finally:
+        discard_scratch(spark)
+        _OWN_FOLDER.reset(token)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into Parquet. Readers get column pruning and its true size."""
     spark = frame.sparkSession

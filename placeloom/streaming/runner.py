@@ -9,7 +9,7 @@ from placeloom.session import shuffle_partitions
 from placeloom.sources.ntriples import name_lines
 from placeloom.sources.tables import SCHEMAS, read_table, table_path
 from placeloom.storage.files import child, size_of
-from placeloom.storage.scratch import scratch_path
+from placeloom.storage.scratch import scratch_path, short_lived_scratch
 
 FILES_PER_BATCH = 1000
 _SMALLEST_FILE_BYTES = 128 * 1024
@@ -55,11 +55,17 @@ def start_batches(
     """Call ``apply`` with each batch and a tag that is the same if the batch is replayed.
 
     With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped; without one
-    it ends when the input that is there has been processed.
+    it ends when the input that is there has been processed. A batch's scratch tables are removed
+    after it, so a query that runs for months does not pile them up.
     """
+
+    def handle(batch: DataFrame, number: int) -> None:
+        with short_lived_scratch(batch.sparkSession):
+            apply(batch, f"batch-{number}")
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", child(folder, "_checkpoint"))
         .trigger(**trigger)
         .start()

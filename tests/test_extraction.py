@@ -4,13 +4,14 @@ from dataclasses import replace
 
 import pytest
 
+from placeloom.analysis.spec_design import filter_funnel
 from placeloom.errors import SpecError
 from placeloom.plans import presets
 from placeloom.plans.extraction import extract
-from placeloom.plans.hierarchy import list_regions
+from placeloom.plans.hierarchy import list_regions, settlements
 from placeloom.plans.spec import Country, Field, Filters, Level, Spec
 from placeloom.sinks.csv import CsvFormat
-from tests.helpers import RUN_TIME, assert_rows, graph_of
+from tests.helpers import RUN_TIME, assert_rows, graph_of, rows_of
 
 BASE = Spec(Country("Q1", "cs"), (presets.ID,))
 HOME = {"P17": "Q1"}
@@ -59,6 +60,16 @@ def test_without_roots_any_class_qualifies_and_names_itself(spark):
     assert_rows(run(spark, CLASSES, Field("kind", "P31")), [*expected.items(), ("no_class", None)])
 
 
+@pytest.mark.parametrize("roots", [(), ("Q515",)])
+@pytest.mark.parametrize("exclude_historical", [True, False])
+def test_audits_see_the_entities_that_an_extraction_selects(spark, roots, exclude_historical):
+    spec = replace(BASE, root_types=roots, filters=Filters(exclude_historical=exclude_historical))
+    graph = graph_of(spark, CLASSES)
+    selected = rows_of(extract(graph, spec, RUN_TIME).select("entity_id"))
+    assert_rows(settlements(graph.triples, spec), selected)
+    assert filter_funnel(graph.triples, spec).tail(1)[0].entity_count == len(selected)
+
+
 def test_levels_are_independent_and_take_only_direct_instances(spark):
     entities = {
         "north": {"P31": "Q21", "cs": "Sever"},

@@ -1,6 +1,7 @@
 """Every ready-to-run query that has SQL returns what DuckDB computes from that SQL."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -65,5 +66,6 @@ def test_result_is_the_same_in_another_time_zone_and_without_ansi(spark, data_di
         check(QUERIES[name].run(spark, data_dir), duck, name)
 
 
-def test_every_query_says_what_it_is_for():
-    assert all(query.purpose for query in QUERIES.values())
+def test_every_query_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert not [name for name, q in QUERIES.items() if f"| `{name}` | {q.purpose} |" not in text]

@@ -8,7 +8,10 @@ import pytest
 
 from placeloom.plans import presets
 from placeloom.plans.spec import Country, Spec
+from placeloom.session import run_together
 from placeloom.sources.tables import read_graph, read_table
+from placeloom.storage.files import exists
+from placeloom.storage.scratch import materialize
 from placeloom.streaming.activity import EditActivity
 from placeloom.streaming.dumps import GrowingGraph
 from placeloom.streaming.edits import LiveExport, LiveGraph
@@ -50,6 +53,19 @@ def test_replay_delivers_every_row_in_several_batches(spark, sample_dir, store):
     assert_rows(read_table(spark, sample_dir, "graph_changes"), sum(batches, []))
 
 
+def test_batch_removes_its_own_scratch_tables_and_no_others(spark, edits, store):
+    kept, made = materialize(edits_of(spark, [(1, "add", "a", "P1", "x")])), []
+
+    def apply(batch, tag):
+        [saved] = run_together(spark, lambda: materialize(batch))
+        made.extend(saved.inputFiles())
+
+    edits.deliver(kept)
+    start_batches(edits.stream(), store, apply, None).awaitTermination()
+    assert made and not any(exists(spark, path) for path in made)
+    assert kept.count() == 1
+
+
 def test_late_older_addition_does_not_revive_a_removed_fact(spark, edits, store):
     triples = frame(spark, [("a", "P1", "x"), ("a", "P1", "x"), ("a", "P1", "y")], "triples")
 
