@@ -20,9 +20,9 @@ from placeloom.plans.inheritance import Inheritance
 from placeloom.plans.spec import Spec
 from placeloom.session import run_together
 from placeloom.sinks.csv import write_csv
-from placeloom.sinks.tables import write_table
+from placeloom.sinks.tables import check_replaceable, write_table
 from placeloom.sources.tables import Graph
-from placeloom.storage.files import check_replaceable, child, size_of, write_text
+from placeloom.storage.files import child, size_of, write_text
 from placeloom.storage.scratch import materialize
 from placeloom.storage.sizing import Measured, save_measured
 

@@ -13,7 +13,7 @@ from placeloom.operators.records import EXPORT_DATE
 from placeloom.session import run_together
 from placeloom.sinks.csv import CsvFormat, read_csv, write_csv
 from placeloom.sinks.json import write_json
-from placeloom.sinks.tables import gather, replacing_writer, write_table
+from placeloom.sinks.tables import gather, replace_output, write_table
 from placeloom.sources.tables import RECORD_COLUMNS, table_path
 from placeloom.storage.files import child
 from placeloom.storage.scratch import materialize
@@ -32,7 +32,7 @@ def _publish(records: DataFrame, output_dir: str, file_format: str) -> DataFrame
     if file_format == "json":
         write_json(named, path, **layout)
     else:
-        replacing_writer(named, path, **layout).parquet(path)
+        replace_output(named, path, file_format, **layout)
     return spark.read.schema(named.schema).format(file_format).load(path)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, StructType
 from placeloom.errors import EmptyExportError, SpecError
 from placeloom.functions.dates import strftime
 from placeloom.operators.records import present
-from placeloom.sinks.tables import replacing_writer
+from placeloom.sinks.tables import replace_output
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -100,8 +100,9 @@ def write_csv(
         if isinstance(frame.schema[name].dataType, DateType):
             cell = strftime(cell, csv_format.date_format)
         cells.append(cell.alias(heading))
-    writer = replacing_writer(frame.select(*cells, *partition_by), path, partition_by, keep_others)
-    writer.csv(path, emptyValue="", lineSep="\n", **_options(frame.sparkSession, csv_format))
+    options = {**_options(frame.sparkSession, csv_format), "emptyValue": "", "lineSep": "\n"}
+    rows = frame.select(*cells, *partition_by)
+    replace_output(rows, path, "csv", partition_by, keep_others, **options)
 
 
 def read_csv(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placeloom.functions.geo import on_earth
 from placeloom.operators.records import missing_to_null, present
-from placeloom.sinks.tables import gather, replacing_writer
+from placeloom.sinks.tables import gather, replace_output
 
 FEATURE_PROPERTIES = ("iso_code", "name_local", "settlement_type", "population")
 _FEATURE_SCHEMA = """
@@ -26,8 +26,8 @@ def write_json(
     keep_others: bool = False,
 ) -> None:
     """Replace the output at ``path`` with one object per row; missing values are explicit nulls."""
-    writer = replacing_writer(missing_to_null(frame), path, partition_by, keep_others)
-    writer.json(path, compression=compression, ignoreNullFields=False)
+    options = {"compression": compression, "ignoreNullFields": False}
+    replace_output(missing_to_null(frame), path, "json", partition_by, keep_others, **options)
 
 
 def write_geojson(records: DataFrame, path: str) -> None:
@@ -46,8 +46,8 @@ def write_geojson(records: DataFrame, path: str) -> None:
         properties.alias("properties"),
         "iso_code",
     )
-    writer = replacing_writer(gather(features, ["iso_code"]), path, ["iso_code"])
-    writer.json(path, ignoreNullFields=False)
+    folders = ["iso_code"]
+    replace_output(gather(features, folders), path, "json", folders, ignoreNullFields=False)
 
 
 def read_geojson(spark: SparkSession, path: str) -> DataFrame:

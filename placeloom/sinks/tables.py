@@ -2,25 +2,45 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, SparkSession
 
+from placeloom.errors import StorageError
 from placeloom.functions.columns import quoted
-from placeloom.storage.files import check_replaceable
+from placeloom.storage.files import child, list_names, write_text
 
+_OWN_OUTPUT = "_PLACELOOM"
+_UNFINISHED = ("_temporary", ".spark-staging")
 
-def replacing_writer(
-    frame: DataFrame, path: str, partition_by: Sequence[str] = (), keep_others: bool = False
-) -> DataFrameWriter:
-    """A writer that replaces an earlier output at ``path`` and refuses any other content.
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but an earlier output of this library.
+
+    Spark's overwrite mode empties its target, so a mistyped path could cost unrelated files.
+    """
+    names = [name for name in list_names(spark, path) if not name.startswith(_UNFINISHED)]
+    if _OWN_OUTPUT in names:
+        names = [name for name in names if not name.startswith(("part-", "_")) and "=" not in name]
+    if names:
+        raise StorageError(f"{path} is not an earlier output: it holds {names[-1]!r}")
+
+
+def replace_output(
+    frame: DataFrame,
+    path: str,
+    file_format: str,
+    partition_by: Sequence[str] = (),
+    keep_others: bool = False,
+    **options: str | bool,
+) -> None:
+    """Write to ``path``, in place of the library's own earlier output if there is one.
 
     With ``keep_others``, partitions for which the frame has no rows stay as they are.
     """
     check_replaceable(frame.sparkSession, path)
-    writer = frame.write.mode("overwrite")
-    if not partition_by:
-        return writer
     scope = "dynamic" if keep_others else "static"
-    return writer.partitionBy(*partition_by).option("partitionOverwriteMode", scope)
+    writer = frame.write.partitionBy(*partition_by).options(**options, partitionOverwriteMode=scope)
+    writer.save(path, file_format, "overwrite")
+    write_text(frame.sparkSession, child(path, _OWN_OUTPUT), "")
 
 
 def gather(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -38,6 +58,6 @@ def write_table(
     rows = gather(frame, partition_by)
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
-    replacing_writer(rows, path, partition_by).parquet(path)
+    replace_output(rows, path, "parquet", partition_by)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return stored.select(*map(quoted, frame.columns))

@@ -7,8 +7,6 @@ import posixpath
 
 from pyspark.sql import SparkSession
 
-from placeloom.errors import StorageError
-
 
 def child(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be a URI."""
@@ -49,15 +47,3 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-
-
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to write over anything but an earlier Spark output.
-
-    Spark's overwrite mode empties its target, so a mistyped path could cost unrelated files.
-    """
-    if exists(spark, child(path, "_SUCCESS")):
-        return
-    for name in list_names(spark, path):
-        if not name.startswith(("part-", "_temporary", ".spark-staging")) and "=" not in name:
-            raise StorageError(f"{path} is not an earlier output: it holds {name!r}")

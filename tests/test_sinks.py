@@ -10,11 +10,12 @@ from urllib.parse import urlparse
 
 import pytest
 
-from placeloom.errors import EmptyExportError, SpecError
+from placeloom.errors import EmptyExportError, SpecError, StorageError
 from placeloom.jobs.publish import publish_formats
 from placeloom.queries import publishing
 from placeloom.sinks.csv import CsvFormat, read_csv, write_csv
 from placeloom.sinks.json import write_geojson, write_json
+from placeloom.sinks.tables import write_table
 from tests.helpers import RUN_TIME, assert_rows, csv_rows, frame, part_files
 from tests.odd_rows import TEXTS
 
@@ -49,6 +50,19 @@ def test_csv_refuses_an_empty_input_and_a_header_that_would_quote_its_mark(spark
     assert not (tmp_path / "out").exists()
 
 
+def test_only_an_untouched_output_of_the_library_is_replaced(spark, tmp_path):
+    rows, own, foreign = spark.range(1), str(tmp_path / "own"), str(tmp_path / "foreign")
+    (tmp_path / "own" / "_temporary").mkdir(parents=True)
+    for _ in range(2):
+        assert_rows(write_table(rows, own), [(0,)])
+    (tmp_path / "own" / "notes.txt").write_text("keep me")
+    spark.range(7, 8).write.parquet(foreign)
+    for path in (own, foreign, f"{own}/notes.txt"):
+        with pytest.raises(StorageError, match="not an earlier output"):
+            write_table(rows, path)
+    assert_rows(spark.read.parquet(foreign), [(7,)])
+
+
 def test_json_is_compressed_keeps_nulls_and_replaces_an_earlier_export(spark, tmp_path):
     for name in ("earlier", "Plzeň \U0001f3d8"):
         records = frame(spark, [(name, "", math.inf)], "a string, b string, c double")
