@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placeloom.errors import StorageError
 from placeloom.functions.columns import quoted
@@ -10,6 +11,7 @@ from placeloom.storage.files import child, list_names, write_text
 
 _OWN_OUTPUT = "_PLACELOOM"
 _UNFINISHED = ("_temporary", ".spark-staging")
+_SALTS = 4
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
@@ -44,20 +46,26 @@ def replace_output(
 
 
 def gather(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Arrange rows so that each folder gets few files, and a huge folder many tasks."""
-    return frame.hint("rebalance", *partition_by) if partition_by else frame
+    """Arrange rows so that each folder gets few files, but a large one many tasks.
+
+    A salt divides every folder a few ways, and Spark splits whatever is still too large.
+    """
+    if not partition_by:
+        return frame
+    salted = frame.withColumn("_salt", F.expr(f"pmod(xxhash64(*), {_SALTS})"))
+    return salted.hint("rebalance", *partition_by, "_salt").drop("_salt")
 
 
 def write_table(
-    frame: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Column | None = None
 ) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored.
 
     ``sort_by`` orders the rows inside each file, so that filters on it can skip most of them.
     """
     rows = gather(frame, partition_by)
-    if sort_by:
-        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+    if sort_by is not None:
+        rows = rows.sortWithinPartitions(*partition_by, sort_by)
     replace_output(rows, path, "parquet", partition_by)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return stored.select(*map(quoted, frame.columns))

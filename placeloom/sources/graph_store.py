@@ -1,31 +1,36 @@
 """The stored graph: a folder with a fact table divided by property and a label table.
 
 Nearly every lookup names its properties, so it reads a few folders of the fact table and skips
-the rest. Each file is sorted by object, which serves lookups of one country or class.
-``read_graph`` opens a store like any other data folder.
+the rest. ``read_graph`` opens a store like any other data folder.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.functions.columns import any_of
 from placeloom.sinks.tables import write_table
 from placeloom.sources import ntriples
 from placeloom.sources.tables import FACT, Graph, table_path
+from placeloom.vocabulary import COUNTRY, INSTANCE_OF
 
 _PARTS = ("entity_id", "attribute", "content")
 
 
+def fact_order() -> Column:
+    """The order inside a file. Only countries and classes are looked up by object."""
+    return F.when(F.col("p").isin(COUNTRY, INSTANCE_OF), F.col("o"))
+
+
 def store_facts(triples: DataFrame, store_dir: str) -> DataFrame:
     """Replace the store's fact table by the distinct ``triples`` and return it."""
-    return write_table(triples.distinct(), table_path(store_dir, "triples"), ["p"], ["o"])
+    return write_table(triples.distinct(), table_path(store_dir, "triples"), ["p"], fact_order())
 
 
 def store_labels(labels: DataFrame, store_dir: str) -> DataFrame:
     """Replace the store's label table by the distinct ``labels`` and return it."""
-    return write_table(labels.distinct(), table_path(store_dir, "entity_labels"), sort_by=["lang"])
+    return write_table(labels.distinct(), table_path(store_dir, "entity_labels"))
 
 
 def match_patterns(triples: DataFrame, patterns: Sequence[tuple[str, str | None]]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from placeloom.session import run_together
 from placeloom.sinks.tables import gather
-from placeloom.sources.graph_store import malformed_lines, statements_of
+from placeloom.sources.graph_store import fact_order, malformed_lines, statements_of
 from placeloom.sources.ntriples import DEFAULT_NAMESPACES, Namespaces, loadable_lines
 from placeloom.sources.tables import SCHEMAS, Graph, literal_rows, read_table, table_path
 from placeloom.storage.commits import CommitFolder
@@ -37,8 +37,8 @@ class GrowingGraph:
         found = statements_of(parsed)
         run_together(
             self._spark,
-            lambda: self._add_new(found.triples, "triples", ["p"], "o"),
-            lambda: self._add_new(found.labels, "entity_labels", [], "lang"),
+            lambda: self._add_new(found.triples, "triples", ["p"]),
+            lambda: self._add_new(found.labels, "entity_labels", []),
             lambda: self._malformed.append(malformed_lines(parsed), tag),
         )
 
@@ -47,13 +47,14 @@ class GrowingGraph:
             return literal_rows(self._spark, [], SCHEMAS[table])
         return read_table(self._spark, self._folder, table)
 
-    def _add_new(self, rows: DataFrame, table: str, partition_by: list[str], sort_by: str) -> None:
+    def _add_new(self, rows: DataFrame, table: str, partition_by: list[str]) -> None:
         offered = rows.distinct()
         # The store is first cut to the batch's rows, so a small batch never shuffles it.
         known = self._stored(table).join(offered, rows.columns, "left_semi")
         new = offered.join(known, rows.columns, "left_anti")
-        arranged = gather(new, partition_by).sortWithinPartitions(*partition_by, sort_by)
-        arranged.write.parquet(table_path(self._folder, table), "append", partition_by)
+        if partition_by:
+            new = gather(new, partition_by).sortWithinPartitions(*partition_by, fact_order())
+        new.write.parquet(table_path(self._folder, table), "append", partition_by)
 
     def read(self) -> Graph:
         """The graph loaded so far."""
