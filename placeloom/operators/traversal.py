@@ -33,6 +33,8 @@ MAX_JUMP_GROWTH = 8
 FEW_JUMPS = 16_384
 # A checkpoint inherits Spark's size estimate, which each self-join squares; a table resets it.
 _PASSES_PER_TABLE = 8
+# Two hop counts must add up within 32 bits.
+_MAX_HOPS = 2**30 - 1
 
 
 def seeds_of(nodes: DataFrame, link: str) -> DataFrame:
@@ -82,45 +84,86 @@ def _doubled_count(jumps: DataFrame) -> float:
     return through.agg(F.sum("paths")).first()[0]
 
 
+def _save(rows: DataFrame, preference: Sequence[str], pass_no: int, **metrics: str) -> Measured:
+    save = checkpoint if pass_no % _PASSES_PER_TABLE else materialize
+    return save_measured(_best(rows, preference), save, jumps="count_if(is_jump)", **metrics)
+
+
+def _marks(state: Measured) -> Measured:
+    return state.reduced(lambda rows: rows.where("NOT is_jump").drop("is_jump", "since"))
+
+
 def spread(
     edges: DataFrame, seeds: DataFrame, preference: Sequence[str] = FEWEST_HOPS
 ) -> Measured:
     """Carry marks over zero or more of exactly these edges, and save the result.
 
-    Next to the marks, the saved state holds *jumps*: the pairs of nodes joined by a walk of
-    ``stride`` steps. One join moves the marks a whole stride and doubles the jumps, so a depth of
-    a thousand takes ten passes. On a tangled graph doubling would approach all pairs; its size
-    is therefore counted first, and beyond the budget the marks go on at the stride reached.
+    Next to the marks, the saved state holds *jumps*: at first the edges, then the pairs of nodes
+    that are 2, 4, 8, ... steps apart. One join moves the marks over the jumps and doubles those,
+    so a depth of a thousand takes ten passes. Around hubs and tangles doubling would approach all
+    pairs. Its size is therefore checked, and beyond the budget a more careful method takes over.
     """
-
-    def save(state: DataFrame, pass_no: int) -> Measured:
-        return save_measured(
-            _best(state, preference),
-            checkpoint if pass_no % _PASSES_PER_TABLE else materialize,
-            jumps="count_if(is_jump)",
-            farthest="max(IF(is_jump, NULL, hops))",
-        )
-
+    farthest = "max(IF(is_jump, NULL, hops))"
     first_jumps = _as_jumps(edges.where("s != o")).selectExpr("*", "true AS is_jump")
     first_marks = _at_start(seeds).selectExpr("*", "false AS is_jump")
-    state = save(first_marks.unionByName(first_jumps, allowMissingColumns=True), 1)
-    budget = MAX_JUMP_GROWTH * state.metrics["jumps"]
-    jumps, stride, explored, doubling = state.frame.where("is_jump"), 1, 0, True
+    rows = first_marks.unionByName(first_jumps, allowMissingColumns=True)
+    state = _save(rows, preference, 1, farthest=farthest)
+    edge_count, explored = state.metrics["jumps"], 0
+    budget = max(MAX_JUMP_GROWTH * edge_count, FEW_JUMPS)
 
     for pass_no in itertools.count(2):
         # A longer best path would pass through a node exactly at the explored distance.
-        if state.metrics["farthest"] != explored or (doubling and not state.metrics["jumps"]):
+        if state.metrics["farthest"] != explored or not state.metrics["jumps"]:
+            return _marks(state)
+        jumps = state.frame.where("is_jump")
+        if state.metrics["jumps"] > FEW_JUMPS and _doubled_count(jumps) > budget:
+            break
+        rows = state.frame.where("NOT is_jump").unionByName(_follow(jumps, state))
+        doubled = _save(rows, preference, pass_no, farthest=farthest)
+        if doubled.metrics["jumps"] > budget:
             break
-        if doubling and state.metrics["jumps"] > FEW_JUMPS:
-            doubling = _doubled_count(jumps) <= budget
-        moving = "true" if doubling else f"NOT is_jump AND hops > {explored - stride}"
-        moved = _follow(jumps, state.reduced(lambda rows, wanted=moving: rows.where(wanted)))
-        state = save(state.frame.where("NOT is_jump").unionByName(moved), pass_no)
-        explored += stride
-        if doubling:
-            jumps, stride = state.frame.where("is_jump"), stride * 2
-
-    return state.reduced(lambda rows: rows.where("NOT is_jump").drop("is_jump"))
+        state, explored = doubled, 2 * explored + 1
+    longest_path = min(edge_count, _MAX_HOPS)
+    return _marks(_spread_between_forks(state, preference, pass_no, budget, longest_path))
+
+
+def _step_between_forks(state: Measured, widest: int, pass_no: int) -> DataFrame:
+    """The next state's rows. Only pairs in which the jump or the mark is new are joined."""
+    jumps, marks = state.frame.where("is_jump"), state.frame.where("NOT is_jump")
+    forks = save_measured(jumps.groupBy("p", "node").count().where(f"count > {widest}"))
+    targets = forks.reduced(lambda rows: rows.selectExpr("p", "node AS mark"))
+    waiting = skew_join(jumps, targets, ["p", "mark"], "left_semi")
+    passable = skew_join(jumps, forks, ["p", "node"], "left_anti")
+
+    is_new = f"since = {pass_no - 1}"
+    everything = state.reduced(lambda _: passable.unionByName(marks))
+    news = state.reduced(lambda _: passable.unionByName(marks.where(is_new)))
+    moved = _follow(jumps.where(is_new), everything).unionByName(
+        _follow(jumps.where(f"NOT {is_new}"), news)
+    )
+    useful = moved.where("NOT (is_jump AND node = mark)").withColumn("since", F.lit(pass_no))
+    return marks.unionByName(waiting).unionByName(useful)
+
+
+def _spread_between_forks(
+    state: Measured, preference: Sequence[str], first_pass: int, budget: int, longest_path: int
+) -> Measured:
+    """Finish a traversal by lengthening jumps only through nodes that have few of their own.
+
+    The other nodes are *forks*: a jump that ends at one stays, and fetches its marks as they
+    arrive. Chains thus keep halving however tangled the rest of the graph is, and once the jumps
+    exceed the budget their number cannot grow. ``since`` is the pass that made a row, and a pass
+    that improves no mark is the last.
+    """
+    state = state.reduced(lambda rows: rows.withColumn("since", F.lit(first_pass - 1)))
+    for pass_no in itertools.count(first_pass):
+        widest = MAX_JUMP_GROWTH if state.metrics["jumps"] <= budget else 1
+        # A jump that is longer than any path has only been circling.
+        rows = _step_between_forks(state, widest, pass_no).where(f"hops <= {longest_path}")
+        improved = f"count_if(NOT is_jump AND since = {pass_no})"
+        state = _save(rows, (*preference, "since"), pass_no, improved=improved)
+        if not state.metrics["improved"]:
+            return state
 
 
 def _offers_from_above(edges: DataFrame, seeds: DataFrame, preference: Sequence[str]) -> DataFrame:

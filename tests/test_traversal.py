@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import pairwise
+from itertools import pairwise, permutations
 from unittest import mock
 
 import pytest
@@ -56,7 +56,7 @@ def test_closure_of_any_graph(spark, edges):
     assert_rows(traversal.transitive_closure(frame(spark, edges, "triples")), expected)
 
 
-@pytest.mark.parametrize("growth", [0, 2, 1000], ids=["never", "at_first", "always"])
+@pytest.mark.parametrize("growth", [0, 1, 2, 1000], ids=["never", "chains", "at_first", "always"])
 @pytest.mark.parametrize("preference", [traversal.NEAREST_VALUE, traversal.SMALLEST_VALUE])
 def test_best_seed_wins_however_long_jumps_double(spark, monkeypatch, growth, preference):
     monkeypatch.setattr(traversal, "FEW_JUMPS", 0)
@@ -75,6 +75,15 @@ def test_best_seed_wins_however_long_jumps_double(spark, monkeypatch, growth, pr
     assert_rows(result.select("p", "node", "mark", *preference), expected)
 
 
+@pytest.mark.parametrize("growth", [1, 3])
+def test_closure_is_the_same_between_forks(spark, monkeypatch, as_if_large, growth):
+    monkeypatch.setattr(traversal, "FEW_JUMPS", 0)
+    monkeypatch.setattr(traversal, "MAX_JUMP_GROWTH", growth)
+    edges = random_graphs(seed=growth, count=25)
+    expected = [(*key, *pair) for key, hops in ancestors(edges).items() for pair in hops.items()]
+    assert_rows(traversal.transitive_closure(frame(spark, edges, "triples")), expected)
+
+
 def saved_sizes(spark, edges, seeds):
     """Spread the seeds and return the result with the number of rows that each pass saved."""
     sizes, save = [], traversal.save_measured
@@ -100,7 +109,18 @@ def test_hub_does_not_pair_its_children_with_its_parents(spark):
     edges = [(f"Q{n}", "P1", "hub") for n in spokes] + [("hub", "P1", f"R{n}") for n in spokes]
     marks, sizes = saved_sizes(spark, edges, [("P1", "R0", "m")])
     assert_rows(marks, [("R0", 0), ("hub", 1), *[(f"Q{n}", 2) for n in spokes]])
-    assert max(sizes) <= len(edges) + 1
+    assert max(sizes) <= len(edges) + marks.count()
+
+
+def test_tangle_does_not_slow_down_a_deep_chain_or_a_ring(spark):
+    tangle = [(f"T{low}", "P1", f"T{high}") for low, high in permutations(range(140), 2)]
+    ring = [(f"R{number}", "P1", f"R{(number - 1) % 7}") for number in range(7)]
+    edges = [*chain(1000), *tangle, *ring, ("Q0", "P1", "T1"), ("R0", "P1", "Q1000")]
+    marks, sizes = saved_sizes(spark, edges, [("P1", "T0", "m")])
+    expected = [(f"T{number}", min(number, 1)) for number in range(140)]
+    expected += [(f"Q{depth}", depth + 2) for depth in range(1001)]
+    assert_rows(marks, expected + [(f"R{number}", 1003 + number) for number in range(7)])
+    assert len(sizes) <= 30
 
 
 def test_only_a_cycle_leads_a_seed_back_to_itself(spark):
