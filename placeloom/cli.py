@@ -93,7 +93,8 @@ def _audit_dump(spark: SparkSession, options: Options) -> None:
 def _audit_exports(spark: SparkSession, options: Options) -> None:
     """Check each file in a folder of old CSV exports for faults."""
     files = read_export_files(spark, options.input, options.separator, options.null_text)
-    write_table(validate_files(files), options.output)
+    named = files.select("file_id", "file_name").join(validate_files(files), "file_id")
+    write_table(named, options.output)
 
 
 def _normalize(spark: SparkSession, options: Options) -> None:

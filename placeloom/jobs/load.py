@@ -85,14 +85,17 @@ def load_exports(
 ) -> DataFrame:
     """Combine old CSV exports into the typed table ``records`` and return it.
 
-    Records with the wrong number of cells go to the table ``ragged_records`` as they stand.
+    Records with the wrong number of cells go to the table ``ragged_records`` as they stand. The
+    table ``files`` gives the name behind each ``file_id``.
     """
     text_if_ragged = F.when(F.col("is_ragged"), F.col("record_text"))
     rows = materialize(split_files(files, columns).withColumn("record_text", text_if_ragged))
     ragged = rows.where("is_ragged").select("file_id", "file_name", "record_no", "record_text")
-    records, _ = run_together(
+    names = files.select("file_id", "file_name")
+    records, *_ = run_together(
         files.sparkSession,
         lambda: write_table(typed_records(rows, columns), table_path(output_dir, "records")),
         lambda: write_table(ragged, table_path(output_dir, "ragged_records")),
+        lambda: write_table(names, table_path(output_dir, "files")),
     )
     return records

@@ -50,6 +50,7 @@ class MaintainedExport:
     """
 
     def __init__(self, spark: SparkSession, spec: Spec, folder: str):
+        spec.reserve_columns([CHANGE_KIND])
         self._spec = spec
         self._schema = f"{ENTITY} string, {NAME} string, {spec.schema}"
         self._records = KeyedTable(spark, child(folder, "records"), [ENTITY], self._schema)

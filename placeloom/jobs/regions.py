@@ -39,6 +39,7 @@ class RegionalExport:
     def __init__(self, spark: SparkSession, spec: Spec, output_dir: str):
         if spec.batch_level is None:
             raise SpecError("an export by region needs a spec with a batch level")
+        spec.reserve_columns(["region_id", "region_label"])
         self._spark, self._spec = spark, spec
         self._plan = CommitFolder(spark, child(output_dir, "plan"))
         self._waves = CommitFolder(spark, child(output_dir, "waves"))

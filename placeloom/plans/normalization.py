@@ -74,6 +74,7 @@ def candidates(responses: DataFrame, spec: Spec, raw_variables: Sequence[str] =
         columns[level.column] = to_text(term_value(_level_variable(level.number)))
 
     bindings = unnest(parse_responses(responses, list(dict.fromkeys(variables))))
+    spec.reserve_columns([*bindings.columns, FAILED])
     rows = with_costly_columns(bindings, columns)
     requires_id = any(field.source == SUBJECT and field.required for field in spec.fields)
     required = spec.required_columns if requires_id else [ENTITY, *spec.required_columns]

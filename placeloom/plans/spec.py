@@ -226,6 +226,11 @@ class Spec:
         deciding = tuple(filter(self.is_condition, self.fields))
         return replace(self, fields=deciding, levels=(), batch_level=None)
 
+    def reserve_columns(self, names: Sequence[str]) -> None:
+        """Refuse the spec if it fills one of the columns that a job adds itself."""
+        if taken := sorted({name.lower() for name in self.columns} & set(names)):
+            raise SpecError(f"this job adds the column {taken[0]!r} itself; rename the spec's")
+
     def warn_of_oddities(self) -> None:
         """Log what is allowed but probably a mistake."""
         for level in self.levels:

@@ -120,6 +120,8 @@ def test_damaged_files_in_a_folder_affect_no_other(spark, tmp_path):
     found = read_export_files(spark, str(inbox))
     records = load_exports(found, str(tmp_path / "out"))
     assert_rows(records.select("record_no", "name_local", "founded_year"), [(2, "Pl\ufffd", 1295)])
+    names = spark.read.parquet(str(tmp_path / "out" / "files.parquet"))
+    assert records.join(names, "file_id").first().file_name.endswith("/a.csv")
     ragged = spark.read.parquet(str(tmp_path / "out" / "ragged_records.parquet"))
     assert_rows(ragged.select("record_no", "record_text"), [(1, "Q1"), (1, '"Q3,x')])
     assert_rows(validate_files(found).select("bad_encoding_count"), [(0,), (1,)])

@@ -12,7 +12,7 @@ from placeloom.jobs.all_specs import export_all_specs
 from placeloom.jobs.export import export_entities, write_report
 from placeloom.jobs.regions import RegionalExport
 from placeloom.plans import presets
-from placeloom.plans.spec import Country, Filters, Level, Spec
+from placeloom.plans.spec import Country, Field, Filters, Level, Spec
 from tests.crashes import crash_before_commit
 from tests.helpers import RUN_TIME, assert_rows, csv_rows, frame, graph_of, part_files
 
@@ -110,6 +110,12 @@ def test_regional_jobs_need_a_batch_level_and_a_region(spark, graph, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_spec_may_not_fill_a_column_that_the_job_adds(spark, tmp_path):
+    spec = replace(BY_REGION, fields=(presets.ID, Field("Region_Id", "P605")))
+    with pytest.raises(SpecError, match="region_id"):
+        RegionalExport(spark, spec, str(tmp_path))
+
+
 def test_stopped_regional_export_resumes_without_touching_finished_regions(spark, graph, tmp_path):
     first = RegionalExport(spark, BY_REGION, str(tmp_path))
     with crash_before_commit("regions-3-3"):

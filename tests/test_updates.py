@@ -12,6 +12,7 @@ from placeloom.plans import presets
 from placeloom.plans.extraction import extract
 from placeloom.plans.spec import Country, Level, Spec
 from placeloom.sources.tables import Graph
+from placeloom.storage import commits
 from placeloom.storage.commits import KeyedTable
 from tests.crashes import crash_before_commit
 from tests.helpers import RUN_TIME, assert_rows, csv_rows, edits_of, frame, graph_of, rows_of
@@ -90,6 +91,15 @@ def test_refresh_equals_a_fresh_extraction_wherever_it_was_stopped(spark, tmp_pa
     assert len(csv_rows(published.path)) == 1 + len(fresh)
 
 
+def test_deltas_that_outweigh_their_snapshot_bring_a_new_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "_NEGLIGIBLE_BYTES", 0)
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint")
+    for size in (1, 5000, 2):
+        table.merge(spark.range(size, numPartitions=1), str(size))
+    assert table.read().count() == 5000
+    assert len(list(tmp_path.glob("*_snapshot_*"))) == 2
+
+
 def test_refresh_needs_a_created_export(spark, tmp_path):
     export = MaintainedExport(spark, SPEC, str(tmp_path))
     with pytest.raises(StorageError, match="created"):
