@@ -15,3 +15,7 @@ class EmptyExportError(PlaceloomError):
 
 class StorageError(PlaceloomError):
     """A folder cannot be used safely."""
+
+
+class EncodingError(PlaceloomError):
+    """An output's encoding cannot hold its text; any earlier export is left as it was."""

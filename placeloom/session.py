@@ -1,7 +1,8 @@
 """Spark session defaults and helpers that concern a whole session."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -25,6 +26,9 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
     # Join small partitions by hashing instead of sorting.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Spark sizes a country's ids by the whole table that they are read from, and would therefore
+    # never turn them into a runtime filter.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1t",
 }
 
 
@@ -46,6 +50,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Enable a SQL setting for the length of a block."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so none leaves the cluster idle for the next."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -1,18 +1,25 @@
 """CSV as in RFC 4180, written so that every value survives unchanged."""
 
 import codecs
+import sys
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from placeloom.errors import EmptyExportError, SpecError
+from placeloom.errors import EmptyExportError, EncodingError, SpecError
+from placeloom.functions.columns import quoted
 from placeloom.functions.dates import strftime
 from placeloom.operators.records import present
+from placeloom.session import switched_on
 from placeloom.sinks.tables import replace_output
+from placeloom.storage.scratch import materialize
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+COMPRESSIONS = ("none", "gzip", "bzip2")
 
 # Python's codec names for the character sets that Spark accepts by default.
 _STANDARD_CHARSETS = {
@@ -24,6 +31,8 @@ _STANDARD_CHARSETS = {
     "ascii": "US-ASCII",
     "iso8859-1": "ISO-8859-1",
 }
+# Code pages such as windows-1250 are refused unless this setting allows them.
+_ALL_CHARSETS = "spark.sql.legacy.javaCharsets"
 
 
 @dataclass(frozen=True)
@@ -35,8 +44,11 @@ class CsvFormat:
     header: bool = True
     date_format: str = "%Y-%m-%d"
     null_text: str = ""
+    compression: str = "none"
 
     def __post_init__(self) -> None:
+        if self.compression not in COMPRESSIONS:
+            raise SpecError(f"the compression must be among {', '.join(COMPRESSIONS)}")
         if len(self.separator) != 1 or self.separator in '"\r\n':
             raise SpecError(f"{self.separator!r} cannot separate cells")
         try:
@@ -44,22 +56,23 @@ class CsvFormat:
         except LookupError:
             raise SpecError(f"unknown encoding {self.encoding!r}") from None
 
+    @property
+    def codec(self) -> str:
+        """Python's own name for the encoding."""
+        return codecs.lookup(self.encoding).name
+
     @property
     def marks_header(self) -> bool:
         """Whether a byte order mark precedes each file's header."""
-        return self.header and codecs.lookup(self.encoding).name == "utf-8-sig"
+        return self.header and self.codec == "utf-8-sig"
 
 
 DEFAULT_CSV = CsvFormat()
 
 
-def _options(spark: SparkSession, csv_format: CsvFormat) -> dict[str, str | bool]:
-    codec = codecs.lookup(csv_format.encoding).name
-    if codec not in _STANDARD_CHARSETS:
-        # Code pages such as windows-1250 are refused unless the session allows them.
-        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+def _options(csv_format: CsvFormat) -> dict[str, str | bool]:
     return {
-        "encoding": _STANDARD_CHARSETS.get(codec, codec),
+        "encoding": _STANDARD_CHARSETS.get(csv_format.codec, csv_format.codec),
         "sep": csv_format.separator,
         "header": csv_format.header,
         "nullValue": csv_format.null_text,
@@ -78,6 +91,22 @@ def _header_names(names: list[str], csv_format: CsvFormat) -> list[str]:
     return [BYTE_ORDER_MARK + names[0], *names[1:]]
 
 
+def _refuse_lost_text(frame: DataFrame, names: list[str], csv_format: CsvFormat) -> None:
+    """Count the cells that the encoding cannot hold, which Spark would fill with question marks."""
+    codec = csv_format.codec
+    if chr(sys.maxunicode).encode(codec, "ignore"):
+        return
+    known = "".join(map(chr, range(1 << 16))).encode(codec, "ignore").decode(codec)
+    fixed = [csv_format.separator, csv_format.null_text, csv_format.date_format]
+    for text in fixed + (names if csv_format.header else []):
+        if not set(text) <= set(known):
+            raise EncodingError(f"{csv_format.encoding} cannot hold {text!r}")
+    leftovers = [F.translate(F.col(quoted(name)).cast("string"), known, "") for name in names]
+    counts = frame.agg(*[F.count_if(leftover != "") for leftover in leftovers]).first()
+    if lost := {name: count for name, count in zip(names, counts, strict=True) if count}:
+        raise EncodingError(f"cells per column that {csv_format.encoding} cannot hold: {lost}")
+
+
 def write_csv(
     frame: DataFrame,
     path: str,
@@ -89,24 +118,35 @@ def write_csv(
 ) -> None:
     """Replace the CSV output at ``path``, keeping the frame's column and row order.
 
-    Missing values are written as the format's null mark, dates in its date format.
+    Missing values are written as the format's null mark, dates in its date format. Text that the
+    encoding cannot hold raises ``EncodingError`` before anything is written.
     """
     if refuse_empty and frame.isEmpty():
         raise EmptyExportError(f"no rows to write to {path}")
     names = [name for name in frame.columns if name not in partition_by]
+    _refuse_lost_text(frame, names, csv_format)
     cells = []
     for name, heading in zip(names, _header_names(names, csv_format), strict=True):
         cell = present(frame, name)
         if isinstance(frame.schema[name].dataType, DateType):
             cell = strftime(cell, csv_format.date_format)
         cells.append(cell.alias(heading))
-    options = {**_options(frame.sparkSession, csv_format), "emptyValue": "", "lineSep": "\n"}
-    rows = frame.select(*cells, *partition_by)
-    replace_output(rows, path, "csv", partition_by, keep_others, **options)
+    layout = {"emptyValue": "", "lineSep": "\n", "compression": csv_format.compression}
+    rows, options = frame.select(*cells, *partition_by), _options(csv_format) | layout
+    is_standard = csv_format.codec in _STANDARD_CHARSETS
+    with nullcontext() if is_standard else switched_on(frame.sparkSession, _ALL_CHARSETS):
+        replace_output(rows, path, "csv", partition_by, keep_others, **options)
 
 
 def read_csv(
     spark: SparkSession, path: str, schema: str | StructType, csv_format: CsvFormat = DEFAULT_CSV
 ) -> DataFrame:
-    """Read an output of ``write_csv``. Cells may hold line breaks, so a task reads a whole file."""
-    return spark.read.csv(path, schema, multiLine=True, **_options(spark, csv_format))
+    """Read an output of ``write_csv``. Cells may hold line breaks, so a task reads a whole file.
+
+    One in a code page is read at once, so that the session need not go on allowing code pages.
+    """
+    reader = spark.read.schema(schema).options(multiLine=True, **_options(csv_format))
+    if csv_format.codec in _STANDARD_CHARSETS:
+        return reader.csv(path)
+    with switched_on(spark, _ALL_CHARSETS):
+        return materialize(reader.csv(path))

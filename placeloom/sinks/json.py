@@ -30,8 +30,8 @@ def write_json(
     replace_output(missing_to_null(frame), path, "json", partition_by, keep_others, **options)
 
 
-def write_geojson(records: DataFrame, path: str) -> None:
-    """Write one RFC 7946 feature per line and record, in a folder per country.
+def as_features(records: DataFrame, folder_column: str) -> DataFrame:
+    """One RFC 7946 feature per record, beside the column that its output is divided by.
 
     A record without a possible position keeps its properties and gets a null geometry.
     """
@@ -39,20 +39,25 @@ def write_geojson(records: DataFrame, path: str) -> None:
         F.lit("Point").alias("type"), F.array("longitude", "latitude").alias("coordinates")
     )
     properties = F.struct(*[present(records, name).alias(name) for name in FEATURE_PROPERTIES])
-    features = records.select(
+    return records.select(
         F.lit("Feature").alias("type"),
         F.col("entity_id").alias("id"),
         F.when(on_earth(F.col("latitude"), F.col("longitude")), point).alias("geometry"),
         properties.alias("properties"),
-        "iso_code",
+        folder_column,
     )
-    folders = ["iso_code"]
-    replace_output(gather(features, folders), path, "json", folders, ignoreNullFields=False)
 
 
-def read_geojson(spark: SparkSession, path: str) -> DataFrame:
+def write_geojson(records: DataFrame, path: str) -> None:
+    """Write one feature per line and record, in a folder per country."""
+    features = gather(as_features(records, "iso_code"), ["iso_code"])
+    replace_output(features, path, "json", ["iso_code"], ignoreNullFields=False)
+
+
+def read_geojson(spark: SparkSession, path: str, *folder_columns: str) -> DataFrame:
     """Read the features of ``write_geojson`` as flat rows; ``x`` is the longitude."""
-    features = spark.read.schema(_FEATURE_SCHEMA).json(path)
+    schema = ", ".join([_FEATURE_SCHEMA, *[f"{name} string" for name in folder_columns]])
+    features = spark.read.schema(schema).json(path)
     return features.selectExpr(
         "properties.iso_code",
         "id AS entity_id",
@@ -60,4 +65,5 @@ def read_geojson(spark: SparkSession, path: str) -> DataFrame:
         "get(geometry.coordinates, 0) AS x",
         "get(geometry.coordinates, 1) AS y",
         *[f"properties.{name}" for name in FEATURE_PROPERTIES[1:]],
+        *folder_columns,
     )

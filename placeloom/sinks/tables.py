@@ -1,31 +1,44 @@
 """Parquet tables, and the rule for replacing outputs that all sinks share."""
 
+import posixpath
+import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeloom.errors import StorageError
 from placeloom.functions.columns import quoted
-from placeloom.storage.files import child, list_names, write_text
+from placeloom.storage.files import child, exists, list_names, locate, move, qualified, write_text
 
+# The hidden folder, beside an output, that receives its earlier versions.
+REPLACED = ".replaced"
 _OWN_OUTPUT = "_PLACELOOM"
-_UNFINISHED = ("_temporary", ".spark-staging")
+_NOT_CONTENT = ("_temporary", ".spark-staging", REPLACED)
 _SALTS = 4
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse a path that holds anything but an earlier output of this library.
-
-    Spark's overwrite mode empties its target, so a mistyped path could cost unrelated files.
-    """
-    names = [name for name in list_names(spark, path) if not name.startswith(_UNFINISHED)]
+    """Refuse a path that holds anything but an earlier output of this library."""
+    names = [name for name in list_names(spark, path) if not name.startswith(_NOT_CONTENT)]
     if _OWN_OUTPUT in names:
         names = [name for name in names if not name.startswith(("part-", "_")) and "=" not in name]
     if names:
         raise StorageError(f"{path} is not an earlier output: it holds {names[-1]!r}")
 
 
+def withdraw(spark: SparkSession, path: str) -> None:
+    """Take an output or one of its partitions, if it exists, out of its readers' sight.
+
+    It is kept in the folder ``.replaced`` beside it, which the library never empties.
+    """
+    if exists(spark, path):
+        parent, name = posixpath.split(qualified(spark, path))
+        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        move(spark, path, child(parent, REPLACED, version, name))
+
+
 def replace_output(
     frame: DataFrame,
     path: str,
@@ -36,13 +49,27 @@ def replace_output(
 ) -> None:
     """Write to ``path``, in place of the library's own earlier output if there is one.
 
-    With ``keep_others``, partitions for which the frame has no rows stay as they are.
+    The new output is finished in a hidden folder before it takes the old one's place, so a failed
+    write leaves the old one readable. With ``keep_others`` this goes partition by partition, and
+    those for which the frame has no rows stay as they are.
     """
-    check_replaceable(frame.sparkSession, path)
-    scope = "dynamic" if keep_others else "static"
-    writer = frame.write.partitionBy(*partition_by).options(**options, partitionOverwriteMode=scope)
-    writer.save(path, file_format, "overwrite")
-    write_text(frame.sparkSession, child(path, _OWN_OUTPUT), "")
+    spark = frame.sparkSession
+    check_replaceable(spark, path)
+    writer = frame.write.partitionBy(*partition_by).options(**options)
+    if keep_others:
+        write_text(spark, child(path, _OWN_OUTPUT), "")
+        writer.save(path, file_format, "overwrite", partitionOverwriteMode="dynamic")
+        return
+    staged = child(posixpath.dirname(qualified(spark, path)), f".staging-{uuid.uuid4().hex}")
+    try:
+        writer.save(staged, file_format)
+        write_text(spark, child(staged, _OWN_OUTPUT), "")
+    except Exception:
+        file_system, unfinished = locate(spark, staged)
+        file_system.delete(unfinished, True)
+        raise
+    withdraw(spark, path)
+    move(spark, staged, path)
 
 
 def gather(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -57,7 +84,11 @@ def gather(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def write_table(
-    frame: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Column | None = None
+    frame: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    sort_by: Column | None = None,
+    keep_others: bool = False,
 ) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored.
 
@@ -66,6 +97,11 @@ def write_table(
     rows = gather(frame, partition_by)
     if sort_by is not None:
         rows = rows.sortWithinPartitions(*partition_by, sort_by)
-    replace_output(rows, path, "parquet", partition_by)
+    replace_output(rows, path, "parquet", partition_by, keep_others)
+    return read_like(frame, path)
+
+
+def read_like(frame: DataFrame, path: str) -> DataFrame:
+    """The Parquet table at ``path``, with the columns of the frame that it was written from."""
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return stored.select(*map(quoted, frame.columns))

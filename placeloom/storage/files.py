@@ -5,7 +5,10 @@ They go through Hadoop's ``FileSystem``, so they work on every scheme that Spark
 
 import posixpath
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from placeloom.errors import StorageError
 
 
 def child(folder: str, *names: str) -> str:
@@ -39,11 +42,53 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small UTF-8 file."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path, which must be free."""
+    file_system, destination = locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    origin = locate(spark, source)[1]
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        raise StorageError(f"cannot move {source} to {target}")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
+def decoded_path(uri: Column) -> Column:
+    """A file's URI, as Spark's readers give it, without its percent escapes."""
+    return F.try_url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def name_below(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
+    """The path, relative to ``folder``, of the file whose URI is in a column."""
+    file_system, location = locate(spark, folder)
+    depth = file_system.makeQualified(location).depth()
+    return decoded_path(F.regexp_replace(uri, rf"\A[^/]*(?://[^/]*)?/(?:[^/]+/){{0,{depth}}}", ""))
+
+
+def files_read(source: DataFrame, folder: str) -> DataFrame:
+    """The ``file_name`` of every file that a reader of ``folder`` found, even of an empty one."""
+    spark = source.sparkSession
+    sequences = spark._jvm.scala.collection.immutable.ArraySeq
+    listing = sequences.unsafeWrapArray(source._jdf.inputFiles())
+    texts = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    uris = DataFrame(spark._jsparkSession.createDataset(listing, texts).toDF(), spark)
+    return uris.select(name_below(spark, folder, "value").alias("file_name"))

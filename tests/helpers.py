@@ -25,16 +25,22 @@ def frame(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
-def graph_of(
-    spark: SparkSession,
-    entities: Mapping[str, Mapping[str, str | list[str]]],
-) -> Graph:
-    """A graph from each entity's values by property id, and its labels by language."""
+Entities = Mapping[str, Mapping[str, str | list[str]]]
+
+
+def statements_of(entities: Entities) -> tuple[list[tuple], list[tuple]]:
+    """Facts from each entity's values by property id, and labels from its names by language."""
     triples, labels = [], []
     for entity, statements in entities.items():
         for key, values in statements.items():
             for value in [values] if isinstance(values, str) else values:
                 (triples if key.startswith("P") else labels).append((entity, key, value))
+    return triples, labels
+
+
+def graph_of(spark: SparkSession, entities: Entities) -> Graph:
+    """The graph that holds the ``statements_of`` some entities."""
+    triples, labels = statements_of(entities)
     return Graph(frame(spark, triples, "triples"), frame(spark, labels, "entity_labels"))
 
 
@@ -84,8 +90,9 @@ def plan_of(result: DataFrame, mode: str = "formatted") -> str:
 
 
 def part_files(folder: str | Path) -> list[Path]:
-    """The data files of an output, in order."""
-    return sorted(Path(folder).rglob("part-*"))
+    """The data files of an output, in order, without those in hidden folders."""
+    found = sorted(Path(folder).rglob("part-*"))
+    return [path for path in found if "/." not in f"/{path.relative_to(folder)}"]
 
 
 def csv_rows(folder: str | Path, encoding: str = "utf-8-sig", separator: str = ",") -> list[list]:
@@ -97,11 +104,14 @@ def csv_rows(folder: str | Path, encoding: str = "utf-8-sig", separator: str = "
 @contextlib.contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -9,13 +9,14 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
-from placeloom.errors import EmptyExportError, SpecError, StorageError
+from placeloom.errors import EmptyExportError, EncodingError, SpecError, StorageError
 from placeloom.jobs.publish import publish_formats
 from placeloom.queries import publishing
 from placeloom.sinks.csv import CsvFormat, read_csv, write_csv
 from placeloom.sinks.json import write_geojson, write_json
-from placeloom.sinks.tables import write_table
+from placeloom.sinks.tables import REPLACED, write_table
 from tests.helpers import RUN_TIME, assert_rows, csv_rows, frame, part_files
 from tests.odd_rows import TEXTS
 
@@ -50,6 +51,50 @@ def test_csv_refuses_an_empty_input_and_a_header_that_would_quote_its_mark(spark
     assert not (tmp_path / "out").exists()
 
 
+def test_text_that_the_encoding_cannot_hold_is_counted_and_refused(spark, tmp_path):
+    path, layout = str(tmp_path / "out"), CsvFormat(encoding="windows-1250")
+    write_csv(frame(spark, [("Plzeň?", 1)], "name string, n int"), path, layout)
+    foreign = frame(spark, [("Дорна", 1), ("Brno", 2), ("\U0001f3d8", 3)], "name string, n int")
+    with pytest.raises(EncodingError, match="'name': 2"):
+        write_csv(foreign, path, layout)
+    with pytest.raises(EncodingError, match="имя"):
+        write_csv(foreign.toDF("имя", "n"), path, layout)
+    assert_rows(read_csv(spark, path, "name string, n int", layout), [("Plzeň?", 1)])
+    assert spark.conf.get("spark.sql.legacy.javaCharsets") == "false"
+
+
+def test_compressed_csv_survives_a_round_trip(spark, tmp_path):
+    rows, layout = [(text, 1) for text in TEXTS if text], CsvFormat(compression="gzip")
+    write_csv(frame(spark, rows, "a string, b int").coalesce(1), str(tmp_path), layout)
+    [written] = part_files(tmp_path)
+    assert gzip.decompress(written.read_bytes()).startswith(codecs.BOM_UTF8 + b"a,b\n")
+    assert_rows(read_csv(spark, str(tmp_path), "a string, b int", layout), rows)
+
+
+@pytest.mark.parametrize("layout", [{}, {"partition_by": ["part"], "keep_others": True}], ids=str)
+def test_a_failed_write_leaves_the_earlier_output(spark, tmp_path, layout):
+    path = str(tmp_path / "out")
+
+    def write(value):
+        rows = spark.range(1).select(value.alias("value"), F.col("id").alias("part"))
+        write_csv(rows.coalesce(1), path, refuse_empty=False, **layout)
+
+    write(F.lit("first"))
+    with pytest.raises(Exception, match="made-up failure"):
+        write(F.raise_error("made-up failure").cast("string"))
+    assert [row[0] for row in csv_rows(path)] == ["value", "first"]
+    assert [entry.name for entry in tmp_path.iterdir()] == ["out"]
+    write(F.lit("second"))
+    assert [row[0] for row in csv_rows(path)] == ["value", "second"]
+
+
+def test_a_replaced_output_is_kept_beside_the_new_one(spark, tmp_path):
+    first = write_table(spark.range(1), str(tmp_path / "out"))
+    assert_rows(write_table(first.selectExpr("id + 1 AS id"), str(tmp_path / "out")), [(1,)])
+    [kept] = (tmp_path / REPLACED).glob("*/out")
+    assert_rows(spark.read.parquet(str(kept)), [(0,)])
+
+
 def test_only_an_untouched_output_of_the_library_is_replaced(spark, tmp_path):
     rows, own, foreign = spark.range(1), str(tmp_path / "own"), str(tmp_path / "foreign")
     (tmp_path / "own" / "_temporary").mkdir(parents=True)
