@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from placeloom.functions.columns import with_costly_columns
 from placeloom.functions.values import matches
+from placeloom.storage.files import name_below
 from placeloom.vocabulary import ENTITY_ID_PATTERN, PROPERTY_ID_PATTERN
 
 FACT, LABEL, OTHER, SKIPPED, MALFORMED = "fact", "label", "other", "skipped", "malformed"
 LINE_KINDS = (FACT, LABEL, OTHER, SKIPPED, MALFORMED)
-_FILE_AND_LINE = ("_metadata.file_name AS file_name", "value AS line_text")
 
 # The terminals of the N-Triples grammar. Possessive loops neither backtrack nor recurse, so a
 # literal of any length is safe.
@@ -59,14 +59,18 @@ class Namespaces:
 DEFAULT_NAMESPACES = Namespaces()
 
 
-def name_lines(text: DataFrame) -> DataFrame:
-    """The rows of Spark's text source, batch or stream, as ``file_name`` and ``line_text``."""
-    return text.selectExpr(*_FILE_AND_LINE)
+def name_lines(text: DataFrame, folder: str, *more: Column) -> DataFrame:
+    """The rows of Spark's text source, batch or stream, as ``file_name`` and ``line_text``.
+
+    A file's name is its path below ``folder``, so equal names in two subfolders stay apart.
+    """
+    file_name = name_below(text.sparkSession, folder).alias("file_name")
+    return text.select(file_name, F.col("value").alias("line_text"), *more)
 
 
-def read_dump(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder of plain or compressed dump files."""
-    return name_lines(spark.read.text(folder))
+def read_dump(spark: SparkSession, folder: str, *more: Column) -> DataFrame:
+    """The lines of the plain or compressed dump files in a folder and its subfolders."""
+    return name_lines(spark.read.text(folder, recursiveFileLookup=True), folder, *more)
 
 
 def _decode_piece(piece: Column) -> Column:
@@ -158,11 +162,8 @@ def audit_dump(
 
     Lines are numbered inside the splits that tasks read; the splits' sizes then give the offsets.
     """
-    lines = spark.read.text(folder).selectExpr(
-        *_FILE_AND_LINE,
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line_id",
-    )
+    split = F.col("_metadata.file_block_start").alias("split")
+    lines = read_dump(spark, folder, split, F.monotonically_increasing_id().alias("line_id"))
     splits = _count_kinds(parse_lines(lines, namespaces), ["file_name", "split"])
     lines_before = "sum(line_count) OVER (PARTITION BY file_name ORDER BY split) - line_count"
     line_no = F.expr(f"{lines_before} + first_malformed_id - first_id + 1")

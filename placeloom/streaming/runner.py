@@ -23,15 +23,17 @@ def _file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
 def watch_table(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, read by the declared schema of ``table``."""
-    return _file_stream(spark, files_per_batch).schema(SCHEMAS[table]).parquet(folder)
+    """The Parquet files that arrive in or below a folder, read by the schema of ``table``."""
+    reader = _file_stream(spark, files_per_batch).schema(SCHEMAS[table])
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def watch_dump(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The lines of the N-Triples files that arrive in a folder."""
-    return name_lines(_file_stream(spark, files_per_batch).text(folder))
+    """The lines of the N-Triples files that arrive in a folder or its subfolders."""
+    text = _file_stream(spark, files_per_batch).text(folder, recursiveFileLookup=True)
+    return name_lines(text, folder)
 
 
 def replay_table(

@@ -125,3 +125,16 @@ def test_patterns_read_only_the_folders_of_their_properties(spark, tmp_path):
     matches = match_patterns(stored, [("P1", "x"), ("P1", None), ("P3", None)])
     assert_rows(matches.select("pattern_no", "o"), [(1, "x"), (2, "x"), (2, "y")])
     assert "PartitionFilters" in plan_of(matches)
+
+
+def test_subfolders_are_loaded_and_audited_under_their_own_names(spark, tmp_path):
+    fact = '<http://kg.example/entity/Q1> <http://kg.example/prop/direct/P1> "{}" .\n'.format
+    dump = tmp_path / "my dump"
+    (dump / "sub+1" / "day=2").mkdir(parents=True)
+    (dump / "a.nt").write_text(fact("top"))
+    # Made up for the test: a line that is cut off.
+    (dump / "sub+1" / "day=2" / "a.nt").write_text(fact("nested") + "<http://kg\n")
+    stored = load_dump(spark, str(dump), str(tmp_path / "store"))
+    assert_rows(stored.triples.select("o"), [("top",), ("nested",)])
+    audit = audit_dump(spark, str(dump)).select("file_name", "line_count", "first_malformed_id")
+    assert_rows(audit, [("a.nt", 1, None), ("sub+1/day=2/a.nt", 2, 2)])
