@@ -52,9 +52,12 @@ def _field_values(field: Field) -> list[Column]:
         return [entity_id()]
     if field.source == INSTANCE_OF:
         return [to_text(F.coalesce(values[0], short_id(values[1])))]
-    if field.form is Form.POINT:
+    if field.is_pair:
         has_lat, has_lon = (F.isnotnull(f"binding.{name}") for name in variables)
         return [F.when(has_lat & has_lon, to_number(value)) for value in values]
+    if field.form is Form.POINT:
+        text = F.format_string("Point(%s %s)", *map(F.trim, reversed(values)))
+        return [F.when(coerce(text, Form.POINT).isNotNull(), text)]
     return [coerce(values[0], field.form)]
 
 

@@ -3,6 +3,7 @@
 A ``Spec`` checks itself when it is made, so a wrong one fails before any data is read.
 """
 
+import hashlib
 import logging
 import math
 import re
@@ -22,7 +23,7 @@ log = logging.getLogger(__name__)
 
 # The values of ``data_type`` that select a form. Any other leaves the choice to the property.
 DECLARED_FORMS = (Form.INTEGER, Form.NUMBER, Form.YEAR)
-_SQL_TYPES = {Form.POINT: "double", Form.INTEGER: "bigint", Form.NUMBER: "double", Form.YEAR: "int"}
+_SQL_TYPES = {Form.INTEGER: "bigint", Form.NUMBER: "double", Form.YEAR: "int"}
 
 
 def _is_number(value: object) -> bool:
@@ -66,7 +67,8 @@ class Level:
 class Field:
     """One wanted value. ``source`` is a property id, or asks for the entity's id or label.
 
-    ``columns`` defaults to the field's name. Coordinates take two: latitude, then longitude.
+    ``columns`` defaults to the field's name. Coordinates take two, latitude and longitude, or one
+    for the text ``Point(LON LAT)``; the same values are valid and the same one is picked.
     """
 
     name: str
@@ -88,6 +90,16 @@ class Field:
         """Whether the field is read from a fact's value; ids, names and types are not."""
         return self.source not in (vocabulary.SUBJECT, vocabulary.LABEL, vocabulary.INSTANCE_OF)
 
+    @property
+    def is_pair(self) -> bool:
+        """Whether the field is a position spread over two columns."""
+        return len(self.columns) == 2
+
+    @property
+    def sql_type(self) -> str:
+        """The type of each of the field's columns."""
+        return "double" if self.is_pair else _SQL_TYPES.get(self.form, "string")
+
     @property
     def is_population(self) -> bool:
         """Whether population bounds apply to this field."""
@@ -98,7 +110,7 @@ class Field:
         """The form that the field's values must have to count."""
         if not self.is_value:
             return Form.TEXT
-        if len(self.columns) == 2:
+        if self.source == vocabulary.COORDINATES or self.is_pair:
             return Form.POINT
         if self.data_type in DECLARED_FORMS:
             return Form(self.data_type)
@@ -165,6 +177,8 @@ class Spec:
         for name in self.columns:
             if not name or name.startswith("_"):
                 yield f"column name {name!r} is empty or starts with an underscore"
+        if {"", ".", ".."} & set(self.output_name.removeprefix("./").split("/")):
+            yield f"{self.output_name!r} does not name a file inside the output folder"
         if self.filters.bounds_population and not any(f.is_population for f in self.fields):
             yield "a population bound needs a population field"
         if self.filters.bounding_box and not any(f.form is Form.POINT for f in self.fields):
@@ -179,8 +193,8 @@ class Spec:
     @property
     def schema(self) -> str:
         """The record's columns with their types, known before any data is read."""
-        types = {name: _SQL_TYPES.get(f.form) for f in self.fields for name in f.columns}
-        return ", ".join(f"{quoted(name)} {types.get(name) or 'string'}" for name in self.columns)
+        types = {name: f.sql_type for f in self.fields for name in f.columns}
+        return ", ".join(f"{quoted(name)} {types.get(name, 'string')}" for name in self.columns)
 
     @property
     def required_columns(self) -> list[str]:
@@ -193,6 +207,13 @@ class Spec:
         included = self.filters.include_types or self.root_types
         return [root for root in dict.fromkeys(self.root_types) if root in included]
 
+    @property
+    def fingerprint(self) -> str:
+        """A short digest of all that decides the records, but not of how they are written."""
+        selection = self.country.id, self.root_types, self.filters, self.batch_level
+        deciding = selection, self.country.language, self.fields, self.levels, self.csv.null_text
+        return hashlib.sha256(repr(deciding).encode()).hexdigest()[:16]
+
     def level(self, number: int) -> Level:
         """The level of that number, which must be configured and have a class."""
         for level in self.levels:

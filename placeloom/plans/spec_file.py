@@ -11,7 +11,8 @@ from placeloom.plans.spec import Country, Field, Filters, Level, Spec
 from placeloom.sinks.csv import DEFAULT_CSV, CsvFormat
 from placeloom.vocabulary import LOCATED_IN
 
-# The keys that hold graph ids. A file may put its graph's name before them, as in ``kg_qid``.
+# The keys that hold graph ids. A file may put its graph's name before them, as in ``kg_qid``;
+# such a key counts only where the plain one is absent.
 ID_KEY, PROPERTY_KEY, CLASSES_KEY = _GRAPH_KEYS = ("qid", "property", "instance_of")
 
 # Values of ``query_settings.strategy``.
@@ -21,23 +22,24 @@ BY_REGION = "by_admin_level"
 _MANDATORY = object()
 
 
-def _plain_key(key: Any) -> Any:
-    return next((plain for plain in _GRAPH_KEYS if str(key).endswith(f"_{plain}")), key)
-
-
 class _Section:
     """A mapping of the file that knows its place, so that errors can point to it."""
 
     def __init__(self, content: Any, place: str):
         if not isinstance(content, Mapping):
             raise SpecError(f"{place} must be a mapping")
-        self._content = {_plain_key(key): value for key, value in content.items()}
-        self._place = place
-        if len(self._content) < len(content):
-            raise SpecError(f"{place} gives the same id under two keys")
+        self._content, self._place = content, place
+
+    def _spelling(self, key: str) -> str:
+        if key in self._content or key not in _GRAPH_KEYS:
+            return key
+        prefixed = [name for name in self._content if str(name).endswith(f"_{key}")]
+        if len(prefixed) > 1:
+            raise SpecError(f"{self._place} gives its {key} under two keys: {', '.join(prefixed)}")
+        return prefixed[0] if prefixed else key
 
     def value(self, key: str, kind: type | tuple[type, ...], default: Any = _MANDATORY) -> Any:
-        found = self._content.get(key)
+        found = self._content.get(self._spelling(key))
         if found is None:
             if default is _MANDATORY:
                 raise SpecError(f"{self._place}.{key} is not set")
@@ -108,6 +110,7 @@ def _csv_format(section: _Section) -> CsvFormat:
         header=section.value("include_header", bool, DEFAULT_CSV.header),
         date_format=section.value("date_format", str, DEFAULT_CSV.date_format),
         null_text=section.value("null_value", str, DEFAULT_CSV.null_text),
+        compression=section.value("compression", str, DEFAULT_CSV.compression),
     )
 
 

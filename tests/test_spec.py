@@ -52,7 +52,10 @@ def test_a_level_takes_one_class_or_several_and_batches_only_on_request():
     [
         ({"country": None}, "country is not set"),
         ({"country": {"qid": "Czechia", "language": "cs"}}, "not an entity id"),
-        ({"country": {"qid": "Q1", "kg_qid": "Q2", "language": "cs"}}, "two keys"),
+        ({"country": {"a_qid": "Q1", "kg_qid": "Q2", "language": "cs"}}, "two keys"),
+        ({"output": {"file_path": "../escaped.csv"}}, "inside the output folder"),
+        ({"output": {"file_path": "/absolute.csv"}}, "inside the output folder"),
+        ({"output": {"file_path": "a.csv", "compression": "rar"}}, "compression"),
         ({"data_fields": []}, "at least one field"),
         ({"data_fields": ["id"]}, r"data_fields\[0\] must be a mapping"),
         ({"output": {}}, "file_path is not set"),
@@ -102,7 +105,7 @@ def test_only_a_position_fills_two_columns():
 
 def test_form_follows_position_then_data_type_then_property():
     assert Field("a", "P625", ("lat", "lon"), data_type="integer").form is Form.POINT
-    assert Field("a", "P625").form is Form.TEXT
+    assert Field("a", "P625").form is Form.POINT
     assert Field("a", "P856", data_type="year").form is Form.YEAR
     assert Field("a", "P856", data_type="item").form is Form.URL
 
@@ -120,3 +123,10 @@ def test_presets_have_no_oddities(caplog):
         for spec in presets.PRESETS.values():
             spec.warn_of_oddities()
     assert not caplog.records
+
+
+def test_the_plain_key_wins_over_one_that_merely_ends_like_it():
+    country = {"capital_qid": "Q2", "qid": "Q1", "neighbour_qid": "Q3", "language": "cs"}
+    fields = [{"field_name": "id", "property": "SUBJECT", "a_qid": "Q4", "b_qid": "Q5"}]
+    content = {"country": country, "data_fields": fields, "output": {"file_path": "./a.csv"}}
+    assert parse_spec(content).country.id == "Q1"
