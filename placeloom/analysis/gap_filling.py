@@ -17,12 +17,12 @@ from placeloom.operators.records import present
 from placeloom.operators.spatial import located, nearest
 from placeloom.sources.tables import PLACE_KEY
 from placeloom.storage.scratch import checkpoint
-from placeloom.storage.sizing import Measured, save_measured
+from placeloom.storage.sizing import save_measured
 
 # A value this many standard deviations out is taken for a fault, such as an area in square metres.
 OUTLIER_DEVIATIONS = 4
-# A country's own use of types counts from this many votes for a size.
-MIN_COUNTRY_VOTES = 30
+# How many of a country's own votes for a size weigh as much as all countries' together.
+PRIOR_VOTES = 30
 SIZE_STEP = 0.25
 _RIDGE = 1e-3
 _IS_TRAINING = "row_role IS NULL"
@@ -100,24 +100,26 @@ def impute_population(records: DataFrame) -> DataFrame:
     )
 
 
-def _commonest(votes: Measured, keys: Sequence[str], output: str, support: int) -> Measured:
-    """Per key with enough votes, the label with the most; ties go to the smallest."""
+def _elected(votes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the ``label`` with the most votes; ties go to the smallest."""
+    tallies = votes.groupBy(*keys, "label").agg(F.sum("count").alias("count"))
+    return tallies.groupBy(*keys).agg(F.expr("min(struct(-count, label)).label AS label"))
 
-    def winners(rows: DataFrame) -> DataFrame:
-        tallies = rows.groupBy(*keys, "label").agg(F.sum("count").alias("count"))
-        best = tallies.groupBy(*keys).agg(
-            F.expr(f"min(struct(-count, label)).label AS {output}"), F.sum("count").alias("votes")
-        )
-        return best.where(F.col("votes") >= support).drop("votes")
 
-    return votes.reduced(winners)
+def _prior(votes: DataFrame) -> DataFrame:
+    """``PRIOR_VOTES`` votes for each size, divided among the labels as all countries' votes are."""
+    worldwide = votes.groupBy("step", "label").agg(F.sum("count").alias("count"))
+    totals = worldwide.groupBy("step").agg(F.sum("count").alias("total"))
+    shares = skew_join(worldwide, totals, "step")
+    return shares.selectExpr("step", "label", f"{PRIOR_VOTES} * count / total AS count")
 
 
 def classify_settlement_type(records: DataFrame) -> DataFrame:
     """Predict the type as the commonest one among places of about the same size.
 
     Size is the logarithm of the population, estimated from other fields where that is missing.
-    Places of the same country are asked first, then those of any country, then all places.
+    The votes of the country's own places are added to a fixed number from all countries. A size
+    that nobody has gets the commonest type of all.
     """
     clues = _size_clues(records)
     rows = assign_roles(records, present(records, "settlement_type")).withColumns(clues)
@@ -128,18 +130,19 @@ def classify_settlement_type(records: DataFrame) -> DataFrame:
     size = F.coalesce("size", _regress(training_sizes, "size", list(clues)), F.lit(0.0))
     sized = rows.withColumn("step", F.floor(size / SIZE_STEP))
     # An example also votes one step up and down, which smooths the counts of a small table.
-    votes = save_measured(
+    votes = checkpoint(
         sized.where(_IS_TRAINING)
         .groupBy("iso_code", "step", "label")
         .count()
         .selectExpr("* EXCEPT (step)", "explode(sequence(step - 1, step + 1)) AS step")
     )
-    overall = _commonest(votes, [], "label", 1).frame.first()
-    at_home = _commonest(votes, ["iso_code", "step"], "at_home", MIN_COUNTRY_VOTES)
-    asked = skew_join(sized.where(f"NOT {_IS_TRAINING}"), at_home, ["iso_code", "step"], "left")
-    asked = skew_join(asked, _commonest(votes, ["step"], "abroad", 1), "step", "left")
-    prediction = F.coalesce("at_home", "abroad", F.lit(overall and overall.label))
-    return asked.select(*PLACE_KEY, "row_role", prediction.alias("predicted_type"))
+    cell = ["iso_code", "step"]
+    asked = sized.where(f"NOT {_IS_TRAINING}").drop("label")
+    from_abroad = skew_join(asked.select(*cell).distinct(), _prior(votes), "step")
+    elected = save_measured(_elected(votes.unionByName(from_abroad), cell))
+    prediction = F.coalesce("label", F.lit(_elected(votes, []).first().label))
+    answered = skew_join(asked, elected, cell, "left")
+    return answered.select(*PLACE_KEY, "row_role", prediction.alias("predicted_type"))
 
 
 def predict_region(records: DataFrame) -> DataFrame:
