@@ -15,8 +15,6 @@ from placeloom.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_NAMES_LOGGED = 20
-
 
 @dataclass(frozen=True)
 class SpecExports:
@@ -29,8 +27,8 @@ class SpecExports:
 def export_all_specs(graph: Graph, specs: DataFrame, output_dir: str) -> SpecExports:
     """Write each spec's entities to ``output_dir/exports/spec_name=NAME``, ordered by name.
 
-    A spec that selects nothing does not stop the others. It is logged, and shows in the table
-    ``row_counts`` with 0.
+    A spec that selects nothing does not stop the others. The number of such specs is logged, and
+    the table ``row_counts`` shows each with 0.
     """
     records = materialize(SpecTablePlan(specs, *graph).entities())
     in_order = records.orderBy("spec_name", "name_local", "entity_id")
@@ -45,7 +43,6 @@ def export_all_specs(graph: Graph, specs: DataFrame, output_dir: str) -> SpecExp
         lambda: write_csv(in_order, exports, partition_by=["spec_name"], refuse_empty=False),
         lambda: write_table(counts, counts_path),
     )
-    if empty := row_counts.where("row_count = 0").take(_NAMES_LOGGED):
-        names = ", ".join(sorted(row.spec_name for row in empty))
-        log.warning("specs without rows include %s; see %s", names, counts_path)
+    if empty := row_counts.where("row_count = 0").count():
+        log.warning("specs without rows: %d; see %s", empty, counts_path)
     return SpecExports(records, row_counts)

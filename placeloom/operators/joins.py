@@ -1,17 +1,15 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeloom.functions.columns import quoted
-from placeloom.storage.sizing import Measured, broadcast_limit
+from placeloom.storage.sizing import Measured
 
 MAX_INLINED_VALUES = 256
-_BYTES_PER_WORD = 24
-# At this load a Bloom filter still stops about half of the unwanted rows.
-_MAX_VALUES_PER_WORD = 32
 
 
 def _forget_partitioning(frame: DataFrame, key: str) -> DataFrame:
@@ -39,39 +37,44 @@ def skew_join(
     return _forget_partitioning(joined, key)
 
 
-def _bloom_position(column: str, words: int) -> tuple[Column, Column]:
-    """The word of a Bloom filter that a value belongs to, and the three bits that it sets there."""
-    digest = f"xxhash64({quoted(column)})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (0, 6, 12))
-    return F.expr(f"pmod(shiftright({digest}, 18), {words})"), F.expr(bits)
-
-
 def prefilter(rows: DataFrame, column: str, wanted: Measured) -> DataFrame:
-    """Drop, without shuffling them, most rows whose ``column`` is not among the ``wanted`` values.
+    """Keep the rows whose ``column`` is among the ``wanted`` values, as near the scan as can be.
 
-    This only saves work, and never loses a wanted row. Few values are broadcast as they are, and
-    more as a Bloom filter of the size that may be broadcast. Beyond that all rows are kept.
+    Few values are broadcast. For more, Spark's runtime filter thins a large table out before the
+    join shuffles it.
     """
-    values = wanted.frame.toDF(column)
-    if wanted.is_small:
-        return rows.join(F.broadcast(values), column, "left_semi")
-    words = broadcast_limit(rows.sparkSession) // _BYTES_PER_WORD
-    if wanted.rows > words * _MAX_VALUES_PER_WORD:
-        return rows
-    word, bits = _bloom_position(column, words)
-    bloom = values.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_be_wanted = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), may_be_wanted, "left_semi")
+    values = wanted.reduced(lambda frame: frame.toDF(column))
+    return skew_join(rows, values, column, "left_semi").select(*map(quoted, rows.columns))
 
 
-def keep_values(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """Keep the rows whose ``column`` is among the values of a one-column frame.
+class ValueLists:
+    """Named one-column frames of wanted values, the short ones of which are fetched together.
 
     A short list becomes an ``IN`` filter, which prunes partitions and row groups of the scan;
     a longer one is joined.
     """
-    values = wanted.toDF(column).dropna().distinct()
-    first = values.take(MAX_INLINED_VALUES + 1)
-    if len(first) > MAX_INLINED_VALUES:
-        return skew_join(rows, values, column, "left_semi").select(*rows.columns)
-    return rows.where(F.col(column).isin(sorted(row[0] for row in first)))
+
+    def __init__(self, **lists: DataFrame):
+        self._lists = {name: frame.toDF(name).dropna() for name, frame in lists.items()}
+        tagged = [frame.withColumn("_list", F.lit(name)) for name, frame in self._lists.items()]
+        stacked = reduce(lambda top, rows: top.unionByName(rows, allowMissingColumns=True), tagged)
+        place = F.row_number().over(Window.partitionBy("_list").orderBy(*lists))
+        numbered = stacked.distinct().withColumn("_place", place)
+        self._first = numbered.where(F.col("_place") <= MAX_INLINED_VALUES + 1).collect()
+
+    def short_list(self, name: str) -> list | None:
+        """The sorted values of a list, or ``None`` if they are too many to inline."""
+        values = sorted(row[name] for row in self._first if row["_list"] == name)
+        return values if len(values) <= MAX_INLINED_VALUES else None
+
+    def keep(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        """The rows whose ``column`` is in a list."""
+        if (values := self.short_list(name)) is not None:
+            return rows.where(F.col(column).isin(values))
+        wanted = self._lists[name].toDF(column).distinct()
+        return skew_join(rows, wanted, column, "left_semi").select(*rows.columns)
+
+
+def keep_values(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Keep the rows whose ``column`` is among the values of a one-column frame."""
+    return ValueLists(wanted=wanted).keep(rows, column, "wanted")

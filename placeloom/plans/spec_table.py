@@ -12,18 +12,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeloom import vocabulary as v
+from placeloom.errors import SpecError
 from placeloom.functions.columns import with_costly_columns
 from placeloom.functions.values import Form, coerce, to_number, within_box
 from placeloom.operators.graph import facts
-from placeloom.operators.joins import keep_values, prefilter, skew_join
+from placeloom.operators.joins import ValueLists, prefilter, skew_join
 from placeloom.operators.records import level_column
 from placeloom.operators.traversal import SMALLEST_VALUE, inner_edges, spread
 from placeloom.plans.inheritance import LEVEL, RANK_DIGITS, REGION, TYPE, level_slot, type_name
 from placeloom.plans.spec import DECLARED_FORMS
+from placeloom.session import run_together
 from placeloom.storage.scratch import materialize
 from placeloom.storage.sizing import Measured, save_measured
 
 MEMBER = ["spec_name", "s"]
+# The levels that have a column even if no spec declares them.
+USUAL_LEVELS = (1, 2, 3)
 _IS_UNIT, _DISSOLVED = "_is_unit_", "_dissolved"
 # The numbers of the conditions that filters set; a field's goes by its place, from 1.
 _POPULATION_RULE, _BOX_RULE = -1, -2
@@ -108,9 +112,8 @@ def _in_forms(*forms: Form) -> Column:
     return F.coalesce(*[F.when(F.col("form") == f.value, coerce(F.col("o"), f)) for f in forms])
 
 
-def _values(triples: DataFrame, members: Measured, rules: DataFrame) -> DataFrame:
+def _values(relevant: DataFrame, members: Measured, rules: DataFrame) -> DataFrame:
     """The members' values that are valid under one of their spec's rules and pass its filters."""
-    relevant = keep_values(triples, "p", rules.select("p"))
     offers = skew_join(skew_join(relevant, members, "s"), rules, ["spec_name", "p"])
     values = {
         "text_value": _in_forms(Form.URL, Form.TEXT),
@@ -127,6 +130,18 @@ def _values(triples: DataFrame, members: Measured, rules: DataFrame) -> DataFram
     )
 
 
+def _used_values(specs: DataFrame) -> ValueLists:
+    """What the specs mention, by which the scans of the graph are narrowed."""
+    return ValueLists(
+        languages=specs.selectExpr(f"explode(array(lang, '{v.FALLBACK_LANGUAGE}'))"),
+        level_numbers=specs.selectExpr("explode(admin_levels.level_no)"),
+        links=_levels(specs).select("link"),
+        unit_classes=_levels(specs).select("o"),
+        tested=_value_conditions(specs).select("p"),
+        shown=_fields(specs).select("p"),
+    )
+
+
 def _name_of(entity: str) -> str:
     """SQL for an entity's name in the row's ``lang``, English, or its id, given its ``names``."""
     return f"coalesce(names[lang], names['{v.FALLBACK_LANGUAGE}'], {entity})"
@@ -140,10 +155,20 @@ class SpecTablePlan:
         self._specs = with_defaults(specs)
         countries = self._specs.selectExpr("spec_name", "country_id AS o")
         stated = skew_join(facts(triples, v.COUNTRY), countries, "o")
-        self._members = save_measured(stated.select(*MEMBER).distinct(), materialize)
+        self._members, self._used = run_together(
+            specs.sparkSession,
+            lambda: save_measured(stated.select(*MEMBER).distinct(), materialize),
+            lambda: _used_values(self._specs),
+        )
+
+    def entities(self) -> DataFrame:
+        """Per spec, its entities with their name, type and the names of their units.
 
-    def entities(self, level_numbers: Sequence[int] = (1, 2, 3)) -> DataFrame:
-        """Per spec, its entities with their name, type and the names of their units."""
+        There is a column for each of the usual levels and for every other that some spec declares.
+        """
+        if (declared := self._used.short_list("level_numbers")) is None:
+            raise SpecError("the specs declare too many different levels to give each a column")
+        level_numbers = sorted({*USUAL_LEVELS, *declared})
         name = F.expr(_name_of("s"))
         units = [
             F.least(level_slot(no), F.when(F.isnotnull(f"{_IS_UNIT}{no}"), name))
@@ -161,7 +186,8 @@ class SpecTablePlan:
     def cells(self) -> DataFrame:
         """Per spec, entity and declared field that it has, the smallest value that counts."""
         selected = save_measured(self._selected(()).select(*MEMBER), materialize)
-        values = _values(self._triples, selected, _fields(self._specs))
+        shown = self._used.keep(self._triples, "p", "shown")
+        values = _values(shown, selected, _fields(self._specs))
         smallest = values.groupBy(*MEMBER, "rule_no", "field_name").agg(
             F.expr("min(struct(text_value, number_value, point)) AS cell")
         )
@@ -183,10 +209,9 @@ class SpecTablePlan:
         """
         if self._labels is None:
             return rows.withColumn("names", F.expr("CAST(NULL AS MAP<STRING, STRING>)"))
-        languages = self._specs.selectExpr(f"explode(array(lang, '{v.FALLBACK_LANGUAGE}'))")
         labels = prefilter(self._labels, "id", among.reduced(lambda frame: frame.select(entity)))
         names = (
-            keep_values(labels.where("label != ''"), "lang", languages)
+            self._used.keep(labels.where("label != ''"), "lang", "languages")
             .groupBy("id", "lang")
             .agg(F.min("label").alias("label"))
             .groupBy(F.col("id").alias(entity))
@@ -209,7 +234,7 @@ class SpecTablePlan:
 
     def _unit_seeds(self, levels: DataFrame) -> DataFrame:
         """Each spec's units by level, and as regions those of its batch level in its country."""
-        instances = keep_values(facts(self._triples, v.INSTANCE_OF), "o", levels.select("o"))
+        instances = self._used.keep(facts(self._triples, v.INSTANCE_OF), "o", "unit_classes")
         units = skew_join(instances, levels, "o")
         regions = skew_join(units.where("is_batch_level"), self._members, MEMBER, "left_semi")
         seed = ("spec_name", "lang", "link AS p", "s AS node", "'' AS prefix")
@@ -247,12 +272,13 @@ class SpecTablePlan:
         levels = _levels(self._specs).where(wanted)
         slots = [TYPE, REGION, _DISSOLVED]
         slots += [f"{kind}{no}" for kind in (LEVEL, _IS_UNIT) for no in level_numbers]
-        links = keep_values(self._triples, "p", levels.select("link"))
+        links = self._used.keep(self._triples, "p", "links")
         conveyed = self._conveyed(levels, links, slots)
         linking = skew_join(links.union(facts(self._triples, v.INSTANCE_OF)), self._members, "s")
 
+        tested = self._used.keep(self._triples, "p", "tested")
         conditions = _value_conditions(self._specs)
-        met = _values(self._triples, self._members, conditions).select(*MEMBER, "rule_no")
+        met = _values(tested, self._members, conditions).select(*MEMBER, "rule_no")
         evidence = _stacked(
             self._members.frame,
             skew_join(linking, conveyed, ["spec_name", "p", "o"]).select(*MEMBER, *slots),

@@ -11,11 +11,12 @@ from placeloom.jobs.all_specs import export_all_specs
 from placeloom.jobs.export import Export, export_entities, write_report
 from placeloom.jobs.regions import RegionalExport
 from placeloom.operators.ordering import ROW_NO
+from placeloom.operators.records import level_column
 from placeloom.plans import presets
 from placeloom.plans.extraction import extract
 from placeloom.plans.spec import Filters, Spec
 from placeloom.plans.spec_file import load_spec
-from placeloom.plans.spec_table import SpecTablePlan
+from placeloom.plans.spec_table import USUAL_LEVELS, SpecTablePlan
 from placeloom.queries import sql_parts as sql
 from placeloom.queries.settings import RUN_TIME
 from placeloom.sources.tables import read_graph, read_table
@@ -317,7 +318,9 @@ EXTRACT_ANY_SPEC_SQL = f"""
 def extract_all_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every stored spec in one job: entities, names, types and administrative units."""
     graph, specs = read_graph(spark, data_dir), read_table(spark, data_dir, "extract_specs")
-    return export_all_specs(graph, specs, scratch_path(spark, "specs")).records
+    records = export_all_specs(graph, specs, scratch_path(spark, "specs")).records
+    described = ("spec_name", "entity_id", "name_local", "settlement_type")
+    return records.select(*described, *map(level_column, USUAL_LEVELS))
 
 
 _IN_BOUNDS_SQL = f"""{sql.number("f.o")} BETWEEN coalesce(m.min_population, '-inf'::DOUBLE)
