@@ -19,11 +19,9 @@ from placeloom.functions.values import (
     within_box,
 )
 from placeloom.operators.graph import classes_under, facts, facts_with, values_of
-from placeloom.operators.joins import skew_join
-from placeloom.operators.traversal import transitive_closure
+from placeloom.operators.joins import keep_values, skew_join
 from placeloom.plans.spec import Spec
 from placeloom.sources.tables import FACT, Graph
-from placeloom.storage.scratch import checkpoint
 from placeloom.storage.sizing import save_measured
 
 # The properties with literal values, and the form that each should have.
@@ -83,37 +81,6 @@ def label_coverage(graph: Graph) -> DataFrame:
     )
 
 
-def class_instance_counts(triples: DataFrame) -> DataFrame:
-    """Per class: its direct instances, all distinct instances below it, and its subclasses.
-
-    Entities with the same one or two classes, which is nearly all, are counted as one cohort
-    before they meet the class hierarchy. Its fan-out then applies to cohorts, not to entities.
-    """
-    classes = values_of(triples, v.INSTANCE_OF, "node_id")
-    per_entity = classes.groupBy("entity_id").agg(
-        F.expr("array(min(node_id), max(node_id)) AS cohort"), F.expr("count(*) AS classes")
-    )
-    shared = per_entity.where("classes <= 2").groupBy("cohort").count()
-    loners = skew_join(classes, per_entity.where("classes > 2"), "entity_id", "left_semi")
-    cohorts = checkpoint(
-        shared.selectExpr("cohort", "count", "explode(array_distinct(cohort)) AS node_id").union(
-            loners.selectExpr("array(entity_id)", "1L", "node_id")
-        )
-    )
-    closure = save_measured(transitive_closure(facts(triples, v.SUBCLASS_OF)).drop("property"))
-    above = skew_join(cohorts, closure, "node_id").select("cohort", "count", "ancestor_id")
-    tallies = (
-        cohorts.selectExpr("node_id AS class_id", "count AS direct", "0L AS total", "0L AS below")
-        .union(cohorts.union(above).distinct().selectExpr("node_id", "0L", "count", "0L"))
-        .union(closure.frame.selectExpr("ancestor_id", "0L", "0L", "IF(hops > 0, 1L, 0L)"))
-    )
-    return tallies.groupBy("class_id").agg(
-        F.sum("direct").alias("direct_count"),
-        F.sum("total").alias("total_count"),
-        F.sum("below").alias("subclass_count"),
-    )
-
-
 def fanout_profile(triples: DataFrame, properties: Sequence[str]) -> DataFrame:
     """The entities whose values of these properties combine into more than one result row.
 
@@ -255,7 +222,11 @@ def check_ids(triples: DataFrame, specs: DataFrame) -> DataFrame:
     mentions = save_measured(
         lists.selectExpr("spec_name", "used_as", "explode(array_distinct(ids)) AS ref_id").dropna()
     )
-    uses = triples.selectExpr(
+    is_property, mentioned = F.col("used_as") == "field_property", F.col("ref_id")
+    links = F.lit([v.COUNTRY, v.INSTANCE_OF, v.SUBCLASS_OF])
+    needed = F.when(is_property, F.array(mentioned)).otherwise(links)
+    read = mentions.frame.select(F.explode(needed))
+    uses = keep_values(triples, "p", read).selectExpr(
         "*",
         f"""stack(4,
                 'country', IF(p = '{v.COUNTRY}', o, NULL),
@@ -267,7 +238,6 @@ def check_ids(triples: DataFrame, specs: DataFrame) -> DataFrame:
     use = ["used_as", "ref_id"]
     wanted = mentions.reduced(lambda rows: rows.select(*use))
     counts = skew_join(uses, wanted, use, "left_semi").distinct().groupBy(*use).count()
-    is_property, mentioned = F.col("used_as") == "field_property", F.col("ref_id")
     well_formed = F.when(is_property, matches(mentioned, v.PROPERTY_ID_PATTERN)).otherwise(
         matches(mentioned, v.ENTITY_ID_PATTERN)
     )

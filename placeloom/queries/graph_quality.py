@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from placeloom import vocabulary as v
-from placeloom.analysis import containment, estimates, graph_audit, spec_design
+from placeloom.analysis import class_counts, containment, estimates, graph_audit, spec_design
 from placeloom.jobs.sample import sample_graph
 from placeloom.operators.cycles import find_cycles
 from placeloom.operators.graph import facts
@@ -219,7 +219,7 @@ HIERARCHY_CYCLES_SQL = f"""
 
 def class_instance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entities and subclasses under every class, to choose root types for a spec."""
-    return spec_design.class_instance_counts(_triples(spark, data_dir))
+    return class_counts.class_instance_counts(_triples(spark, data_dir))
 
 
 CLASS_INSTANCE_COUNTS_SQL = f"""
