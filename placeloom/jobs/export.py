@@ -70,7 +70,8 @@ def _save(records: DataFrame, spec: Spec, run_time: date, refuse_empty: bool = T
 def _write(saved: Measured, spec: Spec, path: str, run_time: date) -> Export:
     shown = [name for name in spec.columns if name in saved.frame.columns]
     columns = [*shown, EXPORT_DATE]
-    in_order = saved.frame.repartitionByRange(saved.size // BYTES_PER_FILE + 1, *NAME_ORDER)
+    records, files = saved.frame, saved.size // BYTES_PER_FILE + 1
+    in_order = records.repartitionByRange(files, *NAME_ORDER) if files > 1 else records.coalesce(1)
     rows = in_order.sortWithinPartitions(*NAME_ORDER).select(*map(quoted, columns))
     write_csv(rows, path, spec.csv, refuse_empty=False)
 
@@ -87,7 +88,8 @@ def _write(saved: Measured, spec: Spec, path: str, run_time: date) -> Export:
 def write_export(records: DataFrame, spec: Spec, output_dir: str, run_time: date) -> Export:
     """Write rows of ``plans.extraction.build_records`` as the spec's export, ordered by name."""
     path = child(output_dir, spec.output_name)
-    return _write(_save(records, spec, run_time), spec, path, run_time)
+    shown = records.select(*NAME_ORDER, *map(quoted, spec.columns))
+    return _write(_save(shown, spec, run_time), spec, path, run_time)
 
 
 def _write_region_counts(

@@ -31,6 +31,8 @@ SMALLEST_VALUE = ("value", "hops")
 MAX_JUMP_GROWTH = 8
 # So few jumps are doubled without a look at how many rows that makes.
 FEW_JUMPS = 16_384
+# A walk up from a few nodes reads the edges once per level, and gives up after this many.
+MAX_WALK_LEVELS = 16
 # A checkpoint inherits Spark's size estimate, which each self-join squares; a table resets it.
 _PASSES_PER_TABLE = 8
 # Two hop counts must add up within 32 bits.
@@ -52,6 +54,24 @@ def inner_edges(edges: DataFrame) -> DataFrame:
     return skew_join(edges, parents_in(edges).toDF("p", "s"), ["p", "s"], "left_semi")
 
 
+def edges_above(edges: DataFrame, starts: Measured) -> DataFrame:
+    """At least the edges that continue a path from one of the nodes ``s`` in ``starts``.
+
+    The walk goes up level by level, and shuffles nothing but what it finds as long as a level can
+    be broadcast. For a deeper hierarchy it is cheaper to take all inner edges.
+    """
+    found, visited = edges.limit(0), edges.select("p", "s").limit(0)
+    level = skew_join(edges, starts, "s", "left_semi")
+    for _ in range(MAX_WALK_LEVELS):
+        parents = parents_in(level).toDF("p", "s")
+        frontier = save_measured(parents.join(visited, ["p", "s"], "left_anti"), materialize)
+        if not frontier.rows:
+            return found
+        level = materialize(skew_join(edges, frontier, ["p", "s"], "left_semi"))
+        found, visited = found.unionByName(level), visited.union(frontier.frame)
+    return inner_edges(edges)
+
+
 def _best(offers: DataFrame, preference: Sequence[str]) -> DataFrame:
     keys = [name for name in offers.columns if name not in preference]
     if preference == FEWEST_HOPS:

@@ -1,8 +1,8 @@
 """From a graph and a spec to one typed record per entity.
 
 Joining one property after another would shuffle once per field and multiply the rows of
-multi-valued ones. Instead all facts of interest meet in one aggregation by entity, which is
-combined before its shuffle, so an entity with millions of facts costs one row per task.
+multi-valued ones. Instead all facts and names of interest meet in one aggregation by entity, which
+is combined before its shuffle, so an entity with millions of facts costs one row per task.
 
 Where an entity offers a choice, the result is fixed: the smallest valid value of a field, the
 first-listed root type, and the unit with the smallest name.
@@ -18,7 +18,7 @@ from placeloom.functions.columns import all_of, quoted
 from placeloom.functions.values import Form, coerce, to_number, within_bounds, within_box
 from placeloom.operators.graph import facts, facts_with
 from placeloom.operators.joins import prefilter, skew_join
-from placeloom.operators.labels import language_chain, name_in, names_by_language
+from placeloom.operators.labels import NAMES, language_chain, name_in
 from placeloom.operators.records import require_fields, stamp_export_date
 from placeloom.plans.inheritance import (
     REGION,
@@ -32,10 +32,8 @@ from placeloom.plans.inheritance import (
     type_name,
 )
 from placeloom.plans.spec import Field, Level, Spec
-from placeloom.session import run_together
 from placeloom.sources.tables import Graph
-from placeloom.storage.scratch import materialize
-from placeloom.storage.sizing import Measured, measure, save_measured
+from placeloom.storage.sizing import Measured, measure
 from placeloom.vocabulary import COUNTRY, DISSOLVED_PLACE, INSTANCE_OF, LABEL, SUBJECT
 
 # Every record carries its id and local name for sorting and merging, whatever the spec shows.
@@ -54,6 +52,11 @@ def properties_read(spec: Spec) -> list[str]:
     return sorted({COUNTRY, INSTANCE_OF, *value_properties(spec), *hierarchy_properties(spec)})
 
 
+def languages_read(spec: Spec) -> tuple[str, ...]:
+    """Every language in which the spec's records may show a name."""
+    return language_chain(spec.country.language, *[field.language for field in spec.fields])
+
+
 def _states(link: str, objects: Sequence[str]) -> Column:
     return (F.col("p") == link) & F.col("o").isin(list(objects))
 
@@ -78,7 +81,10 @@ def _candidate(spec: Spec, field: Field) -> Column:
     applies = F.col("p") == field.source
     if field.is_population and spec.filters.bounds_population:
         applies &= _meets_population_bounds(spec)
-    return F.when(applies, coerce(F.col("o"), field.form))
+    value = coerce(F.col("o"), field.form)
+    if field.form is Form.POINT and not field.is_pair:
+        value = value.withField("text", F.col("o"))
+    return F.when(applies, value)
 
 
 def _own_evidence(triples: DataFrame, spec: Spec) -> DataFrame:
@@ -111,6 +117,17 @@ def _own_evidence(triples: DataFrame, spec: Spec) -> DataFrame:
     return evidence
 
 
+def _name_evidence(labels: DataFrame, spec: Spec) -> tuple[DataFrame, Column]:
+    """One row per label with a column per language, and those columns as a map by language."""
+    columns = {tag: f"_name_{place}" for place, tag in enumerate(languages_read(spec))}
+    language, label = F.col("lang"), F.col("label")
+    names = labels.where(language.isin(*columns) & (label != "")).select(
+        F.col("id").alias("s"),
+        *[F.when(language == tag, label).alias(column) for tag, column in columns.items()],
+    )
+    return names, F.map_from_arrays(F.lit(list(columns)), F.array(*columns.values()))
+
+
 def _qualifies(spec: Spec) -> Column:
     needed = ["_in_country"]
     if spec.root_types:
@@ -133,9 +150,11 @@ def _field_columns(spec: Spec, field: Field) -> list[Column]:
         values = [name_in(language_chain(field.language, spec.country.language), "s")]
     elif field.source == INSTANCE_OF:
         values = [type_name()]
+    elif field.form is Form.POINT:
+        parts = ["latitude", "longitude"] if field.is_pair else ["text"]
+        values = [F.col(_field_slot(spec, field))[part] for part in parts]
     else:
-        value = F.col(_field_slot(spec, field))
-        values = [value["latitude"], value["longitude"]] if field.form is Form.POINT else [value]
+        values = [F.col(_field_slot(spec, field))]
     return [value.alias(name) for value, name in zip(values, field.columns, strict=True)]
 
 
@@ -149,13 +168,15 @@ def build_records(graph: Graph, spec: Spec, inherited: Measured | DataFrame) ->
     """The records of the entities whose facts are in ``graph``, given what they inherit."""
     links = facts(graph.triples, *inheriting_links(spec))
     from_above = skew_join(links, inherited, ["p", "o"]).select("s", *slots(spec))
-    evidence = _own_evidence(graph.triples, spec).unionByName(from_above, allowMissingColumns=True)
+    names, name_map = _name_evidence(graph.labels, spec)
+    evidence = _own_evidence(graph.triples, spec)
+    for more in (from_above, names):
+        evidence = evidence.unionByName(more, allowMissingColumns=True)
     picks = [F.min(name).alias(name) for name in evidence.columns if name != "s"]
     entities = evidence.groupBy("s").agg(*picks).where(_qualifies(spec))
 
-    languages = language_chain(spec.country.language, *[field.language for field in spec.fields])
     own_name = name_in(language_chain(spec.country.language), "s")
-    records = entities.join(names_by_language(graph.labels, languages, "s"), "s", "left").select(
+    records = entities.withColumn(NAMES, name_map).select(
         F.col("s").alias(ENTITY),
         own_name.alias(NAME),
         *[column for field in spec.fields for column in _field_columns(spec, field)],
@@ -165,24 +186,20 @@ def build_records(graph: Graph, spec: Spec, inherited: Measured | DataFrame) ->
 
 
 def about(graph: Graph, entities: Measured) -> Graph:
-    """Skip most facts and labels of other entities at the scan, where that needs no shuffle."""
+    """The facts and labels of some entities."""
     return Graph(prefilter(graph.triples, "s", entities), prefilter(graph.labels, "id", entities))
 
 
 def country_part(graph: Graph, spec: Spec) -> Graph:
-    """At least what the graph says about the entities of the spec's country."""
+    """What the graph says about the entities of the spec's country."""
     return about(graph, measure(facts_with(graph.triples, COUNTRY, [spec.country.id]).select("s")))
 
 
 def country_records(graph: Graph, spec: Spec) -> tuple[DataFrame, Inheritance]:
     """All records of the spec, and the resolved hierarchies that they rest on."""
-    inheritance, part = run_together(
-        graph.triples.sparkSession,
-        lambda: resolve_inheritance(graph, spec),
-        lambda: country_part(graph, spec),
-    )
-    inherited = save_measured(inheritance.values(), materialize)
-    return build_records(part, spec, inherited), inheritance
+    inheritance = resolve_inheritance(graph, spec)
+    inherited = inheritance.marks.widened(len(slots(spec))).reduced(lambda _: inheritance.values())
+    return build_records(about(graph, inheritance.members), spec, inherited), inheritance
 
 
 def extract(

@@ -11,14 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.functions.columns import quoted
-from placeloom.operators.graph import facts
+from placeloom.operators.graph import facts, facts_with
 from placeloom.operators.joins import skew_join
 from placeloom.operators.labels import with_label
-from placeloom.operators.traversal import SMALLEST_VALUE, inner_edges, spread
+from placeloom.operators.traversal import SMALLEST_VALUE, edges_above, inner_edges, spread
 from placeloom.plans.hierarchy import regions, units
 from placeloom.plans.spec import Spec
+from placeloom.session import run_together
 from placeloom.sources.tables import Graph, literal_rows
-from placeloom.storage.sizing import Measured, save_measured
+from placeloom.storage.sizing import Measured, measure_beside, save_measured
 from placeloom.vocabulary import COUNTRY, INSTANCE_OF, LOCATED_IN, SUBCLASS_OF
 
 TYPE = "_type"
@@ -26,6 +27,10 @@ REGION = "_region"
 LEVEL = "_level_"
 # A type travels as its zero-padded rank followed by its name, so the smallest text is the best.
 RANK_DIGITS = 6
+# A country's own containers are sought first if the world has this many links, and this many for
+# each entity of the country. Otherwise it is cheaper to traverse all containers.
+MANY_LINKS = 5_000_000
+MANY_LINKS_PER_MEMBER = 10
 
 
 def level_slot(level_no: int) -> str:
@@ -61,6 +66,32 @@ def hierarchy_properties(spec: Spec) -> list[str]:
     return sorted(properties if spec.batch_level is None else properties | {COUNTRY})
 
 
+def upper_graph(triples: DataFrame, spec: Spec) -> DataFrame:
+    """The link targets ``(p, o)`` for which ``resolve_inheritance`` has an answer, if only "none".
+
+    Under root types that is every class, so classes are listed only for a spec without them.
+    """
+    links = containment_links(spec) if spec.root_types else inheriting_links(spec)
+    return facts(triples, *links).select("p", "o").distinct()
+
+
+def reshaping_edits(edits: DataFrame, spec: Spec, known: DataFrame) -> DataFrame:
+    """The subjects of the edits that may change what is inherited; the rest concern one entity.
+
+    ``known`` holds the ``upper_graph`` and all that passes something down, as of before the edits.
+    """
+    classes = [value for level in spec.levels for value in level.classes]
+    links = containment_links(spec) if spec.root_types else inheriting_links(spec)
+    marking = facts(edits, *([SUBCLASS_OF] if spec.root_types else [])).union(
+        facts_with(edits, INSTANCE_OF, classes)
+    )
+    countries = [] if spec.batch_level is None else [spec.country.id]
+    moving = facts(edits, *containment_links(spec)).union(facts_with(edits, COUNTRY, countries))
+    of_units = moving.select("s").distinct().join(known.selectExpr("o AS s"), "s", "left_semi")
+    to_new_targets = skew_join(facts(edits, *links).where("holds"), known, ["p", "o"], "left_anti")
+    return marking.select("s").union(of_units).union(to_new_targets.select("s"))
+
+
 def slots(spec: Spec) -> list[str]:
     """The columns of the inherited values."""
     return [TYPE, REGION, *[level_slot(level.number) for level in spec.levels]]
@@ -71,25 +102,32 @@ def inherited_schema(spec: Spec) -> str:
     return ", ".join(f"{quoted(name)} string" for name in ("p", "o", *slots(spec)))
 
 
-def _type_seeds(graph: Graph, spec: Spec) -> DataFrame:
+def _classes(triples: DataFrame, spec: Spec) -> DataFrame:
     """The allowed roots in their order; without roots, every class stands for itself."""
     if spec.root_types or not _needs_type(spec):
         ranked = [(root, f"{rank:0{RANK_DIGITS}}") for rank, root in enumerate(spec.allowed_roots)]
-        classes = literal_rows(graph.triples.sparkSession, ranked, "node string, rank string")
-        labels = graph.labels.where(F.col("id").isin(spec.allowed_roots))
-    else:
-        in_use = facts(graph.triples, INSTANCE_OF).selectExpr("o AS node").distinct()
-        classes, labels = in_use.withColumn("rank", F.lit("0" * RANK_DIGITS)), graph.labels
-    return with_label(classes, labels, "node", "name", spec.country.language).selectExpr(
-        f"'{TYPE}' AS p", "node", f"'{TYPE}' AS mark", "concat(rank, name) AS value"
-    )
+        return literal_rows(triples.sparkSession, ranked, "node string, rank string")
+    in_use = facts(triples, INSTANCE_OF).selectExpr("o AS node").distinct()
+    return in_use.withColumn("rank", F.lit("0" * RANK_DIGITS))
 
 
-def _unit_seeds(graph: Graph, spec: Spec) -> DataFrame:
-    found = save_measured(units(graph.triples, spec.levels))
-    return with_label(found, graph.labels, "unit_id", "value", spec.country.language).selectExpr(
-        "p", "unit_id AS node", f"concat('{LEVEL}', level_no) AS mark", "value"
-    )
+def _named_seeds(graph: Graph, spec: Spec) -> DataFrame:
+    """The classes and units that pass their names down, all named in one look at the labels."""
+    labels = graph.labels
+    seeds = _classes(graph.triples, spec).selectExpr(f"'{TYPE}' AS p", f"'{TYPE}' AS mark", "*")
+    if containment_links(spec):
+        as_seed = ("p", f"concat('{LEVEL}', level_no)", "unit_id", "''")
+        seeds = save_measured(seeds.union(units(graph.triples, spec.levels).selectExpr(*as_seed)))
+    elif spec.root_types:
+        labels = labels.where(F.col("id").isin(spec.allowed_roots))
+    named = with_label(seeds, labels, "node", "name", spec.country.language)
+    return named.selectExpr("p", "node", "mark", "concat(rank, name) AS value")
+
+
+def _members(triples: DataFrame, spec: Spec) -> Measured:
+    """The country's entities ``s``, measured in one pass with the world's containment ``links``."""
+    members = facts_with(triples, COUNTRY, [spec.country.id]).select("s")
+    return measure_beside(members, links=facts(triples, *containment_links(spec)))
 
 
 def _region_seeds(triples: DataFrame, spec: Spec) -> DataFrame:
@@ -104,10 +142,11 @@ def _region_seeds(triples: DataFrame, spec: Spec) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inheritance:
-    """The hierarchies of one graph, resolved for one spec."""
+    """The hierarchies of one graph, resolved for one spec, and the entities of its country."""
 
     spec: Spec
     marks: Measured
+    members: Measured
 
     def values(self) -> DataFrame:
         """Per link target ``(p, o)``: the best type, a region, and each level's first unit name."""
@@ -137,15 +176,23 @@ class Inheritance:
         return themselves.union(below.select("s", "region_id")).distinct()
 
 
-def resolve_inheritance(graph: Graph, spec: Spec) -> Inheritance:
-    """Traverse the class hierarchy and all containment hierarchies together."""
-    seeds = _type_seeds(graph, spec)
+def resolve_inheritance(graph: Graph, spec: Spec, whole_world: bool = False) -> Inheritance:
+    """Traverse the class hierarchy and all containment hierarchies together.
+
+    Without ``whole_world``, containers that hold none of the country's entities may be left out.
+    """
+    seeds, members = run_together(
+        graph.triples.sparkSession,
+        lambda: _named_seeds(graph, spec),
+        lambda: _members(graph.triples, spec),
+    )
+    if spec.batch_level is not None:
+        seeds = seeds.unionByName(_region_seeds(graph.triples, spec))
     # Class edges go by a name of their own, so that a level may follow the same property.
     class_edges = facts(graph.triples, *([SUBCLASS_OF] if spec.root_types else []))
     edges = class_edges.selectExpr("s", f"'{TYPE}' AS p", "o")
-    if links := containment_links(spec):
-        seeds = seeds.unionByName(_unit_seeds(graph, spec))
-        edges = edges.unionByName(inner_edges(facts(graph.triples, *links)))
-    if spec.batch_level is not None:
-        seeds = seeds.unionByName(_region_seeds(graph.triples, spec))
-    return Inheritance(spec, spread(edges, seeds, SMALLEST_VALUE))
+    links = facts(graph.triples, *containment_links(spec))
+    many = max(MANY_LINKS, MANY_LINKS_PER_MEMBER * members.rows)
+    takes_all = whole_world or members.metrics["links"] < many
+    edges = edges.unionByName(inner_edges(links) if takes_all else edges_above(links, members))
+    return Inheritance(spec, spread(edges, seeds, SMALLEST_VALUE), members)

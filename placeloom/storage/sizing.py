@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from placeloom.functions.columns import quoted
 from placeloom.storage.scratch import checkpoint
@@ -45,18 +45,26 @@ class Measured:
         """Apply a filter, renaming or aggregation, under which the bounds keep holding."""
         return replace(self, frame=reduction(self.frame))
 
+    def widened(self, columns: int) -> "Measured":
+        """Make room in the size for this many more columns that hold no new text."""
+        return replace(self, size=self.size + self.rows * columns * _BYTES_PER_SLOT)
+
     def exact(self) -> "Measured":
         """Measure a reduced frame again, if its inherited bounds rule out a broadcast."""
         return self if self.is_small else measure(self.frame)
 
 
-def _aggregates(frame: DataFrame, metrics: Mapping[str, str]) -> list[Column]:
+def _row_size(frame: DataFrame) -> str:
     row_bytes = [f"{_BYTES_PER_SLOT * (len(frame.columns) + 1)}L"] + [
         f"coalesce(octet_length(CAST({quoted(field.name)} AS STRING)), 0)"
         for field in frame.schema
-        if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType))
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
     ]
-    wanted = {"rows": "count(*)", "size": f"coalesce(sum({' + '.join(row_bytes)}), 0)", **metrics}
+    return " + ".join(row_bytes)
+
+
+def _aggregates(frame: DataFrame, metrics: Mapping[str, str]) -> list[Column]:
+    wanted = {"rows": "count(*)", "size": f"coalesce(sum({_row_size(frame)}), 0)", **metrics}
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in wanted.items()]
 
 
@@ -69,6 +77,15 @@ def measure(frame: DataFrame, **metrics: str) -> Measured:
     return _measured(frame, frame.agg(*_aggregates(frame, metrics)).first().asDict())
 
 
+def measure_beside(frame: DataFrame, **others: DataFrame) -> Measured:
+    """Measure a frame, and in the same action count the rows of others as its metrics."""
+    tallies = frame.selectExpr("1L AS rows", f"{_row_size(frame)} AS size")
+    for name, other in others.items():
+        tallies = tallies.unionByName(other.selectExpr(f"1L AS {name}"), allowMissingColumns=True)
+    totals = tallies.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in tallies.columns])
+    return _measured(frame, totals.first().asDict())
+
+
 def save_measured(
     frame: DataFrame, save: Callable[[DataFrame], DataFrame] = checkpoint, /, **metrics: str
 ) -> Measured:

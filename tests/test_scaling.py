@@ -7,15 +7,16 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from placeloom.analysis import class_counts
 from placeloom.errors import StorageError
-from placeloom.operators import joins
+from placeloom.operators import joins, traversal
 from placeloom.operators.ordering import keep_first
 from placeloom.plans import presets
 from placeloom.plans.extraction import extract
-from placeloom.queries import publishing, responses
+from placeloom.queries import extraction, publishing, responses
 from placeloom.sources.tables import read_graph
 from placeloom.storage import scratch, sizing
-from tests.helpers import RUN_TIME, assert_rows, frame, plan_of, session_settings
+from tests.helpers import RUN_TIME, assert_rows, frame, plan_of, rows_of, session_settings
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -48,17 +49,39 @@ def test_broadcast_depends_on_measured_bytes(spark, threshold, is_small):
         assert ("strategy=broadcast" in plan_of(joined, "extended")) == is_small
 
 
-@pytest.mark.parametrize(
-    ("threshold", "unwanted_kept"),
-    [("1MB", range(1)), ("4k", range(1, 3000)), ("100", [45_000]), ("-1", [45_000])],
-    ids=["exact", "bloom_filter", "too_many", "no_broadcasts"],
-)
-def test_prefilter_never_loses_a_wanted_row(spark, threshold, unwanted_kept):
-    rows = spark.range(50_000).selectExpr("concat('Q', id) AS s", "id % 10 = 0 AS is_wanted")
-    wanted = sizing.measure(rows.where("is_wanted").select("s"))
-    with session_settings(spark, {THRESHOLD: threshold}):
-        counts = dict(joins.prefilter(rows, "s", wanted).groupBy("is_wanted").count().collect())
-    assert counts[True] == 5000 and counts.get(False, 0) in unwanted_kept
+@pytest.mark.parametrize("threshold", ["1MB", "1"])
+def test_prefilter_broadcasts_or_uses_the_runtime_filter(spark, sample_dir, threshold):
+    triples = read_graph(spark, sample_dir).triples
+    wanted = sizing.measure(triples.where("p = 'P17' AND o = 'Q214'").select("s"))
+    ids = {row.s for row in wanted.frame.collect()}
+    any_scan = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
+    with session_settings(spark, {THRESHOLD: threshold, **any_scan}):
+        kept = joins.prefilter(triples, "s", wanted)
+        assert ("might_contain" in plan_of(kept)) == (threshold == "1")
+        assert_rows(kept, [row for row in rows_of(triples) if row[0] in ids])
+
+
+def test_id_check_reads_only_the_properties_that_specs_mention(spark, sample_dir):
+    scans = plan_of(extraction.check_spec_ids(spark, sample_dir)).split("\n\n")
+    [scan] = [step for step in scans if "triples.parquet" in step]
+    assert "PushedFilters: [In(p, [" in scan and "P1566" not in scan
+
+
+def test_a_ring_of_classes_is_counted_without_its_pairs(spark, monkeypatch):
+    size, closures = 20_000, []
+    following = f"'C' || (id + 1) % {size} AS o"
+    ring = spark.range(size).selectExpr("'C' || id AS s", "'P279' AS p", following)
+    rest = [("C7", "P279", "top"), ("leaf", "P279", "C9"), ("a", "P31", "C1"), ("a", "P31", "leaf")]
+
+    def recording(*arguments):
+        closures.append(traversal.spread(*arguments))
+        return closures[-1]
+
+    monkeypatch.setattr(class_counts, "spread", recording)
+    counts = class_counts.class_instance_counts(ring.union(frame(spark, rest, "triples")))
+    on_ring = [(f"C{number}", int(number == 1), 1, size) for number in range(size)]
+    assert_rows(counts, [*on_ring, ("top", 0, 1, size + 1), ("leaf", 1, 1, 0)])
+    assert [closure.frame.count() for closure in closures] == [3]
 
 
 def test_lost_observation_is_replaced_by_a_second_look(spark, monkeypatch):
@@ -89,10 +112,23 @@ def test_extraction_shuffles_no_more_for_more_fields(spark, sample_dir, as_if_la
     few, many = (
         plan_of(extract(graph, presets.CZECHIA, RUN_TIME, fields)) for fields in (["name"], None)
     )
-    assert few.count(") Exchange") == many.count(") Exchange") == 4
+    assert few.count(") Exchange") == many.count(") Exchange")
     assert "P2044" not in few and "PushedFilters: [In(p, [" in many
 
 
+def test_a_small_country_s_records_need_one_shuffle(spark, sample_dir):
+    records = extract(read_graph(spark, sample_dir), presets.CZECHIA, RUN_TIME)
+    assert plan_of(records).count("hashpartitioning(s#") == 1
+
+
+@pytest.mark.parametrize(("levels", "traversed"), [(16, "abc"), (2, "abcy")])
+def test_the_walk_up_keeps_to_the_start_s_own_containers(spark, monkeypatch, levels, traversed):
+    monkeypatch.setattr(traversal, "MAX_WALK_LEVELS", levels)
+    edges = frame(spark, [(s, "P131", o) for s, o in "sa ab bc ca xy yz".split()], "triples")
+    above = traversal.edges_above(edges, sizing.measure(frame(spark, [("s",)], "s string")))
+    assert_rows(above.select("s"), zip(traversed))
+
+
 def test_bodies_are_parsed_once_and_not_shuffled(spark, sample_dir):
     plan = plan_of(responses.stage_counts(spark, sample_dir))
     steps = plan.split("\n\n")
