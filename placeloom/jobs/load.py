@@ -1,4 +1,4 @@
-"""Load dumps and old exports into stored tables, setting aside what cannot be read."""
+"""Load dumps, saved answers and old exports into tables, setting aside what cannot be read."""
 
 import logging
 from collections.abc import Sequence
@@ -12,9 +12,10 @@ from placeloom.plans.spec import Spec
 from placeloom.session import run_together
 from placeloom.sinks.tables import write_table
 from placeloom.sources import ntriples
-from placeloom.sources.export_files import KNOWN_COLUMNS, split_files, typed_records
+from placeloom.sources.export_files import KNOWN_COLUMNS, typed_records
 from placeloom.sources.graph_store import malformed_lines, statements_of, store_facts, store_labels
 from placeloom.sources.ntriples import DEFAULT_NAMESPACES, Namespaces
+from placeloom.sources.responses import read_response_files
 from placeloom.sources.tables import Graph, table_path
 from placeloom.storage.files import child
 from placeloom.storage.scratch import materialize
@@ -80,20 +81,32 @@ def export_from_dump(
     return export_from_lines(lines, spec, output_dir, run_time, namespaces)
 
 
+def load_responses(spark: SparkSession, folder: str, store_dir: str, run_id: int = 1) -> DataFrame:
+    """Add folders of saved answers to the table ``query_responses`` and return all of it.
+
+    A run that was loaded before is replaced, and the others stay. ``read_response_files``
+    describes the folders.
+    """
+    responses = read_response_files(spark, folder, run_id)
+    path = table_path(store_dir, "query_responses")
+    return write_table(responses, path, ["run_id"], keep_others=True)
+
+
 def load_exports(
-    files: DataFrame, output_dir: str, columns: Sequence[str] = KNOWN_COLUMNS
+    split: DataFrame, output_dir: str, columns: Sequence[str] = KNOWN_COLUMNS
 ) -> DataFrame:
-    """Combine old CSV exports into the typed table ``records`` and return it.
+    """Store the rows of ``split_files`` or ``split_folder`` as the typed table ``records``.
 
     Records with the wrong number of cells go to the table ``ragged_records`` as they stand. The
     table ``files`` gives the name behind each ``file_id``.
     """
     text_if_ragged = F.when(F.col("is_ragged"), F.col("record_text"))
-    rows = materialize(split_files(files, columns).withColumn("record_text", text_if_ragged))
+    about = ["file_id", "file_name", "record_no", "is_ragged", text_if_ragged.alias("record_text")]
+    rows = materialize(split.select(*about, *columns))
     ragged = rows.where("is_ragged").select("file_id", "file_name", "record_no", "record_text")
-    names = files.select("file_id", "file_name")
+    names = rows.where("record_no IS NULL").select("file_id", "file_name")
     records, *_ = run_together(
-        files.sparkSession,
+        split.sparkSession,
         lambda: write_table(typed_records(rows, columns), table_path(output_dir, "records")),
         lambda: write_table(ragged, table_path(output_dir, "ragged_records")),
         lambda: write_table(names, table_path(output_dir, "files")),

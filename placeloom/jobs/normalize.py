@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from placeloom.operators.records import stamp_export_date
 from placeloom.plans import normalization
@@ -13,17 +14,17 @@ from placeloom.plans.normalization import ANSWER_ORDER
 from placeloom.plans.spec import Spec
 from placeloom.session import run_together, shuffle_partitions
 from placeloom.sinks.csv import write_csv
-from placeloom.sinks.tables import write_table
+from placeloom.sinks.tables import read_like, withdraw, write_table
 from placeloom.sources.tables import table_path
 from placeloom.storage.files import child
-from placeloom.storage.scratch import materialize
+from placeloom.storage.scratch import checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Normalized:
-    """The exported records, what was set aside, and the counts that reconcile each run."""
+    """The records just exported, and of all runs what was set aside and the counts."""
 
     records: DataFrame
     rejected_bindings: DataFrame
@@ -31,10 +32,14 @@ class Normalized:
     stage_counts: DataFrame
 
 
+def _replace_runs(rows: DataFrame, output_dir: str, table: str) -> DataFrame:
+    return write_table(rows, table_path(output_dir, table), ["run_id"], keep_others=True)
+
+
 def quarantine_bindings(candidates: DataFrame, output_dir: str) -> DataFrame:
     """Store the bindings that lack a required column as the table ``rejected_bindings``."""
     rejected = normalization.rejected_bindings(candidates)
-    return write_table(rejected, table_path(output_dir, "rejected_bindings"))
+    return _replace_runs(rejected, output_dir, "rejected_bindings")
 
 
 def _export_runs(candidates: DataFrame, spec: Spec, path: str, run_time: date) -> DataFrame:
@@ -54,18 +59,33 @@ def normalize_responses(
     """Export each run's first valid record per entity to ``output_dir/exports/run_id=N``.
 
     Nothing stops the job: unusable bodies and invalid bindings go to tables of their own, and
-    the table ``stage_counts`` accounts for every fetched row.
+    the table ``stage_counts`` accounts for every fetched row. All four outputs are replaced for
+    each run in ``responses``, even where it has no rows now, and kept for every other run.
     """
+    spark, exports_path = responses.sparkSession, child(output_dir, "exports")
     candidates = materialize(normalization.candidates(responses, spec).drop("binding"))
     unusable = normalization.unusable_responses(candidates)
-    counts = normalization.stage_counts(candidates)
-    counts_path = table_path(output_dir, "stage_counts")
-    outputs = run_together(
-        responses.sparkSession,
-        lambda: _export_runs(candidates, spec, child(output_dir, "exports"), run_time),
+    records, counts, rejected, _ = run_together(
+        spark,
+        lambda: _export_runs(candidates, spec, exports_path, run_time),
+        lambda: checkpoint(normalization.stage_counts(candidates)),
         lambda: quarantine_bindings(candidates, output_dir),
-        lambda: write_table(unusable, table_path(output_dir, "unusable_responses")),
-        lambda: write_table(counts, counts_path),
+        lambda: _replace_runs(unusable, output_dir, "unusable_responses"),
+    )
+    counted_in = {
+        "exported_rows": exports_path,
+        "skipped_rows": table_path(output_dir, "rejected_bindings"),
+        "unusable_count": table_path(output_dir, "unusable_responses"),
+    }
+    for run in counts.where(F.least(*counted_in) == 0).toLocalIterator():
+        for count, path in counted_in.items():
+            if not run[count]:
+                withdraw(spark, child(path, f"run_id={run.run_id}"))
+    stored_counts = _replace_runs(counts, output_dir, "stage_counts")
+    log.info("the table stage_counts in %s accounts for every fetched row", output_dir)
+    return Normalized(
+        records,
+        read_like(rejected, counted_in["skipped_rows"]),
+        read_like(unusable, counted_in["unusable_count"]),
+        stored_counts,
     )
-    log.info("rows fetched, skipped, repeated and exported are reported in %s", counts_path)
-    return Normalized(*outputs)

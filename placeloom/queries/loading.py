@@ -8,7 +8,7 @@ from placeloom.jobs.load import export_from_lines, load_dump_lines, load_exports
 from placeloom.plans import presets
 from placeloom.queries.extraction import settlements_sql
 from placeloom.queries.settings import RUN_TIME
-from placeloom.sources.export_files import validate_files
+from placeloom.sources.export_files import split_files, validate_files
 from placeloom.sources.graph_store import as_statements, match_patterns, store_facts
 from placeloom.sources.ntriples import audit_lines
 from placeloom.sources.tables import read_table
@@ -129,9 +129,10 @@ def load_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
         "export_date",
     ]
     files = read_table(spark, data_dir, "export_files")
-    return load_exports(files, scratch_path(spark, "old-exports"), columns)
+    return load_exports(split_files(files), scratch_path(spark, "old-exports"), columns)
 
 
 def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check old CSV exports for header, id, type and encoding faults."""
-    return validate_files(read_table(spark, data_dir, "export_files"))
+    files = read_table(spark, data_dir, "export_files")
+    return validate_files(split_files(files)).drop("file_name")

@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 
 from placeloom.functions.columns import any_of
 from placeloom.functions.values import matches, to_integer, to_number
+from placeloom.operators.joins import skew_join
 from placeloom.operators.records import EXPORT_DATE
+from placeloom.sources.csv_lines import read_records
 from placeloom.sources.tables import RECORD_COLUMNS
+from placeloom.storage.sizing import save_measured
 from placeloom.vocabulary import ENTITY_ID_PATTERN
 
+# A file's records are dealt to tasks in runs of this many.
+RECORDS_PER_RUN = 1000
+
 _PREAMBLE = r"\A\x{FEFF}?+(?:#[^\n]*+\n?+|\r?+\n)*+"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 
@@ -33,20 +39,6 @@ _MANDATORY_COLUMNS = ("entity_id", "name_local")
 _CHECKED_NUMBERS = ("latitude", "longitude", "population")
 
 
-def read_export_files(
-    spark: SparkSession, folder: str, separator: str = ",", null_text: str = ""
-) -> DataFrame:
-    """A folder of UTF-8 CSV files as one row each; ``file_id`` is a hash of the path."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.col("path").alias("file_name"),
-        F.lit(separator).alias("cell_separator"),
-        F.lit(null_text).alias("null_text"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
-    )
-
-
 def _by_separator(build: Callable[[str], Column]) -> Column:
     """Choose between constant patterns, which Spark compiles once instead of once per file."""
     return F.when(F.col("cell_separator") == ";", build(";")).otherwise(build(","))
@@ -85,40 +77,56 @@ def _header_ok(header: Column) -> Column:
     return F.coalesce(complete & known_once, F.lit(False))
 
 
-def split_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per record with the cell text of the wanted ``columns``, null where missing.
+def _with_layout(files: DataFrame, header_text: Column) -> DataFrame:
+    """Add what a file's header says: if it is sound, its width, and where each column stands."""
+    header = F.col("_header")
+    places = F.array(*[F.array_position(header, name).cast("int") - 1 for name in KNOWN_COLUMNS])
+    layout = {"header_ok": _header_ok(header), "_width": F.size(header), "_places": places}
+    named = files.withColumn("_header", _split_cells(header_text))
+    return named.withColumns(layout).drop("_header")
+
+
+def split_files(files: DataFrame) -> DataFrame:
+    """One row per record with the cell text of each known column, null where it is missing.
 
     ``record_no`` counts from 1. Each file also has one row in which it is null, which stands for
-    the header and keeps empty files visible. ``is_ragged`` marks a wrong number of cells.
+    the header and keeps empty files visible. ``is_ragged`` marks a wrong number of cells. The
+    records of a large file are spread over many tasks before their cells are read.
     """
-    header = F.col("_header")
-    places = F.array(*[F.array_position(header, name).cast("int") - 1 for name in columns])
-    records = (
-        files.withColumn("_records", _split_records(F.col("csv_text")))
-        .withColumn("_header", _split_cells(F.get("_records", 0)))
-        .select(
-            "file_id",
-            "file_name",
-            "cell_separator",
-            "null_text",
-            "_records",
-            _header_ok(header).alias("header_ok"),
-            F.size(header).alias("_width"),
-            places.alias("_places"),
-        )
-        .select("*", F.posexplode_outer("_records").alias("_place", "record_text"))
-        .withColumn("_cells", _split_cells(F.col("record_text")))
+    listed = files.withColumn("_records", _split_records(F.col("csv_text")))
+    records = _with_layout(listed, F.get("_records", 0)).select(
+        "*", F.posexplode_outer("_records").alias("place", "record_text")
     )
-    return records.selectExpr(
+    return _with_cells(records.repartition("file_id", F.expr(f"place DIV {RECORDS_PER_RUN}")))
+
+
+def split_folder(
+    spark: SparkSession, folder: str, separator: str = ",", null_text: str = ""
+) -> DataFrame:
+    """``split_files`` for the UTF-8 files, of any size, in a folder and its subfolders.
+
+    ``file_name`` is the path below the folder, and ``file_id`` a hash of it.
+    """
+    separator = ";" if separator == ";" else ","
+    settings = {"cell_separator": F.lit(separator), "null_text": F.lit(null_text)}
+    records = read_records(spark, folder, separator).withColumns(settings)
+    headers = _with_layout(records.where("coalesce(place, 0) = 0"), F.col("record_text"))
+    layouts = save_measured(headers.drop("place", "record_text", *settings))
+    named = records.withColumn("file_id", F.xxhash64("file_name"))
+    return _with_cells(skew_join(named, layouts, "file_name"))
+
+
+def _with_cells(records: DataFrame) -> DataFrame:
+    return records.withColumn("_cells", _split_cells(F.col("record_text"))).selectExpr(
         "file_id",
         "file_name",
         "header_ok",
-        "CAST(nullif(_place, 0) AS BIGINT) AS record_no",
+        "CAST(nullif(place, 0) AS BIGINT) AS record_no",
         "record_text",
-        "_place > 0 AND size(_cells) != _width AS is_ragged",
+        "place > 0 AND size(_cells) != _width AS is_ragged",
         *[
             f"nullif(nullif(get(_cells, _places[{index}]), ''), null_text) AS {name}"
-            for index, name in enumerate(columns)
+            for index, name in enumerate(KNOWN_COLUMNS)
         ],
     )
 
@@ -133,9 +141,8 @@ def typed_records(split: DataFrame, columns: Sequence[str]) -> DataFrame:
     return whole.select("file_id", "record_no", *typed)
 
 
-def validate_files(files: DataFrame) -> DataFrame:
-    """Per file: whether its header is sound, and how many records have each kind of fault."""
-    rows = split_files(files, [*_MANDATORY_COLUMNS, *_CHECKED_NUMBERS])
+def validate_files(rows: DataFrame) -> DataFrame:
+    """Per file of ``split_files``: if its header is sound, and how many records have each fault."""
     is_whole = F.isnotnull("record_no") & ~F.col("is_ragged")
     faults = {
         "bad_id_count": F.isnull("entity_id") | ~matches(F.col("entity_id"), ENTITY_ID_PATTERN),
@@ -147,7 +154,7 @@ def validate_files(files: DataFrame) -> DataFrame:
     }
     bad_ids, *others = [F.count_if(is_whole & fault).alias(name) for name, fault in faults.items()]
     ids = F.when(is_whole, F.col("entity_id"))
-    return rows.groupBy("file_id", "header_ok").agg(
+    return rows.groupBy("file_id", "file_name", "header_ok").agg(
         F.count("record_no").alias("record_count"),
         F.count_if("is_ragged").alias("ragged_count"),
         bad_ids,

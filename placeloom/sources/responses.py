@@ -4,6 +4,8 @@ A body is *usable* if it is one complete JSON object with an array at ``results.
 whatever its HTTP status. Each element is a *binding*: an object from variables to *terms*.
 """
 
+import logging
+import posixpath
 import uuid
 from collections.abc import Sequence
 
@@ -13,26 +15,68 @@ from pyspark.sql import functions as F
 from placeloom.functions.columns import quoted, using
 from placeloom.operators.joins import skew_join
 from placeloom.operators.ordering import ROW_NO, number_rows
-from placeloom.storage.sizing import save_measured
+from placeloom.storage.files import decoded_path, files_read, name_below, qualified
+from placeloom.storage.sizing import Measured, save_measured
 
+log = logging.getLogger(__name__)
+
+# A document is parsed as one value, which Spark cannot make much longer than this.
+MAX_BODY_BYTES = 1 << 30
 _TERM = "struct<type: string, value: string, datatype: string, `xml:lang`: string>"
 # Random, so that no body can hold it.
 _END_MARK = uuid.uuid4().hex
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def _requests(files: DataFrame, run_id: int) -> Measured:
+    """What the path of each ``file_name`` says: its run, its region and its place in the run."""
+
+    def stated(pattern: str) -> Column:
+        return F.when(F.col("file_name").rlike(pattern), F.regexp_extract("file_name", pattern, 1))
+
+    run = stated(r"(?:\A|/)run(?:_id)?[=_-]([0-9]+)/").try_cast("bigint")
+    region = stated(r"(?:\A|/)region(?:_id)?[=_-]([^/]*)/")
+    named = files.select(
+        "file_name",
+        F.coalesce(run, F.lit(run_id)).alias("run_id"),
+        F.coalesce(decoded_path(region), region).alias("region_id"),
+        stated(r"(?:\A|/)[^/0-9]*?((?<![^/])-?[0-9]+|[0-9]+)[^/0-9]*\z")
+        .try_cast("bigint")
+        .alias("number"),
+    )
+    runs = named.groupBy("run_id").agg(F.expr("count(DISTINCT number) = count(*) AS is_numbered"))
+    counted = skew_join(number_rows(named, ["number", "file_name"], ["run_id"]), runs, "run_id")
+    response_id = f"IF(is_numbered, number, {ROW_NO}) AS response_id"
+    return save_measured(counted.selectExpr("file_name", response_id, "run_id", "region_id"))
+
+
 def read_response_files(spark: SparkSession, folder: str, run_id: int = 1) -> DataFrame:
-    """A folder of result documents as the responses of one run, numbered in path order."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    numbers = save_measured(number_rows(files.select("path"), ["path"]))
-    return skew_join(files, numbers, "path").select(
-        F.col(ROW_NO).alias("response_id"),
-        F.lit(run_id).cast("bigint").alias("run_id"),
-        F.lit(None).cast("string").alias("region_id"),
+    """The result documents in a folder and its subfolders as responses, empty files included.
+
+    A path reads ``run=7/region=Q1/answer-12.json``, and ``folder`` may be a run's own. Without a
+    run's folder a file belongs to ``run_id``, and without a region's it answers for the whole
+    country. The number is its ``response_id`` if every file of the run has a different one;
+    otherwise the run's files are counted in the order of their numbers and paths.
+
+    A file too large to be parsed is logged and gets a null body, so jobs set it aside as unusable.
+    """
+    source = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    above = posixpath.dirname(qualified(spark, folder)) + "/"
+    files = source.withColumn("file_name", name_below(spark, above))
+    if too_large := files.where(F.col("length") > MAX_BODY_BYTES).count():
+        log.warning("answers in %s that are too large to be read: %d", folder, too_large)
+    readable = files.where(F.col("length") <= MAX_BODY_BYTES)
+    requests = _requests(files_read(source, above), run_id)
+    unread = requests.frame.join(readable.select("file_name"), "file_name", "left_anti")
+    responses = skew_join(readable, requests, "file_name")
+    return responses.unionByName(unread, allowMissingColumns=True).select(
+        "response_id",
+        "run_id",
+        "region_id",
         F.lit(1).alias("attempt"),
         F.lit(None).cast("int").alias("http_status"),
         F.col("modificationTime").alias("fetched_at"),
-        F.col("content").cast("string").alias("body_text"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body_text"),
     )
 
 
@@ -77,7 +121,7 @@ def parse_responses(responses: DataFrame, variables: Sequence[str] | None = None
     """
     parsed = responses.withColumn("bindings", bindings_of(F.col("body_text"), variables))
     slim = parsed.withColumn("body_text", F.expr("IF(bindings IS NULL, body_text, NULL)"))
-    return slim.dropDuplicates(["response_id"])
+    return slim.dropDuplicates(["run_id", "response_id"])
 
 
 def unnest(parsed: DataFrame) -> DataFrame:
@@ -98,7 +142,7 @@ def term_value(variable: str) -> Column:
 
 def scan_bindings(responses: DataFrame) -> DataFrame:
     """One row per term of every usable response, with its binding's place in the answer."""
-    bindings = unnest(parse_responses(responses.select("response_id", "body_text")))
+    bindings = unnest(parse_responses(responses.select("run_id", "response_id", "body_text")))
     terms = bindings.select(
         "response_id", "binding_no", F.explode("binding").alias("variable_name", "term")
     )
@@ -111,3 +155,14 @@ def scan_bindings(responses: DataFrame) -> DataFrame:
         "term.datatype AS term_datatype",
         "term.`xml:lang` AS term_lang",
     )
+
+
+def describe_responses(responses: DataFrame) -> DataFrame:
+    """Per response: its run and region, its body's length, and its bindings if it is usable."""
+    return responses.select(
+        "response_id",
+        "run_id",
+        "region_id",
+        F.zeroifnull(F.length("body_text")).cast("bigint").alias("body_chars"),
+        F.array_size(_elements(F.col("body_text"), "string")).cast("bigint").alias("count"),
+    ).selectExpr("* EXCEPT (count)", "isnotnull(count) AS is_usable", "count AS binding_count")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from placeloom.storage.files import child
+from placeloom.storage.files import child, exists
 
 SCHEMAS = {
     "triples": "s string, p string, o string",
@@ -36,6 +36,13 @@ SCHEMAS = {
         admin_levels array<struct<level_no: int, property: string, classes: array<string>>>,
         data_fields array<struct<
             field_name: string, property: string, data_type: string, required: boolean>>""",
+    "label_changes": """
+        change_id bigint, changed_at timestamp, received_at timestamp, change_kind string,
+        id string, lang string, label string""",
+    "quantity_statements": """
+        statement_id bigint, s string, p string, amount string, unit_id string,
+        statement_rank string, as_of date""",
+    "measure_units": "unit_id string, unit_name string, dimension string, si_factor double",
 }
 
 # The columns of ``place_records`` that come from a place's own facts, in table order.
@@ -79,6 +86,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name)).selectExpr(*schema.names)
 
 
+def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table, which has no rows if the data folder lacks it."""
+    if not exists(spark, table_path(data_dir, name)):
+        return literal_rows(spark, [], SCHEMAS[name])
+    return read_table(spark, data_dir, name)
+
+
 def read_graph(spark: SparkSession, data_dir: str) -> Graph:
     """Read the facts and labels of a data folder."""
     return Graph(*(read_table(spark, data_dir, name) for name in ("triples", "entity_labels")))

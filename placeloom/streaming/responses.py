@@ -64,4 +64,5 @@ class FreshestRecords:
 
     def unusable_responses(self) -> DataFrame:
         """The responses whose body could not be used."""
-        return self._unusable.read(SCHEMAS["query_responses"]).dropDuplicates(["response_id"])
+        set_aside = self._unusable.read(SCHEMAS["query_responses"])
+        return set_aside.dropDuplicates(["run_id", "response_id"])

@@ -11,9 +11,9 @@ import pytest
 
 from placeloom.jobs.load import load_exports
 from placeloom.queries import loading
-from placeloom.sources.export_files import KNOWN_COLUMNS, read_export_files, validate_files
+from placeloom.sources.export_files import KNOWN_COLUMNS, split_files, split_folder, validate_files
 from placeloom.sources.tables import read_table, table_path
-from tests.helpers import assert_rows, frame, rows_of
+from tests.helpers import assert_rows, frame, rows_of, session_settings
 from tests.odd_rows import NUMBERS, TEXTS
 
 
@@ -117,11 +117,42 @@ def test_damaged_files_in_a_folder_affect_no_other(spark, tmp_path):
     # Made-up damage: a ragged record, a byte that is not UTF-8, and a quote that never closes.
     (inbox / "a.csv").write_bytes(b"entity_id,name_local,founded_year\nQ1\nQ2,Pl\xe8,1295.0\n")
     (inbox / "b.csv").write_text('entity_id,name_local,population\n"Q3,x\n')
-    found = read_export_files(spark, str(inbox))
+    found = split_folder(spark, str(inbox))
     records = load_exports(found, str(tmp_path / "out"))
     assert_rows(records.select("record_no", "name_local", "founded_year"), [(2, "Pl\ufffd", 1295)])
     names = spark.read.parquet(str(tmp_path / "out" / "files.parquet"))
-    assert records.join(names, "file_id").first().file_name.endswith("/a.csv")
+    assert records.join(names, "file_id").first().file_name == "a.csv"
     ragged = spark.read.parquet(str(tmp_path / "out" / "ragged_records.parquet"))
     assert_rows(ragged.select("record_no", "record_text"), [(1, "Q1"), (1, '"Q3,x')])
     assert_rows(validate_files(found).select("bad_encoding_count"), [(0,), (1,)])
+
+
+@pytest.mark.parametrize("separator", [",", ";"])
+def test_files_read_in_many_splits_give_the_records_of_whole_texts(spark, tmp_path, separator):
+    layouts = [(stated.replace("|", ","), text) for _, _, stated, _, text in made_up_files()]
+    texts = [text or "" for used, text in layouts if used == separator]
+    # Made up for the test: stray quotes, and quoted cells that span lines and splits.
+    tricky = '# a,"b\nentity_id,name_local\nQ1,5" disk\nQ2,"'
+    tricky += '\n#,""\r\n\n' * 40 + '"x"\n"\n","\n"\n'
+    texts = [*texts[:40], tricky.replace(",", separator)]
+    (tmp_path / "sub folder").mkdir()
+    rows = [(0, f"sub folder/{n}+.csv", separator, "", text) for n, text in enumerate(texts)]
+    for _, name, _, _, text in rows:
+        (tmp_path / name).write_bytes(text.encode())
+    expected = rows_of(split_files(frame(spark, rows, "export_files")).drop("file_id"))
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "97",
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.files.maxPartitionNum": "5",
+    }
+    with session_settings(spark, small_splits):
+        assert_rows(split_folder(spark, str(tmp_path), separator).drop("file_id"), expected)
+
+
+def test_the_cells_of_one_large_file_are_read_by_several_tasks(spark, as_if_large):
+    text = "entity_id,name_local\n" + "".join(f'Q{n},"a\nb"\n' for n in range(1, 20_001))
+    records = split_files(frame(spark, [(1, "big.csv", ",", "", text)], "export_files"))
+    shown = records.selectExpr("spark_partition_id()", "record_no", "entity_id", "name_local")
+    rows = [row for row in rows_of(shown) if row[1]]
+    assert len({row[0] for row in rows}) == 3
+    assert sorted(row[1:] for row in rows) == [(n, f"Q{n}", "a\nb") for n in range(1, 20_001)]

@@ -4,9 +4,12 @@ import json
 
 from pyspark.sql import functions as F
 
+from placeloom.jobs.load import load_responses
 from placeloom.jobs.normalize import normalize_responses
 from placeloom.plans import presets
+from placeloom.plans.normalization import region_counts, unfetched_regions
 from placeloom.plans.spec import Country, Spec
+from placeloom.sources import responses as source
 from placeloom.sources.responses import bindings_of, read_response_files, scan_bindings
 from tests.helpers import RUN_TIME, assert_rows, csv_rows, frame, rows_of
 
@@ -59,3 +62,63 @@ def test_first_valid_binding_is_exported_and_everything_else_accounted_for(spark
     assert_rows(result.rejected_bindings, rejected)
     assert_rows(result.unusable_responses.select("body_text"), [("Too many requests",)])
     assert_rows(result.stage_counts, [(7, 3, 1, 4, 2, 1, 1), (8, 1, 0, 1, 0, 0, 1)])
+
+
+def test_a_repeated_run_replaces_all_its_outputs_and_no_other_run_s(spark, tmp_path):
+    valid, invalid = {"settlement": "Q5", "lat": "0", "lon": "1"}, {"settlement": "Q6"}
+
+    def normalize(run, *bodies):
+        rows = [(number, run, None, 1, 200, RUN_TIME, text) for number, text in enumerate(bodies)]
+        responses = frame(spark, rows, "query_responses")
+        return normalize_responses(responses, SPEC, str(tmp_path), RUN_TIME)
+
+    normalize(1, body(valid, invalid), "timed out")
+    normalize(2, body(valid, invalid), "timed out")
+    result = normalize(1, body())
+    assert_rows(result.stage_counts, [(1, 1, 0, 0, 0, 0, 0), (2, 2, 1, 2, 1, 0, 1)])
+    assert_rows(result.rejected_bindings.select("run_id"), [(2,)])
+    assert_rows(result.unusable_responses.select("run_id"), [(2,)])
+    assert [path.name for path in (tmp_path / "exports").glob("run_id=*")] == ["run_id=2"]
+
+
+def save(folder, bodies):
+    for name, text in bodies.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text)
+    return str(folder)
+
+
+def test_folders_tell_run_region_and_order(spark, tmp_path):
+    one, both = body({"settlement": "Q5"}), body({"settlement": "Q5"}, {"settlement": "Q6"})
+    bodies = {
+        "run=7/region=Q1/12.json": both,
+        "run=7/region=Q2/answer-3.json": one,
+        "run=7/region=Q 3%2F/20.json": "",
+        "run_8/region_Q1/page10.json": one,
+        "run_8/region_Q2/page10.json": one[:-1],
+        "run_8/page9.json": both,
+    }
+    store = str(tmp_path / "store")
+    loaded = load_responses(spark, save(tmp_path / "in", bodies), store)
+    assert_rows(region_counts(loaded), [(7, "Q1", 2, 2, 1), (7, "Q2", 1, 1, 1), (8, "Q1", 1, 1, 0)])
+    missing = unfetched_regions(loaded).select("run_id", "region_id", "last_response_id")
+    assert_rows(missing, [(7, "Q 3/", 20), (8, "Q2", 3)])
+
+    again = load_responses(spark, save(tmp_path / "run=7", {"2.json": f" {one}\r\n"}), store)
+    assert_rows(
+        source.describe_responses(again),
+        [
+            (2, 7, None, len(one) + 3, True, 1),
+            (1, 8, None, len(both), True, 2),
+            (2, 8, "Q1", len(one), True, 1),
+            (3, 8, "Q2", len(one) - 1, False, None),
+        ],
+    )
+
+
+def test_an_oversized_document_is_reported_and_stops_nothing(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(source, "MAX_BODY_BYTES", 40)
+    folder = save(tmp_path, {"1.json": body(), "2.json": body({"settlement": "Q5"})})
+    found = read_response_files(spark, folder).select("response_id", "body_text")
+    assert_rows(found, [(1, body()), (2, None)])
+    assert "too large to be read: 1" in caplog.text
