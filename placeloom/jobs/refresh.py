@@ -1,37 +1,49 @@
 """Keep a spec's export current as the graph is edited, recomputing only what an edit can reach."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeloom.errors import StorageError
 from placeloom.jobs.export import Export, write_export
-from placeloom.operators.changes import CHANGE_KIND, apply_edits, deciding_edits, differences
+from placeloom.operators.changes import (
+    CHANGE_KIND,
+    apply_edits,
+    apply_renames,
+    deciding_edits,
+    deciding_renames,
+    differences,
+)
 from placeloom.operators.graph import facts
-from placeloom.operators.joins import skew_join
+from placeloom.operators.joins import prefilter, skew_join
 from placeloom.plans.extraction import (
     ENTITY,
     NAME,
     NAME_ORDER,
+    about,
     build_records,
     country_part,
+    languages_read,
     properties_read,
 )
 from placeloom.plans.inheritance import (
-    hierarchy_properties,
     inherited_schema,
     inheriting_links,
+    reshaping_edits,
     resolve_inheritance,
+    upper_graph,
 )
 from placeloom.plans.spec import Spec
-from placeloom.sources.tables import FACT, Graph
+from placeloom.session import run_together
+from placeloom.sources.tables import FACT, SCHEMAS, Graph, literal_rows
 from placeloom.storage.commits import DELETED, CommitFolder, KeyedTable
 from placeloom.storage.files import child
 from placeloom.storage.scratch import materialize
-from placeloom.storage.sizing import save_measured
+from placeloom.storage.sizing import Measured, save_measured
 
-_FIRST = "initial"
 _LINK = ["p", "o"]
 
 
@@ -41,21 +53,30 @@ def _heirs(links: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     return skew_join(links, moved, _LINK, "left_semi").select("s")
 
 
+def _with_digest(distinct_rows: DataFrame) -> Measured:
+    return save_measured(distinct_rows, materialize, digest="hex(zeroifnull(bit_xor(xxhash64(*))))")
+
+
 class MaintainedExport:
     """The stored records of one spec, which after every refresh equal a fresh extraction.
 
     Beside the records it keeps what classes and units pass down. An entity's record depends only
-    on that and on its own facts, so a refresh looks at the edited entities and at those that
-    link to a class or unit whose inherited values changed. Labels are taken to be unchanged.
+    on that and on its own facts and labels, so a refresh looks at the edited entities and at those
+    that link to a class or unit whose inherited values changed. The hierarchies are traversed
+    again only if an edit concerns a class, a unit or something that contains another place.
+
+    A folder belongs to the spec that it was created with, and is refused for any other.
     """
 
     def __init__(self, spark: SparkSession, spec: Spec, folder: str):
         spec.reserve_columns([CHANGE_KIND])
-        self._spec = spec
+        self._spark, self._spec, self._first_tag = spark, spec, f"spec-{spec.fingerprint}"
         self._schema = f"{ENTITY} string, {NAME} string, {spec.schema}"
         self._records = KeyedTable(spark, child(folder, "records"), [ENTITY], self._schema)
         self._inherited = CommitFolder(spark, child(folder, "inherited"))
         self._changes = CommitFolder(spark, child(folder, "changes"))
+        if self._inherited.commits() and not self._inherited.has(self._first_tag):
+            raise StorageError(f"{folder} holds the export of another spec")
 
     def read(self) -> DataFrame:
         """The current records."""
@@ -68,35 +89,70 @@ class MaintainedExport:
     def create(self, graph: Graph) -> None:
         """Extract the records of the unedited graph, unless that was done before."""
         if not self._records.tags():
-            inherited = self._inherit(graph, _FIRST)
+            inherited = self._inherit(graph, self._first_tag)
             records = build_records(country_part(graph, self._spec), self._spec, inherited)
-            self._records.replace(records, _FIRST)
+            self._records.replace(records, self._first_tag)
 
-    def apply_changes(self, graph: Graph, changes: DataFrame, tag: str) -> DataFrame:
-        """Refresh for all ``changes`` that were made since the state in ``graph``."""
-        edits = materialize(deciding_edits(facts(changes, *properties_read(self._spec))))
-        edited = Graph(apply_edits(graph.triples, edits).select(*FACT), graph.labels)
-        return self.refresh(edited, edits, tag)
+    def apply_changes(
+        self, graph: Graph, changes: DataFrame | None = None, label_changes: DataFrame | None = None
+    ) -> DataFrame:
+        """Refresh for all edits of facts and labels that were made since the state in ``graph``.
 
-    def refresh(self, edited: Graph, edits: DataFrame, tag: str) -> DataFrame:
+        The edits themselves name the refresh. The same ones again return the same differences and
+        change nothing, while any further edit makes a new refresh.
+        """
+        if changes is None:
+            changes = literal_rows(self._spark, [], SCHEMAS["graph_changes"])
+        if label_changes is None:
+            label_changes = literal_rows(self._spark, [], SCHEMAS["label_changes"])
+        shown = label_changes.where(F.col("lang").isin(*languages_read(self._spec)))
+        edits, renames = run_together(
+            self._spark,
+            lambda: _with_digest(deciding_edits(facts(changes, *properties_read(self._spec)))),
+            lambda: _with_digest(deciding_renames(shown)),
+        )
+        tag = "-".join(f"{saved.rows}-{saved.metrics['digest']}" for saved in (edits, renames))
+        triples = apply_edits(graph.triples, edits.frame).select(*FACT)
+        edited = Graph(triples, apply_renames(graph.labels, renames.frame))
+        return self.refresh(edited, edits.frame, tag, renamed=renames.frame.select("id"))
+
+    def refresh(
+        self,
+        edited: Graph,
+        edits: DataFrame,
+        tag: str,
+        renamed: DataFrame | None = None,
+        look_up: Callable[[Measured], Graph] | None = None,
+    ) -> DataFrame:
         """Bring the records up to the ``edited`` graph and return what changed.
 
-        ``edits`` holds at least every fact that was added or removed since the last refresh.
+        ``edits`` holds at least every deciding edit since the last refresh, and ``renamed`` the ids
+        whose labels changed. ``look_up`` may offer a cheaper way than a scan to the part of the
+        edited graph that is about some entities.
+
         The differences are stored under ``tag`` before they are merged, so a repeated or resumed
         refresh with that tag returns the same differences and merges them once.
         """
         if not self._records.tags():
             raise StorageError("the export must be created before it can be refreshed")
         if not self._changes.has(tag):
-            self._changes.append(self._differences(edited, edits, tag), tag)
+            renamed = literal_rows(self._spark, [], "s string") if renamed is None else renamed
+            touched, inherited = self._reach(edited, edits, renamed.toDF("s").distinct(), tag)
+            part = (look_up or partial(about, edited))(touched)
+            stored = prefilter(self._records.read(), ENTITY, touched)
+            fresh = build_records(part, self._spec, inherited)
+            self._changes.append(differences(stored, fresh, [ENTITY]), tag)
         changes = self._changes.read(f"{CHANGE_KIND} string, {self._schema}", tag)
         is_removed = F.col(CHANGE_KIND) == "removed"
         self._records.merge(changes.withColumn(DELETED, is_removed).drop(CHANGE_KIND), tag)
         return changes.drop(*NAME_ORDER)
 
     def _inherit(self, graph: Graph, tag: str) -> DataFrame:
+        """What each link target passes down, with a row of nulls for one that passes nothing."""
         if not self._inherited.has(tag):
-            self._inherited.append(resolve_inheritance(graph, self._spec).values(), tag)
+            values = resolve_inheritance(graph, self._spec, whole_world=True).values()
+            targets = upper_graph(graph.triples, self._spec)
+            self._inherited.append(values.join(targets, _LINK, "full"), tag)
         return self._inherited.read(inherited_schema(self._spec), tag)
 
     def _inherited_by_records(self) -> DataFrame:
@@ -105,18 +161,16 @@ class MaintainedExport:
         tags = [commit.tag for commit in self._inherited.commits() if commit.tag in merged]
         return self._inherited.read(inherited_schema(self._spec), tags[-1])
 
-    def _differences(self, graph: Graph, edits: DataFrame, tag: str) -> DataFrame:
+    def _reach(
+        self, graph: Graph, edits: DataFrame, renamed: DataFrame, tag: str
+    ) -> tuple[Measured, DataFrame]:
+        """The entities whose records the edits may change, and the inherited values after them."""
         inherited = self._inherited_by_records()
-        touched = facts(edits, *properties_read(self._spec)).select("s")
-        if not facts(edits, *hierarchy_properties(self._spec)).isEmpty():
+        touched = facts(edits, *properties_read(self._spec)).select("s").union(renamed)
+        known = inherited.select(*_LINK)
+        renamed_above = renamed.join(known.selectExpr("o AS s"), "s", "left_semi")
+        if not reshaping_edits(edits, self._spec, known).union(renamed_above).isEmpty():
             before, inherited = inherited, self._inherit(graph, tag)
             links = facts(graph.triples, *inheriting_links(self._spec))
             touched = touched.union(_heirs(links, before, inherited))
-        ids = save_measured(touched.distinct())
-
-        def of_touched(rows: DataFrame, key: str) -> DataFrame:
-            return skew_join(rows, ids.reduced(lambda found: found.toDF(key)), key, "left_semi")
-
-        part = Graph(of_touched(graph.triples, "s"), of_touched(graph.labels, "id"))
-        fresh = build_records(part, self._spec, inherited)
-        return differences(of_touched(self._records.read(), ENTITY), fresh, [ENTITY])
+        return save_measured(touched.distinct()), inherited

@@ -33,7 +33,7 @@ class RegionalExport:
     The first run stores a plan: the numbered regions, what lies in them, and what the
     hierarchies pass down. Each wave then extracts the next regions and writes them with a ledger,
     empty regions included. A wave becomes visible as a whole; one that was cut off is done again,
-    and no finished work is.
+    and no finished work is. A folder that holds the plan of another spec is refused.
     """
 
     def __init__(self, spark: SparkSession, spec: Spec, output_dir: str):
@@ -43,6 +43,9 @@ class RegionalExport:
         self._spark, self._spec = spark, spec
         self._plan = CommitFolder(spark, child(output_dir, "plan"))
         self._waves = CommitFolder(spark, child(output_dir, "waves"))
+        self._plan_tag = f"spec-{spec.fingerprint}"
+        if self._plan.commits() and not self._plan.has(self._plan_tag):
+            raise StorageError(f"{output_dir} holds the export of another spec")
 
     def finished_regions(self) -> DataFrame:
         """The ledger: each finished region with its ``row_count``."""
@@ -60,7 +63,7 @@ class RegionalExport:
         """
         if waves < 1:
             raise SpecError(f"there must be at least one wave, got {waves}")
-        self._plan.commit("plan", partial(self._write_plan, graph))
+        self._plan.commit(self._plan_tag, partial(self._write_plan, graph))
         regions = self._part(self._plan, "regions", f"{_REGION_SCHEMA}, {ROW_NO} bigint")
         total, done = run_together(self._spark, regions.count, self.finished_regions().count)
         per_wave = max(math.ceil((total - done) / waves), 1)

@@ -6,9 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeloom.functions.columns import quoted
+from placeloom.functions.columns import names_where, quoted
 from placeloom.operators.ordering import keep_first
-from placeloom.sources.tables import FACT
+from placeloom.sources.tables import FACT, Graph
+from placeloom.storage.scratch import materialize
 
 CHANGE_KIND = "change_kind"
 EDIT_SCHEMA = "s string, p string, o string, changed_at timestamp, change_id bigint, holds boolean"
@@ -36,6 +37,27 @@ def apply_edits(triples: DataFrame, edits: DataFrame) -> DataFrame:
     return unedited.unionByName(edits.where("holds").drop("holds"), allowMissingColumns=True)
 
 
+def deciding_renames(label_changes: DataFrame) -> DataFrame:
+    """Each edited ``id`` and ``lang`` with its last edit, and the ``label`` that this leaves."""
+    edits = label_changes.where("change_kind IN ('set', 'remove')").selectExpr(
+        "id", "lang", "IF(change_kind = 'set', label, NULL) AS label", "changed_at", "change_id"
+    )
+    return keep_first(edits, ["id", "lang"], [F.desc("changed_at"), F.desc("change_id")])
+
+
+def apply_renames(labels: DataFrame, renames: DataFrame) -> DataFrame:
+    """The labels after ``deciding_renames``. Setting a null or empty label removes it."""
+    unedited = labels.join(renames.select("id", "lang"), ["id", "lang"], "left_anti")
+    return unedited.unionByName(renames.where("label != ''").select("id", "lang", "label"))
+
+
+def edited_graph(graph: Graph, changes: DataFrame, label_changes: DataFrame) -> Graph:
+    """The graph after edits of its facts and labels, which are settled once for all its readers."""
+    triples = apply_edits(graph.triples, materialize(deciding_edits(changes)))
+    labels = apply_renames(graph.labels, materialize(deciding_renames(label_changes)))
+    return Graph(triples.select(*FACT), labels)
+
+
 def graph_as_of(triples: DataFrame, changes: DataFrame, moment: datetime) -> DataFrame:
     """The distinct facts that held just before ``moment``, however late their edits arrived."""
     edits = deciding_edits(changes.where(F.col("changed_at") < moment))
@@ -68,3 +90,10 @@ def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     kind = F.when(F.isnull("_old"), "added").when(F.isnull("_new"), "removed").otherwise("changed")
     changed = both.where("NOT (_old <=> _new)").withColumn("_row", F.coalesce("_new", "_old"))
     return changed.select(*keys, kind.alias(CHANGE_KIND), "_row.*")
+
+
+def with_changed_columns(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The rows of ``new`` whose key ``old`` has too, with the names of the columns that differ."""
+    both = new.join(old.select(key, F.struct("*").alias("_old")), key)
+    differs = {name: ~F.col(quoted(name)).eqNullSafe(F.col("_old")[name]) for name in new.columns}
+    return both.select(*map(quoted, new.columns), names_where(differs).alias("changed_columns"))

@@ -12,7 +12,7 @@ from placeloom.operators import changes
 from placeloom.operators.records import EXPORT_DATE, present
 from placeloom.plans import presets
 from placeloom.queries import sql_parts as sql
-from placeloom.queries.extraction import settlements_sql
+from placeloom.queries.extraction import EXTRACT_COUNTRY_SQL, settlements_sql
 from placeloom.sinks.tables import write_table
 from placeloom.sources.tables import RECORD_COLUMNS, read_graph, read_table
 from placeloom.storage.scratch import scratch_path
@@ -122,7 +122,7 @@ def refresh_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     graph, edits = read_graph(spark, data_dir), read_table(spark, data_dir, "graph_changes")
     export = MaintainedExport(spark, spec, scratch_path(spark, "export"))
     export.create(graph)
-    changed = export.apply_changes(graph, edits, tag="2025-06")
+    changed = export.apply_changes(graph, edits)
     return changed.select("entity_id", changes.CHANGE_KIND, *spec.columns[1:])
 
 
@@ -144,3 +144,28 @@ REFRESH_EXTRACT_SQL = f"""
     SELECT entity_id, 'removed', * EXCLUDE (entity_id, export_date)
     FROM earlier WHERE entity_id NOT IN (SELECT entity_id FROM later)
 """
+
+_NAMES = ("name_cs", "name_en", "settlement_type", *[it.column for it in presets.CZECHIA.levels])
+
+
+def refresh_after_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store Czechia's export, update it after labels were edited, and return the changed names."""
+    graph, renames = read_graph(spark, data_dir), read_table(spark, data_dir, "label_changes")
+    export = MaintainedExport(spark, presets.CZECHIA, scratch_path(spark, "export"))
+    export.create(graph)
+    before = export.read()
+    changed = export.apply_changes(graph, label_changes=renames).select("entity_id", *_NAMES)
+    return changes.with_changed_columns(before, changed, "entity_id")
+
+
+_RENAMED_SQL = ", ".join(
+    f"IF(a.{name} IS DISTINCT FROM b.{name}, '{name}', NULL)" for name in _NAMES
+)
+REFRESH_AFTER_RENAMES_SQL = f"""
+    WITH a AS MATERIALIZED ({EXTRACT_COUNTRY_SQL}),
+    renamed AS MATERIALIZED {sql.edited_labels()},
+    b AS MATERIALIZED (WITH entity_labels AS (FROM renamed) {EXTRACT_COUNTRY_SQL})
+    SELECT entity_id, {", ".join(f"b.{name}" for name in _NAMES)},
+           concat_ws(',', {_RENAMED_SQL}) AS changed_columns
+    FROM a JOIN b USING (entity_id) WHERE changed_columns <> ''
+"""

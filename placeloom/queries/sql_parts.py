@@ -155,6 +155,19 @@ def edited_graph(condition: str = "true") -> str:
     )"""
 
 
+def edited_labels(condition: str = "true") -> str:
+    """The labels after the edits that meet a condition."""
+    return f"""(
+        SELECT id, lang, CASE WHEN e.change_kind IS NULL THEN old.label
+                              WHEN e.change_kind = 'set' THEN e.label END AS label
+        FROM entity_labels old FULL JOIN (
+            SELECT * FROM label_changes WHERE change_kind IN ('set', 'remove') AND {condition}
+            QUALIFY row_number() OVER (
+                PARTITION BY id, lang ORDER BY changed_at DESC, change_id DESC) = 1
+        ) e USING (id, lang)
+    )"""
+
+
 def distance(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
     """Great-circle kilometres."""
     return f"""(2 * 6371 * asin(least(1, sqrt(

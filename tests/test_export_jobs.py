@@ -12,7 +12,9 @@ from placeloom.jobs.all_specs import export_all_specs
 from placeloom.jobs.export import export_entities, write_report
 from placeloom.jobs.regions import RegionalExport
 from placeloom.plans import presets
+from placeloom.plans.extraction import extract
 from placeloom.plans.spec import Country, Field, Filters, Level, Spec
+from placeloom.plans.spec_table import SpecTablePlan
 from tests.crashes import crash_before_commit
 from tests.helpers import RUN_TIME, assert_rows, csv_rows, frame, graph_of, part_files
 
@@ -84,7 +86,8 @@ def test_export_replaces_an_earlier_one_but_an_empty_result_does_not(graph, tmp_
 def test_export_never_replaces_unrelated_files(graph, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(StorageError, match="notes.txt"):
-        export_entities(graph, replace(SPEC, output_name="."), str(tmp_path), RUN_TIME)
+        spec = replace(SPEC, output_name=tmp_path.name)
+        export_entities(graph, spec, str(tmp_path.parent), RUN_TIME)
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
@@ -139,6 +142,38 @@ def test_spec_without_rows_is_reported_and_stops_no_other(spark, graph, tmp_path
     with caplog.at_level(logging.WARNING):
         exports = export_all_specs(graph, frame(spark, rows, "extract_specs"), str(tmp_path))
     assert_rows(exports.row_counts, [("Q1", 3), ("Q404", 0)])
-    assert "Q404" in caplog.text
+    assert "without rows: 1" in caplog.text and "row_counts.parquet" in caplog.text
     written = csv_rows(tmp_path / "exports" / "spec_name=Q1")
     assert [row[0] for row in written] == ["entity_id", "Q6", "Q7", "Q5"]
+
+
+def test_every_declared_level_of_a_stored_spec_is_written(spark, graph, tmp_path):
+    levels = [{"level_no": 4, "property": "P131", "classes": ["Q21"]}]
+    row = {"spec_name": "deep", "country_id": "Q1", "lang": "cs", "root_types": ["Q515"]}
+    specs = frame(spark, [row | {"admin_levels": levels, "data_fields": []}], "extract_specs")
+    export_all_specs(graph, specs, str(tmp_path))
+    written = csv_rows(tmp_path / "exports")
+    assert [row[-1] for row in written] == ["admin_level_4", "Jih", "Cizina", "Sever"]
+
+
+def test_the_folder_of_a_regional_export_is_refused_for_another_spec(spark, graph, tmp_path):
+    RegionalExport(spark, BY_REGION, str(tmp_path)).run(graph, stop_after=0)
+    RegionalExport(spark, replace(BY_REGION, output_name="renamed.csv"), str(tmp_path))
+    with pytest.raises(StorageError, match="another spec"):
+        RegionalExport(spark, replace(BY_REGION, country=Country("Q2", "cs")), str(tmp_path))
+
+
+def test_a_position_selects_the_same_entities_in_one_column_two_or_a_stored_spec(spark):
+    points = {"none": ["garbage"], "some": ["0,0", "Point(1 9)", "Point(10 5e0)"]}
+    graph = graph_of(spark, {name: {"P17": "Q1", "P625": texts} for name, texts in points.items()})
+
+    def extracted(*columns):
+        spec = Spec(SPEC.country, (presets.ID, Field("position", "P625", columns, required=True)))
+        return extract(graph, spec, RUN_TIME).drop("export_date")
+
+    assert_rows(extracted("pos"), [("some", "Point(10 5e0)")])
+    assert_rows(extracted("north", "east"), [("some", 5.0, 10.0)])
+    fields = [{"field_name": "position", "property": "P625", "required": True}]
+    row = {"spec_name": "stored", "country_id": "Q1", "lang": "cs", "data_fields": fields}
+    cells = SpecTablePlan(frame(spark, [row], "extract_specs"), graph.triples).cells()
+    assert_rows(cells.select("entity_id", "latitude", "longitude"), [("some", 5.0, 10.0)])

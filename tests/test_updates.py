@@ -1,10 +1,13 @@
 """Stored tables stay right through repeated, stopped and resumed updates."""
 
+from dataclasses import replace
 from datetime import date
+from unittest import mock
 
 import pytest
 
 from placeloom.errors import StorageError
+from placeloom.jobs import refresh
 from placeloom.jobs.refresh import MaintainedExport
 from placeloom.jobs.register import SettlementRegister
 from placeloom.operators.changes import apply_edits, deciding_edits
@@ -69,14 +72,14 @@ def test_refresh_equals_a_fresh_extraction_wherever_it_was_stopped(spark, tmp_pa
     export = MaintainedExport(spark, SPEC, folder)
     export.create(graph)
     before = rows_of(export.read())
-    with crash_before_commit(f"store/{crash_in}/", "june"):
-        export.apply_changes(graph, changes, "june")
+    with crash_before_commit(f"store/{crash_in}/"):
+        export.apply_changes(graph, changes)
     assert_rows(export.read(), before)
 
     resumed = MaintainedExport(spark, SPEC, folder)
     for _ in range(2):
         assert_rows(
-            resumed.apply_changes(graph, changes, "june"),
+            resumed.apply_changes(graph, changes),
             [
                 ("changed", "moved_with_district", None, "south"),
                 ("added", "gains_a_root", None, None),
@@ -103,7 +106,46 @@ def test_deltas_that_outweigh_their_snapshot_bring_a_new_one(spark, tmp_path, mo
 def test_refresh_needs_a_created_export(spark, tmp_path):
     export = MaintainedExport(spark, SPEC, str(tmp_path))
     with pytest.raises(StorageError, match="created"):
-        export.apply_changes(graph_of(spark, {}), edits_of(spark, []), "june")
+        export.apply_changes(graph_of(spark, {}), edits_of(spark, []))
+
+
+def test_the_folder_of_an_export_is_refused_for_another_spec(spark, tmp_path):
+    MaintainedExport(spark, SPEC, str(tmp_path)).create(graph_of(spark, {"town": TOWN}))
+    with pytest.raises(StorageError, match="another spec"):
+        MaintainedExport(spark, replace(SPEC, country=Country("Q2", "cs")), str(tmp_path))
+
+
+def test_every_further_edit_counts_but_only_the_upper_graph_is_traversed_again(spark, tmp_path):
+    units = {"north": {"P31": "Q21"}, "south": {"P31": "Q21"}, "heath": {"P131": "south"}}
+    graph = graph_of(spark, units | {"a": TOWN | {"P131": "north"}, "b": TOWN | {"P131": "moor"}})
+    export, edits = MaintainedExport(spark, SPEC, str(tmp_path)), []
+    export.create(graph)
+
+    def traversals_for(*more):
+        edits.extend((len(edits) + 1, *edit) for edit in more)
+        spy = mock.Mock(wraps=refresh.resolve_inheritance)
+        with mock.patch.object(refresh, "resolve_inheritance", spy):
+            export.apply_changes(graph, edits_of(spark, edits))
+        return spy.call_count
+
+    newcomer = [("add", "c", link, value) for link, value in (TOWN | {"P131": "north"}).items()]
+    assert traversals_for(("remove", "a", "P131", "north"), ("add", "a", "P131", "moor")) == 0
+    assert traversals_for(("add", "b", "P1082", "4"), *newcomer) == 0
+    assert_rows(export.read(), [("a", None, None), ("b", 4, None), ("c", None, "north")])
+    assert traversals_for(("add", "a", "P131", "heath")) == 1
+    assert_rows(export.read(), [("a", None, "south"), ("b", 4, None), ("c", None, "north")])
+
+
+def test_renaming_a_unit_changes_the_records_below_it(spark, tmp_path):
+    units = {"north": {"P31": "Q21", "cs": "A"}, "south": {"P31": "Q21", "cs": "B", "en": "D"}}
+    graph = graph_of(spark, units | {"town": TOWN | {"P131": ["north", "south"]}})
+    export, renames = MaintainedExport(spark, SPEC, str(tmp_path)), []
+    export.create(graph)
+    steps = [("set", "north", "C", "B"), ("remove", "south", "X", "C"), ("set", "north", "", "D")]
+    for number, (kind, unit, label, shown) in enumerate(steps):
+        renames.append((number, RUN_TIME, RUN_TIME, kind, unit, "cs", label))
+        changed = export.apply_changes(graph, label_changes=frame(spark, renames, "label_changes"))
+        assert_rows(changed, [("changed", "town", None, shown)])
 
 
 def exports(spark, *rows):
