@@ -1,0 +1,46 @@
+"""Read and extend a Parquet folder as a bucketed table, so that joins need not shuffle it."""
+
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+from placeloom.storage.files import child, list_names, qualified, write_text
+
+_BUCKET_MARK = "_BUCKETS_"
+
+
+def bucket_count(spark: SparkSession, path: str, wanted: int) -> int:
+    """The number of buckets of a folder: ``wanted`` for a new one, 0 for one that has none."""
+    names = list_names(spark, path)
+    if not names:
+        write_text(spark, child(path, f"{_BUCKET_MARK}{wanted}"), "")
+        return wanted
+    marks = [name.removeprefix(_BUCKET_MARK) for name in names if name.startswith(_BUCKET_MARK)]
+    return int(marks[0]) if marks else 0
+
+
+@contextmanager
+def bucketed_table(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    partition_by: Sequence[str],
+    bucket_by: Sequence[str],
+    buckets: int,
+) -> Iterator[str]:
+    """A table name for the folder, for the length of a block. Spark knows buckets only by name."""
+    name = f"placeloom_{uuid.uuid4().hex}"
+    layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    if buckets:
+        layout += f" CLUSTERED BY ({', '.join(bucket_by)}) INTO {buckets} BUCKETS"
+    location = qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION '{location}'")
+    try:
+        if partition_by:
+            spark.catalog.recoverPartitions(name)
+        yield name
+    finally:
+        # The table is external, so this forgets the name and leaves the files.
+        spark.sql(f"DROP TABLE {name}")

@@ -1,9 +1,6 @@
 """Count edits per country and hour, to see which exports have gone stale."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,9 +8,10 @@ from placeloom.functions.dates import utc_hour
 from placeloom.operators.changes import real_edits
 from placeloom.operators.graph import facts
 from placeloom.operators.joins import skew_join
-from placeloom.session import shuffle_partitions
-from placeloom.storage.commits import KeyedTable
-from placeloom.storage.files import child
+from placeloom.session import run_together
+from placeloom.storage.commits import KeyedTable, read_parquet
+from placeloom.storage.files import child, list_names
+from placeloom.storage.scratch import materialize
 from placeloom.storage.sizing import save_measured
 from placeloom.streaming.runner import start_batches
 from placeloom.vocabulary import COUNTRY
@@ -26,28 +24,7 @@ _COUNTS = {
     "late_count": "received_at > changed_at + INTERVAL 1 HOUR",
 }
 _SCHEMA = "country_id string, hour_start timestamp, " + ", ".join(f"{n} bigint" for n in _COUNTS)
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-@contextmanager
-def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """A query keeps the settings that it starts with, so they need to hold only for its start.
-
-    The state goes to RocksDB on disk, unless the session has chosen a state store itself.
-    """
-    before = {key: spark.conf.get(key, None) for key in (_STATE_STORE, _PARTITIONS)}
-    spark.conf.set(_STATE_STORE, before[_STATE_STORE] or _ON_DISK)
-    spark.conf.set(_PARTITIONS, partitions or shuffle_partitions(spark))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+_SECONDS_PER_DAY = 86_400
 
 
 def _summed(rows: DataFrame) -> DataFrame:
@@ -58,27 +35,39 @@ class EditActivity:
     """Stored counts of additions, removals and edits delivered over an hour late.
 
     An edit counts once, in the UTC hour when it was made, for each country that its subject has
-    in ``triples``. A repeat may come at any time, so the stream's state keeps every edit's id.
+    in ``triples``. A repeat may come at any time, but it was made when its original was. The ids
+    seen so far are therefore stored by that day, a batch reads only its own days, and the stream
+    itself has no state.
     """
 
     def __init__(self, triples: DataFrame, folder: str):
         self._triples, self._folder = triples, folder
         self._counts = KeyedTable(triples.sparkSession, child(folder, "counts"), _KEYS, _SCHEMA)
 
-    def follow(
-        self, changes: DataFrame, interval: str | None = None, state_partitions: int | None = None
-    ) -> StreamingQuery:
-        """Count the stream of ``changes``, resuming if the job ran before.
-
-        The first run fixes the number of ``state_partitions``; one per core is a good choice.
-        """
-        once = real_edits(changes).drop("p", "o").dropDuplicates(["change_id"])
-        with _state_settings(changes.sparkSession, state_partitions):
-            return start_batches(once, self._folder, self.apply, interval)
+    def follow(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Count the stream of ``changes``, resuming if the job ran before."""
+        return start_batches(changes, self._folder, self.apply, interval)
+
+    def apply(self, batch: DataFrame, tag: str) -> None:
+        """Add the edits of one batch that no other batch has held."""
+        day = F.floor(F.unix_seconds("changed_at") / _SECONDS_PER_DAY)
+        once = real_edits(batch).drop("p", "o").dropDuplicates(["change_id"])
+        edits = save_measured(once.withColumn("day", day), materialize, days="collect_set(day)")
+        seen_path = child(self._folder, "seen")
+        days = {f"day={number}" for number in edits.metrics["days"]}
+        stored = days.intersection(list_names(batch.sparkSession, seen_path))
+        paths = [child(seen_path, name) for name in sorted(stored)]
+        seen = read_parquet(batch.sparkSession, paths, "change_id bigint, batch string")
+        # What an earlier attempt at this very batch has noted does not count as seen.
+        new = edits.frame.join(seen.where(F.col("batch") != tag), "change_id", "left_anti")
+        noted = new.select("change_id", F.lit(tag).alias("batch"), "day").hint("rebalance", "day")
+        run_together(
+            batch.sparkSession,
+            lambda: noted.write.parquet(seen_path, "append", ["day"]),
+            lambda: self._count(new, tag),
+        )
 
-    def apply(self, edits: DataFrame, tag: str) -> None:
-        """Add one batch of edits that were never counted before."""
-        # A replayed batch is computed in full too, since that is what commits the stream's state.
+    def _count(self, edits: DataFrame, tag: str) -> None:
         by_entity = save_measured(
             edits.groupBy("s", utc_hour(F.col("changed_at")).alias("hour_start")).agg(
                 *[F.expr(f"count_if({test}) AS {name}") for name, test in _COUNTS.items()]

@@ -1,30 +1,58 @@
 """Load dump files into a graph store as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from placeloom.functions.columns import all_of
 from placeloom.session import run_together
 from placeloom.sinks.tables import gather
 from placeloom.sources.graph_store import fact_order, malformed_lines, statements_of
 from placeloom.sources.ntriples import DEFAULT_NAMESPACES, Namespaces, loadable_lines
-from placeloom.sources.tables import SCHEMAS, Graph, literal_rows, read_table, table_path
+from placeloom.sources.tables import SCHEMAS, Graph, read_if_present, table_path
+from placeloom.storage.buckets import bucket_count, bucketed_table
 from placeloom.storage.commits import CommitFolder
-from placeloom.storage.files import child, exists
+from placeloom.storage.files import child
 from placeloom.storage.scratch import materialize
+from placeloom.storage.sizing import save_measured
 from placeloom.streaming.runner import start_batches
 
+STORE_BUCKETS = 4
+
+
+def unknown_rows(offered: DataFrame, stored: DataFrame, bucket_by: list[str]) -> DataFrame:
+    """The offered rows that a table lacks. If it has these buckets, only the offer is shuffled."""
+    # Spark would shuffle on every column that is tested for equality, so a range tests the others.
+    is_same = all_of(
+        stored[name] == offered[name]
+        if name in bucket_by
+        else stored[name].between(offered[name], offered[name])
+        for name in offered.columns
+    )
+    known = stored.join(offered, is_same, "left_semi")
+    return offered.join(known, offered.columns, "left_anti")
+
 
 class GrowingGraph:
     """A graph store, laid out like that of a batch load, that holds each fact and label once.
 
     A batch appends only what the store lacks. That also makes a replay harmless, even of a batch
     that was partly written, and keeps the graph out of the stream's state.
+
+    The tables are bucketed, so the store is never shuffled, and a batch reads only its own
+    properties and range of subjects. The first run fixes the number of ``buckets``, which is the
+    number of tasks that search the store. A store that a batch load began has no buckets.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, namespaces: Namespaces = DEFAULT_NAMESPACES
+        self,
+        spark: SparkSession,
+        folder: str,
+        namespaces: Namespaces = DEFAULT_NAMESPACES,
+        buckets: int = STORE_BUCKETS,
     ):
         self._spark, self._folder, self._namespaces = spark, folder, namespaces
+        self._buckets = buckets
         self._malformed = CommitFolder(spark, child(folder, "malformed_lines"))
 
     def follow(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -42,23 +70,28 @@ class GrowingGraph:
             lambda: self._malformed.append(malformed_lines(parsed), tag),
         )
 
-    def _stored(self, table: str) -> DataFrame:
-        if not exists(self._spark, table_path(self._folder, table)):
-            return literal_rows(self._spark, [], SCHEMAS[table])
-        return read_table(self._spark, self._folder, table)
-
     def _add_new(self, rows: DataFrame, table: str, partition_by: list[str]) -> None:
-        offered = rows.distinct()
-        # The store is first cut to the batch's rows, so a small batch never shuffles it.
-        known = self._stored(table).join(offered, rows.columns, "left_semi")
-        new = offered.join(known, rows.columns, "left_anti")
-        if partition_by:
-            new = gather(new, partition_by).sortWithinPartitions(*partition_by, fact_order())
-        new.write.parquet(table_path(self._folder, table), "append", partition_by)
+        spark, path, subject = rows.sparkSession, table_path(self._folder, table), rows.columns[0]
+        span = {"first": f"min({subject})", "last": f"max({subject})"}
+        folders = {column: f"collect_set({column})" for column in partition_by}
+        offered = save_measured(rows.distinct(), materialize, **span, **folders)
+        bucket_by = [name for name in rows.columns if name not in partition_by]
+        buckets = bucket_count(spark, path, self._buckets)
+        with bucketed_table(spark, path, SCHEMAS[table], partition_by, bucket_by, buckets) as name:
+            in_span = F.col(subject).between(offered.metrics["first"], offered.metrics["last"])
+            stored = spark.table(name).where(in_span)
+            for column in partition_by:
+                stored = stored.where(F.col(column).isin(list(offered.metrics[column])))
+            new = unknown_rows(offered.frame, stored, bucket_by)
+            new = new.repartition(buckets, *bucket_by) if buckets else gather(new, partition_by)
+            if partition_by:
+                new = new.sortWithinPartitions(*partition_by, fact_order())
+            new.select(*bucket_by, *partition_by).write.insertInto(name)
 
     def read(self) -> Graph:
         """The graph loaded so far."""
-        return Graph(self._stored("triples"), self._stored("entity_labels"))
+        tables = ("triples", "entity_labels")
+        return Graph(*[read_if_present(self._spark, self._folder, table) for table in tables])
 
     def malformed_lines(self) -> DataFrame:
         """The lines that were set aside, with their file's name."""

@@ -2,23 +2,25 @@
 
 import json
 import os
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
+from placeloom.jobs.load import load_dump_lines
 from placeloom.plans import presets
 from placeloom.plans.spec import Country, Spec
 from placeloom.session import run_together
 from placeloom.sources.tables import read_graph, read_table
 from placeloom.storage.files import exists
 from placeloom.storage.scratch import materialize
+from placeloom.streaming import dumps
 from placeloom.streaming.activity import EditActivity
 from placeloom.streaming.dumps import GrowingGraph
 from placeloom.streaming.edits import LiveExport, LiveGraph
 from placeloom.streaming.responses import FreshestRecords
 from placeloom.streaming.runner import replay_table, start_batches, watch_dump, watch_table
 from tests.crashes import crash_before_commit
-from tests.helpers import assert_rows, edits_of, frame, graph_of, rows_of
+from tests.helpers import assert_rows, edits_of, frame, graph_of, part_files, plan_of, rows_of
 
 
 class Inbox:
@@ -112,7 +114,7 @@ def test_edit_counts_once_however_often_and_late_it_comes(spark, edits, store):
 
     first = [(600, "add", "a", "P1", "x"), (1, "add", "b", "P1", "x")]
     edits.deliver(edits_of(spark, first + first))
-    assert "rocksdb" in drain().lastProgress.json
+    assert drain().lastProgress.stateOperators == []
     second = [*first, (59, "remove", "b", "P1", "x"), (2, "ping", "b", "", "")]
     edits.deliver(edits_of(spark, second))
     with crash_before_commit("batch-1"):
@@ -174,7 +176,7 @@ def test_fact_is_stored_once_even_if_a_later_file_repeats_it(spark, tmp_path, st
     fact = '<http://kg.example/entity/Q1> <http://kg.example/prop/direct/P1> "{}" .\n'.format
     label = '<http://kg.example/entity/Q1> <http://vocab.example/rdf-schema#label> "n"@en .\n'
     inbox = tmp_path / "inbox"
-    inbox.mkdir()
+    (inbox / "later").mkdir(parents=True)
 
     def drain():
         graph = GrowingGraph(spark, store)
@@ -184,11 +186,54 @@ def test_fact_is_stored_once_even_if_a_later_file_repeats_it(spark, tmp_path, st
     (inbox / "1.nt").write_text(fact("x") + fact("x") + label)
     drain()
     # Made up for the test: a file with a decades-old time stamp whose last line is cut off.
-    (inbox / "2.nt").write_text(fact("x") + fact("y") + label + "<http://kg.exa\n")
-    os.utime(inbox / "2.nt", (1, 1))
+    (inbox / "later/2.nt").write_text(fact("x") + fact("y") + label + "<http://kg.exa\n")
+    os.utime(inbox / "later/2.nt", (1, 1))
     with crash_before_commit("batch-1"):
         drain()
-    assert_rows(drain().malformed_lines(), [("2.nt", "<http://kg.exa")])
+    assert_rows(drain().malformed_lines(), [("later/2.nt", "<http://kg.exa")])
     stored = read_graph(spark, store)
     assert_rows(stored.triples, [("Q1", "P1", "x"), ("Q1", "P1", "y")])
     assert_rows(stored.labels, [("Q1", "en", "n")])
+
+
+def dump_lines(spark, *facts):
+    line = '<http://kg.example/entity/{}> <http://kg.example/prop/direct/{}> "{}" .'.format
+    rows = [("a.nt", line(*fact)) for fact in facts]
+    return frame(spark, rows, "file_name string, line_text string")
+
+
+def test_a_batch_does_not_shuffle_the_store(spark, store, as_if_large, monkeypatch):
+    first, second, plans = ("Q1", "P1", "x"), ("Q1", "P2", "x"), []
+    graph, lookup = GrowingGraph(spark, store, buckets=5), dumps.unknown_rows
+
+    def recording(offered, stored, bucket_by):
+        unknown = lookup(offered, stored, bucket_by)
+        plans.append(plan_of(unknown))
+        return unknown
+
+    graph.apply(dump_lines(spark, first), "one")
+    monkeypatch.setattr(dumps, "unknown_rows", recording)
+    graph.apply(dump_lines(spark, first, second), "two")
+    assert_rows(graph.read().triples, [first, second])
+    [plan] = [plan for plan in plans if "triples.parquet" in plan]
+    assert "Bucketed: true" in plan and "IN (P1,P2)" in plan.replace("P2,P1", "P1,P2")
+    assert not spark.catalog.listTables()
+
+
+def test_a_store_from_a_batch_load_can_be_followed(spark, store):
+    first, second = ("Q1", "P1", "x"), ("Q2", "P1", "x")
+    load_dump_lines(dump_lines(spark, first), store)
+    GrowingGraph(spark, store).apply(dump_lines(spark, first, second), "one")
+    assert_rows(read_graph(spark, store).triples, [first, second])
+
+
+def test_a_batch_reads_only_the_ids_seen_on_its_own_days(spark, store):
+    activity = EditActivity(graph_of(spark, {}).triples, store)
+    edit = edits_of(spark, [(1, "add", "a", "P1", "x")])
+    activity.apply(edit, "one")
+    # Made-up damage, which would fail any batch that opened the first day's ids.
+    for path in part_files(f"{store}/seen"):
+        path.write_bytes(b"unreadable")
+    next_day = edit.withColumn("changed_at", edit.changed_at + timedelta(days=1))
+    activity.apply(next_day.withColumn("change_id", edit.change_id + 1), "two")
+    assert_rows(activity.read().selectExpr("day(hour_start)", "add_count"), [(1, 1), (2, 1)])
