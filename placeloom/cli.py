@@ -4,17 +4,19 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from placeloom import __version__
 from placeloom.errors import PlaceloomError
 from placeloom.jobs.all_specs import export_all_specs
+from placeloom.jobs.archive import ExportArchive, History, backfill, extract_and_publish
 from placeloom.jobs.export import export_entities, write_report
-from placeloom.jobs.load import export_from_dump, load_dump, load_exports
+from placeloom.jobs.load import export_from_dump, load_dump, load_exports, load_responses
 from placeloom.jobs.normalize import normalize_responses
 from placeloom.jobs.publish import FORMATS, publish_formats
+from placeloom.jobs.quantities import export_population_trends, export_with_units
 from placeloom.jobs.refresh import MaintainedExport
 from placeloom.jobs.regions import RegionalExport
 from placeloom.jobs.register import SettlementRegister
@@ -26,14 +28,14 @@ from placeloom.plans.spec_file import load_spec
 from placeloom.queries.catalog import all_queries
 from placeloom.session import build_session
 from placeloom.sinks.tables import write_table
-from placeloom.sources.export_files import read_export_files, validate_files
+from placeloom.sources.export_files import split_folder, validate_files
 from placeloom.sources.ntriples import DEFAULT_NAMESPACES, Namespaces, audit_dump
 from placeloom.sources.responses import read_response_files
-from placeloom.sources.tables import read_graph, read_table
+from placeloom.sources.tables import read_graph, read_if_present, read_table
 from placeloom.storage.scratch import discard_scratch
 from placeloom.streaming.activity import EditActivity
-from placeloom.streaming.dumps import GrowingGraph
-from placeloom.streaming.edits import LiveExport, LiveGraph
+from placeloom.streaming.dumps import STORE_BUCKETS, GrowingGraph
+from placeloom.streaming.edits import SUBJECT_BUCKETS, LiveExport, LiveGraph
 from placeloom.streaming.responses import FreshestRecords
 from placeloom.streaming.runner import watch_dump, watch_table
 
@@ -81,8 +83,8 @@ def _load_dump(spark: SparkSession, options: Options) -> None:
 
 def _load_exports(spark: SparkSession, options: Options) -> None:
     """Combine a folder of old CSV exports into one typed table."""
-    files = read_export_files(spark, options.input, options.separator, options.null_text)
-    load_exports(files, options.output)
+    records = split_folder(spark, options.input, options.separator, options.null_text)
+    load_exports(records, options.output)
 
 
 def _audit_dump(spark: SparkSession, options: Options) -> None:
@@ -92,27 +94,62 @@ def _audit_dump(spark: SparkSession, options: Options) -> None:
 
 def _audit_exports(spark: SparkSession, options: Options) -> None:
     """Check each file in a folder of old CSV exports for faults."""
-    files = read_export_files(spark, options.input, options.separator, options.null_text)
-    named = files.select("file_id", "file_name").join(validate_files(files), "file_id")
-    write_table(named, options.output)
+    records = split_folder(spark, options.input, options.separator, options.null_text)
+    write_table(validate_files(records), options.output)
+
+
+def _load_answers(spark: SparkSession, options: Options) -> None:
+    """Add folders of saved SPARQL JSON answers to a table of responses."""
+    load_responses(spark, options.input, options.output, options.run_id)
 
 
 def _normalize(spark: SparkSession, options: Options) -> None:
-    """Clean a folder of saved SPARQL JSON answers into a CSV export."""
-    responses = read_response_files(spark, options.input)
+    """Clean folders of saved SPARQL JSON answers into one CSV export per run."""
+    responses = read_response_files(spark, options.input, options.run_id)
     normalize_responses(responses, options.spec, options.output, options.run_time)
 
 
+def _history(spark: SparkSession, options: Options) -> History:
+    edits = [read_if_present(spark, options.input, f"{of}_changes") for of in ("graph", "label")]
+    return History(read_graph(spark, options.input), *edits)
+
+
 def _refresh(spark: SparkSession, options: Options) -> None:
-    """Apply the data folder's graph edits to a stored export, and publish it as CSV."""
-    graph = read_graph(spark, options.input)
+    """Apply the data folder's edits of facts and labels to a stored export, and write it as CSV."""
+    history = _history(spark, options)
     export = MaintainedExport(spark, options.spec, options.output)
-    export.create(graph)
-    changes = read_table(spark, options.input, "graph_changes")
-    export.apply_changes(graph, changes, tag=f"{options.run_time:%Y%m%dT%H%M%S}")
+    export.create(history.graph)
+    export.apply_changes(history.graph, history.changes, history.label_changes)
     export.publish(options.output, options.run_time)
 
 
+def _release(spark: SparkSession, options: Options) -> None:
+    """Extract a spec, publish it in several formats, and add the run to an archive."""
+    graph, archive = read_graph(spark, options.input), options.archive or options.output
+    targets = options.formats, options.output, ExportArchive(spark, archive)
+    extract_and_publish(graph, options.spec, *targets, options.run_time)
+
+
+def _backfill(spark: SparkSession, options: Options) -> None:
+    """Rebuild a spec's exports of past dates from the data folder's edits, into an archive."""
+    archive = ExportArchive(spark, options.output)
+    backfill(_history(spark, options), options.spec, options.dates, archive)
+
+
+def _export_figures(spark: SparkSession, options: Options) -> None:
+    """Export a spec with its latest populations, and elevations and areas in common units."""
+    graph = read_graph(spark, options.input)
+    tables = [read_table(spark, options.input, n) for n in ("quantity_statements", "measure_units")]
+    export_with_units(graph, options.spec, *tables, options.output, options.run_time)
+
+
+def _trends(spark: SparkSession, options: Options) -> None:
+    """Store the dated populations of all places of a spec's types, with the change per year."""
+    triples = read_table(spark, options.input, "triples")
+    statements = read_table(spark, options.input, "quantity_statements")
+    export_population_trends(triples, options.spec, statements, options.output)
+
+
 def _publish(spark: SparkSession, options: Options) -> None:
     """Write each country's latest records in several formats."""
     records = current_records(read_table(spark, options.input, "place_records"))
@@ -133,7 +170,8 @@ def _sample(spark: SparkSession, options: Options) -> None:
 
 def _follow_dump(spark: SparkSession, options: Options) -> None:
     """Add N-Triples files to a graph store as they arrive."""
-    store = GrowingGraph(spark, options.output, _namespaces(options))
+    buckets = options.buckets or STORE_BUCKETS
+    store = GrowingGraph(spark, options.output, _namespaces(options), buckets)
     store.follow(watch_dump(spark, options.input), options.interval).awaitTermination()
 
 
@@ -152,7 +190,8 @@ def _follow_graph(spark: SparkSession, options: Options) -> None:
 
 def _follow_export(spark: SparkSession, options: Options) -> None:
     """Keep a spec's records current as Parquet files of edits arrive."""
-    export = LiveExport(read_graph(spark, options.graph), options.spec, options.output)
+    buckets = options.buckets or SUBJECT_BUCKETS
+    export = LiveExport(read_graph(spark, options.graph), options.spec, options.output, buckets)
     export.follow(_edits(spark, options), options.interval).awaitTermination()
 
 
@@ -185,25 +224,34 @@ def _names(text: str) -> list[str]:
     return [name.strip() for name in text.split(",")]
 
 
+def _dates(text: str) -> list[date]:
+    return [date.fromisoformat(day) for day in _names(text)]
+
+
 _IRIS = ("--entity-iri", "--fact-iri", "--label-iri")
 _JOBS: dict[str, tuple[Callable[[SparkSession, Options], None], Sequence[str]]] = {
     "export": (_export, ("--spec", "--run-time", "--fields", "--limit", "--report")),
     "export-regions": (_export_regions, ("--spec", "--waves")),
     "export-all": (_export_all, ()),
     "export-dump": (_export_dump, ("--spec", "--run-time", *_IRIS)),
+    "export-figures": (_export_figures, ("--spec", "--run-time")),
+    "trends": (_trends, ("--spec",)),
+    "release": (_release, ("--spec", "--run-time", "--formats", "--archive")),
+    "backfill": (_backfill, ("--spec", "--dates")),
+    "load-answers": (_load_answers, ("--run-id",)),
     "load-dump": (_load_dump, _IRIS),
     "load-exports": (_load_exports, ("--separator", "--null-text")),
     "audit-dump": (_audit_dump, _IRIS),
     "audit-exports": (_audit_exports, ("--separator", "--null-text")),
-    "normalize": (_normalize, ("--spec", "--run-time")),
+    "normalize": (_normalize, ("--spec", "--run-time", "--run-id")),
     "refresh": (_refresh, ("--spec", "--run-time")),
     "publish": (_publish, ("--formats",)),
     "register": (_register, ()),
     "sample": (_sample, ("--fraction",)),
-    "follow-dump": (_follow_dump, ("--interval", *_IRIS)),
+    "follow-dump": (_follow_dump, ("--interval", "--buckets", *_IRIS)),
     "follow-responses": (_follow_responses, ("--interval", "--spec")),
     "follow-graph": (_follow_graph, ("--interval", "--graph")),
-    "follow-export": (_follow_export, ("--interval", "--graph", "--spec")),
+    "follow-export": (_follow_export, ("--interval", "--graph", "--spec", "--buckets")),
     "follow-activity": (_follow_activity, ("--interval", "--graph")),
     "query": (_query, ("--name",)),
 }
@@ -227,6 +275,10 @@ def _option_settings() -> dict[str, dict]:
         "--separator": {"default": ",", "choices": [",", ";"], "help": "the files' separator"},
         "--null-text": {"default": "", "help": "the files' mark for a missing value"},
         "--formats": {"type": _names, "default": ["csv"], "help": f"any of {','.join(FORMATS)}"},
+        "--archive": {"help": "the data folder of all exports (default: the output folder)"},
+        "--dates": {"type": _dates, "required": True, "help": "ISO dates, separated by commas"},
+        "--run-id": {"type": int, "default": 1, "help": "the run of files outside a run's folder"},
+        "--buckets": {"type": int, "help": "into how many parts a new store is divided"},
         "--fraction": {"type": float, "default": 0.1, "help": "the share of entities to draw"},
         "--graph": {"required": True, "help": "the data folder with the graph before any edit"},
         "--interval": {"help": "keep running, with a batch this often (default: stop when done)"},

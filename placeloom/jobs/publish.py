@@ -12,13 +12,13 @@ from placeloom.functions.columns import exact_sum
 from placeloom.operators.records import EXPORT_DATE
 from placeloom.session import run_together
 from placeloom.sinks.csv import CsvFormat, read_csv, write_csv
-from placeloom.sinks.json import write_json
+from placeloom.sinks.json import as_features, read_geojson, write_json
 from placeloom.sinks.tables import gather, replace_output, write_table
 from placeloom.sources.tables import RECORD_COLUMNS, table_path
-from placeloom.storage.files import child
+from placeloom.storage.files import child, decoded_path
 from placeloom.storage.scratch import materialize
 
-FORMATS = ("csv", "json", "parquet")
+FORMATS = ("csv", "csv.gz", "json", "parquet", "geojson")
 OUTPUT_NAME = "output_name"
 
 
@@ -26,9 +26,14 @@ def _publish(records: DataFrame, output_dir: str, file_format: str) -> DataFrame
     spark, path = records.sparkSession, child(output_dir, file_format)
     named = records.withColumn(OUTPUT_NAME, F.concat(F.lower("iso_code"), F.lit(f".{file_format}")))
     layout = {"partition_by": [OUTPUT_NAME], "keep_others": True}
-    if file_format == "csv":
-        write_csv(named, path, refuse_empty=False, **layout)
+    if file_format in ("csv", "csv.gz"):
+        csv_format = CsvFormat(compression="none" if file_format == "csv" else "gzip")
+        write_csv(named, path, csv_format, refuse_empty=False, **layout)
         return read_csv(spark, path, named.schema)
+    if file_format == "geojson":
+        write_json(as_features(named, OUTPUT_NAME), path, compression="none", **layout)
+        features = read_geojson(spark, path, OUTPUT_NAME).drop("geometry_type")
+        return features.withColumnsRenamed({"x": "longitude", "y": "latitude"})
     if file_format == "json":
         write_json(named, path, **layout)
     else:
@@ -36,17 +41,23 @@ def _publish(records: DataFrame, output_dir: str, file_format: str) -> DataFrame
     return spark.read.schema(named.schema).format(file_format).load(path)
 
 
+def checked_formats(formats: Sequence[str]) -> list[str]:
+    """The formats without repeats, if there are some and all are known."""
+    if not formats or not set(formats) <= set(FORMATS):
+        raise SpecError(f"formats must be among {', '.join(FORMATS)}, got {list(formats)}")
+    return list(dict.fromkeys(formats))
+
+
 def publish_formats(
     records: DataFrame, output_dir: str, formats: Sequence[str] = ("csv",)
 ) -> dict[str, DataFrame]:
     """Write each country in each format, and return per format what is now published.
 
     Country ``XA`` goes to ``csv/output_name=xa.csv`` and so on. Its earlier outputs are
-    replaced; those of countries that have no rows in ``records`` stay.
+    replaced; those of countries that have no rows in ``records`` stay. GeoJSON holds only the id,
+    country, name, type, population and position.
     """
-    formats = list(dict.fromkeys(formats))
-    if not formats or not set(formats) <= set(FORMATS):
-        raise SpecError(f"formats must be among {', '.join(FORMATS)}, got {formats}")
+    formats = checked_formats(formats)
     gathered = gather(records, ["iso_code"])
     shared = materialize(gathered) if len(formats) > 1 else gathered
     writes = [partial(_publish, shared, output_dir, file_format) for file_format in formats]
@@ -57,7 +68,7 @@ def measure_copies(published: Mapping[str, DataFrame]) -> DataFrame:
     """Totals of every published output; a country's copies agree if their totals do."""
     copies = [copy.withColumn("file_format", F.lit(name)) for name, copy in published.items()]
     return (
-        reduce(lambda left, right: left.unionByName(right), copies)
+        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), copies)
         .groupBy(F.expr("coalesce(iso_code, '') AS iso_code"), "file_format", OUTPUT_NAME)
         .agg(
             F.count("*").alias("row_count"),
@@ -84,7 +95,7 @@ def _measure_exports(spark: SparkSession, path: str, columns: Sequence[str]) ->
         F.max("column_count").alias("column_count"),
         F.count("*").alias("file_count"),
         F.sum("file_size").alias("byte_count"),
-        F.url_decode(F.replace(folder_uri, F.lit("+"), F.lit("%2B"))).alias("output_path"),
+        decoded_path(folder_uri).alias("output_path"),
     )
 
 

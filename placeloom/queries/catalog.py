@@ -7,7 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from placeloom.queries import (
+    archive,
     extraction,
+    figures,
     graph_quality,
     graph_steps,
     history,
@@ -26,6 +28,8 @@ _MODULES = (
     graph_steps,
     graph_quality,
     places,
+    figures,
+    archive,
     history,
     streams,
 )

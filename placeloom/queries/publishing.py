@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeloom.functions.values import text_or_mark, to_number
-from placeloom.jobs.publish import FORMATS, measure_copies, publish_formats, publish_with_manifest
+from placeloom.jobs.publish import measure_copies, publish_formats, publish_with_manifest
 from placeloom.operators import profile, records
 from placeloom.operators.ordering import first_rows, number_rows
 from placeloom.queries import sql_parts as sql
@@ -71,7 +71,8 @@ WRITE_JSON_SQL = f"""
 def write_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each country as CSV, JSON and Parquet, and measure the three copies."""
     output_dir = scratch_path(spark, "published")
-    return measure_copies(publish_formats(read_current(spark, data_dir), output_dir, FORMATS))
+    formats = ["csv", "json", "parquet"]
+    return measure_copies(publish_formats(read_current(spark, data_dir), output_dir, formats))
 
 
 WRITE_FORMATS_SQL = f"""

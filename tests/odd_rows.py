@@ -211,7 +211,52 @@ def _extract_specs(draw: random.Random) -> list[dict]:
     ]
 
 
+def _label_changes(draw: random.Random) -> list[dict]:
+    moments = [datetime(2025, 6, day, tzinfo=UTC) for day in (2, 3, 10, 30)]
+    return [
+        {
+            "change_id": -number,
+            "changed_at": draw.choice(moments),
+            "received_at": draw.choice(moments),
+            "change_kind": draw.choice(["set", "set", "remove", "alias"]),
+            "id": draw.choice(PLACES),
+            "lang": draw.choice(["cs", "en", "de"]),
+            "label": draw.choice([None, *TEXTS]),
+        }
+        for number in range(1, 200)
+    ]
+
+
+_UNITS = {"U1": ("length", 0.0), "U2": ("area", 1e300), "U3": ("length", None), "U4": (None, 2.0)}
+_UNITS |= {"U5": ("length", 0.5), "U6": ("area", 1e4), "U7": ("area", math.nan)}
+
+
+def _measure_units(draw: random.Random) -> list[dict]:
+    return [
+        {"unit_id": unit, "dimension": dimension, "si_factor": size}
+        for unit, (dimension, size) in _UNITS.items()
+    ]
+
+
+def _quantity_statements(draw: random.Random) -> list[dict]:
+    return [
+        {
+            "statement_id": -number,
+            "s": draw.choice(PLACES),
+            "p": draw.choice(["P1082", "P2044", "P2046"]),
+            "amount": draw.choice(NUMBERS),
+            "unit_id": draw.choice([None, None, "unlisted", *_UNITS]),
+            "statement_rank": draw.choice(["preferred", *["normal"] * 4, "deprecated", "Normal"]),
+            "as_of": draw.choice([None, date(1900, 1, 1), date(2020, 2, 29), date(2021, 3, 1)]),
+        }
+        for number in range(1, 900)
+    ]
+
+
 _MAKERS = {
+    "label_changes": _label_changes,
+    "measure_units": _measure_units,
+    "quantity_statements": _quantity_statements,
     "triples": _triples,
     "entity_labels": _entity_labels,
     "graph_changes": _graph_changes,
@@ -220,7 +265,7 @@ _MAKERS = {
     "place_records": _place_records,
     "extract_specs": _extract_specs,
 }
-_MAY_REPEAT = ("triples", "entity_labels", "graph_changes", "query_responses")
+_NEVER_REPEAT = ("dump_lines", "place_records", "export_files", "extract_specs", "measure_units")
 
 
 def mix_in_odd_rows(source: Path, target: Path, seed: int = 1) -> None:
@@ -229,7 +274,7 @@ def mix_in_odd_rows(source: Path, target: Path, seed: int = 1) -> None:
     for name in SCHEMAS:
         table = pq.read_table(source / f"{name}.parquet")
         rows = _MAKERS[name](draw) if name in _MAKERS else []
-        if name in _MAY_REPEAT:
+        if name not in _NEVER_REPEAT:
             rows += draw.sample(rows, len(rows) // 5)
         mixed = pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)])
         pq.write_table(mixed, target / f"{name}.parquet")

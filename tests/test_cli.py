@@ -62,6 +62,10 @@ def test_listing_and_checking(capsys):
         (["refresh", "--spec", "british_towns"], "gb_towns.csv"),
         (["publish", "--formats", "json,parquet"], "json"),
         (["register"], "."),
+        (["release", "--spec", "british_towns", "--formats", "csv.gz"], "place_records.parquet"),
+        (["backfill", "--spec", "british_towns", "--dates", "2025-06-10"], "place_records.parquet"),
+        (["export-figures", "--spec", "british_towns"], "gb_towns.csv"),
+        (["trends", "--spec", "czechia"], "."),
         (["sample", "--fraction", "0.5"], "triples.parquet"),
         (["query", "--name", "missing_counts"], "."),
     ],
@@ -82,6 +86,7 @@ ANSWER = '{"results": {"bindings": [{"settlement": {"value": "Q1"}}]}}'
         (["load-dump", "--entity-iri", "urn:"], FACT, "triples.parquet/p=P17"),
         (["export-dump", "--entity-iri", "urn:", "--spec"], FACT, "mine.csv"),
         (["normalize", "--spec"], ANSWER, "exports/run_id=1"),
+        (["load-answers", "--run-id", "4"], ANSWER, "query_responses.parquet/run_id=4"),
         (["load-exports", "--separator", ";"], "entity_id;name_local\nQ1;x", "records.parquet"),
         (["audit-dump"], FACT, "."),
         (["audit-exports"], "entity_id\nQ1", "."),

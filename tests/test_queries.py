@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from placeloom.plans import inheritance
 from placeloom.queries.catalog import all_queries
 from tests.helpers import assert_rows, plan_of, session_settings
 
@@ -54,11 +55,17 @@ def test_result_is_the_same_without_broadcasts(spark, data_dir, duck, as_if_larg
 
 
 @pytest.mark.parametrize("name", ["extract_class_list_levels", "extract_resume_regions"])
-def test_result_is_the_same_behind_a_bloom_filter(spark, data_dir, duck, name):
+def test_result_is_the_same_if_only_tiny_tables_are_broadcast(spark, data_dir, duck, name):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         check(QUERIES[name].run(spark, data_dir), duck, name)
 
 
+def test_result_is_the_same_from_the_country_s_own_containers(spark, data_dir, duck, monkeypatch):
+    monkeypatch.setattr(inheritance, "MANY_LINKS", 0)
+    monkeypatch.setattr(inheritance, "MANY_LINKS_PER_MEMBER", 0)
+    check(QUERIES["extract_entities"].run(spark, data_dir), duck, "extract_entities")
+
+
 @pytest.mark.parametrize("name", ["coerce_values", "graph_as_of", "stream_change_counts"])
 def test_result_is_the_same_in_another_time_zone_and_without_ansi(spark, data_dir, duck, name):
     settings = {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.ansi.enabled": "false"}
