@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.functions.columns import quoted, using
+from placeloom.session import switched_on
 from placeloom.storage.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -92,10 +93,5 @@ def keep_rows(docs: DataFrame, decisions: DataFrame, id_column: str, text_column
 
 def materialize_and_release(frame: DataFrame) -> DataFrame:
     """Compute a frame into the shared folder, and let Spark free its shuffle files at once."""
-    settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with switched_on(frame.sparkSession, _SHUFFLE_CLEANUP):
         return materialize(frame)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)

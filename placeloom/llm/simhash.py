@@ -113,7 +113,7 @@ def _tiles(cells: DataFrame, tile_points: int) -> DataFrame:
     crowded = save_measured(sizes.where("strips > 2"), materialize)
     own = F.pmod(F.xxhash64("fingerprint"), F.col("strips"))
     others = F.array_remove(F.sequence(F.lit(0), F.col("strips") - 1), own)
-    pairs = F.transform(others, lambda to: F.xxhash64("cell", F.least(own, to), F.greatest(own, to)))
+    pairs = F.transform(others, lambda other: F.xxhash64("cell", F.sort_array(F.array(own, other))))
     tile = F.explode(F.coalesce(pairs, F.array("cell"))).alias("tile")
     return skew_join(cells, crowded, "cell", "left").select(tile, "fingerprint", "point")
 

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from placeloom.llm.frames import with_fields
-from placeloom.storage.files import child, locate
+from placeloom.storage.files import child, write_bytes
 from placeloom.storage.scratch import shared_folder
 
 SLICE_SIZE = 2 << 20
@@ -35,12 +35,7 @@ def ship_library(spark: SparkSession) -> None:
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     shared_folder(spark)
     path = child(context.getCheckpointDir(), _ARCHIVE)
-    file_system, location = locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
+    write_bytes(spark, path, content.getvalue())
     context.addPyFile(path)
 
 

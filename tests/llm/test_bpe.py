@@ -14,7 +14,7 @@ from placeloom.llm.vocabulary import read_pieces, vocabulary_path
 from tests.helpers import assert_rows, frame
 from tests.llm.corpora import AWKWARD_ROWS, documents
 
-FRAGMENTS = ["a", "aa", "the", "'s", "'LL", " ", "  ", "\n", "\x1c", "\x85", "é", "漢", "🙂", "7", "²"]
+FRAGMENTS = [*"a aa the 's 'LL é 漢 🙂 7 ²".split(), " ", "  ", "\n", "\x1c", "\x85"]
 
 
 def test_the_queue_orders_like_a_heap_while_it_is_refilled():
@@ -67,7 +67,8 @@ def test_tables_are_encoded_and_decoded(spark, tokenizer, library_encoding):
 
 
 def test_unknown_ids_decode_to_null(spark, tokenizer):
-    cases = [(None, b""), ([], b""), ([64], b"a"), ([64, None], None), ([-1], None), ([10**6], None)]
+    cases = [(None, b""), ([], b""), ([64], b"a")]
+    cases += [([64, None], None), ([-1], None), ([10**6], None)]
     ids = frame(spark, [case[:1] for case in cases], "token_ids array<int>")
     assert_rows(bpe.decode(ids, tokenizer), cases)
 

@@ -32,7 +32,7 @@ def labels_of(text: str) -> set[str]:
         ("GNU Affero General Public License", {"agpl", "gpl"}),
         ("Licensed under CC BY-NC-SA 4.0.", {"cc-by", "cc-by-nc-sa"}),
         ("https://creativecommons.org/licenses/by-nc-nd/3.0/", {"cc-by-nc-nd"}),
-        ("the 3-clause BSD license, or the\nMozilla Public\nLicense 2.0", {"bsd-3-clause", "mpl-2.0"}),
+        ("3-clause BSD license, or Mozilla Public\nLicense 2.0", {"bsd-3-clause", "mpl-2.0"}),
         ("Tous droits réservés.", {"reserved"}),
         ("Er kam mit dem Zug. The general public liked the apache helicopter.", set()),
         ("a permit license, acc by, all rights reservedé", set()),

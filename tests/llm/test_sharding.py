@@ -14,7 +14,8 @@ from tests.helpers import frame, plan_of, rows_of
 
 def draws(spark, marked: int, unmarked: int, taken: int, repeats: int) -> np.ndarray:
     counts = [F.lit(value).cast("bigint") for value in (marked, unmarked, taken)]
-    return np.array(rows_of(spark.range(repeats).select(hypergeometric(*counts, F.col("id")))))[:, 0]
+    drawn = spark.range(repeats).select(hypergeometric(*counts, F.col("id")))
+    return np.array(rows_of(drawn))[:, 0]
 
 
 def test_draws_follow_the_hypergeometric_distribution(spark):
@@ -60,9 +61,10 @@ def test_neither_shard_nor_slot_remembers_the_input_order(spark, as_if_large):
     result = shuffle_into_shards(spark.range(0, 20_000, 1, 10), 10, task_rows=500)
     ids, shard, slot = np.array(sorted(rows_of(result))).T
     assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)
-    for left, right in [(ids // 2_000, shard), (ids // 2_000, slot // 200), (shard, np.roll(shard, 1))]:
+    sender = ids // 2_000
+    for left, right in [(sender, shard), (sender, slot // 200), (shard, np.roll(shard, 1))]:
         table = np.bincount(10 * left + right, minlength=100)
-        # Chi-square with 81 degrees of freedom. Dealing rows out in turn would fall below the range.
+        # Chi-square with 81 degrees of freedom. Dealing rows out in turn would fall below this.
         assert 45 < ((table - 200) ** 2 / 200).sum() < 130
 
 
