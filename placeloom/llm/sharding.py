@@ -18,6 +18,7 @@ from placeloom.errors import SpecError
 from placeloom.functions.columns import using
 from placeloom.llm.frames import running_totals, unused_name, with_fields
 from placeloom.operators.joins import skew_join
+from placeloom.sinks.tables import replace_output
 from placeloom.storage.scratch import materialize
 from placeloom.storage.sizing import save_measured
 
@@ -161,3 +162,11 @@ def shuffle_into_shards(
     placed = skew_join(routed, offsets, ["shard", "lane"]).select("row", address.alias("address"))
     unpacked = placed.select("row.*", F.col("address").alias(holder))
     return with_fields(unpacked, F.col(holder), ["shard", "slot"]).drop(holder)
+
+
+def write_shards(placed: DataFrame, path: str) -> None:
+    """Store the result of ``shuffle_into_shards`` as Parquet, in a folder for each shard.
+
+    A file holds whole runs of consecutive slots in their order, so it can be read as it is.
+    """
+    replace_output(placed.sortWithinPartitions("shard", "slot"), path, "parquet", ["shard"])

@@ -1,6 +1,7 @@
 """Run Python over texts in Spark tasks, a bounded number of bytes at a time."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
@@ -19,6 +20,15 @@ from placeloom.storage.scratch import shared_folder
 
 SLICE_SIZE = 2 << 20
 _ARCHIVE = "placeloom-workers.zip"
+_SHIPPING = threading.Lock()
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    return content.getvalue()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -27,16 +37,12 @@ def ship_library(spark: SparkSession) -> None:
     A library that runs from an archive came with ``--py-files`` and is there already.
     """
     context, package = spark.sparkContext, Path(__file__).parents[1]
-    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    shared_folder(spark)
-    path = child(context.getCheckpointDir(), _ARCHIVE)
-    write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
+    with _SHIPPING:
+        if package.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            shared_folder(spark)
+            path = child(context.getCheckpointDir(), _ARCHIVE)
+            write_bytes(spark, path, _zipped(package))
+            context.addPyFile(path)
 
 
 def slices(batch: pa.RecordBatch, size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:

@@ -4,12 +4,18 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from placeloom.errors import SpecError
-from placeloom.llm.sharding import communication_matrix, hypergeometric, shuffle_into_shards
-from tests.helpers import frame, plan_of, rows_of
+from placeloom.llm.sharding import (
+    communication_matrix,
+    hypergeometric,
+    shuffle_into_shards,
+    write_shards,
+)
+from tests.helpers import frame, part_files, plan_of, rows_of
 
 
 def draws(spark, marked: int, unmarked: int, taken: int, repeats: int) -> np.ndarray:
@@ -75,6 +81,14 @@ def test_the_seed_decides_the_order(spark):
     assert order(1) == order(1) != order(2)
 
 
+def test_each_shard_is_written_to_its_own_folder_in_slot_order(spark, tmp_path):
+    write_shards(shuffle_into_shards(spark.range(90), 3, task_rows=8), str(tmp_path / "out"))
+    for shard in range(3):
+        files = part_files(tmp_path / "out" / f"shard={shard}")
+        slots = [pq.ParquetFile(file).read()["slot"].to_pylist() for file in files]
+        assert slots == list(map(sorted, slots)) and sorted(sum(slots, [])) == list(range(30))
+
+
 def test_there_must_be_a_shard(spark):
     with pytest.raises(SpecError):
         shuffle_into_shards(spark.range(3), 0)
