@@ -6,7 +6,8 @@ The probabilities are fitted by expectation-maximisation over all labelled docum
 
 Texts are reduced to their lower-cased runs of letters, each after one space. No piece reaches
 across such a space, so a text's likelihood is the product of its words', and the lattice of a
-word is summed once however often the word occurs.
+word is summed once however often the word occurs. A run of more than ``LONGEST_WORD`` bytes is read
+as several words, which bounds the size of a lattice.
 """
 
 from collections.abc import Iterator, Sequence
@@ -32,10 +33,12 @@ ITERATIONS = 3
 SMOOTHING = 0.01
 # Bounds the model, which is broadcast and has one number per language and piece.
 MAX_LANGUAGES = 500
+LONGEST_WORD = 512
 
 _SLICE_BYTES = 12 << 20
 _LATTICE_CELLS = 400_000
 _FOLD = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256)).lower()
+_OVERLONG = regex.compile(rb"[^ ]{%d}[\x80-\xBF]{0,3}" % LONGEST_WORD)
 _LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
 
@@ -56,13 +59,19 @@ def _spelling(token: bytes) -> bytes:
     return "".join([f" {run}" for run in runs]).lower().encode()
 
 
+def _split(folded: list[bytes]) -> pa.ListArray:
+    return pc.ascii_split_whitespace(pa.array(folded, pa.binary()).view(pa.string()))
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words of some texts, and for each occurrence which word it is and in which text.
 
     A token without a letter becomes the empty word, which has probability 1 in every language.
     """
-    folded = pa.array([text.translate(_FOLD) for text in texts.to_pylist()], pa.binary())
-    tokens = pc.ascii_split_whitespace(folded.view(pa.string()))
+    folded = [text.translate(_FOLD) for text in texts.to_pylist()]
+    tokens = _split(folded)
+    if pc.any(pc.greater(pc.binary_length(tokens.flatten()), LONGEST_WORD)).as_py():
+        tokens = _split([_OVERLONG.sub(rb"\g<0> ", text) for text in folded])
     coded = tokens.flatten().view(pa.binary()).dictionary_encode()
     words = pa.array(map(_spelling, coded.dictionary.to_pylist()), pa.binary())
     return words, coded.indices.to_numpy(), pc.list_parent_indices(tokens).to_numpy()

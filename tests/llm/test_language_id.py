@@ -65,6 +65,11 @@ def test_a_long_text_is_judged_as_a_whole(spark, language_model):
     assert_rows(found.drop("text"), [(0, "bb", 1.0)])
 
 
+def test_megabytes_without_a_space_are_judged_to_their_end(spark, language_model):
+    found = identify_languages(numbered(spark, ["tea" * 200_000 + "zök" * 900_000]), language_model)
+    assert by_id(found.drop("text"), "lang_pred") == ["bb"]
+
+
 def test_texts_without_letters_are_undetermined(spark, language_model):
     texts = [None, "", " \n", "12 + 3_4", "² € 🙂 ́", "漢", "7a"]
     found = identify_languages(numbered(spark, texts), language_model).collect()
