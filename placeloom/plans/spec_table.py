@@ -21,11 +21,12 @@ from placeloom.operators.records import level_column
 from placeloom.operators.traversal import SMALLEST_VALUE, inner_edges, spread
 from placeloom.plans.inheritance import LEVEL, RANK_DIGITS, REGION, TYPE, level_slot, type_name
 from placeloom.plans.spec import DECLARED_FORMS
-from placeloom.session import run_together
 from placeloom.storage.scratch import materialize
 from placeloom.storage.sizing import Measured, save_measured
 
 MEMBER = ["spec_name", "s"]
+# Rules meet facts by country, so that a fact is copied only for the specs with a use for it.
+_SPEC = ("spec_name", "country_id")
 # The levels that have a column even if no spec declares them.
 USUAL_LEVELS = (1, 2, 3)
 _IS_UNIT, _DISSOLVED = "_is_unit_", "_dissolved"
@@ -62,6 +63,7 @@ def _levels(specs: DataFrame) -> DataFrame:
     """One row per spec, level and class ``o`` of that level."""
     return specs.select("*", F.inline("admin_levels")).selectExpr(
         "spec_name",
+        "country_id",
         "lang",
         "level_no",
         "coalesce(level_no = batch_level, false) AS is_batch_level",
@@ -80,7 +82,7 @@ def _fields(specs: DataFrame) -> DataFrame:
         .otherwise(Form.TEXT.value)
     )
     return specs.select("*", F.posexplode("data_fields").alias("place", "field")).select(
-        "spec_name",
+        *_SPEC,
         source.alias("p"),
         F.expr("place + 1 AS rule_no"),
         form.alias("form"),
@@ -98,10 +100,10 @@ def _value_conditions(specs: DataFrame) -> DataFrame:
     def of_filter(source: str, rule_no: int, form: Form, *settings: str) -> DataFrame:
         rule = (f"'{source}' AS p", f"{rule_no} AS rule_no", f"'{form}' AS form")
         is_set = F.coalesce(*settings).isNotNull()
-        return specs.where(is_set).selectExpr("spec_name", *rule, *settings)
+        return specs.where(is_set).selectExpr(*_SPEC, *rule, *settings)
 
     return _stacked(
-        _fields(specs).where("required").select("spec_name", "p", "rule_no", "form"),
+        _fields(specs).where("required").select(*_SPEC, "p", "rule_no", "form"),
         of_filter(v.POPULATION, _POPULATION_RULE, Form.NUMBER, "min_population", "max_population"),
         of_filter(v.COORDINATES, _BOX_RULE, Form.POINT, "box"),
     )
@@ -113,8 +115,8 @@ def _in_forms(*forms: Form) -> Column:
 
 
 def _values(relevant: DataFrame, members: Measured, rules: DataFrame) -> DataFrame:
-    """The members' values that are valid under one of their spec's rules and pass its filters."""
-    offers = skew_join(skew_join(relevant, members, "s"), rules, ["spec_name", "p"])
+    """The members' values that are valid under a rule for their country and pass its filters."""
+    offers = skew_join(skew_join(relevant, members, "s"), rules, ["country_id", "p"])
     values = {
         "text_value": _in_forms(Form.URL, Form.TEXT),
         "number_value": _in_forms(*DECLARED_FORMS),
@@ -133,6 +135,7 @@ def _values(relevant: DataFrame, members: Measured, rules: DataFrame) -> DataFra
 def _used_values(specs: DataFrame) -> ValueLists:
     """What the specs mention, by which the scans of the graph are narrowed."""
     return ValueLists(
+        countries=specs.select("country_id"),
         languages=specs.selectExpr(f"explode(array(lang, '{v.FALLBACK_LANGUAGE}'))"),
         level_numbers=specs.selectExpr("explode(admin_levels.level_no)"),
         links=_levels(specs).select("link"),
@@ -153,13 +156,10 @@ class SpecTablePlan:
     def __init__(self, specs: DataFrame, triples: DataFrame, labels: DataFrame | None = None):
         self._triples, self._labels = triples, labels
         self._specs = with_defaults(specs)
-        countries = self._specs.selectExpr("spec_name", "country_id AS o")
-        stated = skew_join(facts(triples, v.COUNTRY), countries, "o")
-        self._members, self._used = run_together(
-            specs.sparkSession,
-            lambda: save_measured(stated.select(*MEMBER).distinct(), materialize),
-            lambda: _used_values(self._specs),
-        )
+        self._used = _used_values(self._specs)
+        stated = self._used.keep(facts(triples, v.COUNTRY), "o", "countries")
+        members = stated.selectExpr("o AS country_id", "s").distinct()
+        self._members = save_measured(members, materialize)
 
     def entities(self) -> DataFrame:
         """Per spec, its entities with their name, type and the names of their units.
@@ -187,7 +187,8 @@ class SpecTablePlan:
         """Per spec, entity and declared field that it has, the smallest value that counts."""
         selected = save_measured(self._selected(()).select(*MEMBER), materialize)
         shown = self._used.keep(self._triples, "p", "shown")
-        values = _values(shown, selected, _fields(self._specs))
+        offered = _values(shown, self._members, _fields(self._specs))
+        values = skew_join(offered, selected, MEMBER, "left_semi")
         smallest = values.groupBy(*MEMBER, "rule_no", "field_name").agg(
             F.expr("min(struct(text_value, number_value, point)) AS cell")
         )
@@ -222,22 +223,23 @@ class SpecTablePlan:
     def _type_seeds(self) -> DataFrame:
         """Each spec's allowed roots in order, or without roots its members' own classes."""
         roots = self._specs.selectExpr("*", "posexplode(allowed_roots) AS (rank, node)")
-        rootless = self._specs.where("NOT has_roots").select("spec_name", "lang")
-        members = self._members.reduced(lambda rows: skew_join(rows, rootless, "spec_name")).exact()
-        classes = skew_join(facts(self._triples, v.INSTANCE_OF), members, "s")
+        rootless = self._specs.where("NOT has_roots").select(*_SPEC, "lang")
+        of_members = skew_join(facts(self._triples, v.INSTANCE_OF), self._members, "s")
+        classes = skew_join(of_members, rootless, "country_id")
         rank = f"lpad(string(rank), {RANK_DIGITS}, '0') AS prefix"
         # Only roots are seeded on the class edges; a class of its own passes nothing to subclasses.
         return _stacked(
-            roots.selectExpr("spec_name", "lang", f"'{TYPE}' AS p", "node", "rank"),
-            classes.selectExpr("spec_name", "lang", "'' AS p", "o AS node", "0 AS rank"),
+            roots.selectExpr(*_SPEC, "lang", f"'{TYPE}' AS p", "node", "rank"),
+            classes.selectExpr(*_SPEC, "lang", "'' AS p", "o AS node", "0 AS rank"),
         ).selectExpr("* EXCEPT (rank)", f"'{TYPE}' AS mark", rank)
 
     def _unit_seeds(self, levels: DataFrame) -> DataFrame:
         """Each spec's units by level, and as regions those of its batch level in its country."""
         instances = self._used.keep(facts(self._triples, v.INSTANCE_OF), "o", "unit_classes")
         units = skew_join(instances, levels, "o")
-        regions = skew_join(units.where("is_batch_level"), self._members, MEMBER, "left_semi")
-        seed = ("spec_name", "lang", "link AS p", "s AS node", "'' AS prefix")
+        dividing = units.where("is_batch_level")
+        regions = skew_join(dividing, self._members, ["country_id", "s"], "left_semi")
+        seed = (*_SPEC, "lang", "link AS p", "s AS node", "'' AS prefix")
         return _stacked(
             units.selectExpr(*seed, f"concat('{LEVEL}', level_no) AS mark"),
             regions.selectExpr(*seed, f"'{REGION}' AS mark"),
@@ -251,20 +253,20 @@ class SpecTablePlan:
         class_edges = facts(self._triples, v.SUBCLASS_OF).selectExpr("s", f"'{TYPE}' AS p", "o")
         marks = spread(
             class_edges.unionByName(inner_edges(links)),
-            named.selectExpr("spec_name", "p", "node", "mark", value),
+            named.selectExpr(*_SPEC, "p", "node", "mark", value),
             SMALLEST_VALUE,
         )
         link = f"IF(mark = '{TYPE}', '{v.INSTANCE_OF}', p) AS p"
-        by_class = ("spec_name", f"'{v.INSTANCE_OF}' AS p", "o", "o AS value")
+        by_class = (*_SPEC, f"'{v.INSTANCE_OF}' AS p", "o", "o AS value")
         dissolved = self._specs.withColumn("o", F.lit(v.DISSOLVED_PLACE))
         said = _stacked(
-            marks.frame.selectExpr("spec_name", link, "node AS o", "mark", "value"),
+            marks.frame.selectExpr(*_SPEC, link, "node AS o", "mark", "value"),
             levels.selectExpr(*by_class, f"concat('{_IS_UNIT}', level_no) AS mark"),
             levels.where("is_batch_level").selectExpr(*by_class, f"'{REGION}' AS mark"),
             dissolved.where("exclude_historical").selectExpr(*by_class, f"'{_DISSOLVED}' AS mark"),
         )
         picks = [F.expr(f"min(IF(mark = '{slot}', value, NULL)) AS `{slot}`") for slot in slots]
-        return save_measured(said.groupBy("spec_name", "p", "o").agg(*picks), materialize)
+        return save_measured(said.groupBy(*_SPEC, "p", "o").agg(*picks), materialize)
 
     def _selected(self, level_numbers: Sequence[int]) -> DataFrame:
         """The members that meet all conditions of their spec, with what they inherit."""
@@ -280,8 +282,8 @@ class SpecTablePlan:
         conditions = _value_conditions(self._specs)
         met = _values(tested, self._members, conditions).select(*MEMBER, "rule_no")
         evidence = _stacked(
-            self._members.frame,
-            skew_join(linking, conveyed, ["spec_name", "p", "o"]).select(*MEMBER, *slots),
+            skew_join(self._members.frame, self._specs, "country_id").select(*MEMBER),
+            skew_join(linking, conveyed, ["country_id", "p", "o"]).select(*MEMBER, *slots),
             met.distinct(),
         )
         entities = evidence.groupBy(*MEMBER).agg(
