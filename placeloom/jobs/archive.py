@@ -154,9 +154,12 @@ def backfill(
     export that it had, and does not stop the others.
     """
     spark, counts = history.changes.sparkSession, {}
+
+    def export_of(day: date) -> Measured:
+        return place_records(history.at_start_of(day), spec, day)
+
     for group in batched(sorted(set(days)), DATES_AT_ONCE):
-        runs = [partial(place_records, history.at_start_of(day), spec, day) for day in group]
-        exports = run_together(spark, *runs)
+        exports = run_together(spark, *[partial(export_of, day) for day in group])
         archive.add(reduce(lambda rows, more: rows.union(more), [it.frame for it in exports]))
         for day, export in zip(group, exports, strict=True):
             counts[day] = export.rows

@@ -27,8 +27,10 @@ SQL_DEFAULTS = {
     # Join small partitions by hashing instead of sorting.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Spark sizes a country's ids by the whole table that they are read from, and would therefore
-    # never turn them into a runtime filter.
+    # never turn them into a runtime filter. The filter gets room for some millions of ids.
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1t",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(1 << 26),
 }
 
 

@@ -22,6 +22,11 @@ log = logging.getLogger(__name__)
 
 # A document is parsed as one value, which Spark cannot make much longer than this.
 MAX_BODY_BYTES = 1 << 30
+
+_RUN_FOLDER = r"(?:\A|/)run(?:_id)?[=_-](-?[0-9]+)/"
+_REGION_FOLDER = r"(?:\A|/)region(?:_id)?[=_-]([^/]*)/"
+# The only number in a file's name. A dash is its sign only at the very start.
+_FILE_NUMBER = r"(?:\A|/)[^/0-9]*?((?<![^/])-?[0-9]+|[0-9]+)[^/0-9]*\z"
 _TERM = "struct<type: string, value: string, datatype: string, `xml:lang`: string>"
 # Random, so that no body can hold it.
 _END_MARK = uuid.uuid4().hex
@@ -34,15 +39,13 @@ def _requests(files: DataFrame, run_id: int) -> Measured:
     def stated(pattern: str) -> Column:
         return F.when(F.col("file_name").rlike(pattern), F.regexp_extract("file_name", pattern, 1))
 
-    run = stated(r"(?:\A|/)run(?:_id)?[=_-]([0-9]+)/").try_cast("bigint")
-    region = stated(r"(?:\A|/)region(?:_id)?[=_-]([^/]*)/")
+    run = stated(_RUN_FOLDER).try_cast("bigint")
+    region = stated(_REGION_FOLDER)
     named = files.select(
         "file_name",
         F.coalesce(run, F.lit(run_id)).alias("run_id"),
         F.coalesce(decoded_path(region), region).alias("region_id"),
-        stated(r"(?:\A|/)[^/0-9]*?((?<![^/])-?[0-9]+|[0-9]+)[^/0-9]*\z")
-        .try_cast("bigint")
-        .alias("number"),
+        stated(_FILE_NUMBER).try_cast("bigint").alias("number"),
     )
     runs = named.groupBy("run_id").agg(F.expr("count(DISTINCT number) = count(*) AS is_numbered"))
     counted = skew_join(number_rows(named, ["number", "file_name"], ["run_id"]), runs, "run_id")
