@@ -7,15 +7,17 @@ keeps the work linear in the corpus:
 
 1. Every window elects an *anchor*, its shorter run of words with the least fingerprint, and equal
    windows elect equal anchors. Only text around an anchor that repeats is cut into blocks.
-2. Every window of those blocks names one earlier block that holds it. A block is factored against
-   all blocks that its windows name, so a passage with a million copies costs a million parses.
+2. Block borders follow the content, so the copies of a passage share its inner blocks. Those are
+   indexed once, and each later copy is a single factor. Every window of a distinct block names one
+   earlier block that holds it, and the block is factored against all so named. A passage in a
+   million different contexts thus costs a few million parses, not their square.
 
-The indexes only choose what is compared: every span comes from a parse of the words themselves.
+The indexes only choose what is compared: every span comes from the words themselves.
 """
 
 import re
-from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import cache, lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,18 +41,35 @@ BLOCK_WINDOWS = 256
 # How many words an anchor is shorter than a window, at most.
 _ANCHOR_SLACK = 5
 _BYTES_PER_WORD = 5
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
+# One window in this many may start a block.
+_BORDER_ODDS = 16
 _WORD = re.compile(SPACED_WORD.encode())
 _SPANS = "array<struct<first_word: int, end_word: int>>"
 
 
-def _fingerprints(text: bytes, width: int) -> np.ndarray:
-    """A 64-bit hash of each run of ``width`` words."""
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64)
-    runs = np.zeros(max(len(words) - width + 1, 0), np.uint64)
-    for offset in range(width):
-        runs = (runs ^ (runs >> 31)) * _MIXER + words[offset : offset + len(runs)]
-    return runs
+@cache
+def _weights(width: int) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(b"", place) | 1 for place in range(width)], np.uint64)
+
+
+def _fingerprints(words: list[bytes], width: int) -> np.ndarray:
+    """A 64-bit hash of each run of ``width`` words: a weighted sum of the words' own hashes."""
+    if len(words) < width:
+        return np.zeros(0, np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    return np.correlate(hashes, _weights(width))
+
+
+def _block_spans(words: list[bytes], window: int, most: int) -> list[tuple[int, int]]:
+    """Overlapping spans of words that divide a passage's windows, at ``most`` so many to each."""
+    fingerprints = _fingerprints(words, window)
+    candidates = np.flatnonzero((fingerprints >> 32) % _BORDER_ODDS == 0)
+    borders = candidates[np.diff(candidates, prepend=0) >= window].tolist()
+    return [
+        (first, min(first + most, stop) + window - 1)
+        for start, stop in pairwise([0, *borders, len(fingerprints)])
+        for first in range(start, stop, most)
+    ]
 
 
 def _slack(window: int) -> int:
@@ -58,7 +77,7 @@ def _slack(window: int) -> int:
 
 
 def _anchors(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
-    runs = _fingerprints(text, window - _slack(window))
+    runs = _fingerprints(text.split(), window - _slack(window))
     if len(runs) <= _slack(window):
         return runs[:0], np.arange(0)
     least = sliding_window_view(runs, _slack(window) + 1).argmin(axis=1)
@@ -87,8 +106,8 @@ def _settle_windows(postings: Postings) -> tuple[pa.RecordBatch, Postings]:
     return found, ordered.take(~is_later)
 
 
-def _shared_blocks(texts: DataFrame, window: int, block_windows: int) -> Measured:
-    """``(doc_id, row_key, first_word, words)``: blocks that hold every window that repeats."""
+def _shared_blocks(texts: DataFrame, window: int, block_windows: int) -> DataFrame:
+    """Blocks that hold every repeated window: their place, their ``words`` and a ``digest``."""
     slack = _slack(window)
     size = texts.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0]
     repeated = settle_postings(
@@ -100,31 +119,39 @@ def _shared_blocks(texts: DataFrame, window: int, block_windows: int) -> Measure
     )
     anchors = repeated.groupBy("doc_id").agg(F.collect_set("position").alias("anchors"))
 
-    def cut(text: bytes, positions: list[int]) -> list[tuple[int, bytes]]:
-        words = text.split()
+    def cut(text: bytes, positions: list[int]) -> list[tuple[int, int, bytes]]:
+        words, blocks = text.split(), []
         around = merge_spans((max(at - slack, 0), min(at + window, len(words))) for at in positions)
-        return [
-            (first, b" ".join(words[first : min(first + block_windows + window - 1, end)]))
-            for start, end in around
-            for first in range(start, end - window + 1, block_windows)
-        ]
+        for start, stop in around:
+            passage = words[start:stop]
+            for first, end in _block_spans(passage, window, block_windows):
+                blocks.append((start + first, start + end, b" ".join(passage[first:end])))
+        return blocks
 
     marked = skew_join(texts, save_measured(anchors, materialize_and_release), "doc_id")
     blocks = annotate(
         marked,
         [F.col("text"), F.col("anchors")],
         lambda some, positions: [list(map(cut, some.to_pylist(), positions.to_pylist()))],
-        "blocks array<struct<first_word: int, words: binary>>",
+        "blocks array<struct<first_word: int, end_word: int, words: binary>>",
     )
-    distinct = blocks.select("doc_id", "row_key", F.inline("blocks")).distinct()
-    return save_measured(distinct, materialize_and_release, bytes="zeroifnull(sum(length(words)))")
+    placed = blocks.select("doc_id", "row_key", F.inline("blocks"))
+    return materialize_and_release(placed.withColumn("digest", F.unhex(F.sha2("words", 256))))
+
+
+def _distinct_blocks(placed: DataFrame) -> Measured:
+    """Each sequence of words once, with a place where the earliest document has it."""
+    earliest = placed.groupBy("digest", "words").agg(
+        F.min("doc_id").alias("doc_id"), F.min_by("first_word", "doc_id").alias("first_word")
+    )
+    return save_measured(earliest, materialize_and_release, bytes="zeroifnull(sum(length(words)))")
 
 
 def _block_pairs(blocks: Measured, window: int) -> DataFrame:
     """Each block beside the words of every reference block that its windows name."""
 
     def windows(words: bytes, first_word: int) -> tuple[np.ndarray, np.ndarray]:
-        fingerprints = _fingerprints(words, window)
+        fingerprints = _fingerprints(words.split(), window)
         return fingerprints, np.full(len(fingerprints), first_word)
 
     links = settle_postings(
@@ -142,21 +169,30 @@ def _block_pairs(blocks: Measured, window: int) -> DataFrame:
     return skew_join(with_words, references, ["reference_id", "reference_word"])
 
 
-def _copied_spans(pairs: DataFrame, window: int) -> DataFrame:
-    """``(row_key, spans)``: what the parses of a document's blocks find, not yet merged."""
+def _parse_pairs(pairs: DataFrame, window: int) -> DataFrame:
+    """``(digest, parsed)``: the spans that the parses of a block find in it, not yet merged."""
 
-    def parse(references: pa.Array, blocks: pa.Array, offsets: pa.Array) -> list[list]:
+    def parse(references: pa.Array, blocks: pa.Array) -> list[list]:
         indexed = lru_cache(maxsize=16)(lambda reference: ReferenceBlock(reference.split()))
-        found = []
-        for reference, words, at in zip(*map(pa.Array.to_pylist, (references, blocks, offsets))):
-            spans = indexed(reference).copied_spans(words.split(), window)
-            found.append([(at + start, at + end) for start, end in spans])
-        return [found]
-
-    inputs = [F.col("reference"), F.col("words"), F.col("first_word")]
-    parsed = annotate(pairs, inputs, parse, f"spans {_SPANS}")
-    spans = parsed.select("row_key", F.explode("spans").alias("span"))
-    return spans.groupBy("row_key").agg(F.collect_set("span").alias("spans"))
+        both = zip(references.to_pylist(), blocks.to_pylist())
+        return [[indexed(known).copied_spans(words.split(), window) for known, words in both]]
+
+    parsed = annotate(pairs, [F.col("reference"), F.col("words")], parse, f"spans {_SPANS}")
+    spans = parsed.select("digest", F.explode("spans").alias("span"))
+    return spans.groupBy("digest").agg(F.collect_set("span").alias("parsed"))
+
+
+def _copied_spans(placed: DataFrame, window: int) -> DataFrame:
+    """``(row_key, spans)``: the copied words of each document that has some, not yet merged."""
+    blocks = _distinct_blocks(placed)
+    parsed = _parse_pairs(_block_pairs(blocks, window), window)
+    origins = blocks.frame.selectExpr("digest", "doc_id AS origin").join(parsed, "digest", "left")
+    whole = "array(named_struct('first_word', 0, 'end_word', end_word - first_word))"
+    in_blocks = skew_join(placed.drop("words"), origins, "digest").selectExpr(
+        "row_key", "first_word AS at", f"inline(IF(doc_id > origin, {whole}, parsed))"
+    )
+    span = F.expr("named_struct('first_word', at + first_word, 'end_word', at + end_word)")
+    return in_blocks.groupBy("row_key").agg(F.collect_set(span).alias("spans"))
 
 
 def _cut_out(text: bytes, found: list[dict] | None) -> tuple:
@@ -187,7 +223,7 @@ def remove_repeated_passages(
 
     Null, empty and shorter texts lose nothing. Rows with the same id do not count as earlier than
     each other, so repeated rows get the same result. A row without an id is kept whole and removes
-    nothing elsewhere. ``block_windows`` sizes the blocks and does not change the result.
+    nothing elsewhere. ``block_windows`` bounds the blocks and does not change the result.
     """
     if window_words < 1 or block_windows < 1:
         raise SpecError("a window needs at least one word, and a block at least one window")
@@ -196,7 +232,7 @@ def remove_repeated_passages(
         id_of(id_column).alias("doc_id"), key.alias("row_key"), bytes_of(text_column).alias("text")
     )
     blocks = _shared_blocks(texts.where("doc_id IS NOT NULL"), window_words, block_windows)
-    copied = _copied_spans(_block_pairs(blocks, window_words), window_words)
+    copied = _copied_spans(blocks, window_words)
 
     key_name, spans_name = unused_name(docs, "_row_key"), unused_name(docs, "_spans")
     spans = save_measured(copied.toDF(key_name, spans_name), materialize_and_release)
