@@ -66,17 +66,17 @@ def with_fields(frame: DataFrame, struct: Column, names: Sequence[str]) -> DataF
 
 def keep_where(
     docs: DataFrame,
-    judge: Callable[[DataFrame], DataFrame],
+    operator: Callable[[DataFrame], DataFrame],
     passes: Column,
     text_column: str = "text",
 ) -> DataFrame:
-    """The documents for which ``passes`` holds among the columns that ``judge`` appends.
+    """The documents for which ``passes`` holds among the columns that ``operator`` appends.
 
     The operator sees the text as ``text``. All columns come back unchanged, even those that have
     the name of one of its results.
     """
     packed = docs.select(F.struct("*").alias("row"), F.col(quoted(text_column)).alias("text"))
-    return judge(packed).where(passes).select("row.*")
+    return operator(packed).where(passes).select("row.*")
 
 
 def keep_rows(docs: DataFrame, decisions: DataFrame, id_column: str, text_column: str) -> DataFrame:

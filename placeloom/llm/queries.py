@@ -169,9 +169,9 @@ windows AS (
         unnest([words[i : i + 12] FOR i IN range(1, greatest(len(words) - 11, 2))]) AS run
     FROM items WHERE len(words) > 0),
 places AS (
-    SELECT doc_id, generate_subscripts(words, 1) AS place,
-        unnest([words[i : i + 12] FOR i IN range(1, len(words) + 1)]) AS ahead
-    FROM texts),
+    SELECT doc_id, place, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS ahead
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)),
 matches AS (
     SELECT doc_id, place, item_id, run FROM places JOIN windows ON ahead = run
     UNION ALL
