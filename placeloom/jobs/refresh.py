@@ -34,7 +34,6 @@ from placeloom.plans.inheritance import (
     inheriting_links,
     reshaping_edits,
     resolve_inheritance,
-    upper_graph,
 )
 from placeloom.plans.spec import Spec
 from placeloom.session import run_together
@@ -148,11 +147,9 @@ class MaintainedExport:
         return changes.drop(*NAME_ORDER)
 
     def _inherit(self, graph: Graph, tag: str) -> DataFrame:
-        """What each link target passes down, with a row of nulls for one that passes nothing."""
         if not self._inherited.has(tag):
-            values = resolve_inheritance(graph, self._spec, whole_world=True).values()
-            targets = upper_graph(graph.triples, self._spec)
-            self._inherited.append(values.join(targets, _LINK, "full"), tag)
+            inheritance = resolve_inheritance(graph, self._spec, whole_world=True)
+            self._inherited.append(inheritance.resolved_targets(graph.triples), tag)
         return self._inherited.read(inherited_schema(self._spec), tag)
 
     def _inherited_by_records(self) -> DataFrame:

@@ -66,29 +66,25 @@ def hierarchy_properties(spec: Spec) -> list[str]:
     return sorted(properties if spec.batch_level is None else properties | {COUNTRY})
 
 
-def upper_graph(triples: DataFrame, spec: Spec) -> DataFrame:
-    """The link targets ``(p, o)`` for which ``resolve_inheritance`` has an answer, if only "none".
-
-    Under root types that is every class, so classes are listed only for a spec without them.
-    """
-    links = containment_links(spec) if spec.root_types else inheriting_links(spec)
-    return facts(triples, *links).select("p", "o").distinct()
+def _links_resolved_on_use(spec: Spec) -> list[str]:
+    """The properties whose targets are resolved only once something links to them."""
+    return containment_links(spec) if spec.root_types else inheriting_links(spec)
 
 
 def reshaping_edits(edits: DataFrame, spec: Spec, known: DataFrame) -> DataFrame:
     """The subjects of the edits that may change what is inherited; the rest concern one entity.
 
-    ``known`` holds the ``upper_graph`` and all that passes something down, as of before the edits.
+    ``known`` holds the targets of ``Inheritance.resolved_targets`` from before the edits.
     """
     classes = [value for level in spec.levels for value in level.classes]
-    links = containment_links(spec) if spec.root_types else inheriting_links(spec)
     marking = facts(edits, *([SUBCLASS_OF] if spec.root_types else [])).union(
         facts_with(edits, INSTANCE_OF, classes)
     )
     countries = [] if spec.batch_level is None else [spec.country.id]
     moving = facts(edits, *containment_links(spec)).union(facts_with(edits, COUNTRY, countries))
     of_units = moving.select("s").distinct().join(known.selectExpr("o AS s"), "s", "left_semi")
-    to_new_targets = skew_join(facts(edits, *links).where("holds"), known, ["p", "o"], "left_anti")
+    added = facts(edits, *_links_resolved_on_use(spec)).where("holds")
+    to_new_targets = skew_join(added, known, ["p", "o"], "left_anti")
     return marking.select("s").union(of_units).union(to_new_targets.select("s"))
 
 
@@ -159,6 +155,16 @@ class Inheritance:
         by_target = self.marks.frame.groupBy(link.alias("p"), F.col("node").alias("o"))
         return by_target.agg(*picks)
 
+    def resolved_targets(self, triples: DataFrame) -> DataFrame:
+        """``values`` for exactly the targets that a further entity could link to as they are.
+
+        One that passes nothing down has a row of nulls. A unit that contains nothing has no row,
+        because what lies above it was never looked at.
+        """
+        links, values = _links_resolved_on_use(self.spec), self.values()
+        in_use = facts(triples, *links).select("p", "o").distinct()
+        return in_use.join(values, ["p", "o"], "left").union(values.where(~F.col("p").isin(links)))
+
     def _region_marks(self) -> Measured:
         return self.marks.reduced(lambda marks: marks.where(F.col("mark").startswith(REGION)))
 

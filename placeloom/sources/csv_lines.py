@@ -3,7 +3,7 @@
 A quoted cell may hold line breaks, so whether a line starts a record depends on all lines before
 it. Each line is therefore judged twice, as if it began outside quotes and as if it began inside.
 It then either keeps that state, flips it, or ends in the same state both ways, and running
-aggregates over the file's splits turn these verdicts into the true state after every line.
+aggregates over the file's splits turn these answers into the true state after every line.
 """
 
 from collections.abc import Callable

@@ -116,7 +116,8 @@ def test_the_folder_of_an_export_is_refused_for_another_spec(spark, tmp_path):
 
 
 def test_every_further_edit_counts_but_only_the_upper_graph_is_traversed_again(spark, tmp_path):
-    units = {"north": {"P31": "Q21"}, "south": {"P31": "Q21"}, "heath": {"P131": "south"}}
+    units = {"north": {"P31": "Q21"}, "south": {"P31": "Q21"}}
+    units["waste"] = {"P31": "Q21", "P131": "south"}
     graph = graph_of(spark, units | {"a": TOWN | {"P131": "north"}, "b": TOWN | {"P131": "moor"}})
     export, edits = MaintainedExport(spark, SPEC, str(tmp_path)), []
     export.create(graph)
@@ -132,7 +133,7 @@ def test_every_further_edit_counts_but_only_the_upper_graph_is_traversed_again(s
     assert traversals_for(("remove", "a", "P131", "north"), ("add", "a", "P131", "moor")) == 0
     assert traversals_for(("add", "b", "P1082", "4"), *newcomer) == 0
     assert_rows(export.read(), [("a", None, None), ("b", 4, None), ("c", None, "north")])
-    assert traversals_for(("add", "a", "P131", "heath")) == 1
+    assert traversals_for(("add", "a", "P131", "waste")) == 1
     assert_rows(export.read(), [("a", None, "south"), ("b", 4, None), ("c", None, "north")])
 
 
