@@ -36,7 +36,7 @@ MAX_LANGUAGES = 500
 LONGEST_WORD = 512
 
 _SLICE_BYTES = 12 << 20
-_LATTICE_CELLS = 400_000
+_LATTICE_CELLS = 100_000
 _FOLD = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256)).lower()
 _OVERLONG = regex.compile(rb"[^ ]{%d}[\x80-\xBF]{0,3}" % LONGEST_WORD)
 _LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
@@ -74,7 +74,8 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         tokens = _split([_OVERLONG.sub(rb"\g<0> ", text) for text in folded])
     coded = tokens.flatten().view(pa.binary()).dictionary_encode()
     words = pa.array(map(_spelling, coded.dictionary.to_pylist()), pa.binary())
-    return words, coded.indices.to_numpy(), pc.list_parent_indices(tokens).to_numpy()
+    occurrences = coded.indices.to_numpy().astype(np.intp)
+    return words, occurrences, pc.list_parent_indices(tokens).to_numpy()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,10 +154,10 @@ def _identify(model: LanguageModel, texts: pa.Array) -> tuple[Sequence[str], np.
     scores = []
     for piece in slices(pa.record_batch({"word": words}), _LATTICE_CELLS // len(model.languages)):
         lattice = Lattice(model.trie, piece["word"].to_pylist())
-        scores.append(lattice.log_probabilities(model.log_pieces[lattice.piece]))
+        scores.append(lattice.log_probabilities(model.log_pieces.take(lattice.piece, axis=0)))
 
     def sum_by_text(by_word: np.ndarray) -> np.ndarray:
-        return np.bincount(owners, by_word[occurrences], len(texts))
+        return np.bincount(owners, by_word.take(occurrences), len(texts))
 
     likelihoods = np.column_stack([sum_by_text(column) for column in np.concatenate(scores).T])
     joint = likelihoods + model.log_priors

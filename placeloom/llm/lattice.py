@@ -19,7 +19,7 @@ class PieceTrie:
         self._pieces = np.array([numbers.get(prefix, -1) for prefix in ordered], np.int32)
 
     def occurrences(self, text: np.ndarray, room: np.ndarray) -> list[np.ndarray]:
-        """Start, end and number of each piece in a text; one at ``i`` is at most ``room[i]`` long."""
+        """Start, end and number of each piece in a text that fits the ``room`` at its start."""
         starts = np.flatnonzero(room)
         nodes, found, length = np.full(len(starts), -1), [], 0
         while not found or len(starts):
@@ -57,11 +57,13 @@ class Lattice:
     ) -> np.ndarray:
         """The log of the summed weight of all paths to each node from the node of depth 0."""
         totals = np.zeros((len(depth), weights.shape[1]))
-        order = np.argsort(depth[targets] * len(depth) + targets)
-        for edges in np.split(order, np.flatnonzero(np.diff(depth[targets[order]])) + 1):
+        by_target = np.argsort(targets, kind="stable")
+        steps = depth.astype(np.min_scalar_type(depth.max()))[targets[by_target]]
+        order = by_target[np.argsort(steps, kind="stable")]
+        for edges in np.split(order, np.cumsum(np.bincount(steps)))[1:-1]:
             reached = targets[edges]
             firsts = np.flatnonzero(np.diff(reached, prepend=-1))
-            paths = totals[sources[edges]] + weights[edges]
+            paths = totals.take(sources[edges], axis=0) + weights.take(edges, axis=0)
             totals[reached[firsts]] = np.logaddexp.reduceat(paths, firsts)
         return totals
 
