@@ -114,7 +114,8 @@ class Tokenizer:
         """The ids of each UTF-8 text. Bytes that are not valid UTF-8 are encoded as they are."""
         known, remember, packed = self._memo.get, self._remember, []
         for text in texts.to_pylist():
-            pre_tokens = self._pattern.findall(text.decode(errors="surrogateescape"))
+            characters = text.decode(errors="surrogateescape")
+            pre_tokens = self._pattern.findall(characters, concurrent=False)
             packed.append(b"".join([known(word) or remember(word) for word in pre_tokens]))
         ids = np.frombuffer(b"".join(packed), np.intc)
         return lists(ids, [len(text_ids) // ids.itemsize for text_ids in packed])
