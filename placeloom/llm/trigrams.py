@@ -18,7 +18,7 @@ from re import _parser as parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeloom.functions.columns import any_of, using
+from placeloom.functions.columns import using
 from placeloom.llm.frames import id_of, text_of
 
 # A part of a pattern that can spell more strings than this is treated as a wildcard.
@@ -156,13 +156,10 @@ def build_index(
     return trigrams.groupBy("trigram", "block").agg(F.bit_or("bit").alias("postings"))
 
 
-def _evaluate(term: Query | str) -> Column:
+def _bitmap_sql(term: Query | str) -> str:
     if isinstance(term, str):
-        return F.zeroifnull(F.try_element_at("postings", F.lit(term)))
-    bitmaps = [_evaluate(part) for part in term.terms]
-    if term.needs_all:
-        return reduce(lambda left, right: left.bitwiseAND(right), bitmaps)
-    return reduce(lambda left, right: left.bitwiseOR(right), bitmaps)
+        return f"coalesce(postings[string(X'{term.encode().hex()}')], 0L)"
+    return f"({(' & ' if term.needs_all else ' | ').join(map(_bitmap_sql, term.terms))})"
 
 
 def search(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
@@ -170,6 +167,6 @@ def search(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
     wanted = sorted(set().union(*[query.trigrams() for query in queries]))
     postings = F.map_from_entries(F.collect_list(F.struct("trigram", "postings")))
     blocks = index.where(F.col("trigram").isin(wanted)).groupBy("block")
-    bitmaps = F.array(*[_evaluate(query) for query in queries]).alias("candidates")
+    bitmaps = F.array(*[F.expr(_bitmap_sql(query)) for query in queries]).alias("candidates")
     found = blocks.agg(postings.alias("postings")).select("block", bitmaps)
-    return found.where(any_of(F.col("candidates")[at] != 0 for at in range(len(queries))))
+    return found.where("exists(candidates, bitmap -> bitmap != 0)")
