@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from placeloom.errors import SpecError
 from placeloom.llm.frames import id_of, keep_rows, row_key, text_of
 from placeloom.llm.words import WHITE_SPACE
-from placeloom.llm.workers import ship_library
+from placeloom.llm.workers import prepare_workers
 from placeloom.operators.joins import skew_join
 from placeloom.storage.scratch import materialize
 from placeloom.storage.sizing import Measured, save_measured
@@ -164,7 +164,7 @@ def find_exact_duplicates(
     """
     if fan_in < 2 or run_entries < 1:
         raise SpecError("a tree merge needs a fan-in of 2 or more and runs of 1 or more entries")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     digests = save_measured(
         _digests(docs, id_column, text_column),
         materialize,

@@ -24,7 +24,7 @@ from placeloom.errors import SpecError
 from placeloom.functions.columns import quoted
 from placeloom.llm.frames import bytes_of
 from placeloom.llm.lattice import Lattice, PieceTrie
-from placeloom.llm.workers import annotate, ship_library, slices
+from placeloom.llm.workers import annotate, prepare_workers, slices
 from placeloom.session import shuffle_partitions
 from placeloom.storage.scratch import materialize
 
@@ -35,7 +35,7 @@ SMOOTHING = 0.01
 MAX_LANGUAGES = 500
 LONGEST_WORD = 512
 
-_SLICE_BYTES = 12 << 20
+_SLICE_BYTES = 13 << 20
 _LATTICE_CELLS = 100_000
 _FOLD = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256)).lower()
 _OVERLONG = regex.compile(rb"[^ ]{%d}[\x80-\xBF]{0,3}" % LONGEST_WORD)
@@ -124,7 +124,7 @@ def fit_language_model(
     those counts. Without any labelled row the model knows no language.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     name = F.col(quoted(language_column)).cast("string").alias("name")
     labelled = docs.select(bytes_of(text_column).alias("text"), name).where("name IS NOT NULL")
     sizes = dict(labelled.groupBy("name").count().orderBy("name").take(MAX_LANGUAGES + 1))

@@ -14,11 +14,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from placeloom.llm.workers import lists, ship_library, slices
+from placeloom.llm.workers import lists, prepare_workers, slices
 from placeloom.session import shuffle_partitions
 
 BUCKET_POSTINGS = 400_000
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 7 << 20
 
 
 class Postings(NamedTuple):
@@ -83,7 +83,7 @@ def settle_postings(
     the text and those further values, and returns fingerprints and their positions.
     """
     spark = rows.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     buckets = max(math.ceil(expected_postings / BUCKET_POSTINGS), 4 * shuffle_partitions(spark))
 
     def pack_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from placeloom.errors import SpecError
 from placeloom.llm.components import connected_components
 from placeloom.llm.frames import bytes_of, id_of, keep_rows, row_key
-from placeloom.llm.workers import annotate, ship_library
+from placeloom.llm.workers import annotate, prepare_workers
 from placeloom.operators.joins import skew_join
 from placeloom.storage.scratch import materialize
 from placeloom.storage.sizing import save_measured
@@ -173,7 +173,7 @@ def link_fingerprints(
     """
     if segment_bits not in (2, 4, 8, 16) or max_distance < 0 or tile_points < 2:
         raise SpecError("segments need 2, 4, 8 or 16 bits, tiles 2 points, and distances no sign")
-    ship_library(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     distinct = fingerprints.select("fingerprint").dropna().distinct()
     embedded = distinct.withColumn("point", embed(F.col("fingerprint"), segment_bits))
     points = save_measured(embedded, materialize)

@@ -18,7 +18,9 @@ from placeloom.llm.frames import with_fields
 from placeloom.storage.files import child, write_bytes
 from placeloom.storage.scratch import shared_folder
 
+BATCH_BYTES = 12 << 20
 SLICE_SIZE = 2 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "placeloom-workers.zip"
 _SHIPPING = threading.Lock()
 
@@ -31,11 +33,15 @@ def _zipped(package: Path) -> bytes:
     return content.getvalue()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on the executors, once per application.
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable on the executors, and keep their Arrow batches small.
 
-    A library that runs from an archive came with ``--py-files`` and is there already.
+    A library that runs from an archive came with ``--py-files`` and is there already. A batch
+    exists in several copies outside the JVM's heap, so the session's limit on its bytes is lowered,
+    unless someone has chosen one.
     """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
     context, package = spark.sparkContext, Path(__file__).parents[1]
     with _SHIPPING:
         if package.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
@@ -76,7 +82,7 @@ def annotate(
     ``analyse`` takes one Arrow array per input and returns one sequence per column. Only the
     inputs travel to Python, and the first of them decides how batches are sliced.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
 
