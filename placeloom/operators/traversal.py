@@ -31,6 +31,8 @@ SMALLEST_VALUE = ("value", "hops")
 MAX_JUMP_GROWTH = 8
 # So few jumps are doubled without a look at how many rows that makes.
 FEW_JUMPS = 16_384
+# A pass over so few rows runs as one task, which needs neither a broadcast nor a shuffle.
+ONE_TASK_ROWS = 50_000
 # A walk up from a few nodes reads the edges once per level, and gives up after this many.
 MAX_WALK_LEVELS = 16
 # A checkpoint inherits Spark's size estimate, which each self-join squares; a table resets it.
@@ -88,10 +90,11 @@ def _at_start(seeds: DataFrame) -> DataFrame:
     return seeds.selectExpr("*", "0 AS hops")
 
 
-def _follow(jumps: DataFrame, ahead: Measured) -> DataFrame:
+def _follow(jumps: DataFrame, ahead: Measured | DataFrame) -> DataFrame:
     """Offer the start of every jump the rows that its end has."""
     starts = jumps.selectExpr("p", "node AS start", "mark AS node", "hops AS stride")
-    carried = [name for name in ahead.frame.columns if name not in ("node", "hops")]
+    columns = (ahead.frame if isinstance(ahead, Measured) else ahead).columns
+    carried = [name for name in columns if name not in ("node", "hops")]
     return skew_join(starts, ahead, ["p", "node"]).selectExpr(
         "start AS node", "hops + stride AS hops", *carried
     )
@@ -104,11 +107,26 @@ def _doubled_count(jumps: DataFrame) -> float:
     return through.agg(F.sum("paths")).first()[0]
 
 
-def _save(rows: DataFrame, preference: Sequence[str], pass_no: int, **metrics: str) -> Measured:
-    save = checkpoint if pass_no % _PASSES_PER_TABLE else materialize
+def _save(
+    rows: DataFrame, preference: Sequence[str], pass_no: int, as_table: bool = False, **metrics: str
+) -> Measured:
+    save = materialize if as_table or pass_no % _PASSES_PER_TABLE == 0 else checkpoint
     return save_measured(_best(rows, preference), save, jumps="count_if(is_jump)", **metrics)
 
 
+def _doubled(state: Measured, preference: Sequence[str], pass_no: int, **metrics: str) -> Measured:
+    """Move the marks over the jumps, and join the jumps to themselves."""
+    rows, ahead = state.frame, state
+    if is_tiny := state.rows <= ONE_TASK_ROWS and state.is_small:
+        rows = rows.coalesce(1)
+        ahead = rows.hint("shuffle_hash")
+    offers = rows.where("NOT is_jump").unionByName(_follow(rows.where("is_jump"), ahead))
+    if is_tiny:
+        # Only a table tells Spark that its single partition is small enough to be joined as it is.
+        return _save(offers.coalesce(1), preference, pass_no, as_table=True, **metrics)
+    return _save(offers, preference, pass_no, **metrics)
+
+
 def _marks(state: Measured) -> Measured:
     return state.reduced(lambda rows: rows.where("NOT is_jump").drop("is_jump", "since"))
 
@@ -138,8 +156,7 @@ def spread(
         jumps = state.frame.where("is_jump")
         if state.metrics["jumps"] > FEW_JUMPS and _doubled_count(jumps) > budget:
             break
-        rows = state.frame.where("NOT is_jump").unionByName(_follow(jumps, state))
-        doubled = _save(rows, preference, pass_no, farthest=farthest)
+        doubled = _doubled(state, preference, pass_no, farthest=farthest)
         if doubled.metrics["jumps"] > budget:
             break
         state, explored = doubled, 2 * explored + 1
