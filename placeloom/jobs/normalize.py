@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from placeloom.operators.joins import skew_join
 from placeloom.operators.records import stamp_export_date
 from placeloom.plans import normalization
 from placeloom.plans.extraction import ENTITY
@@ -14,10 +14,11 @@ from placeloom.plans.normalization import ANSWER_ORDER
 from placeloom.plans.spec import Spec
 from placeloom.session import run_together, shuffle_partitions
 from placeloom.sinks.csv import write_csv
-from placeloom.sinks.tables import read_like, withdraw, write_table
+from placeloom.sinks.tables import check_replaceable, read_like, withdraw, write_table
 from placeloom.sources.tables import table_path
-from placeloom.storage.files import child
-from placeloom.storage.scratch import checkpoint, materialize
+from placeloom.storage.files import child, exists
+from placeloom.storage.scratch import materialize
+from placeloom.storage.sizing import save_measured
 
 log = logging.getLogger(__name__)
 
@@ -32,14 +33,19 @@ class Normalized:
     stage_counts: DataFrame
 
 
-def _replace_runs(rows: DataFrame, output_dir: str, table: str) -> DataFrame:
-    return write_table(rows, table_path(output_dir, table), ["run_id"], keep_others=True)
+def _replace_runs(rows: DataFrame, candidates: DataFrame, path: str) -> DataFrame:
+    """Store ``rows`` for the runs that the candidates belong to, and keep those of other runs."""
+    check_replaceable(rows.sparkSession, path)
+    if exists(rows.sparkSession, path):
+        runs = save_measured(candidates.select("run_id").distinct())
+        rows = rows.unionByName(skew_join(read_like(rows, path), runs, "run_id", "left_anti"))
+    return write_table(rows, path)
 
 
 def quarantine_bindings(candidates: DataFrame, output_dir: str) -> DataFrame:
     """Store the bindings that lack a required column as the table ``rejected_bindings``."""
     rejected = normalization.rejected_bindings(candidates)
-    return _replace_runs(rejected, output_dir, "rejected_bindings")
+    return _replace_runs(rejected, candidates, table_path(output_dir, "rejected_bindings"))
 
 
 def _export_runs(candidates: DataFrame, spec: Spec, path: str, run_time: date) -> DataFrame:
@@ -65,27 +71,17 @@ def normalize_responses(
     spark, exports_path = responses.sparkSession, child(output_dir, "exports")
     candidates = materialize(normalization.candidates(responses, spec).drop("binding"))
     unusable = normalization.unusable_responses(candidates)
-    records, counts, rejected, _ = run_together(
+    counts = normalization.stage_counts(candidates)
+    counts_path = table_path(output_dir, "stage_counts")
+    outputs = run_together(
         spark,
         lambda: _export_runs(candidates, spec, exports_path, run_time),
-        lambda: checkpoint(normalization.stage_counts(candidates)),
         lambda: quarantine_bindings(candidates, output_dir),
-        lambda: _replace_runs(unusable, output_dir, "unusable_responses"),
-    )
-    counted_in = {
-        "exported_rows": exports_path,
-        "skipped_rows": table_path(output_dir, "rejected_bindings"),
-        "unusable_count": table_path(output_dir, "unusable_responses"),
-    }
-    for run in counts.where(F.least(*counted_in) == 0).toLocalIterator():
-        for count, path in counted_in.items():
-            if not run[count]:
-                withdraw(spark, child(path, f"run_id={run.run_id}"))
-    stored_counts = _replace_runs(counts, output_dir, "stage_counts")
-    log.info("the table stage_counts in %s accounts for every fetched row", output_dir)
-    return Normalized(
-        records,
-        read_like(rejected, counted_in["skipped_rows"]),
-        read_like(unusable, counted_in["unusable_count"]),
-        stored_counts,
+        lambda: _replace_runs(unusable, candidates, table_path(output_dir, "unusable_responses")),
+        lambda: _replace_runs(counts, candidates, counts_path),
     )
+    result = Normalized(*outputs)
+    for run in result.stage_counts.where("exported_rows = 0").select("run_id").toLocalIterator():
+        withdraw(spark, child(exports_path, f"run_id={run.run_id}"))
+    log.info("rows fetched, skipped, repeated and exported are reported in %s", counts_path)
+    return result
