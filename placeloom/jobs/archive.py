@@ -27,7 +27,6 @@ from placeloom.plans.spec import Field, Spec
 from placeloom.session import run_together
 from placeloom.sinks.tables import check_replaceable, withdraw, write_table
 from placeloom.sources.tables import SCHEMAS, Graph, read_if_present, table_path
-from placeloom.storage.files import child
 from placeloom.storage.scratch import materialize
 from placeloom.storage.sizing import Measured, save_measured
 
@@ -68,7 +67,7 @@ class ExportArchive:
 
     def withdraw(self, iso_code: str, day: date) -> None:
         """Take one export out of the archive, if it is there."""
-        withdraw(self._spark, child(self._path, f"{_FOLDER}={iso_code}_{day:%Y-%m-%d}"))
+        withdraw(self._spark, self._path, [f"{_FOLDER}={iso_code}_{day:%Y-%m-%d}"])
 
 
 def _archive_columns(field: Field, spec: Spec) -> list[tuple[str, str]]:

@@ -81,7 +81,7 @@ def normalize_responses(
         lambda: _replace_runs(counts, candidates, counts_path),
     )
     result = Normalized(*outputs)
-    for run in result.stage_counts.where("exported_rows = 0").select("run_id").toLocalIterator():
-        withdraw(spark, child(exports_path, f"run_id={run.run_id}"))
+    emptied = result.stage_counts.where("exported_rows = 0").select("run_id").toLocalIterator()
+    withdraw(spark, exports_path, (f"run_id={run.run_id}" for run in emptied))
     log.info("rows fetched, skipped, repeated and exported are reported in %s", counts_path)
     return result

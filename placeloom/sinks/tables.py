@@ -2,7 +2,8 @@
 
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,15 +29,56 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
         raise StorageError(f"{path} is not an earlier output: it holds {names[-1]!r}")
 
 
-def withdraw(spark: SparkSession, path: str) -> None:
-    """Take an output or one of its partitions, if it exists, out of its readers' sight.
+def _next_version(spark: SparkSession, path: str) -> str:
+    """A new place for what leaves an output, in the folder ``.replaced`` beside it."""
+    parent, name = posixpath.split(qualified(spark, path))
+    version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return child(parent, REPLACED, version, name)
 
-    It is kept in the folder ``.replaced`` beside it, which the library never empties.
+
+def _move_if_present(spark: SparkSession, source: str, target: str) -> None:
+    if exists(spark, source):
+        move(spark, source, target)
+
+
+def withdraw(spark: SparkSession, path: str, partitions: Iterable[str]) -> None:
+    """Take those of the named partitions that an output has out of its readers' sight.
+
+    They are kept in the folder ``.replaced`` beside the output, which the library never empties.
     """
-    if exists(spark, path):
-        parent, name = posixpath.split(qualified(spark, path))
-        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        move(spark, path, child(parent, REPLACED, version, name))
+    kept = _next_version(spark, path)
+    for partition in partitions:
+        _move_if_present(spark, child(path, partition), child(kept, partition))
+
+
+def _swap(spark: SparkSession, staged: str, path: str, kept: str) -> None:
+    """Put ``staged`` at ``path``. What was there goes to ``kept``, and returns on a failure."""
+    _move_if_present(spark, path, kept)
+    try:
+        move(spark, staged, path)
+    except Exception:
+        _move_if_present(spark, kept, path)
+        raise
+
+
+@contextmanager
+def _staging_folder(spark: SparkSession, beside: str) -> Iterator[str]:
+    """A new hidden folder. Whatever is still in it when the block ends is removed with it."""
+    staged = child(posixpath.dirname(qualified(spark, beside)), f".staging-{uuid.uuid4().hex}")
+    try:
+        yield staged
+    finally:
+        file_system, left_over = locate(spark, staged)
+        file_system.delete(left_over, True)
+
+
+def _partitions(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    """The relative paths of the partitions that lie ``depth`` levels below a folder."""
+    found = [""]
+    for _ in range(depth):
+        below = [(outer, list_names(spark, child(folder, outer))) for outer in found]
+        found = [child(outer, name) for outer, names in below for name in names if "=" in name]
+    return found
 
 
 def replace_output(
@@ -51,25 +93,21 @@ def replace_output(
 
     The new output is finished in a hidden folder before it takes the old one's place, so a failed
     write leaves the old one readable. With ``keep_others`` this goes partition by partition, and
-    those for which the frame has no rows stay as they are.
+    those for which the frame has no rows stay as they are. What is replaced is not deleted, but
+    kept in the folder ``.replaced`` beside the output.
     """
     spark = frame.sparkSession
     check_replaceable(spark, path)
-    writer = frame.write.partitionBy(*partition_by).options(**options)
-    if keep_others:
-        write_text(spark, child(path, _OWN_OUTPUT), "")
-        writer.save(path, file_format, "overwrite", partitionOverwriteMode="dynamic")
-        return
-    staged = child(posixpath.dirname(qualified(spark, path)), f".staging-{uuid.uuid4().hex}")
-    try:
-        writer.save(staged, file_format)
-        write_text(spark, child(staged, _OWN_OUTPUT), "")
-    except Exception:
-        file_system, unfinished = locate(spark, staged)
-        file_system.delete(unfinished, True)
-        raise
-    withdraw(spark, path)
-    move(spark, staged, path)
+    with _staging_folder(spark, path) as staged:
+        frame.write.partitionBy(*partition_by).options(**options).save(staged, file_format)
+        folders = staged, path, _next_version(spark, path)
+        if keep_others and partition_by and exists(spark, path):
+            write_text(spark, child(path, _OWN_OUTPUT), "")
+            for partition in _partitions(spark, staged, len(partition_by)):
+                _swap(spark, *[child(folder, partition) for folder in folders])
+        else:
+            write_text(spark, child(staged, _OWN_OUTPUT), "")
+            _swap(spark, *folders)
 
 
 def gather(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:

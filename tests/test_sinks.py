@@ -16,7 +16,8 @@ from placeloom.jobs.publish import publish_formats
 from placeloom.queries import publishing
 from placeloom.sinks.csv import CsvFormat, read_csv, write_csv
 from placeloom.sinks.json import write_geojson, write_json
-from placeloom.sinks.tables import REPLACED, write_table
+from placeloom.sinks.tables import REPLACED, withdraw, write_table
+from placeloom.storage.files import move
 from tests.helpers import RUN_TIME, assert_rows, csv_rows, frame, part_files
 from tests.odd_rows import TEXTS
 
@@ -88,6 +89,27 @@ def test_a_failed_write_leaves_the_earlier_output(spark, tmp_path, layout):
     assert [row[0] for row in csv_rows(path)] == ["value", "second"]
 
 
+@pytest.mark.parametrize("keep_others", [False, True])
+def test_a_failed_rename_brings_the_earlier_output_back(spark, tmp_path, monkeypatch, keep_others):
+    path = str(tmp_path / "out")
+
+    def write(value):
+        rows = spark.range(1).select(F.lit(value).alias("value"), F.col("id").alias("part"))
+        return write_table(rows, path, ["part"], keep_others=keep_others)
+
+    def refuse_new_output(session, source, target):
+        if ".staging-" in source:
+            raise StorageError("made-up failure")
+        move(session, source, target)
+
+    write("first")
+    monkeypatch.setattr("placeloom.sinks.tables.move", refuse_new_output)
+    with pytest.raises(StorageError, match="made-up failure"):
+        write("second")
+    assert_rows(spark.read.parquet(path), [("first", 0)])
+    assert not list(tmp_path.glob(".staging-*"))
+
+
 def test_a_replaced_output_is_kept_beside_the_new_one(spark, tmp_path):
     first = write_table(spark.range(1), str(tmp_path / "out"))
     assert_rows(write_table(first.selectExpr("id + 1 AS id"), str(tmp_path / "out")), [(1,)])
@@ -95,6 +117,33 @@ def test_a_replaced_output_is_kept_beside_the_new_one(spark, tmp_path):
     assert_rows(spark.read.parquet(str(kept)), [(0,)])
 
 
+def test_replaced_partitions_are_kept_and_the_others_stay(spark, tmp_path):
+    schema = "value int, country string, region string"
+
+    def write(*rows):
+        table = frame(spark, list(rows), schema)
+        return write_table(table, str(tmp_path / "out"), ["country", "region"], keep_others=True)
+
+    untouched = [(1, "xa", "north"), (2, "xb", "a/b: 50%")]
+    earlier = [(3, "xa", "a/b: 50%"), (4, None, None)]
+    later = [(5, "xa", "a/b: 50%"), (6, None, None), (7, "xc", "south")]
+    write(*untouched, *earlier)
+    assert_rows(write(*later), untouched + later)
+    assert_rows(write(), untouched + later)
+    [kept] = (tmp_path / REPLACED).glob("*/out")
+    assert_rows(spark.read.schema(schema).parquet(str(kept)), earlier)
+    assert sorted(entry.name for entry in tmp_path.iterdir()) == [REPLACED, "out"]
+
+
+def test_a_withdrawn_partition_leaves_the_folder_of_its_table(spark, tmp_path):
+    path = tmp_path / "out"
+    write_table(spark.range(2).selectExpr("id", "id AS part"), str(path), ["part"])
+    withdraw(spark, str(path), ["part=1", "part=9"])
+    assert [file.parent.name for file in path.rglob("part-*")] == ["part=0"]
+    [kept] = (tmp_path / REPLACED).glob("*/out")
+    assert_rows(spark.read.parquet(str(kept)), [(1, 1)])
+
+
 def test_only_an_untouched_output_of_the_library_is_replaced(spark, tmp_path):
     rows, own, foreign = spark.range(1), str(tmp_path / "own"), str(tmp_path / "foreign")
     (tmp_path / "own" / "_temporary").mkdir(parents=True)
@@ -141,7 +190,9 @@ def test_geojson_has_longitude_first_and_a_null_geometry_off_the_earth(spark, tm
 def test_publishing_one_country_replaces_only_its_own_outputs(spark, tmp_path):
     publish_formats(records_of(spark, {"iso_code": "XA"}, {"iso_code": "XB"}), str(tmp_path))
     again = publish_formats(records_of(spark, {"iso_code": "XA", "name_local": "y"}), str(tmp_path))
-    assert [path.name for path in tmp_path.iterdir()] == list(again) == ["csv"]
+    assert list(again) == ["csv"]
+    assert sorted(path.name for path in tmp_path.iterdir()) == [REPLACED, "csv"]
+    assert len(list((tmp_path / REPLACED).glob("*/csv/output_name=*"))) == 1
     expected = [("xa.csv", "y"), ("xb.csv", "x")]
     assert_rows(again["csv"].select("output_name", "name_local"), expected)
     with pytest.raises(SpecError, match="xlsx"):
