@@ -2,35 +2,50 @@
 
 The automaton holds every window of the items' folded words, so case, punctuation and layout do
 not hide a copy. Each text is scanned once, in the task that reads it, and the hits are mapped
-back to offsets in the original text. The corpus is never shuffled.
+back to offsets in the original text.
 """
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import repeat
+from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.errors import SpecError
 from placeloom.functions.columns import quoted, using
-from placeloom.llm.frames import bytes_of, text_of, with_fields
-from placeloom.llm.words import FOLDED_WORD, folded_words, folded_words_of, merge_spans, padded
-from placeloom.llm.workers import annotate
+from placeloom.llm.automaton import UNKNOWN, WordAutomaton
+from placeloom.llm.frames import bytes_of, text_of, unused_name, with_fields
+from placeloom.llm.words import FOLDED_WORD, folded_words, folded_words_of, merge_spans
+from placeloom.llm.workers import annotate, lists
+from placeloom.operators.joins import skew_join
 from placeloom.storage.scratch import materialize
 from placeloom.storage.sizing import save_measured
 
 WINDOW_WORDS = 13
 # A document is contaminated if at least one word in this many is hit.
 WORDS_PER_HIT = 20
-# An automaton takes up to 60 bytes of memory for each byte of its windows.
-AUTOMATON_BYTES = 4 << 20
+# Over a million windows of prose. Their automaton takes about 230 MB, and 1 GB while it is built.
+AUTOMATON_BYTES = 128 << 20
 
 _SPANS = "array<struct<first_word: int, end_word: int, start: int, end: int>>"
 _RESULT = f"n_words bigint, n_hit bigint, item_ids array<string>, hit_spans {_SPANS}"
+_EARLIER = f"array<struct<item_ids: array<string>, hit_spans: {_SPANS}>>"
+
+
+class _Benchmark(NamedTuple):
+    """Numbered words, the automaton, and the items of each accepting state, in their order."""
+
+    numbers: dict[bytes, int]
+    automaton: WordAutomaton
+    states: np.ndarray
+    items: pa.ListArray
 
 
 def benchmark_windows(
@@ -48,18 +63,34 @@ def benchmark_windows(
     return found.where("window <> ''").distinct()
 
 
-def _build_automaton(windows: DataFrame) -> ahocorasick.Automaton:
-    """An automaton over bytes, whose values are a window's word count and its items."""
-    automaton = ahocorasick.Automaton()
-    for item_id, window in windows.select("item_id", F.col("window").cast("binary")).collect():
-        words = bytes(window).split()
-        key = padded(words).decode("latin-1")
-        if key not in automaton:
-            automaton.add_word(key, (len(words), []))
-        if item_id is not None:
-            automaton.get(key)[1].append(item_id)
-    automaton.make_automaton()
-    return automaton
+def _compile(windows: DataFrame) -> _Benchmark:
+    table = windows.select("item_id", F.col("window").cast("binary")).toArrow()
+    patterns = pc.split_pattern(table["window"].combine_chunks(), " ")
+    words = patterns.flatten().dictionary_encode()
+    numbers = {word: number for number, word in enumerate(words.dictionary.to_pylist(), start=1)}
+    automaton = WordAutomaton(words.indices.to_numpy() + 1, patterns.value_lengths().to_numpy())
+    states, sizes = np.unique(automaton.accepting, return_counts=True)
+    item_ids = table["item_id"].combine_chunks().take(np.argsort(automaton.accepting))
+    return _Benchmark(numbers, automaton, states.astype(np.int64), lists(item_ids, sizes))
+
+
+def _occurrences(benchmark: _Benchmark, texts: list[bytes]) -> Iterator[tuple[int, list, list]]:
+    """For each text, its word count, the spans of the windows in it, and their items."""
+    numbered = []
+    for words in map(folded_words, texts):
+        # No window holds the empty word, so none reaches into the next text.
+        words.append(b"")
+        numbered.append(np.fromiter(map(benchmark.numbers.get, words, repeat(UNKNOWN)), np.int32))
+    offsets = np.cumsum([0, *map(len, numbered)])
+    found = benchmark.automaton.find(np.concatenate(numbered))
+    by_text = np.split(found, np.searchsorted(found[:, 0], offsets[1:-1]))
+    for numbers, offset, own in zip(numbered, offsets, by_text):
+        spans, item_ids = [], []
+        if len(own):
+            spans = list(map(tuple, (own[:, :2] - offset).tolist()))
+            items = benchmark.items.take(np.searchsorted(benchmark.states, np.unique(own[:, 2])))
+            item_ids = items.flatten().drop_null().unique().to_pylist()
+        yield len(numbers) - 1, spans, item_ids
 
 
 def _in_original(text: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
@@ -70,32 +101,43 @@ def _in_original(text: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, i
     return [(first, end, words[first][0], words[end - 1][1]) for first, end in spans]
 
 
-def _scan_text(
-    automaton: ahocorasick.Automaton, text: bytes, item_ids: list[str], earlier: list[dict]
-) -> tuple:
-    """One row of results, on top of what earlier automata found in the same text."""
-    words = folded_words(text)
-    normalised = padded(words)
-    spans = [(span["first_word"], span["end_word"]) for span in earlier]
-    items = set(item_ids)
-    if len(automaton) and (matches := list(automaton.iter(normalised.decode("latin-1")))):
-        spaces = np.flatnonzero(np.frombuffer(normalised, np.uint8) == ord(" "))
-        ends = np.searchsorted(spaces, [last_byte for last_byte, _ in matches]).tolist()
-        for end, (_, (length, window_items)) in zip(ends, matches):
-            spans.append((end - length, end))
-            items.update(window_items)
+def _report(text: bytes, occurrences: tuple[int, list, list], earlier: list[dict] | None) -> tuple:
+    """One row of results, including what other automata found in the same text."""
+    n_words, spans, item_ids = occurrences
+    for found in earlier or []:
+        spans += [(span["first_word"], span["end_word"]) for span in found["hit_spans"]]
+        item_ids += found["item_ids"]
     hit = merge_spans(spans)
-    return len(words), sum(end - at for at, end in hit), sorted(items), _in_original(text, hit)
+    return n_words, sum(end - at for at, end in hit), sorted(set(item_ids)), _in_original(text, hit)
+
 
+def _scan(docs: DataFrame, windows: DataFrame, text: Column, earlier: Column) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(_compile(windows))
 
-def _scan(docs: DataFrame, windows: DataFrame, inputs: Sequence[Column]) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(_build_automaton(windows))
+    def scan_texts(column: pa.Array, known: pa.Array) -> list[tuple]:
+        texts = column.to_pylist()
+        return list(zip(*map(_report, texts, _occurrences(shared.value, texts), known.to_pylist())))
 
-    def scan_texts(*columns: pa.Array) -> list[tuple]:
-        rows = zip(*[column.to_pylist() for column in columns])
-        return list(zip(*[_scan_text(shared.value, *row) for row in rows]))
+    return annotate(docs, [text, earlier.cast(_EARLIER)], scan_texts, _RESULT)
 
-    return annotate(docs, inputs, scan_texts, _RESULT)
+
+def _scan_in_turns(docs: DataFrame, shares: Sequence[DataFrame], text: Column) -> DataFrame:
+    """Scan with each share of the windows. All but the last store their hits, never the texts."""
+    *others, last = shares
+    if not others:
+        return _scan(docs, last, text, F.lit(None))
+    key, earlier = unused_name(docs, "_digest"), unused_name(docs, "_earlier")
+    digest = F.unhex(F.sha2(text, 256)).alias(key)
+    texts = docs.select(digest, text.alias("text"))
+
+    def hits_of(share: DataFrame) -> DataFrame:
+        found = _scan(texts, share, F.col("text"), F.lit(None)).where("n_hit > 0")
+        return materialize(found.select(key, "item_ids", "hit_spans").distinct())
+
+    by_text = reduce(lambda top, rows: top.union(rows), map(hits_of, others)).groupBy(key)
+    hits = by_text.agg(F.collect_list(F.struct("item_ids", "hit_spans")).alias(earlier))
+    marked = skew_join(docs.select("*", digest), save_measured(hits, materialize), key, "left")
+    return _scan(marked, last, text, F.col(earlier)).drop(key, earlier)
 
 
 def find_contamination(
@@ -122,19 +164,16 @@ def find_contamination(
     the same id count once; one without an id hits words but is not listed.
 
     The windows are measured before they are broadcast. Beyond ``automaton_bytes`` they are dealt
-    over several automata, which scan the corpus one after another with the same result.
+    over several automata, which scan the corpus one after another with the same result. Only then
+    can texts be shuffled: once, if the hits of the earlier scans are too many to broadcast.
     """
-    if window_words < 1:
-        raise SpecError("a window needs at least one word")
+    if window_words < 1 or automaton_bytes < 1:
+        raise SpecError("a window needs at least one word, and an automaton at least one byte")
     windows = benchmark_windows(items, item_id_column, item_text_columns, window_words)
     measured = save_measured(windows, materialize)
     passes = max(math.ceil(measured.size / automaton_bytes), 1)
     turn = F.pmod(F.xxhash64("item_id", "window"), passes)
-
-    nothing_yet = [F.array().cast("array<string>"), F.array().cast(_SPANS)]
-    found = _scan(docs, measured.frame.where(turn == 0), [bytes_of(text_column), *nothing_yet])
-    for later in range(1, passes):
-        so_far = [bytes_of(text_column), F.col("item_ids"), F.col("hit_spans")]
-        found = _scan(materialize(found), measured.frame.where(turn == later), so_far)
+    shares = [measured.frame.where(turn == number) for number in range(passes)]
+    found = _scan_in_turns(docs, shares, bytes_of(text_column))
     dense = (F.col("n_hit") > 0) & (F.col("n_hit") * words_per_hit >= F.col("n_words"))
     return with_fields(found, F.struct(dense.alias("contaminated")), ["contaminated"])

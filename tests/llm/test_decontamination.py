@@ -2,8 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from placeloom.llm.automaton import WordAutomaton
 from placeloom.llm.decontamination import find_contamination
 from tests.helpers import assert_rows, frame
 from tests.llm import brute_force
@@ -12,8 +17,32 @@ from tests.llm.corpora import AWKWARD_ROWS, LONG_TEXT, by_id, documents, numbere
 ITEMS = "item_id bigint, text string"
 
 
-@pytest.mark.parametrize("settings", [{}, {"automaton_bytes": 9_000}], ids=["one", "several"])
-def test_hits_equal_plain_lookups_with_any_number_of_automata(spark, settings):
+@settings(deadline=None, max_examples=200)
+@given(
+    st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=6), max_size=12),
+    st.lists(st.integers(0, 3), max_size=40),
+)
+def test_the_automaton_finds_nested_and_overlapping_patterns_across_lanes(patterns, phrase):
+    text = phrase * 11
+    words = np.array([word for pattern in patterns for word in pattern], np.int32)
+    automaton = WordAutomaton(words, np.array(list(map(len, patterns)), np.int32))
+    expected = {
+        (start, start + len(pattern), state)
+        for pattern, state in zip(patterns, automaton.accepting.tolist())
+        for start in range(len(text))
+        if text[start : start + len(pattern)] == pattern
+    }
+    assert sorted(map(tuple, automaton.find(np.array(text, np.int32)).tolist())) == sorted(expected)
+
+
+def test_edges_stay_apart_when_states_times_words_pass_32_bits():
+    words = np.arange(1, 300_001, dtype=np.int32)
+    found = WordAutomaton(words, np.full(100_000, 3, np.int32)).find(words)
+    assert found[:, :2].tolist() == [[start, start + 3] for start in range(0, 300_000, 3)]
+
+
+@pytest.mark.parametrize("limit", [{}, {"automaton_bytes": 9_000}], ids=["one", "several"])
+def test_hits_equal_plain_lookups_with_any_number_of_automata(spark, limit):
     chance = random.Random(0)
 
     def words(count: int) -> str:
@@ -24,7 +53,7 @@ def test_hits_equal_plain_lookups_with_any_number_of_automata(spark, settings):
     items += [(4, "İstanbul ẞ"), (26, "istanbul"), (27, "ß"), items[0]]
     rows = [(20 + at, words(chance.randint(0, 300))) for at in range(80)] + AWKWARD_ROWS
 
-    found = find_contamination(documents(spark, rows), frame(spark, items, ITEMS), **settings)
+    found = find_contamination(documents(spark, rows), frame(spark, items, ITEMS), **limit)
     assert_rows(found.drop("text", "hit_spans"), brute_force.overlap(rows, items))
 
 
@@ -46,3 +75,18 @@ def test_one_word_in_twenty_is_contamination(spark):
 def test_an_empty_benchmark_contaminates_nothing(spark):
     found = find_contamination(numbered(spark, ["two words"]), frame(spark, [], ITEMS))
     assert_rows(found, [(0, "two words", 2, 0, [], [], False)])
+
+
+def test_hits_of_several_automata_meet_their_texts_without_a_broadcast(spark, as_if_large):
+    items = [(seed, prose(seed, 60)) for seed in (2, 3, 5)]
+    clashing = {name: F.lit(7) for name in ("_digest", "_earlier")}
+    docs = documents(spark, AWKWARD_ROWS).withColumns(clashing)
+    found = find_contamination(docs, frame(spark, items, ITEMS), automaton_bytes=6_000)
+    passed_through = found.where("_digest = 7 AND _earlier = 7").drop(*clashing)
+    assert_rows(passed_through.drop("text", "hit_spans"), brute_force.overlap(AWKWARD_ROWS, items))
+
+
+def test_no_window_reaches_from_one_text_into_the_next(spark):
+    docs = frame(spark, [(0, "one"), (1, "two"), (2, "one two")], "doc_id bigint, text string")
+    found = find_contamination(docs.coalesce(1), frame(spark, [(1, "one two")], ITEMS))
+    assert by_id(found, "n_hit") == [0, 0, 2]
