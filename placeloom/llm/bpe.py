@@ -13,12 +13,12 @@ from heapq import heappop, heappush
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.functions.columns import quoted
 from placeloom.llm.frames import bytes_of
+from placeloom.llm.pre_tokens import PreTokenizer
 from placeloom.llm.workers import annotate, lists
 
 # The pre-token pattern of the public 50k byte-level vocabularies.
@@ -76,7 +76,7 @@ class Tokenizer:
         self._pieces = pa.array(pieces, pa.binary())
         self._ranks = {piece: rank for rank, piece in enumerate(pieces)}
         self._widths = [len(piece) for piece in pieces]
-        self._pattern = regex.compile(pattern)
+        self._pre_tokenizer = PreTokenizer(pattern)
         self._queue = RankQueue(len(pieces))
         self._memo: dict[str, bytes] = {}
 
@@ -113,9 +113,7 @@ class Tokenizer:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each UTF-8 text. Bytes that are not valid UTF-8 are encoded as they are."""
         known, remember, packed = self._memo.get, self._remember, []
-        for text in texts.to_pylist():
-            characters = text.decode(errors="surrogateescape")
-            pre_tokens = self._pattern.findall(characters, concurrent=False)
+        for pre_tokens in map(self._pre_tokenizer.split, texts.to_pylist()):
             packed.append(b"".join([known(word) or remember(word) for word in pre_tokens]))
         ids = np.frombuffer(b"".join(packed), np.intc)
         return lists(ids, [len(text_ids) // ids.itemsize for text_ids in packed])

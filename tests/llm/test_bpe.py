@@ -41,6 +41,15 @@ def test_ids_equal_the_public_library_s(tokenizer, library_encoding, text):
     assert encoded.to_pylist() == [library_encoding.encode_ordinary(text)]
 
 
+def test_characters_of_all_scripts_split_as_in_the_public_library(tokenizer, library_encoding):
+    codes = [*range(0xD800), *range(0xE000, 0x33500), *range(0xE0000, 0xE0200), 0x10FFFF]
+    probes = [f"{chr(code)}'s\n\n{chr(code)}" for code in codes]
+    texts = [" ".join(probes[at : at + 256]) for at in range(0, len(probes), 256)]
+    encoded = tokenizer.encode(pa.array([text.encode() for text in texts])).to_pylist()
+    expected = map(library_encoding.encode_ordinary, texts)
+    assert [hex(ord(text[0])) for text, a, b in zip(texts, encoded, expected) if a != b] == []
+
+
 @settings(deadline=None)
 @given(st.lists(st.binary(max_size=60), max_size=4))
 def test_any_bytes_come_back(tokenizer, texts):
