@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from placeloom.functions.columns import quoted, using
 from placeloom.session import switched_on
 from placeloom.storage.scratch import materialize
+from placeloom.storage.sizing import save_measured
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -80,15 +81,28 @@ def keep_where(
 
 
 def keep_rows(docs: DataFrame, decisions: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """The documents whose ``row_key`` the decisions mark as ``kept``.
+    """The documents whose ``row_key`` the decisions, one for each row, mark as ``kept``.
 
-    Of rows that agree in id and text, one stays. Texts cross the network once: the repeats are
-    combined before that shuffle, and the join reuses its partitioning.
+    Of rows that agree in id and text, one stays. The keys that lose a row are measured: if they
+    can be broadcast, documents are filtered where they are read, and only repeated rows move.
+    Otherwise texts cross the network once: the repeats are combined before that shuffle, and the
+    join reuses its partitioning.
     """
     key = unused_name(docs, "_row_key")
-    distinct = docs.withColumn(key, row_key(id_column, text_column)).dropDuplicates([key])
-    wanted = decisions.where("kept").select(F.col("row_key").alias(key)).distinct()
-    return distinct.join(wanted, key, "left_semi").drop(key)
+    keyed = docs.withColumn(key, row_key(id_column, text_column))
+    by_key = decisions.groupBy(F.col("row_key").alias(key))
+    verdicts = by_key.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    losing = verdicts.where("NOT kept OR rows > 1").drop("rows")
+    losses = save_measured(losing, materialize, repeated="count_if(kept)")
+    if not losses.is_small:
+        dropped = losses.frame.where("NOT kept").select(key)
+        return keyed.dropDuplicates([key]).join(dropped, key, "left_anti").drop(key)
+
+    staying = keyed.join(F.broadcast(losses.frame.select(key)), key, "left_anti")
+    if losses.metrics["repeated"]:
+        repeated = F.broadcast(losses.frame.where("kept").select(key))
+        staying = staying.union(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return staying.drop(key)
 
 
 def materialize_and_release(frame: DataFrame) -> DataFrame:

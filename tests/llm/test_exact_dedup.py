@@ -7,7 +7,7 @@ import pytest
 
 from placeloom.llm import exact_dedup
 from placeloom.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, plan_of
 from tests.llm import brute_force
 from tests.llm.corpora import AWKWARD_ROWS, LONG_TEXT, documents
 
@@ -34,3 +34,19 @@ def test_entries_with_the_same_sha256_stay_apart_unless_verified():
     entries["id"], entries["copies"] = [5, 1, 3], 1
     merged = exact_dedup._merge(entries)
     assert merged[["id", "copies"]].tolist() == [(3, 2), (1, 1)]
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_one_of_repeated_rows_stays_with_and_without_a_broadcast(spark, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("as_if_large")
+    rows = [(1, "a")] * 50 + [(2, "a")] * 3 + [(2, "b"), (3, "c"), (None, "d"), (None, "d")]
+    kept = drop_exact_duplicates(documents(spark, rows))
+    assert_rows(kept, [(1, "a"), (2, "b"), (3, "c"), (None, "d")])
+
+
+def test_few_copies_are_dropped_without_a_shuffle_of_texts(spark):
+    docs = spark.range(100).selectExpr("id AS doc_id", "string(id % 90) AS text")
+    kept = drop_exact_duplicates(docs)
+    assert "hashpartitioning" not in plan_of(kept)
+    assert_rows(kept, [(at, str(at)) for at in range(90)])
