@@ -1,6 +1,6 @@
 """Ready-to-run reports: each applies one operator to a whole corpus folder.
 
-A report has one row per document. It gives digests in place of texts and token lists, so that two
+Most have one row per document. They give digests in place of texts and token lists, so that two
 runs can be compared cheaply; call the operator itself for those. Where SQL can state a result, a
 constant ``<QUERY>_SQL`` does so for DuckDB, and the tests compare the two.
 """
@@ -15,6 +15,8 @@ from placeloom.llm.frames import bytes_of
 from placeloom.llm.language_id import LanguageModel, fit_language_model, identify_languages
 from placeloom.llm.licenses import scan_licenses
 from placeloom.llm.quality import fit_quality_model, score_quality
+from placeloom.llm.quality_rules import apply_quality_rules, fit_quality_rules
+from placeloom.llm.search import rank_documents
 from placeloom.llm.secret_scan import GENERIC_RULES, scan_secrets
 from placeloom.llm.sharding import shuffle_into_shards
 from placeloom.llm.simhash import find_near_duplicates
@@ -235,3 +237,45 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(decimal_ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, by BM25."""
+    return rank_documents(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+
+
+BEST_MATCHES_SQL = f"""
+WITH uses AS (SELECT doc_id, unnest({_FOLDED_WORDS_SQL}) AS term FROM documents),
+asked AS (SELECT item_id, unnest({_FOLDED_WORDS_SQL}) AS term FROM benchmark),
+corpus AS (SELECT count(DISTINCT doc_id) AS documents, count(*) AS terms FROM uses),
+counts AS (SELECT doc_id, term, count(*) AS tf FROM uses GROUP BY ALL),
+norms AS (
+    SELECT doc_id, 75 + 25 * count(*) * documents // terms AS norm
+    FROM uses, corpus GROUP BY doc_id, documents, terms),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * documents + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM counts, corpus GROUP BY term, documents),
+scores AS (
+    SELECT item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 12 * norm))) AS score
+    FROM asked JOIN weights USING (term) JOIN counts USING (term) JOIN norms USING (doc_id)
+    GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score::BIGINT AS score
+FROM scores WHERE score > 0 QUALIFY rank <= 20"""
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics and verdict, by trees that have not seen a fifth of the labels."""
+    docs = _texts(spark, data_dir)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_in_fold(5, 0))
+    return apply_quality_rules(docs, fit_quality_rules(docs, labels)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "rule_score",
+    )

@@ -7,6 +7,9 @@
 import string
 from collections.abc import Iterable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +25,20 @@ def folded_words(text: bytes) -> list[bytes]:
     return text.translate(_FOLD).split()
 
 
+def all_spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The spaced words of many texts in one array, and the number of the text that each is from."""
+    tokens = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+    words = tokens.flatten().view(pa.binary())
+    is_word = pc.greater(pc.binary_length(words), 0)
+    return words.filter(is_word), pc.list_parent_indices(tokens).filter(is_word).to_numpy()
+
+
+def all_folded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The folded words of many texts in one array, and the number of the text that each is from."""
+    folded = [text.translate(_FOLD) for text in texts.to_pylist()]
+    return all_spaced_words(pa.array(folded, pa.binary()))
+
+
 def folded_words_of(text: Column) -> Column:
     """The folded words of a text column, as an array."""
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

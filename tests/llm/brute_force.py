@@ -1,8 +1,10 @@
 """Each operator's result computed in the plainest way, from ``(doc_id, text)`` rows."""
 
 import hashlib
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from functools import cache
 
 import xxhash
 
@@ -137,3 +139,73 @@ def near_groups(rows: list[tuple]) -> list[tuple]:
         ids = [doc_id for doc_id, value in hashed if value in group and doc_id is not None]
         smallest |= dict.fromkeys(group, min(ids, default=None))
     return [(doc_id, f"{value:016x}", smallest[value]) for doc_id, value in hashed]
+
+
+def ranked(rows: list[tuple], items: list[tuple], top: int = 20) -> list[tuple]:
+    """``(item_id, rank, doc_id, score)`` by scoring every document for every item."""
+    docs = [(doc_id, Counter(words)) for doc_id, text in rows if (words := folded_words(text))]
+    holders = Counter(term for _, counts in docs for term in counts)
+    length, result = sum(counts.total() for _, counts in docs), []
+
+    def gain(term: str, tf: int, size: int) -> int:
+        weight = math.floor(1000 * math.log((2 * len(docs) + 2) / (2 * holders[term] + 1)))
+        return weight * (10**9 * tf // (1000 * tf + 12 * (75 + 25 * size * len(docs) // length)))
+
+    for item_id, text in set(items):
+        terms, scores = folded_words(text), []
+        for doc_id, counts in docs:
+            size = counts.total()
+            score = sum(gain(term, counts[term], size) for term in terms if term in counts)
+            if score and doc_id is not None:
+                scores.append((-score, doc_id))
+        best = enumerate(sorted(scores)[:top], start=1)
+        result += [(item_id, rank, doc_id, -score) for rank, (score, doc_id) in best]
+    return result
+
+
+def base_statistics(text: str | None) -> tuple:
+    """Words, their code points, symbols, repeated lines, repeated words, and a failed limit."""
+    words, lines = spaced_words(text), list(filter(spaced_words, (text or "").split("\n")))
+    windows = Counter(runs(words, 3))
+    twice = [at for at, run in enumerate(runs(words, 3)) if windows[run] > 1]
+    repeated = len({at + step for at in twice for step in range(3)})
+    symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
+    failed = len(words) < 50 or 100 * repeated > 50 * len(words)
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
+
+
+def repaired_conversation(turns: list[tuple]) -> tuple:
+    """The counts, audit and digest of ``(turn, role, text)`` rows, aligned with every dialogue."""
+    turns = sorted(turns, key=lambda it: (it[0] is not None, it[0] or 0, *it[1:]))
+    said, faults = [it[1:] for it in turns], []
+    for at, (_, text) in enumerate(said):
+        found = {
+            "blank": not spaced_words(text),
+            "duplicate": said[at] in said[:at],
+            "truncated": not re.search(r"[.!?][\x20\x09-\x0D]*\Z", text),
+        }
+        faults.append(next((name for name, holds in found.items() if holds), None))
+
+    @cache
+    def align(at: int, wanted: str) -> tuple[int, str, tuple]:
+        steps, role = [], {"u": "user", "a": "assistant"}.get(wanted[:1])
+        if role:
+            steps.append((5, "I", (f"{role}:",), align(at, wanted[1:])))
+        if at < len(turns):
+            steps.append((2, "D", (), align(at + 1, wanted)))
+            if wanted and faults[at] not in ("blank", "duplicate"):
+                extra, rest = 5 * (faults[at] == "truncated"), align(at + 1, wanted[1:])
+                if said[at][0][:1] == wanted[0]:
+                    steps.append((extra, "K", (":".join(said[at]),), rest))
+                if role:
+                    steps.append((extra + 1, "R", (f"{role}:{said[at][1]}",), rest))
+        ways = [(cost + it[0], edit + it[1], line + it[2]) for cost, edit, line, it in steps]
+        return min(ways, default=(10**9 * len(wanted), "", ()))
+
+    dialogues = [start + "ua" * n for start in ("", "s") for n in range(1, len(turns) + 1)]
+    cost, audit, lines = min(align(0, wanted) for wanted in ["", *dialogues])
+    numbers = {it[0] for it in turns} - {None}
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in zip(said, said[1:]))
+    counts = map(faults.count, ("blank", "duplicate", "truncated"))
+    return gaps, *counts, illegal, cost, audit, sha256("\n".join(lines))

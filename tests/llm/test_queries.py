@@ -23,8 +23,9 @@ def column_by_id(corpus_dir: str, table: str, column: str) -> dict:
         (queries.repeated_passages, queries.REPEATED_PASSAGES_SQL),
         (queries.benchmark_overlap, queries.BENCHMARK_OVERLAP_SQL),
         (queries.exact_copies, queries.EXACT_COPIES_SQL),
+        (queries.best_matches, queries.BEST_MATCHES_SQL),
     ],
-    ids=["repeated_passages", "benchmark_overlap", "exact_copies"],
+    ids=["repeated_passages", "benchmark_overlap", "exact_copies", "best_matches"],
 )
 def test_report_equals_its_sql(spark, corpus_dir, query, sql):
     with duckdb.connect() as duck:
@@ -97,3 +98,14 @@ def test_token_digests(spark, corpus_dir, corpus_rows, library_encoding):
         ids = library_encoding.encode_ordinary(text or "")
         expected.append((doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(text or "")))
     assert_rows(queries.token_digests(spark, corpus_dir), expected)
+
+
+def test_quality_verdicts_on_held_out_documents(spark, corpus_dir, corpus_rows):
+    rows = queries.quality_verdicts(spark, corpus_dir).collect()
+    expected = [(doc_id, *brute_force.base_statistics(text)) for doc_id, text in corpus_rows]
+    assert sorted(row[:7] for row in rows) == sorted(expected)
+    assert not any(row.kept for row in rows if row.base_failed)
+    labels = column_by_id(corpus_dir, "labels", "quality")
+    judged = [row for row in rows if not row.base_failed and row.doc_id in labels]
+    unseen = [row for row in judged if zlib.crc32(str(row.doc_id).encode()) % 5 == 0]
+    assert sum(row.kept == labels[row.doc_id] for row in unseen) >= 0.95 * len(unseen) > 0
