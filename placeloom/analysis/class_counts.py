@@ -1,78 +1,31 @@
-"""Count the entities and subclasses under every class of a hierarchy.
-
-Counting each thing once under each ancestor needs pairs of some kind, so all is first made as
-small as it can be. The classes of a cycle have the same counts and become one node. Things in the
-same one or two nodes, which is nearly all, become one weighted cohort. Nodes with nothing below
-them hand their cohorts to their parents. Only what is left meets the ancestors.
-"""
+"""Count the entities and subclasses under every class of a hierarchy."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeloom.operators.cycles import find_cycles
 from placeloom.operators.graph import facts
-from placeloom.operators.joins import skew_join
-from placeloom.operators.traversal import inner_edges, parents_in, spread
-from placeloom.session import run_together
+from placeloom.operators.reachability import label_hierarchy
 from placeloom.storage.scratch import materialize
-from placeloom.storage.sizing import Measured, save_measured
 from placeloom.vocabulary import INSTANCE_OF, SUBCLASS_OF
 
-_ITEM = ("item", "entities", "classes")
-
-
-def _as_node(rows: DataFrame, cycles: Measured, column: str) -> DataFrame:
-    """Replace each class in a column by the one that stands for its cycle, if it is on one."""
-    joined = skew_join(rows, cycles.reduced(lambda of: of.toDF(column, "cycle_id")), column, "left")
-    return joined.withColumn(column, F.coalesce("cycle_id", column)).select(*rows.columns)
-
-
-def _cohorts(members: DataFrame, generation: str) -> DataFrame:
-    """Merge the items that are in the same one or two nodes, adding up their weights."""
-    members = materialize(members.distinct())
-    per_item = members.groupBy(*_ITEM).agg(
-        F.expr(f"array('{generation}', min(node), max(node)) AS cohort"),
-        F.expr("count(*) AS nodes"),
-    )
-    shared = per_item.where("nodes <= 2").groupBy("cohort").sum("entities", "classes")
-    loners = skew_join(members, per_item.where("nodes > 2"), "item", "left_semi")
-    in_nodes = shared.selectExpr("*", "explode(array_distinct(slice(cohort, 2, 2)))")
-    return loners.select(*_ITEM, "node").union(in_nodes)
-
 
 def class_instance_counts(triples: DataFrame) -> DataFrame:
-    """Per class: its direct instances, all distinct instances below it, and its subclasses."""
+    """Per class: its direct instances, all distinct instances below it, and its subclasses.
+
+    The counts are sums over interval labels, so no class is ever paired with its ancestors.
+    """
     edges, instances = facts(triples, SUBCLASS_OF), facts(triples, INSTANCE_OF)
     mentions = instances.select("o", "s").union(edges.selectExpr("explode(array(s, o))", "NULL"))
-    counted = mentions.groupBy("o").agg(F.count_distinct("s")).toDF("class_id", "direct_count")
-    cycles, classes = run_together(
-        triples.sparkSession,
-        lambda: save_measured(find_cycles(edges).select("entity_id", "cycle_id")),
-        lambda: materialize(counted),
-    )
-    links = _as_node(_as_node(edges, cycles, "s"), cycles, "o")
-    links = materialize(links.where("s != o").distinct())
-    things = instances.selectExpr("array('entity', s)", "1L", "0L", "o").union(
-        classes.selectExpr("array('class', class_id)", "0L", "1L", "class_id")
-    )
-    members = _as_node(things.toDF(*_ITEM, "node"), cycles, "node")
-    inner = parents_in(links)
-    cohorts, ancestors = run_together(
-        triples.sparkSession,
-        lambda: materialize(_cohorts(members, "direct")),
-        lambda: spread(inner_edges(links), inner.selectExpr("*", "node AS mark")),
-    )
-
-    in_leaves = skew_join(cohorts, inner, "node", "left_anti").select(*_ITEM, "node")
-    lifted = skew_join(in_leaves, links.withColumnRenamed("s", "node"), "node")
-    higher = skew_join(cohorts, inner, "node", "left_semi").unionByName(
-        lifted.selectExpr(*_ITEM, "o AS node")
+    counted = mentions.groupBy("o").agg(F.count_distinct("s")).toDF("node", "direct_count")
+    classes = materialize(counted)
+    things = instances.selectExpr("'entity ' || s", "1L", "0L", "o").union(
+        classes.selectExpr("'class ' || node", "0L", "1L", "node")
     )
-    above = skew_join(_cohorts(higher, "lifted"), ancestors, "node").select(*_ITEM, "mark")
-    totals = (
-        in_leaves.union(above.distinct())
-        .groupBy("node")
-        .agg(F.expr("sum(entities) AS total_count"), F.expr("sum(classes) - 1 AS subclass_count"))
+    members = things.toDF("item", "entities", "classes", "node")
+    labels = label_hierarchy(edges, classes.select("node"))
+    return classes.join(labels.totals_below(members, ["entities", "classes"]), "node").selectExpr(
+        "node AS class_id",
+        "direct_count",
+        "entities AS total_count",
+        "classes - 1 AS subclass_count",
     )
-    placed = _as_node(classes.selectExpr("*", "class_id AS node"), cycles, "node")
-    return skew_join(placed, totals, "node").drop("node")

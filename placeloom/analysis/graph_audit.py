@@ -16,6 +16,7 @@ from placeloom.operators.graph import (
     values_of,
 )
 from placeloom.operators.joins import skew_join
+from placeloom.operators.reachability import label_hierarchy
 from placeloom.operators.traversal import reach_above, seeds_of
 from placeloom.plans.hierarchy import regions, settlements, units, units_above
 from placeloom.plans.spec import Spec
@@ -114,3 +115,21 @@ def hierarchy_completeness(triples: DataFrame, spec: Spec) -> DataFrame:
             F.expr("count_if(array_max(units) > 1) AS ambiguous_count"),
         )
     )
+
+
+def screen_links(triples: DataFrame, proposed: DataFrame, links: Sequence[str]) -> DataFrame:
+    """For each distinct proposed link: whether the graph implies it, and if it would close a cycle.
+
+    Every link is judged alone, in its own property's hierarchy. The answers come from interval
+    labels, so their cost does not depend on how deep the two ends lie.
+    """
+    ends = {name: F.concat_ws(" ", "p", name) for name in ("s", "o")}
+    labels = label_hierarchy(facts(triples, *links).withColumns(ends))
+    asked = facts(proposed, *links).selectExpr("*", "s AS entity_id", "o AS parent_id")
+    both_ways = asked.withColumns(ends).selectExpr(
+        "p AS property", "entity_id", "parent_id", "stack(2, s, o, true, o, s, false) AS (s, o, up)"
+    )
+    return labels.with_reach(both_ways).groupBy("property", "entity_id", "parent_id").agg(
+        F.expr("bool_or(reaches AND up) AS is_implied"),
+        F.expr("bool_or(reaches AND NOT up) AS closes_cycle"),
+    )

@@ -4,14 +4,20 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from placeloom import __version__
 from placeloom.errors import PlaceloomError
+from placeloom.indexes.entities import EntityStore
+from placeloom.indexes.names import NameIndex
+from placeloom.indexes.points import PointIndex
+from placeloom.indexes.terms import EncodedGraph
 from placeloom.jobs.all_specs import export_all_specs
-from placeloom.jobs.archive import ExportArchive, History, backfill, extract_and_publish
+from placeloom.jobs.archive import ExportArchive, backfill, extract_and_publish
+from placeloom.jobs.compare import derive_edits
 from placeloom.jobs.export import export_entities, write_report
 from placeloom.jobs.load import export_from_dump, load_dump, load_exports, load_responses
 from placeloom.jobs.normalize import normalize_responses
@@ -21,21 +27,27 @@ from placeloom.jobs.refresh import MaintainedExport
 from placeloom.jobs.regions import RegionalExport
 from placeloom.jobs.register import SettlementRegister
 from placeloom.jobs.sample import sample_graph
+from placeloom.jobs.search import index_graph, match_names, update_indexes
+from placeloom.jobs.timeline import Timeline
 from placeloom.operators.records import current_records
 from placeloom.plans.presets import PRESETS
 from placeloom.plans.spec import Spec
 from placeloom.plans.spec_file import load_spec
+from placeloom.plans.timeline import History
 from placeloom.queries.catalog import all_queries
 from placeloom.session import build_session
 from placeloom.sinks.tables import write_table
 from placeloom.sources.export_files import split_folder, validate_files
+from placeloom.sources.graph_store import store_facts
 from placeloom.sources.ntriples import DEFAULT_NAMESPACES, Namespaces, audit_dump
 from placeloom.sources.responses import read_response_files
 from placeloom.sources.tables import read_graph, read_if_present, read_table
 from placeloom.storage.scratch import discard_scratch
 from placeloom.streaming.activity import EditActivity
-from placeloom.streaming.dumps import STORE_BUCKETS, GrowingGraph
-from placeloom.streaming.edits import SUBJECT_BUCKETS, LiveExport, LiveGraph
+from placeloom.streaming.dumps import GrowingGraph
+from placeloom.streaming.edits import LiveGraph
+from placeloom.streaming.exports import LiveExport
+from placeloom.streaming.membership import UnitMembership
 from placeloom.streaming.responses import FreshestRecords
 from placeloom.streaming.runner import watch_dump, watch_table
 
@@ -109,9 +121,12 @@ def _normalize(spark: SparkSession, options: Options) -> None:
     normalize_responses(responses, options.spec, options.output, options.run_time)
 
 
+def _edit_tables(spark: SparkSession, options: Options) -> list[DataFrame]:
+    return [read_if_present(spark, options.input, f"{of}_changes") for of in ("graph", "label")]
+
+
 def _history(spark: SparkSession, options: Options) -> History:
-    edits = [read_if_present(spark, options.input, f"{of}_changes") for of in ("graph", "label")]
-    return History(read_graph(spark, options.input), *edits)
+    return History(read_graph(spark, options.input), *_edit_tables(spark, options))
 
 
 def _refresh(spark: SparkSession, options: Options) -> None:
@@ -136,6 +151,59 @@ def _backfill(spark: SparkSession, options: Options) -> None:
     backfill(_history(spark, options), options.spec, options.dates, archive)
 
 
+def _timeline(spark: SparkSession, options: Options) -> None:
+    """Store every version of a spec's records with its period, from the data folder's edits."""
+    Timeline(spark, options.output).build(_history(spark, options), options.spec)
+
+
+def _as_of(spark: SparkSession, options: Options) -> None:
+    """Read the records of some moments from a stored timeline."""
+    write_table(Timeline(spark, options.input).at(options.moments), options.output)
+
+
+def _compare(spark: SparkSession, options: Options) -> None:
+    """Write the fact and label edits that lead from an earlier graph to this one."""
+    graphs = read_graph(spark, options.earlier), read_graph(spark, options.input)
+    derive_edits(*graphs, options.run_time, options.output, options.first_id)
+
+
+def _index(spark: SparkSession, options: Options) -> None:
+    """Store a graph for lookups by entity, by name and by position."""
+    index_graph(read_graph(spark, options.input), options.output)
+
+
+def _update_index(spark: SparkSession, options: Options) -> None:
+    """Apply the data folder's edits of facts and labels to an index of its graph."""
+    update_indexes(*_edit_tables(spark, options), options.output)
+
+
+def _find_ids(spark: SparkSession, options: Options) -> None:
+    """Fetch all facts and names of some entities from an index."""
+    ids = spark.read.text(options.list)
+    write_table(EntityStore(spark, options.input).describe(ids), options.output)
+
+
+def _find_names(spark: SparkSession, options: Options) -> None:
+    """Find the entities that each of some names may mean in an index."""
+    match_names(NameIndex(spark, options.input), spark.read.text(options.list), options.output)
+
+
+def _find_box(spark: SparkSession, options: Options) -> None:
+    """Fetch the positions inside a box from an index."""
+    write_table(PointIndex(spark, options.input).within(options.box), options.output)
+
+
+def _encode(spark: SparkSession, options: Options) -> None:
+    """Add a graph's facts to a store that holds 64-bit ids in place of their terms."""
+    EncodedGraph(spark, options.output).load(read_table(spark, options.input, "triples"))
+
+
+def _decode(spark: SparkSession, options: Options) -> None:
+    """Turn a store of ids back into a table of facts."""
+    store = EncodedGraph(spark, options.input)
+    store_facts(store.decode(store.facts()), options.output)
+
+
 def _export_figures(spark: SparkSession, options: Options) -> None:
     """Export a spec with its latest populations, and elevations and areas in common units."""
     graph = read_graph(spark, options.input)
@@ -170,8 +238,7 @@ def _sample(spark: SparkSession, options: Options) -> None:
 
 def _follow_dump(spark: SparkSession, options: Options) -> None:
     """Add N-Triples files to a graph store as they arrive."""
-    buckets = options.buckets or STORE_BUCKETS
-    store = GrowingGraph(spark, options.output, _namespaces(options), buckets)
+    store = GrowingGraph(spark, options.output, _namespaces(options))
     store.follow(watch_dump(spark, options.input), options.interval).awaitTermination()
 
 
@@ -190,11 +257,17 @@ def _follow_graph(spark: SparkSession, options: Options) -> None:
 
 def _follow_export(spark: SparkSession, options: Options) -> None:
     """Keep a spec's records current as Parquet files of edits arrive."""
-    buckets = options.buckets or SUBJECT_BUCKETS
-    export = LiveExport(read_graph(spark, options.graph), options.spec, options.output, buckets)
+    export = LiveExport(read_graph(spark, options.graph), options.spec, options.output)
     export.follow(_edits(spark, options), options.interval).awaitTermination()
 
 
+def _follow_units(spark: SparkSession, options: Options) -> None:
+    """Keep every entity's units of a spec's levels current as Parquet files of edits arrive."""
+    table = UnitMembership(spark, options.spec.levels, options.output)
+    triples, edits = read_table(spark, options.graph, "triples"), _edits(spark, options)
+    table.follow(triples, edits, options.interval).awaitTermination()
+
+
 def _follow_activity(spark: SparkSession, options: Options) -> None:
     """Count edits per country and hour as Parquet files of them arrive."""
     activity = EditActivity(read_table(spark, options.graph, "triples"), options.output)
@@ -228,9 +301,17 @@ def _dates(text: str) -> list[date]:
     return [date.fromisoformat(day) for day in _names(text)]
 
 
+def _moments(text: str) -> list[datetime]:
+    return [datetime.fromisoformat(moment) for moment in _names(text)]
+
+
+def _numbers(text: str) -> list[float]:
+    return [float(number) for number in _names(text)]
+
+
 _IRIS = ("--entity-iri", "--fact-iri", "--label-iri")
 _JOBS: dict[str, tuple[Callable[[SparkSession, Options], None], Sequence[str]]] = {
-    "export": (_export, ("--spec", "--run-time", "--fields", "--limit", "--report")),
+    "export": (_export, ("--spec", "--run-time", "--fields", "--limit", "--report", "--collation")),
     "export-regions": (_export_regions, ("--spec", "--waves")),
     "export-all": (_export_all, ()),
     "export-dump": (_export_dump, ("--spec", "--run-time", *_IRIS)),
@@ -238,6 +319,16 @@ _JOBS: dict[str, tuple[Callable[[SparkSession, Options], None], Sequence[str]]]
     "trends": (_trends, ("--spec",)),
     "release": (_release, ("--spec", "--run-time", "--formats", "--archive")),
     "backfill": (_backfill, ("--spec", "--dates")),
+    "timeline": (_timeline, ("--spec",)),
+    "as-of": (_as_of, ("--moments",)),
+    "compare": (_compare, ("--earlier", "--run-time", "--first-id")),
+    "index": (_index, ()),
+    "update-index": (_update_index, ()),
+    "find-ids": (_find_ids, ("--list",)),
+    "find-names": (_find_names, ("--list",)),
+    "find-box": (_find_box, ("--box",)),
+    "encode": (_encode, ()),
+    "decode": (_decode, ()),
     "load-answers": (_load_answers, ("--run-id",)),
     "load-dump": (_load_dump, _IRIS),
     "load-exports": (_load_exports, ("--separator", "--null-text")),
@@ -248,10 +339,11 @@ _JOBS: dict[str, tuple[Callable[[SparkSession, Options], None], Sequence[str]]]
     "publish": (_publish, ("--formats",)),
     "register": (_register, ()),
     "sample": (_sample, ("--fraction",)),
-    "follow-dump": (_follow_dump, ("--interval", "--buckets", *_IRIS)),
+    "follow-dump": (_follow_dump, ("--interval", *_IRIS)),
     "follow-responses": (_follow_responses, ("--interval", "--spec")),
     "follow-graph": (_follow_graph, ("--interval", "--graph")),
-    "follow-export": (_follow_export, ("--interval", "--graph", "--spec", "--buckets")),
+    "follow-export": (_follow_export, ("--interval", "--graph", "--spec")),
+    "follow-units": (_follow_units, ("--interval", "--graph", "--spec")),
     "follow-activity": (_follow_activity, ("--interval", "--graph")),
     "query": (_query, ("--name",)),
 }
@@ -278,7 +370,12 @@ def _option_settings() -> dict[str, dict]:
         "--archive": {"help": "the data folder of all exports (default: the output folder)"},
         "--dates": {"type": _dates, "required": True, "help": "ISO dates, separated by commas"},
         "--run-id": {"type": int, "default": 1, "help": "the run of files outside a run's folder"},
-        "--buckets": {"type": int, "help": "into how many parts a new store is divided"},
+        "--collation": {"help": "order the names as this language does, such as cs"},
+        "--moments": {"type": _moments, "required": True, "help": "ISO times, separated by commas"},
+        "--earlier": {"required": True, "help": "the data folder with the graph to compare with"},
+        "--first-id": {"type": int, "default": 1, "help": "the id of the first edit"},
+        "--list": {"required": True, "help": "a text file or folder with one entry per line"},
+        "--box": {"type": _numbers, "required": True, "help": "south,west,north,east in degrees"},
         "--fraction": {"type": float, "default": 0.1, "help": "the share of entities to draw"},
         "--graph": {"required": True, "help": "the data folder with the graph before any edit"},
         "--interval": {"help": "keep running, with a batch this often (default: stop when done)"},
@@ -324,6 +421,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         if "spec" in options:
             options.spec = _spec(options.spec)
+        if vars(options).get("collation"):
+            options.spec = replace(options.spec, collation=options.collation)
         if options.command == "list":
             _list()
         elif options.command == "check":

@@ -1,8 +1,12 @@
-"""Compare names without regard to case, accents or Unicode form."""
+"""Compare names without regard to case, accents or Unicode form, or as a language orders them."""
 
-from pyspark.sql import Column
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from placeloom.errors import SpecError
+
 # Spark has no normalisation function, but it ships ICU, which ``reflect`` can call in the JVM.
 _NORMALIZER = "com.ibm.icu.text.Normalizer"
 
@@ -20,3 +24,19 @@ def spaced_words(text: Column) -> Column:
     In this shape both "begins a word" and "is a word" are plain substring tests.
     """
     return F.regexp_replace(F.concat(F.lit(" "), fold(text), F.lit(" ")), r"[^\p{L}\p{Nd}]+", " ")
+
+
+def name_order(name: str, collation: str | None) -> list[Column]:
+    """Sort keys for a column of names: by a language's own rules, if one is given, then exactly.
+
+    ``collation`` is one of Spark's ICU collations, such as ``cs``, ``de`` or ``sr_Cyrl``.
+    """
+    return [F.collate(name, collation), F.col(name)] if collation else [F.col(name)]
+
+
+def check_collation(spark: SparkSession, collation: str | None) -> None:
+    """Refuse a collation that Spark does not know, without reading any data."""
+    try:
+        spark.range(0).selectExpr("'' AS name").orderBy(*name_order("name", collation))
+    except (PySparkException, Py4JJavaError) as error:
+        raise SpecError(f"{collation!r} is no collation; try a language tag like 'cs'") from error

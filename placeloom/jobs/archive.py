@@ -7,12 +7,9 @@ register and search exports read.
 import logging
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import UTC, date, datetime
-from functools import partial, reduce
-from itertools import batched
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,11 +17,10 @@ from placeloom import vocabulary as v
 from placeloom.errors import EmptyExportError, SpecError
 from placeloom.functions.columns import quoted
 from placeloom.jobs.publish import checked_formats, publish_formats
-from placeloom.operators.changes import edited_graph
-from placeloom.operators.records import EXPORT_DATE
+from placeloom.operators.records import EXPORT_DATE, stamp_export_date
 from placeloom.plans.extraction import ENTITY, NAME, country_records
 from placeloom.plans.spec import Field, Spec
-from placeloom.session import run_together
+from placeloom.plans.timeline import History, records_by_day
 from placeloom.sinks.tables import check_replaceable, withdraw, write_table
 from placeloom.sources.tables import SCHEMAS, Graph, read_if_present, table_path
 from placeloom.storage.scratch import materialize
@@ -82,8 +78,8 @@ def _archive_columns(field: Field, spec: Spec) -> list[tuple[str, str]]:
     return [(name, field.columns[0]) for name in names]
 
 
-def place_records(graph: Graph, spec: Spec, day: date) -> Measured:
-    """Extract a spec as one export: the columns of the archive, then the spec's further ones.
+def _archive_layout(spec: Spec) -> list[Column]:
+    """A spec's records with an ``export_date`` as the archive's columns, then its further ones.
 
     A column is recognised by its property and type, whatever the spec calls it. Those that the
     spec lacks are null, except the id and the local name, which every record has.
@@ -102,10 +98,16 @@ def place_records(graph: Graph, spec: Spec, day: date) -> Measured:
 
     values = {"entity_id": F.col(ENTITY), "name_local": F.col(NAME)}
     values |= {name: F.col(quoted(own_name)) for name, own_name in sources.items()}
-    values |= {"iso_code": F.lit(spec.country.iso_code), EXPORT_DATE: F.lit(f"{day:%Y-%m-%d}")}
+    values |= {"iso_code": F.lit(spec.country.iso_code), EXPORT_DATE: F.col(EXPORT_DATE)}
     known = [values.get(it.name, F.lit(None)).cast(it.dataType).alias(it.name) for it in layout]
+    return [*known, *[F.col(quoted(name)) for name in further]]
+
+
+def place_records(graph: Graph, spec: Spec, day: date) -> Measured:
+    """Extract a spec as one export: the columns of the archive, then the spec's further ones."""
+    layout = _archive_layout(spec)
     records, _ = country_records(graph, spec)
-    return save_measured(records.select(*known, *map(quoted, further)), materialize)
+    return save_measured(stamp_export_date(records, day).select(*layout), materialize)
 
 
 def extract_and_publish(
@@ -129,40 +131,20 @@ def extract_and_publish(
     return published
 
 
-@dataclass(frozen=True)
-class History:
-    """A graph as it stood at first, and the edits of its facts and labels since."""
-
-    graph: Graph
-    changes: DataFrame
-    label_changes: DataFrame
-
-    def at_start_of(self, day: date) -> Graph:
-        """The graph with the edits made before midnight UTC, however late they arrived."""
-        is_earlier = F.col("changed_at") < datetime(day.year, day.month, day.day, tzinfo=UTC)
-        edits = self.changes.where(is_earlier), self.label_changes.where(is_earlier)
-        return edited_graph(self.graph, *edits)
-
-
 def backfill(
     history: History, spec: Spec, days: Sequence[date], archive: ExportArchive
 ) -> dict[date, int]:
     """Archive the export that each day would have had, and return the days' row counts.
 
-    Days are independent, so their order does not matter. One without rows is logged, loses any
-    export that it had, and does not stop the others.
+    A day sees the edits made before its midnight UTC, however late they arrived. All days come
+    from one pass over the graph, and their order does not matter. One without rows is logged, loses
+    any export that it had, and does not stop the others.
     """
-    spark, counts = history.changes.sparkSession, {}
-
-    def export_of(day: date) -> Measured:
-        return place_records(history.at_start_of(day), spec, day)
-
-    for group in batched(sorted(set(days)), DATES_AT_ONCE):
-        exports = run_together(spark, *[partial(export_of, day) for day in group])
-        archive.add(reduce(lambda rows, more: rows.union(more), [it.frame for it in exports]))
-        for day, export in zip(group, exports, strict=True):
-            counts[day] = export.rows
-            if not export.rows:
-                log.warning("no entity of %s meets the spec on %s", spec.country.id, day)
-                archive.withdraw(spec.country.iso_code, day)
+    layout = _archive_layout(spec)
+    exports = materialize(records_by_day(history, spec, days).select(*layout))
+    archive.add(exports)
+    counts = dict.fromkeys(sorted(days), 0) | dict(exports.groupBy(EXPORT_DATE).count().collect())
+    for day in [day for day, rows in counts.items() if not rows]:
+        log.warning("no entity of %s meets the spec on %s", spec.country.id, day)
+        archive.withdraw(spec.country.iso_code, day)
     return counts

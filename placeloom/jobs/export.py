@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from placeloom.errors import EmptyExportError, SpecError
 from placeloom.functions.columns import quoted
+from placeloom.functions.text import check_collation
 from placeloom.operators.labels import with_label
 from placeloom.operators.ordering import first_rows
 from placeloom.operators.profile import column_report
 from placeloom.operators.records import EXPORT_DATE, stamp_export_date
-from placeloom.plans.extraction import ENTITY, NAME_ORDER, country_records
+from placeloom.plans.extraction import ENTITY, NAME_ORDER, country_records, export_order
 from placeloom.plans.inheritance import Inheritance
 from placeloom.plans.spec import Spec
 from placeloom.session import run_together
@@ -70,9 +71,9 @@ def _save(records: DataFrame, spec: Spec, run_time: date, refuse_empty: bool = T
 def _write(saved: Measured, spec: Spec, path: str, run_time: date) -> Export:
     shown = [name for name in spec.columns if name in saved.frame.columns]
     columns = [*shown, EXPORT_DATE]
-    records, files = saved.frame, saved.size // BYTES_PER_FILE + 1
-    in_order = records.repartitionByRange(files, *NAME_ORDER) if files > 1 else records.coalesce(1)
-    rows = in_order.sortWithinPartitions(*NAME_ORDER).select(*map(quoted, columns))
+    records, files, order = saved.frame, saved.size // BYTES_PER_FILE + 1, export_order(spec)
+    in_order = records.repartitionByRange(files, *order) if files > 1 else records.coalesce(1)
+    rows = in_order.sortWithinPartitions(*order).select(*map(quoted, columns))
     write_csv(rows, path, spec.csv, refuse_empty=False)
 
     gaps = {name: saved.rows - saved.metrics[f"filled {name}"] for name in shown}
@@ -125,6 +126,7 @@ def export_entities(
     spec, shown = spec.narrowed(fields) if fields else (spec, spec.columns)
     spec.warn_of_oddities()
     spark, path = graph.triples.sparkSession, child(output_dir, spec.output_name)
+    check_collation(spark, spec.collation)
     check_replaceable(spark, path)
 
     records, inheritance = country_records(graph, spec)
@@ -132,7 +134,7 @@ def export_entities(
         raise EmptyExportError(f"{spec.country.id} has no region of level {spec.batch_level}")
     records = records.select(*NAME_ORDER, *map(quoted, shown))
     if limit:
-        records = first_rows(records, NAME_ORDER, limit)
+        records = first_rows(records, export_order(spec), limit)
     saved = _save(records, spec, run_time, refuse_empty)
     if spec.batch_level is None:
         return _write(saved, spec, path, run_time)

@@ -15,7 +15,7 @@ from placeloom.sources import ntriples
 from placeloom.sources.export_files import KNOWN_COLUMNS, typed_records
 from placeloom.sources.graph_store import malformed_lines, statements_of, store_facts, store_labels
 from placeloom.sources.ntriples import DEFAULT_NAMESPACES, Namespaces
-from placeloom.sources.responses import read_response_files
+from placeloom.sources.responses import PART_BYTES, read_response_files
 from placeloom.sources.tables import Graph, table_path
 from placeloom.storage.files import child
 from placeloom.storage.scratch import materialize
@@ -81,13 +81,15 @@ def export_from_dump(
     return export_from_lines(lines, spec, output_dir, run_time, namespaces)
 
 
-def load_responses(spark: SparkSession, folder: str, store_dir: str, run_id: int = 1) -> DataFrame:
+def load_responses(
+    spark: SparkSession, folder: str, store_dir: str, run_id: int = 1, part_bytes: int = PART_BYTES
+) -> DataFrame:
     """Add folders of saved answers to the table ``query_responses`` and return all of it.
 
     A run that was loaded before is replaced, and the others stay. ``read_response_files``
     describes the folders.
     """
-    responses = read_response_files(spark, folder, run_id)
+    responses = read_response_files(spark, folder, run_id, part_bytes)
     path = table_path(store_dir, "query_responses")
     return write_table(responses, path, ["run_id"], keep_others=True)
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from placeloom.operators.joins import skew_join
 from placeloom.operators.records import stamp_export_date
@@ -14,14 +15,18 @@ from placeloom.plans.normalization import ANSWER_ORDER
 from placeloom.plans.spec import Spec
 from placeloom.session import run_together, shuffle_partitions
 from placeloom.sinks.csv import write_csv
-from placeloom.sinks.tables import check_replaceable, read_like, withdraw, write_table
+from placeloom.sinks.tables import check_replaceable, extend_table, read_like, withdraw, write_table
 from placeloom.sources.tables import table_path
 from placeloom.storage.files import child, exists
 from placeloom.storage.scratch import materialize
-from placeloom.storage.sizing import save_measured
+from placeloom.storage.sizing import Measured, save_measured
 
 log = logging.getLogger(__name__)
 
+RUNS_PER_FOLDER = 64
+
+_RANGE, _RANGE_OF = "run_range", f"run_id DIV {RUNS_PER_FOLDER}"
+
 
 @dataclass(frozen=True)
 class Normalized:
@@ -33,19 +38,40 @@ class Normalized:
     stage_counts: DataFrame
 
 
-def _replace_runs(rows: DataFrame, candidates: DataFrame, path: str) -> DataFrame:
-    """Store ``rows`` for the runs that the candidates belong to, and keep those of other runs."""
-    check_replaceable(rows.sparkSession, path)
-    if exists(rows.sparkSession, path):
-        runs = save_measured(candidates.select("run_id").distinct())
-        rows = rows.unionByName(skew_join(read_like(rows, path), runs, "run_id", "left_anti"))
-    return write_table(rows, path)
+def _runs_of(candidates: DataFrame) -> Measured:
+    return save_measured(candidates.select("run_id").distinct(), ranges=f"collect_set({_RANGE_OF})")
+
 
+def _replace_runs(rows: DataFrame, runs: Measured, path: str) -> DataFrame:
+    """Store ``rows`` as all that some runs have, and return the table with all other runs.
 
-def quarantine_bindings(candidates: DataFrame, output_dir: str) -> DataFrame:
+    A new run only adds files. One that the table holds already rewrites the folder of its range.
+    """
+    spark, placed = rows.sparkSession, rows.withColumn(_RANGE, F.expr(_RANGE_OF))
+    check_replaceable(spark, path)
+    repeated = set()
+    if exists(spark, path):
+        nearby = read_like(placed, path).where(F.col(_RANGE).isin(*runs.metrics["ranges"]))
+        earlier = skew_join(nearby, runs, "run_id", "left_semi")
+        repeated = {row[_RANGE] for row in earlier.select(_RANGE).distinct().collect()}
+    if repeated:
+        others = skew_join(nearby, runs, "run_id", "left_anti")
+        both = placed.unionByName(others).where(F.col(_RANGE).isin(repeated))
+        renewed = save_measured(both, materialize, ranges=f"collect_set({_RANGE})")
+        write_table(renewed.frame, path, [_RANGE], keep_others=True)
+        emptied = repeated.difference(renewed.metrics["ranges"])
+        withdraw(spark, path, [f"{_RANGE}={number}" for number in emptied])
+    extend_table(placed.where(~F.col(_RANGE).isin(repeated)), path, [_RANGE])
+    return read_like(placed, path).drop(_RANGE)
+
+
+def quarantine_bindings(
+    candidates: DataFrame, output_dir: str, runs: Measured | None = None
+) -> DataFrame:
     """Store the bindings that lack a required column as the table ``rejected_bindings``."""
+    path = table_path(output_dir, "rejected_bindings")
     rejected = normalization.rejected_bindings(candidates)
-    return _replace_runs(rejected, candidates, table_path(output_dir, "rejected_bindings"))
+    return _replace_runs(rejected, runs or _runs_of(candidates), path)
 
 
 def _export_runs(candidates: DataFrame, spec: Spec, path: str, run_time: date) -> DataFrame:
@@ -73,14 +99,20 @@ def normalize_responses(
     unusable = normalization.unusable_responses(candidates)
     counts = normalization.stage_counts(candidates)
     counts_path = table_path(output_dir, "stage_counts")
-    outputs = run_together(
-        spark,
-        lambda: _export_runs(candidates, spec, exports_path, run_time),
-        lambda: quarantine_bindings(candidates, output_dir),
-        lambda: _replace_runs(unusable, candidates, table_path(output_dir, "unusable_responses")),
-        lambda: _replace_runs(counts, candidates, counts_path),
+
+    def report() -> list[DataFrame]:
+        runs = _runs_of(candidates)
+        return run_together(
+            spark,
+            lambda: quarantine_bindings(candidates, output_dir, runs),
+            lambda: _replace_runs(unusable, runs, table_path(output_dir, "unusable_responses")),
+            lambda: _replace_runs(counts, runs, counts_path),
+        )
+
+    records, reports = run_together(
+        spark, lambda: _export_runs(candidates, spec, exports_path, run_time), report
     )
-    result = Normalized(*outputs)
+    result = Normalized(records, *reports)
     emptied = result.stage_counts.where("exported_rows = 0").select("run_id").toLocalIterator()
     withdraw(spark, exports_path, (f"run_id={run.run_id}" for run in emptied))
     log.info("rows fetched, skipped, repeated and exported are reported in %s", counts_path)

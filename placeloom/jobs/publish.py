@@ -18,7 +18,7 @@ from placeloom.sources.tables import RECORD_COLUMNS, table_path
 from placeloom.storage.files import child, decoded_path
 from placeloom.storage.scratch import materialize
 
-FORMATS = ("csv", "csv.gz", "json", "parquet", "geojson")
+FORMATS = ("csv", "csv.gz", "json", "json.gz", "parquet", "geojson")
 OUTPUT_NAME = "output_name"
 
 
@@ -26,19 +26,20 @@ def _publish(records: DataFrame, output_dir: str, file_format: str) -> DataFrame
     spark, path = records.sparkSession, child(output_dir, file_format)
     named = records.withColumn(OUTPUT_NAME, F.concat(F.lower("iso_code"), F.lit(f".{file_format}")))
     layout = {"partition_by": [OUTPUT_NAME], "keep_others": True}
-    if file_format in ("csv", "csv.gz"):
-        csv_format = CsvFormat(compression="none" if file_format == "csv" else "gzip")
-        write_csv(named, path, csv_format, refuse_empty=False, **layout)
+    kind = file_format.removesuffix(".gz")
+    compression = "none" if kind == file_format else "gzip"
+    if kind == "csv":
+        write_csv(named, path, CsvFormat(compression=compression), refuse_empty=False, **layout)
         return read_csv(spark, path, named.schema)
-    if file_format == "geojson":
+    if kind == "geojson":
         write_json(as_features(named, OUTPUT_NAME), path, compression="none", **layout)
         features = read_geojson(spark, path, OUTPUT_NAME).drop("geometry_type")
         return features.withColumnsRenamed({"x": "longitude", "y": "latitude"})
-    if file_format == "json":
-        write_json(named, path, **layout)
+    if kind == "json":
+        write_json(named, path, compression=compression, **layout)
     else:
-        replace_output(named, path, file_format, **layout)
-    return spark.read.schema(named.schema).format(file_format).load(path)
+        replace_output(named, path, kind, **layout)
+    return spark.read.schema(named.schema).format(kind).load(path)
 
 
 def checked_formats(formats: Sequence[str]) -> list[str]:

@@ -1,8 +1,6 @@
 """Keep a spec's export current as the graph is edited, recomputing only what an edit can reach."""
 
-from collections.abc import Callable
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,18 +114,12 @@ class MaintainedExport:
         return self.refresh(edited, edits.frame, tag, renamed=renames.frame.select("id"))
 
     def refresh(
-        self,
-        edited: Graph,
-        edits: DataFrame,
-        tag: str,
-        renamed: DataFrame | None = None,
-        look_up: Callable[[Measured], Graph] | None = None,
+        self, edited: Graph, edits: DataFrame, tag: str, renamed: DataFrame | None = None
     ) -> DataFrame:
         """Bring the records up to the ``edited`` graph and return what changed.
 
         ``edits`` holds at least every deciding edit since the last refresh, and ``renamed`` the ids
-        whose labels changed. ``look_up`` may offer a cheaper way than a scan to the part of the
-        edited graph that is about some entities.
+        whose labels changed.
 
         The differences are stored under ``tag`` before they are merged, so a repeated or resumed
         refresh with that tag returns the same differences and merges them once.
@@ -137,9 +129,8 @@ class MaintainedExport:
         if not self._changes.has(tag):
             renamed = literal_rows(self._spark, [], "s string") if renamed is None else renamed
             touched, inherited = self._reach(edited, edits, renamed.toDF("s").distinct(), tag)
-            part = (look_up or partial(about, edited))(touched)
             stored = prefilter(self._records.read(), ENTITY, touched)
-            fresh = build_records(part, self._spec, inherited)
+            fresh = build_records(about(edited, touched), self._spec, inherited)
             self._changes.append(differences(stored, fresh, [ENTITY]), tag)
         changes = self._changes.read(f"{CHANGE_KIND} string, {self._schema}", tag)
         is_removed = F.col(CHANGE_KIND) == "removed"

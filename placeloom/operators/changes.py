@@ -37,12 +37,17 @@ def apply_edits(triples: DataFrame, edits: DataFrame) -> DataFrame:
     return unedited.unionByName(edits.where("holds").drop("holds"), allowMissingColumns=True)
 
 
-def deciding_renames(label_changes: DataFrame) -> DataFrame:
-    """Each edited ``id`` and ``lang`` with its last edit, and the ``label`` that this leaves."""
-    edits = label_changes.where("change_kind IN ('set', 'remove')").selectExpr(
+def real_renames(label_changes: DataFrame) -> DataFrame:
+    """The settings and removals of labels, each with the ``label`` that it leaves."""
+    return label_changes.where("change_kind IN ('set', 'remove')").selectExpr(
         "id", "lang", "IF(change_kind = 'set', label, NULL) AS label", "changed_at", "change_id"
     )
-    return keep_first(edits, ["id", "lang"], [F.desc("changed_at"), F.desc("change_id")])
+
+
+def deciding_renames(label_changes: DataFrame) -> DataFrame:
+    """Each edited ``id`` and ``lang`` with the last of its ``real_renames``."""
+    latest_first = [F.desc("changed_at"), F.desc("change_id")]
+    return keep_first(real_renames(label_changes), ["id", "lang"], latest_first)
 
 
 def apply_renames(labels: DataFrame, renames: DataFrame) -> DataFrame:

@@ -39,7 +39,9 @@ def _weight_before(weight: str, keys: Sequence[str], order: str) -> Column:
     return F.sum(weight).over(earlier) - F.col(weight)
 
 
-def number_rows(frame: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    frame: DataFrame, order: Sequence[str | Column], within: Sequence[str] = ()
+) -> DataFrame:
     """Add ``row_no``: the place, from 1, in a total order of the table or of each group.
 
     The rows are range-sorted into slices and numbered inside them. Only the slices' sizes, one
@@ -62,7 +64,7 @@ def number_rows(frame: DataFrame, order: Sequence[str], within: Sequence[str] =
     return numbered.drop("_table", "_slice", "_place", "_shift")
 
 
-def first_rows(frame: DataFrame, order: Sequence[str], limit: int | None) -> DataFrame:
+def first_rows(frame: DataFrame, order: Sequence[str | Column], limit: int | None) -> DataFrame:
     """The first ``limit`` rows of a total order with their ``row_no``; ``None`` or 0 is all."""
     if not limit:
         return number_rows(frame, order)

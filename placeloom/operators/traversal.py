@@ -100,7 +100,7 @@ def _follow(jumps: DataFrame, ahead: Measured | DataFrame) -> DataFrame:
     )
 
 
-def _doubled_count(jumps: DataFrame) -> float:
+def doubled_count(jumps: DataFrame) -> float:
     """How many rows the jumps would make when joined to themselves."""
     ends = jumps.selectExpr("p", "stack(2, node, 1D, 0D, mark, 0D, 1D) AS (via, leaves, enters)")
     through = ends.groupBy("p", "via").agg(F.expr("sum(leaves) * sum(enters) AS paths"))
@@ -154,7 +154,7 @@ def spread(
         if state.metrics["farthest"] != explored or not state.metrics["jumps"]:
             return _marks(state)
         jumps = state.frame.where("is_jump")
-        if state.metrics["jumps"] > FEW_JUMPS and _doubled_count(jumps) > budget:
+        if state.metrics["jumps"] > FEW_JUMPS and doubled_count(jumps) > budget:
             break
         doubled = _doubled(state, preference, pass_no, farthest=farthest)
         if doubled.metrics["jumps"] > budget:

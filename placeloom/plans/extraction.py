@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.functions.columns import all_of, quoted
+from placeloom.functions.text import name_order
 from placeloom.functions.values import Form, coerce, to_number, within_bounds, within_box
 from placeloom.operators.graph import facts, facts_with
 from placeloom.operators.joins import prefilter, skew_join
@@ -42,6 +43,11 @@ NAME = "_name"
 NAME_ORDER = (NAME, ENTITY)
 
 
+def export_order(spec: Spec) -> list[Column]:
+    """The total order of a spec's records: by name, then by id."""
+    return [*name_order(NAME, spec.collation), F.col(ENTITY)]
+
+
 def value_properties(spec: Spec) -> list[str]:
     """The properties that the spec's fields read."""
     return sorted({field.source for field in spec.fields if field.is_value})
@@ -87,7 +93,7 @@ def _candidate(spec: Spec, field: Field) -> Column:
     return F.when(applies, value)
 
 
-def _own_evidence(triples: DataFrame, spec: Spec) -> DataFrame:
+def _own_evidence(triples: DataFrame, spec: Spec, carried: Sequence[str]) -> DataFrame:
     """One row per relevant fact with what it says about its subject, and null elsewhere."""
     marked = [DISSOLVED_PLACE] if spec.filters.exclude_historical else []
     flags = {
@@ -106,6 +112,7 @@ def _own_evidence(triples: DataFrame, spec: Spec) -> DataFrame:
     )
     evidence = relevant.select(
         "s",
+        *carried,
         *[F.when(holds, True).alias(name) for name, holds in flags.items()],
         *[_candidate(spec, field).alias(_field_slot(spec, field)) for field in fields],
     )
@@ -117,15 +124,18 @@ def _own_evidence(triples: DataFrame, spec: Spec) -> DataFrame:
     return evidence
 
 
-def _name_evidence(labels: DataFrame, spec: Spec) -> tuple[DataFrame, Column]:
-    """One row per label with a column per language, and those columns as a map by language."""
-    columns = {tag: f"_name_{place}" for place, tag in enumerate(languages_read(spec))}
-    language, label = F.col("lang"), F.col("label")
-    names = labels.where(language.isin(*columns) & (label != "")).select(
+def _name_slots(spec: Spec) -> dict[str, str]:
+    return {tag: f"_name_{place}" for place, tag in enumerate(languages_read(spec))}
+
+
+def _name_evidence(labels: DataFrame, spec: Spec, carried: Sequence[str]) -> DataFrame:
+    """One row per label with a column per language."""
+    columns, language, label = _name_slots(spec), F.col("lang"), F.col("label")
+    return labels.where(language.isin(*columns) & (label != "")).select(
         F.col("id").alias("s"),
+        *carried,
         *[F.when(language == tag, label).alias(column) for tag, column in columns.items()],
     )
-    return names, F.map_from_arrays(F.lit(list(columns)), F.array(*columns.values()))
 
 
 def _qualifies(spec: Spec) -> Column:
@@ -164,27 +174,44 @@ def _level_column(level: Level, own_name: Column) -> Column:
     return F.least(level_slot(level.number), as_own_unit).alias(level.column)
 
 
-def build_records(graph: Graph, spec: Spec, inherited: Measured | DataFrame) -> DataFrame:
-    """The records of the entities whose facts are in ``graph``, given what they inherit."""
-    links = facts(graph.triples, *inheriting_links(spec))
-    from_above = skew_join(links, inherited, ["p", "o"]).select("s", *slots(spec))
-    names, name_map = _name_evidence(graph.labels, spec)
-    evidence = _own_evidence(graph.triples, spec)
-    for more in (from_above, names):
+def gather_evidence(
+    graph: Graph, spec: Spec, from_above: DataFrame, carried: Sequence[str] = ()
+) -> DataFrame:
+    """What facts, labels and inherited values say about each ``s``; the least of a column counts.
+
+    Further columns, which all three must have, come along if they are named as ``carried``.
+    """
+    evidence = _own_evidence(graph.triples, spec, carried)
+    inherited = from_above.select("s", *carried, *slots(spec))
+    for more in (inherited, _name_evidence(graph.labels, spec, carried)):
         evidence = evidence.unionByName(more, allowMissingColumns=True)
-    picks = [F.min(name).alias(name) for name in evidence.columns if name != "s"]
-    entities = evidence.groupBy("s").agg(*picks).where(_qualifies(spec))
+    return evidence
+
 
+def finish_records(least_evidence: DataFrame, spec: Spec, carried: Sequence[str] = ()) -> DataFrame:
+    """The record of each entity that qualifies, given one row of evidence about it."""
+    names = _name_slots(spec)
+    name_map = F.map_from_arrays(F.lit(list(names)), F.array(*names.values()))
     own_name = name_in(language_chain(spec.country.language), "s")
+    entities = least_evidence.where(_qualifies(spec))
     records = entities.withColumn(NAMES, name_map).select(
         F.col("s").alias(ENTITY),
         own_name.alias(NAME),
         *[column for field in spec.fields for column in _field_columns(spec, field)],
         *[_level_column(level, own_name) for level in spec.levels],
+        *carried,
     )
     return require_fields(records, spec.required_columns, spec.csv.null_text)
 
 
+def build_records(graph: Graph, spec: Spec, inherited: Measured | DataFrame) -> DataFrame:
+    """The records of the entities whose facts are in ``graph``, given what they inherit."""
+    links = facts(graph.triples, *inheriting_links(spec))
+    evidence = gather_evidence(graph, spec, skew_join(links, inherited, ["p", "o"]))
+    picks = [F.min(name).alias(name) for name in evidence.columns if name != "s"]
+    return finish_records(evidence.groupBy("s").agg(*picks), spec)
+
+
 def about(graph: Graph, entities: Measured) -> Graph:
     """The facts and labels of some entities."""
     return Graph(prefilter(graph.triples, "s", entities), prefilter(graph.labels, "id", entities))

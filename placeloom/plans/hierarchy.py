@@ -36,8 +36,11 @@ def settlements(triples: DataFrame, spec: Spec, anywhere: bool = False) -> DataF
     return exclude_historical(found, triples) if spec.filters.exclude_historical else found
 
 
-def units(triples: DataFrame, levels: Sequence[Level]) -> DataFrame:
-    """``unit_id``, ``level_no`` and link ``p`` of each direct instance of a level's classes."""
+def units(triples: DataFrame, levels: Sequence[Level], carried: Sequence[str] = ()) -> DataFrame:
+    """``unit_id``, ``level_no`` and link ``p`` of each direct instance of a level's classes.
+
+    Further columns of the facts come along if they are named as ``carried``.
+    """
     roles = F.array(
         *[
             F.when(
@@ -49,7 +52,8 @@ def units(triples: DataFrame, levels: Sequence[Level]) -> DataFrame:
     ).cast("array<struct<level_no: int, p: string>>")
     classes = [value for level in levels for value in level.classes]
     instances = facts_with(triples, INSTANCE_OF, classes)
-    return instances.select(F.col("s").alias("unit_id"), F.inline(roles)).dropna().distinct()
+    found = instances.select(F.col("s").alias("unit_id"), F.inline(roles), *carried)
+    return found.dropna().distinct()
 
 
 def regions(triples: DataFrame, spec: Spec, level_numbers: Sequence[int]) -> DataFrame:

@@ -5,6 +5,7 @@ places that contain something. Its result has one row per link target ``(p, o)``
 entities themselves need a single join however deep the hierarchies are.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -58,6 +59,15 @@ def inheriting_links(spec: Spec) -> list[str]:
     return containment_links(spec) + ([INSTANCE_OF] if _needs_type(spec) else [])
 
 
+def _class_links(spec: Spec) -> list[str]:
+    return [SUBCLASS_OF] if spec.root_types else []
+
+
+def traversed_links(spec: Spec) -> list[str]:
+    """The properties that are followed to any depth."""
+    return _class_links(spec) + containment_links(spec)
+
+
 def hierarchy_properties(spec: Spec) -> list[str]:
     """The properties whose facts decide what is inherited."""
     properties = {SUBCLASS_OF} if spec.root_types else {INSTANCE_OF}
@@ -71,17 +81,28 @@ def _links_resolved_on_use(spec: Spec) -> list[str]:
     return containment_links(spec) if spec.root_types else inheriting_links(spec)
 
 
+def _marking_and_moving(triples: DataFrame, spec: Spec) -> tuple[DataFrame, DataFrame]:
+    """The facts that make a class or a unit what it is, and those that say where a place lies."""
+    classes = [value for level in spec.levels for value in level.classes]
+    countries = [] if spec.batch_level is None else [spec.country.id]
+    return (
+        facts(triples, *_class_links(spec)).union(facts_with(triples, INSTANCE_OF, classes)),
+        facts(triples, *containment_links(spec)).union(facts_with(triples, COUNTRY, countries)),
+    )
+
+
+def shaping_facts(triples: DataFrame, spec: Spec) -> DataFrame:
+    """The facts that decide what their subject would pass down to anything below it."""
+    marking, moving = _marking_and_moving(triples, spec)
+    return marking.union(moving)
+
+
 def reshaping_edits(edits: DataFrame, spec: Spec, known: DataFrame) -> DataFrame:
     """The subjects of the edits that may change what is inherited; the rest concern one entity.
 
     ``known`` holds the targets of ``Inheritance.resolved_targets`` from before the edits.
     """
-    classes = [value for level in spec.levels for value in level.classes]
-    marking = facts(edits, *([SUBCLASS_OF] if spec.root_types else [])).union(
-        facts_with(edits, INSTANCE_OF, classes)
-    )
-    countries = [] if spec.batch_level is None else [spec.country.id]
-    moving = facts(edits, *containment_links(spec)).union(facts_with(edits, COUNTRY, countries))
+    marking, moving = _marking_and_moving(edits, spec)
     of_units = moving.select("s").distinct().join(known.selectExpr("o AS s"), "s", "left_semi")
     added = facts(edits, *_links_resolved_on_use(spec)).where("holds")
     to_new_targets = skew_join(added, known, ["p", "o"], "left_anti")
@@ -107,17 +128,55 @@ def _classes(triples: DataFrame, spec: Spec) -> DataFrame:
     return in_use.withColumn("rank", F.lit("0" * RANK_DIGITS))
 
 
-def _named_seeds(graph: Graph, spec: Spec) -> DataFrame:
-    """The classes and units that pass their names down, all named in one look at the labels."""
-    labels = graph.labels
-    seeds = _classes(graph.triples, spec).selectExpr(f"'{TYPE}' AS p", f"'{TYPE}' AS mark", "*")
+def type_seeds(triples: DataFrame, spec: Spec) -> DataFrame:
+    """The classes that pass their names down, as ``p``, ``mark``, ``node`` and ``rank``."""
+    return _classes(triples, spec).selectExpr(f"'{TYPE}' AS p", f"'{TYPE}' AS mark", "*")
+
+
+def unit_seeds(found: DataFrame) -> DataFrame:
+    """The rows of ``hierarchy.units`` in the shape of ``type_seeds``."""
+    carried = [name for name in found.columns if name not in ("p", "level_no", "unit_id")]
+    return found.selectExpr("p", f"concat('{LEVEL}', level_no)", "unit_id", "''", *carried)
+
+
+def region_seeds(found: DataFrame) -> DataFrame:
+    """Each ``region_id`` has a mark of its own, because an entity may lie in several."""
+    return found.selectExpr(
+        f"'{LOCATED_IN}' AS p",
+        "region_id AS node",
+        f"concat('{REGION}', region_id) AS mark",
+        "region_id AS value",
+        *[name for name in found.columns if name != "region_id"],
+    )
+
+
+def hierarchy_seeds(graph: Graph, spec: Spec) -> DataFrame:
+    """The classes, units and regions that pass something down, named in one look at the labels."""
+    labels, seeds = graph.labels, type_seeds(graph.triples, spec)
     if containment_links(spec):
-        as_seed = ("p", f"concat('{LEVEL}', level_no)", "unit_id", "''")
-        seeds = save_measured(seeds.union(units(graph.triples, spec.levels).selectExpr(*as_seed)))
+        seeds = save_measured(seeds.union(unit_seeds(units(graph.triples, spec.levels))))
     elif spec.root_types:
         labels = labels.where(F.col("id").isin(spec.allowed_roots))
     named = with_label(seeds, labels, "node", "name", spec.country.language)
-    return named.selectExpr("p", "node", "mark", "concat(rank, name) AS value")
+    valued = named.selectExpr("p", "node", "mark", "concat(rank, name) AS value")
+    if spec.batch_level is None:
+        return valued
+    found = regions(graph.triples, spec, [spec.batch_level]).select("region_id")
+    return valued.unionByName(region_seeds(found))
+
+
+def class_edges(triples: DataFrame, spec: Spec) -> DataFrame:
+    """Links between classes, under a name of their own so that a level may follow them too."""
+    return facts(triples, *_class_links(spec)).withColumn("p", F.lit(TYPE))
+
+
+def inherited_values(marks: DataFrame, spec: Spec, carried: Sequence[str] = ()) -> DataFrame:
+    """Per link target ``(p, o)``: the best type, a region, and each level's first unit name."""
+    mark = F.col("mark")
+    link = F.when(mark == TYPE, INSTANCE_OF).otherwise(F.col("p"))
+    slot = F.when(mark.startswith(REGION), REGION).otherwise(mark)
+    picks = [F.min(F.when(slot == name, F.col("value"))).alias(name) for name in slots(spec)]
+    return marks.groupBy(link.alias("p"), F.col("node").alias("o"), *carried).agg(*picks)
 
 
 def _members(triples: DataFrame, spec: Spec) -> Measured:
@@ -126,16 +185,6 @@ def _members(triples: DataFrame, spec: Spec) -> Measured:
     return measure_beside(members, links=facts(triples, *containment_links(spec)))
 
 
-def _region_seeds(triples: DataFrame, spec: Spec) -> DataFrame:
-    """Each region has a mark of its own, because an entity may lie in several."""
-    return regions(triples, spec, [spec.batch_level]).selectExpr(
-        f"'{LOCATED_IN}' AS p",
-        "region_id AS node",
-        f"concat('{REGION}', region_id) AS mark",
-        "region_id AS value",
-    )
-
-
 @dataclass(frozen=True)
 class Inheritance:
     """The hierarchies of one graph, resolved for one spec, and the entities of its country."""
@@ -145,15 +194,8 @@ class Inheritance:
     members: Measured
 
     def values(self) -> DataFrame:
-        """Per link target ``(p, o)``: the best type, a region, and each level's first unit name."""
-        mark = F.col("mark")
-        link = F.when(mark == TYPE, INSTANCE_OF).otherwise(F.col("p"))
-        slot = F.when(mark.startswith(REGION), REGION).otherwise(mark)
-        picks = [
-            F.min(F.when(slot == name, F.col("value"))).alias(name) for name in slots(self.spec)
-        ]
-        by_target = self.marks.frame.groupBy(link.alias("p"), F.col("node").alias("o"))
-        return by_target.agg(*picks)
+        """The ``inherited_values`` of all marks."""
+        return inherited_values(self.marks.frame, self.spec)
 
     def resolved_targets(self, triples: DataFrame) -> DataFrame:
         """``values`` for exactly the targets that a further entity could link to as they are.
@@ -189,14 +231,10 @@ def resolve_inheritance(graph: Graph, spec: Spec, whole_world: bool = False) ->
     """
     seeds, members = run_together(
         graph.triples.sparkSession,
-        lambda: _named_seeds(graph, spec),
+        lambda: hierarchy_seeds(graph, spec),
         lambda: _members(graph.triples, spec),
     )
-    if spec.batch_level is not None:
-        seeds = seeds.unionByName(_region_seeds(graph.triples, spec))
-    # Class edges go by a name of their own, so that a level may follow the same property.
-    class_edges = facts(graph.triples, *([SUBCLASS_OF] if spec.root_types else []))
-    edges = class_edges.selectExpr("s", f"'{TYPE}' AS p", "o")
+    edges = class_edges(graph.triples, spec)
     links = facts(graph.triples, *containment_links(spec))
     many = max(MANY_LINKS, MANY_LINKS_PER_MEMBER * members.rows)
     takes_all = whole_world or members.metrics["links"] < many

@@ -15,7 +15,9 @@ from placeloom.operators.ordering import keep_first
 from placeloom.operators.records import lacking_columns
 from placeloom.plans.extraction import ENTITY
 from placeloom.plans.spec import Field, Spec
-from placeloom.sources.responses import bindings_of, parse_responses, term_value, unnest
+from placeloom.sources.documents import bindings_of
+from placeloom.sources.responses import PART_NO, parse_responses, term_value, unnest, with_documents
+from placeloom.sources.tables import BODY_PART
 from placeloom.storage.scratch import checkpoint
 from placeloom.vocabulary import INSTANCE_OF, LABEL, SUBJECT
 
@@ -98,9 +100,8 @@ def rejected_bindings(rows: DataFrame) -> DataFrame:
 
 def unusable_responses(rows: DataFrame) -> DataFrame:
     """The responses whose body is not usable, as they came."""
-    return rows.where("NOT is_usable").select(
-        "response_id", "run_id", "region_id", "attempt", "http_status", "fetched_at", "body_text"
-    )
+    request = ("response_id", "run_id", "region_id", "attempt", "http_status", "fetched_at")
+    return rows.where("NOT is_usable").select(*request, "body_text", BODY_PART)
 
 
 def first_records(rows: DataFrame, spec: Spec) -> DataFrame:
@@ -112,8 +113,8 @@ def first_records(rows: DataFrame, spec: Spec) -> DataFrame:
 def stage_counts(rows: DataFrame) -> DataFrame:
     """Per run, how the fetched rows divide into skipped, repeated and exported ones."""
     counts = rows.groupBy("run_id").agg(
-        F.expr("count_if(coalesce(binding_no, 1) = 1) AS response_count"),
-        F.expr("count_if(NOT is_usable) AS unusable_count"),
+        F.expr(f"count_if({PART_NO} = 1 AND coalesce(binding_no, 1) = 1) AS response_count"),
+        F.expr(f"count_if({PART_NO} = 1 AND NOT is_usable) AS unusable_count"),
         F.expr("count(binding_no) AS fetched_rows"),
         F.expr(f"count_if({_IS_REJECTED}) AS skipped_rows"),
         F.expr(f"count(DISTINCT IF({_IS_VALID}, {ENTITY}, NULL)) AS exported_rows"),
@@ -171,9 +172,10 @@ def region_counts(responses: DataFrame) -> DataFrame:
 
 def unfetched_regions(responses: DataFrame) -> DataFrame:
     """The regions that a run asked for without ever getting a usable body, with the last try."""
-    is_usable = bindings_of(F.col("body_text"), [ENTITY_VARIABLE]).isNotNull()
-    regional = responses.where("region_id IS NOT NULL")
-    tries = regional.withColumn("is_usable", is_usable).drop("body_text", "attempt").distinct()
+    is_usable = bindings_of(F.col("document"), [ENTITY_VARIABLE]).isNotNull().alias("is_usable")
+    regional = with_documents(responses).where(f"region_id IS NOT NULL AND {PART_NO} = 1")
+    request = ("run_id", "region_id", "response_id", "http_status", "fetched_at")
+    tries = regional.select(*request, is_usable).distinct()
     regions = tries.groupBy("run_id", "region_id").agg(
         F.bool_or("is_usable").alias("received"),
         F.count("*").alias("response_count"),

@@ -146,7 +146,8 @@ class Spec:
     """One extraction.
 
     ``root_types`` are in order of preference; with none, entities of any class qualify. With a
-    ``batch_level``, only entities inside one of the country's units of that level do.
+    ``batch_level``, only entities inside one of the country's units of that level do. An export
+    is ordered by name: by code point, or by the rules of the language that ``collation`` names.
     """
 
     country: Country
@@ -157,6 +158,7 @@ class Spec:
     batch_level: int | None = None
     output_name: str = "settlements.csv"
     csv: CsvFormat = DEFAULT_CSV
+    collation: str | None = None
 
     def __post_init__(self) -> None:
         if problems := list(self._problems()):

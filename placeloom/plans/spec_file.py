@@ -134,6 +134,7 @@ def parse_spec(content: Mapping) -> Spec:
         batch_level=_batch_level(top.section("query_settings", {})),
         output_name=output.value("file_path", str),
         csv=_csv_format(output),
+        collation=output.value("collation", str, None),
     )
 
 

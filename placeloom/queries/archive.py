@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from placeloom.errors import EmptyExportError
 from placeloom.jobs import archive as jobs
-from placeloom.jobs.publish import FORMATS
-from placeloom.operators.records import EXPORT_DATE
+from placeloom.jobs.timeline import Timeline
+from placeloom.operators.records import EXPORT_DATE, order_columns
 from placeloom.plans import presets
 from placeloom.queries import sql_parts as sql
 from placeloom.queries.extraction import EXTRACT_COUNTRY_SQL
-from placeloom.queries.settings import RUN_TIME
+from placeloom.queries.settings import RUN_TIME, read_history
 from placeloom.sources.tables import read_graph, read_table
 from placeloom.storage.scratch import scratch_path
 
@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 # Czechia under the code that the archived exports give it.
 _SPEC = replace(presets.CZECHIA, country=replace(presets.CZECHIA.country, iso_code="XA"))
+_FORMATS = ("csv", "csv.gz", "json", "parquet", "geojson")
 _WEEKS = [date(2025, 6, 3) + timedelta(weeks=week) for week in range(5)]
 
 
@@ -32,7 +33,7 @@ def extract_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = jobs.ExportArchive(spark, folder)
     archive.add(earlier)
     try:
-        published = jobs.extract_and_publish(graph, _SPEC, FORMATS, folder, archive, RUN_TIME)
+        published = jobs.extract_and_publish(graph, _SPEC, _FORMATS, folder, archive, RUN_TIME)
         published["geojson"] = published["geojson"].withColumn(EXPORT_DATE, F.lit(RUN_TIME.date()))
     except EmptyExportError as error:
         log.error("nothing was published: %s", error)
@@ -67,9 +68,8 @@ EXTRACT_AND_PUBLISH_SQL = f"""
 
 def backfill_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild five weekly exports of Czechia from the edits of facts and labels, as an archive."""
-    edits = [read_table(spark, data_dir, name) for name in ("graph_changes", "label_changes")]
     archive = jobs.ExportArchive(spark, scratch_path(spark, "archive"))
-    jobs.backfill(jobs.History(read_graph(spark, data_dir), *edits), _SPEC, _WEEKS, archive)
+    jobs.backfill(read_history(spark, data_dir), _SPEC, _WEEKS, archive)
     return archive.read()
 
 
@@ -83,3 +83,10 @@ def _past_export_sql(day: date) -> str:
 
 
 BACKFILL_EXPORTS_SQL = " UNION ALL ".join(map(_past_export_sql, _WEEKS))
+
+
+def extract_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of Czechia's records with its period, from the fact and label edits."""
+    timeline = Timeline(spark, scratch_path(spark, "timeline"))
+    timeline.build(read_history(spark, data_dir), presets.CZECHIA)
+    return order_columns(timeline.read(), ["entity_id"])

@@ -14,6 +14,7 @@ from placeloom.queries import (
     graph_steps,
     history,
     loading,
+    lookups,
     places,
     publishing,
     responses,
@@ -31,6 +32,7 @@ _MODULES = (
     figures,
     archive,
     history,
+    lookups,
     streams,
 )
 

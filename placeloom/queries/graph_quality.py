@@ -217,6 +217,22 @@ HIERARCHY_CYCLES_SQL = f"""
 """
 
 
+def screen_link_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which added class and containment links say nothing new, and which would close a cycle."""
+    additions = read_table(spark, data_dir, "graph_changes").where("change_kind = 'add'")
+    links = [v.SUBCLASS_OF, v.LOCATED_IN]
+    return graph_audit.screen_links(_triples(spark, data_dir), additions, links)
+
+
+SCREEN_LINK_EDITS_SQL = f"""
+    WITH paths AS MATERIALIZED (SELECT * EXCLUDE (hops) FROM ({TRANSITIVE_CLOSURE_SQL}))
+    SELECT DISTINCT p AS property, s AS entity_id, o AS parent_id,
+           s = o OR (p, s, o) IN (FROM paths) AS is_implied,
+           s = o OR (p, o, s) IN (FROM paths) AS closes_cycle
+    FROM graph_changes WHERE change_kind = 'add' AND p IN ('P279', 'P131')
+"""
+
+
 def class_instance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entities and subclasses under every class, to choose root types for a spec."""
     return class_counts.class_instance_counts(_triples(spark, data_dir))

@@ -4,8 +4,10 @@ from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placeloom.analysis import history
+from placeloom.jobs.compare import derive_edits
 from placeloom.jobs.refresh import MaintainedExport
 from placeloom.jobs.register import SettlementRegister
 from placeloom.operators import changes
@@ -13,7 +15,10 @@ from placeloom.operators.records import EXPORT_DATE, present
 from placeloom.plans import presets
 from placeloom.queries import sql_parts as sql
 from placeloom.queries.extraction import EXTRACT_COUNTRY_SQL, settlements_sql
+from placeloom.queries.settings import RUN_TIME, read_history
+from placeloom.session import run_together
 from placeloom.sinks.tables import write_table
+from placeloom.sources.graph_store import store_facts, store_labels
 from placeloom.sources.tables import RECORD_COLUMNS, read_graph, read_table
 from placeloom.storage.scratch import scratch_path
 
@@ -169,3 +174,36 @@ REFRESH_AFTER_RENAMES_SQL = f"""
            concat_ws(',', {_RENAMED_SQL}) AS changed_columns
     FROM a JOIN b USING (entity_id) WHERE changed_columns <> ''
 """
+
+
+def derive_graph_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the edited graph, and find the fact and label edits from the two graphs alone."""
+    past, folder = read_history(spark, data_dir), scratch_path(spark, "later-graph")
+    edited = changes.edited_graph(past.graph, past.changes, past.label_changes)
+    run_together(
+        spark,
+        lambda: store_facts(edited.triples, folder),
+        lambda: store_labels(edited.labels, folder),
+    )
+    edits = derive_edits(past.graph, read_graph(spark, folder), RUN_TIME, folder)
+    by_language = past.graph.labels.where("label != ''").groupBy("id", "lang")
+    old_names = by_language.agg(F.min("label").alias("old_label"))
+    renames = edits.label_changes.join(old_names, ["id", "lang"], "left")
+    return (
+        edits.changes.selectExpr("'fact'", "s", "p", "o", "change_kind")
+        .union(renames.selectExpr("'label'", "id", "lang", "nvl(label, old_label)", "change_kind"))
+        .toDF("row_kind", "entity_id", "attribute", "content", "change_kind")
+    )
+
+
+DERIVE_GRAPH_EDITS_SQL = f"""
+    WITH edited AS MATERIALIZED (SELECT s, p, o FROM {sql.edited_graph()})
+    SELECT 'fact' AS row_kind, s AS entity_id, p AS attribute, o AS content, 'add' AS change_kind
+    FROM (FROM edited EXCEPT FROM triples)
+    UNION ALL SELECT 'fact', *, 'remove' FROM (FROM triples EXCEPT FROM edited)
+    UNION ALL
+    SELECT 'label', id, lang, coalesce(b.label, a.label), IF(b.label IS NULL, 'remove', 'set')
+    FROM (SELECT DISTINCT * FROM entity_labels WHERE label <> '') a
+    FULL JOIN (SELECT DISTINCT * FROM {sql.edited_labels()} WHERE label <> '') b USING (id, lang)
+    WHERE a.label IS DISTINCT FROM b.label
+"""

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placeloom.analysis import gap_filling, gazetteer
 from placeloom.queries import sql_parts as sql
-from placeloom.queries.settings import read_current
+from placeloom.queries.settings import SEARCHES, read_current
 
-_SEARCHES = ("dorna", "HŮRVÉ", "ud dor", "velm", "Дорна")
 _BETWEEN_SQL = sql.distance("a.latitude", "a.longitude", "b.latitude", "b.longitude")
 
 
@@ -46,7 +45,7 @@ LARGEST_SETTLEMENTS_SQL = f"""
 
 def name_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search settlement names by words and word beginnings, ignoring case and accents."""
-    return gazetteer.search_names(read_current(spark, data_dir), _SEARCHES)
+    return gazetteer.search_names(read_current(spark, data_dir), SEARCHES)
 
 
 def duplicate_settlements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeloom.functions.text import name_order
 from placeloom.functions.values import text_or_mark, to_number
 from placeloom.jobs.publish import measure_copies, publish_formats, publish_with_manifest
 from placeloom.operators import profile, records
@@ -118,6 +119,19 @@ SORT_BY_LABEL_SQL = f"""
 """
 
 
+def sort_in_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number all current settlements in Czech alphabetical order, where "ch" follows "h"."""
+    names = read_current(spark, data_dir).select(*PLACE_KEY, "name_local")
+    return number_rows(names, [*name_order("name_local", "cs"), "entity_id", "iso_code"])
+
+
+SORT_IN_LANGUAGE_SQL = f"""
+    SELECT iso_code, entity_id, name_local, row_number() OVER (
+               ORDER BY name_local COLLATE cs, encode(name_local), entity_id, iso_code) AS row_no
+    FROM {sql.CURRENT}
+"""
+
+
 def limit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 50 current settlements by name, found without sorting the whole table."""
     names = read_current(spark, data_dir).select(*PLACE_KEY, "name_local")

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placeloom.operators.records import current_records
 from placeloom.plans import presets
-from placeloom.sources.tables import read_table
+from placeloom.plans.timeline import History
+from placeloom.sources.tables import read_graph, read_table
 
 # Fixed, so that a query returns the same rows on every day.
 RUN_TIME = datetime(2025, 7, 1, tzinfo=UTC)
+# Searches as users type them: in any case, without accents, cut short, or in another script.
+SEARCHES = ("dorna", "HŮRVÉ", "ud dor", "velm", "Дорна")
 
 # The spec behind the saved answers and exports, which call the country's own name ``name_local``.
 RECORD_SPEC = replace(
@@ -28,3 +31,9 @@ RECORD_SPEC = replace(
 def read_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's latest export."""
     return current_records(read_table(spark, data_dir, "place_records"))
+
+
+def read_history(spark: SparkSession, data_dir: str) -> History:
+    """The graph with the edits of its facts and labels."""
+    edits = [read_table(spark, data_dir, name) for name in ("graph_changes", "label_changes")]
+    return History(read_graph(spark, data_dir), *edits)

@@ -16,7 +16,9 @@ from placeloom.sources.tables import read_graph, read_table
 from placeloom.storage.scratch import scratch_path
 from placeloom.streaming.activity import EditActivity
 from placeloom.streaming.dumps import GrowingGraph
-from placeloom.streaming.edits import LiveExport, LiveGraph
+from placeloom.streaming.edits import LiveGraph
+from placeloom.streaming.exports import LiveExport
+from placeloom.streaming.membership import UnitMembership
 from placeloom.streaming.responses import FreshestRecords
 from placeloom.streaming.runner import replay_table
 
@@ -53,6 +55,25 @@ STREAM_EXTRACT_SQL = f"""
 """
 
 
+def stream_unit_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every entity's administrative units current, redoing only what lies below an edit."""
+    table = UnitMembership(spark, presets.CZECHIA.levels, scratch_path(spark, "membership"))
+    triples = read_table(spark, data_dir, "triples")
+    table.follow(triples, _edit_stream(spark, data_dir)).awaitTermination()
+    return table.read()
+
+
+STREAM_UNIT_MEMBERSHIP_SQL = f"""
+    WITH edited AS MATERIALIZED (SELECT s, p, o FROM {sql.edited_graph()})
+    FROM (
+        WITH triples AS (FROM edited)
+        SELECT node AS entity_id, level_no, top AS unit_id, hops
+        FROM {sql.below("P131", sql.having("P31", "Q38911", "Q548611", "Q5153984"))}
+        JOIN triples ON s = top AND p = 'P31' JOIN {sql.CZECH_LEVELS} ON class_id = o
+    )
+"""
+
+
 def stream_normalize_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean answers as they arrive, keeping each entity's freshest valid record of any run."""
     required = RECORD_SPEC.required_only()

@@ -81,6 +81,24 @@ def _partitions(spark: SparkSession, folder: str, depth: int) -> list[str]:
     return found
 
 
+def move_files(spark: SparkSession, source: str, path: str, depth: int) -> None:
+    """Add a finished folder's files, ``depth`` partitions deep, to a table. This can be resumed."""
+    write_text(spark, child(path, _OWN_OUTPUT), "")
+    for partition in _partitions(spark, source, depth):
+        for name in list_names(spark, child(source, partition)):
+            if name.startswith("part-"):
+                move(spark, child(source, partition, name), child(path, partition, name))
+
+
+def extend_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add rows to the library's own Parquet table at ``path``, leaving its files as they are."""
+    spark = frame.sparkSession
+    check_replaceable(spark, path)
+    with _staging_folder(spark, path) as staged:
+        frame.write.partitionBy(*partition_by).parquet(staged)
+        move_files(spark, staged, path, len(partition_by))
+
+
 def replace_output(
     frame: DataFrame,
     path: str,

@@ -18,6 +18,9 @@ from placeloom.storage.files import files_read, name_below
 from placeloom.storage.scratch import materialize
 from placeloom.storage.sizing import save_measured
 
+# A quote that would make a record longer than this is taken to be a stray one.
+MAX_RECORD_BYTES = 256 << 20
+
 _SPLIT = ["file_name", "split"]
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 
@@ -67,11 +70,34 @@ def _with_open_quotes(lines: DataFrame, separator: str) -> DataFrame:
     return known.withColumn("is_open", (F.zeroifnull("certain") + F.col("flips")) % 2 == 1)
 
 
+def _with_places(lines: DataFrame) -> DataFrame:
+    """Add the ``place`` of each line's record, and drop the empty lines between records."""
+    filled = lines.where(F.col("is_open") | ~F.col("text").isin("", "\r"))
+    ended = _running_sum(filled.selectExpr("*", "int(NOT is_open) AS place"), "place")
+    return ended.withColumn("place", F.expr("place - int(NOT is_open)"))
+
+
+def _in_bounded_records(lines: DataFrame) -> DataFrame:
+    """Lines with their records' places. Those behind a stray quote are ``is_torn``, each alone."""
+    placed = _with_places(lines)
+    records = placed.groupBy("file_name", "place").agg(
+        F.expr("bool_and(is_open) AS never_closes"),
+        F.expr("sum(IF(is_open, octet_length(text) + 1, 0)) AS bytes"),
+    )
+    runaway = records.where(F.col("never_closes") | (F.col("bytes") > MAX_RECORD_BYTES))
+    torn = save_measured(runaway.selectExpr("file_name", "place", "true AS is_torn"))
+    if not torn.rows:
+        return placed.withColumn("is_torn", F.lit(False))
+    marked = skew_join(placed, torn, ["file_name", "place"], "left").fillna({"is_torn": False})
+    return _with_places(marked.withColumn("is_open", F.expr("is_open AND NOT is_torn")).drop("place"))
+
+
 def read_records(spark: SparkSession, folder: str, separator: str) -> DataFrame:
     """``file_name``, ``place`` and ``record_text`` of the UTF-8 files in and below a folder.
 
     The header has place 0. A byte order mark, comments before the header and empty lines are no
-    records. A file without any record has one row of nulls.
+    records. A file without any record has one row of nulls. From a quote that never closes on, each
+    line is a record of its own that ``is_torn``, so that no task has to hold the rest of the file.
     """
     source = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     lines = source.select(
@@ -80,11 +106,9 @@ def read_records(spark: SparkSession, folder: str, separator: str) -> DataFrame:
         F.monotonically_increasing_id().alias("line"),
         F.make_valid_utf8("value").alias("text"),
     )
-    judged = _with_open_quotes(_after_preamble(materialize(lines)), separator)
-    filled = judged.where(F.col("is_open") | ~F.col("text").isin("", "\r"))
-    numbered = _running_sum(filled.selectExpr("*", "int(NOT is_open) AS ended"), "ended")
+    placed = _in_bounded_records(_with_open_quotes(_after_preamble(materialize(lines)), separator))
     parts = F.array_sort(F.collect_list(F.struct("split", "line", "text")))["text"]
-    records = numbered.groupBy("file_name", F.expr("ended - int(NOT is_open) AS place")).agg(
+    records = placed.groupBy("file_name", "place", "is_torn").agg(
         F.regexp_replace(F.array_join(parts, "\n"), r"\r\z", "").alias("record_text")
     )
     stored = materialize(records)

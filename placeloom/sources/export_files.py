@@ -97,7 +97,8 @@ def split_files(files: DataFrame) -> DataFrame:
     records = _with_layout(listed, F.get("_records", 0)).select(
         "*", F.posexplode_outer("_records").alias("place", "record_text")
     )
-    return _with_cells(records.repartition("file_id", F.expr(f"place DIV {RECORDS_PER_RUN}")))
+    dealt = records.repartition("file_id", F.expr(f"place DIV {RECORDS_PER_RUN}"))
+    return _with_cells(dealt.withColumn("is_torn", F.lit(False)))
 
 
 def split_folder(
@@ -105,13 +106,14 @@ def split_folder(
 ) -> DataFrame:
     """``split_files`` for the UTF-8 files, of any size, in a folder and its subfolders.
 
-    ``file_name`` is the path below the folder, and ``file_id`` a hash of it.
+    ``file_name`` is the path below the folder, and ``file_id`` a hash of it. Each line behind a
+    quote that never closes counts as a ragged record.
     """
     separator = ";" if separator == ";" else ","
     settings = {"cell_separator": F.lit(separator), "null_text": F.lit(null_text)}
     records = read_records(spark, folder, separator).withColumns(settings)
     headers = _with_layout(records.where("coalesce(place, 0) = 0"), F.col("record_text"))
-    layouts = save_measured(headers.drop("place", "record_text", *settings))
+    layouts = save_measured(headers.drop("place", "is_torn", "record_text", *settings))
     named = records.withColumn("file_id", F.xxhash64("file_name"))
     return _with_cells(skew_join(named, layouts, "file_name"))
 
@@ -123,7 +125,7 @@ def _with_cells(records: DataFrame) -> DataFrame:
         "header_ok",
         "CAST(nullif(place, 0) AS BIGINT) AS record_no",
         "record_text",
-        "place > 0 AND size(_cells) != _width AS is_ragged",
+        "place > 0 AND (is_torn OR size(_cells) != _width) AS is_ragged",
         *[
             f"nullif(nullif(get(_cells, _places[{index}]), ''), null_text) AS {name}"
             for index, name in enumerate(KNOWN_COLUMNS)

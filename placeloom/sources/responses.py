@@ -6,31 +6,31 @@ whatever its HTTP status. Each element is a *binding*: an object from variables
 
 import logging
 import posixpath
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeloom.functions.columns import quoted, using
+from placeloom.functions.columns import quoted
 from placeloom.operators.joins import skew_join
 from placeloom.operators.ordering import ROW_NO, number_rows
+from placeloom.sources.document_parts import SEPARATOR, split_documents
+from placeloom.sources.documents import after_comma, as_document, bindings_of, elements_of
+from placeloom.sources.tables import BODY_PART, BODY_PART_TYPE
 from placeloom.storage.files import decoded_path, files_read, name_below, qualified
 from placeloom.storage.sizing import Measured, save_measured
 
 log = logging.getLogger(__name__)
 
-# A document is parsed as one value, which Spark cannot make much longer than this.
-MAX_BODY_BYTES = 1 << 30
+# A larger file is read by many tasks, into rows of about this size.
+PART_BYTES = 16 << 20
+PART_NO = "body_part_no"
 
-_RUN_FOLDER = r"(?:\A|/)run(?:_id)?[=_-](-?[0-9]+)/"
-_REGION_FOLDER = r"(?:\A|/)region(?:_id)?[=_-]([^/]*)/"
+# Of several such folders the innermost counts.
+_RUN_FOLDER = r"(?s)\A(?:.*/)?run(?:_id)?[=_-](-?[0-9]+)/"
+_REGION_FOLDER = r"(?s)\A.*/region(?:_id)?[=_-]([^/]*)/"
 # The only number in a file's name. A dash is its sign only at the very start.
 _FILE_NUMBER = r"(?:\A|/)[^/0-9]*?((?<![^/])-?[0-9]+|[0-9]+)[^/0-9]*\z"
-_TERM = "struct<type: string, value: string, datatype: string, `xml:lang`: string>"
-# Random, so that no body can hold it.
-_END_MARK = uuid.uuid4().hex
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _requests(files: DataFrame, run_id: int) -> Measured:
@@ -47,95 +47,107 @@ def _requests(files: DataFrame, run_id: int) -> Measured:
         F.coalesce(decoded_path(region), region).alias("region_id"),
         stated(_FILE_NUMBER).try_cast("bigint").alias("number"),
     )
-    runs = named.groupBy("run_id").agg(F.expr("count(DISTINCT number) = count(*) AS is_numbered"))
-    counted = skew_join(number_rows(named, ["number", "file_name"], ["run_id"]), runs, "run_id")
-    response_id = f"IF(is_numbered, number, {ROW_NO}) AS response_id"
-    return save_measured(counted.selectExpr("file_name", response_id, "run_id", "region_id"))
+    runs = named.groupBy("run_id").agg(
+        F.count("number").alias("numbered"), F.count_distinct("number").alias("numbers")
+    )
+    in_order = number_rows(named, [F.asc_nulls_last("number"), "file_name"], ["run_id"])
+    response_id = f"""CASE WHEN numbered = 0 THEN {ROW_NO}
+        WHEN numbers = numbered OR number IS NULL THEN number ELSE {ROW_NO} END AS response_id"""
+    listed = skew_join(in_order, runs, "run_id").selectExpr(
+        "file_name", response_id, "run_id", "region_id"
+    )
+    stray = "IF(response_id IS NULL, file_name, NULL)"
+    saved = save_measured(listed, strays=f"count({stray})", example=f"min({stray})")
+    if saved.metrics["strays"]:
+        log.warning("left out %(strays)d files without a number, like %(example)s", saved.metrics)
+    return saved.reduced(lambda rows: rows.where("response_id IS NOT NULL"))
+
+
+def _fragments(spark: SparkSession, folder: str, above: str, least_bytes: int) -> DataFrame:
+    """The files of some size in a folder, in the form that ``split_documents`` takes."""
+    source = spark.read.text(folder, lineSep=SEPARATOR, recursiveFileLookup=True)
+    return source.where(F.col("_metadata.file_size") >= least_bytes).select(
+        name_below(spark, above).alias("file_name"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("text"),
+    )
 
 
-def read_response_files(spark: SparkSession, folder: str, run_id: int = 1) -> DataFrame:
+def read_response_files(
+    spark: SparkSession, folder: str, run_id: int = 1, part_bytes: int = PART_BYTES
+) -> DataFrame:
     """The result documents in a folder and its subfolders as responses, empty files included.
 
     A path reads ``run=7/region=Q1/answer-12.json``, and ``folder`` may be a run's own. Without a
     run's folder a file belongs to ``run_id``, and without a region's it answers for the whole
-    country. The number is its ``response_id`` if every file of the run has a different one;
-    otherwise the run's files are counted in the order of their numbers and paths.
+    country. The number is its ``response_id``, unless two files of the run share one or none has
+    any; then they are counted in the order of their numbers and paths. Beside numbered files, one
+    without a number is no answer, and is left out with a warning.
 
-    A file too large to be parsed is logged and gets a null body, so jobs set it aside as unusable.
+    A file may be of any size. One above ``part_bytes`` becomes several rows with a ``body_part``,
+    which together hold its whole body. Every job on responses takes them as one answer.
     """
     source = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     above = posixpath.dirname(qualified(spark, folder)) + "/"
     files = source.withColumn("file_name", name_below(spark, above))
-    if too_large := files.where(F.col("length") > MAX_BODY_BYTES).count():
-        log.warning("answers in %s that are too large to be read: %d", folder, too_large)
-    readable = files.where(F.col("length") <= MAX_BODY_BYTES)
+    bodies = files.where(F.col("length") <= part_bytes).select(
+        "file_name",
+        F.col("modificationTime").alias("fetched_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body_text"),
+        F.lit(None).cast(BODY_PART_TYPE).alias(BODY_PART),
+    )
+    if not files.where(F.col("length") > part_bytes).isEmpty():
+        large = _fragments(spark, folder, above, part_bytes + 1)
+        bodies = bodies.unionByName(split_documents(large, part_bytes))
     requests = _requests(files_read(source, above), run_id)
-    unread = requests.frame.join(readable.select("file_name"), "file_name", "left_anti")
-    responses = skew_join(readable, requests, "file_name")
-    return responses.unionByName(unread, allowMissingColumns=True).select(
+    empty = requests.frame.join(files.select("file_name"), "file_name", "left_anti")
+    responses = skew_join(bodies, requests, "file_name")
+    return responses.unionByName(empty, allowMissingColumns=True).select(
         "response_id",
         "run_id",
         "region_id",
         F.lit(1).alias("attempt"),
         F.lit(None).cast("int").alias("http_status"),
-        F.col("modificationTime").alias("fetched_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body_text"),
+        *bodies.columns[1:],
     )
 
 
-def _elements(body: Column, element_type: str) -> Column:
-    """The array at ``results.bindings``, or null.
-
-    ``from_json`` stops after the first value and would accept anything behind it. The body is
-    therefore parsed as the first of exactly two array elements.
-    """
-    document = F.from_json(
-        F.concat(F.lit("["), body, F.lit(f',{{"end":"{_END_MARK}"}}]')),
-        f"array<struct<results: struct<bindings: array<{element_type}>>, end: string>>",
-        _STRICT_JSON,
-    )
-
-    def if_whole(parts: Column) -> Column:
-        is_whole = (F.size(parts) == 2) & (F.get(parts, 1)["end"] == _END_MARK)
-        return F.when(is_whole, F.get(parts, 0)["results"]["bindings"])
-
-    return using(document, if_whole)
-
-
-def bindings_of(body: Column, variables: Sequence[str] | None = None) -> Column:
-    """A body's bindings, or null if it is not usable.
-
-    Without ``variables`` a binding is a map of whole terms. With them it is a struct of just
-    their values, which is far cheaper to parse and to shuffle.
-    """
-    binding = f"map<string, {_TERM}>"
-    if variables is not None:
-        terms = ", ".join(f"{quoted(name)}: struct<value: string>" for name in variables)
-        binding = f"struct<{terms}>"
-    # One misshapen element fails the typed parse; only then are the elements parsed one by one.
-    one_by_one = F.transform(_elements(body, "string"), lambda text: F.from_json(text, binding))
-    return F.coalesce(_elements(body, binding), one_by_one)
+def with_documents(responses: DataFrame) -> DataFrame:
+    """Add the ``document`` with a row's bindings, and ``body_part_no``, 1 for a whole answer."""
+    if BODY_PART not in responses.columns:
+        responses = responses.withColumn(BODY_PART, F.lit(None).cast(BODY_PART_TYPE))
+    part, body = F.col(BODY_PART), F.col("body_text")
+    elements = F.coalesce(part["elements"], after_comma(body))
+    of_part = F.when(part["bindings_before"].isNotNull(), as_document(elements))
+    document = F.when(part.isNull(), body).otherwise(of_part)
+    return responses.withColumns({"document": document, PART_NO: F.nvl(part["number"], F.lit(1))})
 
 
 def parse_responses(responses: DataFrame, variables: Sequence[str] | None = None) -> DataFrame:
-    """Each response once, with its ``bindings``; only an unusable one keeps its ``body_text``.
+    """Each response or part once, with its ``bindings``; only unusable ones keep ``body_text``.
 
     Repeats are dropped after parsing, so the bulky bodies are never shuffled.
     """
-    parsed = responses.withColumn("bindings", bindings_of(F.col("body_text"), variables))
+    bindings = bindings_of(F.col("document"), variables)
+    parsed = with_documents(responses).withColumn("bindings", bindings).drop("document")
     slim = parsed.withColumn("body_text", F.expr("IF(bindings IS NULL, body_text, NULL)"))
-    return slim.dropDuplicates(["run_id", "response_id"])
+    return slim.dropDuplicates(["run_id", "response_id", PART_NO])
 
 
 def unnest(parsed: DataFrame) -> DataFrame:
     """One row per ``binding`` with its ``binding_no`` from 1, and whether the body ``is_usable``.
 
-    A response without bindings keeps one row, in which ``binding_no`` is null.
+    A response, or a part of one, without bindings keeps one row, in which ``binding_no`` is null.
     """
-    rows = parsed.withColumn("is_usable", F.isnotnull("bindings")).select(
-        "*", F.posexplode_outer("bindings").alias("binding_no", "binding")
-    )
-    return rows.drop("bindings").withColumn("binding_no", F.col("binding_no") + 1)
+    before = F.zeroifnull(F.col(BODY_PART)["bindings_before"])
+    rows = parsed.withColumns({"is_usable": F.isnotnull("bindings"), "_before": before})
+    slim = rows.withColumn(BODY_PART, F.when(~F.col("is_usable"), F.col(BODY_PART)))
+    listed = slim.select("*", F.posexplode_outer("bindings").alias("binding_no", "binding"))
+    numbered = listed.withColumn("binding_no", F.expr("_before + binding_no + 1"))
+    return numbered.drop("bindings", "_before")
 
 
 def term_value(variable: str) -> Column:
@@ -145,8 +157,7 @@ def term_value(variable: str) -> Column:
 
 def scan_bindings(responses: DataFrame) -> DataFrame:
     """One row per term of every usable response, with its binding's place in the answer."""
-    bindings = unnest(parse_responses(responses.select("run_id", "response_id", "body_text")))
-    terms = bindings.select(
+    terms = unnest(parse_responses(responses)).select(
         "response_id", "binding_no", F.explode("binding").alias("variable_name", "term")
     )
     return terms.selectExpr(
@@ -162,10 +173,16 @@ def scan_bindings(responses: DataFrame) -> DataFrame:
 
 def describe_responses(responses: DataFrame) -> DataFrame:
     """Per response: its run and region, its body's length, and its bindings if it is usable."""
-    return responses.select(
+    parts = with_documents(responses).select(
         "response_id",
         "run_id",
         "region_id",
-        F.zeroifnull(F.length("body_text")).cast("bigint").alias("body_chars"),
-        F.array_size(_elements(F.col("body_text"), "string")).cast("bigint").alias("count"),
-    ).selectExpr("* EXCEPT (count)", "isnotnull(count) AS is_usable", "count AS binding_count")
+        PART_NO,
+        F.zeroifnull(F.length("body_text")).alias("chars"),
+        F.array_size(elements_of(F.col("document"))).alias("count"),
+    )
+    return parts.distinct().groupBy("response_id", "run_id", "region_id").agg(
+        F.sum("chars").alias("body_chars"),
+        F.isnotnull(F.sum("count")).alias("is_usable"),
+        F.sum("count").alias("binding_count"),
+    )

@@ -45,6 +45,11 @@ SCHEMAS = {
     "measure_units": "unit_id string, unit_name string, dimension string, si_factor double",
 }
 
+# An answer too large for one row is stored as several, which this column tells apart. It is null,
+# or absent, for whole ones. See ``sources.document_parts``.
+BODY_PART = "body_part"
+BODY_PART_TYPE = "struct<number: int, bindings_before: int, elements: string>"
+
 # The columns of ``place_records`` that come from a place's own facts, in table order.
 FIELD_COLUMNS = (
     "entity_id",
@@ -79,9 +84,15 @@ def table_path(data_dir: str, name: str) -> str:
     return child(data_dir, f"{name}.parquet")
 
 
+def stored_schema(name: str) -> str:
+    """A table's columns, with those that only the library's own loads write."""
+    further = f", {BODY_PART} {BODY_PART_TYPE}" if name == "query_responses" else ""
+    return SCHEMAS[name] + further
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table by its declared schema, which saves a pass over the files' footers."""
-    schema = StructType.fromDDL(SCHEMAS[name])
+    schema = StructType.fromDDL(stored_schema(name))
     # Spark would put a column that the table is divided by last.
     return spark.read.schema(schema).parquet(table_path(data_dir, name)).selectExpr(*schema.names)
 
@@ -89,7 +100,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table, which has no rows if the data folder lacks it."""
     if not exists(spark, table_path(data_dir, name)):
-        return literal_rows(spark, [], SCHEMAS[name])
+        return literal_rows(spark, [], stored_schema(name))
     return read_table(spark, data_dir, name)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from placeloom.errors import StorageError
 from placeloom.functions.columns import quoted
 from placeloom.operators.ordering import keep_first
 from placeloom.sources.tables import literal_rows
@@ -22,6 +23,7 @@ from placeloom.storage.files import child, exists, list_names, size_of, write_te
 
 DELETED = "_deleted"
 _MARKER = "_COMMITTED"
+_OWNER = "_OWNER_"
 _SNAPSHOT, _DELTA = "snapshot", "delta"
 _NEGLIGIBLE_BYTES = 64 * 1024**2
 
@@ -42,6 +44,15 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], schema: str | Struct
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
 
+def claim_folder(spark: SparkSession, folder: str, fingerprint: str) -> None:
+    """Tie a folder to the settings that its content depends on, and refuse it for any others."""
+    owners = [name for name in list_names(spark, folder) if name.startswith(_OWNER)]
+    if not owners:
+        write_text(spark, child(folder, _OWNER + fingerprint), "")
+    elif owners != [_OWNER + fingerprint]:
+        raise StorageError(f"{folder} holds the result of another spec")
+
+
 class CommitFolder:
     """A folder of committed steps."""
 

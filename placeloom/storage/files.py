@@ -72,6 +72,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read one small UTF-8 file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def decoded_path(uri: Column) -> Column:
     """A file's URI, as Spark's readers give it, without its percent escapes."""
     return F.try_url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

@@ -1,58 +1,41 @@
 """Load dump files into a graph store as they arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from placeloom.functions.columns import all_of
+from placeloom.indexes.entities import EntityStore
 from placeloom.session import run_together
-from placeloom.sinks.tables import gather
+from placeloom.sinks.tables import gather, move_files
 from placeloom.sources.graph_store import fact_order, malformed_lines, statements_of
 from placeloom.sources.ntriples import DEFAULT_NAMESPACES, Namespaces, loadable_lines
-from placeloom.sources.tables import SCHEMAS, Graph, read_if_present, table_path
-from placeloom.storage.buckets import bucket_count, bucketed_table
-from placeloom.storage.commits import CommitFolder
-from placeloom.storage.files import child
+from placeloom.sources.tables import Graph, read_if_present, table_path
+from placeloom.storage.commits import DELETED, CommitFolder
+from placeloom.storage.files import child, exists
 from placeloom.storage.scratch import materialize
-from placeloom.storage.sizing import save_measured
-from placeloom.streaming.runner import start_batches
-
-STORE_BUCKETS = 4
-
-
-def unknown_rows(offered: DataFrame, stored: DataFrame, bucket_by: list[str]) -> DataFrame:
-    """The offered rows that a table lacks. If it has these buckets, only the offer is shuffled."""
-    # Spark would shuffle on every column that is tested for equality, so a range tests the others.
-    is_same = all_of(
-        stored[name] == offered[name]
-        if name in bucket_by
-        else stored[name].between(offered[name], offered[name])
-        for name in offered.columns
-    )
-    known = stored.join(offered, is_same, "left_semi")
-    return offered.join(known, offered.columns, "left_anti")
+from placeloom.storage.sorted_files import Keys
+from placeloom.storage.sorted_table import SortedTable
+from placeloom.streaming.runner import INITIAL, start_batches
 
 
 class GrowingGraph:
     """A graph store, laid out like that of a batch load, that holds each fact and label once.
 
-    A batch appends only what the store lacks. That also makes a replay harmless, even of a batch
-    that was partly written, and keeps the graph out of the stream's state.
+    Its folder ``by_subject`` is an ``EntityStore`` of the same graph. A batch looks its own subjects
+    up there, so its cost does not grow with the store, and the stream itself has no state. What is
+    new is committed there first and then handed to the plain tables, whole files at a time. Either
+    step can be repeated, which makes a replay harmless.
 
-    The tables are bucketed, so the store is never shuffled, and a batch reads only its own
-    properties and range of subjects. The first run fixes the number of ``buckets``, which is the
-    number of tasks that search the store. A store that a batch load began has no buckets.
+    A store that a batch load began is indexed before the first batch. After that, nothing but this
+    job may write to it.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        namespaces: Namespaces = DEFAULT_NAMESPACES,
-        buckets: int = STORE_BUCKETS,
+        self, spark: SparkSession, folder: str, namespaces: Namespaces = DEFAULT_NAMESPACES
     ):
         self._spark, self._folder, self._namespaces = spark, folder, namespaces
-        self._buckets = buckets
+        self._known = EntityStore(spark, child(folder, "by_subject"))
         self._malformed = CommitFolder(spark, child(folder, "malformed_lines"))
 
     def follow(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -65,28 +48,26 @@ class GrowingGraph:
         found = statements_of(parsed)
         run_together(
             self._spark,
-            lambda: self._add_new(found.triples, "triples", ["p"]),
-            lambda: self._add_new(found.labels, "entity_labels", []),
+            lambda: self._add_new(found.triples, self._known.facts, "triples", ["p"], tag),
+            lambda: self._add_new(found.labels, self._known.labels, "entity_labels", [], tag),
             lambda: self._malformed.append(malformed_lines(parsed), tag),
         )
 
-    def _add_new(self, rows: DataFrame, table: str, partition_by: list[str]) -> None:
-        spark, path, subject = rows.sparkSession, table_path(self._folder, table), rows.columns[0]
-        span = {"first": f"min({subject})", "last": f"max({subject})"}
-        folders = {column: f"collect_set({column})" for column in partition_by}
-        offered = save_measured(rows.distinct(), materialize, **span, **folders)
-        bucket_by = [name for name in rows.columns if name not in partition_by]
-        buckets = bucket_count(spark, path, self._buckets)
-        with bucketed_table(spark, path, SCHEMAS[table], partition_by, bucket_by, buckets) as name:
-            in_span = F.col(subject).between(offered.metrics["first"], offered.metrics["last"])
-            stored = spark.table(name).where(in_span)
-            for column in partition_by:
-                stored = stored.where(F.col(column).isin(list(offered.metrics[column])))
-            new = unknown_rows(offered.frame, stored, bucket_by)
-            new = new.repartition(buckets, *bucket_by) if buckets else gather(new, partition_by)
-            if partition_by:
-                new = new.sortWithinPartitions(*partition_by, fact_order())
-            new.select(*bucket_by, *partition_by).write.insertInto(name)
+    def _add_new(
+        self, rows: DataFrame, known: SortedTable, table: str, partition_by: Sequence[str], tag: str
+    ) -> None:
+        path = table_path(self._folder, table)
+        if not known.tags() and exists(self._spark, path):
+            known.replace(read_if_present(self._spark, self._folder, table), INITIAL)
+        if tag not in known.tags():
+            stored = known.lookup(Keys(rows.select(rows.columns[0])))
+            known.merge(rows.distinct().join(stored, rows.columns, "left_anti"), tag)
+        new = gather(known.merged(tag).drop(DELETED), partition_by)
+        if partition_by:
+            new = new.sortWithinPartitions(*partition_by, fact_order())
+        arrivals = CommitFolder(self._spark, child(self._folder, "_arrivals", table, tag))
+        arrivals.commit(tag, new.write.partitionBy(*partition_by).parquet)
+        move_files(self._spark, arrivals.commits()[0].path, path, len(partition_by))
 
     def read(self) -> Graph:
         """The graph loaded so far."""

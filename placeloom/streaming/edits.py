@@ -1,40 +1,15 @@
-"""Keep a graph, and an export of it, current from a stream of late and unordered edits."""
+"""Keep a graph current from a stream of late and unordered edits."""
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from placeloom.jobs.refresh import MaintainedExport
 from placeloom.operators.changes import EDIT_SCHEMA, apply_edits, deciding_edits, newer_than_stored
-from placeloom.operators.graph import facts
-from placeloom.operators.joins import prefilter
-from placeloom.plans.extraction import about, languages_read, properties_read
-from placeloom.plans.spec import Spec
-from placeloom.session import run_together
 from placeloom.sources.graph_store import store_facts
-from placeloom.sources.tables import FACT, SCHEMAS, Graph, read_table, table_path
+from placeloom.sources.tables import FACT, read_table
 from placeloom.storage.commits import CommitFolder, KeyedTable
 from placeloom.storage.files import child
 from placeloom.storage.scratch import materialize
-from placeloom.storage.sizing import Measured
-from placeloom.streaming.runner import start_batches
-
-SUBJECT_BUCKETS = 16
-# The tables of a graph, each with the column that names its subject.
-_SUBJECTS = {"triples": "s", "entity_labels": "id"}
-
-
-def _edit_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """Each edited fact's deciding edit. Removals stay, so a late older addition cannot win."""
-    return KeyedTable(spark, child(folder, "edits"), FACT, EDIT_SCHEMA)
-
-
-def _merge_edits(table: KeyedTable, batch: DataFrame, tag: str) -> DataFrame:
-    edits = materialize(deciding_edits(batch))
-    table.merge(newer_than_stored(edits, table.read(), FACT, ["changed_at", "change_id"]), tag)
-    return edits
+from placeloom.streaming.runner import INITIAL, start_batches
 
 
 class LiveGraph:
@@ -47,98 +22,23 @@ class LiveGraph:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
         self._base = CommitFolder(spark, child(folder, "base"))
-        self._edits = _edit_table(spark, folder)
+        # Removals stay in this table, so that a late, older addition cannot win.
+        self._edits = KeyedTable(spark, child(folder, "edits"), FACT, EDIT_SCHEMA)
 
     def follow(
         self, triples: DataFrame, changes: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Start from ``triples``, or resume, and apply the stream of ``changes``."""
-        self._base.commit("initial", lambda path: store_facts(triples, path))
+        self._base.commit(INITIAL, lambda path: store_facts(triples, path))
         return start_batches(changes, self._folder, self.apply, interval)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         """Merge one batch of edits."""
-        _merge_edits(self._edits, batch, tag)
+        edits, version = materialize(deciding_edits(batch)), ["changed_at", "change_id"]
+        self._edits.merge(newer_than_stored(edits, self._edits.read(), FACT, version), tag)
 
     def read(self) -> DataFrame:
         """The facts that hold, with the time of their deciding edit if they have one."""
         base = read_table(self._spark, self._base.commits()[0].path, "triples")
         holding = apply_edits(base, self._edits.read())
         return holding.selectExpr(*FACT, "changed_at AS last_changed_at")
-
-
-class _GraphBySubject:
-    """A copy of a graph in folders by a hash of the subject, to find a few entities cheaply."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._copies = spark, CommitFolder(spark, folder)
-
-    @staticmethod
-    def _bucket(subject: str, buckets: int) -> Column:
-        return F.pmod(F.hash(subject), buckets).alias("bucket")
-
-    def store(self, graph: Graph, buckets: int) -> None:
-        """Write the copy, unless that was done before. Its tag records the number of buckets."""
-
-        def write(rows: DataFrame, table: str, folder: str) -> None:
-            placed = rows.select("*", self._bucket(_SUBJECTS[table], buckets))
-            gathered = placed.hint("rebalance", "bucket")
-            gathered.write.partitionBy("bucket").parquet(table_path(folder, table))
-
-        def write_both(folder: str) -> None:
-            tables = zip(graph, _SUBJECTS, strict=True)
-            run_together(self._spark, *[partial(write, *table, folder) for table in tables])
-
-        if not self._copies.commits():
-            self._copies.commit(str(buckets), write_both)
-
-    def about(self, entities: Measured) -> Graph:
-        """The facts and labels of some entities ``s``, read from their buckets alone."""
-        copy = self._copies.commits()[0]
-        hit = entities.frame.select(self._bucket("s", int(copy.tag))).distinct().collect()
-
-        def read(table: str) -> DataFrame:
-            reader = self._spark.read.schema(f"{SCHEMAS[table]}, bucket int")
-            rows = reader.parquet(table_path(copy.path, table))
-            return rows.where(F.col("bucket").isin([row.bucket for row in hit])).drop("bucket")
-
-        return about(Graph(*map(read, _SUBJECTS)), entities)
-
-
-class LiveExport:
-    """The records of one spec, following a stream of edits to the graph.
-
-    ``graph`` is the state before the first edit, also when the job resumes. What the spec reads of
-    it is copied once into ``buckets`` by subject, and a batch opens only the buckets of the
-    entities that it touches. The first run fixes their number; choose one per few gigabytes.
-    """
-
-    def __init__(self, graph: Graph, spec: Spec, folder: str, buckets: int = SUBJECT_BUCKETS):
-        spark = graph.triples.sparkSession
-        self._graph, self._spec, self._folder, self._buckets = graph, spec, folder, buckets
-        self._edits = _edit_table(spark, folder)
-        self._export = MaintainedExport(spark, spec, folder)
-        self._unedited = _GraphBySubject(spark, child(folder, "subjects"))
-
-    def follow(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Extract the unedited graph, or resume, and apply the stream of ``changes``."""
-        self._export.create(self._graph)
-        properties, shown = properties_read(self._spec), languages_read(self._spec)
-        labels = self._graph.labels.where(F.col("lang").isin(*shown))
-        self._unedited.store(Graph(facts(self._graph.triples, *properties), labels), self._buckets)
-        return start_batches(facts(changes, *properties), self._folder, self.apply, interval)
-
-    def apply(self, batch: DataFrame, tag: str) -> None:
-        """Insert, update and delete the records that one batch of edits affects."""
-        edits = _merge_edits(self._edits, batch, tag)
-        triples = apply_edits(self._graph.triples, self._edits.read()).select(*FACT)
-        self._export.refresh(Graph(triples, self._graph.labels), edits, tag, look_up=self._look_up)
-
-    def _look_up(self, entities: Measured) -> Graph:
-        triples, labels = self._unedited.about(entities)
-        edits = prefilter(self._edits.read(), "s", entities)
-        return Graph(materialize(apply_edits(triples, edits).select(*FACT)), labels)
-
-    def read(self) -> DataFrame:
-        """The current records."""
-        return self._export.read()

@@ -11,7 +11,7 @@ from placeloom.plans import normalization
 from placeloom.plans.extraction import ENTITY
 from placeloom.plans.spec import Spec
 from placeloom.session import run_together
-from placeloom.sources.tables import SCHEMAS
+from placeloom.sources.tables import BODY_PART, stored_schema
 from placeloom.storage.commits import CommitFolder, KeyedTable
 from placeloom.storage.files import child
 from placeloom.storage.scratch import materialize
@@ -64,5 +64,5 @@ class FreshestRecords:
 
     def unusable_responses(self) -> DataFrame:
         """The responses whose body could not be used."""
-        set_aside = self._unusable.read(SCHEMAS["query_responses"])
-        return set_aside.dropDuplicates(["run_id", "response_id"])
+        set_aside = self._unusable.read(stored_schema("query_responses"))
+        return set_aside.dropDuplicates(["run_id", "response_id", BODY_PART])

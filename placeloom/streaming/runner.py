@@ -7,11 +7,13 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from placeloom.session import shuffle_partitions
 from placeloom.sources.ntriples import name_lines
-from placeloom.sources.tables import SCHEMAS, read_table, table_path
+from placeloom.sources.tables import read_table, stored_schema, table_path
 from placeloom.storage.files import child, size_of
 from placeloom.storage.scratch import scratch_path, short_lived_scratch
 
 FILES_PER_BATCH = 1000
+# The tag of what a job stores before its first batch.
+INITIAL = "initial"
 _SMALLEST_FILE_BYTES = 128 * 1024
 
 
@@ -24,7 +26,7 @@ def watch_table(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in or below a folder, read by the schema of ``table``."""
-    reader = _file_stream(spark, files_per_batch).schema(SCHEMAS[table])
+    reader = _file_stream(spark, files_per_batch).schema(stored_schema(table))
     return reader.parquet(folder, recursiveFileLookup=True)
 
 

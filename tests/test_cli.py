@@ -76,6 +76,27 @@ def test_jobs_on_tables(tables, tmp_path, command, output):
     assert part_files(tmp_path / output)
 
 
+def test_stores_are_written_by_one_command_and_read_by_another(spark, tables, tmp_path):
+    def run(command, source, *options):
+        assert main([command, str(source), str(tmp_path / command), *options]) == 0
+        return tmp_path / command
+
+    def rows(folder):
+        return spark.read.parquet(str(folder)).count()
+
+    (tmp_path / "list.txt").write_text("Q213\nd\n")
+    index, listed = run("index", tables), ["--list", str(tmp_path / "list.txt")]
+    assert main(["update-index", tables, str(index)]) == 0
+    assert rows(run("find-ids", index, *listed)) > 2
+    assert rows(run("find-names", index, *listed) / "matches.parquet")
+    assert rows(run("find-box", index, "--box", "48,12,51,19"))
+    timeline = run("timeline", tables, "--spec", "british_towns")
+    assert rows(run("as-of", timeline, "--moments", "2025-06-10T12:00"))
+    decoded = run("decode", run("encode", tables))
+    shutil.copyfile(Path(tables) / "entity_labels.parquet", decoded / "entity_labels.parquet")
+    assert rows(run("compare", decoded, "--earlier", tables) / "graph_changes.parquet") == 0
+
+
 FACT = "<urn:Q1> <http://kg.example/prop/direct/P17> <urn:Q213> ."
 ANSWER = '{"results": {"bindings": [{"settlement": {"value": "Q1"}}]}}'
 
@@ -107,7 +128,8 @@ def test_jobs_on_files(spark, tmp_path, command, content, output):
     [
         (["follow-responses", "--spec", "czechia"], "query_responses", "records"),
         (["follow-graph", "--graph"], "graph_changes", "edits"),
-        (["follow-export", "--spec", "british_towns", "--graph"], "graph_changes", "changes"),
+        (["follow-export", "--spec", "british_towns", "--graph"], "graph_changes", "records"),
+        (["follow-units", "--spec", "czechia", "--graph"], "graph_changes", "units"),
         (["follow-activity", "--graph"], "graph_changes", "counts"),
     ],
     ids=command_name,

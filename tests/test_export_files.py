@@ -11,6 +11,7 @@ import pytest
 
 from placeloom.jobs.load import load_exports
 from placeloom.queries import loading
+from placeloom.sources import csv_lines
 from placeloom.sources.export_files import KNOWN_COLUMNS, split_files, split_folder, validate_files
 from placeloom.sources.tables import read_table, table_path
 from tests.helpers import assert_rows, frame, rows_of, session_settings
@@ -156,3 +157,16 @@ def test_the_cells_of_one_large_file_are_read_by_several_tasks(spark, as_if_larg
     rows = [row for row in rows_of(shown) if row[1]]
     assert len({row[0] for row in rows}) == 3
     assert sorted(row[1:] for row in rows) == [(n, f"Q{n}", "a\nb") for n in range(1, 20_001)]
+
+
+@pytest.mark.parametrize("ending", ["", '"\n'], ids=["never", "too_late"])
+def test_lines_behind_a_stray_quote_are_set_aside_one_by_one(spark, tmp_path, monkeypatch, ending):
+    monkeypatch.setattr(csv_lines, "MAX_RECORD_BYTES", 500 if ending else 1 << 20)
+    # Made-up damage: the quote that opens the third name is not closed in time.
+    tail = ['Q3,"open', *[f"Q{number},x" for number in range(4, 200)]]
+    lines = ["entity_id,name_local", "Q1,a", 'Q2,"b\nc"', *tail, ending]
+    (tmp_path / "torn.csv").write_text("\n".join(lines))
+    (tmp_path / "whole.csv").write_text('entity_id,name_local\nQ9,"d\ne"\n')
+    found = split_folder(spark, str(tmp_path)).where("record_no IS NOT NULL")
+    assert_rows(found.where("NOT is_ragged").select("name_local"), [("a",), ("b\nc",), ("d\ne",)])
+    assert_rows(found.where("is_ragged").select("record_text"), zip(tail + ending.split()))

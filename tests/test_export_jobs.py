@@ -177,3 +177,19 @@ def test_a_position_selects_the_same_entities_in_one_column_two_or_a_stored_spec
     row = {"spec_name": "stored", "country_id": "Q1", "lang": "cs", "data_fields": fields}
     cells = SpecTablePlan(frame(spark, [row], "extract_specs"), graph.triples).cells()
     assert_rows(cells.select("entity_id", "latitude", "longitude"), [("some", 5.0, 10.0)])
+
+
+@pytest.mark.parametrize(
+    ("collation", "order"),
+    [(None, "Cheb Cvikov Hora Ivan hora Čáslav"), ("cs", "Cvikov Čáslav hora Hora Cheb Ivan")],
+)
+def test_names_may_follow_a_language_s_order(spark, tmp_path, monkeypatch, collation, order):
+    monkeypatch.setattr(export_job, "BYTES_PER_FILE", 150)
+    graph = graph_of(spark, {name[::-1]: {"P17": "Q1", "cs": name} for name in order.split()})
+    spec = Spec(Country("Q1", "cs"), (presets.local_name("cs"),), collation=collation)
+    for limit in (None, 2):
+        export = export_entities(graph, spec, str(tmp_path), RUN_TIME, limit=limit)
+        names = [row[0] for row in csv_rows(export.path) if row[0] != "name_cs"]
+        assert names == order.split()[:limit]
+    with pytest.raises(SpecError, match="no collation"):
+        export_entities(graph, replace(spec, collation="klingon"), str(tmp_path), RUN_TIME)

@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from placeloom.jobs.load import load_responses
@@ -10,8 +11,9 @@ from placeloom.plans import presets
 from placeloom.plans.normalization import region_counts, unfetched_regions
 from placeloom.plans.spec import Country, Spec
 from placeloom.sources import responses as source
-from placeloom.sources.responses import bindings_of, read_response_files, scan_bindings
-from tests.helpers import RUN_TIME, assert_rows, csv_rows, frame, rows_of
+from placeloom.sources.documents import bindings_of
+from placeloom.sources.responses import read_response_files, scan_bindings
+from tests.helpers import RUN_TIME, assert_rows, csv_rows, frame, part_files, rows_of
 
 SPEC = Spec(Country("Q1", "cs"), (presets.ID, presets.POSITION, presets.POPULATION))
 
@@ -81,10 +83,26 @@ def test_a_repeated_run_replaces_all_its_outputs_and_no_other_run_s(spark, tmp_p
     assert [path.name for path in (tmp_path / "exports").glob("run_id=*")] == ["run_id=2"]
 
 
+def test_a_run_writes_only_its_own_rows_and_a_repeated_one_only_its_range(spark, tmp_path):
+    def normalize(run, text):
+        responses = frame(spark, [(1, run, None, 1, 200, RUN_TIME, text)], "query_responses")
+        return normalize_responses(responses, SPEC, str(tmp_path), RUN_TIME)
+
+    normalize(1, "timed out")
+    first = set(part_files(tmp_path))
+    normalize(2, "timed out")
+    normalize(1000, "timed out")
+    assert first < set(part_files(tmp_path)) and not list(tmp_path.glob(".replaced/*/*.parquet"))
+    result = normalize(1000, body())
+    assert first < set(part_files(tmp_path))
+    assert_rows(result.unusable_responses.select("run_id"), [(1,), (2,)])
+    assert_rows(result.stage_counts.select("run_id", "unusable_count"), [(1, 1), (2, 1), (1000, 0)])
+
+
 def save(folder, bodies):
     for name, text in bodies.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_text(text)
+        (folder / name).write_bytes(text.encode())
     return str(folder)
 
 
@@ -116,9 +134,15 @@ def test_folders_tell_run_region_and_order(spark, tmp_path):
     )
 
 
-def test_an_oversized_document_is_reported_and_stops_nothing(spark, tmp_path, monkeypatch, caplog):
-    monkeypatch.setattr(source, "MAX_BODY_BYTES", 40)
-    folder = save(tmp_path, {"1.json": body(), "2.json": body({"settlement": "Q5"})})
-    found = read_response_files(spark, folder).select("response_id", "body_text")
-    assert_rows(found, [(1, body()), (2, None)])
-    assert "too large to be read: 1" in caplog.text
+@pytest.mark.parametrize("top", ["region_answers", "run-2025"])
+def test_the_top_folder_s_name_does_not_hide_the_folders_inside(spark, tmp_path, top):
+    folder = save(tmp_path / top, {"run=1/region=Q1/10.json": body(), "run=2/20.json": body()})
+    found = read_response_files(spark, folder).select("response_id", "run_id", "region_id")
+    assert_rows(found, [(10, 1, "Q1"), (20, 2, None)])
+
+
+def test_a_stray_file_is_left_out_and_renumbers_nothing(spark, tmp_path, caplog):
+    names = ["run=1/2.json", "run=2/30.json", "run=2/31.json", "run=2/notes.txt"]
+    found = read_response_files(spark, save(tmp_path, dict.fromkeys(names, body())))
+    assert_rows(found.select("run_id", "response_id"), [(1, 2), (2, 30), (2, 31)])
+    assert "run=2/notes.txt" in caplog.text

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from placeloom.analysis import class_counts
 from placeloom.errors import StorageError
-from placeloom.operators import joins, traversal
+from placeloom.operators import joins, reachability, traversal
 from placeloom.operators.ordering import keep_first
 from placeloom.plans import presets
 from placeloom.plans.extraction import extract
@@ -77,11 +77,11 @@ def test_a_ring_of_classes_is_counted_without_its_pairs(spark, monkeypatch):
         closures.append(traversal.spread(*arguments))
         return closures[-1]
 
-    monkeypatch.setattr(class_counts, "spread", recording)
+    monkeypatch.setattr(reachability, "spread", recording)
     counts = class_counts.class_instance_counts(ring.union(frame(spark, rest, "triples")))
     on_ring = [(f"C{number}", int(number == 1), 1, size) for number in range(size)]
     assert_rows(counts, [*on_ring, ("top", 0, 1, size + 1), ("leaf", 1, 1, 0)])
-    assert [closure.frame.count() for closure in closures] == [3]
+    assert [closure.frame.count() for closure in closures] == [1, 0]
 
 
 def test_lost_observation_is_replaced_by_a_second_look(spark, monkeypatch):

@@ -10,17 +10,18 @@ from placeloom.jobs.load import load_dump_lines
 from placeloom.plans import presets
 from placeloom.plans.spec import Country, Spec
 from placeloom.session import run_together
+from placeloom.sinks import tables
 from placeloom.sources.tables import read_graph, read_table
 from placeloom.storage.files import exists
 from placeloom.storage.scratch import materialize
-from placeloom.streaming import dumps
 from placeloom.streaming.activity import EditActivity
 from placeloom.streaming.dumps import GrowingGraph
-from placeloom.streaming.edits import LiveExport, LiveGraph
+from placeloom.streaming.edits import LiveGraph
+from placeloom.streaming.exports import LiveExport
 from placeloom.streaming.responses import FreshestRecords
 from placeloom.streaming.runner import replay_table, start_batches, watch_dump, watch_table
 from tests.crashes import crash_before_commit
-from tests.helpers import assert_rows, edits_of, frame, graph_of, part_files, plan_of, rows_of
+from tests.helpers import assert_rows, edits_of, frame, graph_of, part_files, rows_of
 
 
 class Inbox:
@@ -202,22 +203,20 @@ def dump_lines(spark, *facts):
     return frame(spark, rows, "file_name string, line_text string")
 
 
-def test_a_batch_does_not_shuffle_the_store(spark, store, as_if_large, monkeypatch):
-    first, second, plans = ("Q1", "P1", "x"), ("Q1", "P2", "x"), []
-    graph, lookup = GrowingGraph(spark, store, buckets=5), dumps.unknown_rows
+def test_a_batch_that_stops_between_its_files_is_finished_once(spark, store, monkeypatch):
+    facts, move = [("Q1", "P1", "x"), ("Q1", "P2", "x")], tables.move
 
-    def recording(offered, stored, bucket_by):
-        unknown = lookup(offered, stored, bucket_by)
-        plans.append(plan_of(unknown))
-        return unknown
-
-    graph.apply(dump_lines(spark, first), "one")
-    monkeypatch.setattr(dumps, "unknown_rows", recording)
-    graph.apply(dump_lines(spark, first, second), "two")
-    assert_rows(graph.read().triples, [first, second])
-    [plan] = [plan for plan in plans if "triples.parquet" in plan]
-    assert "Bucketed: true" in plan and "IN (P1,P2)" in plan.replace("P2,P1", "P1,P2")
-    assert not spark.catalog.listTables()
+    def failing(session, source, target):
+        if "p=P2" in target:
+            raise OSError("made-up crash")
+        move(session, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(tables, "move", failing)
+        GrowingGraph(spark, store).apply(dump_lines(spark, *facts), "one")
+    for tag in ("one", "one", "two"):
+        GrowingGraph(spark, store).apply(dump_lines(spark, *facts), tag)
+    assert_rows(read_graph(spark, store).triples, facts)
 
 
 def test_a_store_from_a_batch_load_can_be_followed(spark, store):
