@@ -6,39 +6,50 @@ The probabilities are fitted by expectation-maximisation over all labelled docum
 
 Texts are reduced to their lower-cased runs of letters, each after one space. No piece reaches
 across such a space, so a text's likelihood is the product of its words', and the lattice of a
-word is summed once however often the word occurs. A run of more than ``LONGEST_WORD`` bytes is read
-as several words, which bounds the size of a lattice.
+word is summed once however often the word occurs. A word may be of any length.
+
+A posterior only compares the known languages. To tell a text in none of them, each is also scored
+as *noise*: pieces drawn evenly from the vocabulary, or single bytes typed at random.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from placeloom.errors import SpecError
 from placeloom.functions.columns import quoted
 from placeloom.llm.frames import bytes_of
 from placeloom.llm.lattice import Lattice, PieceTrie
+from placeloom.llm.long_words import LongWord
 from placeloom.llm.workers import annotate, prepare_workers, slices
 from placeloom.session import shuffle_partitions
+from placeloom.sinks.tables import write_table
 from placeloom.storage.scratch import materialize
 
 UNDETERMINED = "und"
 ITERATIONS = 3
 SMOOTHING = 0.01
-# Bounds the model, which is broadcast and has one number per language and piece.
-MAX_LANGUAGES = 500
-LONGEST_WORD = 512
-
+# The model is broadcast, and has four bytes per language and piece.
+MAX_MODEL_BYTES = 128 << 20
+
+# Longer words are summed as ``LongWord``, with the same result.
+_LONGEST_PLAIN_WORD = 512
+# Noise picks each typed byte from about this many.
+_KEYS_OF_NOISE = 32
+_MODEL_SCHEMA = "language string, log_prior double, log_pieces array<float>"
 _SLICE_BYTES = 13 << 20
 _LATTICE_CELLS = 100_000
 _FOLD = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256)).lower()
-_OVERLONG = regex.compile(rb"[^ ]{%d}[\x80-\xBF]{0,3}" % LONGEST_WORD)
 _LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
 
@@ -51,6 +62,14 @@ class LanguageModel:
     log_pieces: np.ndarray
     trie: PieceTrie
 
+    @cached_property
+    def with_noise(self) -> np.ndarray:
+        """``log_pieces`` with a last column for noise."""
+        noise = np.full(self.trie.size, 1 / self.trie.size, np.float32)
+        single_bytes = Lattice(self.trie, [bytes([code]) for code in range(256)]).piece
+        noise[single_bytes] += 1 / _KEYS_OF_NOISE
+        return np.column_stack([self.log_pieces, np.log(noise)])
+
 
 def _spelling(token: bytes) -> bytes:
     if token.isascii():
@@ -59,19 +78,13 @@ def _spelling(token: bytes) -> bytes:
     return "".join([f" {run}" for run in runs]).lower().encode()
 
 
-def _split(folded: list[bytes]) -> pa.ListArray:
-    return pc.ascii_split_whitespace(pa.array(folded, pa.binary()).view(pa.string()))
-
-
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words of some texts, and for each occurrence which word it is and in which text.
 
     A token without a letter becomes the empty word, which has probability 1 in every language.
     """
-    folded = [text.translate(_FOLD) for text in texts.to_pylist()]
-    tokens = _split(folded)
-    if pc.any(pc.greater(pc.binary_length(tokens.flatten()), LONGEST_WORD)).as_py():
-        tokens = _split([_OVERLONG.sub(rb"\g<0> ", text) for text in folded])
+    folded = pa.array([text.translate(_FOLD) for text in texts.to_pylist()], pa.binary())
+    tokens = pc.ascii_split_whitespace(folded.view(pa.string()))
     coded = tokens.flatten().view(pa.binary()).dictionary_encode()
     words = pa.array(map(_spelling, coded.dictionary.to_pylist()), pa.binary())
     occurrences = coded.indices.to_numpy().astype(np.intp)
@@ -87,18 +100,42 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(columns, ["word", "language", "count"])
 
 
+def _is_long(words: pa.Array) -> pa.Array:
+    return pc.greater(pc.binary_length(words), _LONGEST_PLAIN_WORD)
+
+
+def _add_uses(totals: np.ndarray, model: LanguageModel, word_counts: pa.RecordBatch) -> None:
+    """Add the expected uses of each piece, by language, in some short words."""
+    for some in slices(word_counts, _LATTICE_CELLS):
+        lattice = Lattice(model.trie, some["word"].to_pylist())
+        cells = lattice.piece * len(model.languages) + some["language"].to_numpy()[lattice.word]
+        used = lattice.edge_posteriors(model.log_pieces.reshape(-1, 1)[cells])[:, 0]
+        np.add.at(totals, cells, used * some["count"].to_numpy()[lattice.word])
+
+
+def _add_long_uses(
+    totals: np.ndarray, model: LanguageModel, word: bytes, language: int, count: int
+) -> None:
+    shares = Counter()
+    for part, share in LongWord(model.trie, word).expected_parts(model.log_pieces[:, [language]]):
+        if isinstance(part, bytes):
+            shares[part] += share * count
+        else:
+            totals[part * len(model.languages) + language] += share * count
+    columns = [list(shares), [language] * len(shares), list(shares.values())]
+    _add_uses(totals, model, pa.record_batch(columns, ["word", "language", "count"]))
+
+
 def _expected_counts(word_counts: DataFrame, model: LanguageModel) -> np.ndarray:
     """The expectation step: how often each language uses each piece, over all segmentations."""
     shared = word_counts.sparkSession.sparkContext.broadcast(model)
 
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_pieces = shared.value.log_pieces
-        totals = np.zeros(log_pieces.size)
-        for piece in (piece for batch in batches for piece in slices(batch, _LATTICE_CELLS)):
-            lattice = Lattice(shared.value.trie, piece["word"].to_pylist())
-            cells = lattice.piece * log_pieces.shape[1] + piece["language"].to_numpy()[lattice.word]
-            used = lattice.edge_posteriors(log_pieces.reshape(-1, 1)[cells])[:, 0]
-            np.add.at(totals, cells, used * piece["count"].to_numpy()[lattice.word])
+        totals = np.zeros(shared.value.log_pieces.size)
+        for batch in batches:
+            _add_uses(totals, shared.value, batch.filter(pc.invert(_is_long(batch["word"]))))
+            for row in batch.filter(_is_long(batch["word"])).to_pylist():
+                _add_long_uses(totals, shared.value, **row)
         yield pa.record_batch({"cell": np.flatnonzero(totals), "uses": totals[totals != 0]})
 
     partial_sums = word_counts.mapInArrow(count_pieces, "cell bigint, uses double")
@@ -115,21 +152,24 @@ def fit_language_model(
     *,
     iterations: int = ITERATIONS,
     smoothing: float = SMOOTHING,
+    max_model_bytes: int = MAX_MODEL_BYTES,
     text_column: str = "text",
     language_column: str = "lang",
 ) -> LanguageModel:
     """Fit piece probabilities to all rows that name a language; the others are ignored.
 
     The corpus is read once, into counts of words by language. Each iteration is one job over
-    those counts. Without any labelled row the model knows no language.
+    those counts. Without any labelled row the model knows no language. More languages than fit
+    ``max_model_bytes`` (by default over 600 for 50,000 pieces) are refused, never left out.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
     name = F.col(quoted(language_column)).cast("string").alias("name")
     labelled = docs.select(bytes_of(text_column).alias("text"), name).where("name IS NOT NULL")
-    sizes = dict(labelled.groupBy("name").count().orderBy("name").take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise SpecError(f"{language_column} names more than {MAX_LANGUAGES} languages")
+    room = max_model_bytes // (np.float32().nbytes * len(pieces))
+    sizes = dict(labelled.groupBy("name").count().orderBy("name").take(room + 1))
+    if len(sizes) > room:
+        raise SpecError(f"{language_column} names over {room} languages; raise max_model_bytes")
     priors = np.array(list(sizes.values())) / max(sum(sizes.values()), 1)
     uniform = np.full((len(pieces), len(sizes)), -np.log(len(pieces)), np.float32)
     model = LanguageModel(list(sizes), np.log(priors), uniform, PieceTrie(pieces))
@@ -147,24 +187,52 @@ def fit_language_model(
     return model
 
 
-def _identify(model: LanguageModel, texts: pa.Array) -> tuple[Sequence[str], np.ndarray]:
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Store a model as a table with a row per language, to use it on corpora without labels."""
+    columns = [model.languages, model.log_priors, list(np.ascontiguousarray(model.log_pieces.T))]
+    schema = StructType.fromDDL(_MODEL_SCHEMA)
+    write_table(spark.createDataFrame(pa.table(columns, to_arrow_schema(schema)), schema), path)
+
+
+def load_language_model(spark: SparkSession, path: str, pieces: Sequence[bytes]) -> LanguageModel:
+    """Read a stored model, given the vocabulary that it was fitted over."""
+    table = spark.read.schema(_MODEL_SCHEMA).parquet(path).toArrow().sort_by("language")
+    by_language = pc.list_flatten(table["log_pieces"]).to_numpy()
+    if len(by_language) != len(table) * len(pieces):
+        raise SpecError(f"the model in {path} was fitted over another vocabulary")
+    log_pieces = np.ascontiguousarray(by_language.reshape(len(table), len(pieces)).T)
+    languages, log_priors = table["language"].to_pylist(), table["log_prior"].to_numpy()
+    return LanguageModel(languages, log_priors, log_pieces, PieceTrie(pieces))
+
+
+def _word_scores(trie: PieceTrie, log_pieces: np.ndarray, words: pa.Array) -> np.ndarray:
+    """The log-probability of each word (row) under each model (column)."""
+    is_long, scores = _is_long(words), []
+    short = pa.record_batch({"word": pc.if_else(is_long, b"", words)})
+    for some in slices(short, _LATTICE_CELLS // log_pieces.shape[1] + 1):
+        lattice = Lattice(trie, some["word"].to_pylist())
+        scores.append(lattice.log_probabilities(log_pieces.take(lattice.piece, axis=0)))
+    scores = np.concatenate(scores)
+    for at in pc.indices_nonzero(is_long).to_pylist():
+        scores[at] = LongWord(trie, words[at].as_py()).log_probabilities(log_pieces)
+    return scores
+
+
+def _identify(model: LanguageModel, texts: pa.Array) -> tuple[Sequence, ...]:
     words, occurrences, owners = _words(texts)
     if not model.languages or not len(words):
-        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-    scores = []
-    for piece in slices(pa.record_batch({"word": words}), _LATTICE_CELLS // len(model.languages)):
-        lattice = Lattice(model.trie, piece["word"].to_pylist())
-        scores.append(lattice.log_probabilities(model.log_pieces.take(lattice.piece, axis=0)))
+        return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
 
     def sum_by_text(by_word: np.ndarray) -> np.ndarray:
         return np.bincount(owners, by_word.take(occurrences), len(texts))
 
-    likelihoods = np.column_stack([sum_by_text(column) for column in np.concatenate(scores).T])
-    joint = likelihoods + model.log_priors
+    *by_language, as_noise = map(sum_by_text, _word_scores(model.trie, model.with_noise, words).T)
+    joint = np.column_stack(by_language) + model.log_priors
     posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-    has_letter = sum_by_text(pc.binary_length(words).to_numpy()) > 0
+    sizes = sum_by_text(pc.binary_length(words).to_numpy())
     best = np.array(model.languages, object)[joint.argmax(axis=1)]
-    return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, posterior, 0.0)
+    fit = (np.max(by_language, axis=0) - as_noise) / np.maximum(sizes, 1)
+    return np.where(sizes, best, UNDETERMINED), np.where(sizes, posterior, 0.0), fit
 
 
 def identify_languages(
@@ -172,15 +240,18 @@ def identify_languages(
 ) -> DataFrame:
     """Append ``lang_pred``, the likeliest language, and ``lang_score``, its posterior probability.
 
+    ``lang_fit`` says by how many nats per byte the text is likelier in its best-fitting language
+    than as noise. It is below 0 for gibberish and for scripts that no known language uses.
+
     A tie goes to the name that sorts first. A text that is null or has no letter is ``und`` with
-    the score 0, and so is every text if the model knows no language.
+    the score and the fit 0, and so is every text if the model knows no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return annotate(
         docs,
         [bytes_of(text_column)],
         lambda texts: _identify(shared.value, texts),
-        "lang_pred string, lang_score double",
+        "lang_pred string, lang_score double, lang_fit double",
         # A slice's distinct words are scored in every language at once.
         slice_size=_SLICE_BYTES // (1 + len(model.languages) // 16),
     )

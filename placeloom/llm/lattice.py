@@ -14,7 +14,7 @@ class PieceTrie:
         ordered = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         nodes = {b"": -1} | {prefix: node for node, prefix in enumerate(ordered)}
         numbers = {piece: number for number, piece in enumerate(pieces)}
-        self.size = len(pieces)
+        self.size, self.longest = len(pieces), max(map(len, pieces))
         self._keys = np.array([nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in ordered])
         self._pieces = np.array([numbers.get(prefix, -1) for prefix in ordered], np.int32)
 
@@ -51,6 +51,10 @@ class Lattice:
         self._start, self._end, self.piece = trie.occurrences(text, self._ahead)
         self.word = word_at[self._start]
 
+    def spans(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where in its word each edge starts and ends."""
+        return self._behind[self._start], self._behind[self._end]
+
     @staticmethod
     def _sweep(
         sources: np.ndarray, targets: np.ndarray, depth: np.ndarray, weights: np.ndarray

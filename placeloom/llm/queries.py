@@ -12,7 +12,12 @@ from placeloom.llm import bpe
 from placeloom.llm.decontamination import find_contamination
 from placeloom.llm.exact_dedup import find_exact_duplicates
 from placeloom.llm.frames import bytes_of
-from placeloom.llm.language_id import LanguageModel, fit_language_model, identify_languages
+from placeloom.llm.language_id import (
+    LanguageModel,
+    fit_language_model,
+    identify_languages,
+    load_language_model,
+)
 from placeloom.llm.licenses import scan_licenses
 from placeloom.llm.quality import fit_quality_model, score_quality
 from placeloom.llm.quality_rules import apply_quality_rules, fit_quality_rules
@@ -23,6 +28,8 @@ from placeloom.llm.simhash import find_near_duplicates
 from placeloom.llm.substring_dedup import remove_repeated_passages
 from placeloom.llm.tables import read_corpus_table
 from placeloom.llm.vocabulary import read_pieces, vocabulary_path
+from placeloom.sources.tables import table_path
+from placeloom.storage.files import exists
 
 TOKEN_VOCABULARY = "byte_bpe_50k.tiktoken"
 LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -51,9 +58,16 @@ def standard_tokenizer() -> bpe.Tokenizer:
 
 
 def learn_languages(docs: DataFrame) -> LanguageModel:
-    """Fit a language model to two thirds of the documents, leaving a third to measure it on."""
-    pieces = read_pieces(vocabulary_path(LANGUAGE_VOCABULARY))
-    return fit_language_model(docs.where(~_in_fold(3, 1)), pieces)
+    """Fit a language model over the public multilingual vocabulary to the labelled documents."""
+    return fit_language_model(docs, read_pieces(vocabulary_path(LANGUAGE_VOCABULARY)))
+
+
+def stored_languages(spark: SparkSession, data_dir: str) -> LanguageModel | None:
+    """The corpus folder's ``language_model``, if it has one."""
+    path = table_path(data_dir, "language_model")
+    if not exists(spark, path):
+        return None
+    return load_language_model(spark, path, read_pieces(vocabulary_path(LANGUAGE_VOCABULARY)))
 
 
 _FOLDED_WORDS_SQL = r"""regexp_extract_all(
@@ -192,10 +206,10 @@ FROM texts LEFT JOIN hits USING (doc_id)"""
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen a third of them."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    return identify_languages(docs, learn_languages(docs)).select(
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(3, 1)
+    return identify_languages(docs, learn_languages(docs.where(~held_out))).select(
         "doc_id",
-        _in_fold(3, 1).alias("held_out"),
+        held_out.alias("held_out"),
         "lang_pred",
         F.col("lang_score").alias("score"),
     )

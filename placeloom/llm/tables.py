@@ -4,6 +4,7 @@
 - ``benchmark``: ``item_id`` and ``text`` of the test items that must stay out of training data.
 - ``labels``: ``doc_id`` and ``quality`` (1 good, 0 bad) of some documents.
 - ``conversations``: ``conv_id``, ``turn``, ``role`` and ``text`` of each turn of a chat.
+- ``language_model``: optionally, what ``language_id.save_language_model`` wrote.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import xxhash
 
 
@@ -209,3 +210,42 @@ def repaired_conversation(turns: list[tuple]) -> tuple:
     illegal = sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in zip(said, said[1:]))
     counts = map(faults.count, ("blank", "duplicate", "truncated"))
     return gaps, *counts, illegal, cost, audit, sha256("\n".join(lines))
+
+
+def forward_sum(word: bytes, log_pieces: dict[bytes, np.ndarray]) -> np.ndarray:
+    """The log of the summed probabilities of all ways to spell a word, byte by byte."""
+    totals = [0.0]
+    for end in range(1, len(word) + 1):
+        starts = [at for at in range(max(end - 64, 0), end) if word[at:end] in log_pieces]
+        paths = [totals[at] + log_pieces[word[at:end]].astype(float) for at in starts]
+        totals.append(np.logaddexp.reduce(paths))
+    return totals[-1]
+
+
+def chain_marginals(log_odds: np.ndarray, transitions: np.ndarray) -> list[float]:
+    """Each item's probability of the label 1 in one chain, by the textbook recursions."""
+    emissions = [np.array([0, odds]) for odds in log_odds]
+    forward, backward = emissions[:1], [np.zeros(2)]
+    for emission in emissions[1:]:
+        forward.append(emission + np.logaddexp.reduce(forward[-1][:, None] + transitions))
+    for emission in emissions[:0:-1]:
+        backward.append(np.logaddexp.reduce(transitions + emission + backward[-1], axis=1))
+    both = [ahead + behind for ahead, behind in zip(forward, backward[::-1])]
+    return [math.exp(it[1] - np.logaddexp(*it)) for it in both]
+
+
+def license_findings(text: str | None, rules: list) -> list:
+    """The rules of the matches that survive if every pattern is tried, without any keyword gate."""
+    spaced, kept = f" {' '.join(folded_words(text))} ", []
+    matches = [
+        (-rule.priority, -found[0].count(" "), number, *found.span())
+        for number, rule in enumerate(rules)
+        for found in re.finditer(f" (?:{rule.pattern})(?= )", spaced)
+    ]
+    for *_, number, start, end in sorted(matches):
+        rule = rules[number]
+        rivals = [(low, high, other) for low, high, other in kept if low < end and start < high]
+        is_beaten = any(a <= start and end <= b or it.priority > rule.priority for a, b, it in rivals)
+        if rule.pinned or not is_beaten:
+            kept.append((start, end, rule))
+    return [rule for *_, rule in kept]

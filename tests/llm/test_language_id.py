@@ -1,14 +1,22 @@
 """The segmentation lattice against enumeration, and language predictions on unseen texts."""
 
 import math
+import random
 
 import numpy as np
 import pytest
 
 from placeloom.errors import SpecError
-from placeloom.llm.language_id import MAX_LANGUAGES, fit_language_model, identify_languages
+from placeloom.llm.language_id import (
+    fit_language_model,
+    identify_languages,
+    load_language_model,
+    save_language_model,
+)
 from placeloom.llm.lattice import Lattice, PieceTrie
+from placeloom.llm.long_words import LongWord
 from tests.helpers import assert_rows, frame
+from tests.llm.brute_force import forward_sum
 from tests.llm.corpora import LETTERS, by_id, numbered, prose
 
 PIECES = [b"a", b"b", b" ", b"ab", b"ba", b"aa", b" a", b"abab", b"bbb"]
@@ -62,7 +70,7 @@ def test_unseen_texts_get_their_language_in_any_case(spark, language_model):
 def test_a_long_text_is_judged_as_a_whole(spark, language_model):
     text = f"{prose(1, 10_000, 'aa')} {prose(2, 30_000, 'bb')}"
     found = identify_languages(numbered(spark, [text]), language_model)
-    assert_rows(found.drop("text"), [(0, "bb", 1.0)])
+    assert_rows(found.drop("text", "lang_fit"), [(0, "bb", 1.0)])
 
 
 def test_megabytes_without_a_space_are_judged_to_their_end(spark, language_model):
@@ -87,10 +95,42 @@ def test_a_tie_goes_to_the_first_name(spark, language_pieces):
 @pytest.mark.parametrize("rows", [[], [("unlabelled", None)]])
 def test_without_labels_every_text_is_undetermined(spark, language_pieces, rows):
     model = fit_language_model(frame(spark, rows, LABELLED), language_pieces)
-    assert_rows(identify_languages(numbered(spark, ["word"]), model), [(0, "word", "und", 0.0)])
+    found = identify_languages(numbered(spark, ["word"]), model)
+    assert_rows(found, [(0, "word", "und", 0.0, 0.0)])
 
 
 def test_a_label_column_of_ids_is_refused(spark):
-    rows = [("a", str(number)) for number in range(MAX_LANGUAGES + 1)]
-    with pytest.raises(SpecError, match="languages"):
-        fit_language_model(frame(spark, rows, LABELLED), PIECES)
+    docs = frame(spark, [("a", str(number)) for number in range(700)], LABELLED)
+    assert len(fit_language_model(docs, PIECES, iterations=0).languages) == 700
+    with pytest.raises(SpecError, match="over 699 languages"):
+        fit_language_model(docs, PIECES, max_model_bytes=699 * 4 * len(PIECES))
+
+
+@pytest.mark.parametrize("length", [1, 256, 257, 258, 5000, 14_000])
+def test_a_long_word_scores_as_a_plain_forward_pass(length):
+    log_pieces = np.log(np.random.default_rng(0).dirichlet(np.ones(len(PIECES)), 2).T)
+    for letters in (b"ab", b"b"):
+        word = bytes(random.Random(length).choices(letters, k=length))
+        expected = forward_sum(word, dict(zip(PIECES, log_pieces)))
+        found = LongWord(PieceTrie(PIECES), word).log_probabilities(log_pieces)
+        assert found == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_long_word_is_learned_from_as_one_lattice(spark):
+    text = "".join(random.Random(1).choices("ab", k=5000))
+    docs = frame(spark, [(text, "x")] * 2, LABELLED)
+    model = fit_language_model(docs, PIECES, iterations=1, smoothing=0.1)
+    lattice = Lattice(PieceTrie(PIECES), [f" {text}".encode()])
+    shares = lattice.edge_posteriors(np.full((len(lattice.piece), 1), -math.log(len(PIECES))))
+    uses = 2 * np.bincount(lattice.piece, shares[:, 0]) + 0.1
+    assert np.exp(model.log_pieces[:, 0]) == pytest.approx(uses / uses.sum(), rel=1e-5)
+
+
+def test_a_stored_model_comes_back_as_it_was(spark, language_model, language_pieces, tmp_path):
+    save_language_model(spark, language_model, str(tmp_path))
+    loaded = load_language_model(spark, str(tmp_path), language_pieces)
+    assert loaded.languages == language_model.languages
+    assert np.array_equal(loaded.log_priors, language_model.log_priors)
+    assert np.array_equal(loaded.log_pieces, language_model.log_pieces)
+    with pytest.raises(SpecError, match="another vocabulary"):
+        load_language_model(spark, str(tmp_path), PIECES)
