@@ -108,3 +108,12 @@ def test_published_formats_are_found(spark):
     found = by_id(scan_secrets(numbered(spark, map("".join, secrets.values()))), "secrets")
     expected = [[(kind, len(a), len(a + secret))] for kind, (a, secret, _) in secrets.items()]
     assert list(map(spans_of, found)) == expected
+
+
+def test_secrets_of_any_length_are_found_and_near_misses_take_linear_time(spark):
+    token = f"eyJ{'X-' * 10_000}.eyJ{'X' * 9}.{'X' * 9}"
+    texts = [f"db://{'u' * 10_000}:{'X' * 10_000}@host.example", f"auth-{token} "]
+    texts += ["eyJ-" * 250_000 + ".eyJ", "://x:" * 200_000 + "X" * 1_000_000]
+    found = by_id(scan_secrets(numbered(spark, texts)).drop("text"), "secrets")
+    expected = [[("url_password", 10_006, 20_006)], [("jwt", 5, 5 + len(token))], [], []]
+    assert list(map(spans_of, found)) == expected
