@@ -4,8 +4,9 @@ Every line that is not blank is labelled good or bad from its own features and t
 before and after it. Forward-backward gives each line's probability of being good, and a
 document's score is the mean of these, weighted by line length.
 
-Labels exist for whole documents, so in training each line takes its document's. Documents are
-chained in pairs there, which shows the field what a change of quality within a text looks like.
+Labels exist for whole documents, so in training each line takes its document's. Copies of some bad
+lines are spliced into good documents before neighbours are looked at, which shows the field what a
+bad line among good ones looks like.
 """
 
 import operator
@@ -31,6 +32,7 @@ from placeloom.storage.scratch import materialize
 
 MAX_TRAINING_DOCUMENTS = 8_000
 MAX_TRAINING_LINES = 100_000
+SPLICED_SHARE = 0.2
 PENALTY = 3.0
 ITERATIONS = 80
 
@@ -105,6 +107,15 @@ def _with_neighbours(features: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.hstack([np.ones((len(at), 1)), features, features[before], features[after]])
 
 
+def _spliced(labels: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lines in order, with copies of bad ones after some good ones, and the lines per text."""
+    chance, lines, hosts = np.random.default_rng(0), np.arange(len(labels)), np.flatnonzero(labels)
+    guests = lines[(labels == 0) & (chance.random(len(labels)) < SPLICED_SHARE * labels.any())]
+    places = np.append(lines, chance.choice(hosts, len(guests)))
+    owners = np.repeat(np.arange(len(counts)), counts)[places]
+    return np.append(lines, guests)[np.argsort(places, kind="stable")], np.bincount(owners)
+
+
 def _training_sample(labelled: DataFrame, max_documents: int, max_lines: int) -> pa.Table:
     """Features and labels of whole documents, in hash order, as far as both bounds allow."""
 
@@ -151,10 +162,11 @@ def fit_quality_model(
     features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, _LINE_FEATURES)
     measured = features if len(features) else np.zeros((1, _LINE_FEATURES))
     centre, spread = measured.mean(axis=0), np.maximum(measured.std(axis=0), _SMALLEST_SPREAD)
-    inputs = _with_neighbours((features - centre) / spread, counts)
     line_labels = np.repeat(sample["label"].to_numpy().astype(np.int64), counts)
-    pairs = np.add.reduceat(counts, np.arange(0, len(counts), 2))
-    return QualityModel(centre, spread, fit_field(inputs, line_labels, pairs, penalty, ITERATIONS))
+    lines, lengths = _spliced(line_labels, counts)
+    inputs = _with_neighbours((features[lines] - centre) / spread, lengths)
+    field = fit_field(inputs, line_labels[lines], lengths, penalty, ITERATIONS)
+    return QualityModel(centre, spread, field)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, *, text_column: str = "text") -> DataFrame:

@@ -87,6 +87,16 @@ def test_junk_after_much_good_text_is_seen(spark, model):
     assert row.quality_score == pytest.approx(len(good) / len(good + bad), abs=0.02)
 
 
+def test_a_single_bad_line_among_good_ones_is_flagged(spark, model):
+    def line(make, seed: int) -> str:
+        return make(seed, 25).replace("\n", " ")
+
+    makers = [prose, prose, junk, prose, prose]
+    texts = ["\n".join(map(line, makers, range(seed, seed + 5))) for seed in range(2000, 2300, 5)]
+    scores = np.array(by_id(score_quality(numbered(spark, texts), model), "line_scores"))
+    assert np.mean(scores[:, 2] < 0.5) >= 0.9 and np.mean(np.delete(scores, 2, 1) > 0.5) >= 0.9
+
+
 def test_texts_without_lines_score_zero(spark, model):
     scored = score_quality(numbered(spark, [None, "", " \n\t\n"]), model)
     assert [(row.quality_score, row.line_scores) for row in scored.collect()] == [(0.0, [])] * 3
