@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeloom.errors import SpecError
@@ -23,7 +23,7 @@ from placeloom.functions.columns import quoted, using
 from placeloom.llm.automaton import UNKNOWN, WordAutomaton
 from placeloom.llm.frames import bytes_of, text_of, unused_name, with_fields
 from placeloom.llm.words import FOLDED_WORD, folded_words, folded_words_of, merge_spans
-from placeloom.llm.workers import annotate, lists
+from placeloom.llm.workers import annotate, lists, python_memory
 from placeloom.operators.joins import skew_join
 from placeloom.storage.scratch import materialize
 from placeloom.storage.sizing import save_measured
@@ -31,9 +31,9 @@ from placeloom.storage.sizing import save_measured
 WINDOW_WORDS = 13
 # A document is contaminated if at least one word in this many is hit.
 WORDS_PER_HIT = 20
-# Over a million windows of prose. Their automaton takes about 230 MB, and 1 GB while it is built.
-AUTOMATON_BYTES = 128 << 20
 
+# How many times its windows' bytes an automaton takes while it is built, and when it is finished.
+_WHILE_BUILT, _WHEN_BUILT = 8, 2
 _SPANS = "array<struct<first_word: int, end_word: int, start: int, end: int>>"
 _RESULT = f"n_words bigint, n_hit bigint, item_ids array<string>, hit_spans {_SPANS}"
 _EARLIER = f"array<struct<item_ids: array<string>, hit_spans: {_SPANS}>>"
@@ -63,6 +63,12 @@ def benchmark_windows(
     return found.where("window <> ''").distinct()
 
 
+def automaton_budget(spark: SparkSession) -> int:
+    """The most bytes of windows whose automaton fills half the memory of any Python process."""
+    building, scanning = python_memory(spark, "driver"), python_memory(spark, "executor")
+    return min(building // _WHILE_BUILT, scanning // _WHEN_BUILT) // 2
+
+
 def _compile(windows: DataFrame) -> _Benchmark:
     table = windows.select("item_id", F.col("window").cast("binary")).toArrow()
     patterns = pc.split_pattern(table["window"].combine_chunks(), " ")
@@ -146,7 +152,7 @@ def find_contamination(
     *,
     window_words: int = WINDOW_WORDS,
     words_per_hit: int = WORDS_PER_HIT,
-    automaton_bytes: int = AUTOMATON_BYTES,
+    automaton_bytes: int | None = None,
     text_column: str = "text",
     item_id_column: str = "item_id",
     item_text_columns: Sequence[str] = ("text",),
@@ -163,10 +169,13 @@ def find_contamination(
     null or empty text has no words, so it neither is contaminated nor contaminates. Items with
     the same id count once; one without an id hits words but is not listed.
 
-    The windows are measured before they are broadcast. Beyond ``automaton_bytes`` they are dealt
-    over several automata, which scan the corpus one after another with the same result. Only then
-    can texts be shuffled: once, if the hits of the earlier scans are too many to broadcast.
+    The windows are measured before they are broadcast. Beyond ``automaton_bytes``, by default the
+    ``automaton_budget``, they are dealt over several automata, which scan the corpus one after
+    another with the same result. Only then can texts be shuffled: once, if the hits of the earlier
+    scans are too many to broadcast.
     """
+    if automaton_bytes is None:
+        automaton_bytes = automaton_budget(docs.sparkSession)
     if window_words < 1 or automaton_bytes < 1:
         raise SpecError("a window needs at least one word, and an automaton at least one byte")
     windows = benchmark_windows(items, item_id_column, item_text_columns, window_words)

@@ -51,6 +51,24 @@ def prepare_workers(spark: SparkSession) -> None:
             context.addPyFile(path)
 
 
+def python_memory(spark: SparkSession, role: str) -> int:
+    """The bytes that Spark's settings leave to one Python process of the driver or an executor.
+
+    Python lives in the overhead beside the JVM's heap, which an executor's tasks share.
+    """
+    settings = spark.sparkContext._jsc.sc().getConf()
+
+    def megabytes(name: str, default: float) -> int:
+        value = settings.get(f"spark.{role}.{name}", str(int(default)))
+        return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsMb(value)
+
+    share = settings.getDouble(f"spark.{role}.memoryOverheadFactor", 0.1)
+    usual = max(share * megabytes("memory", 1024), megabytes("minMemoryOverhead", 384))
+    allowed = megabytes("pyspark.memory", megabytes("memoryOverhead", usual))
+    tasks = settings.getInt("spark.executor.cores", 1) if role == "executor" else 1
+    return (allowed << 20) // tasks
+
+
 def slices(batch: pa.RecordBatch, size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows, so that a piece's first column holds about ``size`` items.
 

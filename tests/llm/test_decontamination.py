@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from placeloom.llm.automaton import WordAutomaton
-from placeloom.llm.decontamination import find_contamination
+from placeloom.llm.decontamination import automaton_budget, find_contamination
 from tests.helpers import assert_rows, frame
 from tests.llm import brute_force
 from tests.llm.corpora import AWKWARD_ROWS, LONG_TEXT, by_id, documents, numbered, prose
@@ -90,3 +90,7 @@ def test_no_window_reaches_from_one_text_into_the_next(spark):
     docs = frame(spark, [(0, "one"), (1, "two"), (2, "one two")], "doc_id bigint, text string")
     found = find_contamination(docs.coalesce(1), frame(spark, [(1, "one two")], ITEMS))
     assert by_id(found, "n_hit") == [0, 0, 2]
+
+
+def test_building_an_automaton_takes_half_of_the_overhead_beside_a_heap_of_4_gb(spark):
+    assert automaton_budget(spark) == (4096 // 10 << 20) // 8 // 2
