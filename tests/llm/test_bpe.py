@@ -87,3 +87,9 @@ def test_broken_vocabularies_are_refused(tmp_path, content, fault):
     (tmp_path / "ranks").write_text(content)
     with pytest.raises(SpecError, match=fault):
         read_pieces(vocabulary_path("ranks", str(tmp_path)))
+
+
+def test_decoding_replaces_a_clashing_column_and_takes_an_empty_table(spark, tokenizer):
+    schema = "DECODED int, token_ids array<int>, _fields int"
+    assert_rows(bpe.decode(frame(spark, [(1, None, 2)], schema), tokenizer), [(None, 2, b"")])
+    assert_rows(bpe.decode(frame(spark, [], schema), tokenizer), [])

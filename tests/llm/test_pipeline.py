@@ -2,10 +2,12 @@
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_known_languages, run
+from placeloom.llm.language_id import save_language_model
+from placeloom.llm.tables import read_corpus_table
 from placeloom.storage.scratch import materialize
 from tests.helpers import assert_rows, frame, rows_of
-from tests.llm.corpora import AWKWARD_ROWS, LONG_TEXT, prose
+from tests.llm.corpora import AWKWARD_ROWS, LONG_TEXT, numbered, prose
 
 SCHEMA = """doc_id bigint, text string, lang string,
     lang_pred int, kept int, fingerprint int, contaminated int, row int, token_ids int"""
@@ -18,6 +20,7 @@ DROPPED = {
     "simhash_near_dedup": {50: CLEAN[4].upper(), 52: f"{LONG_TEXT} one more"},
     "decontamination": {60: f"{prose(60, 100)} {ITEM.upper()}"},
 }
+FOREIGN = ["这是一个用来测试的句子。", "Это предложение написано по-русски.", "qzxv jjkq bdfgh"]
 
 
 def table(spark, rows):
@@ -50,8 +53,35 @@ def test_the_clean_documents_come_out_as_tokens(spark, folder, library_encoding)
     assert_rows(run(spark, folder), [(n, tokens, len(tokens), True) for n, tokens in ids.items()])
 
 
-@pytest.mark.parametrize(("position", "kept"), list(enumerate([12, 10, 10, 17, 17])))
+# Of the twelve texts with a letter, the one that jumbles scripts is in no language.
+@pytest.mark.parametrize(("position", "kept"), list(enumerate([11, 10, 10, 17, 17])))
 def test_each_stage_takes_awkward_rows_and_none(spark, folder, position, kept):
     _, stage = STAGES[position]
     assert len(stage(spark, table(spark, AWKWARD_ROWS), folder).collect()) == kept
     assert_rows(stage(spark, table(spark, []), folder), [])
+
+
+def test_other_scripts_and_gibberish_go_and_unseen_clean_texts_stay(spark, sample_dir):
+    is_unseen = "doc_id % 3 = 1"
+    docs = read_corpus_table(spark, sample_dir, "documents").selectExpr(
+        "doc_id", "text", f"IF({is_unseen}, NULL, lang) AS lang"
+    )
+    foreign = numbered(spark, FOREIGN).selectExpr("-1 - doc_id AS doc_id", "text")
+    mixed = docs.unionByName(foreign, allowMissingColumns=True)
+    kept = materialize(keep_known_languages(spark, mixed, sample_dir))
+    assert kept.where("doc_id < 0").isEmpty()
+    assert kept.where(is_unseen).count() >= 0.99 * docs.where(is_unseen).count()
+
+
+def test_a_corpus_without_labels_is_judged_by_a_stored_model(spark, language_model, tmp_path):
+    save_language_model(spark, language_model, f"{tmp_path}/language_model.parquet")
+    docs = numbered(spark, [prose(70, 40), prose(71, 40, "bb"), *FOREIGN])
+    assert_rows(keep_known_languages(spark, docs, str(tmp_path)).select("doc_id"), [(0,), (1,)])
+
+
+def test_without_labels_or_a_model_the_corpus_is_not_emptied(spark, folder, caplog):
+    docs = numbered(spark, [prose(70, 40), FOREIGN[0], "12 + 30", None])
+    for unlabelled in (docs, docs.selectExpr("*", "string(NULL) AS lang")):
+        caplog.clear()
+        assert_rows(keep_known_languages(spark, unlabelled, folder).select("doc_id"), [(0,), (1,)])
+        assert "no language labels or model" in caplog.text

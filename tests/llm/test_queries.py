@@ -1,12 +1,18 @@
 """The reports on the sample corpus, against SQL, brute force or held-out labels."""
 
 import zlib
+from functools import cache
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import regex
 
 from placeloom.llm import queries
+from placeloom.llm.license_rules import RULES, TOP_PRIORITY
+from placeloom.llm.quality import fit_quality_model, line_features
+from placeloom.llm.tables import read_corpus_table
 from tests.helpers import assert_rows
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256
@@ -44,9 +50,14 @@ def test_license_notices(spark, corpus_dir, corpus_rows):
     for row in rows:
         assert set(row.base_labels.split(",")) <= {"", *row.labels.split(",")}
         assert 0 <= row.score <= 1 and bool(row.score) == bool(row.labels)
+    ungated = {doc_id: brute_force.license_findings(text, RULES) for doc_id, text in corpus_rows}
+    for row in rows:
+        strongest = max([0, *[rule.priority for rule in ungated[row.doc_id]]])
+        assert row.labels == ",".join(sorted({rule.label for rule in ungated[row.doc_id]}))
+        assert row.score == min(strongest / TOP_PRIORITY, 1)
 
 
-def test_quality_scores_on_held_out_documents(spark, corpus_dir, corpus_rows):
+def test_quality_scores(spark, corpus_dir, corpus_rows):
     rows = queries.quality_scores(spark, corpus_dir).collect()
     labels = column_by_id(corpus_dir, "labels", "quality")
     assert len(rows) == len(corpus_rows)
@@ -57,6 +68,17 @@ def test_quality_scores_on_held_out_documents(spark, corpus_dir, corpus_rows):
         unseen = [row for row in rows if row.held_out and labels.get(row.doc_id) == label]
         assert sum(row.predicted == label for row in unseen) >= 0.9 * len(unseen) > 0
 
+    docs, marks = (read_corpus_table(spark, corpus_dir, name) for name in ("documents", "labels"))
+    model = fit_quality_model(docs, marks.where("crc32(string(doc_id)) % 5 != 0"))
+    scores = {row.doc_id: row.score for row in rows}
+    for doc_id, text in corpus_rows:
+        features, lengths, _ = line_features([(text or "").encode()])
+        own = list((features - model.centre) / model.spread)
+        inputs = [np.r_[1, *lines] for lines in zip(own, own[:1] + own, own[1:] + own[-1:])]
+        log_odds = [model.field.log_odds(line[None])[0] for line in inputs]
+        good = brute_force.chain_marginals(log_odds, model.field.transitions)
+        assert scores[doc_id] == pytest.approx(lengths @ good / max(lengths.sum(), 1), abs=1e-9)
+
 
 def test_shard_assignments(spark, corpus_dir, corpus_rows):
     rows = queries.shard_assignments(spark, corpus_dir).collect()
@@ -76,7 +98,7 @@ def test_secret_spans(spark, corpus_dir, corpus_rows):
     assert_rows(queries.secret_spans(spark, corpus_dir), expected)
 
 
-def test_language_predictions_on_held_out_documents(spark, corpus_dir, corpus_rows):
+def test_language_predictions(spark, corpus_dir, corpus_rows, language_pieces):
     rows = queries.language_predictions(spark, corpus_dir).collect()
     languages, texts = column_by_id(corpus_dir, "documents", "lang"), dict(corpus_rows)
     assert len(rows) == len(corpus_rows)
@@ -87,6 +109,15 @@ def test_language_predictions_on_held_out_documents(spark, corpus_dir, corpus_ro
     unseen = [row for row in rows if row.held_out and row.doc_id in languages]
     assert sum(row.lang_pred == languages[row.doc_id] for row in unseen) >= 0.97 * len(unseen) > 0
 
+    model = queries.learn_languages(read_corpus_table(spark, corpus_dir, "documents"))
+    log_pieces = dict(zip(language_pieces, model.log_pieces))
+    score_of = cache(lambda word: brute_force.forward_sum(f" {word}".lower().encode(), log_pieces))
+    for row in rows:
+        if words := regex.findall(r"\p{L}[\p{L}\p{M}]*", texts[row.doc_id] or ""):
+            joint = model.log_priors + sum(map(score_of, words))
+            assert row.lang_pred == model.languages[joint.argmax()]
+            assert row.score == pytest.approx(1 / np.exp(joint - joint.max()).sum())
+
 
 def test_near_copies(spark, corpus_dir, corpus_rows):
     assert_rows(queries.near_copies(spark, corpus_dir), brute_force.near_groups(corpus_rows))

@@ -2,10 +2,12 @@
 
 import math
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from placeloom.errors import SpecError
@@ -15,7 +17,7 @@ from placeloom.llm.sharding import (
     shuffle_into_shards,
     write_shards,
 )
-from tests.helpers import frame, part_files, plan_of, rows_of
+from tests.helpers import assert_rows, frame, part_files, plan_of, rows_of
 
 
 def draws(spark, marked: int, unmarked: int, taken: int, repeats: int) -> np.ndarray:
@@ -92,3 +94,34 @@ def test_each_shard_is_written_to_its_own_folder_in_slot_order(spark, tmp_path):
 def test_there_must_be_a_shard(spark):
     with pytest.raises(SpecError):
         shuffle_into_shards(spark.range(3), 0)
+
+
+def spark_hash(*values: bytes) -> int:
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value, state)
+    return state - (state >> 63 << 64)
+
+
+def test_the_shuffle_equals_permuting_cutting_and_permuting_plain_lists(spark):
+    sizes, shards, seed = [0, 57, 3, 140], 7, 5
+
+    def chance(purpose: bytes, partition: int, place: int) -> int:
+        number = ((partition << 33) + place).to_bytes(8, "little")
+        return spark_hash(seed.to_bytes(4, "little"), purpose, number)
+
+    senders = [(partition, rows) for partition, rows in enumerate(sizes) if rows]
+    matrix = communication_matrix(frame(spark, senders, "partition long, rows long"), 3, shards, seed)
+    received = [[] for _ in range(shards)]
+    for partition, counts in matrix.collect():
+        permuted = sorted(range(sizes[partition]), key=partial(chance, b"send", partition))
+        targets = [shard for shard, count in enumerate(counts) for _ in range(count)]
+        for place, (row, shard) in enumerate(zip(permuted, targets, strict=True)):
+            received[shard].append((chance(b"receive", partition, place), 1000 * partition + row))
+    expected = [
+        (row, shard, slot)
+        for shard, rows in enumerate(received)
+        for slot, (_, row) in enumerate(sorted(rows))
+    ]
+    rows = spark.range(4000, numPartitions=4).where(f"id % 1000 < array{tuple(sizes)}[id DIV 1000]")
+    assert_rows(shuffle_into_shards(rows, shards, seed=seed), expected)
