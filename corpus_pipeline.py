@@ -6,12 +6,14 @@ kept, and the corpus folder. All but the last return their input's columns uncha
 
 Null and empty texts have no language, so they end at the first stage. A later stage that is given
 them treats them as copies of each other, as clean, and as having no tokens. Repeated rows count as
-copies, and no rows in gives no rows out.
+copies, and no rows in gives no rows out. Every stage reads a text to its end, however long it is;
+one text and its tokens must fit a task's memory.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS OUTPUT
 """
 
 import argparse
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,22 +23,36 @@ from placeloom.llm import bpe
 from placeloom.llm.decontamination import find_contamination
 from placeloom.llm.exact_dedup import drop_exact_duplicates
 from placeloom.llm.frames import keep_where, materialize_and_release
-from placeloom.llm.language_id import UNDETERMINED, identify_languages
-from placeloom.llm.queries import learn_languages, standard_tokenizer
+from placeloom.llm.language_id import identify_languages
+from placeloom.llm.queries import learn_languages, standard_tokenizer, stored_languages
 from placeloom.llm.simhash import drop_near_duplicates
 from placeloom.llm.tables import read_corpus_table
 from placeloom.session import build_session
 from placeloom.storage.scratch import discard_scratch
 
-# A language counts as recognised if it is at least as likely as all others together.
+log = logging.getLogger(__name__)
+
+# A language counts as recognised if it is at least as likely as all others together, and noise is
+# not likelier by more than this many nats per byte.
 MIN_LANGUAGE_SCORE = 0.5
+MIN_LANGUAGE_FIT = -0.1
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own ``lang``, and drop texts that fit none."""
-    identify = partial(identify_languages, model=learn_languages(docs))
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE)
-    return keep_where(docs, identify, known)
+    """Drop the texts that are in none of the known languages, such as gibberish or other scripts.
+
+    The languages are those of the folder's ``language_model``, if it has one, and are otherwise
+    learned from the documents' own ``lang``. If that column is absent or null throughout, no text
+    can be called foreign: the stage warns, and drops only the texts without a letter.
+    """
+    model = stored_languages(spark, sf_dir)
+    if model is None and "lang" in docs.columns:
+        model = learn_languages(docs)
+    if model is None or not model.languages:
+        log.warning("%s has no language labels or model; every text with a letter stays", sf_dir)
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = (F.col("lang_score") >= MIN_LANGUAGE_SCORE) & (F.col("lang_fit") >= MIN_LANGUAGE_FIT)
+    return keep_where(docs, partial(identify_languages, model=model), known)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
