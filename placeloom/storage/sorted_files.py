@@ -94,9 +94,12 @@ def write_sorted(rows: DataFrame | Measured, order: Sequence[str], folder: str)
     }
     frame = rows.frame if isinstance(rows, Measured) else rows
     is_one_file = isinstance(rows, Measured) and rows.is_small and rows.rows <= FILE_ROWS
-    placed = frame.coalesce(1) if is_one_file else frame.repartitionByRange(*columns)
-    distinct = placed if isinstance(rows, Measured) else placed.dropDuplicates(list(order))
-    distinct.sortWithinPartitions(*columns).write.options(**options).parquet(folder)
+    if is_one_file:
+        in_order = frame.coalesce(1).sortWithinPartitions(*columns)
+    else:
+        # Partitioned by range first, the rows need only one shuffle for both steps.
+        in_order = frame.repartitionByRange(*columns).dropDuplicates(list(order)).orderBy(*columns)
+    in_order.write.options(**options).parquet(folder)
 
     spark = frame.sparkSession
     if is_one_file:

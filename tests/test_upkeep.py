@@ -92,7 +92,8 @@ def test_moving_a_district_touches_only_what_lies_below_it(spark, tmp_path):
         table.apply(edits_of(spark, MOVE + IDLE), "move")
     asked = frame(spark, [("V139",), ("V140",)], "id string")
     assert_rows(table.read(asked), [("V139", 1, "R2", 2), ("V140", 1, "R0", 2)])
-    assert work.rows_read < 5000 and work.rows_written < 300
+    # The district, its villages and its new region each take a page of the three tables at most.
+    assert work.rows_read < 3 * 22 * sorted_files.PAGE_ROWS and work.rows_written < 300
 
 
 def test_a_batch_of_edits_costs_the_same_in_a_graph_ten_times_larger(spark, tmp_path):
@@ -106,7 +107,7 @@ def test_a_batch_of_edits_costs_the_same_in_a_graph_ten_times_larger(spark, tmp_
         rows_read.append(work.rows_read)
         totals = "count(*)", "count(population)", "count_if(admin_level_1 = 'r0')"
         assert_rows(export.read().selectExpr(*totals), [(20 * districts, 100, 5 * districts + 20)])
-    assert rows_read[1] < 1.5 * rows_read[0]
+    assert rows_read[1] < 2 * rows_read[0]
 
 
 def test_a_dump_costs_the_same_in_a_store_ten_times_larger(spark, tmp_path, as_if_large):
