@@ -69,7 +69,7 @@ class LongWord:
         return reduce(_carry, self._steps(log_pieces), np.zeros((1, 1)))[0]
 
     def expected_parts(self, log_pieces: np.ndarray) -> Iterator[tuple[bytes | int, float]]:
-        """Under one model: how often a segmentation has each short word, and each bridge's piece."""
+        """Under one model: the expected count of each short word and each bridge's piece."""
         steps, certain = list(self._steps(log_pieces)), np.zeros((1, 1))
         forward = list(accumulate(steps, _carry, initial=certain))
         turned = [step.swapaxes(0, 1) for step in reversed(steps)]

@@ -245,7 +245,7 @@ def license_findings(text: str | None, rules: list) -> list:
     for *_, number, start, end in sorted(matches):
         rule = rules[number]
         rivals = [(low, high, other) for low, high, other in kept if low < end and start < high]
-        is_beaten = any(a <= start and end <= b or it.priority > rule.priority for a, b, it in rivals)
-        if rule.pinned or not is_beaten:
+        is_inside = any(low <= start and end <= high for low, high, _ in rivals)
+        if rule.pinned or not (is_inside or any(it.priority > rule.priority for *_, it in rivals)):
             kept.append((start, end, rule))
     return [rule for *_, rule in kept]

@@ -55,7 +55,8 @@ def test_flat_scoring_equals_walking_each_tree(noisy_rows):
         return forest.value[node]
 
     margins = [forest.bias + sum(leaf(row, root) for root in forest.roots) for row in features[:50]]
-    assert forest.probabilities(features[:50]) == pytest.approx(1 / (1 + np.exp(-np.array(margins))))
+    expected = 1 / (1 + np.exp(-np.array(margins)))
+    assert forest.probabilities(features[:50]) == pytest.approx(expected)
     assert np.mean((forest.probabilities(features[1000:]) > 0.5) == labels[1000:]) > 0.78
 
 

@@ -110,8 +110,8 @@ def test_the_shuffle_equals_permuting_cutting_and_permuting_plain_lists(spark):
         number = ((partition << 33) + place).to_bytes(8, "little")
         return spark_hash(seed.to_bytes(4, "little"), purpose, number)
 
-    senders = [(partition, rows) for partition, rows in enumerate(sizes) if rows]
-    matrix = communication_matrix(frame(spark, senders, "partition long, rows long"), 3, shards, seed)
+    senders = frame(spark, enumerate(sizes), "partition bigint, rows bigint").where("rows > 0")
+    matrix = communication_matrix(senders, 3, shards, seed)
     received = [[] for _ in range(shards)]
     for partition, counts in matrix.collect():
         permuted = sorted(range(sizes[partition]), key=partial(chance, b"send", partition))
