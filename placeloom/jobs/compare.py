@@ -55,13 +55,13 @@ def derive_edits(
     graphs give empty tables.
     """
     time = F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
+    change_id = F.col(ROW_NO) + (first_change_id - 1)
+    stamps = {"change_id": change_id, "changed_at": time, "received_at": time}
 
     def write(differences: DataFrame, table: str) -> DataFrame:
         numbered = number_rows(materialize(differences), differences.columns)
-        change_id = F.col(ROW_NO) + (first_change_id - 1)
-        edits = numbered.withColumns({"change_id": change_id, "changed_at": time, "received_at": time})
-        columns = StructType.fromDDL(SCHEMAS[table]).names
-        return write_table(edits.select(*columns), table_path(output_dir, table))
+        edits = numbered.withColumns(stamps).select(*StructType.fromDDL(SCHEMAS[table]).names)
+        return write_table(edits, table_path(output_dir, table))
 
     written = run_together(
         old.triples.sparkSession,

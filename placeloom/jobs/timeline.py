@@ -36,8 +36,8 @@ class Timeline:
     def at(self, moments: Sequence[datetime]) -> DataFrame:
         """The records at each ``moment``, edits made just then included. Naive times are UTC."""
         wanted = sorted({it if it.tzinfo else it.replace(tzinfo=UTC) for it in moments})
-        versions = self.read()
-        dated = versions.select(F.explode(F.lit(wanted).cast("array<timestamp>")).alias(MOMENT), "*")
+        each = F.explode(F.lit(wanted).cast("array<timestamp>"))
+        dated = self.read().select(each.alias(MOMENT), "*")
         has_begun = f"coalesce(valid_from <= {MOMENT}, true)"
         current = dated.where(f"{has_begun} AND coalesce({MOMENT} < valid_to, true)")
         return current.drop(*VERSION_COLUMNS)

@@ -27,7 +27,7 @@ _TARGET = ("p", "node", "mark", "is_jump")
 
 @dataclass(frozen=True)
 class Clock:
-    """From which tick on an edit counts, given its ``changed_at``, and where time begins and ends."""
+    """The tick from which an edit counts, by its ``changed_at``, and the two ends of time."""
 
     tick: Column
     start: int
@@ -49,7 +49,8 @@ def with_periods(base: DataFrame, edits: DataFrame, keys: Sequence[str], clock:
     deciding = keep_first(timed, [*keys, SINCE], [F.desc("changed_at"), F.desc("change_id")])
     events = save_measured(deciding.select(*keys, "state", SINCE), materialize)
     edited = events.reduced(lambda rows: rows.select(*keys))
-    known = skew_join(base, edited, keys, "left_semi").unionByName(edited.frame, True)
+    before = skew_join(base, edited, keys, "left_semi")
+    known = before.unionByName(edited.frame, allowMissingColumns=True)
     first = clock.always(known.groupBy(*keys).agg(F.min("state").alias("state"))).drop(UNTIL)
     chained = with_next(first.unionByName(events.frame), keys, SINCE, UNTIL, _STRETCH_BITS)
     changing = materialize(chained.withColumn(UNTIL, F.coalesce(UNTIL, F.lit(clock.end))))
@@ -81,8 +82,9 @@ def _united(offers: DataFrame, clock: Clock) -> DataFrame:
     in_order = Window.partitionBy(*_TARGET, "value").orderBy(*PERIOD)
     reached = F.max(UNTIL).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.coalesce(F.col(SINCE) > reached, F.lit(True)), F.col(SINCE))
-    opened = useful.withColumn("opening", opening).withColumn(SINCE, F.max("opening").over(in_order))
-    return opened.groupBy(*_TARGET, "value", SINCE).agg(F.max(UNTIL).alias(UNTIL))
+    opened = useful.withColumn("opening", opening)
+    united = opened.withColumn(SINCE, F.max("opening").over(in_order))
+    return united.groupBy(*_TARGET, "value", SINCE).agg(F.max(UNTIL).alias(UNTIL))
 
 
 def spread_while(edges: DataFrame, seeds: DataFrame, clock: Clock) -> Measured:
@@ -98,9 +100,9 @@ def spread_while(edges: DataFrame, seeds: DataFrame, clock: Clock) -> Measured:
         metrics = {"jumps": "count_if(is_jump)", "marks": f"bit_xor(IF(is_jump, 0, {row}))"}
         return save_measured(_united(offers, clock), materialize, **metrics)
 
-    steps = edges.where("s != o").selectExpr("p", "s AS node", "o AS mark", *PERIOD)
-    first_marks = seeds.withColumn("is_jump", F.lit(False))
-    state = saved(first_marks.unionByName(steps.withColumn("is_jump", F.lit(True)), True))
+    steps = edges.selectExpr("p", "s AS node", "o AS mark", *PERIOD, "true AS is_jump")
+    first_marks = seeds.selectExpr("*", "false AS is_jump")
+    state = saved(first_marks.unionByName(steps.where("node != mark"), allowMissingColumns=True))
     budget, is_doubling = max(MAX_JUMP_GROWTH * state.metrics["jumps"], FEW_JUMPS), True
     while state.metrics["jumps"]:
         jumps = state.frame.where("is_jump")

@@ -54,7 +54,9 @@ def _condensed(rows: DataFrame, cycles: Measured, column: str) -> DataFrame:
 
 def _exits(links: DataFrame, tour: Measured) -> Measured:
     """Each ``fork`` with its exits. A parent that is an ancestor in the forest anyway is none."""
-    forks = tour.reduced(lambda it: it.where("fork = enter").selectExpr("node AS s", "enter AS own"))
+    forks = tour.reduced(
+        lambda nodes: nodes.where("fork = enter").selectExpr("node AS s", "enter AS own")
+    )
     parents = tour.reduced(lambda nodes: nodes.withColumnRenamed("node", "o"))
     upward = materialize(skew_join(skew_join(links, forks, "s"), parents, "o"))
     further = upward.where("own NOT BETWEEN enter AND leave - 1")
@@ -82,7 +84,7 @@ class IntervalLabels:
         return rows.unionByName(copies.drop("exit")).drop("fork")
 
     def with_reach(self, pairs: DataFrame) -> DataFrame:
-        """Each distinct row with ``reaches``: whether zero or more steps lead from ``s`` to ``o``."""
+        """Each distinct row with ``reaches``: whether ``s`` is ``o`` or lies anywhere below it."""
         starts = self._named("node AS s", f"enter AS {POSITION}", "fork")
         goals = self._named("node AS o", "enter", "leave")
         placed = skew_join(skew_join(pairs, starts, "s", "left"), goals, "o", "left")
@@ -113,7 +115,8 @@ class IntervalLabels:
         at_forks = at_forks.withColumn(POSITION, F.col("fork"))
 
         in_several = skew_join(placed, merged.select("item").dropna(), "item", "left_semi")
-        starts = in_several.unionByName(at_forks.selectExpr("*", "fork AS of_fork"), True)
+        as_items = at_forks.selectExpr("*", "fork AS of_fork")
+        starts = in_several.unionByName(as_items, allowMissingColumns=True)
         tips = materialize(self._with_exits(starts).distinct())
         neighbours = materialize(
             with_next(tips, ["item", "of_fork"], POSITION, "next", _STRETCH_BITS)
@@ -132,7 +135,8 @@ class IntervalLabels:
             .union(repeats.selectExpr("parent", *negated))
         )
         intervals = self.nodes.frame.selectExpr("node", "enter AS start", "leave AS end")
-        totals = over_ranges(changes.groupBy(POSITION).agg(*sums), intervals, F.sum, self.nodes.rows)
+        by_position = changes.groupBy(POSITION).agg(*sums)
+        totals = over_ranges(by_position, intervals, F.sum, self.nodes.rows)
         return skew_join(intervals, totals, ["start", "end"]).select("node", *weights)
 
 
@@ -153,7 +157,7 @@ def label_hierarchy(links: DataFrame, more_nodes: DataFrame | None = None) -> In
     between = _condensed(_condensed(edges, cycles, "s"), cycles, "o").where("s != o")
     members = _condensed(nodes.selectExpr("node AS member", "node"), cycles, "node")
     tour = euler_tour(materialize(_families(between, members.select("node"))))
-    placed = skew_join(members, tour, "node").selectExpr("member AS node", "* EXCEPT (node, member)")
+    placed = skew_join(members, tour, "node").drop("node").withColumnRenamed("member", "node")
     return IntervalLabels(
         *run_together(
             links.sparkSession,

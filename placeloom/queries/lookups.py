@@ -58,7 +58,7 @@ PLACES_IN_BOX_SQL = f"""
 
 
 def encode_graph_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the graph and then its additions as stable 64-bit ids, and decode it after each load."""
+    """Load the graph and then its additions as stable 64-bit ids, and decode both states."""
     store = EncodedGraph(spark, scratch_path(spark, "encoded"))
     store.load(read_table(spark, data_dir, "triples"))
     first = store.facts().withColumn("load_no", F.lit(1))

@@ -89,7 +89,8 @@ def _in_bounded_records(lines: DataFrame) -> DataFrame:
     if not torn.rows:
         return placed.withColumn("is_torn", F.lit(False))
     marked = skew_join(placed, torn, ["file_name", "place"], "left").fillna({"is_torn": False})
-    return _with_places(marked.withColumn("is_open", F.expr("is_open AND NOT is_torn")).drop("place"))
+    closed = marked.withColumn("is_open", F.expr("is_open AND NOT is_torn"))
+    return _with_places(closed.drop("place"))
 
 
 def read_records(spark: SparkSession, folder: str, separator: str) -> DataFrame:

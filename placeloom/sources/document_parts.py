@@ -1,9 +1,9 @@
 """Cut result documents of any size into parts that can be parsed alone, with many tasks per file.
 
 Spark reads a file in byte ranges, as *fragments* that end at a closing brace. Whether that brace is
-in a string, and how deep it lies, depends on all before it. Each range is therefore summed up twice,
-as if it began outside a string and inside one, and a prefix scan over those sums gives the true
-state at its start.
+in a string, and how deep it lies, depends on all before it. Each range is therefore summed up
+twice, as if it began outside a string and inside one, and a prefix scan over those sums gives the
+true state at its start.
 
 With that, a *run* can be recognised: objects that follow each other in an array as deep as the
 bindings. All else is the *frame*: the document's two ends, and the one binding that spans each
@@ -141,8 +141,8 @@ def _parts(fragments: DataFrame, part_bytes: int) -> DataFrame:
         F.min("line").alias("line"), F.make_valid_utf8(F.array_join(texts, "")).alias("body_text")
     )
     objects = F.array_size(elements_of(as_document(after_comma(F.col("body_text")))))
-    counted = parts.select(*keys, "line", "body_text", F.when(F.col("is_run"), objects).alias("size"))
-    return materialize(counted)
+    size = F.when(F.col("is_run"), objects).alias("size")
+    return materialize(parts.select(*keys, "line", "body_text", size))
 
 
 def _refuse_huge_frames(parts: DataFrame) -> None:

@@ -22,10 +22,10 @@ from placeloom.streaming.runner import INITIAL, start_batches
 class GrowingGraph:
     """A graph store, laid out like that of a batch load, that holds each fact and label once.
 
-    Its folder ``by_subject`` is an ``EntityStore`` of the same graph. A batch looks its own subjects
-    up there, so its cost does not grow with the store, and the stream itself has no state. What is
-    new is committed there first and then handed to the plain tables, whole files at a time. Either
-    step can be repeated, which makes a replay harmless.
+    Its folder ``by_subject`` is an ``EntityStore`` of the same graph. A batch looks up its own
+    subjects there instead of scanning the store, and the stream itself has no state. What is new is
+    committed there first and then handed to the plain tables, whole files at a time. Either step
+    can be repeated, which makes a replay harmless.
 
     A store that a batch load began is indexed before the first batch. After that, nothing but this
     job may write to it.

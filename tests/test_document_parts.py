@@ -47,7 +47,7 @@ def made_up_bodies() -> list[str]:
         return draw.choice([text[:at], text[:at] + draw.choice('"{}[],\\') + text[at + 1 :]])
 
     sound, long = [document() for _ in range(40)], body(*[{"settlement": "Q1"}] * 30)
-    others = [long + tail for tail in ("", "}", " x", long)] + [f"﻿{long}", f"[{long}]"]
+    others = [long + tail for tail in ("", "}", " x", long)] + [f"\ufeff{long}", f"[{long}]"]
     others += [long.replace("}}, {", "}} {"), long.replace('"Q1"', "Q1"), "<html>" * 99, "}" * 300]
     return [*sound, *map(broken, sound), *others, body() + " " * 300, ""]
 
@@ -55,7 +55,8 @@ def made_up_bodies() -> list[str]:
 @pytest.fixture(scope="module")
 def answers(tmp_path_factory) -> tuple[str, list[str]]:
     folder, bodies = tmp_path_factory.mktemp("answers"), made_up_bodies()
-    return save(folder, {f"region=Q{n // 2}/{n}.json": text for n, text in enumerate(bodies)}), bodies
+    files = {f"region=Q{number // 2}/{number}.json": text for number, text in enumerate(bodies)}
+    return save(folder, files), bodies
 
 
 @pytest.mark.parametrize(("split_bytes", "part_bytes"), [(61, 1), (700, 200), (1 << 20, 150)])

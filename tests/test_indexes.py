@@ -126,9 +126,9 @@ def plain_matches(searches, labels) -> list[tuple]:
     words = {label: words_of(label) for *_, label in labels}
     listed = sorted({(word, *row) for row in labels for word in words[row[2]]})
     offers = defaultdict(list)
-    for text, wanted in ((text, words_of(text)) for text in set(searches)):
-        bounds = [bisect_left(listed, (word + end,)) for word in wanted[-1:] for end in ("", "𰀀")]
-        for _, entity, lang, label in listed[slice(*bounds or [0])]:
+    for text, wanted in ((text, words_of(text)) for text in set(searches) if words_of(text)):
+        first, end = (bisect_left(listed, (wanted[-1] + rest,)) for rest in ("", "\U0010ffff"))
+        for _, entity, lang, label in listed[first:end]:
             own = words[label]
             if all(any(word.startswith(start) for word in own) for start in wanted):
                 rank = (own != wanted) + (not set(wanted) <= set(own))

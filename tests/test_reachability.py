@@ -48,7 +48,7 @@ def test_ranges_and_positions_meet_as_a_loop_would_pair_them(spark, monkeypatch)
 
 def test_the_next_value_is_found_across_stretches(spark):
     numbers = sorted(random.Random(2).sample(range(-200, 200), 90))
-    rows = frame(spark, [(key, at) for key in ("a", None) for at in numbers], "key string, at bigint")
+    rows = frame(spark, [(key, at) for key in ("a", None) for at in numbers], "key string, at int")
     pairs = list(zip(numbers, [*numbers[1:], None]))
     expected = [(key, *pair) for key in ("a", None) for pair in pairs]
     assert_rows(ranges.with_next(rows, ["key"], "at", "next", bits=3), expected)

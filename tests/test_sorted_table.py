@@ -14,7 +14,7 @@ from tests.work import work_of
 
 SCHEMA = "key string, part int, value int"
 CHANGES = f"{SCHEMA}, _deleted boolean"
-ODD_KEYS = ["", " ", "a'b", "a\\", "${java.home}", "é", "é", "🙂", "￿", "x" * 5000, "Q1"]
+ODD_KEYS = ["", " ", "a'b", "a\\", "${a}", "é", "e\u0301", "🙂", "\uffff", "x" * 5000, "Q1"]
 
 
 def table_at(spark, folder) -> SortedTable:
@@ -47,8 +47,8 @@ def test_merges_and_compactions_equal_a_dictionary(spark, tmp_path, monkeypatch)
     rows, reopened = [(*it, value) for it, value in expected.items()], table_at(spark, tmp_path)
     found = reopened.lookup(keys_of(spark, [*ODD_KEYS[:-1], None, "absent", "é"]))
     assert_rows(found, [row for row in rows if row[0] != "Q1"])
-    in_ranges = [row for row in rows if row[0] <= "a'b" or "é" <= row[0] <= "￿"]
-    assert_rows(reopened.between([("", "a'b"), ("é", "￿")]), in_ranges)
+    in_ranges = [row for row in rows if row[0] <= "a'b" or "é" <= row[0] <= "\uffff"]
+    assert_rows(reopened.between([("", "a'b"), ("é", "\uffff")]), in_ranges)
     assert len({Path(file).parent for file in reopened.read().inputFiles()}) <= 4
 
 

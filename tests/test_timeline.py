@@ -23,12 +23,6 @@ from tests.worlds import SPECS, START, PlainGraph, World, facts_after, labels_af
 TICK = timedelta(microseconds=1)
 
 
-def history_of(spark, world: World) -> History:
-    graph = Graph(frame(spark, world.triples, "triples"), frame(spark, world.labels, "entity_labels"))
-    edits = frame(spark, world.edits, "graph_changes"), frame(spark, world.renames, "label_changes")
-    return History(graph, *edits)
-
-
 def records_at(world: World, spec, moment: datetime) -> list[tuple]:
     edits, renames = ([it for it in log if it[1] <= moment] for log in (world.edits, world.renames))
     graph = PlainGraph(facts_after(world.triples, edits), labels_after(world.labels, renames))
@@ -49,12 +43,12 @@ def plain_versions(world: World, spec) -> list[tuple]:
 @pytest.mark.parametrize("name", SPECS)
 def test_versions_equal_an_extraction_at_every_moment(spark, tmp_path, name):
     world, spec, timeline = World(1, places=60), SPECS[name], Timeline(spark, str(tmp_path))
-    timeline.build(history_of(spark, world), spec)
+    timeline.build(world.history(spark), spec)
     expected = plain_versions(world, spec)
     assert len(expected) > 50
     assert_rows(timeline.read(), expected)
     moments = [START - TICK, START, START + timedelta(hours=30) - TICK, RUN_TIME]
-    exports = [(moment, *record) for moment in moments for record in records_at(world, spec, moment)]
+    exports = [(moment, *row) for moment in moments for row in records_at(world, spec, moment)]
     assert_rows(timeline.at([*moments, START.replace(tzinfo=None)]), exports)
 
 
@@ -62,23 +56,22 @@ def test_versions_are_the_same_without_broadcasts_or_doubling(spark, as_if_large
     monkeypatch.setattr(periods, "FEW_JUMPS", 0)
     monkeypatch.setattr(periods, "MAX_JUMP_GROWTH", 0)
     world = World(seed=2, places=20, edits=200)
-    found = record_versions(history_of(spark, world), SPECS["typed"])
+    found = record_versions(world.history(spark), SPECS["typed"])
     assert_rows(found.drop("_entity"), plain_versions(world, SPECS["typed"]))
 
 
 def test_each_day_has_the_records_of_just_before_its_midnight(spark):
     world, spec = World(seed=3, hours=150), SPECS["typed"]
     midnights = [START + timedelta(days=days) for days in (5, -3, 0, 1, 2, 4)]
-    found = records_by_day(history_of(spark, world), spec, [it.date() for it in midnights])
+    found = records_by_day(world.history(spark), spec, [it.date() for it in midnights])
     expected = [(*row, it.date()) for it in midnights for row in records_at(world, spec, it - TICK)]
     assert_rows(found.drop("_entity", "_name"), expected)
 
 
 def test_an_entity_with_thousands_of_edits_is_not_paired_with_itself(spark):
     size = 20_000
-    falling = spark.range(size).selectExpr(
-        "id", *["timestamp_seconds(600 * id)"] * 2, "'add'", "'a'", "'P1082'", f"string({size} - id)"
-    )
+    time, fact = "timestamp_seconds(600 * id)", ("'a'", "'P1082'", f"string({size} - id)")
+    falling = spark.range(size).selectExpr("id", time, time, "'add'", *fact)
     graph = graph_of(spark, {"a": {"P17": "Q1", "P31": "Q80"}})
     history = History(graph, edits_of(spark, []).union(falling), frame(spark, [], "label_changes"))
     with work_of(spark) as work:
@@ -90,7 +83,8 @@ def test_an_entity_with_thousands_of_edits_is_not_paired_with_itself(spark):
 def test_the_sample_s_history_holds_the_export_of_any_moment(spark, data_dir, duck, tmp_path):
     timeline = Timeline(spark, str(tmp_path))
     timeline.build(read_history(spark, data_dir), presets.CZECHIA)
-    [(seconds,)] = duck.sql("SELECT quantile_disc(epoch(changed_at), 0.5) FROM graph_changes").fetchall()
+    middle_edit = duck.sql("SELECT quantile_disc(epoch(changed_at), 0.5) FROM graph_changes")
+    [seconds] = middle_edit.fetchone()
     for moment in (START - TICK, datetime.fromtimestamp(seconds, UTC), RUN_TIME):
         is_made = f"changed_at <= TIMESTAMPTZ '{moment}'"
         export = duck.sql(f"""
@@ -115,7 +109,7 @@ def test_fifty_dates_read_less_than_twice_what_one_extraction_does(spark, sample
 
 def test_derived_edits_turn_the_old_graph_into_the_new_one(spark, tmp_path):
     world = World(seed=4)
-    old, folder = history_of(spark, world).graph, str(tmp_path)
+    old, folder = world.history(spark).graph, str(tmp_path)
     facts = facts_after(world.triples, world.edits)
     labels = {(*key, it) for key, it in labels_after(world.labels, world.renames).items() if it}
     new = Graph(frame(spark, [*facts] * 2, "triples"), frame(spark, labels, "entity_labels"))
@@ -125,7 +119,8 @@ def test_derived_edits_turn_the_old_graph_into_the_new_one(spark, tmp_path):
     stored = [read_table(spark, folder, name) for name in ("graph_changes", "label_changes")]
     for table, rows in zip(stored, first):
         assert_rows(table, rows)
-        assert sorted(row[:3] for row in rows) == [(100 + n, RUN_TIME, RUN_TIME) for n in range(len(rows))]
+        assert sorted(row[0] for row in rows) == list(range(100, 100 + len(rows)))
+        assert {row[1:3] for row in rows} == {(RUN_TIME, RUN_TIME)}
     assert len(first[0]) == len(facts ^ set(world.triples))
     rebuilt = edited_graph(old, *stored)
     assert set(rows_of(rebuilt.triples)) == facts

@@ -1,4 +1,4 @@
-"""Tables that follow edits equal fresh ones after every batch, and a batch reads what it touches."""
+"""Tables that follow edits equal fresh ones after every batch, which reads what it touches."""
 
 import pytest
 
@@ -60,8 +60,7 @@ def test_a_folder_is_refused_for_other_levels(spark, tmp_path):
 @pytest.mark.parametrize("name", SPECS)
 def test_records_equal_a_plain_extraction_after_every_batch(spark, tmp_path, name):
     world, spec = World(seed=7, places=80), SPECS[name]
-    graph = Graph(frame(spark, world.triples, "triples"), frame(spark, world.labels, "entity_labels"))
-    export = LiveExport(graph, spec, str(tmp_path))
+    export = LiveExport(world.history(spark).graph, spec, str(tmp_path))
     export.create()
     for start, end in [(0, 30), (20, 150), (150, None)]:
         export.apply(frame(spark, world.edits[start:end], "graph_changes"), f"from-{start}")

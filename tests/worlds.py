@@ -4,8 +4,13 @@ import random
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
 
+from pyspark.sql import SparkSession
+
 from placeloom.plans import presets
 from placeloom.plans.spec import Country, Field, Filters, Level, Spec
+from placeloom.plans.timeline import History
+from placeloom.sources.tables import Graph
+from tests.helpers import frame
 
 START = datetime(2025, 6, 1, tzinfo=UTC)
 LEVELS = (Level(1, ("Q91",)), Level(2, ("Q92", "Q91")), Level(3, ("Q93",), link="P361"), Level(4))
@@ -42,7 +47,8 @@ class World:
 
         def fact() -> tuple:
             link = draw.choices(list(objects), [6, 8, 5, 2, 1, 5])[0]
-            return draw.choice(classes if link == "P279" else nodes), link, draw.choice(objects[link])
+            subject = draw.choice(classes if link == "P279" else nodes)
+            return subject, link, draw.choice(objects[link])
 
         def name() -> tuple:
             entity, label = draw.choice(nodes + classes), draw.choice(["", *"ABCDEF"])
@@ -58,7 +64,14 @@ class World:
         kinds = ["add", "remove"] * 5 + ["note"]
         self.edits = [edit(n, kinds, draw.choice(contested)) for n in range(edits)]
         self.edits += self.edits[::9]
-        self.renames = [edit(n, ["set", "set", "remove", "alias"], name()) for n in range(edits // 2)]
+        kinds = ["set", "set", "remove", "alias"]
+        self.renames = [edit(n, kinds, name()) for n in range(edits // 2)]
+
+    def history(self, spark: SparkSession) -> History:
+        triples = frame(spark, self.triples, "triples")
+        graph = Graph(triples, frame(spark, self.labels, "entity_labels"))
+        changes = frame(spark, self.edits, "graph_changes")
+        return History(graph, changes, frame(spark, self.renames, "label_changes"))
 
 
 def facts_after(triples, edits) -> set[tuple]:
