@@ -1,6 +1,8 @@
 """Facts that follow a stream of edits, and that can be walked from either end."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from placeloom.operators.changes import EDIT_SCHEMA, deciding_edits
 from placeloom.operators.graph import facts
 from placeloom.operators.traversal import MAX_WALK_LEVELS, reach_above
 from placeloom.session import run_together
-from placeloom.sources.tables import FACT, SCHEMAS
+from placeloom.sources.tables import FACT, SCHEMAS, literal_rows
 from placeloom.storage.commits import DELETED
 from placeloom.storage.files import child
 from placeloom.storage.scratch import materialize
@@ -25,19 +27,23 @@ class LinkedFacts:
     """
 
     def __init__(self, spark: SparkSession, folder: str, links: Sequence[str]):
-        self._spark, self._links = spark, links
-        schema = f"{EDIT_SCHEMA}, flipped boolean"
+        self._spark, schema = spark, f"{EDIT_SCHEMA}, flipped boolean"
         self._by_subject = SortedTable(spark, child(folder, "by_subject"), schema, FACT)
-        self._by_object = SortedTable(
-            spark, child(folder, "by_object"), SCHEMAS["triples"], FACT[::-1]
-        )
+        paths = {link: child(folder, "by_object", quote(link, safe="")) for link in links}
+        self._by_object = {
+            link: SortedTable(spark, path, SCHEMAS["triples"], ["o", "s"])
+            for link, path in paths.items()
+        }
+
+    def _each_link(self, step: Callable, rows: DataFrame, tag: str) -> list[Callable[[], None]]:
+        return [partial(step, it, facts(rows, link), tag) for link, it in self._by_object.items()]
 
     def create(self, triples: DataFrame, tag: str) -> None:
         """Store the facts that hold before any edit, unless that was done before."""
         run_together(
             self._spark,
             lambda: self._by_subject.replace(triples.withColumn("holds", F.lit(True)), tag),
-            lambda: self._by_object.replace(facts(triples, *self._links), tag),
+            *self._each_link(SortedTable.replace, triples, tag),
         )
 
     def apply(self, changes: DataFrame, tag: str) -> DataFrame:
@@ -56,7 +62,8 @@ class LinkedFacts:
             flipped = F.expr("holds != coalesce(held, false)")
             self._by_subject.merge(newer.withColumn("flipped", flipped), tag)
         flips = self._by_subject.merged(tag).where("flipped")
-        self._by_object.merge(facts(flips, *self._links).withColumn(DELETED, ~F.col("holds")), tag)
+        relinked = flips.withColumn(DELETED, ~F.col("holds"))
+        run_together(self._spark, *self._each_link(SortedTable.merge, relinked, tag))
         return flips.select(*FACT)
 
     def of(self, subjects: Keys) -> DataFrame:
@@ -65,7 +72,11 @@ class LinkedFacts:
 
     def to(self, objects: Keys, links: Sequence[str]) -> DataFrame:
         """The facts of some of the linking properties that lead to some entities."""
-        return facts(self._by_object.lookup(objects), *links)
+        return self._stacked(self._by_object[link].lookup(objects) for link in links)
+
+    def _stacked(self, parts: Iterable[DataFrame]) -> DataFrame:
+        nothing = literal_rows(self._spark, [], SCHEMAS["triples"])
+        return reduce(lambda rows, more: rows.union(more), parts, nothing)
 
     def below(self, tops: Keys, links: Sequence[str]) -> Keys:
         """The entities that reach one of the ``tops`` by zero or more steps of any of ``links``.
@@ -73,15 +84,15 @@ class LinkedFacts:
         The walk down reads only the links that it follows. Once a level is so wide that it would
         read them all, or lies very deep, a traversal that doubles its reach takes over.
         """
-        found, level = tops.frame, tops
+        found, level, tables = tops.frame, tops, [self._by_object[link] for link in links]
         for _ in range(MAX_WALK_LEVELS):
-            if not level.count or not self._by_object.is_selective(level):
+            if not level.count or not any(table.is_selective(level) for table in tables):
                 break
             children = self.to(level, links).selectExpr("s AS key")
             level = Keys(children.join(found, "key", "left_anti"))
             found = found.union(level.frame)
         if level.count:
-            edges = facts(self._by_object.read(), *links).selectExpr("s", "'any' AS p", "o")
+            edges = self._stacked(table.read() for table in tables).withColumn("p", F.lit("any"))
             seeds = level.frame.selectExpr("'any' AS p", "key AS node", "'below' AS mark")
             found = found.union(reach_above(materialize(edges), seeds).select("node"))
         return Keys(found) if tops.count else tops

@@ -28,7 +28,6 @@ from placeloom.storage.sizing import Measured, save_measured
 
 log = logging.getLogger(__name__)
 
-DATES_AT_ONCE = 5
 _TABLE, _FOLDER = "place_records", "export"
 # The columns of the archive that each source fills.
 _ARCHIVED_AS = {

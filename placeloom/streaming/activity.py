@@ -13,7 +13,9 @@ from placeloom.storage.commits import KeyedTable, read_parquet
 from placeloom.storage.files import child, list_names
 from placeloom.storage.scratch import materialize
 from placeloom.storage.sizing import save_measured
-from placeloom.streaming.runner import start_batches
+from placeloom.storage.sorted_files import Keys
+from placeloom.storage.sorted_table import SortedTable
+from placeloom.streaming.runner import INITIAL, start_batches
 from placeloom.vocabulary import COUNTRY
 
 UNKNOWN_COUNTRY = "unknown"
@@ -37,12 +39,14 @@ class EditActivity:
     An edit counts once, in the UTC hour when it was made, for each country that its subject has
     in ``triples``. A repeat may come at any time, but it was made when its original was. The ids
     seen so far are therefore stored by that day, a batch reads only its own days, and the stream
-    itself has no state.
+    itself has no state. The countries are stored once, for each batch to look its subjects up.
     """
 
     def __init__(self, triples: DataFrame, folder: str):
         self._triples, self._folder = triples, folder
-        self._counts = KeyedTable(triples.sparkSession, child(folder, "counts"), _KEYS, _SCHEMA)
+        spark, memberships = triples.sparkSession, "s string, o string"
+        self._counts = KeyedTable(spark, child(folder, "counts"), _KEYS, _SCHEMA)
+        self._countries = SortedTable(spark, child(folder, "countries"), memberships, ["s", "o"])
 
     def follow(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Count the stream of ``changes``, resuming if the job ran before."""
@@ -73,8 +77,8 @@ class EditActivity:
                 *[F.expr(f"count_if({test}) AS {name}") for name, test in _COUNTS.items()]
             )
         )
-        edited = by_entity.reduced(lambda rows: rows.select("s").distinct())
-        countries = skew_join(facts(self._triples, COUNTRY), edited, "s", "left_semi").distinct()
+        self._countries.replace(facts(self._triples, COUNTRY), INITIAL)
+        countries = self._countries.lookup(Keys(by_entity.frame.select("s")))
         placed = skew_join(by_entity.frame, countries, "s", "left").withColumn(
             "country_id", F.coalesce("o", F.lit(UNKNOWN_COUNTRY))
         )

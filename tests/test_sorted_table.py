@@ -3,8 +3,6 @@
 import random
 from pathlib import Path
 
-import pytest
-
 from placeloom.storage import sorted_files, sorted_table
 from placeloom.storage.sorted_files import PAGE_ROWS, Keys
 from placeloom.storage.sorted_table import SortedTable
