@@ -49,7 +49,7 @@ from placeloom.streaming.edits import LiveGraph
 from placeloom.streaming.exports import LiveExport
 from placeloom.streaming.membership import UnitMembership
 from placeloom.streaming.responses import FreshestRecords
-from placeloom.streaming.runner import watch_dump, watch_table
+from placeloom.streaming.runner import FILES_PER_BATCH, watch_dump, watch_table
 
 log = logging.getLogger(__name__)
 
@@ -239,12 +239,13 @@ def _sample(spark: SparkSession, options: Options) -> None:
 def _follow_dump(spark: SparkSession, options: Options) -> None:
     """Add N-Triples files to a graph store as they arrive."""
     store = GrowingGraph(spark, options.output, _namespaces(options))
-    store.follow(watch_dump(spark, options.input), options.interval).awaitTermination()
+    lines = watch_dump(spark, options.input, options.files_per_batch)
+    store.follow(lines, options.interval).awaitTermination()
 
 
 def _follow_responses(spark: SparkSession, options: Options) -> None:
     """Keep each entity's freshest record as Parquet files of query answers arrive."""
-    responses = watch_table(spark, options.input, "query_responses")
+    responses = watch_table(spark, options.input, "query_responses", options.files_per_batch)
     records = FreshestRecords(spark, options.spec, options.output)
     records.follow(responses, options.interval).awaitTermination()
 
@@ -275,7 +276,7 @@ def _follow_activity(spark: SparkSession, options: Options) -> None:
 
 
 def _edits(spark: SparkSession, options: Options) -> DataFrame:
-    return watch_table(spark, options.input, "graph_changes")
+    return watch_table(spark, options.input, "graph_changes", options.files_per_batch)
 
 
 def _query(spark: SparkSession, options: Options) -> None:
@@ -310,6 +311,7 @@ def _numbers(text: str) -> list[float]:
 
 
 _IRIS = ("--entity-iri", "--fact-iri", "--label-iri")
+_PACE = ("--interval", "--files-per-batch")
 _JOBS: dict[str, tuple[Callable[[SparkSession, Options], None], Sequence[str]]] = {
     "export": (_export, ("--spec", "--run-time", "--fields", "--limit", "--report", "--collation")),
     "export-regions": (_export_regions, ("--spec", "--waves")),
@@ -339,12 +341,12 @@ _JOBS: dict[str, tuple[Callable[[SparkSession, Options], None], Sequence[str]]]
     "publish": (_publish, ("--formats",)),
     "register": (_register, ()),
     "sample": (_sample, ("--fraction",)),
-    "follow-dump": (_follow_dump, ("--interval", *_IRIS)),
-    "follow-responses": (_follow_responses, ("--interval", "--spec")),
-    "follow-graph": (_follow_graph, ("--interval", "--graph")),
-    "follow-export": (_follow_export, ("--interval", "--graph", "--spec")),
-    "follow-units": (_follow_units, ("--interval", "--graph", "--spec")),
-    "follow-activity": (_follow_activity, ("--interval", "--graph")),
+    "follow-dump": (_follow_dump, (*_PACE, *_IRIS)),
+    "follow-responses": (_follow_responses, (*_PACE, "--spec")),
+    "follow-graph": (_follow_graph, (*_PACE, "--graph")),
+    "follow-export": (_follow_export, (*_PACE, "--graph", "--spec")),
+    "follow-units": (_follow_units, (*_PACE, "--graph", "--spec")),
+    "follow-activity": (_follow_activity, (*_PACE, "--graph")),
     "query": (_query, ("--name",)),
 }
 
@@ -379,6 +381,7 @@ def _option_settings() -> dict[str, dict]:
         "--fraction": {"type": float, "default": 0.1, "help": "the share of entities to draw"},
         "--graph": {"required": True, "help": "the data folder with the graph before any edit"},
         "--interval": {"help": "keep running, with a batch this often (default: stop when done)"},
+        "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "bounds a batch"},
         "--name": {"required": True, "choices": all_queries(), "metavar": "QUERY"},
     }
 

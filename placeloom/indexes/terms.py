@@ -22,8 +22,12 @@ from placeloom.storage.sorted_table import SortedTable
 
 def _translate(rows: DataFrame, pairs: Measured, columns: Sequence[str]) -> DataFrame:
     """Replace the values of some columns by a two-column table's. Any of them may be hot."""
-    table = pairs.reduced(lambda frame: frame.toDF("_old", "_new"))
-    for column in columns:
+    tables = dict.fromkeys(columns, pairs.reduced(lambda frame: frame.toDF("_old", "_new")))
+    if "p" in tables and not pairs.is_small:
+        # Properties are few, so their own part of the table spares the rows a shuffle.
+        in_use = save_measured(rows.select("p").distinct())
+        tables["p"] = save_measured(prefilter(tables["p"].frame, "_old", in_use))
+    for column, table in tables.items():
         joined = skew_join(rows.withColumn("_old", F.col(quoted(column))), table, "_old", "left")
         rows = joined.withColumn(column, F.col("_new")).drop("_old", "_new")
     return rows

@@ -69,19 +69,13 @@ class History:
 
 
 def _concerned(history: History, spec: Spec) -> Measured:
-    """Each entity ``s`` that may matter at some time, and whether it ever ``is_member``."""
-    ever, is_named = history.ever(), F.col("p") == COUNTRY
-    links = inheritance.inheriting_links(spec)
-    mentions = ever.where(F.col("p").isin(links) | (is_named & (F.col("o") == spec.country.id)))
-    roles = F.array(
-        F.when(is_named & (F.col("o") == spec.country.id), F.expr("(s, true)")),
-        F.when(F.col("p").isin(links), F.expr("(o AS s, false)")),
-    )
-    found = mentions.select(F.inline(roles)).toDF("s", "is_member").dropna()
-    classes = inheritance.class_edges(ever, spec).select("s")
-    roots = inheritance.type_seeds(ever.limit(0), spec).select("node")
-    everyone = found.union(classes.union(roots).withColumn("is_member", F.lit(False)))
-    return save_measured(everyone.groupBy("s").agg(F.max("is_member").alias("is_member")))
+    """Each ``s`` that ever ``is_member`` of the country, or that anything ever inherits from."""
+    links = [*inheritance.inheriting_links(spec), *inheritance.traversed_links(spec)]
+    joins = (F.col("p") == COUNTRY) & (F.col("o") == spec.country.id)
+    is_link = F.col("p").isin(links)
+    roles = F.array(F.when(joins, F.expr("(s, true)")), F.when(is_link, F.expr("(o AS s, false)")))
+    found = history.ever().where(joins | is_link).select(F.inline(roles)).toDF("s", "is_member")
+    return save_measured(found.dropna().groupBy("s").agg(F.max("is_member").alias("is_member")))
 
 
 def _dated_graph(history: History, spec: Spec, concerned: Measured, clock: Clock) -> Graph:
@@ -142,7 +136,9 @@ def _dated_evidence(history: History, spec: Spec, clock: Clock) -> DataFrame:
     )
     heirs = facts(graph.triples, *inheritance.inheriting_links(spec))
     evidence = gather_evidence(graph, spec, join_while(heirs, inherited, ["p", "o"]), PERIOD)
-    return prefilter(evidence, "s", concerned.reduced(lambda it: it.where("is_member").select("s")))
+    members = concerned.reduced(lambda rows: rows.where("is_member").select("s"))
+    picks = [F.min(name).alias(name) for name in evidence.columns if name not in ("s", *PERIOD)]
+    return prefilter(evidence, "s", members).groupBy("s", *PERIOD).agg(*picks)
 
 
 def record_versions(history: History, spec: Spec) -> DataFrame:

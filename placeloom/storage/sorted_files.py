@@ -27,12 +27,12 @@ from placeloom.storage.sizing import Measured, save_measured
 PAGE_ROWS = 128
 ROW_GROUP_BYTES = 8 << 20
 FILE_ROWS = 4_000_000
-# Parquet tests this many keys against each page. Of more, it uses the range and the Bloom filter.
-KEYS_PER_SCAN = 256
-MAX_SCANS = 16
+# Parquet gets a list as a chain of alternatives, which must stay short. A scan takes several.
+KEYS_PER_LIST = 256
+KEYS_PER_SCAN = 4096
 # Keys within both bounds are fetched and become filters of the scan. More are joined.
-MAX_LISTED_KEYS = 65_536
-MAX_LISTED_BYTES = 4 << 20
+MAX_LISTED_KEYS = 250_000
+MAX_LISTED_BYTES = 16 << 20
 # It costs less to scan this many files than to find out which of them a joined key falls into.
 FEW_FILES = 32
 
@@ -154,14 +154,15 @@ class SortedFiles:
             files = self._files if len(self._files) <= FEW_FILES else self._files_holding(keys)
             return prefilter(self._read(files), self._key, keys.measured)
         if self._spark.conf.get(_PUSHED_KEYS_SETTING, None) is None:
-            self._spark.conf.set(_PUSHED_KEYS_SETTING, KEYS_PER_SCAN)
-        groups = batched(keys.listed, max(KEYS_PER_SCAN, -(-keys.count // MAX_SCANS)))
-        return reduce(lambda rows, more: rows.union(more), map(self._scan, groups), self._read([]))
+            self._spark.conf.set(_PUSHED_KEYS_SETTING, KEYS_PER_LIST)
+        scans = list(map(self._scan, batched(keys.listed, KEYS_PER_SCAN))) or [self._read([])]
+        return reduce(lambda rows, more: rows.union(more), scans)
 
     def _scan(self, keys: Sequence[Key]) -> DataFrame:
         points = [(key, key) for key in keys]
         rows = self._read([file for file in self._files if file.meets(points)])
-        return rows.where(f"{quoted(self._key)} IN ({', '.join(map(_literal, keys))})")
+        lists = map(", ".join, batched(map(_literal, keys), KEYS_PER_LIST))
+        return rows.where(" OR ".join(f"{quoted(self._key)} IN ({listed})" for listed in lists))
 
     def _files_holding(self, keys: Keys) -> list[SortedFile]:
         """Sort the files' borders among the keys, and keep the files with a key between theirs."""

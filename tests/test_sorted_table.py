@@ -62,8 +62,9 @@ def test_a_stopped_or_repeated_merge_changes_nothing(spark, tmp_path):
     assert_rows(table.merged("first"), [("Q0", 0, 6, False)])
 
 
-def test_a_lookup_reads_one_page_per_key_even_without_broadcasts(spark, tmp_path, as_if_large):
+def test_a_lookup_reads_a_page_per_key_and_needs_no_join(spark, tmp_path, as_if_large, monkeypatch):
     table, wanted = numbered_table(spark, tmp_path, 600_000), range(0, 600_000, 1000)
+    monkeypatch.setattr(sorted_files, "KEYS_PER_SCAN", 550)
     keys = keys_of(spark, [f"Q{number}" for number in wanted])
     with work_of(spark) as work:
         assert_rows(table.lookup(keys), [(f"Q{number}", 0, number) for number in wanted])
