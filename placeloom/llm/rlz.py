@@ -51,13 +51,13 @@ class ReferenceBlock:
                 if self._holds(coded[first : first + window]):
                     yield first, first + window
 
-    def copied_spans(self, words: Sequence[bytes], window: int) -> list[tuple[int, int]]:
-        """The spans of ``words`` covered by runs of ``window`` words that the reference holds."""
-        spans, offset = [], 0
+    def copied_windows(self, words: Sequence[bytes], window: int) -> list[tuple[int, int]]:
+        """The spans of starts at which ``words`` has ``window`` words that the reference holds."""
+        starts, offset = [], 0
         # A word that the reference lacks is a literal, which no factor reaches across.
         for known in self._encode(words).split(_UNKNOWN):
             if len(known) >= window:
                 matches = self._long_matches(known, window)
-                spans += [(offset + start, offset + end) for start, end in matches]
+                starts += [(offset + start, offset + end - window + 1) for start, end in matches]
             offset += len(known) + 1
-        return merge_spans(spans)
+        return merge_spans(starts)

@@ -1,29 +1,29 @@
 """Remove passages that earlier documents hold, by relative Lempel-Ziv parsing.
 
-Documents are cut into blocks, and a block is factored greedily against the indexed reference
-blocks of documents with smaller ids. Long factors, and windows across factor boundaries, are the
-duplicate spans. Two fingerprint indexes skip the pairs of blocks that cannot add a span, which
-keeps the work linear in the corpus:
+Documents are cut into blocks, and each block is factored greedily against indexed reference blocks
+of documents with smaller ids. Long factors, and windows across factor boundaries, are the duplicate
+spans; nothing else removes a word. Factoring against literally every block would be quadratic, so
+two rounds choose the references that can add a span:
 
 1. Every window elects an *anchor*, its shorter run of words with the least fingerprint, and equal
-   windows elect equal anchors. Only text around an anchor that repeats is cut into blocks.
-2. Block borders follow the content, so the copies of a passage share its inner blocks. Those are
-   indexed once, and each later copy is a single factor. Every window of a distinct block names one
-   earlier block that holds it, and the block is factored against all so named. A passage in a
-   million different contexts thus costs a few million parses, not their square.
+   windows elect equal anchors. For each of its anchors, a block is factored against one earlier
+   block with that anchor. This finds most of what was copied.
+2. What stayed literal may still stand in some other block, where the earliest copy stayed literal
+   too. These stretches are indexed by their whole windows and factored against each other.
 
-The indexes only choose what is compared: every span comes from the words themselves.
+The result is that of all references. A block never meets more of them than it has windows, even if
+its passage stands in a million different contexts.
 """
 
 import re
+from collections.abc import Callable, Iterator
 from functools import cache, lru_cache, partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.errors import SpecError
@@ -33,18 +33,22 @@ from placeloom.llm.rlz import ReferenceBlock
 from placeloom.llm.words import SPACED_WORD, merge_spans
 from placeloom.llm.workers import annotate
 from placeloom.operators.joins import skew_join
-from placeloom.storage.sizing import Measured, save_measured
+from placeloom.storage.sizing import save_measured
 
 WINDOW_WORDS = 13
-BLOCK_WINDOWS = 256
+BLOCK_WINDOWS = 128
 
 # How many words an anchor is shorter than a window, at most.
 _ANCHOR_SLACK = 5
 _BYTES_PER_WORD = 5
-# One window in this many may start a block.
-_BORDER_ODDS = 16
 _WORD = re.compile(SPACED_WORD.encode())
 _SPANS = "array<struct<first_word: int, end_word: int>>"
+# Within its document, a block is known by its ``place``.
+_BLOCKS = "blocks array<struct<place: int, first_word: int, words: binary>>"
+_OWN, _REFERENCE = ["doc_id", "place"], ["reference_id", "reference_place"]
+_LINK = _OWN + _REFERENCE
+_LINKS = """
+    doc_id bigint, place int, reference_id bigint, reference_place int, first int, last int"""
 
 
 @cache
@@ -60,139 +64,138 @@ def _fingerprints(words: list[bytes], width: int) -> np.ndarray:
     return np.correlate(hashes, _weights(width))
 
 
-def _block_spans(words: list[bytes], window: int, most: int) -> list[tuple[int, int]]:
-    """Overlapping spans of words that divide a passage's windows, at ``most`` so many to each."""
-    fingerprints = _fingerprints(words, window)
-    candidates = np.flatnonzero((fingerprints >> 32) % _BORDER_ODDS == 0)
-    borders = candidates[np.diff(candidates, prepend=0) >= window].tolist()
-    return [
-        (first, min(first + most, stop) + window - 1)
-        for start, stop in pairwise([0, *borders, len(fingerprints)])
-        for first in range(start, stop, most)
-    ]
-
-
 def _slack(window: int) -> int:
     return min(_ANCHOR_SLACK, window // 2)
 
 
-def _anchors(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _anchors(text: bytes, window: int, block_windows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each block's anchors, with the first of its windows that elects each."""
     runs = _fingerprints(text.split(), window - _slack(window))
     if len(runs) <= _slack(window):
         return runs[:0], np.arange(0)
-    least = sliding_window_view(runs, _slack(window) + 1).argmin(axis=1)
-    is_elected = np.zeros(len(runs), bool)
-    is_elected[least + np.arange(len(least))] = True
-    return runs[is_elected], np.flatnonzero(is_elected)
+    starts = np.arange(len(runs) - _slack(window))
+    elected = starts + sliding_window_view(runs, _slack(window) + 1).argmin(axis=1)
+    is_new = (np.diff(elected, prepend=-1) != 0) | (starts % block_windows == 0)
+    return runs[elected[is_new]], starts[is_new]
 
 
-def _settle_anchors(postings: Postings) -> tuple[pa.RecordBatch, Postings]:
-    """Report every occurrence of a repeated anchor, and pass on one occurrence of each anchor."""
-    ordered, first = postings.grouped()
-    repeated = ordered.take(np.bincount(first)[first] > 1)
-    found = pa.record_batch({"doc_id": repeated.doc_id, "position": repeated.position})
-    return found, ordered.take(first == np.arange(len(first)))
-
+def _settle(postings: Postings, per_place: int) -> tuple[pa.RecordBatch, Postings]:
+    """Link each block with a repeated fingerprint to the earliest such block, perhaps itself.
 
-def _settle_windows(postings: Postings) -> tuple[pa.RecordBatch, Postings]:
-    """Link blocks to the first one with the same window, and pass on that document's blocks."""
+    A link records the ``first`` and ``last`` position that led to it. Only the occurrences in the
+    earliest document are passed on.
+    """
     ordered, first = postings.grouped()
     is_later = ordered.doc_id > ordered.doc_id[first]
-    copies, originals = ordered.take(is_later), ordered.take(first[is_later])
-    names = ["doc_id", "first_word", "reference_id", "reference_word"]
-    links = pa.table([copies.doc_id, copies.position, originals.doc_id, originals.position], names)
-    distinct = links.group_by(names, use_threads=False).aggregate([])
-    found = pa.record_batch([column.combine_chunks() for column in distinct.columns], names)
-    return found, ordered.take(~is_later)
+    is_shared = np.bincount(first)[first] > 1
+    own, earliest = ordered.take(is_shared), ordered.take(first[is_shared])
+    ends = [own.doc_id, own.position // per_place, earliest.doc_id, earliest.position // per_place]
+    each = pa.table([*ends, own.position], [*_LINK, "at"]).group_by(_LINK, use_threads=False)
+    links = each.aggregate([("at", "min"), ("at", "max")])
+    columns = [links[name].combine_chunks() for name in (*_LINK, "at_min", "at_max")]
+    return pa.record_batch(columns, [*_LINK, "first", "last"]), ordered.take(~is_later)
 
 
-def _shared_blocks(texts: DataFrame, window: int, block_windows: int) -> DataFrame:
-    """Blocks that hold every repeated window: their place, their ``words`` and a ``digest``."""
-    slack = _slack(window)
+def _anchor_links(texts: DataFrame, window: int, block_windows: int) -> DataFrame:
     size = texts.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0]
-    repeated = settle_postings(
+    links = settle_postings(
         texts.select("text", "doc_id"),
-        partial(_anchors, window=window),
-        _settle_anchors,
-        "doc_id bigint, position int",
-        expected_postings=size / _BYTES_PER_WORD * 2 / (slack + 2),
-    )
-    anchors = repeated.groupBy("doc_id").agg(F.collect_set("position").alias("anchors"))
-
-    def cut(text: bytes, positions: list[int]) -> list[tuple[int, int, bytes]]:
-        words, blocks = text.split(), []
-        around = merge_spans((max(at - slack, 0), min(at + window, len(words))) for at in positions)
-        for start, stop in around:
-            passage = words[start:stop]
-            for first, end in _block_spans(passage, window, block_windows):
-                blocks.append((start + first, start + end, b" ".join(passage[first:end])))
-        return blocks
-
-    marked = skew_join(texts, save_measured(anchors, materialize_and_release), "doc_id")
-    blocks = annotate(
-        marked,
-        [F.col("text"), F.col("anchors")],
-        lambda some, positions: [list(map(cut, some.to_pylist(), positions.to_pylist()))],
-        "blocks array<struct<first_word: int, end_word: int, words: binary>>",
+        partial(_anchors, window=window, block_windows=block_windows),
+        partial(_settle, per_place=block_windows),
+        _LINKS,
+        expected_postings=size / _BYTES_PER_WORD * 2 / (_slack(window) + 2),
     )
-    placed = blocks.select("doc_id", "row_key", F.inline("blocks"))
-    return materialize_and_release(placed.withColumn("digest", F.unhex(F.sha2("words", 256))))
+    return materialize_and_release(links)
 
 
-def _distinct_blocks(placed: DataFrame) -> Measured:
-    """Each sequence of words once, with a place where the earliest document has it."""
-    earliest = placed.groupBy("digest", "words").agg(
-        F.min("doc_id").alias("doc_id"), F.min_by("first_word", "doc_id").alias("first_word")
-    )
-    return save_measured(earliest, materialize_and_release, bytes="zeroifnull(sum(length(words)))")
+def _window_links(literals: DataFrame, window: int) -> DataFrame:
+    def windows(words: bytes, place: int) -> tuple[np.ndarray, np.ndarray]:
+        fingerprints = _fingerprints(words.split(), window)
+        return fingerprints, np.full(len(fingerprints), place)
 
+    size = literals.agg(F.zeroifnull(F.sum(F.length("words")))).first()[0]
+    rows, settle = literals.select("words", "doc_id", "place"), partial(_settle, per_place=1)
+    links = settle_postings(rows, windows, settle, _LINKS, size / _BYTES_PER_WORD)
+    return materialize_and_release(links)
 
-def _block_pairs(blocks: Measured, window: int) -> DataFrame:
-    """Each block beside the words of every reference block that its windows name."""
 
-    def windows(words: bytes, first_word: int) -> tuple[np.ndarray, np.ndarray]:
-        fingerprints = _fingerprints(words.split(), window)
-        return fingerprints, np.full(len(fingerprints), first_word)
+def _as_blocks(rows: DataFrame, inputs: list[str], cut: Callable[..., Iterator]) -> DataFrame:
+    """Store the blocks that ``cut`` makes of each row's inputs."""
 
-    links = settle_postings(
-        blocks.frame.select("words", "doc_id", "first_word"),
-        windows,
-        _settle_windows,
-        "doc_id bigint, first_word int, reference_id bigint, reference_word int",
-        expected_postings=blocks.metrics["bytes"] / _BYTES_PER_WORD,
-    )
-    distinct = materialize_and_release(links.distinct())
-    references = blocks.frame.selectExpr(
-        "doc_id AS reference_id", "first_word AS reference_word", "words AS reference"
-    )
-    with_words = skew_join(distinct, blocks.frame, ["doc_id", "first_word"])
-    return skew_join(with_words, references, ["reference_id", "reference_word"])
+    def cut_each(*columns: pa.Array) -> list[list]:
+        return [[list(cut(*row)) for row in zip(*[column.to_pylist() for column in columns])]]
 
+    blocks = annotate(rows, list(map(F.col, inputs)), cut_each, _BLOCKS)
+    return materialize_and_release(blocks.select("doc_id", "row_key", F.inline("blocks")))
 
-def _parse_pairs(pairs: DataFrame, window: int) -> DataFrame:
-    """``(digest, parsed)``: the spans that the parses of a block find in it, not yet merged."""
 
-    def parse(references: pa.Array, blocks: pa.Array) -> list[list]:
+def _linked_blocks(
+    texts: DataFrame, links: DataFrame, window: int, block_windows: int
+) -> DataFrame:
+    """Of each block with a link, the stretch whose windows elect a repeated anchor."""
+
+    def cut(text: bytes, wanted: list[dict]) -> Iterator[tuple[int, int, bytes]]:
+        words = text.split()
+        for place, first, last in (block.values() for block in wanted):
+            end = min(last + _slack(window), (place + 1) * block_windows - 1) + window
+            yield place, first, b" ".join(words[first:end])
+
+    reach = F.struct("place", F.min("first"), F.max("last")).alias("block")
+    by_block = links.groupBy(*_OWN).agg(reach)
+    by_doc = by_block.groupBy("doc_id").agg(F.collect_list("block").alias("wanted"))
+    marked = skew_join(texts, save_measured(by_doc, materialize_and_release), "doc_id")
+    return _as_blocks(marked, ["text", "wanted"], cut)
+
+
+def _parse(blocks: DataFrame, links: DataFrame, offered: Column, window: int) -> DataFrame:
+    """Factor each block against its references: ``starts`` are the spans of the windows found.
+
+    Rows that share an id can have different blocks in one place. The aggregate ``offered`` lists
+    those of them that serve as the reference.
+    """
+
+    def parse(references: pa.Array, own: pa.Array) -> list[list]:
         indexed = lru_cache(maxsize=16)(lambda reference: ReferenceBlock(reference.split()))
-        both = zip(references.to_pylist(), blocks.to_pylist())
-        return [[indexed(known).copied_spans(words.split(), window) for known, words in both]]
+        both = zip(references.to_pylist(), own.to_pylist())
+        return [[indexed(known).copied_windows(words.split(), window) for known, words in both]]
+
+    references = blocks.groupBy(*_OWN).agg(offered).toDF(*_REFERENCE, "offered")
+    needed = links.where("doc_id > reference_id").select(*_LINK).distinct()
+    # Each slice of the corpus links to its own earliest copy, so no reference is a hot key.
+    sent = needed.join(references, _REFERENCE).selectExpr(*_OWN, "explode(offered) AS reference")
+    pairs = skew_join(blocks, sent, _OWN)
+    parsed = annotate(pairs, [F.col("reference"), F.col("words")], parse, f"starts {_SPANS}")
+    each = parsed.selectExpr("row_key", "place", "first_word AS at", "inline(starts)")
+    span = F.expr("named_struct('first_word', at + first_word, 'end_word', at + end_word)")
+    by_block = each.groupBy("row_key", "place").agg(F.collect_set(span).alias("starts"))
+    return materialize_and_release(by_block)
+
+
+def _literals(blocks: DataFrame, found: DataFrame, window: int) -> DataFrame:
+    """The stretches of windows that no parse has found, each placed by a hash of its words."""
 
-    parsed = annotate(pairs, [F.col("reference"), F.col("words")], parse, f"spans {_SPANS}")
-    spans = parsed.select("digest", F.explode("spans").alias("span"))
-    return spans.groupBy("digest").agg(F.collect_set("span").alias("parsed"))
+    def cut(block: bytes, at: int, starts: list[dict] | None) -> Iterator[tuple[int, int, bytes]]:
+        words, covered = block.split(), merge_spans(tuple(it.values()) for it in starts or [])
+        edges = [0, *(edge - at for span in covered for edge in span), len(words) - window + 1]
+        for first, end in zip(edges[::2], edges[1::2]):
+            if first < end:
+                stretch = b" ".join(words[first : end + window - 1])
+                yield xxhash.xxh32_intdigest(stretch) >> 1, at + first, stretch
 
+    parsed = skew_join(blocks, found, ["row_key", "place"], "left")
+    return _as_blocks(parsed, ["words", "first_word", "starts"], cut)
 
-def _copied_spans(placed: DataFrame, window: int) -> DataFrame:
+
+def _copied_spans(texts: DataFrame, window: int, block_windows: int) -> DataFrame:
     """``(row_key, spans)``: the copied words of each document that has some, not yet merged."""
-    blocks = _distinct_blocks(placed)
-    parsed = _parse_pairs(_block_pairs(blocks, window), window)
-    origins = blocks.frame.selectExpr("digest", "doc_id AS origin").join(parsed, "digest", "left")
-    whole = "array(named_struct('first_word', 0, 'end_word', end_word - first_word))"
-    in_blocks = skew_join(placed.drop("words"), origins, "digest").selectExpr(
-        "row_key", "first_word AS at", f"inline(IF(doc_id > origin, {whole}, parsed))"
-    )
-    span = F.expr("named_struct('first_word', at + first_word, 'end_word', at + end_word)")
-    return in_blocks.groupBy("row_key").agg(F.collect_set(span).alias("spans"))
+    links = _anchor_links(texts, window, block_windows)
+    blocks = _linked_blocks(texts, links, window, block_windows)
+    found = _parse(blocks, links, F.array(F.min("words")), window)
+    literals = _literals(blocks, found, window)
+    rest = _parse(literals, _window_links(literals, window), F.collect_set("words"), window)
+    starts = found.union(rest).select("row_key", F.inline("starts"))
+    span = F.expr(f"named_struct('first_word', first_word, 'end_word', end_word + {window - 1})")
+    return starts.groupBy("row_key").agg(F.collect_set(span).alias("spans"))
 
 
 def _cut_out(text: bytes, found: list[dict] | None) -> tuple:
@@ -231,8 +234,7 @@ def remove_repeated_passages(
     texts = docs.select(
         id_of(id_column).alias("doc_id"), key.alias("row_key"), bytes_of(text_column).alias("text")
     )
-    blocks = _shared_blocks(texts.where("doc_id IS NOT NULL"), window_words, block_windows)
-    copied = _copied_spans(blocks, window_words)
+    copied = _copied_spans(texts.where("doc_id IS NOT NULL"), window_words, block_windows)
 
     key_name, spans_name = unused_name(docs, "_row_key"), unused_name(docs, "_spans")
     spans = save_measured(copied.toDF(key_name, spans_name), materialize_and_release)

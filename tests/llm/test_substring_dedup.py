@@ -32,14 +32,13 @@ def check(spark, rows, window_words=13, **settings):
 def test_factors_and_boundary_checks_cover_exactly_the_shared_windows(reference, words, window):
     held = set(brute_force.runs(reference, window))
     starts = [at for at, run in enumerate(brute_force.runs(words, window)) if run in held]
-    spans = ReferenceBlock(reference).copied_spans(words, window)
-    covered = {word for start in starts for word in range(start, start + window)}
-    assert [word for span in spans for word in range(*span)] == sorted(covered)
+    spans = ReferenceBlock(reference).copied_windows(words, window)
+    assert [start for span in spans for start in range(*span)] == starts
 
 
 def test_a_window_that_the_greedy_parse_cuts_in_two_is_found():
     reference = ReferenceBlock(b"a b c x b c d e".split())
-    assert reference.copied_spans(b"a b c d e".split(), 4) == [(1, 5)]
+    assert reference.copied_windows(b"a b c d e".split(), 4) == [(1, 2)]
 
 
 def test_postings_are_grouped_behind_their_first_occurrence():
