@@ -42,7 +42,7 @@ def plain_versions(world: World, spec) -> list[tuple]:
 
 @pytest.mark.parametrize("name", SPECS)
 def test_versions_equal_an_extraction_at_every_moment(spark, tmp_path, name):
-    world, spec, timeline = World(1, places=60), SPECS[name], Timeline(spark, str(tmp_path))
+    world, spec, timeline = World(seed=6), SPECS[name], Timeline(spark, str(tmp_path))
     timeline.build(world.history(spark), spec)
     expected = plain_versions(world, spec)
     assert len(expected) > 50
