@@ -6,13 +6,14 @@ thousand takes twice fifteen passes over one row per node.
 """
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeloom.operators.joins import skew_join
-from placeloom.storage.scratch import materialize
-from placeloom.storage.sizing import Measured, save_measured
+from placeloom.operators.traversal import save_pass
+from placeloom.storage.sizing import Measured
 
 NO_PARENT = -1
 
@@ -22,9 +23,11 @@ _SIBLING_GROUPS = 1024
 
 def _double(rows: DataFrame, step: Callable[[Measured], DataFrame]) -> Measured:
     """Repeat a step until every node's ``jump`` has gone beyond its root."""
-    while (state := save_measured(rows, materialize, jumping="count(jump)")).metrics["jumping"]:
+    for pass_no in count(1):
+        state = save_pass(rows, pass_no, jumping="count(jump)")
+        if not state.metrics["jumping"]:
+            return state
         rows = step(state)
-    return state
 
 
 def _add_sizes_below(state: Measured) -> DataFrame:

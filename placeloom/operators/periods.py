@@ -6,6 +6,7 @@ to the caller: microseconds for a whole history, or the numbers of a few chosen
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from placeloom.functions.columns import quoted
 from placeloom.operators.joins import skew_join
 from placeloom.operators.ordering import ROW_NO, keep_first, number_rows
 from placeloom.operators.ranges import POSITION, with_next
-from placeloom.operators.traversal import FEW_JUMPS, MAX_JUMP_GROWTH, doubled_count
+from placeloom.operators.traversal import FEW_JUMPS, MAX_JUMP_GROWTH, doubled_count, save_pass
 from placeloom.storage.scratch import materialize
 from placeloom.storage.sizing import Measured, save_measured
 
@@ -94,11 +95,12 @@ def spread_while(edges: DataFrame, seeds: DataFrame, clock: Clock) -> Measured:
     value of a node's mark is the one that a traversal of that tick's graph would give. As there,
     each pass doubles the jumps while their number allows it, and otherwise reuses them.
     """
+    passes = count(1)
 
     def saved(offers: DataFrame) -> Measured:
         row = f"xxhash64(p, node, mark, value, {SINCE}, {UNTIL})"
         metrics = {"jumps": "count_if(is_jump)", "marks": f"bit_xor(IF(is_jump, 0, {row}))"}
-        return save_measured(_united(offers, clock), materialize, **metrics)
+        return save_pass(_united(offers, clock), next(passes), **metrics)
 
     steps = edges.selectExpr("p", "s AS node", "o AS mark", *PERIOD, "true AS is_jump")
     first_marks = seeds.selectExpr("*", "false AS is_jump")

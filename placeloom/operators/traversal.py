@@ -31,8 +31,6 @@ SMALLEST_VALUE = ("value", "hops")
 MAX_JUMP_GROWTH = 8
 # So few jumps are doubled without a look at how many rows that makes.
 FEW_JUMPS = 16_384
-# A pass over so few rows runs as one task, which needs neither a broadcast nor a shuffle.
-ONE_TASK_ROWS = 50_000
 # A walk up from a few nodes reads the edges once per level, and gives up after this many.
 MAX_WALK_LEVELS = 16
 # A checkpoint inherits Spark's size estimate, which each self-join squares; a table resets it.
@@ -107,23 +105,20 @@ def doubled_count(jumps: DataFrame) -> float:
     return through.agg(F.sum("paths")).first()[0]
 
 
-def _save(
-    rows: DataFrame, preference: Sequence[str], pass_no: int, as_table: bool = False, **metrics: str
-) -> Measured:
-    save = materialize if as_table or pass_no % _PASSES_PER_TABLE == 0 else checkpoint
-    return save_measured(_best(rows, preference), save, jumps="count_if(is_jump)", **metrics)
+def save_pass(rows: DataFrame, pass_no: int, **metrics: str) -> Measured:
+    """Save and measure the state of a loop that joins its state to itself, counting from 1."""
+    save = checkpoint if pass_no % _PASSES_PER_TABLE else materialize
+    return save_measured(rows, save, **metrics)
+
+
+def _save(rows: DataFrame, preference: Sequence[str], pass_no: int, **metrics: str) -> Measured:
+    return save_pass(_best(rows, preference), pass_no, jumps="count_if(is_jump)", **metrics)
 
 
 def _doubled(state: Measured, preference: Sequence[str], pass_no: int, **metrics: str) -> Measured:
     """Move the marks over the jumps, and join the jumps to themselves."""
-    rows, ahead = state.frame, state
-    if is_tiny := state.rows <= ONE_TASK_ROWS and state.is_small:
-        rows = rows.coalesce(1)
-        ahead = rows.hint("shuffle_hash")
-    offers = rows.where("NOT is_jump").unionByName(_follow(rows.where("is_jump"), ahead))
-    if is_tiny:
-        # Only a table tells Spark that its single partition is small enough to be joined as it is.
-        return _save(offers.coalesce(1), preference, pass_no, as_table=True, **metrics)
+    rows = state.frame
+    offers = rows.where("NOT is_jump").unionByName(_follow(rows.where("is_jump"), state))
     return _save(offers, preference, pass_no, **metrics)
 
 

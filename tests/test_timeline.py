@@ -84,7 +84,7 @@ def test_the_sample_s_history_holds_the_export_of_any_moment(spark, data_dir, du
     timeline = Timeline(spark, str(tmp_path))
     timeline.build(read_history(spark, data_dir), presets.CZECHIA)
     middle_edit = duck.sql("SELECT quantile_disc(epoch(changed_at), 0.5) FROM graph_changes")
-    [seconds] = middle_edit.fetchone()
+    [(seconds,)] = middle_edit.fetchall()
     for moment in (START - TICK, datetime.fromtimestamp(seconds, UTC), RUN_TIME):
         is_made = f"changed_at <= TIMESTAMPTZ '{moment}'"
         export = duck.sql(f"""
