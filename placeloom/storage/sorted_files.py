@@ -151,8 +151,7 @@ class SortedFiles:
     def lookup(self, keys: Keys) -> DataFrame:
         """The rows that have one of any number of keys."""
         if not self.is_selective(keys) or keys.listed is None:
-            files = self._files if len(self._files) <= FEW_FILES else self._files_holding(keys)
-            return prefilter(self._read(files), self._key, keys.measured)
+            return self._join(keys)
         if self._spark.conf.get(_PUSHED_KEYS_SETTING, None) is None:
             self._spark.conf.set(_PUSHED_KEYS_SETTING, KEYS_PER_LIST)
         scans = list(map(self._scan, batched(keys.listed, KEYS_PER_SCAN))) or [self._read([])]
@@ -164,6 +163,15 @@ class SortedFiles:
         lists = map(", ".join, batched(map(_literal, keys), KEYS_PER_LIST))
         return rows.where(" OR ".join(f"{quoted(self._key)} IN ({listed})" for listed in lists))
 
+    def _join(self, keys: Keys) -> DataFrame:
+        files = self._files if len(self._files) <= FEW_FILES else self._files_holding(keys)
+        if not files:
+            return self._read([])
+        # Spark turns keys that it cannot broadcast into a runtime filter only if they are filtered.
+        in_span = F.col("key").between(min(it.first for it in files), max(it.last for it in files))
+        wanted = keys.measured.reduced(lambda frame: frame.where(in_span))
+        return prefilter(self._read(files), self._key, wanted)
+
     def _files_holding(self, keys: Keys) -> list[SortedFile]:
         """Sort the files' borders among the keys, and keep the files with a key between theirs."""
         borders = sorted({end for it in self._files for end in ((it.first, -1), (it.last, 1))})

@@ -41,6 +41,8 @@ def test_two_runs_feed_the_diff_and_the_register(spark, tmp_path):
         assert_rows(shown, [("b", "Žleb", 3, 50.0)])
     [compressed] = part_files(tmp_path / "out" / "csv.gz" / "output_name=xt.csv.gz")
     assert gzip.decompress(compressed.read_bytes()).decode().endswith(",XT,2025-06-01,Q9\n")
+    [plain], [packed] = (part_files(tmp_path / "out" / name) for name in ("json", "json.gz"))
+    assert plain.read_bytes() == gzip.decompress(packed.read_bytes())
     [features] = part_files(tmp_path / "out" / "geojson")
     assert json.loads(features.read_text())["geometry"]["coordinates"] == [15, 50]
 

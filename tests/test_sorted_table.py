@@ -7,7 +7,7 @@ from placeloom.storage import sorted_files, sorted_table
 from placeloom.storage.sorted_files import PAGE_ROWS, Keys
 from placeloom.storage.sorted_table import SortedTable
 from tests.crashes import crash_before_commit
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, session_settings
 from tests.work import work_of
 
 SCHEMA = "key string, part int, value int"
@@ -71,6 +71,14 @@ def test_a_lookup_reads_a_page_per_key_and_needs_no_join(spark, tmp_path, as_if_
     assert work.rows_read <= len(wanted) * (PAGE_ROWS + 1) and work.rows_shuffled == 0
 
 
+def test_thousands_of_neighbouring_keys_read_only_their_own_pages(spark, tmp_path):
+    table = numbered_table(spark, tmp_path, 1_200_000)
+    keys = Keys(spark.range(500_000, 509_000).selectExpr("'Q' || id"))
+    with work_of(spark) as work:
+        assert_rows(table.lookup(keys).select("value"), zip(range(500_000, 509_000)))
+    assert work.rows_read < 3 * keys.count
+
+
 def test_bloom_filters_spare_the_pages_of_absent_keys(spark, tmp_path):
     table, keys = numbered_table(spark, tmp_path, 50_000), keys_of(spark, ["Q17x", "Q33x", "Q49x"])
     with work_of(spark) as work:
@@ -87,6 +95,16 @@ def test_keys_too_many_to_fetch_still_rule_out_files(spark, tmp_path, monkeypatc
     assert keys.listed is None and len(found.inputFiles()) <= 4
 
 
+def test_keys_that_are_joined_do_not_shuffle_the_table(spark, tmp_path, monkeypatch, as_if_large):
+    monkeypatch.setattr(sorted_files, "MAX_LISTED_KEYS", 2)
+    table, wanted = numbered_table(spark, tmp_path, 50_000), range(0, 50_000, 100)
+    keys = keys_of(spark, [f"Q{number}" for number in wanted])
+    any_size = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
+    with session_settings(spark, any_size), work_of(spark) as work:
+        assert_rows(table.lookup(keys).select("value"), zip(wanted))
+    assert work.rows_shuffled < 3 * len(wanted)
+
+
 def test_a_hot_key_is_spread_over_files(spark, tmp_path, as_if_large):
     table = table_at(spark, tmp_path)
     table.replace(spark.range(3000).selectExpr("'hot' AS key", "id AS part"))
