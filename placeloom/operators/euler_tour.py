@@ -59,9 +59,9 @@ def _with_steps(sized: DataFrame) -> DataFrame:
     group = f"struct(parent, pmod(xxhash64(node), {_SIBLING_GROUPS}) AS part) AS siblings"
     grouped = sized.selectExpr("*", group)
     totals = grouped.groupBy("siblings").agg(F.sum("size").alias("total"))
-    in_family = Window.partitionBy("siblings.parent").orderBy("siblings.part")
+    in_family = Window.partitionBy("siblings.parent").orderBy("total", "siblings.part")
     starts = totals.withColumn("start", F.sum("total").over(in_family) - F.col("total"))
-    in_group = Window.partitionBy("siblings").orderBy("node")
+    in_group = Window.partitionBy("siblings").orderBy("size", "node")
     earlier = F.col("start") + F.sum("size").over(in_group) - F.col("size")
     step = earlier + F.isnotnull("parent").cast("int")
     return grouped.join(starts, "siblings").select(*sized.columns, step.alias("step"))
@@ -72,6 +72,7 @@ def euler_tour(forest: DataFrame) -> Measured:
 
     A node's subtree fills the positions from its ``enter`` to just before its ``leave``. ``parent``
     and ``fork`` become the positions of the parent and of the nearest fork at or above the node.
+    Large subtrees come last among their siblings, so long paths share one ``leave``.
     """
     sizes = _double(forest.selectExpr("node", "parent AS jump", "1L AS size"), _add_sizes_below)
     stepped = _with_steps(skew_join(forest, sizes.reduced(lambda it: it.drop("jump")), "node"))

@@ -2,7 +2,7 @@
 
 The nodes of a cycle are condensed into one. Each node then keeps one parent, and an Euler tour of
 that forest gives it an interval which holds exactly its descendants there. A node with further
-parents is a *fork*. Only forks have a list: all further parents, the *exits*, at or above them. A
+parents is a *fork*. Only forks have a list: the further parents, the *exits*, at or above them. A
 node's ancestors are those whose interval holds the node itself or an exit of its nearest fork.
 
 A chain or a tree of any depth thus takes one row per node, and a ring no more.
@@ -18,7 +18,7 @@ from placeloom.operators.cycles import find_cycles
 from placeloom.operators.euler_tour import NO_PARENT, euler_tour
 from placeloom.operators.joins import skew_join
 from placeloom.operators.ranges import POSITION, over_ranges, with_next
-from placeloom.operators.traversal import inner_edges, spread
+from placeloom.operators.traversal import SMALLEST_VALUE, inner_edges, spread
 from placeloom.session import run_together
 from placeloom.storage.scratch import materialize
 from placeloom.storage.sizing import Measured, save_measured
@@ -53,16 +53,19 @@ def _condensed(rows: DataFrame, cycles: Measured, column: str) -> DataFrame:
 
 
 def _exits(links: DataFrame, tour: Measured) -> Measured:
-    """Each ``fork`` with its exits. A parent that is an ancestor in the forest anyway is none."""
+    """Each ``fork`` with its exits. A parent that is an ancestor in the forest anyway is none.
+
+    Exits with the same ``leave`` lie on one path, where the deepest stands for all.
+    """
     forks = tour.reduced(
         lambda nodes: nodes.where("fork = enter").selectExpr("node AS s", "enter AS own")
     )
     parents = tour.reduced(lambda nodes: nodes.withColumnRenamed("node", "o"))
     upward = materialize(skew_join(skew_join(links, forks, "s"), parents, "o"))
     further = upward.where("own NOT BETWEEN enter AND leave - 1")
-    seeds = further.selectExpr("0 AS p", "own AS node", "enter AS mark")
-    lists = spread(upward.selectExpr("own AS s", "0 AS p", "fork AS o"), seeds)
-    return lists.reduced(lambda marks: marks.selectExpr("node AS fork", "mark AS exit"))
+    seeds = further.selectExpr("0 AS p", "own AS node", "leave AS mark", "-enter AS value")
+    lists = spread(upward.selectExpr("own AS s", "0 AS p", "fork AS o"), seeds, SMALLEST_VALUE)
+    return lists.reduced(lambda marks: marks.selectExpr("node AS fork", "-value AS exit"))
 
 
 @dataclass(frozen=True)

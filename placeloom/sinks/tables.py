@@ -83,7 +83,8 @@ def _partitions(spark: SparkSession, folder: str, depth: int) -> list[str]:
 
 def move_files(spark: SparkSession, source: str, path: str, depth: int) -> None:
     """Add a finished folder's files, ``depth`` partitions deep, to a table. This can be resumed."""
-    write_text(spark, child(path, _OWN_OUTPUT), "")
+    if not list_names(spark, path):
+        write_text(spark, child(path, _OWN_OUTPUT), "")
     for partition in _partitions(spark, source, depth):
         for name in list_names(spark, child(source, partition)):
             if name.startswith("part-"):

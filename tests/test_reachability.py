@@ -108,5 +108,11 @@ def test_a_chain_of_twenty_thousand_classes_is_counted_without_its_pairs(spark):
     assert work.rows_shuffled + work.rows_written < 15 * size * size.bit_length()
 
 
+def test_a_ladder_needs_one_exit_per_rung(spark):
+    rails = [(f"{rail}{n}", "P279", f"{rail}{n - 1}") for rail in "AB" for n in range(1, 200)]
+    rungs = [(f"{low}{n}", "P279", f"B{n}") for low in ("A", "leaf") for n in range(1, 200)]
+    assert label_hierarchy(frame(spark, rails + rungs, "triples")).exits.frame.count() <= 200
+
+
 def test_no_classes_give_no_counts(spark):
     assert_rows(class_instance_counts(frame(spark, [], "triples")), [])
