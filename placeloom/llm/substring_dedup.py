@@ -80,20 +80,21 @@ def _anchors(text: bytes, window: int, block_windows: int) -> tuple[np.ndarray,
 
 
 def _settle(postings: Postings, per_place: int) -> tuple[pa.RecordBatch, Postings]:
-    """Link each block with a repeated fingerprint to the earliest such block, perhaps itself.
+    """Link each block with a fingerprint of several documents to the earliest, perhaps itself.
 
-    A link records the ``first`` and ``last`` position that led to it. Only the occurrences in the
-    earliest document are passed on.
+    A link records the ``first`` and ``last`` position that led to it. The occurrences in the
+    earliest document are passed on, and one more to show rows with the same id that it is shared.
     """
     ordered, first = postings.grouped()
     is_later = ordered.doc_id > ordered.doc_id[first]
-    is_shared = np.bincount(first)[first] > 1
+    is_shared = np.bincount(first, is_later)[first] > 0
     own, earliest = ordered.take(is_shared), ordered.take(first[is_shared])
     ends = [own.doc_id, own.position // per_place, earliest.doc_id, earliest.position // per_place]
     each = pa.table([*ends, own.position], [*_LINK, "at"]).group_by(_LINK, use_threads=False)
     links = each.aggregate([("at", "min"), ("at", "max")])
     columns = [links[name].combine_chunks() for name in (*_LINK, "at_min", "at_max")]
-    return pa.record_batch(columns, [*_LINK, "first", "last"]), ordered.take(~is_later)
+    undecided = ordered.take(~(is_later & np.roll(is_later, 1)))
+    return pa.record_batch(columns, [*_LINK, "first", "last"]), undecided
 
 
 def _anchor_links(texts: DataFrame, window: int, block_windows: int) -> DataFrame:
@@ -132,7 +133,7 @@ def _as_blocks(rows: DataFrame, inputs: list[str], cut: Callable[..., Iterator])
 def _linked_blocks(
     texts: DataFrame, links: DataFrame, window: int, block_windows: int
 ) -> DataFrame:
-    """Of each block with a link, the stretch whose windows elect a repeated anchor."""
+    """Of each block with a link, the stretch whose windows elect a shared anchor."""
 
     def cut(text: bytes, wanted: list[dict]) -> Iterator[tuple[int, int, bytes]]:
         words = text.split()

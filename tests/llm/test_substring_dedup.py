@@ -54,6 +54,14 @@ def test_chance_repeats_across_block_borders(spark, window, block, letters):
     check(spark, list(enumerate(texts)), window, block_windows=block)
 
 
+def test_a_row_with_the_same_id_and_anchor_does_not_hide_the_original(spark):
+    decoy = " ".join(f"a{n} p q b{n} q r c{n}" for n in range(30))
+    original = " ".join([*[f"w{n}" for n in range(500)], "p q r"])
+    parts = documents(spark, [(1, original)], 1), documents(spark, [(1, decoy), (2, "p q r")], 1)
+    result = remove_repeated_passages(parts[0].union(parts[1]), window_words=3)
+    assert_rows(result.select("doc_id", "n_removed"), [(1, 0), (1, 0), (2, 3)])
+
+
 def test_a_window_of_one_word(spark):
     check(spark, [(3, "a b c"), (1, "b"), (2, "d b d")], 1)
 
