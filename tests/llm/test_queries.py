@@ -109,7 +109,8 @@ def test_language_predictions(spark, corpus_dir, corpus_rows, language_pieces):
     unseen = [row for row in rows if row.held_out and row.doc_id in languages]
     assert sum(row.lang_pred == languages[row.doc_id] for row in unseen) >= 0.97 * len(unseen) > 0
 
-    model = queries.learn_languages(read_corpus_table(spark, corpus_dir, "documents"))
+    docs = read_corpus_table(spark, corpus_dir, "documents")
+    model = queries.learn_languages(docs.where("crc32(string(doc_id)) % 3 != 1"))
     log_pieces = dict(zip(language_pieces, model.log_pieces))
     score_of = cache(lambda word: brute_force.forward_sum(f" {word}".lower().encode(), log_pieces))
     for row in rows:
