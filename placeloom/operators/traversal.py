@@ -123,7 +123,9 @@ def _doubled(state: Measured, preference: Sequence[str], pass_no: int, **metrics
 
 
 def _marks(state: Measured) -> Measured:
-    return state.reduced(lambda rows: rows.where("NOT is_jump").drop("is_jump", "since"))
+    """The result. A small one becomes a table, so that later plans do not take it to be huge."""
+    marks = state.reduced(lambda rows: rows.where("NOT is_jump").drop("is_jump", "since"))
+    return marks.reduced(materialize) if marks.is_small else marks
 
 
 def spread(
