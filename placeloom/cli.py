@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from placeloom import __version__
 from placeloom.errors import PlaceloomError
 from placeloom.indexes.entities import EntityStore
+from placeloom.indexes.excerpts import IndexedGraph
 from placeloom.indexes.names import NameIndex
 from placeloom.indexes.points import PointIndex
 from placeloom.indexes.terms import EncodedGraph
 from placeloom.jobs.all_specs import export_all_specs
 from placeloom.jobs.archive import ExportArchive, backfill, extract_and_publish
 from placeloom.jobs.compare import derive_edits
-from placeloom.jobs.export import export_entities, write_report
+from placeloom.jobs.export import export_entities, write_export, write_report
 from placeloom.jobs.load import export_from_dump, load_dump, load_exports, load_responses
 from placeloom.jobs.normalize import normalize_responses
 from placeloom.jobs.publish import FORMATS, publish_formats
@@ -193,6 +194,21 @@ def _find_box(spark: SparkSession, options: Options) -> None:
     write_table(PointIndex(spark, options.input).within(options.box), options.output)
 
 
+def _export_box(spark: SparkSession, options: Options) -> None:
+    """Export a spec's entities inside a box from an index, reading only what they depend on."""
+    filters = replace(options.spec.filters, bounding_box=tuple(options.box))
+    spec = replace(options.spec, filters=filters)
+    graph = IndexedGraph(spark, options.input).for_spec(spec)
+    export_entities(graph, spec, options.output, options.run_time, limit=options.limit)
+
+
+def _export_ids(spark: SparkSession, options: Options) -> None:
+    """Export a spec's records of some entities from an index, reading only what they depend on."""
+    ids = spark.read.text(options.list)
+    records = IndexedGraph(spark, options.input).records_of(options.spec, ids)
+    write_export(records, options.spec, options.output, options.run_time)
+
+
 def _encode(spark: SparkSession, options: Options) -> None:
     """Add a graph's facts to a store that holds 64-bit ids in place of their terms."""
     EncodedGraph(spark, options.output).load(read_table(spark, options.input, "triples"))
@@ -329,6 +345,8 @@ _JOBS: dict[str, tuple[Callable[[SparkSession, Options], None], Sequence[str]]]
     "find-ids": (_find_ids, ("--list",)),
     "find-names": (_find_names, ("--list",)),
     "find-box": (_find_box, ("--box",)),
+    "export-box": (_export_box, ("--spec", "--box", "--run-time", "--limit", "--collation")),
+    "export-ids": (_export_ids, ("--spec", "--list", "--run-time")),
     "encode": (_encode, ()),
     "decode": (_decode, ()),
     "load-answers": (_load_answers, ("--run-id",)),

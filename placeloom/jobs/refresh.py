@@ -27,12 +27,8 @@ from placeloom.plans.extraction import (
     languages_read,
     properties_read,
 )
-from placeloom.plans.inheritance import (
-    inherited_schema,
-    inheriting_links,
-    reshaping_edits,
-    resolve_inheritance,
-)
+from placeloom.plans.inheritance import inherited_schema, inheriting_links, reshaping_edits
+from placeloom.plans.lineage import LINEAGE_SCHEMA, named_values, resolve_lineage
 from placeloom.plans.spec import Spec
 from placeloom.session import run_together
 from placeloom.sources.tables import FACT, SCHEMAS, Graph, literal_rows
@@ -60,7 +56,8 @@ class MaintainedExport:
     Beside the records it keeps what classes and units pass down. An entity's record depends only
     on that and on its own facts and labels, so a refresh looks at the edited entities and at those
     that link to a class or unit whose inherited values changed. The hierarchies are traversed
-    again only if an edit concerns a class, a unit or something that contains another place.
+    again only if an edited fact concerns a class, a unit or something that contains another place.
+    A rename never needs that, since the ids behind the inherited names are stored too.
 
     A folder belongs to the spec that it was created with, and is refused for any other.
     """
@@ -71,6 +68,7 @@ class MaintainedExport:
         self._schema = f"{ENTITY} string, {NAME} string, {spec.schema}"
         self._records = KeyedTable(spark, child(folder, "records"), [ENTITY], self._schema)
         self._inherited = CommitFolder(spark, child(folder, "inherited"))
+        self._lineage = CommitFolder(spark, child(folder, "lineage"))
         self._changes = CommitFolder(spark, child(folder, "changes"))
         if self._inherited.commits() and not self._inherited.has(self._first_tag):
             raise StorageError(f"{folder} holds the export of another spec")
@@ -86,7 +84,8 @@ class MaintainedExport:
     def create(self, graph: Graph) -> None:
         """Extract the records of the unedited graph, unless that was done before."""
         if not self._records.tags():
-            inherited = self._inherit(graph, self._first_tag)
+            lineage = self._traverse(graph, self._first_tag)
+            inherited = self._inherit(lineage, graph, self._first_tag)
             records = build_records(country_part(graph, self._spec), self._spec, inherited)
             self._records.replace(records, self._first_tag)
 
@@ -137,28 +136,36 @@ class MaintainedExport:
         self._records.merge(changes.withColumn(DELETED, is_removed).drop(CHANGE_KIND), tag)
         return changes.drop(*NAME_ORDER)
 
-    def _inherit(self, graph: Graph, tag: str) -> DataFrame:
+    def _traverse(self, graph: Graph, tag: str) -> DataFrame:
+        if not self._lineage.has(tag):
+            self._lineage.append(resolve_lineage(graph.triples, self._spec), tag)
+        return self._lineage.read(LINEAGE_SCHEMA, tag)
+
+    def _inherit(self, lineage: DataFrame, graph: Graph, tag: str) -> DataFrame:
         if not self._inherited.has(tag):
-            inheritance = resolve_inheritance(graph, self._spec, whole_world=True)
-            self._inherited.append(inheritance.resolved_targets(graph.triples), tag)
+            self._inherited.append(named_values(lineage, graph.labels, self._spec), tag)
         return self._inherited.read(inherited_schema(self._spec), tag)
 
-    def _inherited_by_records(self) -> DataFrame:
-        """The inherited values that the records reflect, even if a later refresh was cut off."""
+    def _behind_records(self, versions: CommitFolder, schema: str) -> DataFrame:
+        """The version that the records reflect, even if a later refresh was cut off."""
         merged = set(self._records.tags())
-        tags = [commit.tag for commit in self._inherited.commits() if commit.tag in merged]
-        return self._inherited.read(inherited_schema(self._spec), tags[-1])
+        tags = [commit.tag for commit in versions.commits() if commit.tag in merged]
+        if not tags:
+            raise StorageError("the export lacks its hierarchies; create it in a new folder")
+        return versions.read(schema, tags[-1])
 
     def _reach(
         self, graph: Graph, edits: DataFrame, renamed: DataFrame, tag: str
     ) -> tuple[Measured, DataFrame]:
         """The entities whose records the edits may change, and the inherited values after them."""
-        inherited = self._inherited_by_records()
+        before = self._behind_records(self._inherited, inherited_schema(self._spec))
+        lineage = self._behind_records(self._lineage, LINEAGE_SCHEMA)
         touched = facts(edits, *properties_read(self._spec)).select("s").union(renamed)
-        known = inherited.select(*_LINK)
-        renamed_above = renamed.join(known.selectExpr("o AS s"), "s", "left_semi")
-        if not reshaping_edits(edits, self._spec, known).union(renamed_above).isEmpty():
-            before, inherited = inherited, self._inherit(graph, tag)
-            links = facts(graph.triples, *inheriting_links(self._spec))
-            touched = touched.union(_heirs(links, before, inherited))
-        return save_measured(touched.distinct()), inherited
+        sources = lineage.selectExpr("source AS s").distinct()
+        if not reshaping_edits(edits, self._spec, before.select(*_LINK)).isEmpty():
+            lineage = self._traverse(graph, tag)
+        elif renamed.join(sources, "s", "left_semi").isEmpty():
+            return save_measured(touched.distinct()), before
+        inherited = self._inherit(lineage, graph, tag)
+        heirs = _heirs(facts(graph.triples, *inheriting_links(self._spec)), before, inherited)
+        return save_measured(touched.union(heirs).distinct()), inherited

@@ -76,7 +76,7 @@ def hierarchy_properties(spec: Spec) -> list[str]:
     return sorted(properties if spec.batch_level is None else properties | {COUNTRY})
 
 
-def _links_resolved_on_use(spec: Spec) -> list[str]:
+def links_resolved_on_use(spec: Spec) -> list[str]:
     """The properties whose targets are resolved only once something links to them."""
     return containment_links(spec) if spec.root_types else inheriting_links(spec)
 
@@ -100,11 +100,11 @@ def shaping_facts(triples: DataFrame, spec: Spec) -> DataFrame:
 def reshaping_edits(edits: DataFrame, spec: Spec, known: DataFrame) -> DataFrame:
     """The subjects of the edits that may change what is inherited; the rest concern one entity.
 
-    ``known`` holds the targets of ``Inheritance.resolved_targets`` from before the edits.
+    ``known`` holds the targets of ``lineage.resolve_lineage`` from before the edits.
     """
     marking, moving = _marking_and_moving(edits, spec)
     of_units = moving.select("s").distinct().join(known.selectExpr("o AS s"), "s", "left_semi")
-    added = facts(edits, *_links_resolved_on_use(spec)).where("holds")
+    added = facts(edits, *links_resolved_on_use(spec)).where("holds")
     to_new_targets = skew_join(added, known, ["p", "o"], "left_anti")
     return marking.select("s").union(of_units).union(to_new_targets.select("s"))
 
@@ -197,16 +197,6 @@ class Inheritance:
         """The ``inherited_values`` of all marks."""
         return inherited_values(self.marks.frame, self.spec)
 
-    def resolved_targets(self, triples: DataFrame) -> DataFrame:
-        """``values`` for exactly the targets that a further entity could link to as they are.
-
-        One that passes nothing down has a row of nulls. A unit that contains nothing has no row,
-        because what lies above it was never looked at.
-        """
-        links, values = _links_resolved_on_use(self.spec), self.values()
-        in_use = facts(triples, *links).select("p", "o").distinct()
-        return in_use.join(values, ["p", "o"], "left").union(values.where(~F.col("p").isin(links)))
-
     def _region_marks(self) -> Measured:
         return self.marks.reduced(lambda marks: marks.where(F.col("mark").startswith(REGION)))
 
@@ -224,10 +214,10 @@ class Inheritance:
         return themselves.union(below.select("s", "region_id")).distinct()
 
 
-def resolve_inheritance(graph: Graph, spec: Spec, whole_world: bool = False) -> Inheritance:
+def resolve_inheritance(graph: Graph, spec: Spec) -> Inheritance:
     """Traverse the class hierarchy and all containment hierarchies together.
 
-    Without ``whole_world``, containers that hold none of the country's entities may be left out.
+    Containers that hold none of the country's entities may be left out.
     """
     seeds, members = run_together(
         graph.triples.sparkSession,
@@ -237,6 +227,6 @@ def resolve_inheritance(graph: Graph, spec: Spec, whole_world: bool = False) ->
     edges = class_edges(graph.triples, spec)
     links = facts(graph.triples, *containment_links(spec))
     many = max(MANY_LINKS, MANY_LINKS_PER_MEMBER * members.rows)
-    takes_all = whole_world or members.metrics["links"] < many
+    takes_all = members.metrics["links"] < many
     edges = edges.unionByName(inner_edges(links) if takes_all else edges_above(links, members))
     return Inheritance(spec, spread(edges, seeds, SMALLEST_VALUE), members)

@@ -1,18 +1,28 @@
 """Stores of the graph that are written once and then answer without a scan."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeloom.indexes.entities import EntityStore
+from placeloom.indexes.excerpts import IndexedGraph
 from placeloom.indexes.names import NameIndex
 from placeloom.indexes.points import PointIndex
 from placeloom.indexes.terms import EncodedGraph
+from placeloom.jobs.export import export_entities, write_export
 from placeloom.jobs.search import match_names
+from placeloom.plans.presets import CZECHIA
+from placeloom.plans.spec import Filters
+from placeloom.queries import extraction
 from placeloom.queries import sql_parts as sql
-from placeloom.queries.settings import SEARCHES
+from placeloom.queries.settings import RUN_TIME, SEARCHES
+from placeloom.session import run_together
 from placeloom.sources.tables import FACT, literal_rows, read_graph, read_table
 from placeloom.storage.scratch import scratch_path
 
+_BOHEMIA = (49.0, 13.0, 50.5, 15.5)
+
 
 def lookup_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the graph by entity, and fetch all about the entities whose labels were edited."""
@@ -47,7 +57,7 @@ def places_in_box(spark: SparkSession, data_dir: str) -> DataFrame:
     index = PointIndex(spark, scratch_path(spark, "points"))
     index.store(read_table(spark, data_dir, "triples"))
     index.apply_changes(read_table(spark, data_dir, "graph_changes"))
-    return index.within((49.0, 13.0, 50.5, 15.5))
+    return index.within(_BOHEMIA)
 
 
 PLACES_IN_BOX_SQL = f"""
@@ -57,6 +67,45 @@ PLACES_IN_BOX_SQL = f"""
 """
 
 
+def extract_indexed_box(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the graph, and export the settlements of Bohemia from just what they depend on."""
+    graph, folder = read_graph(spark, data_dir), scratch_path(spark, "index")
+    run_together(
+        spark,
+        lambda: EntityStore(spark, folder).store(graph),
+        lambda: PointIndex(spark, folder).store(graph.triples),
+    )
+    spec = replace(CZECHIA, filters=Filters(bounding_box=_BOHEMIA))
+    excerpt = IndexedGraph(spark, folder).for_spec(spec)
+    return export_entities(excerpt, spec, scratch_path(spark, "export"), RUN_TIME).records
+
+
+EXTRACT_INDEXED_BOX_SQL = extraction.settlements_sql(
+    "Q213",
+    "cs",
+    "name_cs name_en settlement_type latitude longitude population elevation_m area_km2"
+    " postal_code website founded_year nuts_code",
+    levels=[["Q38911"], ["Q548611"], ["Q5153984"]],
+    point_filter=f"""{sql.point("f.o")}.lat BETWEEN 49 AND 50.5
+        AND {sql.point("f.o")}.lon BETWEEN 13 AND 15.5""",
+)
+
+
+def extract_listed_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the graph by entity, and export the Czech settlements whose labels await an edit."""
+    folder = scratch_path(spark, "index")
+    EntityStore(spark, folder).store(read_graph(spark, data_dir))
+    ids = read_table(spark, data_dir, "label_changes").select("id")
+    records = IndexedGraph(spark, folder).records_of(CZECHIA, ids)
+    return write_export(records, CZECHIA, scratch_path(spark, "export"), RUN_TIME).records
+
+
+EXTRACT_LISTED_ENTITIES_SQL = f"""
+    SELECT * FROM ({extraction.EXTRACT_COUNTRY_SQL})
+    WHERE entity_id IN (SELECT id FROM label_changes)
+"""
+
+
 def encode_graph_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the graph and then its additions as stable 64-bit ids, and decode both states."""
     store = EncodedGraph(spark, scratch_path(spark, "encoded"))

@@ -19,6 +19,7 @@ from placeloom.storage import commits
 from placeloom.storage.commits import KeyedTable
 from tests.crashes import crash_before_commit
 from tests.helpers import RUN_TIME, assert_rows, csv_rows, edits_of, frame, graph_of, rows_of
+from tests.worlds import SPECS, PlainGraph, World, facts_after, labels_after
 
 SPEC = Spec(
     Country("Q1", "cs"), (presets.ID, presets.POPULATION), ("Q515",), (Level(1, ("Q21",)),)
@@ -124,8 +125,8 @@ def test_every_further_edit_counts_but_only_the_upper_graph_is_traversed_again(s
 
     def traversals_for(*more):
         edits.extend((len(edits) + 1, *edit) for edit in more)
-        spy = mock.Mock(wraps=refresh.resolve_inheritance)
-        with mock.patch.object(refresh, "resolve_inheritance", spy):
+        spy = mock.Mock(wraps=refresh.resolve_lineage)
+        with mock.patch.object(refresh, "resolve_lineage", spy):
             export.apply_changes(graph, edits_of(spark, edits))
         return spy.call_count
 
@@ -137,6 +138,21 @@ def test_every_further_edit_counts_but_only_the_upper_graph_is_traversed_again(s
     assert_rows(export.read(), [("a", None, "south"), ("b", 4, None), ("c", None, "north")])
 
 
+@pytest.mark.parametrize("name", SPECS)
+def test_renames_in_a_tangled_world_need_no_traversal(spark, tmp_path, name):
+    world, spec = World(seed=8), SPECS[name]
+    history, labels = world.history(spark), labels_after(world.labels, world.renames)
+    export = MaintainedExport(spark, spec, str(tmp_path))
+    export.create(history.graph)
+    with mock.patch.object(refresh, "resolve_lineage", side_effect=AssertionError("traversed")):
+        export.apply_changes(history.graph, label_changes=history.label_changes)
+    assert_rows(export.read(), PlainGraph(set(world.triples), labels).records(spec))
+
+    export.apply_changes(history.graph, history.changes, history.label_changes)
+    edited = PlainGraph(facts_after(world.triples, world.edits), labels)
+    assert_rows(export.read(), edited.records(spec))
+
+
 def test_renaming_a_unit_changes_the_records_below_it(spark, tmp_path):
     units = {"north": {"P31": "Q21", "cs": "A"}, "south": {"P31": "Q21", "cs": "B", "en": "D"}}
     graph = graph_of(spark, units | {"town": TOWN | {"P131": ["north", "south"]}})
