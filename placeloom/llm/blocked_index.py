@@ -9,6 +9,7 @@ that it shares with a query, and there it has none of the query's rarer terms. A
 ends at its list's own term, which makes the bounds tight just where the lists are long.
 """
 
+import io
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -115,6 +116,21 @@ class BlockedIndex:
         for summary, block, end in zip(self._summaries, blocks, ends):
             np.maximum.reduce(levels[block, :end], out=summary[:end])
 
+    def to_bytes(self) -> bytes:
+        """The vectors, blocks and summaries as compressed arrays."""
+        parts, content = vars(self) | self._vectors._asdict(), io.BytesIO()
+        del parts["_vectors"]
+        np.savez_compressed(content, **parts)
+        return content.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> "BlockedIndex":
+        """The index that ``to_bytes`` stored, without clustering anything again."""
+        index, parts = cls.__new__(cls), dict(np.load(io.BytesIO(content)))
+        index._vectors = Vectors(*[parts.pop(name) for name in Vectors._fields])
+        vars(index).update(parts)
+        return index
+
     def _directions(self, owners: np.ndarray) -> np.ndarray:
         """Unit vectors in few dimensions, whose products estimate the documents' cosines."""
         signs = 1 - 2 * (self._lists // _SKETCH_AXES % 2)

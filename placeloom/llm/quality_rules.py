@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeloom.errors import SpecError
@@ -20,6 +20,7 @@ from placeloom.llm.boosting import FALLING, FREE, RISING, Boosting, Forest, fit_
 from placeloom.llm.frames import bytes_of, id_of, row_key
 from placeloom.llm.text_statistics import Statistics, text_statistics
 from placeloom.llm.workers import annotate
+from placeloom.sinks.tables import write_table
 
 MAX_TRAINING_DOCUMENTS = 20_000
 
@@ -107,6 +108,22 @@ def fit_quality_rules(
     return fit_forest(features, sample["label"].to_numpy(), list(chosen_trends.values()), boosting)
 
 
+def save_quality_rules(spark: SparkSession, forest: Forest, path: str) -> None:
+    """Store fitted trees as a table of one row, to use them on corpora without labels."""
+    row = {name: np.asarray(part).tolist() for name, part in vars(forest).items()}
+    table = pa.Table.from_pylist([row | {"feature_names": list(FEATURES)}])
+    write_table(spark.createDataFrame(table), path)
+
+
+def load_quality_rules(spark: SparkSession, path: str) -> Forest:
+    """Read stored trees. Those that were fitted to other ``FEATURES`` are refused."""
+    row = spark.read.parquet(path).first().asDict()
+    if row.pop("feature_names", None) != list(FEATURES):
+        raise SpecError(f"{path} holds no trees over the features {', '.join(FEATURES)}")
+    arrays = {name: np.array(part) for name, part in row.items() if isinstance(part, list)}
+    return Forest(**row | arrays)
+
+
 def apply_quality_rules(
     docs: DataFrame, forest: Forest, limits: Limits = Limits(), *, text_column: str = "text"
 ) -> DataFrame:

@@ -15,9 +15,9 @@ where ``k1`` is in tenths and ``b`` in hundredths.
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +40,9 @@ TOP_DOCUMENTS = 20
 BLOCK_DOCUMENTS = 16
 SEGMENT_POSTINGS = 150_000
 QUERY_BATCH_BYTES = 4 << 20
+CANDIDATES = "query bigint, doc_id bigint, score bigint"
 
-_RANKED = "query bigint, doc_id bigint, score bigint, rank int"
+_RANKED = f"{CANDIDATES}, rank int"
 # A query costs memory even if its text is empty.
 _BYTES_PER_QUERY = 64
 
@@ -112,12 +113,23 @@ def _term_vectors(texts: DataFrame, vocabulary: list[bytes]) -> Measured:
     return save_measured(vectors.where("length > 0"), materialize, total_length="sum(length)")
 
 
-def _weighted(counts: Counter, known: dict[bytes, tuple[int, int]]) -> Query:
+def weighted_query(counts: Counter, known: dict[bytes, tuple[int, int]]) -> Query:
     """A query over the terms that can add to a score, given each such term's place and weight."""
     pairs = sorted((known[it][0], known[it][1] * n) for it, n in counts.items() if it in known)
     return Query(*np.array(pairs, np.int64).reshape(-1, 2).T)
 
 
+def candidate_rows(best: dict[int, Leaders]) -> Iterator[pa.RecordBatch]:
+    """One task's best documents by query number, as ``CANDIDATES``."""
+    if found := {number: it for number, it in best.items() if len(it.ids)}:
+        columns = {
+            "query": np.repeat(list(found), [len(it.ids) for it in found.values()]),
+            "doc_id": np.concatenate([it.ids for it in found.values()]),
+            "score": np.concatenate([it.scores for it in found.values()]),
+        }
+        yield pa.record_batch(columns)
+
+
 def _best_of_tasks(texts: DataFrame, batch: dict[int, Counter], ranking: _Ranking) -> DataFrame:
     """For each query of a batch, the best documents of every task."""
     vocabulary = sorted(set().union(*batch.values()))
@@ -130,7 +142,7 @@ def _best_of_tasks(texts: DataFrame, batch: dict[int, Counter], ranking: _Rankin
         place_of[term] = place
         if weight := ranking.scoring.weight(holders, documents):
             known[vocabulary[term]] = place, weight
-    weighted = {number: _weighted(counts, known) for number, counts in batch.items()}
+    weighted = {number: weighted_query(counts, known) for number, counts in batch.items()}
     shared = texts.sparkSession.sparkContext.broadcast((place_of, weighted))
 
     def index_of(segment: pa.RecordBatch, places: np.ndarray) -> BlockedIndex:
@@ -153,18 +165,39 @@ def _best_of_tasks(texts: DataFrame, batch: dict[int, Counter], ranking: _Rankin
                 index = index_of(segment, places)
                 for number, query in queries.items():
                     index.search(query, best[number])
-        if found := {number: it for number, it in best.items() if len(it.ids)}:
-            columns = {
-                "query": np.repeat(list(found), [len(it.ids) for it in found.values()]),
-                "doc_id": np.concatenate([it.ids for it in found.values()]),
-                "score": np.concatenate([it.scores for it in found.values()]),
-            }
-            yield pa.record_batch(columns)
+        yield from candidate_rows(best)
 
     findable = vectors.frame.where("doc_id IS NOT NULL AND size(terms) > 0")
-    return findable.select("terms", "counts", "length", "doc_id").mapInArrow(
-        search, "query bigint, doc_id bigint, score bigint"
-    )
+    return findable.select("terms", "counts", "length", "doc_id").mapInArrow(search, CANDIDATES)
+
+
+def answer_in_batches(
+    queries: DataFrame,
+    candidates_for: Callable[[dict[int, Counter]], DataFrame],
+    top: int,
+    batch_bytes: int,
+    id_column: str,
+    text_column: str,
+) -> DataFrame:
+    """Rank the ``CANDIDATES`` that are found for each batch of the distinct queries' terms."""
+    spark = queries.sparkSession
+    distinct = queries.select(
+        F.col(quoted(id_column)).alias("item_id"), bytes_of(text_column).alias("text")
+    ).distinct()
+    numbered = distinct.withColumn("query", F.monotonically_increasing_id())
+    asked = save_measured(numbered, materialize)
+
+    answers = []
+    for batch in _query_batches(asked, batch_bytes):
+        path = scratch_path(spark, "ranked")
+        with short_lived_scratch(spark):
+            best = candidates_for(batch)
+            ranked = top_per_group(best, ["query"], [F.desc("score"), "doc_id"], top, "rank")
+            ranked.write.parquet(path)
+        answers.append(spark.read.schema(_RANKED).parquet(path))
+    names = asked.reduced(lambda rows: rows.drop("text"))
+    named = skew_join(reduce(lambda rows, more: rows.union(more), answers), names, "query")
+    return named.select("item_id", "rank", "doc_id", "score")
 
 
 def rank_documents(
@@ -194,22 +227,7 @@ def rank_documents(
     """
     if min(top, block_documents, segment_postings, batch_bytes) < 1:
         raise SpecError("a ranking, a block, a segment and a batch each need a size of at least 1")
-    spark, ranking = docs.sparkSession, _Ranking(top, scoring, block_documents, segment_postings)
+    ranking = _Ranking(top, scoring, block_documents, segment_postings)
     texts = docs.select(id_of(id_column).alias("doc_id"), bytes_of(text_column).alias("text"))
-    distinct = queries.select(
-        F.col(quoted(query_id_column)).alias("item_id"), bytes_of(query_text_column).alias("text")
-    ).distinct()
-    numbered = distinct.withColumn("query", F.monotonically_increasing_id())
-    asked = save_measured(numbered, materialize)
-
-    answers = []
-    for batch in _query_batches(asked, batch_bytes):
-        path = scratch_path(spark, "ranked")
-        with short_lived_scratch(spark):
-            best = _best_of_tasks(texts, batch, ranking)
-            ranked = top_per_group(best, ["query"], [F.desc("score"), "doc_id"], top, "rank")
-            ranked.write.parquet(path)
-        answers.append(spark.read.schema(_RANKED).parquet(path))
-    names = asked.reduced(lambda rows: rows.drop("text"))
-    named = skew_join(reduce(lambda rows, more: rows.union(more), answers), names, "query")
-    return named.select("item_id", "rank", "doc_id", "score")
+    search = partial(_best_of_tasks, texts, ranking=ranking)
+    return answer_in_batches(queries, search, top, batch_bytes, query_id_column, query_text_column)

@@ -8,7 +8,14 @@ from hypothesis import strategies as st
 
 from placeloom.errors import SpecError
 from placeloom.llm.boosting import FALLING, FREE, RISING, Boosting, fit_forest
-from placeloom.llm.quality_rules import Limits, apply_quality_rules, fit_quality_rules
+from placeloom.llm.quality_rules import (
+    FEATURES,
+    Limits,
+    apply_quality_rules,
+    fit_quality_rules,
+    load_quality_rules,
+    save_quality_rules,
+)
 from placeloom.llm.text_statistics import text_statistics
 from tests.helpers import frame
 from tests.llm.brute_force import base_statistics
@@ -98,3 +105,14 @@ def test_with_nothing_to_learn_from_only_the_limits_decide(spark, training):
 def test_an_unknown_feature_is_refused(training):
     with pytest.raises(SpecError, match="vowels"):
         fit_quality_rules(*training, trends={"vowels": RISING})
+
+
+def test_stored_trees_judge_an_unlabelled_corpus_alike(spark, training, tmp_path, monkeypatch):
+    forest, path = fit_quality_rules(*training), str(tmp_path / "rules")
+    save_quality_rules(spark, forest, path)
+    crawl = numbered(spark, [prose(600, 70), shouted(601), None])
+    judged = apply_quality_rules(crawl, load_quality_rules(spark, path))
+    assert by_id(judged, "rule_score") == by_id(apply_quality_rules(crawl, forest), "rule_score")
+    monkeypatch.setitem(FEATURES, "newer", FEATURES["words"])
+    with pytest.raises(SpecError, match="features"):
+        load_quality_rules(spark, path)
