@@ -15,19 +15,12 @@ from placeloom.indexes.points import PointIndex
 from placeloom.operators.graph import facts
 from placeloom.operators.joins import prefilter
 from placeloom.operators.traversal import MAX_WALK_LEVELS, reached_from
-from placeloom.plans.extraction import (
-    ENTITY,
-    country_records,
-    languages_read,
-    properties_read,
-    value_properties,
-)
+from placeloom.plans.extraction import ENTITY, country_records, languages_read, properties_read
 from placeloom.plans.inheritance import inheriting_links, traversed_links
 from placeloom.plans.spec import Spec
-from placeloom.sources.tables import Graph
+from placeloom.sources.tables import FACT, Graph
 from placeloom.storage.scratch import materialize
 from placeloom.storage.sorted_files import Keys
-from placeloom.vocabulary import COORDINATES
 
 
 class IndexedGraph:
@@ -41,8 +34,7 @@ class IndexedGraph:
 
         That is the excerpt of the entities in its box, or everything if no box restricts it.
         """
-        box = spec.filters.bounding_box
-        if box and COORDINATES in value_properties(spec):
+        if box := spec.filters.bounding_box:
             return self.excerpt(spec, Keys(self._points.within(box).select("entity_id")))
         return Graph(self._entities.facts.existing().read(), self._entities.labels.read())
 
@@ -82,4 +74,4 @@ class IndexedGraph:
         labels = self._entities.labels.lookup(Keys(seen))
         shown = labels.where(labels["lang"].isin(*languages_read(spec)))
         triples = reduce(lambda rows, more: rows.union(more), parts)
-        return Graph(materialize(triples), materialize(shown))
+        return Graph(materialize(triples, partition_by=["p"]).select(*FACT), materialize(shown))

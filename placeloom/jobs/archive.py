@@ -8,6 +8,7 @@ import logging
 import re
 from collections.abc import Sequence
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from placeloom.operators.records import EXPORT_DATE, stamp_export_date
 from placeloom.plans.extraction import ENTITY, NAME, country_records
 from placeloom.plans.spec import Field, Spec
 from placeloom.plans.timeline import History, records_by_day
-from placeloom.sinks.tables import check_replaceable, withdraw, write_table
+from placeloom.sinks.tables import check_replaceable, gather, read_like, replace_output, withdraw
 from placeloom.sources.tables import SCHEMAS, Graph, read_if_present, table_path
 from placeloom.storage.scratch import materialize
 from placeloom.storage.sizing import Measured, save_measured
@@ -54,11 +55,14 @@ class ExportArchive:
         """The archived records."""
         return read_if_present(self._spark, self._folder, _TABLE)
 
-    def add(self, records: DataFrame) -> None:
-        """Store whole exports, each in place of the one with the same country and date."""
+    def add(self, records: DataFrame) -> DataFrame:
+        """Store and read back whole exports, each in place of the one with its country and date."""
         folder = F.concat_ws("_", F.url_encode("iso_code"), EXPORT_DATE).alias(_FOLDER)
         rows = records.select(*StructType.fromDDL(SCHEMAS[_TABLE]).names, folder)
-        write_table(rows, self._path, [_FOLDER], keep_others=True)
+        gathered = gather(rows, [_FOLDER])
+        written = replace_output(gathered, self._path, "parquet", [_FOLDER], keep_others=True)
+        exports = [unquote(name.removeprefix(f"{_FOLDER}=")) for name in written]
+        return read_like(rows, self._path).where(F.col(_FOLDER).isin(exports)).drop(_FOLDER)
 
     def withdraw(self, iso_code: str, day: date) -> None:
         """Take one export out of the archive, if it is there."""
@@ -140,8 +144,7 @@ def backfill(
     any export that it had, and does not stop the others.
     """
     layout = _archive_layout(spec)
-    exports = materialize(records_by_day(history, spec, days).select(*layout))
-    archive.add(exports)
+    exports = archive.add(records_by_day(history, spec, days).select(*layout))
     counts = dict.fromkeys(sorted(days), 0) | dict(exports.groupBy(EXPORT_DATE).count().collect())
     for day in [day for day, rows in counts.items() if not rows]:
         log.warning("no entity of %s meets the spec on %s", spec.country.id, day)

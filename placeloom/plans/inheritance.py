@@ -19,7 +19,9 @@ from placeloom.operators.traversal import SMALLEST_VALUE, edges_above, inner_edg
 from placeloom.plans.hierarchy import regions, units
 from placeloom.plans.spec import Spec
 from placeloom.session import run_together
-from placeloom.sources.tables import Graph, literal_rows
+from placeloom.sources.tables import FACT, Graph, literal_rows
+from placeloom.storage.files import mixes_values
+from placeloom.storage.scratch import materialize
 from placeloom.storage.sizing import Measured, measure_beside, save_measured
 from placeloom.vocabulary import COUNTRY, INSTANCE_OF, LOCATED_IN, SUBCLASS_OF
 
@@ -179,6 +181,22 @@ def inherited_values(marks: DataFrame, spec: Spec, carried: Sequence[str] = ())
     return marks.groupBy(link.alias("p"), F.col("node").alias("o"), *carried).agg(*picks)
 
 
+def _hierarchy_facts(triples: DataFrame, spec: Spec) -> DataFrame:
+    """At least the facts that shape the hierarchies or name the country, cheap to read by property.
+
+    They are read many times, so those of a table that mixes its properties are first set apart.
+    """
+    if not mixes_values(triples, "p"):
+        return triples
+    link, target = F.col("p"), F.col("o")
+    is_marking = link == INSTANCE_OF
+    if spec.root_types or not _needs_type(spec):
+        is_marking &= target.isin([value for level in spec.levels for value in level.classes])
+    names_country = (link == COUNTRY) & (target == spec.country.id)
+    needed = triples.where(link.isin(traversed_links(spec)) | is_marking | names_country)
+    return materialize(needed, partition_by=["p"]).select(*FACT)
+
+
 def _members(triples: DataFrame, spec: Spec) -> Measured:
     """The country's entities ``s``, measured in one pass with the world's containment ``links``."""
     members = facts_with(triples, COUNTRY, [spec.country.id]).select("s")
@@ -219,13 +237,14 @@ def resolve_inheritance(graph: Graph, spec: Spec) -> Inheritance:
 
     Containers that hold none of the country's entities may be left out.
     """
+    triples = _hierarchy_facts(graph.triples, spec)
     seeds, members = run_together(
-        graph.triples.sparkSession,
-        lambda: hierarchy_seeds(graph, spec),
-        lambda: _members(graph.triples, spec),
+        triples.sparkSession,
+        lambda: hierarchy_seeds(Graph(triples, graph.labels), spec),
+        lambda: _members(triples, spec),
     )
-    edges = class_edges(graph.triples, spec)
-    links = facts(graph.triples, *containment_links(spec))
+    edges = class_edges(triples, spec)
+    links = facts(triples, *containment_links(spec))
     many = max(MANY_LINKS, MANY_LINKS_PER_MEMBER * members.rows)
     takes_all = members.metrics["links"] < many
     edges = edges.unionByName(inner_edges(links) if takes_all else edges_above(links, members))

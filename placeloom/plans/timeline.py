@@ -90,7 +90,8 @@ def _dated_graph(history: History, spec: Spec, concerned: Measured, clock: Clock
         return prefilter(shown, "id", entities).withColumn("state", F.expr("nullif(label, '')"))
 
     def dated_facts() -> DataFrame:
-        base = materialize(read_facts(history.graph.triples)).withColumn("state", F.lit(True))
+        stated = materialize(read_facts(history.graph.triples), partition_by=["p"])
+        base = stated.withColumn("state", F.lit(True))
         edits = read_facts(real_edits(history.changes))
         flips = edits.withColumn("state", F.expr("change_kind = 'add'"))
         return with_periods(base, flips, FACT, clock).where("state").drop("state")

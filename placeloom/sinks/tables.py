@@ -107,26 +107,28 @@ def replace_output(
     partition_by: Sequence[str] = (),
     keep_others: bool = False,
     **options: str | bool,
-) -> None:
+) -> list[str]:
     """Write to ``path``, in place of the library's own earlier output if there is one.
 
     The new output is finished in a hidden folder before it takes the old one's place, so a failed
     write leaves the old one readable. With ``keep_others`` this goes partition by partition, and
     those for which the frame has no rows stay as they are. What is replaced is not deleted, but
-    kept in the folder ``.replaced`` beside the output.
+    kept in the folder ``.replaced`` beside the output. Returns the written partitions' folders.
     """
     spark = frame.sparkSession
     check_replaceable(spark, path)
     with _staging_folder(spark, path) as staged:
         frame.write.partitionBy(*partition_by).options(**options).save(staged, file_format)
+        written = _partitions(spark, staged, len(partition_by))
         folders = staged, path, _next_version(spark, path)
         if keep_others and partition_by and exists(spark, path):
             write_text(spark, child(path, _OWN_OUTPUT), "")
-            for partition in _partitions(spark, staged, len(partition_by)):
+            for partition in written:
                 _swap(spark, *[child(folder, partition) for folder in folders])
         else:
             write_text(spark, child(staged, _OWN_OUTPUT), "")
             _swap(spark, *folders)
+    return written
 
 
 def gather(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:

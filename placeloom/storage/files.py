@@ -102,3 +102,9 @@ def files_read(source: DataFrame, folder: str) -> DataFrame:
     texts = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     uris = DataFrame(spark._jsparkSession.createDataset(listing, texts).toDF(), spark)
     return uris.select(name_below(spark, folder, "value").alias("file_name"))
+
+
+def mixes_values(frame: DataFrame, column: str) -> bool:
+    """Whether a frame comes from files that, going by one of them, are not divided by a column."""
+    files = frame._jdf.inputFiles()
+    return len(files) > 0 and f"/{column}=" not in files[0]

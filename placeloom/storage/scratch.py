@@ -7,7 +7,7 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -55,11 +55,14 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         _OWN_FOLDER.reset(token)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into Parquet. Readers get column pruning and its true size."""
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute a frame once into Parquet. Readers get column pruning and its true size.
+
+    Columns that it is partitioned by come last, and a filter on them skips the other partitions.
+    """
     spark = frame.sparkSession
     path = scratch_path(spark, "table")
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -1,7 +1,5 @@
 """Extracting from an index gives the records of the whole graph, and reads little of it."""
 
-from dataclasses import replace
-
 import pytest
 
 from placeloom.errors import StorageError

@@ -11,12 +11,13 @@ from placeloom.analysis import class_counts
 from placeloom.errors import StorageError
 from placeloom.operators import joins, reachability, traversal
 from placeloom.operators.ordering import keep_first
-from placeloom.plans import presets
+from placeloom.plans import inheritance, presets
 from placeloom.plans.extraction import extract
 from placeloom.queries import extraction, publishing, responses
 from placeloom.sources.tables import read_graph
 from placeloom.storage import scratch, sizing
 from tests.helpers import RUN_TIME, assert_rows, frame, plan_of, rows_of, session_settings
+from tests.work import work_of
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -116,6 +117,17 @@ def test_extraction_shuffles_no_more_for_more_fields(spark, sample_dir, as_if_la
     assert "P2044" not in few and "PushedFilters: [In(p, [" in many
 
 
+def test_only_an_undivided_table_has_its_hierarchies_set_apart(spark, sample_dir, monkeypatch):
+    graph = read_graph(spark, sample_dir)
+    with work_of(spark) as work:
+        expected = rows_of(extract(graph, presets.CZECHIA, RUN_TIME))
+    assert work.rows_read < 5 * graph.triples.count()
+
+    divided = scratch.materialize(graph.triples, partition_by=["p"]).select("s", "p", "o")
+    monkeypatch.delattr(inheritance, "materialize")
+    assert_rows(extract(graph._replace(triples=divided), presets.CZECHIA, RUN_TIME), expected)
+
+
 def test_a_small_country_s_records_need_one_shuffle(spark, sample_dir):
     records = extract(read_graph(spark, sample_dir), presets.CZECHIA, RUN_TIME)
     assert plan_of(records).count("hashpartitioning(s#") == 1
