@@ -119,7 +119,7 @@ class BlockedIndex:
     def to_bytes(self) -> bytes:
         """The vectors, blocks and summaries as compressed arrays."""
         parts, content = vars(self) | self._vectors._asdict(), io.BytesIO()
-        del parts["_vectors"]
+        del parts["_vectors"], parts["terms"]
         np.savez_compressed(content, **parts)
         return content.getvalue()
 
@@ -127,6 +127,7 @@ class BlockedIndex:
     def from_bytes(cls, content: bytes) -> "BlockedIndex":
         """The index that ``to_bytes`` stored, without clustering anything again."""
         index, parts = cls.__new__(cls), dict(np.load(io.BytesIO(content)))
+        parts["terms"] = parts["_terms"][parts["_lists"]]
         index._vectors = Vectors(*[parts.pop(name) for name in Vectors._fields])
         vars(index).update(parts)
         return index
