@@ -107,10 +107,12 @@ class MaintainedExport:
             lambda: _with_digest(deciding_edits(facts(changes, *properties_read(self._spec)))),
             lambda: _with_digest(deciding_renames(shown)),
         )
-        tag = "-".join(f"{saved.rows}-{saved.metrics['digest']}" for saved in (edits, renames))
+        of_facts, of_names = (f"{it.rows}-{it.metrics['digest']}" for it in (edits, renames))
+        has_these_facts = any(last.startswith(f"{of_facts}-") for last in self._records.tags()[-1:])
+        pending = edits.frame.limit(0) if has_these_facts else edits.frame
         triples = apply_edits(graph.triples, edits.frame).select(*FACT)
         edited = Graph(triples, apply_renames(graph.labels, renames.frame))
-        return self.refresh(edited, edits.frame, tag, renamed=renames.frame.select("id"))
+        return self.refresh(edited, pending, f"{of_facts}-{of_names}", renames.frame.select("id"))
 
     def refresh(
         self, edited: Graph, edits: DataFrame, tag: str, renamed: DataFrame | None = None

@@ -41,7 +41,7 @@ def test_keyed_table_follows_a_dictionary_across_snapshots(spark, tmp_path):
     assert len(list(tmp_path.glob("*_snapshot_*"))) == 3
 
 
-@pytest.mark.parametrize("crash_in", ["inherited", "changes", "records"])
+@pytest.mark.parametrize("crash_in", ["lineage", "inherited", "changes", "records"])
 def test_refresh_equals_a_fresh_extraction_wherever_it_was_stopped(spark, tmp_path, crash_in):
     graph = graph_of(
         spark,
@@ -144,11 +144,18 @@ def test_renames_in_a_tangled_world_need_no_traversal(spark, tmp_path, name):
     history, labels = world.history(spark), labels_after(world.labels, world.renames)
     export = MaintainedExport(spark, spec, str(tmp_path))
     export.create(history.graph)
-    with mock.patch.object(refresh, "resolve_lineage", side_effect=AssertionError("traversed")):
+    untraversed = mock.patch.object(refresh, "resolve_lineage", side_effect=AssertionError)
+    with untraversed:
         export.apply_changes(history.graph, label_changes=history.label_changes)
     assert_rows(export.read(), PlainGraph(set(world.triples), labels).records(spec))
 
     export.apply_changes(history.graph, history.changes, history.label_changes)
+    ids = sorted({entity for entity, _ in labels})
+    later = [(1000 + n, RUN_TIME, RUN_TIME, "set", it, "cs", f"G{n}") for n, it in enumerate(ids)]
+    with untraversed:
+        renames = frame(spark, world.renames + later, "label_changes")
+        export.apply_changes(history.graph, history.changes, renames)
+    labels = labels_after(world.labels, world.renames + later)
     edited = PlainGraph(facts_after(world.triples, world.edits), labels)
     assert_rows(export.read(), edited.records(spec))
 
