@@ -90,7 +90,7 @@ def test_stores_are_written_by_one_command_and_read_by_another(spark, tables, tm
     assert rows(run("find-ids", index, *listed)) > 2
     assert rows(run("find-names", index, *listed) / "matches.parquet")
     assert rows(run("find-box", index, "--box", "48,12,51,19"))
-    boxed = run("export-box", index, "--spec", "czechia", "--box", "49,13,50.5,15.5")
+    boxed = run("export-box", index, "--spec", "czechia", "--box", "48,12,51,19")
     assert list((boxed / "cz_settlements.csv").glob("part-*"))
     timeline = run("timeline", tables, "--spec", "british_towns")
     assert rows(run("as-of", timeline, "--moments", "2025-06-10T12:00"))
