@@ -48,7 +48,7 @@ def phrase_places(rows: list[tuple]) -> list[tuple]:
 
 
 def generic_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    """``(kind, start, end)`` of assigned values, access keys and hex runs, in text order."""
+    """``(kind, start, end)`` of assignments, access keys and hex runs, in text order."""
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
         ("assign", re.compile(assign, re.IGNORECASE | re.ASCII), 2, 6),
@@ -56,7 +56,7 @@ def generic_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in kinds
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least

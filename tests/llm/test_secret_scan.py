@@ -93,6 +93,13 @@ def test_spans_equal_a_plain_scan(spark, as_if_large):
     assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)
 
 
+def test_an_assignment_spans_from_its_keyword_but_is_judged_by_its_value(spark):
+    texts = ["🙂 Token = 'abcdef'", "password=abcde", f"api_key:{'0a' * 12}"]
+    found = by_id(scan_secrets(numbered(spark, texts), GENERIC_RULES), "secrets")
+    expected = [[("assign", 2, 17)], [], [("assign", 0, 32), ("hex", 8, 32)]]
+    assert list(map(spans_of, found)) == expected
+
+
 def test_published_formats_are_found(spark):
     secrets = {
         "private_key": ("", "-----BEGIN EC PRIVATE KEY-----\nTUFERSBVUA==\n", "-----END"),
