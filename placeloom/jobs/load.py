@@ -8,21 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeloom.jobs.export import Export, export_entities
+from placeloom.operators.joins import keep_values, skew_join
 from placeloom.plans.spec import Spec
-from placeloom.session import run_together
-from placeloom.sinks.tables import write_table
+from placeloom.session import by_default, run_together
+from placeloom.sinks.tables import check_replaceable, read_like, write_table
 from placeloom.sources import ntriples
 from placeloom.sources.export_files import KNOWN_COLUMNS, typed_records
 from placeloom.sources.graph_store import malformed_lines, statements_of, store_facts, store_labels
 from placeloom.sources.ntriples import DEFAULT_NAMESPACES, Namespaces
-from placeloom.sources.responses import PART_BYTES, read_response_files
+from placeloom.sources.responses import PART_BYTES, open_response_files
 from placeloom.sources.tables import Graph, table_path
-from placeloom.storage.files import child
+from placeloom.storage.files import child, list_names
 from placeloom.storage.scratch import materialize
-from placeloom.storage.sizing import save_measured
+from placeloom.storage.sizing import Measured, save_measured
 
 log = logging.getLogger(__name__)
 
+# The most folders in a table of responses. If there are more runs, they share them.
+MAX_RUN_FOLDERS = 64
+_RUN_GROUP = "run_group"
+
 
 def load_dump_lines(
     lines: DataFrame, store_dir: str, namespaces: Namespaces = DEFAULT_NAMESPACES
@@ -81,6 +86,25 @@ def export_from_dump(
     return export_from_lines(lines, spec, output_dir, run_time, namespaces)
 
 
+def _replace_runs(responses: DataFrame, runs: Measured, path: str) -> DataFrame:
+    """Store whole runs in place of their earlier rows, rewriting only the folders they fall in."""
+    check_replaceable(responses.sparkSession, path)
+    folders = [name for name in list_names(responses.sparkSession, path) if "=" in name]
+    is_grouped = any(name.startswith(f"{_RUN_GROUP}=") for name in folders)
+    if not is_grouped and len(folders) + runs.rows <= MAX_RUN_FOLDERS:
+        return write_table(responses, path, ["run_id"], keep_others=True)
+
+    group = F.pmod(F.xxhash64("run_id"), MAX_RUN_FOLDERS)
+    rows = responses.withColumn(_RUN_GROUP, group)
+    if folders:
+        stored = read_like(rows, path)
+        if is_grouped:
+            stored = keep_values(stored, _RUN_GROUP, runs.frame.select(group))
+        others = skew_join(stored, runs, "run_id", "left_anti")
+        rows = rows.unionByName(others.withColumn(_RUN_GROUP, group))
+    return write_table(rows, path, [_RUN_GROUP], keep_others=is_grouped).drop(_RUN_GROUP)
+
+
 def load_responses(
     spark: SparkSession, folder: str, store_dir: str, run_id: int = 1, part_bytes: int = PART_BYTES
 ) -> DataFrame:
@@ -89,9 +113,16 @@ def load_responses(
     A run that was loaded before is replaced, and the others stay. ``read_response_files``
     describes the folders.
     """
-    responses = read_response_files(spark, folder, run_id, part_bytes)
-    path = table_path(store_dir, "query_responses")
-    return write_table(responses, path, ["run_id"], keep_others=True)
+    # Left to itself, Spark starts a task for every folder that it lists and every 32 small files.
+    listing_tasks = 8 * spark.sparkContext.defaultParallelism
+    small_files = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.files.openCostInBytes": "64k",
+    }
+    with by_default(spark, small_files):
+        responses, runs = open_response_files(spark, folder, run_id, part_bytes)
+        path = table_path(store_dir, "query_responses")
+        return _replace_runs(responses, save_measured(runs), path)
 
 
 def load_exports(

@@ -63,6 +63,19 @@ def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+@contextmanager
+def by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of some SQL settings that nobody has made."""
+    lacking = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in lacking:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in lacking:
+            spark.conf.unset(key)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so none leaves the cluster idle for the next."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -7,6 +7,7 @@ whatever its HTTP status. Each element is a *binding*: an object from variables
 import logging
 import posixpath
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from placeloom.sources.document_parts import SEPARATOR, split_documents
 from placeloom.sources.documents import after_comma, as_document, bindings_of, elements_of
 from placeloom.sources.tables import BODY_PART, BODY_PART_TYPE
 from placeloom.storage.files import decoded_path, files_read, name_below, qualified
+from placeloom.storage.scratch import materialize
 from placeloom.storage.sizing import Measured, save_measured
 
 log = logging.getLogger(__name__)
@@ -76,6 +78,13 @@ def _fragments(spark: SparkSession, folder: str, above: str, least_bytes: int) -
     )
 
 
+class ResponseFiles(NamedTuple):
+    """The responses in a folder, and their distinct ``run_id``, for which no file is opened."""
+
+    responses: DataFrame
+    runs: DataFrame
+
+
 def read_response_files(
     spark: SparkSession, folder: str, run_id: int = 1, part_bytes: int = PART_BYTES
 ) -> DataFrame:
@@ -90,6 +99,13 @@ def read_response_files(
     A file may be of any size. One above ``part_bytes`` becomes several rows with a ``body_part``,
     which together hold its whole body. Every job on responses takes them as one answer.
     """
+    return open_response_files(spark, folder, run_id, part_bytes).responses
+
+
+def open_response_files(
+    spark: SparkSession, folder: str, run_id: int = 1, part_bytes: int = PART_BYTES
+) -> ResponseFiles:
+    """What ``read_response_files`` returns, together with the runs that it belongs to."""
     source = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     above = posixpath.dirname(qualified(spark, folder)) + "/"
     files = source.withColumn("file_name", name_below(spark, above))
@@ -99,13 +115,16 @@ def read_response_files(
         F.make_valid_utf8(F.col("content").cast("string")).alias("body_text"),
         F.lit(None).cast(BODY_PART_TYPE).alias(BODY_PART),
     )
-    if not files.where(F.col("length") > part_bytes).isEmpty():
+    filled = save_measured(
+        files.select("file_name", "length"), materialize, large=f"count_if(length > {part_bytes})"
+    )
+    if filled.metrics["large"]:
         large = _fragments(spark, folder, above, part_bytes + 1)
         bodies = bodies.unionByName(split_documents(large, part_bytes))
     requests = _requests(files_read(source, above), run_id)
-    empty = requests.frame.join(files.select("file_name"), "file_name", "left_anti")
+    empty = requests.frame.join(filled.frame.select("file_name"), "file_name", "left_anti")
     responses = skew_join(bodies, requests, "file_name")
-    return responses.unionByName(empty, allowMissingColumns=True).select(
+    responses = responses.unionByName(empty, allowMissingColumns=True).select(
         "response_id",
         "run_id",
         "region_id",
@@ -113,6 +132,7 @@ def read_response_files(
         F.lit(None).cast("int").alias("http_status"),
         *bodies.columns[1:],
     )
+    return ResponseFiles(responses, requests.frame.select("run_id").distinct())
 
 
 def with_documents(responses: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from placeloom.errors import StorageError
 
+_PATHS_PER_TASK = 4096
+
 
 def child(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be a URI."""
@@ -98,8 +100,11 @@ def files_read(source: DataFrame, folder: str) -> DataFrame:
     """The ``file_name`` of every file that a reader of ``folder`` found, even of an empty one."""
     spark = source.sparkSession
     sequences = spark._jvm.scala.collection.immutable.ArraySeq
-    listing = sequences.unsafeWrapArray(source._jdf.inputFiles())
+    paths = sequences.unsafeWrapArray(source._jdf.inputFiles())
     texts = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    # Spark would work through a local table of paths on the driver.
+    tasks = paths.length() // _PATHS_PER_TASK + 1
+    listing = spark._jsc.sc().parallelize(paths, tasks, texts.clsTag())
     uris = DataFrame(spark._jsparkSession.createDataset(listing, texts).toDF(), spark)
     return uris.select(name_below(spark, folder, "value").alias("file_name"))
 

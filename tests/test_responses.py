@@ -13,6 +13,7 @@ from placeloom.plans.spec import Country, Spec
 from placeloom.sources import responses as source
 from placeloom.sources.documents import bindings_of
 from placeloom.sources.responses import read_response_files, scan_bindings
+from placeloom.sources.tables import read_table
 from tests.helpers import RUN_TIME, assert_rows, csv_rows, frame, part_files, rows_of
 
 SPEC = Spec(Country("Q1", "cs"), (presets.ID, presets.POSITION, presets.POPULATION))
@@ -134,6 +135,19 @@ def test_folders_tell_run_region_and_order(spark, tmp_path):
     )
 
 
+def test_many_runs_share_folders_and_are_still_replaced_one_by_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("placeloom.jobs.load.MAX_RUN_FOLDERS", 2)
+    store, stored = tmp_path / "store", {}
+    for number, runs in enumerate([[0, 1], range(1, 9), [3]], start=1):
+        folder = save(tmp_path / f"in{number}", {f"run={run}/{number}.json": "{}" for run in runs})
+        loaded = load_responses(spark, folder, str(store))
+        stored |= {run: (run, number, "{}") for run in runs}
+        for table in (loaded, read_table(spark, str(store), "query_responses")):
+            assert_rows(table.select("run_id", "response_id", "body_text"), stored.values())
+            assert table.columns == loaded.columns
+    assert len(list((store / "query_responses.parquet").glob("*=*"))) == 2
+
+
 @pytest.mark.parametrize("top", ["region_answers", "run-2025"])
 def test_the_top_folder_s_name_does_not_hide_the_folders_inside(spark, tmp_path, top):
     folder = save(tmp_path / top, {"run=1/region=Q1/10.json": body(), "run=2/20.json": body()})
