@@ -5,12 +5,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from placeloom.functions.columns import quoted
-from placeloom.storage.sizing import Measured
+from placeloom.storage.sizing import KeyLoad, Measured
 
 MAX_INLINED_VALUES = 256
 
+_PART = "_part"
+
 
 def _forget_partitioning(frame: DataFrame, key: str) -> DataFrame:
     """Leave every value as it is, but keep Spark from reusing a partitioning by ``key``."""
@@ -37,14 +40,50 @@ def skew_join(
     return _forget_partitioning(joined, key)
 
 
-def prefilter(rows: DataFrame, column: str, wanted: Measured) -> DataFrame:
+def _cut_hot_keys(
+    rows: DataFrame, table: DataFrame, key: str, load: KeyLoad
+) -> tuple[DataFrame, DataFrame]:
+    """Put each row into one ``_part`` of its key, and the table's rows into all of them."""
+    value, known = F.col(quoted(key)), {it: n for it, n in load.parts.items() if it is not None}
+    parts = F.when(value.isNull(), load.parts.get(None, 1))
+    if known:
+        hot = F.lit(list(known)).cast(ArrayType(rows.schema[key].dataType))
+        parts_of = F.map_from_arrays(hot, F.lit(list(known.values())))
+        parts = parts.when(value.isin(*known), parts_of[value])
+    parts = parts.otherwise(1)
+    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
+    return (
+        rows.withColumn(_PART, F.pmod(F.xxhash64(*hashable), parts).cast("int")),
+        table.withColumn(_PART, F.explode(F.sequence(F.lit(0), parts - 1))),
+    )
+
+
+def even_join(rows: DataFrame, table: DataFrame, key: str, load: KeyLoad, how: str) -> DataFrame:
+    """Join in tasks that each get a bounded number of the ``rows``, whose keys have this ``load``.
+
+    Unless a key is hot, the result stays partitioned by it, and is grouped without another shuffle.
+    ``how`` is ``inner`` or ``left``; Spark would move a semi join below the repartitioning.
+    """
+    keys = [key]
+    if load.parts:
+        (rows, table), keys = _cut_hot_keys(rows, table, key, load), [key, _PART]
+    return rows.repartition(load.tasks, *keys).join(table, keys, how).drop(_PART)
+
+
+def prefilter(
+    rows: DataFrame, column: str, wanted: Measured, load: KeyLoad | None = None
+) -> DataFrame:
     """Keep the rows whose ``column`` is among the ``wanted`` values, as near the scan as can be.
 
     Few values are broadcast. For more, Spark's runtime filter thins a large table out before the
-    join shuffles it.
+    join shuffles it. Given the rows' ``load``, that is an ``even_join`` and needs distinct values.
     """
     values = wanted.reduced(lambda frame: frame.toDF(column))
-    return skew_join(rows, values, column, "left_semi").select(*map(quoted, rows.columns))
+    if load:
+        kept = even_join(rows, values.frame, column, load, "inner")
+    else:
+        kept = skew_join(rows, values, column, "left_semi")
+    return kept.select(*map(quoted, rows.columns))
 
 
 class ValueLists:

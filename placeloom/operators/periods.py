@@ -4,7 +4,7 @@ A period includes the integer ``_since`` and ends just before ``_until``. What i
 to the caller: microseconds for a whole history, or the numbers of a few chosen dates.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -17,7 +17,7 @@ from placeloom.operators.ordering import ROW_NO, keep_first, number_rows
 from placeloom.operators.ranges import POSITION, with_next
 from placeloom.operators.traversal import FEW_JUMPS, MAX_JUMP_GROWTH, doubled_count, save_pass
 from placeloom.storage.scratch import materialize
-from placeloom.storage.sizing import Measured, save_measured
+from placeloom.storage.sizing import Measured
 
 PERIOD = SINCE, UNTIL = "_since", "_until"
 
@@ -39,23 +39,33 @@ class Clock:
         return rows.selectExpr("*", f"{self.start}L AS {SINCE}", f"{self.end}L AS {UNTIL}")
 
 
-def with_periods(base: DataFrame, edits: DataFrame, keys: Sequence[str], clock: Clock) -> DataFrame:
-    """The ``state`` of each key over time, from its state in ``base`` and the edits that set it.
+def with_periods(
+    base: DataFrame,
+    edits: DataFrame,
+    keys: Sequence[str],
+    clock: Clock,
+    keep: Callable[[DataFrame], DataFrame],
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """The ``state`` of each key over time, from its least in ``base`` and the edits that set it.
 
     The last edit of a tick, by ``changed_at`` and ``change_id``, decides. An edited key's periods
-    cover all time, with null as its first state if ``base`` has none. Unedited rows stay as they
-    are, and are not shuffled while the edits can be broadcast.
+    cover all time, with null as its first state if ``base`` has none. ``keep`` picks the wanted
+    rows by their keys. The base is shuffled once, and then stored for any number of readers.
     """
     timed = edits.withColumn(SINCE, clock.tick).where(F.col(SINCE) < clock.end)
-    deciding = keep_first(timed, [*keys, SINCE], [F.desc("changed_at"), F.desc("change_id")])
-    events = save_measured(deciding.select(*keys, "state", SINCE), materialize)
-    edited = events.reduced(lambda rows: rows.select(*keys))
-    before = skew_join(base, edited, keys, "left_semi")
-    known = before.unionByName(edited.frame, allowMissingColumns=True)
-    first = clock.always(known.groupBy(*keys).agg(F.min("state").alias("state"))).drop(UNTIL)
-    chained = with_next(first.unionByName(events.frame), keys, SINCE, UNTIL, _STRETCH_BITS)
+    deciding = keep_first(keep(timed), [*keys, SINCE], [F.desc("changed_at"), F.desc("change_id")])
+    events = materialize(deciding.select(*keys, "state", SINCE))
+    edited = events.selectExpr(*keys, "NULL AS state", "true AS is_edited")
+    mentions = keep(base.selectExpr(*keys, "state", "false AS is_edited").union(edited))
+    picks = F.min("state").alias("state"), F.bool_or("is_edited").alias("is_edited")
+    initial = materialize(mentions.groupBy(*keys).agg(*picks), ["is_edited", *partition_by])
+    first, lasting = (
+        clock.always(initial.where(it).drop("is_edited")) for it in ("is_edited", "NOT is_edited")
+    )
+    chained = with_next(first.drop(UNTIL).unionByName(events), keys, SINCE, UNTIL, _STRETCH_BITS)
     changing = materialize(chained.withColumn(UNTIL, F.coalesce(UNTIL, F.lit(clock.end))))
-    return changing.unionByName(clock.always(skew_join(base, edited, keys, "left_anti")))
+    return changing.unionByName(lasting)
 
 
 def join_while(
@@ -119,6 +129,33 @@ def spread_while(edges: DataFrame, seeds: DataFrame, clock: Clock) -> Measured:
     return state.reduced(lambda rows: rows.where("NOT is_jump").drop("is_jump"))
 
 
+def smallest_between_borders(rows: DataFrame, key: str) -> DataFrame:
+    """Per key and period between two neighbouring borders: the minimum of every other column.
+
+    A key's rows meet in one task and are each cut at all its borders, so they must be few.
+    """
+    others = [name for name in rows.columns if name not in (key, *PERIOD)]
+    periods = F.collect_list(F.array(*PERIOD)).over(Window.partitionBy(key))
+    ticked = rows.withColumn("_ticks", F.sort_array(F.array_distinct(F.flatten(periods))))
+    covered = f"array_position(_ticks, {SINCE}), array_position(_ticks, {UNTIL}) - 1"
+    cut = ticked.selectExpr("*", f"explode(sequence({covered})) AS _end").withColumns(
+        {SINCE: F.expr("_ticks[_end - 1]"), UNTIL: F.expr("_ticks[_end]")}
+    )
+    return cut.groupBy(key, *PERIOD).agg(*[F.min(quoted(name)).alias(name) for name in others])
+
+
+def merge_periods(states: DataFrame, key: str) -> DataFrame:
+    """What ``as_versions`` returns, from the disjoint periods of keys that each have few."""
+    values = [quoted(name) for name in states.columns if name not in PERIOD]
+    in_order = Window.partitionBy(key).orderBy(SINCE)
+    opening, closing = (F.struct(F.col(border).alias("_tick"), *values) for border in PERIOD)
+    marked = states.withColumn("_is_new", ~F.lag(closing).over(in_order).eqNullSafe(opening))
+    numbered = marked.withColumn("version_no", F.sum(F.col("_is_new").cast("int")).over(in_order))
+    return numbered.groupBy(*values, "version_no").agg(
+        F.min(SINCE).alias(SINCE), F.max(UNTIL).alias(UNTIL)
+    )
+
+
 def to_positions(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Restate periods so that each key's consecutive borders are consecutive positions.
 

@@ -53,8 +53,13 @@ def over_ranges(
     return covered.groupBy("start", "end").agg(*results)
 
 
-def smallest_at_positions(rows: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    """Per key and ``_position``: the minimum of every other column among the rows that cover it."""
+def smallest_at_positions(
+    rows: DataFrame, keys: Sequence[str], start: str, end: str, in_place: bool = False
+) -> DataFrame:
+    """Per key and ``_position``: the minimum of every other column among the rows that cover it.
+
+    Rows that are partitioned by keys of like length can be unfolded ``in_place``, unshuffled.
+    """
     minima = _each(F.min, [name for name in rows.columns if name not in (*keys, start, end)])
     blocks = _tiled(rows, start, end).groupBy(*keys, *_BLOCK).agg(*minima)
     spans = blocks.selectExpr(
@@ -64,9 +69,8 @@ def smallest_at_positions(rows: DataFrame, keys: Sequence[str], start: str, end:
     touched = f"_first DIV {size}, _last DIV {size}"
     chunks = spans.selectExpr("*", f"explode(sequence({touched})) AS _chunk")
     inside = f"greatest(_first, _chunk * {size}), least(_last, (_chunk + 1) * {size} - 1)"
-    unfolded = chunks.repartition(*keys, "_chunk").selectExpr(
-        "*", f"explode(sequence({inside})) AS {POSITION}"
-    )
+    placed = chunks if in_place else chunks.repartition(*keys, "_chunk")
+    unfolded = placed.selectExpr("*", f"explode(sequence({inside})) AS {POSITION}")
     return unfolded.groupBy(*keys, "_chunk", POSITION).agg(*minima).drop("_chunk")
 
 

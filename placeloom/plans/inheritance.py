@@ -5,7 +5,7 @@ places that contain something. Its result has one row per link target ``(p, o)``
 entities themselves need a single join however deep the hierarchies are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -181,6 +181,24 @@ def inherited_values(marks: DataFrame, spec: Spec, carried: Sequence[str] = ())
     return marks.groupBy(link.alias("p"), F.col("node").alias("o"), *carried).agg(*picks)
 
 
+def inherit(
+    triples: DataFrame, spec: Spec, inherited: Measured | DataFrame, join: Callable = skew_join
+) -> DataFrame:
+    """Every link over which an entity inherits, joined to the ``inherited_values`` of its target.
+
+    Classes are few and have very many instances, so they are broadcast even if units cannot be.
+    """
+    links, target = inheriting_links(spec), ["p", "o"]
+    if isinstance(inherited, Measured):
+        if inherited.is_small:
+            return join(facts(triples, *links), inherited, target)
+        inherited = inherited.frame
+    is_class, heirs = F.col("p") == INSTANCE_OF, facts(triples, *links)
+    of_classes = save_measured(inherited.where(is_class), materialize)
+    placed = join(heirs.where(~is_class), inherited.where(~is_class), target)
+    return join(heirs.where(is_class), of_classes, target).unionByName(placed)
+
+
 def _hierarchy_facts(triples: DataFrame, spec: Spec) -> DataFrame:
     """At least the facts that shape the hierarchies or name the country, cheap to read by property.
 

@@ -7,8 +7,9 @@ edits, not their product, and an entity with very many edits is spread over task
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from placeloom.operators.periods import (
     Clock,
     as_versions,
     join_while,
+    merge_periods,
+    smallest_between_borders,
     spread_while,
     to_positions,
     with_periods,
@@ -46,10 +49,12 @@ from placeloom.plans.spec import Spec
 from placeloom.session import run_together
 from placeloom.sources.tables import FACT, Graph
 from placeloom.storage.scratch import materialize
-from placeloom.storage.sizing import Measured, save_measured
+from placeloom.storage.sizing import KeyLoad, Measured, key_load, save_measured
 from placeloom.vocabulary import COUNTRY, INSTANCE_OF
 
 VERSION_COLUMNS = ("version_no", "valid_from", "valid_to")
+# An entity with up to this many pieces of evidence that begin or end is settled in one task.
+FEW_PERIODS = 64
 
 # Microseconds beyond every timestamp, in either direction.
 _ETERNITY = 2**63 - 1
@@ -78,28 +83,34 @@ def _concerned(history: History, spec: Spec) -> Measured:
     return save_measured(found.dropna().groupBy("s").agg(F.max("is_member").alias("is_member")))
 
 
-def _dated_graph(history: History, spec: Spec, concerned: Measured, clock: Clock) -> Graph:
-    """What the spec reads about the concerned entities, with periods. Labels may be null."""
-    entities = concerned.reduced(lambda rows: rows.select("s"))
+def _subject_load(history: History, spec: Spec) -> KeyLoad:
+    """How the facts that the spec reads, and all edits, fall to their entities."""
+    stated = history.graph.triples.select(*FACT).union(history.changes.select(*FACT))
+    subjects = facts(stated, *properties_read(spec)).select("s")
+    return key_load(subjects.union(history.label_changes.select("id")))
+
 
-    def read_facts(rows: DataFrame) -> DataFrame:
-        return prefilter(facts(rows, *properties_read(spec)), "s", entities)
+def _dated_graph(
+    history: History, spec: Spec, concerned: Measured, load: KeyLoad | None, clock: Clock
+) -> Graph:
+    """What the spec reads about the concerned entities, with periods. Labels may be null."""
+    keep = partial(prefilter, wanted=concerned.reduced(lambda rows: rows.select("s")), load=load)
 
     def read_labels(rows: DataFrame) -> DataFrame:
         shown = rows.where(F.col("lang").isin(*languages_read(spec)))
-        return prefilter(shown, "id", entities).withColumn("state", F.expr("nullif(label, '')"))
+        return shown.withColumn("state", F.expr("nullif(label, '')"))
 
     def dated_facts() -> DataFrame:
-        stated = materialize(read_facts(history.graph.triples), partition_by=["p"])
-        base = stated.withColumn("state", F.lit(True))
-        edits = read_facts(real_edits(history.changes))
+        base = facts(history.graph.triples, *properties_read(spec)).withColumn("state", F.lit(True))
+        edits = facts(real_edits(history.changes), *properties_read(spec))
         flips = edits.withColumn("state", F.expr("change_kind = 'add'"))
-        return with_periods(base, flips, FACT, clock).where("state").drop("state")
+        dated = with_periods(base, flips, FACT, clock, partial(keep, column="s"), ["p"])
+        return dated.where("state").drop("state")
 
     def dated_labels() -> DataFrame:
-        base = materialize(read_labels(history.graph.labels).drop("label"))
-        edits = read_labels(real_renames(history.label_changes))
-        return with_periods(base, edits, ["id", "lang"], clock).withColumnRenamed("state", "label")
+        base, edits = map(read_labels, (history.graph.labels, real_renames(history.label_changes)))
+        dated = with_periods(base, edits, ["id", "lang"], clock, partial(keep, column="id"))
+        return dated.withColumnRenamed("state", "label")
 
     return Graph(*run_together(history.changes.sparkSession, dated_facts, dated_labels))
 
@@ -124,10 +135,30 @@ def _dated_seeds(graph: Graph, spec: Spec, clock: Clock) -> DataFrame:
     return named.unionByName(inheritance.region_seeds(regions.withColumnRenamed("s", "region_id")))
 
 
-def _dated_evidence(history: History, spec: Spec, clock: Clock) -> DataFrame:
-    """The evidence about each entity ``s`` of the country, as one row per period."""
+@dataclass(frozen=True)
+class _Evidence:
+    """What each fact, label and inherited value says about an entity ``s``, and for how long."""
+
+    rows: DataFrame
+    members: Measured
+    load: KeyLoad | None
+
+    @property
+    def is_by_entity(self) -> bool:
+        """Whether ``least`` leaves all rows of an entity in one partition."""
+        return self.load is not None and not self.load.parts
+
+    def least(self) -> DataFrame:
+        """The evidence about each of the members, as one row per period."""
+        picks = [F.min(it).alias(it) for it in self.rows.columns if it not in ("s", *PERIOD)]
+        return prefilter(self.rows, "s", self.members, self.load).groupBy("s", *PERIOD).agg(*picks)
+
+
+def _dated_evidence(history: History, spec: Spec, clock: Clock) -> _Evidence:
+    """The evidence about at least the entities that ever belong to the country."""
     concerned = _concerned(history, spec)
-    graph = _dated_graph(history, spec, concerned, clock)
+    load = None if concerned.is_small else _subject_load(history, spec)
+    graph = _dated_graph(history, spec, concerned, load, clock)
     links = facts(graph.triples, *inheritance.containment_links(spec))
     inner = skew_join(links, parents_in(links).toDF("p", "s"), ["p", "s"], "left_semi")
     edges = inheritance.class_edges(graph.triples, spec).unionByName(inner)
@@ -135,11 +166,22 @@ def _dated_evidence(history: History, spec: Spec, clock: Clock) -> DataFrame:
     inherited = marks.widened(len(inheritance.slots(spec))).reduced(
         lambda rows: inheritance.inherited_values(rows, spec, PERIOD)
     )
-    heirs = facts(graph.triples, *inheritance.inheriting_links(spec))
-    evidence = gather_evidence(graph, spec, join_while(heirs, inherited, ["p", "o"]), PERIOD)
+    from_above = inheritance.inherit(graph.triples, spec, inherited, join_while)
     members = concerned.reduced(lambda rows: rows.where("is_member").select("s"))
-    picks = [F.min(name).alias(name) for name in evidence.columns if name not in ("s", *PERIOD)]
-    return prefilter(evidence, "s", members).groupBy("s", *PERIOD).agg(*picks)
+    return _Evidence(gather_evidence(graph, spec, from_above, PERIOD), members, load)
+
+
+def _few_versions(evidence: _Evidence, spec: Spec) -> DataFrame:
+    """The versions of entities that seldom change, found in the task that holds their evidence."""
+    states = finish_records(smallest_between_borders(evidence.least(), "s"), spec, PERIOD)
+    return merge_periods(states.drop(NAME), ENTITY)
+
+
+def _many_versions(evidence: _Evidence, spec: Spec) -> DataFrame:
+    """The versions of entities that change any number of times, each spread over many tasks."""
+    placed, calendar = to_positions(materialize(evidence.least()), "s")
+    states = finish_records(smallest_at_positions(placed, ["s"], *PERIOD), spec, [POSITION])
+    return as_versions(states.drop(NAME), ENTITY, calendar)
 
 
 def record_versions(history: History, spec: Spec) -> DataFrame:
@@ -151,9 +193,14 @@ def record_versions(history: History, spec: Spec) -> DataFrame:
     """
     spec.reserve_columns(VERSION_COLUMNS)
     clock = Clock(F.unix_micros("changed_at"), -_ETERNITY, _ETERNITY)
-    evidence, calendar = to_positions(materialize(_dated_evidence(history, spec, clock)), "s")
-    states = finish_records(smallest_at_positions(evidence, ["s"], *PERIOD), spec, [POSITION])
-    return as_versions(states.drop(NAME), ENTITY, calendar).select(
+    evidence = _dated_evidence(history, spec, clock)
+    passing = evidence.rows.where((F.col(SINCE) > clock.start) | (F.col(UNTIL) < clock.end))
+    busy = save_measured(passing.groupBy("s").count().where(f"count > {FEW_PERIODS}").select("s"))
+    calm = skew_join(evidence.rows, busy, "s", "left_anti") if busy.rows else evidence.rows
+    versions = _few_versions(replace(evidence, rows=calm), spec)
+    if busy.rows:
+        versions = versions.unionByName(_many_versions(_Evidence(evidence.rows, busy, None), spec))
+    return versions.select(
         ENTITY,
         "version_no",
         F.timestamp_micros(F.nullif(SINCE, F.lit(clock.start))).alias("valid_from"),
@@ -172,8 +219,10 @@ def records_by_day(history: History, spec: Spec, days: Sequence[date]) -> DataFr
     made = F.unix_seconds("changed_at")
     passed = F.filter(F.lit(midnights).cast("array<bigint>"), lambda midnight: midnight <= made)
     clock = Clock((F.size(passed) + 1).cast("bigint"), 0, len(days) + 1)
+    evidence = _dated_evidence(history, spec, clock)
     # The unedited graph has tick 0, which is none of the days.
-    evidence = _dated_evidence(history, spec, clock).withColumn(SINCE, F.greatest(SINCE, F.lit(1)))
-    states = finish_records(smallest_at_positions(evidence, ["s"], *PERIOD), spec, [POSITION])
+    dated = evidence.least().withColumn(SINCE, F.greatest(SINCE, F.lit(1)))
+    daily = smallest_at_positions(dated, ["s"], *PERIOD, in_place=evidence.is_by_entity)
+    states = finish_records(daily, spec, [POSITION])
     day = F.element_at(F.lit(days).cast("array<date>"), F.col(POSITION).cast("int"))
     return states.withColumn(EXPORT_DATE, day).drop(POSITION)

@@ -1,5 +1,6 @@
 """Measure frames, so that broadcasts rest on known sizes instead of estimates."""
 
+import math
 import queue
 import re
 import threading
@@ -12,9 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from placeloom.functions.columns import quoted
+from placeloom.session import shuffle_partitions
 from placeloom.storage.scratch import checkpoint
 
 OBSERVATION_WAIT_SECONDS = 30
+# How many rows a task that sorts or aggregates should get.
+ROWS_PER_TASK = 400_000
+# A shuffle into more partitions than this makes each of its writers buffer all its rows, so tasks
+# may take some times their due before that number is passed.
+_UNBUFFERED_PARTITIONS = 200
+_MAX_OVERLOAD = 8
+_SAMPLED_PER_TASK = 400
+# The parts of a hot key are smaller than a task, since several may fall into the same one.
+_PARTS_PER_TASK = 4
 _BYTES_PER_SLOT = 8
 # Spark compares its threshold with the size of compressed files; sizes here are those in memory.
 _COMPRESSION_RATIO = 4
@@ -27,6 +38,46 @@ def broadcast_limit(spark: SparkSession) -> int:
     return _COMPRESSION_RATIO * int(amount) * 1024 ** " kmgtp".index(unit or " ")
 
 
+def fits_one_task(rows: int) -> bool:
+    """Whether so few rows may be left to adaptive execution, however it merges partitions."""
+    return rows <= ROWS_PER_TASK
+
+
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """How many tasks occupy the cluster, and each hold a bounded number of the rows.
+
+    Adaptive execution goes by compressed bytes, of which short rows take ten times more in memory.
+    """
+    due = math.ceil(rows / ROWS_PER_TASK)
+    cores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return max(cores, min(due, _UNBUFFERED_PARTITIONS), math.ceil(due / _MAX_OVERLOAD))
+
+
+@dataclass(frozen=True)
+class KeyLoad:
+    """The ``tasks`` that a table needs, and into how many ``parts`` to cut each of its hot keys."""
+
+    tasks: int
+    parts: Mapping[Any, int]
+
+
+def key_load(keys: DataFrame) -> KeyLoad:
+    """Estimate the load from a sample of a table's key column. It places rows, and selects none.
+
+    A key is hot if it alone fills a task, so few of them reach the driver.
+    """
+    fraction = min(_SAMPLED_PER_TASK / ROWS_PER_TASK, 1.0)
+    sampled = keys.toDF("key").sample(fraction, seed=0)
+    counts = sampled.groupBy("key").agg((F.count("*") / fraction).alias("rows"))
+    if_hot = F.when(F.col("rows") > ROWS_PER_TASK, F.struct("key", "rows"))
+    total, hot = counts.agg(F.zeroifnull(F.sum("rows")), F.collect_list(if_hot)).first()
+    # A join would not keep to fewer partitions than the session gives a shuffle.
+    tasks = max(tasks_for(keys.sparkSession, total), shuffle_partitions(keys.sparkSession))
+    share = max(total / tasks, ROWS_PER_TASK)
+    parts = {key: math.ceil(_PARTS_PER_TASK * rows / share) for key, rows in hot if rows > share}
+    return KeyLoad(tasks, parts)
+
+
 @dataclass(frozen=True)
 class Measured:
     """A frame with upper bounds of its rows and bytes, and any further aggregates asked for."""
