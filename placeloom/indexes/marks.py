@@ -51,7 +51,7 @@ class StoredMarks:
     def create(self, edges: DataFrame, seeds: DataFrame, tag: str) -> None:
         """Traverse a whole graph, unless that was done before."""
         if tag not in self.table.tags():
-            self.table.replace(reach(edges, seeds, self._preference), tag)
+            self.table.replace(materialize(reach(edges, seeds, self._preference)), tag)
 
     def update(self, region: Keys, edges: DataFrame, seeds: DataFrame, tag: str) -> DataFrame:
         """Derive the marks of a region anew, and return each ``node`` whose marks differ now.

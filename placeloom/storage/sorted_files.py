@@ -22,7 +22,7 @@ from placeloom.operators.joins import prefilter
 from placeloom.operators.ordering import ROW_NO, number_rows
 from placeloom.storage.commits import read_parquet
 from placeloom.storage.files import child, list_names, read_text, write_text
-from placeloom.storage.sizing import Measured, save_measured
+from placeloom.storage.sizing import Measured, fits_one_task, save_measured, tasks_for
 
 PAGE_ROWS = 128
 ROW_GROUP_BYTES = 8 << 20
@@ -75,11 +75,14 @@ def key_span(key: str) -> dict[str, str]:
     return {"first": f"min({quoted(key)})", "last": f"max({quoted(key)})"}
 
 
-def write_sorted(rows: DataFrame | Measured, order: Sequence[str], folder: str) -> None:
+def write_sorted(
+    rows: DataFrame | Measured, order: Sequence[str], folder: str, at_most: int
+) -> None:
     """Write one row for each combination of the ``order`` columns, of which the first is the key.
 
     The further columns spread a key with very many rows over several tasks and files. Rows that
     come measured, by ``key_span``, must already differ in them, and if few are not shuffled.
+    ``at_most`` bounds the number of rows, and so decides how many tasks sort them.
     """
     key, columns = order[0], list(map(quoted, order))
     options = {
@@ -98,7 +101,9 @@ def write_sorted(rows: DataFrame | Measured, order: Sequence[str], folder: str)
         in_order = frame.coalesce(1).sortWithinPartitions(*columns)
     else:
         # Partitioned by range first, the rows need only one shuffle for both steps.
-        in_order = frame.repartitionByRange(*columns).dropDuplicates(list(order)).orderBy(*columns)
+        tasks = [] if fits_one_task(at_most) else [tasks_for(frame.sparkSession, at_most)]
+        ranges = frame.repartitionByRange(*tasks, *columns)
+        in_order = ranges.dropDuplicates(list(order)).orderBy(*columns)
     in_order.write.options(**options).parquet(folder)
 
     spark = frame.sparkSession

@@ -115,13 +115,19 @@ class SortedTable:
             *[values.get(it.name, F.lit(None)).cast(it.dataType).alias(it.name) for it in layout]
         )
 
-    def _commit(self, run: DataFrame | Measured, tag: str | None, replaces_from: int) -> None:
-        write = partial(write_sorted, run, self._identity)
+    def _commit(
+        self, run: DataFrame | Measured, at_most: int, tag: str | None, replaces_from: int
+    ) -> None:
+        write = partial(write_sorted, run, self._identity, at_most=at_most)
         self._folder.commit(tag or uuid.uuid4().hex[:8], write, str(replaces_from))
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Make ``rows`` the whole content. They may repeat, and columns they lack are null."""
-        self._commit(self._as_run(rows), tag, replaces_from=1)
+        """Make ``rows`` the whole content. They may repeat, and columns they lack are null.
+
+        They are counted first, so they should be cheap to compute again.
+        """
+        if tag not in self.tags():
+            self._commit(self._as_run(rows), rows.count(), tag, replaces_from=1)
 
     def merge(self, changes: DataFrame, tag: str | None = None) -> None:
         """Upsert rows of distinct identity; those with a true ``_deleted`` column delete theirs.
@@ -131,7 +137,7 @@ class SortedTable:
         if tag not in self.tags():
             run = save_measured(self._as_run(changes), **key_span(self._identity[0]))
             if tag or run.rows:
-                self._commit(run, tag, self._next_version())
+                self._commit(run, run.rows, tag, self._next_version())
                 self._compact()
 
     def exchange(self, stored: DataFrame, fresh: DataFrame, tag: str | None = None) -> None:
@@ -147,5 +153,5 @@ class SortedTable:
                 rows = keep_first(self._files(runs[start:]).read(), self._identity, [F.desc(_RUN)])
                 # A deletion must stay for as long as an older run may hold its row.
                 needed = rows if start else rows.where(f"NOT {DELETED}")
-                self._commit(needed, None, runs[start].version)
+                self._commit(needed, sum(sizes[start:]), None, runs[start].version)
                 return

@@ -61,7 +61,7 @@ class LiveExport:
 
         def extract() -> None:
             if not self._records.tags():
-                self._records.replace(country_records(self._graph, spec)[0], INITIAL)
+                self._records.replace(materialize(country_records(self._graph, spec)[0]), INITIAL)
 
         run_together(
             self._spark,

@@ -65,3 +65,11 @@ def test_a_timeline_shuffles_each_fact_about_twice(spark, towns):
     assert sorted(found, key=str) == [(1, None)] * TOWNS + [(2, 7)] * 10
     assert work.rows_shuffled < 2.5 * FACTS
     assert work.largest_shuffle_read < FULL_TASK
+
+
+def test_facts_that_follow_a_stream_are_stored_in_bounded_tasks(spark, towns, tmp_path):
+    stored = LinkedFacts(spark, str(tmp_path), ["P281"])
+    with work_of(spark) as work:
+        stored.create(towns.triples, "initial")
+    assert stored.to(Keys(frame(spark, [("10",)], "o string")), ["P281"]).count() == TOWNS
+    assert work.largest_shuffle_read < FULL_TASK
