@@ -22,6 +22,7 @@ from placeloom.plans.hierarchy import regions, settlements, units, units_above
 from placeloom.plans.spec import Spec
 from placeloom.session import run_together
 from placeloom.sources.tables import Graph
+from placeloom.storage.scratch import materialize
 
 LINK_PROPERTIES = (
     v.COUNTRY,
@@ -124,11 +125,14 @@ def screen_links(triples: DataFrame, proposed: DataFrame, links: Sequence[str])
     labels, so their cost does not depend on how deep the two ends lie.
     """
     ends = {name: F.concat_ws(" ", "p", name) for name in ("s", "o")}
-    labels = label_hierarchy(facts(triples, *links).withColumns(ends))
+    edges = facts(triples, *links).withColumns(ends)
     asked = facts(proposed, *links).selectExpr("*", "s AS entity_id", "o AS parent_id")
     both_ways = asked.withColumns(ends).selectExpr(
         "p AS property", "entity_id", "parent_id", "stack(2, s, o, true, o, s, false) AS (s, o, up)"
     )
+    # A path between two proposed ends leaves only nodes that it starts at or has entered.
+    on_paths = edges.selectExpr("o AS s").union(both_ways.select("s")).distinct()
+    labels = label_hierarchy(materialize(skew_join(edges, on_paths, "s", "left_semi")))
     return labels.with_reach(both_ways).groupBy("property", "entity_id", "parent_id").agg(
         F.expr("bool_or(reaches AND up) AS is_implied"),
         F.expr("bool_or(reaches AND NOT up) AS closes_cycle"),

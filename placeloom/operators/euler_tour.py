@@ -30,11 +30,19 @@ def _double(rows: DataFrame, step: Callable[[Measured], DataFrame]) -> Measured:
         rows = step(state)
 
 
+def _with_jump_ends(rows: DataFrame, ends: Measured) -> DataFrame:
+    """Join each row to the end of its ``jump``. Those without one would all meet in one task."""
+    if ends.is_small:
+        return skew_join(rows, ends, "jump", "left")
+    jumping = skew_join(rows.where("jump IS NOT NULL"), ends, "jump", "left")
+    return jumping.unionByName(rows.where("jump IS NULL"), allowMissingColumns=True)
+
+
 def _add_sizes_below(state: Measured) -> DataFrame:
     """``size`` counts the nodes less than one jump below, so that of a jump's start is the rest."""
     rows = state.frame
     onward = state.reduced(lambda nodes: nodes.selectExpr("node AS jump", "jump AS further"))
-    own = skew_join(rows, onward, "jump", "left").selectExpr("node", "further AS jump", "size")
+    own = _with_jump_ends(rows, onward).selectExpr("node", "further AS jump", "size")
     handed_up = rows.where("jump IS NOT NULL").selectExpr("jump", "NULL", "size")
     totals = F.max("jump").alias("jump"), F.sum("size").alias("size")
     return own.union(handed_up).groupBy("node").agg(*totals)
@@ -45,7 +53,7 @@ def _add_steps_above(state: Measured) -> DataFrame:
     above = state.reduced(
         lambda nodes: nodes.selectExpr("node AS jump", "struct(jump, enter, to_fork) AS above")
     )
-    return skew_join(state.frame, above, "jump", "left").selectExpr(
+    return _with_jump_ends(state.frame, above).selectExpr(
         "* EXCEPT (jump, enter, to_fork, above)",
         "above.jump",
         "enter + coalesce(above.enter, 0) AS enter",

@@ -73,3 +73,11 @@ def test_facts_that_follow_a_stream_are_stored_in_bounded_tasks(spark, towns, tm
         stored.create(towns.triples, "initial")
     assert stored.to(Keys(frame(spark, [("10",)], "o string")), ["P281"]).count() == TOWNS
     assert work.largest_shuffle_read < FULL_TASK
+
+
+def test_screening_links_does_not_label_places_that_no_path_can_pass(spark, towns):
+    proposed = frame(spark, [("T1", "P131", "R"), ("R", "P131", "T2")], "triples")
+    with work_of(spark) as work:
+        found = rows_of(screen_links(towns.triples, proposed, ["P131"]))
+    assert sorted(found) == [("P131", "R", "T2", False, True), ("P131", "T1", "R", True, False)]
+    assert work.rows_shuffled + work.rows_written < 2 * TOWNS
