@@ -55,11 +55,14 @@ class ExportArchive:
         """The archived records."""
         return read_if_present(self._spark, self._folder, _TABLE)
 
-    def add(self, records: DataFrame) -> DataFrame:
-        """Store and read back whole exports, each in place of the one with its country and date."""
+    def add(self, records: DataFrame, shuffle: bool = True) -> DataFrame:
+        """Store and read back whole exports, each in place of the one with its country and date.
+
+        Without a ``shuffle``, each partition of the records adds one file to each of its exports.
+        """
         folder = F.concat_ws("_", F.url_encode("iso_code"), EXPORT_DATE).alias(_FOLDER)
         rows = records.select(*StructType.fromDDL(SCHEMAS[_TABLE]).names, folder)
-        gathered = gather(rows, [_FOLDER])
+        gathered = gather(rows, [_FOLDER]) if shuffle else rows
         written = replace_output(gathered, self._path, "parquet", [_FOLDER], keep_others=True)
         exports = [unquote(name.removeprefix(f"{_FOLDER}=")) for name in written]
         return read_like(rows, self._path).where(F.col(_FOLDER).isin(exports)).drop(_FOLDER)
@@ -144,7 +147,7 @@ def backfill(
     any export that it had, and does not stop the others.
     """
     layout = _archive_layout(spec)
-    exports = archive.add(records_by_day(history, spec, days).select(*layout))
+    exports = archive.add(records_by_day(history, spec, days).select(*layout), shuffle=False)
     counts = dict.fromkeys(sorted(days), 0) | dict(exports.groupBy(EXPORT_DATE).count().collect())
     for day in [day for day, rows in counts.items() if not rows]:
         log.warning("no entity of %s meets the spec on %s", spec.country.id, day)

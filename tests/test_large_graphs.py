@@ -81,3 +81,13 @@ def test_screening_links_does_not_label_places_that_no_path_can_pass(spark, town
         found = rows_of(screen_links(towns.triples, proposed, ["P131"]))
     assert sorted(found) == [("P131", "R", "T2", False, True), ("P131", "T1", "R", True, False)]
     assert work.rows_shuffled + work.rows_written < 2 * TOWNS
+
+
+def test_a_backfill_does_not_shuffle_the_records_of_its_days(spark, towns, tmp_path):
+    history = History(towns, counted(spark, 10), frame(spark, [], "label_changes"))
+    days = [date(2025, 6, day) for day in range(1, 13)]
+    archive = ExportArchive(spark, str(tmp_path))
+    with work_of(spark) as work:
+        assert backfill(history, CZECHIA, days, archive) == dict.fromkeys(days, TOWNS)
+    assert archive.read().where("population = 7").count() == 2 * 10
+    assert work.rows_shuffled < 2.5 * FACTS
