@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeloom.functions.columns import quoted
-from placeloom.operators.joins import keep_values, prefilter, skew_join
+from placeloom.operators.joins import even_join, keep_values, prefilter, skew_join
 from placeloom.operators.ordering import ROW_NO, number_rows
 from placeloom.sources.tables import FACT, literal_rows
 from placeloom.storage.files import child
 from placeloom.storage.scratch import materialize
-from placeloom.storage.sizing import Measured, measure, save_measured
+from placeloom.storage.sizing import Measured, key_load, measure, save_measured
 from placeloom.storage.sorted_files import Keys
-from placeloom.storage.sorted_table import SortedTable
+from placeloom.storage.sorted_table import GrowingTable
 
 
 def _translate(rows: DataFrame, pairs: Measured, columns: Sequence[str]) -> DataFrame:
@@ -27,8 +27,13 @@ def _translate(rows: DataFrame, pairs: Measured, columns: Sequence[str]) -> Data
         # Properties are few, so their own part of the table spares the rows a shuffle.
         in_use = save_measured(rows.select("p").distinct())
         tables["p"] = save_measured(prefilter(tables["p"].frame, "_old", in_use))
+    loads = {it: key_load(rows.select(quoted(it))) for it in tables if not tables[it].is_small}
     for column, table in tables.items():
-        joined = skew_join(rows.withColumn("_old", F.col(quoted(column))), table, "_old", "left")
+        keyed = rows.withColumn("_old", F.col(quoted(column)))
+        if column in loads:
+            joined = even_join(keyed, table.frame, "_old", loads[column], "left")
+        else:
+            joined = skew_join(keyed, table, "_old", "left")
         rows = joined.withColumn(column, F.col("_new")).drop("_old", "_new")
     return rows
 
@@ -42,8 +47,9 @@ class EncodedGraph:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._terms = SortedTable(spark, child(folder, "terms"), "term string, id bigint", ["term"])
-        self._facts = SortedTable(spark, child(folder, "ids"), "s bigint, p bigint, o bigint", FACT)
+        terms, facts = child(folder, "terms"), child(folder, "ids")
+        self._terms = GrowingTable(spark, terms, "term string, id bigint", ["term"])
+        self._facts = GrowingTable(spark, facts, "s bigint, p bigint, o bigint", FACT)
 
     def load(self, triples: DataFrame) -> None:
         """Add the terms and the facts that the store lacks. Facts with a null part are none."""

@@ -155,3 +155,15 @@ class SortedTable:
                 needed = rows if start else rows.where(f"NOT {DELETED}")
                 self._commit(needed, sum(sizes[start:]), None, runs[start].version)
                 return
+
+
+class GrowingTable(SortedTable):
+    """A table that is only ever given rows it lacks, so that its runs need not be compared."""
+
+    def _in_force(self, rows: DataFrame, runs: Sequence[Commit]) -> DataFrame:
+        return rows.drop(DELETED, _RUN)
+
+    def read(self) -> DataFrame:
+        """The table as of now, without a shuffle."""
+        runs = self._runs()
+        return self._in_force(self._files(runs).read(), runs)

@@ -91,3 +91,13 @@ def test_a_backfill_does_not_shuffle_the_records_of_its_days(spark, towns, tmp_p
         assert backfill(history, CZECHIA, days, archive) == dict.fromkeys(days, TOWNS)
     assert archive.read().where("population = 7").count() == 2 * 10
     assert work.rows_shuffled < 2.5 * FACTS
+
+
+def test_terms_are_translated_in_bounded_tasks_even_if_one_is_hot(spark, towns, tmp_path):
+    triples = towns.triples.selectExpr("s", "p || o AS p", "'hot' AS o")
+    store = EncodedGraph(spark, str(tmp_path))
+    with work_of(spark) as work:
+        store.load(triples)
+        decoded = rows_of(store.decode(store.facts()))
+    assert sorted(decoded) == sorted(rows_of(triples))
+    assert work.largest_shuffle_read < FULL_TASK
