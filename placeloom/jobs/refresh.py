@@ -1,5 +1,6 @@
 """Keep a spec's export current as the graph is edited, recomputing only what an edit can reach."""
 
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +18,15 @@ from placeloom.operators.changes import (
 )
 from placeloom.operators.graph import facts
 from placeloom.operators.joins import prefilter, skew_join
+from placeloom.operators.sieve import Sieve
 from placeloom.plans.extraction import (
     ENTITY,
     NAME,
     NAME_ORDER,
-    about,
-    build_records,
-    country_part,
+    country_entities,
     languages_read,
     properties_read,
+    records_about,
 )
 from placeloom.plans.inheritance import inherited_schema, inheriting_links, reshaping_edits
 from placeloom.plans.lineage import LINEAGE_SCHEMA, named_values, resolve_lineage
@@ -50,6 +51,14 @@ def _with_digest(distinct_rows: DataFrame) -> Measured:
     return save_measured(distinct_rows, materialize, digest="hex(zeroifnull(bit_xor(xxhash64(*))))")
 
 
+def _edited(rows: DataFrame, edits: Measured, key: Sequence[str], apply: Callable) -> DataFrame:
+    """The rows after their edits. Each reader shuffles only those that an edit may concern."""
+    if edits.is_small:
+        return apply(rows, edits.frame).select(*rows.columns)
+    suspects, others = Sieve(edits.reduced(lambda it: it.select(*key))).split(rows, key)
+    return apply(suspects, edits.frame).select(*rows.columns).unionByName(others)
+
+
 class MaintainedExport:
     """The stored records of one spec, which after every refresh equal a fresh extraction.
 
@@ -86,7 +95,8 @@ class MaintainedExport:
         if not self._records.tags():
             lineage = self._traverse(graph, self._first_tag)
             inherited = self._inherit(lineage, graph, self._first_tag)
-            records = build_records(country_part(graph, self._spec), self._spec, inherited)
+            members = country_entities(graph, self._spec)
+            records = records_about(graph, members, self._spec, inherited)
             self._records.replace(records, self._first_tag)
 
     def apply_changes(
@@ -110,8 +120,10 @@ class MaintainedExport:
         of_facts, of_names = (f"{it.rows}-{it.metrics['digest']}" for it in (edits, renames))
         has_these_facts = any(last.startswith(f"{of_facts}-") for last in self._records.tags()[-1:])
         pending = edits.frame.limit(0) if has_these_facts else edits.frame
-        triples = apply_edits(graph.triples, edits.frame).select(*FACT)
-        edited = Graph(triples, apply_renames(graph.labels, renames.frame))
+        edited = Graph(
+            _edited(graph.triples.select(*FACT), edits, FACT, apply_edits),
+            _edited(graph.labels, renames, ["id", "lang"], apply_renames),
+        )
         return self.refresh(edited, pending, f"{of_facts}-{of_names}", renames.frame.select("id"))
 
     def refresh(
@@ -131,7 +143,7 @@ class MaintainedExport:
             renamed = literal_rows(self._spark, [], "s string") if renamed is None else renamed
             touched, inherited = self._reach(edited, edits, renamed.toDF("s").distinct(), tag)
             stored = prefilter(self._records.read(), ENTITY, touched)
-            fresh = build_records(about(edited, touched), self._spec, inherited)
+            fresh = records_about(edited, touched, self._spec, inherited)
             self._changes.append(differences(stored, fresh, [ENTITY]), tag)
         changes = self._changes.read(f"{CHANGE_KIND} string, {self._schema}", tag)
         is_removed = F.col(CHANGE_KIND) == "removed"

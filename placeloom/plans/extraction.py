@@ -1,8 +1,8 @@
 """From a graph and a spec to one typed record per entity.
 
 Joining one property after another would shuffle once per field and multiply the rows of
-multi-valued ones. Instead all facts and names of interest meet in one aggregation by entity, which
-is combined before its shuffle, so an entity with millions of facts costs one row per task.
+multi-valued ones. Instead all facts and names of interest meet in one aggregation by entity. An
+entity with millions of facts is first combined in many tasks, and costs one row for each.
 
 Where an entity offers a choice, the result is fixed: the smallest valid value of a field, the
 first-listed root type, and the unit with the smallest name.
@@ -21,11 +21,13 @@ from placeloom.operators.graph import facts, facts_with
 from placeloom.operators.joins import prefilter, skew_join
 from placeloom.operators.labels import NAMES, language_chain, name_in
 from placeloom.operators.records import require_fields, stamp_export_date
+from placeloom.operators.sieve import Sieve
 from placeloom.plans.inheritance import (
     REGION,
     TYPE,
     Inheritance,
     hierarchy_properties,
+    inherit,
     inheriting_links,
     level_slot,
     resolve_inheritance,
@@ -34,7 +36,7 @@ from placeloom.plans.inheritance import (
 )
 from placeloom.plans.spec import Field, Level, Spec
 from placeloom.sources.tables import Graph
-from placeloom.storage.sizing import Measured, measure
+from placeloom.storage.sizing import Measured, key_load, measure
 from placeloom.vocabulary import COUNTRY, DISSOLVED_PLACE, INSTANCE_OF, LABEL, SUBJECT
 
 # Every record carries its id and local name for sorting and merging, whatever the spec shows.
@@ -204,29 +206,50 @@ def finish_records(least_evidence: DataFrame, spec: Spec, carried: Sequence[str]
     return require_fields(records, spec.required_columns, spec.csv.null_text)
 
 
-def build_records(graph: Graph, spec: Spec, inherited: Measured | DataFrame) -> DataFrame:
-    """The records of the entities whose facts are in ``graph``, given what they inherit."""
-    links = facts(graph.triples, *inheriting_links(spec))
-    evidence = gather_evidence(graph, spec, skew_join(links, inherited, ["p", "o"]))
+def _from_evidence(evidence: DataFrame, spec: Spec) -> DataFrame:
     picks = [F.min(name).alias(name) for name in evidence.columns if name != "s"]
     return finish_records(evidence.groupBy("s").agg(*picks), spec)
 
 
+def build_records(graph: Graph, spec: Spec, inherited: Measured | DataFrame) -> DataFrame:
+    """The records of the entities whose facts are in ``graph``, given what they inherit."""
+    from_above = skew_join(facts(graph.triples, *inheriting_links(spec)), inherited, ["p", "o"])
+    return _from_evidence(gather_evidence(graph, spec, from_above), spec)
+
+
 def about(graph: Graph, entities: Measured) -> Graph:
     """The facts and labels of some entities."""
     return Graph(prefilter(graph.triples, "s", entities), prefilter(graph.labels, "id", entities))
 
 
-def country_part(graph: Graph, spec: Spec) -> Graph:
-    """What the graph says about the entities of the spec's country."""
-    return about(graph, measure(facts_with(graph.triples, COUNTRY, [spec.country.id]).select("s")))
+def records_about(
+    graph: Graph, entities: Measured, spec: Spec, inherited: Measured | DataFrame
+) -> DataFrame:
+    """The records of any number of a graph's entities, given what they inherit.
+
+    If they are too many to broadcast, a sieve drops most of the others at the scan. One shuffle
+    into tasks of bounded size then serves both to pick the evidence out and to aggregate it.
+    """
+    if entities.is_small:
+        return build_records(about(graph, entities), spec, inherited)
+    sieve = Sieve(entities)
+    likely = Graph(sieve.split(graph.triples, ["s"])[0], sieve.split(graph.labels, ["id"])[0])
+    load = key_load(facts(likely.triples, *properties_read(spec)).select("s"))
+    evidence = gather_evidence(likely, spec, inherit(likely.triples, spec, inherited))
+    distinct = entities.reduced(lambda ids: ids.distinct())
+    return _from_evidence(prefilter(evidence, "s", distinct, load), spec)
+
+
+def country_entities(graph: Graph, spec: Spec) -> Measured:
+    """The entities of the spec's country."""
+    return measure(facts_with(graph.triples, COUNTRY, [spec.country.id]).select("s"))
 
 
 def country_records(graph: Graph, spec: Spec) -> tuple[DataFrame, Inheritance]:
     """All records of the spec, and the resolved hierarchies that they rest on."""
     inheritance = resolve_inheritance(graph, spec)
     inherited = inheritance.marks.widened(len(slots(spec))).reduced(lambda _: inheritance.values())
-    return build_records(about(graph, inheritance.members), spec, inherited), inheritance
+    return records_about(graph, inheritance.members, spec, inherited), inheritance
 
 
 def extract(

@@ -101,3 +101,12 @@ def test_terms_are_translated_in_bounded_tasks_even_if_one_is_hot(spark, towns,
         decoded = rows_of(store.decode(store.facts()))
     assert sorted(decoded) == sorted(rows_of(triples))
     assert work.largest_shuffle_read < FULL_TASK
+
+
+def test_a_refresh_shuffles_little_more_than_the_edited_entities(spark, towns, tmp_path):
+    export = MaintainedExport(spark, CZECHIA, str(tmp_path))
+    export.create(towns)
+    with work_of(spark) as work:
+        changed = export.apply_changes(towns, counted(spark, 900))
+    assert_rows(changed.select("entity_id", "population"), [(f"T{n}", 7) for n in range(900)])
+    assert work.rows_shuffled < FACTS
