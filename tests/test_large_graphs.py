@@ -110,3 +110,11 @@ def test_a_refresh_shuffles_little_more_than_the_edited_entities(spark, towns, t
         changed = export.apply_changes(towns, counted(spark, 900))
     assert_rows(changed.select("entity_id", "population"), [(f"T{n}", 7) for n in range(900)])
     assert work.rows_shuffled < FACTS
+
+
+def test_a_graph_is_stored_by_entity_in_bounded_tasks(spark, towns, tmp_path):
+    store = EntityStore(spark, str(tmp_path))
+    with work_of(spark) as work:
+        store.store(towns)
+    assert store.describe(frame(spark, [("T1",), ("none",)], "id string")).count() == 24 + 1 + 1
+    assert work.largest_shuffle_read < FULL_TASK
