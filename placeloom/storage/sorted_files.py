@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from placeloom.functions.columns import quoted
 from placeloom.operators.joins import prefilter
 from placeloom.operators.ordering import ROW_NO, number_rows
+from placeloom.operators.sieve import Sieve
 from placeloom.storage.commits import read_parquet
 from placeloom.storage.files import child, list_names, read_text, write_text
-from placeloom.storage.sizing import Measured, fits_one_task, save_measured, tasks_for
+from placeloom.storage.sizing import Measured, fits_one_task, key_load, save_measured, tasks_for
 
 PAGE_ROWS = 128
 ROW_GROUP_BYTES = 8 << 20
@@ -175,7 +176,13 @@ class SortedFiles:
         # Spark turns keys that it cannot broadcast into a runtime filter only if they are filtered.
         in_span = F.col("key").between(min(it.first for it in files), max(it.last for it in files))
         wanted = keys.measured.reduced(lambda frame: frame.where(in_span))
-        return prefilter(self._read(files), self._key, wanted)
+        rows = self._read(files)
+        if wanted.is_small or fits_one_task(sum(file.rows for file in files)):
+            return prefilter(rows, self._key, wanted)
+        as_stored = F.col("key").cast(rows.schema[self._key].dataType)
+        sieve = Sieve(wanted.reduced(lambda frame: frame.select(as_stored)))
+        likely, _ = sieve.split(rows, [self._key])
+        return prefilter(likely, self._key, wanted, key_load(likely.select(quoted(self._key))))
 
     def _files_holding(self, keys: Keys) -> list[SortedFile]:
         """Sort the files' borders among the keys, and keep the files with a key between theirs."""

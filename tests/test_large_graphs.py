@@ -118,3 +118,12 @@ def test_a_graph_is_stored_by_entity_in_bounded_tasks(spark, towns, tmp_path):
         store.store(towns)
     assert store.describe(frame(spark, [("T1",), ("none",)], "id string")).count() == 24 + 1 + 1
     assert work.largest_shuffle_read < FULL_TASK
+
+
+def test_very_many_entities_are_looked_up_in_bounded_tasks(spark, towns, tmp_path):
+    store = EntityStore(spark, str(tmp_path))
+    store.store(towns)
+    with work_of(spark) as work:
+        found = rows_of(store.facts.lookup(Keys(towns.labels.select("id").where("id < 'T5'"))))
+    assert sorted(found) == sorted(row for row in rows_of(towns.triples) if "T" < row[0] < "T5")
+    assert work.largest_shuffle_read < FULL_TASK
