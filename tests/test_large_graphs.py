@@ -127,3 +127,12 @@ def test_very_many_entities_are_looked_up_in_bounded_tasks(spark, towns, tmp_pat
         found = rows_of(store.facts.lookup(Keys(towns.labels.select("id").where("id < 'T5'"))))
     assert sorted(found) == sorted(row for row in rows_of(towns.triples) if "T" < row[0] < "T5")
     assert work.largest_shuffle_read < FULL_TASK
+
+
+def test_listed_entities_are_indexed_and_extracted_in_bounded_tasks(spark, towns, tmp_path):
+    ids = frame(spark, [("T1",), ("T999",), ("R",)], "id string")
+    with work_of(spark) as work:
+        EntityStore(spark, str(tmp_path)).store(towns)
+        records = IndexedGraph(spark, str(tmp_path)).records_of(CZECHIA, ids)
+        assert_rows(records.select("entity_id", "postal_code"), [("T1", "10"), ("T999", "10")])
+    assert work.largest_shuffle_read < FULL_TASK
