@@ -46,19 +46,30 @@ def _postings(labels: DataFrame, stems: Column) -> DataFrame:
     return labels.select(F.explode(stems).alias("stem"), *_LABEL)
 
 
-def _match_rank() -> Column:
+def _match_rank(words: Column) -> Column:
     """How well a label's ``words`` fit the ``wanted`` ones, as a place in ``MATCH_KINDS``."""
 
     def has_each(spelling: Callable[[Column], Column]) -> Column:
-        return F.forall(_split("wanted"), lambda word: F.contains("words", spelling(word)))
+        return F.forall("wanted_words", lambda word: F.contains(words, spelling(word)))
 
     return (
-        F.when(F.col("words") == F.col("wanted"), 0)
+        F.when(words == F.col("wanted"), 0)
         .when(has_each(lambda word: F.concat(F.lit(" "), word, F.lit(" "))), 1)
         .when(has_each(lambda word: F.concat(F.lit(" "), word)), 2)
     )
 
 
+def _best_match() -> Column:
+    """An array with the ``rank``, ``lang`` and ``label`` of the best of ``labels``, if any fits."""
+
+    def ranked(it: Column) -> Column:
+        shown = [it[name].alias(name) for name in ("lang", "label")]
+        return F.struct(_match_rank(it["words"]).alias("rank"), *shown)
+
+    matches = F.filter(F.transform("labels", ranked), lambda it: it["rank"].isNotNull())
+    return F.slice(F.sort_array(matches), 1, 1)
+
+
 class NameIndex:
     """Each entity's label per language with its folded words, and postings by word."""
 
@@ -100,7 +111,7 @@ class NameIndex:
         self._postings.merge(lost.withColumn(DELETED, F.lit(True)))
 
     def _hits(self, beginnings: Keys) -> DataFrame:
-        """The labels with a word that starts with each ``beginning``."""
+        """The ``id`` of the labels with a word that starts with each ``beginning``."""
         if beginnings.count > FEW_STEMS:
             postings = self._postings.read()
         else:
@@ -108,9 +119,19 @@ class NameIndex:
             widest = [it for it in listed if sum(map(it.startswith, listed)) == 1]
             postings = self._postings.between([(it, it + chr(sys.maxunicode)) for it in widest])
         cut = postings.selectExpr("*", "explode(sequence(1, length(stem))) AS letters")
-        offered = cut.selectExpr("left(stem, letters) AS beginning", *_LABEL)
+        offered = cut.selectExpr("left(stem, letters) AS beginning", "id")
         return prefilter(offered, "beginning", beginnings.measured)
 
+    def _candidates(self, hits: DataFrame) -> DataFrame:
+        """Each distinct hit with those ``labels`` of its entity in which a word begins that way."""
+        found = materialize(hits.groupBy("id").agg(F.collect_set("beginning").alias("beginnings")))
+        stored = self._labels.existing().lookup(Keys(found.select("id")))
+        labels = F.collect_list(F.struct("lang", "label", "words")).alias("labels")
+        named = stored.groupBy("id").agg(labels).join(found, "id")
+        each = named.select("id", "labels", F.explode("beginnings").alias("beginning"))
+        holding = F.expr("filter(labels, it -> contains(it.words, ' ' || beginning))")
+        return each.withColumn("labels", holding)
+
     def search(self, names: DataFrame) -> DataFrame:
         """``search_text``, ``entity_id``, ``lang``, ``label`` and ``match_kind`` of every match.
 
@@ -121,22 +142,21 @@ class NameIndex:
         """
         texts = names.toDF("search_text").dropna().distinct()
         folded = texts.withColumn("wanted", spaced_words(F.col("search_text")))
-        searches = save_measured(folded, materialize)
-        asked = searches.frame.select("wanted", F.explode(_stems("wanted")).alias("beginning"))
+        searches = materialize(folded)
+        asked = searches.select("*", F.explode(_stems("wanted")).alias("beginning"))
         hits = materialize(self._hits(Keys(asked.select("beginning"))))
         counted = skew_join(asked, hits.groupBy("beginning").count(), "beginning", "left")
         rarest = F.expr("min(struct(coalesce(count, 0), beginning)).beginning AS beginning")
-        leads = save_measured(counted.groupBy("wanted").agg(rarest))
+        by_search = counted.groupBy("search_text", "wanted")
+        leads = save_measured(by_search.agg(rarest).withColumn("wanted_words", _split("wanted")))
 
         chosen = prefilter(hits, "beginning", leads.reduced(lambda rows: rows.select("beginning")))
-        labels = self._labels.existing().lookup(Keys(chosen.select("id")))
-        candidates = skew_join(chosen.distinct().join(labels, _LABEL), leads, "beginning")
-        ranked = candidates.withColumn("rank", _match_rank()).where("rank IS NOT NULL")
-        best = ranked.groupBy("wanted", "id").agg(F.expr("min(struct(rank, lang, label)) AS best"))
-        return skew_join(best, searches, "wanted").select(
+        # A search meets all of an entity's candidates in one row, so no match is ever shuffled.
+        pairs = skew_join(self._candidates(chosen), leads, "beginning")
+        return pairs.select("search_text", "id", F.inline(_best_match())).select(
             "search_text",
             F.col("id").alias("entity_id"),
-            "best.lang",
-            "best.label",
-            F.lit(list(MATCH_KINDS))[F.col("best.rank")].alias("match_kind"),
+            "lang",
+            "label",
+            F.lit(list(MATCH_KINDS))[F.col("rank")].alias("match_kind"),
         )

@@ -136,3 +136,15 @@ def test_listed_entities_are_indexed_and_extracted_in_bounded_tasks(spark, towns
         records = IndexedGraph(spark, str(tmp_path)).records_of(CZECHIA, ids)
         assert_rows(records.select("entity_id", "postal_code"), [("T1", "10"), ("T999", "10")])
     assert work.largest_shuffle_read < FULL_TASK
+
+
+def test_name_matches_are_not_shuffled(spark, tmp_path):
+    words = [f"w{number}x" for number in range(30)]
+    labels = spark.range(200).selectExpr("'T' || id AS id", "'cs' AS lang")
+    index = NameIndex(spark, str(tmp_path))
+    index.store(labels.selectExpr("*", f"'{' '.join(words)}' AS label"))
+    names = frame(spark, [(f"{a} {b}",) for a in words for b in words], "name string")
+    with work_of(spark) as work:
+        matches = materialize(index.search(names))
+    assert_rows(matches.groupBy("match_kind").count(), [("words", 200 * 900)])
+    assert work.rows_shuffled < 200 * 900 / 4
