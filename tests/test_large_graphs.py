@@ -148,3 +148,14 @@ def test_name_matches_are_not_shuffled(spark, tmp_path):
         matches = materialize(index.search(names))
     assert_rows(matches.groupBy("match_kind").count(), [("words", 200 * 900)])
     assert work.rows_shuffled < 200 * 900 / 4
+
+
+def test_renames_shuffle_little_more_than_the_renamed_entities(spark, towns, tmp_path):
+    export = MaintainedExport(spark, CZECHIA, str(tmp_path))
+    export.create(towns)
+    edit = ("id", IN_JUNE, IN_JUNE, "'set'", "'T' || id", "'cs'", "'Ves'")
+    renames = frame(spark, [], "label_changes").union(spark.range(900).selectExpr(*edit))
+    with work_of(spark) as work:
+        changed = export.apply_changes(towns, label_changes=renames)
+    assert_rows(changed.select("entity_id", "name_cs"), [(f"T{n}", "Ves") for n in range(900)])
+    assert work.rows_shuffled < FACTS
