@@ -159,3 +159,13 @@ def test_renames_shuffle_little_more_than_the_renamed_entities(spark, towns, tmp
         changed = export.apply_changes(towns, label_changes=renames)
     assert_rows(changed.select("entity_id", "name_cs"), [(f"T{n}", "Ves") for n in range(900)])
     assert work.rows_shuffled < FACTS
+
+
+def test_an_extraction_spreads_an_entity_with_very_many_facts(spark, towns):
+    values = spark.range(5, 20_000).selectExpr("'T0'", "'P1082'", "string(id)")
+    graph = towns._replace(triples=towns.triples.union(values))
+    with work_of(spark) as work:
+        records = extract(graph, CZECHIA, RUN_TIME).collect()
+    populations = {f"T{number}": None for number in range(TOWNS)} | {"T0": 5}
+    assert sorted((it.entity_id, it.population) for it in records) == sorted(populations.items())
+    assert work.largest_shuffle_read < FULL_TASK
