@@ -169,3 +169,10 @@ def test_an_extraction_spreads_an_entity_with_very_many_facts(spark, towns):
     populations = {f"T{number}": None for number in range(TOWNS)} | {"T0": 5}
     assert sorted((it.entity_id, it.population) for it in records) == sorted(populations.items())
     assert work.largest_shuffle_read < FULL_TASK
+
+
+def test_records_for_the_archive_are_built_in_bounded_tasks(spark, towns):
+    with work_of(spark) as work:
+        records = place_records(towns, CZECHIA, RUN_TIME).frame
+    assert_rows(records.groupBy("postal_code", "admin_level_1").count(), [("10", "R", TOWNS)])
+    assert work.largest_shuffle_read < FULL_TASK
