@@ -176,3 +176,13 @@ def test_records_for_the_archive_are_built_in_bounded_tasks(spark, towns):
         records = place_records(towns, CZECHIA, RUN_TIME).frame
     assert_rows(records.groupBy("postal_code", "admin_level_1").count(), [("10", "R", TOWNS)])
     assert work.largest_shuffle_read < FULL_TASK
+
+
+def test_a_large_country_is_extracted_without_shuffling_the_others(spark, towns):
+    abroad = towns.triples.selectExpr("'X' || s", "p", "IF(p = 'P17', 'Q183', o)")
+    graph = towns._replace(triples=towns.triples.union(abroad))
+    with work_of(spark) as work:
+        found = rows_of(extract(graph, CZECHIA, RUN_TIME).select("entity_id", "postal_code"))
+    assert sorted(found) == sorted((f"T{number}", "10") for number in range(TOWNS))
+    assert work.rows_shuffled < 1.6 * FACTS
+    assert work.largest_shuffle_read < FULL_TASK
