@@ -186,3 +186,11 @@ def test_a_large_country_is_extracted_without_shuffling_the_others(spark, towns)
     assert sorted(found) == sorted((f"T{number}", "10") for number in range(TOWNS))
     assert work.rows_shuffled < 1.6 * FACTS
     assert work.largest_shuffle_read < FULL_TASK
+
+
+def test_an_export_with_units_is_built_in_bounded_tasks(spark, towns, tmp_path):
+    tables = [frame(spark, [], name) for name in ("quantity_statements", "measure_units")]
+    with work_of(spark) as work:
+        export = export_with_units(towns, CZECHIA, *tables, str(tmp_path), RUN_TIME)
+    assert export.row_count == TOWNS
+    assert work.largest_shuffle_read < FULL_TASK
