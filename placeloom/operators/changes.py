@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from placeloom.functions.columns import names_where, quoted
+from placeloom.functions.columns import all_of, names_where, quoted
 from placeloom.operators.ordering import keep_first
 from placeloom.sources.tables import FACT, Graph
 from placeloom.storage.scratch import materialize
@@ -57,10 +57,25 @@ def apply_renames(labels: DataFrame, renames: DataFrame) -> DataFrame:
 
 
 def edited_graph(graph: Graph, changes: DataFrame, label_changes: DataFrame) -> Graph:
-    """The graph after edits of its facts and labels, which are settled once for all its readers."""
-    triples = apply_edits(graph.triples, materialize(deciding_edits(changes)))
-    labels = apply_renames(graph.labels, materialize(deciding_renames(label_changes)))
-    return Graph(triples.select(*FACT), labels)
+    """The distinct facts and labels after their edits, which are settled once for all readers.
+
+    One shuffle of each table both applies the edits and drops the repeats. As in ``apply_edits``
+    and ``apply_renames``, an edit with a null in its key takes nothing away.
+    """
+    edits = materialize(deciding_edits(changes).select(*FACT, "holds"))
+    binding = edits.where(F.col("holds") | all_of(map(F.isnotnull, FACT)))
+    stated = graph.triples.selectExpr(*FACT, "true AS holds").union(binding)
+    triples = stated.groupBy(*FACT).agg(F.bool_and("holds").alias("holds")).where("holds")
+
+    label = ("id", "lang", "label")
+    renames = materialize(deciding_renames(label_changes).select(*label))
+    offered = graph.labels.selectExpr(*label, "false AS is_new").union(
+        renames.selectExpr(*label, "true")
+    )
+    replaces = F.expr("bool_or(is_new AND id IS NOT NULL AND lang IS NOT NULL)")
+    judged = offered.withColumn("is_replaced", replaces.over(Window.partitionBy("id", "lang")))
+    labels = judged.where("IF(is_new, label != '', NOT is_replaced)")
+    return Graph(triples.select(*FACT), labels.select(*label).distinct())
 
 
 def graph_as_of(triples: DataFrame, changes: DataFrame, moment: datetime) -> DataFrame:

@@ -11,6 +11,7 @@ from placeloom.jobs.compare import derive_edits
 from placeloom.jobs.refresh import MaintainedExport
 from placeloom.jobs.register import SettlementRegister
 from placeloom.operators import changes
+from placeloom.operators.joins import prefilter
 from placeloom.operators.records import EXPORT_DATE, present
 from placeloom.plans import presets
 from placeloom.queries import sql_parts as sql
@@ -21,6 +22,7 @@ from placeloom.sinks.tables import write_table
 from placeloom.sources.graph_store import store_facts, store_labels
 from placeloom.sources.tables import RECORD_COLUMNS, read_graph, read_table
 from placeloom.storage.scratch import scratch_path
+from placeloom.storage.sizing import measure
 
 _CALENDAR_SQL = """(
     SELECT *, lag(export_date) OVER dates AS previous_date,
@@ -186,8 +188,9 @@ def derive_graph_edits(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: store_labels(edited.labels, folder),
     )
     edits = derive_edits(past.graph, read_graph(spark, folder), RUN_TIME, folder)
-    by_language = past.graph.labels.where("label != ''").groupBy("id", "lang")
-    old_names = by_language.agg(F.min("label").alias("old_label"))
+    unnamed = measure(edits.label_changes.where("label IS NULL").select("id"))
+    earlier = prefilter(past.graph.labels.where("label != ''"), "id", unnamed)
+    old_names = earlier.groupBy("id", "lang").agg(F.min("label").alias("old_label"))
     renames = edits.label_changes.join(old_names, ["id", "lang"], "left")
     return (
         edits.changes.selectExpr("'fact'", "s", "p", "o", "change_kind")

@@ -194,3 +194,12 @@ def test_an_export_with_units_is_built_in_bounded_tasks(spark, towns, tmp_path):
         export = export_with_units(towns, CZECHIA, *tables, str(tmp_path), RUN_TIME)
     assert export.row_count == TOWNS
     assert work.largest_shuffle_read < FULL_TASK
+
+
+def test_one_shuffle_edits_a_graph_and_drops_its_repeats(spark, towns):
+    doubled = Graph(*(rows.union(rows) for rows in towns))
+    edited = edited_graph(doubled, counted(spark, TOWNS), frame(spark, [], "label_changes"))
+    with work_of(spark) as work:
+        assert materialize(edited.triples.distinct()).count() == FACTS + 1 + TOWNS
+    assert work.rows_shuffled < 2.5 * FACTS
+    assert [rows.count() for rows in edited] == [FACTS + 1 + TOWNS, TOWNS]
