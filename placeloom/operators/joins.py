@@ -67,7 +67,9 @@ def even_join(rows: DataFrame, table: DataFrame, key: str, load: KeyLoad, how: s
     keys = [key]
     if load.parts:
         (rows, table), keys = _cut_hot_keys(rows, table, key, load), [key, _PART]
-    return rows.repartition(load.tasks, *keys).join(table, keys, how).drop(_PART)
+    # A table that is already partitioned by the key would impose its own number of tasks.
+    rows, table = (side.repartition(load.tasks, *keys) for side in (rows, table))
+    return rows.join(table, keys, how).drop(_PART)
 
 
 def prefilter(
