@@ -76,6 +76,21 @@ def key_span(key: str) -> dict[str, str]:
     return {"first": f"min({quoted(key)})", "last": f"max({quoted(key)})"}
 
 
+def _spans(files: DataFrame, key: str) -> DataFrame:
+    """The name, first key, last key and number of rows of each sorted file.
+
+    The keys are picked by their places, since Spark sorts all rows to find the smallest text.
+    """
+    keys = files.selectExpr("_metadata.file_name", "_metadata.row_index", f"{quoted(key)} AS key")
+    place = F.when(F.isnotnull("key"), F.col("row_index"))
+    ends = keys.groupBy("file_name").agg(
+        F.min(place).alias("start"), F.max(place).alias("end"), F.count("*").alias("rows")
+    )
+    is_end = "row_index IN (zeroifnull(start), zeroifnull(end))"
+    at_ends = keys.join(F.broadcast(ends), "file_name").where(is_end).repartition("file_name")
+    return at_ends.groupBy("file_name").agg(F.min("key"), F.max("key"), F.max("rows"))
+
+
 def write_sorted(
     rows: DataFrame | Measured, order: Sequence[str], folder: str, at_most: int
 ) -> None:
@@ -112,8 +127,7 @@ def write_sorted(
         names = [name for name in list_names(spark, folder) if name.startswith("part-")]
         spans = [(name, rows.metrics["first"], rows.metrics["last"], rows.rows) for name in names]
     else:
-        by_file = spark.read.schema(frame.schema).parquet(folder).groupBy("_metadata.file_name")
-        spans = by_file.agg(*map(F.expr, key_span(key).values()), F.count("*")).collect()
+        spans = _spans(spark.read.schema(frame.schema).parquet(folder), key).collect()
     write_text(spark, child(folder, _FILE_LIST), json.dumps([span for span in spans if span[-1]]))
 
 

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from placeloom.analysis.graph_audit import screen_links
 from placeloom.indexes.entities import EntityStore
@@ -22,7 +23,7 @@ from placeloom.plans.timeline import History, record_versions
 from placeloom.sources.tables import Graph
 from placeloom.storage import sizing
 from placeloom.storage.scratch import materialize
-from placeloom.storage.sorted_files import Keys
+from placeloom.storage.sorted_files import Keys, sorted_files, write_sorted
 from tests.helpers import RUN_TIME, assert_rows, frame, rows_of, session_settings
 from tests.work import work_of
 
@@ -41,6 +42,14 @@ def little_room(spark, monkeypatch) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def long_scans(spark) -> Iterator[None]:
+    """Let one task read many files, as it does when files far outnumber the cores."""
+    settings = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "1"}
+    with session_settings(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="module")
 def towns(spark) -> Graph:
     ids = spark.range(TOWNS, numPartitions=2).selectExpr("'T' || id AS s")
@@ -203,3 +212,21 @@ def test_one_shuffle_edits_a_graph_and_drops_its_repeats(spark, towns):
         assert materialize(edited.triples.distinct()).count() == FACTS + 1 + TOWNS
     assert work.rows_shuffled < 2.5 * FACTS
     assert [rows.count() for rows in edited] == [FACTS + 1 + TOWNS, TOWNS]
+
+
+def test_each_sorted_file_is_listed_with_its_keys_even_if_some_are_null(spark, towns, tmp_path):
+    rows = towns.triples.selectExpr("IF(s < 'T15', NULL, s) AS key", "s || p || o AS value")
+    write_sorted(rows, ["key", "value"], f"{tmp_path}/files", FACTS + 1)
+    files = sorted_files(spark, f"{tmp_path}/files")
+    by_file = spark.read.parquet(f"{tmp_path}/files").groupBy("_metadata.file_name")
+    spans = by_file.agg(F.min("key"), F.max("key"), F.count("*"))
+    assert_rows(spans, [(path.rsplit("/", 1)[1], *span) for path, *span in files])
+
+
+def test_storing_a_graph_does_not_sort_its_files_again(spark, towns, tmp_path, long_scans):
+    store = EntityStore(spark, str(tmp_path))
+    with work_of(spark) as work:
+        store.store(towns)
+    assert store.facts.stored_rows() == FACTS + 1
+    assert store.describe(frame(spark, [("R",), ("T999",)], "id string")).count() == 1 + 24 + 1
+    assert work.largest_sorted_scan < FULL_TASK

@@ -20,6 +20,7 @@ class Work:
     rows_shuffled: int = 0
     bytes_shuffled: int = 0
     largest_shuffle_read: int = 0
+    largest_sorted_scan: int = 0
 
     def add(self, event: dict) -> None:
         self.jobs += event["Event"] == "SparkListenerJobEnd"
@@ -30,6 +31,9 @@ class Work:
             self.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             received = metrics["Shuffle Read Metrics"]["Total Records Read"]
             self.largest_shuffle_read = max(self.largest_shuffle_read, received)
+            if any(it.get("Name") == "sort time" for it in event["Task Info"]["Accumulables"]):
+                scanned = metrics["Input Metrics"]["Records Read"]
+                self.largest_sorted_scan = max(self.largest_sorted_scan, scanned)
 
 
 @contextlib.contextmanager
