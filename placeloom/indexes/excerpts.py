@@ -19,7 +19,7 @@ from placeloom.plans.extraction import ENTITY, country_records, languages_read,
 from placeloom.plans.inheritance import inheriting_links, traversed_links
 from placeloom.plans.spec import Spec
 from placeloom.sources.tables import FACT, Graph
-from placeloom.storage.scratch import materialize
+from placeloom.storage.scratch import materialize, materialize_divided
 from placeloom.storage.sorted_files import Keys
 
 
@@ -74,4 +74,4 @@ class IndexedGraph:
         labels = self._entities.labels.lookup(Keys(seen))
         shown = labels.where(labels["lang"].isin(*languages_read(spec)))
         triples = reduce(lambda rows, more: rows.union(more), parts)
-        return Graph(materialize(triples, partition_by=["p"]).select(*FACT), materialize(shown))
+        return Graph(materialize_divided(triples, "p").select(*FACT), materialize(shown))

@@ -14,12 +14,15 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from placeloom.errors import StorageError
+from placeloom.session import by_default
 from placeloom.storage.files import child, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The randomly named folder, inside the shared one, that scratch paths currently go to.
 _OWN_FOLDER = ContextVar("scratch_folder", default=f"placeloom-{uuid.uuid4().hex}")
 _FIRST_USE = threading.Lock()
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 32
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,6 +69,15 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_divided(frame: DataFrame, column: str) -> DataFrame:
+    """Materialize a frame with a partition for each of the few values of a column.
+
+    A task keeps a file open for each value, where it would otherwise sort all its rows first.
+    """
+    with by_default(frame.sparkSession, {_OPEN_FILES_SETTING: str(_MAX_OPEN_FILES)}):
+        return materialize(frame, partition_by=[column])
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a reliable checkpoint: the cheaper choice for narrow rows."""
     shared_folder(frame.sparkSession)

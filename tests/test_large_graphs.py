@@ -230,3 +230,11 @@ def test_storing_a_graph_does_not_sort_its_files_again(spark, towns, tmp_path, l
     assert store.facts.stored_rows() == FACTS + 1
     assert store.describe(frame(spark, [("R",), ("T999",)], "id string")).count() == 1 + 24 + 1
     assert work.largest_sorted_scan < FULL_TASK
+
+
+def test_an_excerpt_is_divided_by_property_without_a_sort(spark, towns, tmp_path, long_scans):
+    EntityStore(spark, str(tmp_path)).store(towns)
+    with work_of(spark) as work:
+        excerpt = IndexedGraph(spark, str(tmp_path)).excerpt(CZECHIA, Keys(towns.labels[["id"]]))
+    assert sorted(rows_of(excerpt.triples)) == sorted(rows_of(towns.triples))
+    assert work.largest_sorted_scan < FULL_TASK
