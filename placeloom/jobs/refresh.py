@@ -17,8 +17,8 @@ from placeloom.operators.changes import (
     differences,
 )
 from placeloom.operators.graph import facts
-from placeloom.operators.joins import prefilter, skew_join
-from placeloom.operators.sieve import Sieve
+from placeloom.operators.joins import skew_join
+from placeloom.operators.sieve import Sieve, keep_keys
 from placeloom.plans.extraction import (
     ENTITY,
     NAME,
@@ -142,7 +142,7 @@ class MaintainedExport:
         if not self._changes.has(tag):
             renamed = literal_rows(self._spark, [], "s string") if renamed is None else renamed
             touched, inherited = self._reach(edited, edits, renamed.toDF("s").distinct(), tag)
-            stored = prefilter(self._records.read(), ENTITY, touched)
+            stored = keep_keys(self._records.read(), ENTITY, touched)
             fresh = records_about(edited, touched, self._spec, inherited)
             self._changes.append(differences(stored, fresh, [ENTITY]), tag)
         changes = self._changes.read(f"{CHANGE_KIND} string, {self._schema}", tag)
@@ -168,18 +168,33 @@ class MaintainedExport:
             raise StorageError("the export lacks its hierarchies; create it in a new folder")
         return versions.read(schema, tags[-1])
 
+    def _renamable(self, entities: DataFrame, renamed: DataFrame) -> DataFrame:
+        """Those of some entities whose records may change if nothing but names does.
+
+        An entity gains a record by a rename only if a required name counted as missing. Names fall
+        back to ids, so that takes a null mark or an empty id.
+        """
+        if self._spec.csv.null_text or not renamed.where("s = ''").isEmpty():
+            return entities
+        stored = self._records.read().selectExpr(f"{ENTITY} AS s")
+        return keep_keys(stored, "s", save_measured(entities.distinct()))
+
     def _reach(
         self, graph: Graph, edits: DataFrame, renamed: DataFrame, tag: str
     ) -> tuple[Measured, DataFrame]:
         """The entities whose records the edits may change, and the inherited values after them."""
         before = self._behind_records(self._inherited, inherited_schema(self._spec))
         lineage = self._behind_records(self._lineage, LINEAGE_SCHEMA)
-        touched = facts(edits, *properties_read(self._spec)).select("s").union(renamed)
+        edited = facts(edits, *properties_read(self._spec)).select("s")
         sources = lineage.selectExpr("source AS s").distinct()
-        if not reshaping_edits(edits, self._spec, before.select(*_LINK)).isEmpty():
+        reshapes = not reshaping_edits(edits, self._spec, before.select(*_LINK)).isEmpty()
+        reached, inherited = renamed, before
+        if reshapes:
             lineage = self._traverse(graph, tag)
-        elif renamed.join(sources, "s", "left_semi").isEmpty():
-            return save_measured(touched.distinct()), before
-        inherited = self._inherit(lineage, graph, tag)
-        heirs = _heirs(facts(graph.triples, *inheriting_links(self._spec)), before, inherited)
-        return save_measured(touched.union(heirs).distinct()), inherited
+        if reshapes or not renamed.join(sources, "s", "left_semi").isEmpty():
+            inherited = self._inherit(lineage, graph, tag)
+            links = facts(graph.triples, *inheriting_links(self._spec))
+            reached = renamed.union(_heirs(links, before, inherited))
+        if not reshapes:
+            reached = self._renamable(reached, renamed)
+        return save_measured(edited.union(reached).distinct()), inherited

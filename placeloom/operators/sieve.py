@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.functions.columns import quoted
+from placeloom.operators.joins import prefilter
 from placeloom.storage.scratch import materialize
-from placeloom.storage.sizing import Measured, broadcast_limit
+from placeloom.storage.sizing import Measured, broadcast_limit, key_load
 
 _KEYS_PER_WORD = 4
 _BYTES_PER_WORD = 48
@@ -43,3 +44,15 @@ class Sieve:
         passes = F.zeroifnull("_bits").bitwiseAND(bit) != 0
         passing, others = (tested.where(it).drop("_word", "_bits") for it in (passes, ~passes))
         return passing, others
+
+
+def keep_keys(rows: DataFrame, column: str, keys: Measured) -> DataFrame:
+    """The rows whose ``column`` is among any number of distinct keys of the same type.
+
+    Hardly any other rows are shuffled, and each task of that shuffle gets a bounded number.
+    """
+    if keys.is_small:
+        return prefilter(rows, column, keys)
+    likely, _ = Sieve(keys).split(rows, [column])
+    load = key_load(likely.select(quoted(column)).union(keys.frame))
+    return prefilter(likely, column, keys, load)

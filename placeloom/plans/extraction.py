@@ -236,7 +236,7 @@ def records_about(
     likely = Graph(sieve.split(graph.triples, ["s"])[0], sieve.split(graph.labels, ["id"])[0])
     load = key_load(facts(likely.triples, *properties_read(spec)).select("s"))
     evidence = gather_evidence(likely, spec, inherit(likely.triples, spec, inherited))
-    distinct = entities.reduced(lambda ids: ids.distinct())
+    distinct = entities.reduced(lambda ids: ids.toDF("s").repartition(load.tasks, "s").distinct())
     return _from_evidence(prefilter(evidence, "s", distinct, load), spec)
 
 

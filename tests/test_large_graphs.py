@@ -1,6 +1,7 @@
 """What jobs shuffle, and what one task holds, once a country's ids cannot be broadcast."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -252,3 +253,30 @@ def test_a_wide_batch_of_moves_does_not_shuffle_the_other_links(spark, tmp_path)
         table.apply(moves, "moves")
     assert_rows(table.read().groupBy("unit_id").count(), [("R", FACTS + 1), ("S", 401)])
     assert work.rows_shuffled + work.rows_written < FACTS
+
+
+def test_renames_do_not_rebuild_entities_that_have_no_record(spark, towns, tmp_path):
+    moved = "IF(p = 'P17' AND s != 'T0', 'Q183', o) AS o"
+    graph = towns._replace(triples=towns.triples.selectExpr("s", "p", moved))
+    export = MaintainedExport(spark, CZECHIA, str(tmp_path))
+    export.create(graph)
+    edit = ("id", IN_JUNE, IN_JUNE, "'set'", "'R'", "'cs'", "'Kraj'")
+    renames = frame(spark, [], "label_changes").union(spark.range(1).selectExpr(*edit))
+    with work_of(spark) as work:
+        changed = export.apply_changes(graph, label_changes=renames)
+    assert_rows(changed.select("entity_id", "admin_level_1"), [("T0", "Kraj")])
+    assert work.rows_shuffled < FACTS / 4
+
+
+@pytest.mark.parametrize(("town", "null_text"), [("NA", "NA"), ("", "")])
+def test_a_rename_adds_the_record_whose_name_was_missing(spark, towns, tmp_path, town, null_text):
+    triples = towns.triples.where("s = 'T0'").selectExpr(f"'{town}' AS s", "p", "o")
+    graph = Graph(triples, frame(spark, [], "entity_labels"))
+    fields = tuple(field for field in CZECHIA.fields if "entity_id" not in field.columns)
+    spec = replace(CZECHIA, fields=fields, csv=replace(CZECHIA.csv, null_text=null_text))
+    export = MaintainedExport(spark, spec, str(tmp_path))
+    export.create(graph)
+    edit = ("id", IN_JUNE, IN_JUNE, "'set'", f"'{town}'", "'cs'", "'Ves'")
+    renames = frame(spark, [], "label_changes").union(spark.range(1).selectExpr(*edit))
+    changed = export.apply_changes(graph, label_changes=renames)
+    assert_rows(changed.select("change_kind", "name_cs"), [("added", "Ves")])
