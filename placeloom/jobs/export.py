@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from placeloom.errors import EmptyExportError, SpecError
 from placeloom.functions.columns import quoted
 from placeloom.functions.text import check_collation
+from placeloom.operators.graph import facts
 from placeloom.operators.labels import with_label
 from placeloom.operators.ordering import first_rows
 from placeloom.operators.profile import column_report
 from placeloom.operators.records import EXPORT_DATE, stamp_export_date
+from placeloom.operators.sieve import keep_keys
 from placeloom.plans.extraction import ENTITY, NAME_ORDER, country_records, export_order
 from placeloom.plans.inheritance import Inheritance
 from placeloom.plans.spec import Spec
@@ -26,6 +28,7 @@ from placeloom.sources.tables import Graph
 from placeloom.storage.files import child, size_of, write_text
 from placeloom.storage.scratch import materialize
 from placeloom.storage.sizing import Measured, save_measured
+from placeloom.vocabulary import LOCATED_IN
 
 log = logging.getLogger(__name__)
 
@@ -94,10 +97,11 @@ def write_export(records: DataFrame, spec: Spec, output_dir: str, run_time: date
 
 
 def _write_region_counts(
-    graph: Graph, inheritance: Inheritance, records: DataFrame, export_path: str
+    graph: Graph, inheritance: Inheritance, records: Measured, export_path: str
 ) -> DataFrame:
-    exported = records.select(F.col(ENTITY).alias("entity_id"))
-    found = inheritance.region_contents(graph.triples).join(exported, "entity_id", "left_semi")
+    exported = records.reduced(lambda rows: rows.selectExpr(f"{ENTITY} AS entity_id")).exact()
+    links = keep_keys(facts(graph.triples, LOCATED_IN), "s", exported)
+    found = inheritance.region_contents(links).join(exported.frame, "entity_id", "left_semi")
     counts = save_measured(found.groupBy("region_id").agg(F.count("*").alias("row_count")))
     path, language = beside(export_path, "regions.parquet"), inheritance.spec.country.language
     log.info("%d regions have rows; see %s", counts.rows, path)
@@ -141,7 +145,7 @@ def export_entities(
     export, region_counts = run_together(
         spark,
         lambda: _write(saved, spec, path, run_time),
-        lambda: _write_region_counts(graph, inheritance, saved.frame, path),
+        lambda: _write_region_counts(graph, inheritance, saved, path),
     )
     return replace(export, region_counts=region_counts)
 

@@ -16,12 +16,13 @@ from placeloom.operators.graph import (
 from placeloom.operators.joins import skew_join
 from placeloom.operators.labels import with_label
 from placeloom.operators.ordering import number_rows
+from placeloom.operators.sieve import keep_keys
 from placeloom.operators.traversal import reach
 from placeloom.plans.spec import Level, Spec
 from placeloom.sources.tables import Graph
-from placeloom.storage.scratch import checkpoint
+from placeloom.storage.scratch import checkpoint, materialize
 from placeloom.storage.sizing import save_measured
-from placeloom.vocabulary import INSTANCE_OF
+from placeloom.vocabulary import COUNTRY, INSTANCE_OF
 
 
 def settlements(triples: DataFrame, spec: Spec, anywhere: bool = False) -> DataFrame:
@@ -58,9 +59,11 @@ def units(triples: DataFrame, levels: Sequence[Level], carried: Sequence[str] =
 
 def regions(triples: DataFrame, spec: Spec, level_numbers: Sequence[int]) -> DataFrame:
     """``region_id`` and ``level_no`` of the units that name the spec's country themselves."""
-    found = units(triples, [spec.level(number) for number in level_numbers])
-    members = country_members(triples, spec.country.id).toDF("unit_id")
-    own = found.join(members, "unit_id", "left_semi")
+    levels = [spec.level(number) for number in level_numbers]
+    found = save_measured(units(triples, levels), materialize)
+    ids = found.reduced(lambda rows: rows.select("unit_id").distinct())
+    members = facts_with(triples, COUNTRY, [spec.country.id]).selectExpr("s AS unit_id")
+    own = found.frame.join(keep_keys(members, "unit_id", ids), "unit_id", "left_semi")
     return own.selectExpr("level_no", "unit_id AS region_id")
 
 

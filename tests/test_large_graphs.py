@@ -19,6 +19,7 @@ from placeloom.jobs.quantities import export_with_units
 from placeloom.jobs.refresh import MaintainedExport
 from placeloom.operators.changes import edited_graph
 from placeloom.plans.extraction import extract
+from placeloom.plans.hierarchy import regions
 from placeloom.plans.presets import CZECHIA
 from placeloom.plans.timeline import History, record_versions
 from placeloom.sources.tables import Graph
@@ -280,3 +281,10 @@ def test_a_rename_adds_the_record_whose_name_was_missing(spark, towns, tmp_path,
     renames = frame(spark, [], "label_changes").union(spark.range(1).selectExpr(*edit))
     changed = export.apply_changes(graph, label_changes=renames)
     assert_rows(changed.select("change_kind", "name_cs"), [("added", "Ves")])
+
+
+def test_regions_are_found_without_shuffling_the_whole_country(spark, towns):
+    triples = towns.triples.union(frame(spark, [("R", "P17", "Q213")] * 2, "triples"))
+    with work_of(spark) as work:
+        assert_rows(regions(triples, CZECHIA, [1]), [(1, "R")])
+    assert work.rows_shuffled < TOWNS / 4
