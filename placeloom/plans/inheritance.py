@@ -21,7 +21,7 @@ from placeloom.plans.spec import Spec
 from placeloom.session import run_together
 from placeloom.sources.tables import FACT, Graph, literal_rows
 from placeloom.storage.files import mixes_values
-from placeloom.storage.scratch import materialize
+from placeloom.storage.scratch import materialize, materialize_divided
 from placeloom.storage.sizing import Measured, measure_beside, save_measured
 from placeloom.vocabulary import COUNTRY, INSTANCE_OF, LOCATED_IN, SUBCLASS_OF
 
@@ -212,7 +212,7 @@ def _hierarchy_facts(triples: DataFrame, spec: Spec) -> DataFrame:
         is_marking &= target.isin([value for level in spec.levels for value in level.classes])
     names_country = (link == COUNTRY) & (target == spec.country.id)
     needed = triples.where(link.isin(traversed_links(spec)) | is_marking | names_country)
-    return materialize(needed, partition_by=["p"]).select(*FACT)
+    return materialize_divided(needed, "p").select(*FACT)
 
 
 def _members(triples: DataFrame, spec: Spec) -> Measured:

@@ -288,3 +288,12 @@ def test_regions_are_found_without_shuffling_the_whole_country(spark, towns):
     with work_of(spark) as work:
         assert_rows(regions(triples, CZECHIA, [1]), [(1, "R")])
     assert work.rows_shuffled < TOWNS / 4
+
+
+def test_hierarchy_facts_are_set_apart_without_a_sort(spark, towns, long_scans):
+    links = spark.range(FACTS).selectExpr("'X' || id", "'P131'", "'R'")
+    graph = towns._replace(triples=materialize(towns.triples.union(links)))
+    with work_of(spark) as work:
+        assert place_records(graph, CZECHIA, RUN_TIME).rows == TOWNS
+    assert work.largest_sorted_write < FULL_TASK
+    assert work.largest_shuffle_read < FULL_TASK

@@ -21,6 +21,7 @@ class Work:
     bytes_shuffled: int = 0
     largest_shuffle_read: int = 0
     largest_sorted_scan: int = 0
+    largest_sorted_write: int = 0
 
     def add(self, event: dict) -> None:
         self.jobs += event["Event"] == "SparkListenerJobEnd"
@@ -34,6 +35,8 @@ class Work:
             if any(it.get("Name") == "sort time" for it in event["Task Info"]["Accumulables"]):
                 scanned = metrics["Input Metrics"]["Records Read"]
                 self.largest_sorted_scan = max(self.largest_sorted_scan, scanned)
+                written = metrics["Output Metrics"]["Records Written"]
+                self.largest_sorted_write = max(self.largest_sorted_write, written)
 
 
 @contextlib.contextmanager
