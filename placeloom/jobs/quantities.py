@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.jobs.export import Export, beside, write_export
-from placeloom.operators.joins import prefilter, skew_join
+from placeloom.operators.joins import skew_join
 from placeloom.operators.quantities import (
     QUANTITIES,
     latest_figures,
     population_series,
     unconvertible,
 )
+from placeloom.operators.sieve import keep_keys
 from placeloom.plans.extraction import ENTITY, country_records
 from placeloom.plans.hierarchy import settlements
 from placeloom.plans.spec import Field, Spec
@@ -42,7 +43,7 @@ def export_with_units(
     be converted are counted in the log and listed in ``<export>.unconverted.parquet``.
     """
     records = save_measured(country_records(graph, spec)[0], materialize)
-    stated = prefilter(statements, "s", records.reduced(lambda rows: rows.select(ENTITY)).exact())
+    stated = keep_keys(statements, "s", records.reduced(lambda rows: rows.select(ENTITY)).exact())
     figures = latest_figures(stated, units).selectExpr(f"s AS {ENTITY}", "struct(*) AS _figures")
 
     fields, values = [], {}

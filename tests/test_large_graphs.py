@@ -297,3 +297,14 @@ def test_hierarchy_facts_are_set_apart_without_a_sort(spark, towns, long_scans):
         assert place_records(graph, CZECHIA, RUN_TIME).rows == TOWNS
     assert work.largest_sorted_write < FULL_TASK
     assert work.largest_shuffle_read < FULL_TASK
+
+
+def test_many_statements_are_picked_and_ranked_in_bounded_tasks(spark, towns, tmp_path):
+    figure = ("id", f"'T' || (id % {TOWNS})", "'P1082'", "string(id)", "NULL", "'normal'", "NULL")
+    stated = frame(spark, [], "quantity_statements").union(spark.range(FACTS).selectExpr(*figure))
+    tables = materialize(stated), frame(spark, [], "measure_units")
+    with work_of(spark) as work:
+        export = export_with_units(towns, CZECHIA, *tables, str(tmp_path), RUN_TIME)
+    populations = export.records.select("entity_id", "population")
+    assert_rows(populations, [(f"T{number}", number) for number in range(TOWNS)])
+    assert work.largest_shuffle_read < FULL_TASK
